@@ -45,7 +45,7 @@ def encode(keys: pa.Array) -> np.ndarray:
 
 def position_masks(codes: np.ndarray) -> np.ndarray:
     """For each key and character, the bits of the places where it stands. Long keys get unbounded integers."""
-    masks = np.zeros((len(codes), _PADDING + 1), np.uint64 if codes.shape[1] <= _WORD_BITS else object)
+    masks = np.zeros((len(codes), _PADDING + 1), np.min_scalar_type(2 ** codes.shape[1] - 1))
     rows = np.arange(len(codes))
     for place, characters in enumerate(codes.T):
         masks[rows, characters] |= 1 << place
@@ -54,10 +54,10 @@ def position_masks(codes: np.ndarray) -> np.ndarray:
 
 
 def common_lengths(masks: np.ndarray, rows: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """The length of the longest common subsequence of the key behind ``masks[rows[i]]`` and ``others[i]``."""
+    """For each ``i``, how long a subsequence the key behind ``masks[rows[i]]`` shares with ``others[:, i]``."""
     unmatched = ~np.zeros(len(rows), masks.dtype)
     starts = rows * masks.shape[1]
-    for characters in np.ascontiguousarray(others.T):
+    for characters in others:
         hits = unmatched & masks.take(starts + characters)
         unmatched = (unmatched + hits) | (unmatched - hits)
     return np.bitwise_count(~unmatched).astype(np.int64)
@@ -92,7 +92,7 @@ def _ratios(first: pa.Array, second: pa.Array) -> pa.Array:
     common = np.zeros(len(first), np.int64)
     for pairs in like_sized(lengths.max(axis=0)):
         masks = position_masks(encode(first.take(pairs)))
-        common[pairs] = common_lengths(masks, np.arange(len(pairs)), encode(second.take(pairs)))
+        common[pairs] = common_lengths(masks, np.arange(len(pairs)), encode(second.take(pairs)).T)
     return pa.array(ratios_of(common, lengths.sum(axis=0)), mask=missing)
 
 

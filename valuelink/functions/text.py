@@ -47,6 +47,19 @@ def name_key(name: Column | str) -> Column:
     return F.trim(F.regexp_replace(letters, " {2,}", " "))
 
 
+def non_empty_key(name: Column | str) -> Column:
+    """``name_key`` as a generator that drops the rows whose key is null or empty.
+
+    A filter would do the same, but Spark would push it below any ``distinct`` and normalise every row twice.
+    """
+    return F.explode(F.array_remove(F.array(F.coalesce(name_key(name), F.lit(""))), ""))
+
+
 def sort_words(key: Column | str) -> Column:
     """The key with its words in ascending order, which makes scores blind to word order."""
     return F.array_join(F.sort_array(F.split(key, " ")), " ")
+
+
+def labels_that_hold(conditions: dict[str, Column]) -> Column:
+    """An array of the labels whose condition is true, in the order given."""
+    return F.array_remove(F.array(*(F.when(holds, label).otherwise("") for label, holds in conditions.items())), "")

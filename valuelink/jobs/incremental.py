@@ -10,7 +10,6 @@ from pyspark.sql.types import ArrayType, StructType
 from valuelink.plans.careers import current_versions, identified_weeks
 from valuelink.plans.efficiency import COUNTERS, role_counters, with_rates
 from valuelink.schemas import BIGINT, DOUBLE, INT, STRING, WEEKLY_STATS, columns
-from valuelink.session import checkpoint_and_measure
 from valuelink.sources.tables import SnapshotTable
 
 log = logging.getLogger(__name__)
@@ -34,13 +33,11 @@ class CurrentWeeks:
 
     def merge(self, weekly: DataFrame) -> list[int]:
         """Merge late and corrected rows in, and return the seasons touched. No older version replaces a newer one."""
-        batch, touched = checkpoint_and_measure(
-            identified_weeks(weekly.to(self.table.schema)), seasons=F.collect_set("season")
-        )
-        if touched["seasons"]:
-            stored = self.read().where(F.col("season").isin(touched["seasons"]))
-            self.table.replace(current_versions(stored.unionByName(batch)))
-        return sorted(touched["seasons"])
+        seasons = sorted(weekly.agg(F.collect_set("season")).first()[0])
+        if seasons:
+            stored = self.read().where(F.col("season").isin(seasons))
+            self.table.replace(current_versions(stored.union(identified_weeks(weekly.to(self.table.schema)))))
+        return seasons
 
     def read(self) -> DataFrame:
         """One row per player, season and week."""

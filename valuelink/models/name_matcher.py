@@ -23,21 +23,20 @@ class NameMatcher(Regression):
     @staticmethod
     def with_features(rows: DataFrame) -> DataFrame:
         """Needs the columns that ``compared`` adds."""
-        feed, stats = F.split("feed_key", " "), F.split("stats_key", " ")
-        (feed_first, stats_first), (feed_last, stats_last) = ([F.element_at(words, end) for words in (feed, stats)] for end in (1, -1))
-        unspaced = [F.replace(key, F.lit(" ")) for key in ("feed_key", "stats_key")]
+        feed, stats = F.col("feed_words"), F.col("stats_words")
+        feed_last, stats_last = F.element_at(feed, -1), F.element_at(stats, -1)
         spelling = [
             F.col("ratio") / 100,
             F.col("ratio").isNull(),
             *(F.col("ratio") >= step for step in (75, 85, 92, 100)),
-            _closeness(*unspaced),
-            _closeness(feed_first, stats_first),
+            F.array_join(feed, "") == F.array_join(stats, ""),
+            _closeness(feed[0], stats[0]),
             _closeness(feed_last, stats_last),
             feed_last == stats_last,
-            (feed_last == stats_last) & (stats_first.startswith(feed_first) | feed_first.startswith(stats_first)),
+            (feed_last == stats_last) & (stats[0].startswith(feed[0]) | feed[0].startswith(stats[0])),
             F.size(F.array_except(stats, feed)) == 0,
         ]
-        position, team = (strip_to_null(f"feed_{fact}") == strip_to_null(f"stats_{fact}") for fact in ("position", "team"))
+        position, team = F.col("same_position"), F.col("same_team")
         context = [position.eqNullSafe(a) & team.eqNullSafe(b) for a, b in product((True, False, None), repeat=2)]
         return rows.withColumn("features", feature_vector([*spelling, *context]))
 
@@ -48,9 +47,17 @@ class NameMatcher(Regression):
 
 
 def compared(pairs: DataFrame) -> DataFrame:
-    """Add both name keys and their ``ratio``."""
+    """Add the words of both name keys, their ``ratio``, and whether position and team agree, null if unknown."""
     keys = pairs.withColumns({"feed_key": name_key("feed_name"), "stats_key": name_key("stats_name")})
-    return keys.withColumn("ratio", key_ratio("feed_key", "stats_key"))
+    return keys.withColumns(
+        {
+            "feed_words": F.split("feed_key", " "),
+            "stats_words": F.split("stats_key", " "),
+            "ratio": key_ratio("feed_key", "stats_key"),
+            "same_position": strip_to_null("feed_position") == strip_to_null("stats_position"),
+            "same_team": strip_to_null("feed_team") == strip_to_null("stats_team"),
+        }
+    ).drop("feed_key", "stats_key")
 
 
 def train_name_matcher(reviews: DataFrame, path: str, threshold: int) -> tuple[DataFrame, dict[str, int]]:

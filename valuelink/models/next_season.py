@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from valuelink.models.regression import Regression, feature_vector
+from valuelink.models.regression import Regression, clipped, feature_vector
 from valuelink.plans.efficiency import ROLES
 from valuelink.session import checkpoint_and_measure
 
@@ -27,7 +27,7 @@ class NextSeasonEpa(Regression):
     def with_features(rows: DataFrame) -> DataFrame:
         """Needs the columns of ``histories``."""
         shrunk = [
-            F.col(total) / (F.col(plays) + extra)
+            clipped(F.col(total) / (F.col(plays) + extra), -5, 5)
             for total, plays in (("epa_total", "plays"), ("career_epa", "career_plays"))
             for extra in _HALF_TRUST_PLAYS
         ]

@@ -58,9 +58,8 @@ class Regression(ABC):
 
 
 def feature_vector(features: Iterable[Column]) -> Column:
-    """Numbers and conditions as one vector, in which anything missing or infinite is 0."""
-    numbers = F.array(*(feature.cast("double") for feature in features))
-    return array_to_vector(F.transform(numbers, lambda x: F.when(F.abs(x) < float("inf"), x).otherwise(0.0)))
+    """Numbers and conditions as one vector, in which null is 0."""
+    return array_to_vector(F.array(*(F.coalesce(feature.cast("double"), F.lit(0.0)) for feature in features)))
 
 
 def clipped(number: Column, low: float, high: float) -> Column:

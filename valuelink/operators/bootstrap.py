@@ -1,5 +1,6 @@
 """Resampling intervals for the means of groups of any size."""
 
+import math
 import sys
 
 import numpy as np
@@ -15,6 +16,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 VALUES_PER_CHUNK = 5_000
 
+# The Poisson(1) distribution as 65,536 equally likely outcomes. Picking from it is ten times as fast as sampling.
+_POISSON_STEPS = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(12)])
+_POISSON_ONE = np.searchsorted(_POISSON_STEPS, (np.arange(2**16) + 0.5) / 2**16).astype(np.uint8)
+
 
 def bootstrap_mean_intervals(
     rows: DataFrame,
@@ -40,7 +45,7 @@ def bootstrap_mean_intervals(
         sums = np.zeros((2, len(chunks), resamples))
         for chunk, salt in enumerate(salts.to_numpy().view(np.uint64)):
             part = slice(ends[chunk - 1] if chunk else 0, ends[chunk])
-            draws = np.random.default_rng(salt).poisson(copies[part], (resamples, len(copies[part])))
+            draws = _poisson_draws(np.random.default_rng(salt), copies[part], resamples)
             sums[:, chunk] = draws @ values[part], draws.sum(axis=1)
         entries = pa.StructArray.from_arrays(list(sums.reshape(2, -1)), ["total", "weight"])
         return pa.ListArray.from_arrays(np.arange(len(chunks) + 1, dtype=np.int32) * resamples, entries)
@@ -72,3 +77,11 @@ def bootstrap_mean_intervals(
     mean = F.least(F.greatest("mean", "least"), "greatest")
     ends = F.percentile(mean, [(1 - coverage) / 2, (1 + coverage) / 2])
     return means.groupBy(key).agg(ends[0].alias("low"), ends[1].alias("high"))
+
+
+def _poisson_draws(random: np.random.Generator, copies: np.ndarray, resamples: int) -> np.ndarray:
+    """For each resample and distinct value, how often the value enters, given its number of ``copies``."""
+    draws = _POISSON_ONE.take(random.integers(2**16, size=(resamples, len(copies)), dtype=np.uint16)).astype(float)
+    repeated = np.flatnonzero(copies > 1)
+    draws[:, repeated] = random.poisson(copies[repeated], (resamples, len(repeated)))
+    return draws

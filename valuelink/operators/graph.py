@@ -1,33 +1,41 @@
 """Connected components and greedy one-to-one matching over tables of links."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from valuelink.operators.ranking import Order
 from valuelink.session import store_and_count
 
+# The most pairs that the last step of a greedy matching goes through one by one: a few megabytes.
+SEQUENTIAL_PAIRS = 100_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Give every ``node`` of a two-column table of undirected links the smallest node of its ``component``.
+    """For each ``node`` of a two-column table of undirected links, its ``component`` and that one's ``size``.
 
-    Each pass merges every node into the neighbour, or itself, that ranks first under a fresh hash (Bögeholz,
-    Brand and Todor, 2020). The graph shrinks by a constant share, so even a long chain takes a logarithmic number
-    of passes, and finished components drop out. No task ever holds a node's neighbours.
+    A component is named after its smallest node. Each pass merges every node into the neighbour, or itself, that
+    ranks first under a fresh hash (Bögeholz, Brand and Todor, 2020). The graph shrinks by a constant share, so
+    even a long chain takes a logarithmic number of passes, and finished components drop out. No task ever holds
+    all neighbours of a node.
     """
     edges, remaining = store_and_count(links.toDF("a", "b").where(F.col("a") != F.col("b")))
     merges: list[DataFrame] = []
     while remaining:
-        ends = edges.select(F.explode(F.array("a", "b")).alias("node"), "a", "b")
-        rank = F.xxhash64(F.lit(len(merges)), "label")
+        either_end = F.explode(F.array("a", "b"))
         merge, _ = store_and_count(
-            ends.select("node", F.explode(F.array("a", "b")).alias("label"))
+            edges.withColumn("node", either_end)
+            .withColumn("label", either_end)
             .groupBy("node")
-            .agg(F.min_by("label", rank).alias("label"))
+            .agg(F.min_by("label", F.xxhash64(F.lit(len(merges)), "label")).alias("label"))
         )
         merges.append(merge)
-        merged = edges.join(merge.toDF("a", "new_a"), "a").join(merge.toDF("b", "new_b"), "b")
         edges, remaining = store_and_count(
-            merged.where(F.col("new_a") != F.col("new_b"))
+            edges.join(merge.toDF("a", "new_a"), "a")
+            .join(merge.toDF("b", "new_b"), "b")
+            .where(F.col("new_a") != F.col("new_b"))
             .select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
             .distinct()
         )
@@ -37,16 +45,21 @@ def connected_components(links: DataFrame) -> DataFrame:
         followed = merge.join(labels.toDF("label", "final"), "label", "left")
         labels = followed.select("node", F.coalesce("final", "label").alias("label"))
     labels, _ = store_and_count(labels)
-    smallest, _ = store_and_count(labels.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size")))
-    return labels.join(smallest, "label").drop("label")
+    names, _ = store_and_count(
+        labels.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    )
+    return labels.join(names, "label").drop("label")
 
 
-def greedy_matching(pairs: DataFrame, left: str, right: str, order: Order) -> DataFrame:
+def greedy_matching(
+    pairs: DataFrame, left: str, right: str, order: Order, sequential_pairs: int = SEQUENTIAL_PAIRS
+) -> DataFrame:
     """The pairs accepted by going through them in ``order`` and taking each whose two ends are both still free.
 
     A pair that comes first at both of its ends is accepted whatever happens elsewhere. So each pass takes all of
-    those at once and drops the pairs that they block, which gives the sequential result (Preis, 1999).
-    ``order`` must leave no ties.
+    those at once and drops the pairs that they block, which gives the sequential result (Preis, 1999). A chain
+    of rivals yields only one pair per pass, so once a pass leaves at most ``sequential_pairs`` open, those are
+    settled in order. ``order`` must leave no ties.
     """
     open_pairs, remaining = store_and_count(pairs.withColumn("_rank", F.struct(*order)))
     matching = open_pairs.limit(0)
@@ -58,4 +71,22 @@ def greedy_matching(pairs: DataFrame, left: str, right: str, order: Order) -> Da
         open_pairs, remaining = store_and_count(
             open_pairs.join(accepted, left, "left_anti").join(accepted, right, "left_anti")
         )
+        if 0 < remaining <= sequential_pairs:
+            matching = matching.unionByName(_match_in_order(open_pairs, left, right))
+            break
     return matching.drop("_rank")
+
+
+def _match_in_order(few_pairs: DataFrame, left: str, right: str) -> DataFrame:
+    def accept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        taken_left, taken_right = set(), set()
+        for batch in batches:
+            is_accepted = []
+            for a, b in zip(batch[left].to_pylist(), batch[right].to_pylist(), strict=True):
+                is_accepted.append(a not in taken_left and b not in taken_right)
+                if is_accepted[-1]:
+                    taken_left.add(a)
+                    taken_right.add(b)
+            yield batch.filter(is_accepted)
+
+    return few_pairs.coalesce(1).sortWithinPartitions("_rank").mapInArrow(accept, few_pairs.schema)

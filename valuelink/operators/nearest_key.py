@@ -9,7 +9,6 @@ The letter counts of every candidate of a visited length are still looked at, so
 ``similar_keys`` leaves over.
 """
 
-import math
 import sys
 
 import numpy as np
@@ -36,7 +35,11 @@ from valuelink.session import checkpoint, checkpoint_and_measure
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 KEYS_PER_TILE = 8_192
-_BOUNDS_PER_STEP = 2**18
+
+# Steps this small keep their arrays in the processor's cache.
+_BOUNDS_PER_STEP = 2**17
+_PAIRS_PER_STEP = 2**13
+
 _FINDS = pa.schema({"left_key": pa.string(), "right_key": pa.string(), "ratio": pa.float64()})
 
 
@@ -87,30 +90,41 @@ def _search_tile(visitors: pa.Table, hosts: pa.Table) -> pa.Table:
     if not len(visitors) or not len(hosts):
         return _FINDS.empty_table()
     hosts = hosts.sort_by("right_key")
-    codes = encode(hosts["text"])[:, : hosts["length"][0].as_py()]
-    sketches = letter_sketches(codes)
-    return pa.concat_tables(
-        _best_hosts(visitors.take(step), hosts["right_key"], codes, sketches)
-        for rows in like_sized(pc.binary_length(visitors["text"]).to_numpy())
-        for step in np.array_split(rows, min(len(rows), math.ceil(len(rows) * len(hosts) / _BOUNDS_PER_STEP)))
-    )
-
-
-def _best_hosts(visitors: pa.Table, keys: pa.ChunkedArray, codes: np.ndarray, sketches: np.ndarray) -> pa.Table:
-    own_codes = encode(visitors["text"])
-    masks = position_masks(own_codes)
-    total = pc.binary_length(visitors["text"]).to_numpy() + codes.shape[1]
-    fewest_edits = np.bitwise_count(letter_sketches(own_codes)[:, None] ^ sketches)
-
-    # Scoring the likeliest host first raises the bar for all the others.
-    likeliest = common_lengths(masks, np.arange(len(visitors)), codes[fewest_edits.argmin(axis=1)])
-    needed = np.maximum(likeliest, np.ceil(visitors["to_beat"].to_numpy() * total / 200 - 1e-6))
-    allowed_edits = np.clip(total - 2 * needed, 0, 255).astype(np.uint8)
-    visitor, host = np.divmod(np.flatnonzero(fewest_edits <= allowed_edits[:, None]), len(keys))
-
-    # One number orders a visitor's hosts by common length, and then by the smaller key.
-    merit = np.full(len(visitors), -1)
-    np.maximum.at(merit, visitor, (common_lengths(masks, visitor, codes[host]) + 1) * len(keys) - 1 - host)
-    common, from_last = np.divmod(merit, len(keys))
-    finds = [visitors["left_key"], keys.take(len(keys) - 1 - from_last), ratios_of(common, total)]
-    return pa.table(finds, schema=_FINDS).filter(common >= needed)
+    host_codes = encode(hosts["text"])
+    host_sketches = letter_sketches(host_codes)
+    finds = []
+    for rows in like_sized(pc.binary_length(visitors["text"]).to_numpy()):
+        alike = visitors.take(rows)
+        total = pc.binary_length(alike["text"]).to_numpy() + hosts["length"][0].as_py()
+        needed = np.ceil(alike["to_beat"].to_numpy() * total / 200 - 1e-6)
+        common, host = _best_hosts(encode(alike["text"]), total, needed, host_codes, host_sketches)
+        best = pa.table([alike["left_key"], hosts["right_key"].take(host), ratios_of(common, total)], schema=_FINDS)
+        finds.append(best.filter(common >= needed))
+    return pa.concat_tables(finds)
+
+
+def _best_hosts(
+    codes: np.ndarray, total: np.ndarray, needed: np.ndarray, host_codes: np.ndarray, host_sketches: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each visitor's greatest common length and the first host with it; exact wherever it reaches ``needed``."""
+    masks, sketches, hosts = position_masks(codes), letter_sketches(codes), len(host_codes)
+    # One number orders a visitor's hosts by common length, and then by the earlier host.
+    merit = np.full(len(codes), -1)
+
+    def score(first_visitor: int, chosen: np.ndarray) -> None:
+        pairs = np.flatnonzero(chosen) + first_visitor * hosts
+        for start in range(0, len(pairs), _PAIRS_PER_STEP):
+            visitor, host = np.divmod(pairs[start : start + _PAIRS_PER_STEP], hosts)
+            common = common_lengths(masks, visitor, host_codes.take(host, axis=0).T)
+            np.maximum.at(merit, visitor, (common + 1) * hosts - 1 - host)
+
+    visitors_per_step = _BOUNDS_PER_STEP // hosts + 1
+    for first in range(0, len(codes), visitors_per_step):
+        step = slice(first, first + visitors_per_step)
+        fewest_edits = np.bitwise_count(sketches[step, None] ^ host_sketches)
+        # Scoring the likeliest hosts first raises the bar for all the others.
+        likely = fewest_edits <= fewest_edits.min(axis=1, keepdims=True) + 2
+        for stage in (likely, ~likely):
+            allowed_edits = total[step] - 2 * np.maximum(needed[step], merit[step] // hosts)
+            score(first, stage & (fewest_edits <= allowed_edits.clip(0, 255).astype(np.uint8)[:, None]))
+    return merit // hosts, hosts - 1 - merit % hosts

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from valuelink.session import checkpoint
@@ -65,8 +65,9 @@ def number_rows(rows: DataFrame, order: Order, group: Sequence[str] = (), name:
             F.sum("_rows").over(whole).alias("group_size"),
         )
     )
+    # Without groups there is one offset per shuffle partition, which bounds the broadcast.
     return (
-        sliced.join(offsets, ["_group", "_slice"])
+        sliced.join(offsets if group else F.broadcast(offsets), ["_group", "_slice"])
         .withColumn(name, F.col("_rising") + F.col("_offset"))
         .drop("_group", "_slice", "_rising", "_offset")
     )
@@ -85,30 +86,25 @@ def count_lower(numbered: DataFrame, value: str, group: Sequence[str], block: in
     return blocked.join(ties.withColumn("_block", F.explode("_block")), [*group, value, "_block"]).drop("_block")
 
 
-def trailing_aggregates(
+def with_history(
     rows: DataFrame,
     group: Sequence[str],
     order: Order,
-    size: int,
-    aggregates: dict[str, Column],
+    reach: int,
+    add_columns: Callable[[DataFrame, WindowSpec], DataFrame],
     block: int = ROWS_PER_BLOCK,
 ) -> DataFrame:
-    """Evaluate ``aggregates`` over each row and up to ``size - 1`` rows before it in its group.
+    """Let ``add_columns`` apply window functions that look back at most ``reach`` rows within a group.
 
     All rows are numbered and cut into blocks. Each block also gets a copy of the last rows of the block before,
     so the window runs block by block and a long history is shared among many tasks.
     """
-    block = max(block, size)
+    block = max(block, reach)
     numbered = number_rows(rows, [*group, *order], name="_place").drop("group_size")
     own_block = F.floor(F.col("_place") / block)
-    last_block = F.floor((F.col("_place") + (size - 1)) / block)
-    frame = Window.partitionBy("_block", *group).orderBy("_place").rowsBetween(1 - size, Window.currentRow)
-    return (
-        numbered.withColumn("_block", F.explode(F.sequence(own_block, last_block)))
-        .withColumns({name: aggregate.over(frame) for name, aggregate in aggregates.items()})
-        .where(F.col("_block") == own_block)
-        .drop("_place", "_block")
-    )
+    blocks = numbered.withColumn("_block", F.explode(F.sequence(own_block, F.floor((F.col("_place") + reach) / block))))
+    extended = add_columns(blocks, Window.partitionBy("_block", *group).orderBy("_place"))
+    return extended.where(F.col("_block") == own_block).drop("_place", "_block")
 
 
 def _pick_per_key(rows: DataFrame, key: Sequence[str], order: Order, pick: Callable[..., Column]) -> DataFrame:

@@ -35,7 +35,11 @@ _COMMON_FIRST = "earnilost mhdcuybkgjvwpfzxq0123456789"
 # Signatures double with every further edit. Keys long enough to be further apart also get their letter runs.
 _MAX_CODED_EDITS = 11
 _HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+
+# A key grows into tens or hundreds of rows, so work is divided by keys rather than by their bytes.
 _KEYS_PER_BATCH = 2_000
+_KEYS_PER_TASK = 20_000
+_MAX_TASKS = 20_000
 
 
 @dataclass(frozen=True)
@@ -66,9 +70,9 @@ def similar_keys(left: DataFrame, right: DataFrame, threshold: int, tuning: Join
 
 
 def similar_keys_within(keys: DataFrame, threshold: int, tuning: JoinTuning | None = None) -> DataFrame:
-    """Like ``similar_keys`` within one table; each pair comes once, with the smaller key on the left."""
-    ascending = F.col("left_key") < F.col("right_key")
-    return _join(keys.select("name_key"), F.lit(True), F.lit(True), ascending, threshold, tuning or JoinTuning())
+    """Like ``similar_keys`` within one table; each pair of different keys comes once, in either order."""
+    once = F.col("left_id") < F.col("right_id")
+    return _join(keys.select("name_key"), F.lit(True), F.lit(True), once, threshold, tuning or JoinTuning())
 
 
 def _join(
@@ -76,17 +80,19 @@ def _join(
 ) -> DataFrame:
     if not 1 <= threshold <= 100:
         raise ValueError(f"threshold must be from 1 to 100, not {threshold}")
-    distinct = sides.dropna().distinct()
+    distinct = sides.dropna().distinct().withColumn("id", F.monotonically_increasing_id())
     keys, sizes = checkpoint_and_measure(distinct, left=F.count_if(is_left), right=F.count_if(is_right))
     scheme = _SignatureScheme(threshold, parts=1 if min(sizes.values()) >= tuning.wide_from else 2)
 
-    def both_sides(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        return _signed(rows.where(is_left), scheme, "left"), _signed(rows.where(is_right), scheme, "right")
+    def signed_sides(share: float) -> list[DataFrame]:
+        chosen = keys if share == 1 else keys.sample(share, seed=0)
+        conditions = {"left": is_left, "right": is_right}
+        return [_signed(chosen.where(holds), sizes[side] * share, scheme, side) for side, holds in conditions.items()]
 
-    left, right = both_sides(keys)
+    left, right = signed_sides(1)
     on = ["signature"]
     if sizes["left"] * sizes["right"] >= tuning.tile_from:
-        census = both_sides(keys.sample(tuning.census_share, seed=0))
+        census = signed_sides(tuning.census_share)
         crowded = crowded_keys(*census, "signature", tuning.keys_per_tile * tuning.census_share)
         left, right = tile(left, right, "signature", crowded)
         on += TILE
@@ -107,15 +113,16 @@ def _join(
     )
 
 
-def _signed(keys: DataFrame, scheme: "_SignatureScheme", side: str) -> DataFrame:
+def _signed(keys: DataFrame, count: float, scheme: "_SignatureScheme", side: str) -> DataFrame:
+    if count > _KEYS_PER_TASK:
+        keys = keys.repartition(min(math.ceil(count / _KEYS_PER_TASK), _MAX_TASKS), "id")
     return (
-        keys.select("name_key", sort_words("name_key").alias("text"))
-        .mapInArrow(scheme.sign, "name_key string, length bigint, sketch bigint, signatures array<bigint>")
+        keys.select("id", "name_key", sort_words("name_key").alias("text"))
+        .mapInArrow(scheme.sign, "id bigint, name_key string, length bigint, sketch bigint, signatures array<bigint>")
         .select(
             F.explode("signatures").alias("signature"),
             F.col("name_key").alias(f"{side}_key"),
-            F.col("length").alias(f"{side}_length"),
-            F.col("sketch").alias(f"{side}_sketch"),
+            *(F.col(name).alias(f"{side}_{name}") for name in ("id", "length", "sketch")),
         )
     )
 
@@ -149,6 +156,7 @@ class _SignatureScheme:
                     offsets = np.arange(len(rows) + 1, dtype=np.int32) * hashes.shape[1]
                     yield pa.record_batch(
                         {
+                            "id": batch["id"].take(rows),
                             "name_key": batch["name_key"].take(rows),
                             "length": lengths[rows],
                             "sketch": letter_sketches(codes).view(np.int64),

@@ -1,10 +1,10 @@
 """Checks on the feed, the sheet and the stored facts. Each returns its findings as rows."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from valuelink.functions.numbers import nan_to_null, sum_or_zero
-from valuelink.functions.text import fold_name
+from valuelink.functions.text import fold_name, labels_that_hold
 from valuelink.session import checkpoint
 
 # How far a line's AAV may be from its total over its years, in millions.
@@ -46,7 +46,8 @@ def sheet_problems(sheet: DataFrame, signings: DataFrame) -> DataFrame:
         "aav_not_positive": aav <= 0,
         "aav_mismatch": (years > 0) & (F.abs(aav - F.try_divide("total_value_m", years)) > AAV_TOLERANCE),
     }
-    return sheet.join(names, "join_key", "left").select("line_no", F.explode(_labels_that_hold(problems)).alias("problem"))
+    problem = F.explode(labels_that_hold(problems)).alias("problem")
+    return sheet.join(names, "join_key", "left").select("line_no", problem)
 
 
 def metric_problems(contracts: DataFrame, performance: DataFrame) -> DataFrame:
@@ -65,7 +66,3 @@ def metric_problems(contracts: DataFrame, performance: DataFrame) -> DataFrame:
         .select("player_id", problem.alias("problem"), stored, expected)
         .where(F.col("problem").isNotNull())
     )
-
-
-def _labels_that_hold(conditions: dict[str, Column]) -> Column:
-    return F.array_compact(F.array(*(F.when(condition, label) for label, condition in conditions.items())))

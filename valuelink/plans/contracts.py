@@ -19,6 +19,8 @@ CONTRACT = (*SIGNING, *TERMS)
 FEED_ORDER = ("feed_date", "doc_id", "player_pos", "txn_pos")
 CONTRACT_ORDER = ("feed_order", "line_no")
 
+_LINES_PER_STRETCH = 20_000
+
 
 def signing_transactions(transactions: DataFrame, codes: Sequence[str] = SIGNING_CODES) -> DataFrame:
     """The transactions that are signings, dated by their page."""
@@ -32,9 +34,18 @@ def distinct_signings(transactions: DataFrame, codes: Sequence[str] = SIGNING_CO
 
 
 def attach_terms(signings: DataFrame, sheet: DataFrame) -> DataFrame:
-    """One contract per signing and sheet line of that name, or one with null terms if there is no such line."""
-    lines = sheet.select("join_key", "line_no", *TERMS)
-    return signings.withColumn("join_key", fold_name("player_name")).join(lines, "join_key", "left").drop("join_key")
+    """One contract per signing and sheet line of that name, or one with null terms if there is no such line.
+
+    Spark cannot split the right side of a left join. So a signing first finds the stretches of the sheet in which
+    its name occurs, and then the lines of each; a name that fills the sheet is shared among many tasks.
+    """
+    lines = sheet.select("join_key", "line_no", *TERMS, F.floor(F.col("line_no") / _LINES_PER_STRETCH).alias("stretch"))
+    return (
+        signings.withColumn("join_key", fold_name("player_name"))
+        .join(lines.select("join_key", "stretch").distinct(), "join_key", "left")
+        .join(lines, ["join_key", "stretch"], "left")
+        .drop("join_key", "stretch")
+    )
 
 
 def aav_counts() -> dict[str, Column]:

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from valuelink.functions.numbers import sum_or_zero
@@ -10,7 +10,7 @@ from valuelink.functions.text import is_filled, name_key
 from valuelink.operators.backfitting import additive_effects
 from valuelink.operators.bootstrap import bootstrap_mean_intervals
 from valuelink.operators.range_join import join_within_days
-from valuelink.operators.ranking import trailing_aggregates
+from valuelink.operators.ranking import with_history
 from valuelink.operators.rollup import rollup_with_total
 from valuelink.plans.contracts import SIGNING
 from valuelink.plans.efficiency import (
@@ -28,20 +28,28 @@ from valuelink.session import checkpoint, checkpoint_and_measure
 
 def rolling_form(plays: DataFrame, recent: int = 100) -> DataFrame:
     """After every play, each player's mean EPA and success rate over their latest plays in that role."""
+
+    def add_form(rows: DataFrame, history: WindowSpec) -> DataFrame:
+        # Counts are differences of running counts. EPA is summed afresh, since differences of doubles lose digits.
+        so_far = history.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        running = rows.withColumns(
+            {
+                "recent_plays": F.least(F.row_number().over(history), F.lit(recent)),
+                "recent_total": F.sum("epa").over(history.rowsBetween(1 - recent, Window.currentRow)),
+                "successes": F.count_if(F.col("epa") > 0).over(so_far),
+            }
+        )
+        return running.withColumn("successes", F.col("successes") - F.lag("successes", recent, 0).over(history))
+
     order = ["game_date", *PLAY_KEY]
     credits = role_credits(distinct_scored_plays(plays, ["game_date", *ROLES.values()]), [*order, "epa"])
-    figures = {
-        "recent_plays": F.count("*"),
-        "recent_total": F.sum("epa"),
-        "recent_successes": F.count_if(F.col("epa") > 0),
-    }
-    return trailing_aggregates(credits, ["player_id", "role"], order, recent, figures).select(
+    return with_history(credits, ["player_id", "role"], order, recent, add_form).select(
         *PLAY_KEY,
         "role",
         "player_id",
-        F.col("recent_plays").cast("int"),
+        "recent_plays",
         (F.col("recent_total") / F.col("recent_plays")).alias("recent_epa"),
-        (F.col("recent_successes") / F.col("recent_plays")).alias("recent_success_rate"),
+        (F.col("successes") / F.col("recent_plays")).alias("recent_success_rate"),
     )
 
 

@@ -5,11 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from valuelink.functions.text import name_key
+from valuelink.functions.text import non_empty_key
 from valuelink.operators.range_join import join_within_days
 from valuelink.operators.ranking import last_per_key
 from valuelink.plans.contracts import FEED_ORDER, RELEASE_CODE, SIGNING_CODES
 from valuelink.plans.matching import name_lookup, one_row_per_name
+from valuelink.plans.statistics import stats_order
+from valuelink.session import checkpoint
 
 DAYS_ON_MARKET = 30
 
@@ -18,18 +20,20 @@ def market_moves(transactions: DataFrame) -> DataFrame:
     """Releases and signings of players whose name has a key, with ``name_key`` and ``is_release``."""
     return (
         transactions.where(F.col("transaction_code").isin(RELEASE_CODE, *SIGNING_CODES))
-        .withColumns({"name_key": name_key("player_name"), "is_release": F.col("transaction_code") == RELEASE_CODE})
-        .where(F.col("name_key") != "")
+        .withColumn("name_key", non_empty_key("player_name"))
+        .withColumn("is_release", F.col("transaction_code") == RELEASE_CODE)
     )
 
 
 def unsigned_players(transactions: DataFrame, stats: DataFrame, day: date) -> DataFrame:
     """Players whose last move up to ``day`` is a release, with the efficiency of the same name key."""
     moves = market_moves(transactions.where(F.col("feed_date") <= day))
-    last = last_per_key(moves.select("name_key", "player_name", "old_team", "is_release", *FEED_ORDER), ["name_key"], FEED_ORDER)
-    figures = one_row_per_name(stats).select(F.col("player_name").alias("stats_name"), "player_id", "plays", "epa_per_play")
+    moves = moves.select("name_key", "player_name", "old_team", "is_release", *FEED_ORDER)
+    stats = checkpoint(stats.select(*stats_order(stats), "plays", "epa_per_play"))
+    figures = one_row_per_name(stats).withColumnRenamed("player_name", "stats_name")
     return (
-        last.where("is_release")
+        last_per_key(moves, ["name_key"], FEED_ORDER)
+        .where("is_release")
         .join(name_lookup(stats).join(figures, "stats_name"), "name_key", "left")
         .select(
             "name_key",
@@ -51,7 +55,7 @@ def distinct_moves(transactions: DataFrame) -> DataFrame:
 
 def releases_with_signings(releases: DataFrame, signings: DataFrame, days: int = DAYS_ON_MARKET) -> DataFrame:
     """Pair the releases among one table of distinct moves with the signings up to ``days`` later among another."""
-    released = releases.where("is_release").select("name_key", "feed_date", "team").toDF("name_key", "released_on", "released_by")
-    signed = signings.where("NOT is_release").select("name_key", "feed_date", "team").toDF("name_key", "signed_date", "new_team")
+    released = releases.where("is_release").selectExpr("name_key", "feed_date AS released_on", "team AS released_by")
+    signed = signings.where("NOT is_release").selectExpr("name_key", "feed_date AS signed_date", "team AS new_team")
     pairs = join_within_days(released, signed, "name_key", "released_on", "signed_date", (0, days))
     return pairs.withColumn("days_unsigned", F.datediff("signed_date", "released_on"))

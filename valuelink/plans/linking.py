@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from valuelink.functions.text import is_filled, name_key, strip
+from valuelink.functions.text import is_filled, name_key, non_empty_key, strip
 from valuelink.operators.graph import connected_components, greedy_matching
 from valuelink.operators.ranking import first_per_key
 from valuelink.operators.similarity_join import similar_keys, similar_keys_within
 from valuelink.plans.contracts import SIGNING, attach_terms
-from valuelink.session import checkpoint
+from valuelink.session import checkpoint, concurrently
 
 
 def known_spellings(weekly: DataFrame, sheet: DataFrame) -> DataFrame:
@@ -19,7 +19,7 @@ def known_spellings(weekly: DataFrame, sheet: DataFrame) -> DataFrame:
 
 def distinct_keys(rows: DataFrame, name: str) -> DataFrame:
     """The distinct non-empty keys of a name column. Each spelling is normalised once."""
-    return rows.select(name).distinct().select(name_key(name).alias("name_key")).where("name_key != ''").distinct()
+    return rows.select(name).distinct().select(non_empty_key(name).alias("name_key")).distinct()
 
 
 def spelling_clusters(keys: DataFrame, threshold: int) -> DataFrame:
@@ -38,9 +38,8 @@ def one_to_one(signing_keys: DataFrame, stats_keys: DataFrame, threshold: int) -
 
     Equal keys pair up first, and then the most similar of those that are still free.
     """
-    sides = checkpoint(
-        signing_keys.withColumn("signed", F.lit(True)).join(stats_keys.withColumn("played", F.lit(True)), "name_key", "full")
-    )
+    signed, played = signing_keys.withColumn("signed", F.lit(True)), stats_keys.withColumn("played", F.lit(True))
+    sides = checkpoint(signed.join(played, "name_key", "full"))
     pairs = similar_keys(sides.where(F.col("played").isNull()), sides.where(F.col("signed").isNull()), threshold)
     matching = greedy_matching(pairs, "left_key", "right_key", [-F.col("ratio"), "left_key", "right_key"])
     return (
@@ -57,9 +56,12 @@ def one_to_one(signing_keys: DataFrame, stats_keys: DataFrame, threshold: int) -
 def recover_terms(signings: DataFrame, sheet: DataFrame, threshold: int) -> DataFrame:
     """The most similar sheet line for each signed name that has none; ties go to an equal key, then the first line."""
     without_terms = attach_terms(signings.select("player_name").distinct(), sheet).where(F.col("line_no").isNull())
-    names = checkpoint(_keyed(without_terms.select("player_name")))
-    lines = _keyed(sheet.select("player_name", "line_no", "aav_m")).withColumnRenamed("player_name", "sheet_name")
-    lines = checkpoint(first_per_key(lines, ["name_key"], ["line_no"]))
+    named_lines = _keyed(sheet.select("player_name", "line_no", "aav_m")).withColumnRenamed("player_name", "sheet_name")
+    names, lines = concurrently(
+        sheet.sparkSession,
+        lambda: checkpoint(_keyed(without_terms.select("player_name"))),
+        lambda: checkpoint(first_per_key(named_lines, ["name_key"], ["line_no"])),
+    )
     offers = similar_keys(names, lines, threshold).join(lines.withColumnRenamed("name_key", "right_key"), "right_key")
     best = first_per_key(offers, ["left_key"], [-F.col("ratio"), F.col("left_key") != F.col("right_key"), "line_no"])
     return names.join(best.withColumnRenamed("left_key", "name_key"), "name_key").select(
@@ -73,9 +75,8 @@ def likeliest_namesakes(signings: DataFrame, stats: DataFrame) -> DataFrame:
     Signings are never paired with all of their namesakes. Both sides are filed under four keys instead, one for
     each way in which team and position can agree, and each key keeps only its smallest id.
     """
-    candidates = checkpoint(
-        _keyed(stats.where(is_filled("player_id"))).select("name_key", "position", "recent_team", strip("player_id").alias("player_id"))
-    )
+    identified = stats.where(is_filled("player_id")).withColumn("player_id", strip("player_id"))
+    candidates = checkpoint(_keyed(identified).select("name_key", "position", "recent_team", "player_id"))
     ambiguous = checkpoint(
         candidates.groupBy("name_key")
         .agg(F.count_distinct("player_id").alias("candidate_count"))
@@ -100,10 +101,6 @@ def likeliest_namesakes(signings: DataFrame, stats: DataFrame) -> DataFrame:
     return first_per_key(fits, SIGNING, [~F.col("team_agrees"), ~F.col("position_agrees")])
 
 
-def _keyed(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("name_key", name_key("player_name")).where(F.col("name_key") != "")
-
-
 def with_agreements(rows: DataFrame, team: str) -> DataFrame:
     """Four copies of each row, whose ``agreement`` holds its team and position, either of them, or neither."""
     anything = F.lit(None).cast("string")
@@ -113,3 +110,7 @@ def with_agreements(rows: DataFrame, team: str) -> DataFrame:
         for position_value in (F.col("position"), anything)
     )
     return rows.withColumn("agreement", F.explode(F.array(*agreements)))
+
+
+def _keyed(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("name_key", non_empty_key("player_name"))

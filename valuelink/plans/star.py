@@ -1,21 +1,24 @@
 """The batches that a refresh offers to the star schema, and what they would change.
 
-A batch has its table's columns and ``reasons``: why the row may not be loaded, empty if it may.
+A batch has its table's columns and ``reasons``: why the row may not be loaded, empty if it may. The rows that may
+be loaded are unique by ``player_id``.
 """
 
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from valuelink.functions.dates import month_number
-from valuelink.functions.numbers import row_total, value_of
-from valuelink.functions.text import is_filled, strip
+from valuelink.functions.numbers import row_total, sum_or_zero, value_of
+from valuelink.functions.text import is_filled, labels_that_hold, strip
 from valuelink.operators.ranking import first_per_key
 from valuelink.operators.upsert import conform
 from valuelink.plans.contracts import CONTRACT_ORDER
 from valuelink.plans.statistics import stats_order
 from valuelink.schemas import DIM_PLAYERS, FACT_CONTRACTS, FACT_PERFORMANCE, STAR, numeric_fields, require_columns
+from valuelink.session import checkpoint
 
 # Per table, the text columns of limited length: the most characters allowed, and the reason given beyond that.
 LENGTH_LIMITS = {
@@ -25,11 +28,22 @@ LENGTH_LIMITS = {
 }
 
 
+def all_batches(dimension: DataFrame, stats: DataFrame, valued: DataFrame) -> dict[str, DataFrame]:
+    """The three batches in load order. Facts are held against the ``dimension`` as its own batch will leave it."""
+    players = checkpoint(player_batch(stats))
+    known = dimension.select("player_id").union(accepted(players).select("player_id")).distinct()
+    return {
+        "dim_players": players,
+        "fact_performance": performance_batch(stats, known),
+        "fact_contracts": contract_batch(valued, known),
+    }
+
+
 def player_batch(stats: DataFrame) -> DataFrame:
     """One dimension row per player. If the chosen row is faulty, no other row of the player stands in."""
     require_columns(stats, ["player_id", "player_name"], "the statistics table")
-    players = busiest_row_per_player(stats).withColumnsRenamed({"player_name": "full_name", "recent_team": "team_2025"})
-    return with_reasons(conform(players, DIM_PLAYERS), "dim_players")
+    names = {"player_name": "full_name", "recent_team": "team_2025"}
+    return _with_reasons(conform(busiest_row_per_player(stats).withColumnsRenamed(names), DIM_PLAYERS), "dim_players")
 
 
 def performance_batch(stats: DataFrame, dimension: DataFrame, touchdown_pattern: str = "touchdown") -> DataFrame:
@@ -47,24 +61,29 @@ def performance_batch(stats: DataFrame, dimension: DataFrame, touchdown_pattern:
     figures = busiest_row_per_player(stats).withColumns(
         {"touchdowns": row_total(named_like(touchdown_pattern)), "fantasy_pts": F.bround(points, 2)}
     )
-    return with_reasons(conform(figures, FACT_PERFORMANCE), "fact_performance", dimension)
+    return _with_reasons(conform(figures, FACT_PERFORMANCE), "fact_performance", dimension)
 
 
 def contract_batch(valued: DataFrame, dimension: DataFrame) -> DataFrame:
-    """Every contract that has a player id, with its ``contract_order``; see ``earliest_contracts``."""
+    """Each player's earliest sound contract, even if it lacks terms, and every faulty one; with ``contract_order``."""
     require_columns(valued, ["player_id"], "the valued contracts table")
-    contracts = valued.where(is_filled("player_id")).withColumnsRenamed({"total_value_m": "total_value", "aav_m": "aav"})
+    names = {"total_value_m": "total_value", "aav_m": "aav"}
+    contracts = valued.where(is_filled("player_id")).withColumnsRenamed(names)
     if "signed_date" in valued.columns:
         contracts = contracts.withColumn("signing_month", month_number("signed_date"))
     # Contracts that did not come from the feed have no place in it, and are ordered by their values.
     order = CONTRACT_ORDER if "feed_order" in valued.columns else ("signed_date", *FACT_CONTRACTS.names)
     placed = contracts.withColumn("contract_order", F.struct(*(name for name in order if name in contracts.columns)))
-    return with_reasons(conform(placed, FACT_CONTRACTS, keep=["contract_order"]), "fact_contracts", dimension)
+    screened = _with_reasons(conform(placed, FACT_CONTRACTS, keep=["contract_order"]), "fact_contracts", dimension)
+    # Each faulty row forms a group of its own, so that it neither displaces a sound one nor goes unreported.
+    grouped = screened.withColumn("fault", F.when(F.size("reasons") > 0, F.col("contract_order")))
+    return first_per_key(grouped, ["player_id", "fault"], ["contract_order"]).drop("fault")
 
 
-def earliest_contracts(contracts: DataFrame) -> DataFrame:
-    """Each player's first row of an accepted contract batch, even if it lacks terms."""
-    return first_per_key(contracts, ["player_id"], ["contract_order"])
+def skipped_contracts(valued: DataFrame) -> DataFrame:
+    """The contracts that no batch takes, with the ``reason``: the name is ``unmatched`` or has a ``blank_id``."""
+    reason = F.when(F.col("player_id").isNull(), "unmatched").otherwise("blank_id")
+    return valued.where(~is_filled("player_id")).withColumn("reason", reason)
 
 
 def busiest_row_per_player(stats: DataFrame) -> DataFrame:
@@ -75,15 +94,6 @@ def busiest_row_per_player(stats: DataFrame) -> DataFrame:
     return chosen.withColumn("player_id", F.col("trimmed_id")).drop("trimmed_id")
 
 
-def with_reasons(rows: DataFrame, table: str, dimension: DataFrame | None = None) -> DataFrame:
-    """Add ``reasons``: the table's length limits that a row breaks, and whether ``dimension`` lacks its player."""
-    faults = [F.when(F.length(name) > limit, reason) for name, (limit, reason) in LENGTH_LIMITS[table].items()]
-    if dimension is not None:
-        rows = rows.join(dimension.select("player_id", F.lit(True).alias("known")), "player_id", "left")
-        faults.append(F.when(F.col("known").isNull(), "unknown_player"))
-    return rows.withColumn("reasons", F.array_compact(F.array(*faults))).drop("known")
-
-
 def accepted(batch: DataFrame) -> DataFrame:
     """The rows of a batch that may be loaded."""
     return batch.where(F.size("reasons") == 0).drop("reasons")
@@ -99,15 +109,32 @@ def rejections(batch: DataFrame, table: str) -> DataFrame:
     )
 
 
-def constraint_violations(star: dict[str, DataFrame]) -> DataFrame:
-    """What is wrong in stored tables: missing and repeated keys, unknown players and over-long text."""
-    found = []
-    for table, rows in star.items():
-        key_fault = F.when(F.col("player_id").isNull(), "no_key").when(F.col("count") > 1, "repeated_key")
-        keys = rows.groupBy("player_id").count().select(F.lit(table).alias("table_name"), "player_id", key_fault.alias("reason"))
-        screened = with_reasons(rows, table, None if table == "dim_players" else star["dim_players"])
-        found += [keys.where(F.col("reason").isNotNull()), rejections(screened, table).drop("row_json")]
-    return reduce(DataFrame.unionByName, found).distinct()
+def constraint_report(star: dict[str, DataFrame]) -> DataFrame:
+    """Per stored table, the rows with a missing key, a repeated key, an unknown player and over-long text.
+
+    All tables are counted per player id in a single shuffle.
+    """
+
+    def entries(table: str) -> DataFrame:
+        too_long = reduce(or_, _length_faults(table).values(), F.lit(False))
+        return star[table].select("player_id", F.lit(table).alias("table"), too_long.alias("too_long"))
+
+    has_key = F.col("player_id").isNotNull()
+    counts, findings = [], []
+    for table in star:
+        is_own, rows = F.col("table") == table, F.col(table)
+        counts += [F.count_if(is_own).alias(table), F.count_if(is_own & F.col("too_long")).alias(f"{table}_too_long")]
+        faults = {
+            "row_count": rows,
+            "missing_keys": F.when(~has_key, rows),
+            "repeated_keys": F.when(has_key & (rows > 1), rows),
+            "unknown_players": F.when(has_key & (F.col("dim_players") == 0), rows),
+            "texts_too_long": F.col(f"{table}_too_long"),
+        }
+        totals = (sum_or_zero(fault).alias(name) for name, fault in faults.items())
+        findings.append(F.struct(F.lit(table).alias("table_name"), *totals))
+    per_player = reduce(DataFrame.union, map(entries, star)).groupBy("player_id").agg(*counts)
+    return per_player.agg(F.array(*findings).alias("tables")).select(F.inline("tables"))
 
 
 def joined_star(star: dict[str, DataFrame]) -> DataFrame:
@@ -118,16 +145,19 @@ def joined_star(star: dict[str, DataFrame]) -> DataFrame:
 def dimension_changes(stored: DataFrame, players: DataFrame) -> DataFrame:
     """Whether upserting ``players`` leaves each id ``inserted``, ``updated``, ``unchanged`` or ``retained``."""
     compared = DIM_PLAYERS.names[1:]
-    old, new = (rows.select("player_id", F.struct(*compared).alias(side)) for side, rows in (("old", stored), ("new", players)))
-    differing = F.concat_ws(",", *(F.when(~F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}")), name) for name in compared))
+    old = stored.select("player_id", F.struct(*compared).alias("old"))
+    new = players.select("player_id", F.struct(*compared).alias("new"))
+    differing = labels_that_hold({name: ~F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}")) for name in compared})
     change = (
         F.when(F.col("old").isNull(), "inserted")
         .when(F.col("new").isNull(), "retained")
-        .when(differing != "", "updated")
+        .when(F.size(differing) > 0, "updated")
         .otherwise("unchanged")
     )
     return old.join(new, "player_id", "full").select(
-        "player_id", change.alias("change_type"), F.when(change == "updated", differing).alias("changed_columns")
+        "player_id",
+        change.alias("change_type"),
+        F.when(change == "updated", F.array_join(differing, ",")).alias("changed_columns"),
     )
 
 
@@ -140,3 +170,15 @@ def tier_migration(before: DataFrame, after: DataFrame) -> DataFrame:
         .groupBy(F.coalesce("old_tier", F.lit("absent")).alias("old_tier"), "new_tier")
         .agg(F.count("*").alias("player_count"))
     )
+
+
+def _length_faults(table: str) -> dict[str, Column]:
+    return {reason: F.length(name) > limit for name, (limit, reason) in LENGTH_LIMITS[table].items()}
+
+
+def _with_reasons(rows: DataFrame, table: str, dimension: DataFrame | None = None) -> DataFrame:
+    faults = _length_faults(table)
+    if dimension is not None:
+        rows = rows.join(dimension.select("player_id", F.lit(True).alias("known")), "player_id", "left")
+        faults["unknown_player"] = F.col("known").isNull()
+    return rows.withColumn("reasons", labels_that_hold(faults)).drop("known")

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from valuelink.jobs.checks import check_stored_metrics
+from valuelink.jobs.checks import check_stored_metrics, row_counts
 from valuelink.plans import market
+from valuelink.plans.star import constraint_report
 from valuelink.schemas import STAR
 from valuelink.settings import DEFAULTS
 from valuelink.sources.inputs import Inputs
@@ -40,3 +41,15 @@ def check_metric_invariant(spark: SparkSession, data_dir: str, strict: bool = Fa
     """Contracts whose stored metric is missing, unfounded or stale. With ``strict``, a missing one fails."""
     inputs = Inputs(spark, data_dir)
     return check_stored_metrics(inputs.stored("fact_contracts"), inputs.stored("fact_performance"), strict)
+
+
+def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of each table break its key, its link to the dimension or its length limits."""
+    inputs = Inputs(spark, data_dir)
+    return constraint_report({table: inputs.stored(table) for table in STAR})
+
+
+def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of rows in each table."""
+    inputs = Inputs(spark, data_dir)
+    return row_counts({table: inputs.stored(table) for table in STAR})

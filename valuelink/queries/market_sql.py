@@ -79,3 +79,26 @@ METRIC_PROBLEMS = f"""
     )
     WHERE problem IS NOT NULL
 """
+
+_TOO_LONG = {
+    "dim_players": "length(position) > 10 OR length(team_2025) > 10",
+    "fact_performance": "false",
+    "fact_contracts": "length(new_team) > 10 OR length(value_tier) > 20",
+}
+
+CONSTRAINT_REPORT = " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS table_name, count(*) AS row_count, count(*) - count(player_id) AS missing_keys,
+        count(player_id) FILTER (copies > 1) AS repeated_keys,
+        count(player_id) FILTER (NOT known) AS unknown_players,
+        count(*) FILTER ({too_long}) AS texts_too_long
+    FROM (
+        SELECT *, count(*) OVER (PARTITION BY player_id) AS copies,
+            EXISTS (FROM dim_players d WHERE d.player_id = t.player_id) AS known
+        FROM {table} t
+    )
+    """
+    for table, too_long in _TOO_LONG.items()
+)
+
+TABLE_ROW_COUNTS = f"SELECT table_name, row_count FROM ({CONSTRAINT_REPORT})"

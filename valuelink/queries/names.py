@@ -92,8 +92,7 @@ def one_to_one_name_matches(spark: SparkSession, data_dir: str, settings: Settin
 
 def name_variant_clusters(spark: SparkSession, data_dir: str, threshold: int = DEFAULTS.threshold) -> DataFrame:
     """The spellings of the statistics and the sheet, grouped by chains of fuzzy matches."""
-    keys = name_keys(spark, data_dir).select("name_key").where("name_key != ''").distinct()
-    return linking.spelling_clusters(keys, threshold)
+    return linking.spelling_clusters(linking.distinct_keys(name_keys(spark, data_dir), "raw_name"), threshold)
 
 
 def approx_name_matches(spark: SparkSession, data_dir: str, threshold: int = DEFAULTS.threshold) -> DataFrame:

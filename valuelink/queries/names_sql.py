@@ -47,11 +47,12 @@ def _best_partners(names: str, threshold: int) -> str:
 
 
 RESOLVED_NAMES = f"""
-    WITH lookup AS MATERIALIZED ({NAME_LOOKUP}), signed AS MATERIALIZED ({_SIGNED_NAMES})
+    WITH lookup AS MATERIALIZED ({NAME_LOOKUP}), signed AS MATERIALIZED ({_SIGNED_NAMES}),
+    inexact AS (FROM signed ANTI JOIN lookup USING (name_key))
     SELECT player_name, coalesce(lookup.stats_name, best.stats_name) AS matched_name,
         if(lookup.stats_name IS NOT NULL, 100, score) AS match_score,
         CASE WHEN lookup.stats_name IS NOT NULL THEN 'exact' WHEN score IS NOT NULL THEN 'fuzzy' END AS match_method
-    FROM signed LEFT JOIN lookup USING (name_key) LEFT JOIN ({_best_partners("signed", 85)}) best ON left_key = name_key
+    FROM signed LEFT JOIN lookup USING (name_key) LEFT JOIN ({_best_partners("inexact", 85)}) best ON left_key = name_key
 """
 
 UNMATCHED_BEST_CANDIDATES = f"""

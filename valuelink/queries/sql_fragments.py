@@ -3,7 +3,7 @@
 
 def number(column: str) -> str:
     """The column with NaN as null."""
-    return f"nullif({column}, 'NaN'::DOUBLE)"
+    return f"if(isnan({column}), NULL, {column})"
 
 
 def strip(text: str) -> str:

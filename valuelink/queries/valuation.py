@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from valuelink.jobs.ranking import rank_signings, value_signings
-from valuelink.plans import valuation
+from valuelink.plans import star, valuation
 from valuelink.plans.matching import match_counts
 from valuelink.session import scratch_path
 from valuelink.settings import DEFAULTS, Settings
@@ -64,5 +64,11 @@ def team_net_production(spark: SparkSession, data_dir: str, settings: Settings =
     return valuation.net_production(_valued(spark, data_dir, settings))
 
 
+def skipped_contracts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The contracts that a refresh leaves out for lack of a player id, and why they have none."""
+    skipped = star.skipped_contracts(_valued(spark, data_dir, settings))
+    return skipped.select(*_CONTRACT_COLUMNS, "reason").withColumnRenamed("position_x", "position")
+
+
 def _valued(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     return value_signings(Inputs(spark, data_dir), settings).valued

@@ -77,3 +77,9 @@ TEAM_NET_PRODUCTION = f"""
     )
     WHERE team <> '' GROUP BY team
 """
+
+SKIPPED_CONTRACTS = f"""
+    SELECT player_name, position_x AS position, old_team, new_team, signed_date, line_no, {TERMS},
+        if(match_method IS NULL, 'unmatched', 'blank_id') AS reason
+    FROM ({_MATCHED}) WHERE coalesce({strip("player_id")}, '') = ''
+"""

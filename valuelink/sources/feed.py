@@ -23,6 +23,7 @@ _ENVELOPE = columns(bodies=ArrayType(PAGE_BODY), closed=BOOLEAN, damage=STRING)
 _STRICT_JSON = {"columnNameOfCorruptRecord": "damage", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 DAY_FOLDERS = "league"
+PAGE_FILES = {"wholetext": True, "recursiveFileLookup": True, "pathGlobFilter": "*.json"}
 
 
 def read_feed(spark: SparkSession, path: str, month: date | None = None) -> DataFrame:
@@ -37,21 +38,25 @@ def read_feed(spark: SparkSession, path: str, month: date | None = None) -> Data
 
 
 def read_day_folders(spark: SparkSession, path: str, month: date | None = None) -> DataFrame:
-    """Pages landed as files, dated by their folder. Days and months without a folder are empty.
-
-    The number that ends a file's name is its ``doc_id``, and orders the pages of a day; a file without one,
-    such as ``transactions.json``, gets a hash of its day and name. Only the month's own folder is listed.
-    """
+    """Pages landed as files. Days and months without a folder are empty, and only the month's own is listed."""
     folder = f"{DAY_FOLDERS}/{month:%Y/%m}" if month else DAY_FOLDERS
     if not Folder(spark, path).exists(folder):
         return empty_table(spark, FEED_PAGES)
-    files = spark.read.text(f"{path}/{folder}", wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.json")
+    return files_as_pages(spark.read.text(f"{path}/{folder}", **PAGE_FILES))
+
+
+def files_as_pages(files: DataFrame) -> DataFrame:
+    """Turn text read with the options ``PAGE_FILES``, as a batch or a stream, into pages dated by their folder.
+
+    The number that ends a file's name is its ``doc_id``, and orders the pages of a day; a file without one,
+    such as ``transactions.json``, gets a hash of its day and name. Files outside day folders are ignored.
+    """
     day = F.regexp_extract("_metadata.file_path", r"/(\d{4}/\d{2}/\d{2})/[^/]+$", 1)
     number = F.regexp_extract("_metadata.file_name", r"(\d+)\.json$", 1).try_cast("bigint")
     return files.select(
         F.coalesce(number, F.xxhash64(day, "_metadata.file_name")).alias("doc_id"),
-        F.try_to_date(day, "yyyy/MM/dd").alias("feed_date"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("fetched_at"),
+        F.try_to_date(F.replace(day, F.lit("/"), F.lit("-"))).alias("feed_date"),
+        F.convert_timezone(None, F.lit("UTC"), "_metadata.file_modification_time").alias("fetched_at"),
         F.col("value").alias("body"),
     ).where(F.col("feed_date").isNotNull())
 

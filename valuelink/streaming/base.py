@@ -3,7 +3,7 @@
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 
@@ -35,8 +35,7 @@ class StreamJob(ABC):
 
     def landed_files(self, folder: str, files_per_batch: int | None = None) -> DataFrame:
         """The Parquet files that land in ``folder`` or below it, as a stream with the job's declared schema."""
-        reader = self.spark.readStream.schema(self.input_schema).option("recursiveFileLookup", True)
-        return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
+        return self._reader(files_per_batch).schema(self.input_schema).parquet(folder, recursiveFileLookup=True)
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Look for input every ``interval``, such as ``"5 minutes"``; without one, stop when none is left."""
@@ -54,3 +53,7 @@ class StreamJob(ABC):
         """Process all input that has arrived and return the result."""
         self.start(stream).awaitTermination()
         return self.read()
+
+    def _reader(self, files_per_batch: int | None) -> DataStreamReader:
+        reader = self.spark.readStream
+        return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader

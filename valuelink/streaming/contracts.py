@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 
 from valuelink.functions.dates import in_month
 from valuelink.jobs.extract import extract_stats
-from valuelink.jobs.refresh import Warehouse
+from valuelink.jobs.refresh import Warehouse, screen
+from valuelink.operators.ranking import first_per_key
 from valuelink.operators.upsert import upsert
 from valuelink.plans.contracts import attach_terms, distinct_signings
 from valuelink.plans.matching import index_names, match_contracts
-from valuelink.plans.star import contract_batch, earliest_contracts
+from valuelink.plans.star import contract_batch
 from valuelink.plans.valuation import with_value
 from valuelink.session import checkpoint, concurrently
 from valuelink.settings import Settings
@@ -50,13 +51,13 @@ class ContractStream(FeedStream):
             return
         valued = with_value(match_contracts(contracts, self.index, self.settings.threshold))
         batch = contract_batch(valued, self.warehouse.read("dim_players"))
-        accepted, count = self.warehouse.screen("fact_contracts", batch)
+        accepted, count = screen({"fact_contracts": batch}, self.quarantine)["fact_contracts"]
         if not count:
             return
         seen = accepted.unionByName(self.earliest.read()) if self.earliest.exists() else accepted
-        self.earliest.replace(earliest_contracts(seen))
+        self.earliest.replace(first_per_key(seen, ["player_id"], ["contract_order"]))
         fact = self.warehouse.tables["fact_contracts"]
-        fact.replace(upsert(fact.read(), self.earliest.read().drop("contract_order"), ["player_id"]))
+        fact.replace(upsert(fact.read(), self.earliest.read(), ["player_id"]))
 
     def read(self) -> DataFrame:
         """The contract fact."""

@@ -12,7 +12,8 @@ from valuelink.plans.contracts import SIGNING, distinct_signings
 from valuelink.plans.free_agency import DAYS_ON_MARKET, distinct_moves, releases_with_signings
 from valuelink.schemas import BIGINT, BOOLEAN, DATE, FEED_PAGES, INT, STRING, columns
 from valuelink.session import checkpoint_and_measure
-from valuelink.sources.feed import flatten_pages
+from valuelink.sources.feed import DAY_FOLDERS, PAGE_FILES, files_as_pages, flatten_pages
+from valuelink.sources.folders import Folder
 from valuelink.sources.quarantine import Quarantine
 from valuelink.sources.tables import AppendTable, SnapshotTable
 from valuelink.streaming.base import StreamJob
@@ -58,6 +59,12 @@ class FeedStream(StreamJob):
         super().__init__(spark, path)
         self.quarantine = Quarantine(spark, f"{path}/quarantine")
 
+    def landed_files(self, folder: str, files_per_batch: int | None = None) -> DataFrame:
+        """Pages that land as JSON files if ``folder`` has day folders, and otherwise as Parquet files."""
+        if Folder(self.spark, folder).exists(DAY_FOLDERS):
+            return files_as_pages(self._reader(files_per_batch).text(f"{folder}/{DAY_FOLDERS}", **PAGE_FILES))
+        return super().landed_files(folder, files_per_batch)
+
     def apply(self, batch: DataFrame) -> None:
         """Parse the pages once and pass their transactions on."""
         self.apply_transactions(flatten_pages(self.quarantine.screen_pages(batch)))

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from valuelink.functions.numbers import nan_to_null, sum_or_zero
 from valuelink.plans.efficiency import PLAY_KEY, busiest_role, role_counters, with_rates
 from valuelink.schemas import BIGINT, DOUBLE, PLAYS, STRING, columns
-from valuelink.session import checkpoint_and_measure
 from valuelink.sources.tables import AppendTable, SnapshotTable
 from valuelink.streaming.base import StreamJob
 
@@ -32,19 +31,11 @@ class PlayIngest(StreamJob):
 
     def apply(self, batch: DataFrame) -> None:
         """A redelivery is a copy, so it can only be stored within the batch's own seasons, weeks and games."""
-        plays, span = checkpoint_and_measure(
-            batch.withColumn("epa", nan_to_null("epa")).dropDuplicates(list(PLAY_KEY)),
-            seasons=F.collect_set("season"),
-            weeks=F.collect_set("week"),
-            first_game=F.min("game_id"),
-            last_game=F.max("game_id"),
-        )
-        if span["seasons"]:
-            nearby = (
-                F.col("season").isin(span["seasons"])
-                & F.col("week").isin(span["weeks"])
-                & F.col("game_id").between(span["first_game"], span["last_game"])
-            )
+        span = batch.agg(F.collect_set("season"), F.collect_set("week"), F.min("game_id"), F.max("game_id"))
+        seasons, weeks, *games = span.first()
+        if seasons:
+            plays = batch.withColumn("epa", nan_to_null("epa")).dropDuplicates(list(PLAY_KEY))
+            nearby = F.col("season").isin(seasons) & F.col("week").isin(weeks) & F.col("game_id").between(*games)
             self.plays.append_new(plays, PLAY_KEY, within=nearby)
 
     def read(self) -> DataFrame:
