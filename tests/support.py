@@ -1,25 +1,18 @@
-"""Helpers for comparing results."""
+"""Helpers for comparing results, and plain one-machine versions of the distributed algorithms."""
 
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-TABLES = (
-    "play_by_play",
-    "weekly_stats",
-    "transaction_feed",
-    "financials",
-    "name_reviews",
-    "dim_players",
-    "fact_performance",
-    "fact_contracts",
-)
+from tests.league import SCHEMAS
 
 
 def data_dir(scale: str) -> str:
@@ -31,7 +24,7 @@ def data_dir(scale: str) -> str:
 def run_sql(sql: str, folder: str) -> pa.Table:
     """Run a statement in DuckDB over the tables in ``folder``."""
     with duckdb.connect() as database:
-        for table in TABLES:
+        for table in SCHEMAS:
             database.read_parquet(f"{folder}/{table}.parquet").create_view(table)
         return database.sql(sql).to_arrow_table()
 
@@ -63,6 +56,56 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def plain_ratio(first: str, second: str) -> float:
+    """The similarity of two name keys by the textbook table of common subsequences."""
+    first, second = (" ".join(sorted(key.split())) for key in (first, second))
+    row = [0] * (len(second) + 1)
+    for a in first:
+        above, row = row, [0]
+        for place, b in enumerate(second):
+            row.append(above[place] + 1 if a == b else max(row[-1], above[place + 1]))
+    return 200 * row[-1] / (len(first) + len(second)) if first or second else 100.0
+
+
+def plain_greedy(ordered_pairs: Iterable[tuple[str, str]]) -> dict[str, str]:
+    """Go through the pairs and accept each whose two ends are free."""
+    partners: dict[str, str] = {}
+    for left, right in ordered_pairs:
+        if left not in partners and right not in partners.values():
+            partners[left] = right
+    return partners
+
+
+def plain_effects(rows: Sequence[tuple], factors: Sequence[str], shrinkage: float, sweeps: int) -> list[tuple]:
+    """Backfitting row by row. Each row holds one level per factor and then the outcome."""
+    mean = sum(row[-1] for row in rows) / len(rows)
+    members = defaultdict(list)
+    for *levels, outcome in rows:
+        keys = list(zip(factors, levels, strict=True))
+        for key in keys:
+            members[key].append((keys, outcome))
+    effect = dict.fromkeys(members, 0.0)
+    for factor in list(factors) * sweeps:
+        for key, own in members.items():
+            if key[0] == factor:
+                residuals = (outcome - mean - sum(map(effect.get, keys)) for keys, outcome in own)
+                effect[key] = sum(residual + effect[key] for residual in residuals) / (len(own) + shrinkage)
+    return [(*key, len(own), effect[key]) for key, own in members.items()]
+
+
+@contextmanager
+def session_options(spark: SparkSession, options: dict[str, str]) -> Iterator[None]:
+    """Change options of the shared session for the length of a block."""
+    before = {name: spark.conf.get(name) for name in options}
+    for name, value in options.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [repr(round(value, 6) + 0.0) for value in row if isinstance(value, float)]

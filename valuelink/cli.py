@@ -44,7 +44,12 @@ STREAMS = {
 }
 
 # The option that names another location for each input table.
-_LOCATION_OPTIONS = {"weekly": "weekly_stats", "plays": "play_by_play", "feed": "transaction_feed", "sheet": "financials"}
+_LOCATION_OPTIONS = {
+    "weekly": "weekly_stats",
+    "plays": "play_by_play",
+    "feed": "transaction_feed",
+    "sheet": "financials",
+}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -53,7 +58,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("valuelink").setLevel(logging.INFO)
     try:
-        settings = Settings(args.season, args.month.year, args.month.month, args.threshold, args.season_type)
+        settings = Settings(**_given_settings(args))
         given = {table: getattr(args, option) for option, table in _LOCATION_OPTIONS.items()}
         inputs = Inputs(build_session(args.master), args.input, {table: path for table, path in given.items() if path})
         args.command(inputs, settings, args).show(args.show, truncate=False)
@@ -137,16 +142,21 @@ def _query(inputs: Inputs, settings: Settings, args: argparse.Namespace) -> Data
     if inputs.locations:
         raise ValueError("named queries read all of their tables from --input")
     query = QUERIES[args.name]
-    offered = {"settings": settings, "season": settings.season, "threshold": settings.threshold}
-    changed = {name: value for name, value in offered.items() if value != getattr(DEFAULTS, name, DEFAULTS)}
-    accepted = changed.keys() & inspect.signature(query).parameters.keys()
-    result = query(inputs.spark, inputs.folder, **{name: changed[name] for name in accepted})
+    arguments = {"settings": settings} if "settings" in inspect.signature(query).parameters else _given_settings(args)
+    result = query(inputs.spark, inputs.folder, **arguments)
     if not args.save:
         return result
     result.write.parquet(args.save)
     return inputs.spark.read.parquet(args.save)
 
 
+def _given_settings(args: argparse.Namespace) -> dict[str, int | str]:
+    options = {"season": args.season, "season_type": args.season_type, "threshold": args.threshold}
+    if args.month:
+        options |= {"year": args.month.year, "month": args.month.month}
+    return {name: value for name, value in options.items() if value is not None}
+
+
 def _stored(rows: DataFrame, path: str) -> DataFrame:
     table = SnapshotTable(rows.sparkSession, path)
     table.replace(rows)
@@ -162,10 +172,10 @@ def _parser() -> argparse.ArgumentParser:
     shared.add_argument("--input", default=".", help="folder that holds <table>.parquet for each input")
     for option, table in _LOCATION_OPTIONS.items():
         shared.add_argument(f"--{option}", metavar="PATH", help=f"another location for {table}")
-    shared.add_argument("--season", type=int, default=DEFAULTS.season)
+    shared.add_argument("--season", type=int, help=f"default {DEFAULTS.season}")
     shared.add_argument("--season-type", choices=["REG", "POST"], help="use only this part of the season")
-    shared.add_argument("--month", type=_month, default=DEFAULTS.signing_month, metavar="YYYY-MM")
-    shared.add_argument("--threshold", type=int, default=DEFAULTS.threshold, help="lowest name score that matches")
+    shared.add_argument("--month", type=_month, metavar="YYYY-MM", help=f"default {DEFAULTS.signing_month:%Y-%m}")
+    shared.add_argument("--threshold", type=int, help=f"lowest name score that matches, default {DEFAULTS.threshold}")
     shared.add_argument("--master", help="Spark master; leave it out under spark-submit")
     shared.add_argument("--show", type=int, default=10, metavar="ROWS", help="rows of the result to print")
 

@@ -8,6 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructField
 
+from valuelink.schemas import quoted
+
 
 def nan_to_null(number: Column | str) -> Column:
     """NaN means missing in the inputs, whereas Spark would sort it last and let it spoil sums."""
@@ -16,7 +18,7 @@ def nan_to_null(number: Column | str) -> Column:
 
 def value_of(field: StructField) -> Column:
     """A column found at run time, whatever its name and type, with NaN as null."""
-    column = F.col("`" + field.name.replace("`", "``") + "`")
+    column = F.col(quoted(field.name))
     return nan_to_null(column) if isinstance(field.dataType, DoubleType | FloatType) else column
 
 

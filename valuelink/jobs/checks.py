@@ -52,7 +52,8 @@ def check_stored_metrics(contracts: DataFrame, performance: DataFrame, strict: b
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per table, with its ``row_count``."""
-    counts = (rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count")) for name, rows in tables.items())
+    count = F.count("*").alias("row_count")
+    counts = (rows.agg(F.lit(name).alias("table_name"), count) for name, rows in tables.items())
     return reduce(DataFrame.union, counts)
 
 

@@ -49,12 +49,16 @@ def value_signings(inputs: Inputs, settings: Settings, quarantine: Quarantine |
     )
     matches, tiers = match_counts(), tier_counts()
     valued, counts = checkpoint_and_measure(
-        with_value(match_contracts(contracts, index, settings.threshold)), lost=F.count_if(lost_metric()), **matches, **tiers
+        with_value(match_contracts(contracts, index, settings.threshold)),
+        lost=F.count_if(lost_metric()),
+        **matches,
+        **tiers,
     )
     if counts["total_rows"] != contract_rows:
         raise DataQualityError(f"matching turned {contract_rows} contracts into {counts['total_rows']}")
     if counts["lost"]:
-        forbid(valued.where(lost_metric()).select("player_name", "epa_per_play", "aav_m"), "an EPA and an AAV gave no metric")
+        lost = valued.where(lost_metric()).select("player_name", "epa_per_play", "aav_m")
+        forbid(lost, "an EPA and a non-zero AAV gave no metric")
     for title, names in (("Matches", matches), ("Tiers", tiers)):
         log.info("%s: %s", title, ", ".join(f"{name} {counts[name]}" for name in names))
     return Valuation(stats, valued, contract_rows)

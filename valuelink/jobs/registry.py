@@ -11,5 +11,6 @@ from valuelink.sources.tables import SnapshotTable
 def update_registry(inputs: Inputs, output: str, threshold: int) -> DataFrame:
     """Bring the registry in ``<output>/identities`` up to date with all sources and verdicts, and read it back."""
     table = SnapshotTable(inputs.spark, f"{output}/identities", REGISTRY)
-    table.replace(build_registry(inputs.weekly, extract_transactions(inputs), inputs.sheet, inputs.reviews, table.read(), threshold))
+    transactions = extract_transactions(inputs)
+    table.replace(build_registry(inputs.weekly, transactions, inputs.sheet, inputs.reviews, table.read(), threshold))
     return table.read()

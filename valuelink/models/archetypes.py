@@ -11,12 +11,14 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from valuelink.session import checkpoint, concurrently
+from valuelink.session import checkpoint_and_measure, concurrently
 
 log = logging.getLogger(__name__)
 
 FIGURES = ("plays", "epa_per_play", "success_rate", "fantasy_pts")
 
+Points = list[list[float]]
+
 
 @dataclass(frozen=True)
 class Archetypes:
@@ -31,8 +33,8 @@ class Archetypes:
 
     means: list[float]
     scales: list[float]
-    centres: list[list[float]]
-    member_means: list[list[float]]
+    centres: Points
+    member_means: Points
 
     @classmethod
     def fit(cls, performance: DataFrame, groups: int = 6, starts: int = 3) -> Self:
@@ -48,13 +50,9 @@ class Archetypes:
             return model
 
         distinct = players.groupBy(model._point().alias("point")).count()
-        points = checkpoint(distinct.withColumn("features", array_to_vector(F.col("point"))))
-        estimator = KMeans(k=groups, weightCol="count", maxIter=30, tol=0.01)
-        runs = concurrently(
-            points.sparkSession, *(partial(estimator.fit, points, {estimator.seed: seed}) for seed in range(starts))
-        )
-        best = min(runs, key=lambda run: run.summary.trainingCost)
-        centres, member_means = _fill_groups(points, [centre.tolist() for centre in best.clusterCenters()], groups)
+        points, found = checkpoint_and_measure(distinct, points=F.count("*"))
+        centres = _k_means(points, groups, starts) if found["points"] > groups else origin
+        centres, member_means = _fill_groups(points, centres, groups)
         return replace(model, centres=centres, member_means=member_means)
 
     @classmethod
@@ -91,7 +89,14 @@ def train_archetypes(performance: DataFrame, path: str) -> DataFrame:
     return model.assign(performance)
 
 
-def _fill_groups(points: DataFrame, centres: list[list[float]], groups: int) -> tuple[list[list[float]], list[list[float]]]:
+def _k_means(points: DataFrame, groups: int, starts: int) -> Points:
+    vectors = points.withColumn("features", array_to_vector(F.col("point")))
+    estimators = [KMeans(k=groups, weightCol="count", maxIter=30, tol=0.01, seed=seed) for seed in range(starts)]
+    runs = concurrently(points.sparkSession, *(partial(estimator.fit, vectors) for estimator in estimators))
+    return [centre.tolist() for centre in min(runs, key=lambda run: run.summary.trainingCost).clusterCenters()]
+
+
+def _fill_groups(points: DataFrame, centres: Points, groups: int) -> tuple[Points, Points]:
     """The centres with their members' means, after replacing centres without members by the worst-served points."""
     nearest = F.col("nearest")
     middle = F.array(*(F.sum(F.col("point")[axis] * F.col("count")) / F.sum("count") for axis in range(len(FIGURES))))
@@ -109,7 +114,7 @@ def _fill_groups(points: DataFrame, centres: list[list[float]], groups: int) ->
         centres.append(worst.point)
 
 
-def _nearest(point: Column, centres: list[list[float]]) -> Column:
+def _nearest(point: Column, centres: Points) -> Column:
     gaps = (
         F.struct(_squared_distance(point, centre).alias("gap"), F.lit(group).alias("group"))
         for group, centre in enumerate(centres)

@@ -57,7 +57,8 @@ def train_market_price(
     Also returns the mean squared log error on the held-out players, beside that of one price for all.
     """
     aav = F.col("aav")
-    split = F.when(aav.isNull(), "unpriced").when(F.right("player_id", F.lit(1)).isin("0", "5"), "test").otherwise("train")
+    is_held_out = F.right("player_id", F.lit(1)).isin("0", "5")
+    split = F.when(aav.isNull(), "unpriced").when(is_held_out, "test").otherwise("train")
     is_example = (F.col("split") == "train") & (aav < float("inf"))
     everyone, flat = checkpoint_and_measure(
         players.join(performance, "player_id", "left")

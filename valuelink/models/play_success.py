@@ -74,6 +74,7 @@ def train_play_success(plays: DataFrame, season: int, path: str) -> tuple[DataFr
     )
     if quality["test_rows"]:
         evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability", weightCol="count")
-        quality |= {"model_auc": evaluator.evaluate(scored.groupBy("probability", outcome).count()), "baseline_auc": 0.5}
+        auc = evaluator.evaluate(scored.groupBy("probability", outcome).count())
+        quality |= {"model_auc": auc, "baseline_auc": 0.5}
     log.info("Play success on the plays of %d: %s", season, quality)
     return scored, quality

@@ -36,7 +36,8 @@ class Regression(ABC):
     @classmethod
     def fit(cls, examples: DataFrame, label: Column, weight: Column | None = None) -> Self:
         """Fit to labelled rows."""
-        weighted = examples.withColumns({"label": label.cast("double"), "weight": F.lit(1.0) if weight is None else weight})
+        weight = F.lit(1.0) if weight is None else weight
+        weighted = examples.withColumns({"label": label.cast("double"), "weight": weight})
         # Two nearly weightless blank examples, labelled 0 and 1, keep the fit defined without data or with one class.
         prior = examples.sparkSession.range(0, 2, numPartitions=1).selectExpr("double(id) AS label", "1e-3 AS weight")
         training = cls.with_features(weighted.unionByName(prior, allowMissingColumns=True))

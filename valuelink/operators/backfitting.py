@@ -33,7 +33,9 @@ def additive_effects(
         rows.groupBy(*factors.values()).agg(F.count("*").alias("rows"), F.sum(outcome).alias("total")),
         mean=F.try_divide(F.sum("total"), F.sum("rows")),
     )
-    members = {name: F.struct(F.lit(name).alias("factor"), F.col(column).alias("level")) for name, column in factors.items()}
+    members = {
+        name: F.struct(F.lit(name).alias("factor"), F.col(column).alias("level")) for name, column in factors.items()
+    }
     damped = F.col("rows") + shrinkage
     levels = checkpoint(
         cells.select(F.explode(F.array(*members.values())).alias("member"), "rows", "total")
@@ -48,7 +50,7 @@ def additive_effects(
         )
     )
     pairs = F.array(*(F.struct(a.alias("source"), b.alias("member")) for a, b in permutations(members.values(), 2)))
-    sources = levels.select(F.col("member").alias("source"), F.col("id").alias("source_id"), F.col("shards").alias("split"))
+    sources = levels.selectExpr("member AS source", "id AS source_id", "shards AS split")
     links, _ = store_and_count(
         cells.select(F.inline(pairs), "rows")
         .groupBy("source", "member")

@@ -60,7 +60,8 @@ def nearest_keys(left: DataFrame, right: DataFrame, keys_per_tile: int = KEYS_PE
     )
 
     def search(visits: DataFrame) -> DataFrame:
-        visitors, hosts = (side.groupBy("length", *TILE) for side in tile(visits, candidates, "length", tiles_per_length))
+        tiled = tile(visits, candidates, "length", tiles_per_length)
+        visitors, hosts = (side.groupBy("length", *TILE) for side in tiled)
         return visitors.cogroup(hosts).applyInArrow(_search_tile, "left_key string, right_key string, ratio double")
 
     at_home = checkpoint(best_per_left_key(search(seekers.withColumn("to_beat", F.lit(0.0)))))

@@ -38,7 +38,8 @@ def nearest_neighbours(
     )
     leaves, largest = checkpoint_and_measure(leaves, place=F.max("place"))
 
-    frontier = points.select(group, key, *axes, F.lit(0).cast("bigint").alias("box"), F.lit(float("inf")).alias("reach"))
+    at_the_root = {"box": F.lit(0).cast("bigint"), "reach": F.lit(float("inf"))}
+    frontier = points.select(group, key, *axes).withColumns(at_the_root)
     for box_size in _box_sizes(largest["place"] or 0):
         frontier = _descend(frontier, _boxes(leaves, group, axes, box_size), group, key, axes, enough)
 
@@ -91,7 +92,9 @@ def _boxes(leaves: DataFrame, group: str, axes: Sequence[str], box_size: int) ->
     )
 
 
-def _descend(frontier: DataFrame, boxes: DataFrame, group: str, key: str, axes: Sequence[str], enough: int) -> DataFrame:
+def _descend(
+    frontier: DataFrame, boxes: DataFrame, group: str, key: str, axes: Sequence[str], enough: int
+) -> DataFrame:
     """Replace each point's boxes by their children within ``reach``, the radius known to hold enough candidates."""
     gaps = [(F.col(f"{axis}_low") - F.col(axis), F.col(axis) - F.col(f"{axis}_high")) for axis in axes]
     nearest = _length(F.greatest(below, above, F.lit(0.0)) for below, above in gaps)

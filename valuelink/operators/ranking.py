@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from valuelink.schemas import quoted
 from valuelink.session import checkpoint
 
 Order = Sequence[Column | str]
@@ -108,6 +109,6 @@ def with_history(
 
 
 def _pick_per_key(rows: DataFrame, key: Sequence[str], order: Order, pick: Callable[..., Column]) -> DataFrame:
-    others = [name for name in rows.columns if name not in key]
+    others = [quoted(name) for name in rows.columns if name not in key]
     picked = rows.groupBy(*key).agg(pick(F.struct(*others), F.struct(*order)).alias("_row"))
-    return picked.select(*(name if name in key else f"_row.{name}" for name in rows.columns))
+    return picked.select(*key, "_row.*").select(*map(quoted, rows.columns))

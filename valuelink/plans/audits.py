@@ -61,7 +61,10 @@ def metric_problems(contracts: DataFrame, performance: DataFrame) -> DataFrame:
     return (
         contracts.join(performance, "player_id", "left")
         .withColumns(
-            {"stored_metric": nan_to_null("value_metric"), "expected_metric": nan_to_null(F.try_divide("epa_per_play", "aav"))}
+            {
+                "stored_metric": nan_to_null("value_metric"),
+                "expected_metric": nan_to_null(F.try_divide("epa_per_play", "aav")),
+            }
         )
         .select("player_id", problem.alias("problem"), stored, expected)
         .where(F.col("problem").isNotNull())

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from valuelink.functions.numbers import sum_or_zero, value_of
 from valuelink.functions.text import is_filled, strip
 from valuelink.operators.ranking import last_per_key
+from valuelink.plans.statistics import IDENTITY
+from valuelink.schemas import quoted
 
 WEEK_KEY = ("player_id", "season", "week")
 
@@ -25,7 +27,7 @@ def current_versions(weeks: DataFrame) -> DataFrame:
     All other columns settle remaining ties, so the result is the same in whatever order versions are merged.
     """
     order = dict.fromkeys(name for name in (*VERSION_ORDER, *weeks.columns) if name in weeks.columns)
-    return last_per_key(weeks, WEEK_KEY, [name for name in order if name not in WEEK_KEY])
+    return last_per_key(weeks, WEEK_KEY, [quoted(name) for name in order if name not in WEEK_KEY])
 
 
 def corrected_totals(current: DataFrame) -> DataFrame:
@@ -64,7 +66,7 @@ def team_spells(weekly: DataFrame) -> DataFrame:
 
 def traded_totals(totals: DataFrame) -> DataFrame:
     """Whole-season figures of players with several teams, and the points beyond their first row of totals."""
-    first_row = F.struct(*(name for name in ("player_name", "player_display_name", "position", "recent_team") if name in totals.columns))
+    first_row = F.struct(*(name for name in IDENTITY if name in totals.columns))
     touchdowns = F.col("passing_touchdowns") + F.col("rushing_touchdowns") + F.col("receiving_touchdowns")
     teams = F.sort_array(F.collect_set("recent_team"))
     return (

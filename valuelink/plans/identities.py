@@ -37,74 +37,79 @@ REGISTRY = columns(
     previous_person_id=STRING,
 )
 
+_STRONGEST_FIRST = ["verdict", "team and position", "team", "position", "name"]
+
 
 def build_registry(
-    weekly: DataFrame, transactions: DataFrame, sheet: DataFrame, reviews: DataFrame, previous: DataFrame, threshold: int
+    weekly: DataFrame,
+    transactions: DataFrame,
+    sheet: DataFrame,
+    reviews: DataFrame,
+    previous: DataFrame,
+    threshold: int,
 ) -> DataFrame:
     """Every mention with its person, given the ``previous`` registry, which may be empty.
 
     ``previous_person_id`` is the id under which a mention was known before it last changed person, so that whoever
     stored that id can follow a merge or a split.
     """
-    display = ["player_display_name"] if "player_display_name" in weekly.columns else []
-    played = weekly.where(is_filled("player_id")).withColumns(
-        {"player_name": F.coalesce(*display, "player_name"), "team": F.col("recent_team"), "person_id": strip("player_id")}
-    )
     moves = checkpoint(transactions.withColumn("team", F.coalesce(strip_to_null("old_team"), "new_team")))
+    lines = sheet.withColumnRenamed("new_team", "team")
     anchors, loose = concurrently(
         weekly.sparkSession,
-        lambda: checkpoint(_mentions(played, "statistics", "person_id")),
-        lambda: checkpoint(_mentions(moves, "feed").union(_mentions(sheet.withColumnRenamed("new_team", "team"), "sheet"))),
+        lambda: checkpoint(_statistics_mentions(weekly)),
+        lambda: checkpoint(_mentions(moves, "feed").union(_mentions(lines, "sheet"))),
     )
+    links = checkpoint(_links(loose, anchors, moves, reviews, threshold))
+    provisional = _provisional_persons(loose.join(links, "mention_id", "left_anti"), previous, threshold)
+
+    before = previous.select("mention_id", F.col("person_id").alias("was"), "previous_person_id")
+    has_changed = F.col("was") != F.col("person_id")
+    return (
+        anchors.withColumn("evidence", F.lit("player id"))
+        .unionByName(loose.join(links.union(provisional), "mention_id"))
+        .join(before, "mention_id", "left")
+        .withColumn("previous_person_id", F.when(has_changed, F.col("was")).otherwise(F.col("previous_person_id")))
+        .select(*REGISTRY.names)
+    )
+
+
+def _statistics_mentions(weekly: DataFrame) -> DataFrame:
+    name = F.coalesce(*(column for column in ("player_display_name", "player_name") if column in weekly.columns))
+    facts = {"player_name": name, "team": F.col("recent_team"), "person_id": strip("player_id")}
+    return _mentions(weekly.where(is_filled("player_id")).withColumns(facts), "statistics", "person_id")
+
+
+def _mentions(rows: DataFrame, source: str, *further: str) -> DataFrame:
+    return (
+        rows.where(is_filled("player_name"))
+        .groupBy("player_name", *(strip_to_null(fact).alias(fact) for fact in ("position", "team")), *further)
+        .agg(F.count("*").alias("occurrences"))
+        .select("*", _mention_id(source, *further))
+        .withColumns({"source": F.lit(source), "name_key": _any_key("player_name")})
+    )
+
+
+def _links(loose: DataFrame, anchors: DataFrame, moves: DataFrame, reviews: DataFrame, threshold: int) -> DataFrame:
+    """Link mentions by the teams in the statistics, and the rest once more by the teams that linked moves add."""
     history = anchors.select("name_key", "position", "team", "person_id")
     spellings, votes = concurrently(
-        weekly.sparkSession,
+        loose.sparkSession,
         lambda: checkpoint(_with_known_spellings(loose, history, threshold)),
         lambda: checkpoint(_votes(loose, history, reviews)),
     )
-    first_links = checkpoint(_link(spellings, history, votes))
-
-    # A linked move adds its destination to the person's teams, which is what the sheet and later moves name.
+    first = checkpoint(_best_supported(spellings, history, votes))
     destinations = (
         moves.select(_mention_id("feed"), strip_to_null("new_team").alias("team"))
         .dropna()
         .distinct()
-        .join(first_links, "mention_id")
+        .join(first, "mention_id")
         .select("person_id", "team")
         .distinct()
         .join(history.drop("team").distinct(), "person_id")
     )
-    unlinked_votes, unlinked = (rows.join(first_links, "mention_id", "left_anti") for rows in (votes, spellings))
-    links = checkpoint(first_links.union(_link(unlinked, history.unionByName(destinations), unlinked_votes)))
-
-    provisional = _provisional_persons(loose.join(links, "mention_id", "left_anti"), previous, threshold)
-    persons = anchors.withColumn("evidence", F.lit("player id")).unionByName(loose.join(links.union(provisional), "mention_id"))
-    before = previous.select("mention_id", F.col("person_id").alias("was"), "previous_person_id")
-    last_other = F.when(F.col("was") != F.col("person_id"), F.col("was")).otherwise(F.col("previous_person_id"))
-    return persons.join(before, "mention_id", "left").withColumn("previous_person_id", last_other).select(*REGISTRY.names)
-
-
-def _mention_id(source: str, *further: str) -> Column:
-    parts = F.array(F.lit(source), "player_name", strip_to_null("position"), strip_to_null("team"), *further)
-    return F.md5(F.to_json(parts)).alias("mention_id")
-
-
-def _mentions(rows: DataFrame, source: str, *further: str) -> DataFrame:
-    cleaned = rows.where(is_filled("player_name")).withColumns({name: strip_to_null(name) for name in ("position", "team")})
-    return (
-        cleaned.groupBy("player_name", "position", "team", *further)
-        .agg(F.count("*").alias("occurrences"))
-        .select(_mention_id(source, *further), F.lit(source).alias("source"), _any_key("player_name").alias("name_key"), "*")
-    )
-
-
-def _any_key(name: str) -> Column:
-    """The name key, or for a name without Latin letters the folded name, which can still match exactly."""
-    return F.coalesce(F.nullif(name_key(name), F.lit("")), fold_name(name))
-
-
-def _latin_keys(rows: DataFrame) -> DataFrame:
-    return rows.select("name_key").where(F.col("name_key").rlike("^[a-z0-9 ]+$"))
+    spellings, votes = (rows.join(first, "mention_id", "left_anti") for rows in (spellings, votes))
+    return first.union(_best_supported(spellings, history.unionByName(destinations), votes))
 
 
 def _with_known_spellings(loose: DataFrame, history: DataFrame, threshold: int) -> DataFrame:
@@ -112,9 +117,8 @@ def _with_known_spellings(loose: DataFrame, history: DataFrame, threshold: int)
     pairs = similar_keys(_latin_keys(loose), _latin_keys(history), threshold).where("left_key != right_key")
     similar = loose.join(pairs.withColumnRenamed("left_key", "name_key"), "name_key")
     context = ["mention_id", "position", "team"]
-    return loose.select(*context, "name_key", F.lit(100.0).alias("ratio"), F.lit(True).alias("same_key")).union(
-        similar.select(*context, "right_key", "ratio", F.lit(False))
-    )
+    equal = loose.select(*context, "name_key", F.lit(100.0).alias("ratio"), F.lit(True).alias("same_key"))
+    return equal.union(similar.select(*context, "right_key", "ratio", F.lit(False)))
 
 
 def _votes(loose: DataFrame, history: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -125,12 +129,11 @@ def _votes(loose: DataFrame, history: DataFrame, reviews: DataFrame) -> DataFram
         return F.struct(_any_key(f"{side}_name").alias("name_key"), *facts).alias(side)
 
     described = F.struct("name_key", "position", "team")
-    persons = history.groupBy(described.alias("stats")).agg(_sole_person()).dropna()
     return (
         reviews.dropna(subset=["same_player"])
         .groupBy(reviewed("feed"), reviewed("stats"))
         .agg(F.sum(F.when(F.col("same_player"), 1).otherwise(-1)).alias("votes"))
-        .join(persons, "stats")
+        .join(history.groupBy(described.alias("stats")).agg(_sole_person()).dropna(), "stats")
         .groupBy("feed", "person_id")
         .agg(F.sum("votes").alias("votes"))
         .join(loose.select(described.alias("feed"), "mention_id"), "feed")
@@ -138,12 +141,8 @@ def _votes(loose: DataFrame, history: DataFrame, reviews: DataFrame) -> DataFram
     )
 
 
-def _sole_person() -> Column:
-    return F.when(F.min("person_id") == F.max("person_id"), F.min("person_id")).alias("person_id")
-
-
-def _link(spellings: DataFrame, history: DataFrame, votes: DataFrame) -> DataFrame:
-    """The best-supported person of each mention that has one. Namesakes are counted per agreement, never paired."""
+def _best_supported(spellings: DataFrame, history: DataFrame, votes: DataFrame) -> DataFrame:
+    """The person of each mention whose best evidence fits just one. Namesakes are aggregated, never paired up."""
     bearers = checkpoint(with_agreements(history, "team").groupBy("name_key", "agreement").agg(_sole_person()))
     same_team, same_position = (F.col(f"agreement.{fact}").isNotNull() for fact in ("team", "position"))
     evidence = (
@@ -154,16 +153,15 @@ def _link(spellings: DataFrame, history: DataFrame, votes: DataFrame) -> DataFra
     )
     inferred = (
         with_agreements(spellings, "team")
-        .withColumn("evidence", evidence)
+        .withColumns({"evidence": evidence, "strength": F.col("ratio") + F.col("same_key").cast("int")})
         .dropna(subset=["evidence"])
         .join(bearers, ["name_key", "agreement"])
         .join(votes.where("votes < 0"), ["mention_id", "person_id"], "left_anti")
-        .select("mention_id", "person_id", "evidence", (F.col("ratio") + F.col("same_key").cast("int")).alias("strength"))
+        .select("mention_id", "person_id", "evidence", "strength")
     )
     confirmed = votes.where("votes > 0").select("mention_id", "person_id", F.lit("verdict"), "votes")
-    precedence = F.array_position(F.lit(["verdict", "team and position", "team", "position", "name"]), F.col("evidence"))
-    best = first_per_key(inferred.union(confirmed), ["mention_id"], [precedence, -F.col("strength"), "person_id"])
-    return best.dropna(subset=["person_id"]).drop("strength")
+    order = [F.array_position(F.lit(_STRONGEST_FIRST), F.col("evidence")), -F.col("strength"), "person_id"]
+    return first_per_key(inferred.union(confirmed), ["mention_id"], order).drop("strength").dropna()
 
 
 def _provisional_persons(unlinked: DataFrame, previous: DataFrame, threshold: int) -> DataFrame:
@@ -174,13 +172,14 @@ def _provisional_persons(unlinked: DataFrame, previous: DataFrame, threshold: in
 
     unlinked = checkpoint(unlinked.select("mention_id", "name_key", "position", node("name_key").alias("node")))
     nodes = unlinked.select("name_key", "position").distinct()
-    similar = (
+    components = connected_components(
         similar_keys_within(_latin_keys(unlinked), threshold)
         .join(nodes.withColumnRenamed("name_key", "left_key"), "left_key")
         .join(nodes.withColumnRenamed("name_key", "right_key"), ["right_key", "position"])
+        .select(node("left_key"), node("right_key"))
     )
-    components = connected_components(similar.select(node("left_key"), node("right_key")))
-    grouped = checkpoint(unlinked.join(components, "node", "left").select("mention_id", F.coalesce("component", "node").alias("group")))
+    group = F.coalesce("component", "node").alias("group")
+    grouped = checkpoint(unlinked.join(components, "node", "left").select("mention_id", group))
     # If a group has split, its id stays with one part; if groups have merged, one of their ids survives.
     inherited = (
         grouped.join(previous.where(F.col("evidence") == "provisional"), "mention_id")
@@ -189,12 +188,29 @@ def _provisional_persons(unlinked: DataFrame, previous: DataFrame, threshold: in
         .groupBy("group")
         .agg(F.min("person_id").alias("person_id"))
     )
-    return grouped.join(inherited, "group", "left").select(
-        "mention_id", F.coalesce("person_id", _fresh_id(previous)).alias("person_id"), F.lit("provisional").alias("evidence")
-    )
+    person = F.coalesce("person_id", _fresh_id(previous)).alias("person_id")
+    return grouped.join(inherited, "group", "left").select("mention_id", person, F.lit("provisional").alias("evidence"))
 
 
 def _fresh_id(previous: DataFrame) -> Column:
-    """An id for a new group. It depends on the previous registry, so it cannot equal one handed out earlier."""
+    """An id for a new group. It depends on the previous registry, so it cannot equal one that is still in use."""
     state = previous.agg(F.bit_xor(F.xxhash64("mention_id", "person_id"))).first()[0]
     return F.concat(F.lit("new-"), F.md5(F.concat("group", F.lit(str(state)))))
+
+
+def _mention_id(source: str, *further: str) -> Column:
+    parts = F.array(F.lit(source), "player_name", strip_to_null("position"), strip_to_null("team"), *further)
+    return F.md5(F.to_json(parts)).alias("mention_id")
+
+
+def _any_key(name: str) -> Column:
+    """The name key, or for a name without Latin letters the folded name, which can still match exactly."""
+    return F.coalesce(F.nullif(name_key(name), F.lit("")), fold_name(name))
+
+
+def _latin_keys(rows: DataFrame) -> DataFrame:
+    return rows.select("name_key").where(F.col("name_key").rlike("^[a-z0-9 ]+$"))
+
+
+def _sole_person() -> Column:
+    return F.when(F.min("person_id") == F.max("person_id"), F.min("person_id")).alias("person_id")

@@ -55,11 +55,14 @@ def spending(players: DataFrame, performance: DataFrame, contracts: DataFrame) -
 def production_per_million(plays: DataFrame, contracts: DataFrame, season: int) -> DataFrame:
     """Each contract's total EPA in all roles per million of AAV, which rewards volume as well as efficiency."""
     production = (
-        player_credits(plays, [], season).groupBy("player_id").agg(F.count("*").alias("plays"), F.sum("epa").alias("epa_total"))
+        player_credits(plays, [], season)
+        .groupBy("player_id")
+        .agg(F.count("*").alias("plays"), F.sum("epa").alias("epa_total"))
     )
     return (
         contracts.join(production, "player_id", "left")
-        .select("player_id", F.zeroifnull("plays").alias("plays"), F.zeroifnull("epa_total").alias("epa_total"), nan_to_null("aav").alias("aav"))
+        .select("player_id", "plays", "epa_total", nan_to_null("aav").alias("aav"))
+        .fillna(0, ["plays", "epa_total"])
         .withColumn("epa_per_million", F.try_divide("epa_total", "aav"))
     )
 
@@ -81,7 +84,10 @@ def position_percentiles(players: DataFrame, performance: DataFrame, contracts:
     return (
         count_lower(numbered, "value", group)
         .groupBy("player_id", "position")
-        .agg(F.max(F.when(~is_pay, share)).alias("epa_percentile"), F.max(F.when(is_pay, share)).alias("pay_percentile"))
+        .agg(
+            F.max(F.when(~is_pay, share)).alias("epa_percentile"),
+            F.max(F.when(is_pay, share)).alias("pay_percentile"),
+        )
         .join(medians, "position")
         .select("player_id", "position", "epa_percentile", "pay_percentile", "median_aav")
     )
@@ -93,7 +99,8 @@ def comparables(players: DataFrame, performance: DataFrame, contracts: DataFrame
     Each figure is measured in standard deviations of its position; one that is constant there is ignored.
     """
     pay = contracts.where(nan_to_null("aav") > 0).select("player_id", "aav")
-    figures = checkpoint(players.join(performance, "player_id").select("player_id", "position", *COMPARED_FIGURES).dropna())
+    figures = players.join(performance, "player_id").select("player_id", "position", *COMPARED_FIGURES)
+    figures = checkpoint(figures.dropna())
     spreads = figures.groupBy("position").agg(
         *(F.when(F.min(name) < F.max(name), F.stddev_pop(name)).alias(f"{name}_spread") for name in COMPARED_FIGURES)
     )
@@ -107,7 +114,8 @@ def comparables(players: DataFrame, performance: DataFrame, contracts: DataFrame
             *(F.zeroifnull(F.try_divide(name, f"{name}_spread")).alias(name) for name in COMPARED_FIGURES),
         )
     )
-    nearest = nearest_neighbours(points, points.dropna(subset=["aav"]), "position", "player_id", COMPARED_FIGURES, count)
+    paid = points.dropna(subset=["aav"])
+    nearest = nearest_neighbours(points, paid, "position", "player_id", COMPARED_FIGURES, count)
     return nearest.join(pay.toDF("neighbour", "comparable_aav"), "neighbour").select(
         "player_id", "neighbour_rank", F.col("neighbour").alias("comparable_id"), "distance", "comparable_aav"
     )

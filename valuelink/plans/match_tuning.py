@@ -11,7 +11,8 @@ from valuelink.operators.ranking import number_rows
 
 def score_pairs(pairs: DataFrame, first: str = "feed_name", second: str = "stats_name") -> DataFrame:
     """Add the ``ratio`` and ``score`` of two name columns."""
-    return pairs.withColumn("ratio", key_ratio(name_key(first), name_key(second))).withColumn("score", to_score("ratio"))
+    ratio = key_ratio(name_key(first), name_key(second))
+    return pairs.withColumn("ratio", ratio).withColumn("score", to_score("ratio"))
 
 
 def threshold_sweep(reviews: DataFrame) -> DataFrame:

@@ -47,7 +47,7 @@ def index_names(stats: DataFrame) -> NameIndex:
         lambda: checkpoint_and_measure(blended, count=F.count(shared), example=F.min(shared)),
     )
     if found["count"]:
-        log.warning("%d names, such as %r, stand on several statistics rows and are averaged", found["count"], found["example"])
+        log.warning("%(count)d names, such as %(example)r, stand on several statistics rows and are averaged", found)
     return NameIndex(lookup, figures.drop("stats_rows"))
 
 
@@ -91,7 +91,8 @@ def nearest_for_misses(signings: DataFrame, lookup: DataFrame, threshold: int) -
     """For each name that stays unmatched, the nearest statistics name, its score, and the name's signings."""
     names = checkpoint(signings.groupBy("player_name").agg(F.count("*").alias("signing_count")))
     unmatched = resolve_names(names, lookup, threshold).where(F.col("match_method").isNull())
-    misses = checkpoint(names.join(unmatched, "player_name", "left_semi").withColumn("name_key", name_key("player_name")))
+    misses = names.join(unmatched, "player_name", "left_semi")
+    misses = checkpoint(misses.withColumn("name_key", name_key("player_name")))
     return misses.join(_with_stats_name(nearest_keys(misses, lookup), lookup), "name_key", "left").select(
         "player_name", F.col("stats_name").alias("best_candidate"), F.col("score").alias("best_score"), "signing_count"
     )
@@ -99,12 +100,12 @@ def nearest_for_misses(signings: DataFrame, lookup: DataFrame, threshold: int) -
 
 def shared_names(stats: DataFrame) -> DataFrame:
     """The names on several statistics rows. Several ids mean namesakes, and several teams a trade."""
-    distinct_counts = {"id_count": "player_id", "team_count": "recent_team"}
     return (
         stats.groupBy("player_name")
         .agg(
             F.count("*").alias("stats_rows"),
-            *(F.count_distinct(column).alias(name) for name, column in distinct_counts.items() if column in stats.columns),
+            F.count_distinct("player_id").alias("id_count"),
+            F.count_distinct("recent_team").alias("team_count"),
         )
         .where(F.col("stats_rows") > 1)
     )
@@ -133,7 +134,8 @@ def match_contracts(contracts: DataFrame, index: NameIndex, threshold: int) -> D
     """
     require_columns(contracts, ["player_name"], "the contracts table")
     shared = (set(contracts.columns) & set(index.figures.columns)) - {"player_name"}
-    figures = index.figures.withColumnsRenamed({"player_name": "matched_name", **{name: f"{name}_y" for name in shared}})
+    renamed = {name: f"{name}_y" for name in shared} | {"player_name": "matched_name"}
+    figures = index.figures.withColumnsRenamed(renamed)
     per_name = resolve_names(contracts, index.lookup, threshold).join(figures, "matched_name", "left")
     return contracts.withColumnsRenamed({name: f"{name}_x" for name in shared}).join(per_name, "player_name", "left")
 

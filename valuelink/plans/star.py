@@ -9,10 +9,11 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from valuelink.functions.dates import month_number
 from valuelink.functions.numbers import row_total, sum_or_zero, value_of
-from valuelink.functions.text import is_filled, labels_that_hold, strip
+from valuelink.functions.text import is_filled, labels_that_hold
 from valuelink.operators.ranking import first_per_key
 from valuelink.operators.upsert import conform
 from valuelink.plans.contracts import CONTRACT_ORDER
@@ -42,8 +43,9 @@ def all_batches(dimension: DataFrame, stats: DataFrame, valued: DataFrame) -> di
 def player_batch(stats: DataFrame) -> DataFrame:
     """One dimension row per player. If the chosen row is faulty, no other row of the player stands in."""
     require_columns(stats, ["player_id", "player_name"], "the statistics table")
-    names = {"player_name": "full_name", "recent_team": "team_2025"}
-    return _with_reasons(conform(busiest_row_per_player(stats).withColumnsRenamed(names), DIM_PLAYERS), "dim_players")
+    sources = {"full_name": "player_name", "team_2025": "recent_team"}
+    players = stats.withColumns({name: F.col(source) for name, source in sources.items() if source in stats.columns})
+    return _with_reasons(busiest_row_per_player(players, DIM_PLAYERS), "dim_players")
 
 
 def performance_batch(stats: DataFrame, dimension: DataFrame, touchdown_pattern: str = "touchdown") -> DataFrame:
@@ -58,10 +60,10 @@ def performance_batch(stats: DataFrame, dimension: DataFrame, touchdown_pattern:
         return [value_of(field) for field in numeric_fields(stats) if pattern in field.name.lower()]
 
     points = next(iter(named_like("fantasy_points")), F.lit(None)).cast("double")
-    figures = busiest_row_per_player(stats).withColumns(
+    figures = stats.withColumns(
         {"touchdowns": row_total(named_like(touchdown_pattern)), "fantasy_pts": F.bround(points, 2)}
     )
-    return _with_reasons(conform(figures, FACT_PERFORMANCE), "fact_performance", dimension)
+    return _with_reasons(busiest_row_per_player(figures, FACT_PERFORMANCE), "fact_performance", dimension)
 
 
 def contract_batch(valued: DataFrame, dimension: DataFrame) -> DataFrame:
@@ -86,12 +88,11 @@ def skipped_contracts(valued: DataFrame) -> DataFrame:
     return valued.where(~is_filled("player_id")).withColumn("reason", reason)
 
 
-def busiest_row_per_player(stats: DataFrame) -> DataFrame:
-    """Per trimmed id, the statistics row with the most plays, and of those the first. Blank ids are skipped."""
+def busiest_row_per_player(stats: DataFrame, schema: StructType) -> DataFrame:
+    """Per trimmed id, the first of the rows with the most plays, conformed to ``schema``. Blank ids are skipped."""
     most_plays = [F.col("plays").isNull(), -F.col("plays")] if "plays" in stats.columns else []
-    identified = stats.where(is_filled("player_id")).withColumn("trimmed_id", strip("player_id"))
-    chosen = first_per_key(identified, ["trimmed_id"], [*most_plays, *stats_order(stats)])
-    return chosen.withColumn("player_id", F.col("trimmed_id")).drop("trimmed_id")
+    rows = conform(stats.withColumn("order", F.struct(*most_plays, *stats_order(stats))), schema, keep=["order"])
+    return first_per_key(rows.dropna(subset=["player_id"]), ["player_id"], ["order"]).drop("order")
 
 
 def accepted(batch: DataFrame) -> DataFrame:

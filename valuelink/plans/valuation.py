@@ -66,7 +66,8 @@ def qualified_ranking(valued: DataFrame, min_plays: int = QUALIFYING_PLAYS) -> D
 def net_production(valued: DataFrame) -> DataFrame:
     """The players and the EPA that each team gained and lost through first contracts that changed team."""
     moves = _first_contract_per_player(valued, ["old_team", "new_team", "epa_total"])
-    sides = moves.where(F.col("old_team") != F.col("new_team")).unpivot("epa_total", ["new_team", "old_team"], "side", "team")
+    changes = moves.where(F.col("old_team") != F.col("new_team"))
+    sides = changes.unpivot("epa_total", ["new_team", "old_team"], "side", "team")
     arrives = F.col("side") == "new_team"
     return (
         sides.where(F.col("team") != "")

@@ -35,7 +35,8 @@ def monthly_contracts(spark: SparkSession, data_dir: str, settings: Settings = D
 def preview_contracts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The month's first ten contracts in the order of the feed."""
     inputs = Inputs(spark, data_dir)
-    return contracts.first_contracts(contracts.attach_terms(extract_signings(inputs, settings.signing_month), inputs.sheet))
+    signings = extract_signings(inputs, settings.signing_month)
+    return contracts.first_contracts(contracts.attach_terms(signings, inputs.sheet))
 
 
 def financial_coverage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -25,7 +25,9 @@ _HAS_SHAPE = " AND ".join(
 
 _PAGES = f"""
     SELECT *, coalesce(
-        json_type(doc) = 'OBJECT' AND coalesce(json_type(doc, '$.players'), 'NULL') IN ('ARRAY', 'NULL') AND {_HAS_SHAPE},
+        json_type(doc) = 'OBJECT'
+            AND coalesce(json_type(doc, '$.players'), 'NULL') IN ('ARRAY', 'NULL')
+            AND {_HAS_SHAPE},
         false
     ) AS readable
     FROM (SELECT *, if(json_valid(body), body, NULL) AS doc FROM transaction_feed)
@@ -79,7 +81,8 @@ PREVIEW_CONTRACTS = f"""
 """
 
 FINANCIAL_COVERAGE = f"""
-    SELECT true AS has_sheet, count(*) AS contract_count, count(aav_m) AS with_aav, count(*) - count(aav_m) AS without_aav
+    SELECT true AS has_sheet, count(*) AS contract_count,
+        count(aav_m) AS with_aav, count(*) - count(aav_m) AS without_aav
     FROM ({MONTHLY_CONTRACTS})
     UNION ALL SELECT false, count(*), 0, count(*) FROM ({MONTHLY_SIGNINGS})
 """
@@ -107,7 +110,8 @@ FEED_DAY_COVERAGE = f"""
 AUDIT_FINANCIALS = f"""
     WITH signed AS (SELECT DISTINCT {strip("lower(player_name)")} AS signed_key FROM ({MONTHLY_SIGNINGS})),
     lines AS (
-        SELECT *, count(*) OVER (PARTITION BY join_key) AS namesakes FROM ({SHEET}) LEFT JOIN signed ON signed_key = join_key
+        SELECT *, count(*) OVER (PARTITION BY join_key) AS namesakes
+        FROM ({SHEET}) LEFT JOIN signed ON signed_key = join_key
     )
     SELECT * FROM (
         SELECT line_no, unnest([

@@ -12,7 +12,8 @@ _PERFORMANCE = f"""(
 )"""
 
 TOP_VALUE_BY_POSITION = f"""
-    SELECT position, (row_number() OVER (PARTITION BY position ORDER BY value_metric DESC, player_id))::INT AS value_rank,
+    SELECT position,
+        (row_number() OVER (PARTITION BY position ORDER BY value_metric DESC, player_id))::INT AS value_rank,
         player_id, full_name, new_team, aav, value_metric
     FROM {_CONTRACTS} JOIN dim_players USING (player_id)
     WHERE value_metric IS NOT NULL AND position IS NOT NULL

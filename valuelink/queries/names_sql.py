@@ -29,7 +29,9 @@ ONE_ROW_PER_NAME = f"""
         SELECT DISTINCT ON (player_name) player_name, player_id, player_name_abbr, position, recent_team
         FROM stats ORDER BY {STATS_ORDER}
     )
-    JOIN (SELECT player_name, avg(COLUMNS(* EXCLUDE ({STATS_ORDER}))) FROM stats GROUP BY player_name) USING (player_name)
+    JOIN (
+        SELECT player_name, avg(COLUMNS(* EXCLUDE ({STATS_ORDER}))) FROM stats GROUP BY player_name
+    ) USING (player_name)
 """
 
 _SIGNED_NAMES = f"""
@@ -52,7 +54,9 @@ RESOLVED_NAMES = f"""
     SELECT player_name, coalesce(lookup.stats_name, best.stats_name) AS matched_name,
         if(lookup.stats_name IS NOT NULL, 100, score) AS match_score,
         CASE WHEN lookup.stats_name IS NOT NULL THEN 'exact' WHEN score IS NOT NULL THEN 'fuzzy' END AS match_method
-    FROM signed LEFT JOIN lookup USING (name_key) LEFT JOIN ({_best_partners("inexact", 85)}) best ON left_key = name_key
+    FROM signed
+    LEFT JOIN lookup USING (name_key)
+    LEFT JOIN ({_best_partners("inexact", 85)}) best ON left_key = name_key
 """
 
 UNMATCHED_BEST_CANDIDATES = f"""

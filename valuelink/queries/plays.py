@@ -49,6 +49,8 @@ def approx_distinct_players(spark: SparkSession, data_dir: str) -> DataFrame:
     return form.distinct_player_estimates(Inputs(spark, data_dir).plays)
 
 
-def epa_bootstrap_intervals(spark: SparkSession, data_dir: str, season: int = DEFAULTS.season, seed: int = 0) -> DataFrame:
+def epa_bootstrap_intervals(
+    spark: SparkSession, data_dir: str, season: int = DEFAULTS.season, seed: int = 0
+) -> DataFrame:
     """A 90% interval for each regular player's EPA per play, showing how far a ranking can be trusted."""
     return form.epa_intervals(Inputs(spark, data_dir).plays, season, seed=seed)

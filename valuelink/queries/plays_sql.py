@@ -5,7 +5,7 @@ from valuelink.queries.sql_fragments import name_key, number, strip
 
 _SCRIMMAGE = f"SELECT * REPLACE ({number('epa')} AS epa) FROM play_by_play WHERE play_type IN ('pass', 'run')"
 
-_CREDITS = f"""
+ROLE_CREDITS = f"""
     WITH scrimmage AS ({_SCRIMMAGE})
     SELECT * FROM (
         SELECT *, passer_player_id AS player_id, 'passer' AS role FROM scrimmage
@@ -15,7 +15,7 @@ _CREDITS = f"""
 """
 
 _PLAYER_PLAYS = f"""
-    SELECT DISTINCT season, game_id, play_id, game_date, player_id, epa FROM ({_CREDITS}) WHERE epa IS NOT NULL
+    SELECT DISTINCT season, game_id, play_id, game_date, player_id, epa FROM ({ROLE_CREDITS}) WHERE epa IS NOT NULL
 """
 
 ROLE_EPA = f"""
@@ -25,13 +25,15 @@ ROLE_EPA = f"""
         coalesce(sum(epa), 0) AS epa_total,
         epa_total / nullif(plays, 0) AS epa_per_play,
         success_count / nullif(plays, 0) AS success_rate
-    FROM ({_CREDITS})
+    FROM ({ROLE_CREDITS})
     GROUP BY season, player_id, role
 """
 
 BUSIEST_ROLES = f"""
     SELECT * FROM ({ROLE_EPA})
-    QUALIFY row_number() OVER (PARTITION BY season, player_id ORDER BY plays DESC, role <> 'passer', role <> 'rusher') = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY season, player_id ORDER BY plays DESC, role <> 'passer', role <> 'rusher'
+    ) = 1
 """
 
 PRIMARY_ROLE_EPA = f"SELECT * EXCLUDE (season) FROM ({BUSIEST_ROLES}) WHERE season = 2025"
@@ -42,7 +44,8 @@ SEASON_OVER_SEASON_EPA = f"""
         prev.epa_per_play AS previous_epa_per_play,
         cur.epa_per_play - prev.epa_per_play AS epa_change
     FROM ({BUSIEST_ROLES}) cur
-    LEFT JOIN ({ROLE_EPA}) prev ON prev.player_id = cur.player_id AND prev.role = cur.role AND prev.season = cur.season - 1
+    LEFT JOIN ({ROLE_EPA}) prev
+        ON prev.player_id = cur.player_id AND prev.role = cur.role AND prev.season = cur.season - 1
 """
 
 ROLLING_PLAYER_FORM = f"""
@@ -50,7 +53,7 @@ ROLLING_PLAYER_FORM = f"""
         (count(*) OVER recent)::INT AS recent_plays,
         avg(epa) OVER recent AS recent_epa,
         avg((epa > 0)::INT) OVER recent AS recent_success_rate
-    FROM (SELECT DISTINCT game_id, play_id, game_date, role, player_id, epa FROM ({_CREDITS}) WHERE epa IS NOT NULL)
+    FROM (SELECT DISTINCT game_id, play_id, game_date, role, player_id, epa FROM ({ROLE_CREDITS}) WHERE epa IS NOT NULL)
     WINDOW recent AS (PARTITION BY player_id, role ORDER BY game_date, game_id, play_id ROWS 99 PRECEDING)
 """
 

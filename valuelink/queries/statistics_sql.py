@@ -49,7 +49,8 @@ BACKFILL_SEASON_STATS = f"""
             coalesce(sum(COLUMNS('_yards$')), 0)::BIGINT,
             coalesce(sum({number("fantasy_points")}), 0) AS fantasy_points
         FROM weeks
-        WHERE player_id || weeks.player_name || position || recent_team || if(named, player_display_name, '') IS NOT NULL
+        WHERE player_id || weeks.player_name || position || recent_team IS NOT NULL
+            AND (player_display_name IS NOT NULL OR NOT named)
         GROUP BY 1, 2, 3, 4, 5, 6
     )
     SELECT totals.*, {_EFFICIENCY} FROM totals LEFT JOIN ({BUSIEST_ROLES}) USING (season, player_id)

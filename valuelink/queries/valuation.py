@@ -56,7 +56,8 @@ def approx_tier_edges(spark: SparkSession, data_dir: str, settings: Settings = D
 
 def qualified_value_ranking(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """All signed players with at least 100 regular-season plays, ranked by value."""
-    return valuation.qualified_ranking(_valued(spark, data_dir, replace(settings, season_type=valuation.REGULAR_SEASON)))
+    regular_season = replace(settings, season_type=valuation.REGULAR_SEASON)
+    return valuation.qualified_ranking(_valued(spark, data_dir, regular_season))
 
 
 def team_net_production(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

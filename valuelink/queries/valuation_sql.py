@@ -46,7 +46,9 @@ TOP_VALUE_SIGNINGS = f"""
 
 TIER_HISTOGRAM = f"""
     SELECT tier, sort_order, count(counted) AS contract_count
-    FROM (VALUES ('overpaid', 1), ('fair', 2), ('solid', 3), ('elite', 4), ('null', 5), ('total', 6)) t(tier, sort_order)
+    FROM (
+        VALUES ('overpaid', 1), ('fair', 2), ('solid', 3), ('elite', 4), ('null', 5), ('total', 6)
+    ) tiers(tier, sort_order)
     LEFT JOIN (SELECT unnest([coalesce(value_tier, 'null'), 'total']) AS counted FROM ({VALUED})) ON counted = tier
     GROUP BY tier, sort_order
 """
@@ -67,13 +69,16 @@ QUALIFIED_VALUE_RANKING = f"""
 TEAM_NET_PRODUCTION = f"""
     WITH moves AS MATERIALIZED (
         SELECT old_team, new_team, coalesce(epa_total, 0) AS epa
-        FROM (SELECT DISTINCT ON (player_id) * FROM ({VALUED}) WHERE {strip("player_id")} <> '' ORDER BY {CONTRACT_ORDER})
+        FROM (
+            SELECT DISTINCT ON (player_id) * FROM ({VALUED}) WHERE {strip("player_id")} <> '' ORDER BY {CONTRACT_ORDER}
+        )
         WHERE old_team <> new_team
     )
     SELECT team, count(gained) AS arrivals, count(lost) AS departures,
         coalesce(sum(gained), 0) AS epa_gained, coalesce(sum(lost), 0) AS epa_lost, epa_gained - epa_lost AS net_epa
     FROM (
-        SELECT new_team AS team, epa AS gained FROM moves UNION ALL BY NAME SELECT old_team AS team, epa AS lost FROM moves
+        SELECT new_team AS team, epa AS gained FROM moves
+        UNION ALL BY NAME SELECT old_team AS team, epa AS lost FROM moves
     )
     WHERE team <> '' GROUP BY team
 """

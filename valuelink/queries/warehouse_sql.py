@@ -21,7 +21,8 @@ def _refresh(keep_stored: bool) -> str:
             SELECT DISTINCT ON (id) {strip("player_id")} AS id, * FROM ({PLAYER_STATS})
             WHERE id <> '' ORDER BY plays DESC NULLS LAST, {STATS_ORDER}
         ), offered_players AS (
-            SELECT id AS player_id, {strip_to_null("player_name")} AS full_name, {strip_to_null("position")} AS position,
+            SELECT id AS player_id, {strip_to_null("player_name")} AS full_name,
+                {strip_to_null("position")} AS position,
                 NULL::SMALLINT AS age, {strip_to_null("recent_team")} AS team_2025
             FROM chosen
         ), batch_dim_players AS (

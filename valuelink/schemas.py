@@ -37,6 +37,11 @@ def columns(**types: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in types.items()])
 
 
+def quoted(name: str) -> str:
+    """A column name found at run time, written so that Spark does not take a dot in it for a nested field."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def require_columns(table: DataFrame, names: Iterable[str], label: str) -> None:
     """Fail, naming every one of ``names`` that ``table`` lacks."""
     present = set(table.columns)

@@ -1,14 +1,19 @@
 """The hand-kept sheet of contract terms, as CSV files or as a Parquet table."""
 
+import csv
 import logging
+import re
+from functools import partial, reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from valuelink.functions.numbers import nan_to_null
 from valuelink.functions.text import fold_name, strip_to_null
 from valuelink.operators.ranking import number_rows
-from valuelink.schemas import FINANCIALS, require_columns
+from valuelink.schemas import FINANCIALS, STRING, require_columns
 from valuelink.sources.folders import Folder
 from valuelink.sources.parquet import empty_table, read_parquet
 
@@ -17,8 +22,8 @@ log = logging.getLogger(__name__)
 TERMS = ("contract_years", "total_value_m", "aav_m")
 REQUIRED_COLUMNS = ("player_name", *TERMS)
 
-# Quoting as spreadsheets write it. With enforceSchema off, a file whose header disagrees fails instead of misbinding.
-_CSV_OPTIONS = {"header": True, "multiLine": True, "escape": '"', "encoding": "UTF-8", "enforceSchema": False}
+# Quoting as spreadsheets write it: quotes are doubled, and a quoted cell may span lines.
+_CSV_OPTIONS = {"header": True, "multiLine": True, "escape": '"', "encoding": "UTF-8"}
 
 
 def read_sheet(spark: SparkSession, path: str | None) -> DataFrame:
@@ -26,17 +31,19 @@ def read_sheet(spark: SparkSession, path: str | None) -> DataFrame:
 
     A path that ends in ``.parquet`` is read as a table, and any other as a CSV file or a folder of them.
     """
-    if path is None or not Folder(spark, path).exists():
-        log.warning("There is no financials sheet%s; contracts will have no terms", f" at {path}" if path else "")
-        return prepare_sheet(empty_table(spark, FINANCIALS))
-    if path.rstrip("/").endswith(".parquet"):
-        return prepare_sheet(read_parquet(spark, path, FINANCIALS, required=("line_no", *REQUIRED_COLUMNS)))
-    return prepare_sheet(_read_csv(spark, path))
+    if path is not None and Folder(spark, path).exists():
+        if path.rstrip("/").endswith(".parquet"):
+            return prepare_sheet(read_parquet(spark, path, FINANCIALS, required=("line_no", *REQUIRED_COLUMNS)))
+        parts = [_read_cells(spark, header, files) for header, files in _files_by_header(spark, path).items()]
+        if parts:
+            return prepare_sheet(_typed_lines(parts))
+    log.warning("There is no financials sheet%s; contracts will have no terms", f" at {path}" if path else "")
+    return prepare_sheet(empty_table(spark, FINANCIALS))
 
 
 def prepare_sheet(lines: DataFrame) -> DataFrame:
     """Turn NaN terms into nulls and add the ``join_key``, which is null for a line without a name."""
-    require_columns(lines, REQUIRED_COLUMNS, "the financials sheet")
+    require_columns(lines, ("line_no", *REQUIRED_COLUMNS), "the financials sheet")
     optional = {name: F.lit(None).cast("string") for name in ("position", "new_team") if name not in lines.columns}
     return lines.withColumns(
         {
@@ -48,14 +55,34 @@ def prepare_sheet(lines: DataFrame) -> DataFrame:
     ).select(*FINANCIALS.names, "join_key")
 
 
-def _read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Bind columns by header name. Lines that bring no ``line_no`` are numbered in file order."""
-    cells = spark.read.options(**_CSV_OPTIONS).csv(path)
-    require_columns(cells, REQUIRED_COLUMNS, path)
-    if "line_no" not in cells.columns:
-        # A multi-line CSV file is read by one task from top to bottom, so the ids rise within each file.
-        placed = cells.withColumns({"file": F.col("_metadata.file_path"), "rising": F.monotonically_increasing_id()})
-        cells = number_rows(placed, ["file", "rising"], name="line_no")
+def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The files under each distinct first line. Spark alone would bind all files by the header of one."""
+    lines = _with_place(spark.read.text(path)).where(F.trim("value") != "")
+    headers = lines.groupBy("file").agg(F.min_by("value", "rising").alias("header"))
+    return dict(headers.groupBy("header").agg(F.collect_list("file")).collect())
+
+
+def _read_cells(spark: SparkSession, header: str, files: list[str]) -> DataFrame:
+    titles = [title.strip() for title in next(csv.reader([header]))]
+    names = [title if title in FINANCIALS.names else f"unused_{place}" for place, title in enumerate(titles)]
+    schema = StructType([StructField(name, STRING) for name in names])
+    literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(file)) for file in files]
+    cells = spark.read.schema(schema).options(**_CSV_OPTIONS).csv(literal_paths)
+    require_columns(cells, REQUIRED_COLUMNS, unquote(files[0]))
+    return _with_place(cells).select("file", "rising", *(name for name in FINANCIALS.names if name in cells.columns))
+
+
+def _typed_lines(parts: list[DataFrame]) -> DataFrame:
+    """Join the parts up and cast their cells. Unless all bring a ``line_no``, lines are numbered in file order."""
+    cells = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    if not all("line_no" in part.columns for part in parts):
+        cells = number_rows(cells, ["file", "rising"], name="line_no")
     # Years pass through double because spreadsheets export whole numbers as "3.0".
     terms = {name: nan_to_null(strip_to_null(name).cast("double")).cast(FINANCIALS[name].dataType) for name in TERMS}
     return cells.withColumns({"line_no": F.col("line_no").cast("bigint"), **terms})
+
+
+def _with_place(rows: DataFrame) -> DataFrame:
+    """Add each row's ``file`` and a value that is ``rising`` within it; a task reads its block from the top."""
+    rising = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    return rows.withColumns({"file": F.col("_metadata.file_path"), "rising": rising})
