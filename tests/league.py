@@ -166,7 +166,7 @@ def awkward_league(seed: int = 7) -> dict[str, list[dict]]:
         return page(doc_id, day, *players, *players[:1], None)
 
     weekly, plays = [weekly_row() for _ in range(500)], [play_row(number) for number in range(1_500)]
-    stored_ids = [*ids[2:20], "71-gone"]
+    stored_ids = [*ids[2:20], "71-003 ", "", "71-gone"]
     return {
         "weekly_stats": weekly + weekly[::9],
         "play_by_play": plays + plays[::9],

@@ -7,8 +7,9 @@ from itertools import product
 import numpy as np
 import pytest
 
+from tests.league import NAN, play
 from tests.support import assert_rows, data_dir, plain_effects, plain_greedy, plain_ratio, rows_of, run_sql
-from valuelink.queries import names, plays, valuation
+from valuelink.queries import market, names, plays, valuation
 from valuelink.queries.feed_sql import MONTHLY_SIGNINGS
 from valuelink.queries.names_sql import NAME_LOOKUP, RESOLVED_NAMES
 from valuelink.queries.plays_sql import PRIMARY_ROLE_EPA, ROLE_CREDITS
@@ -103,6 +104,23 @@ def test_bootstrap_intervals(spark, folder):
         assert (low, high) == pytest.approx((mean - 1.645 * error, mean + 1.645 * error), abs=0.75 * error)
 
 
+def test_a_tier_is_firm_only_if_the_whole_interval_earns_it(spark, make_inputs):
+    swings = {"steady": 0.01, "erratic": 3.0, "unpaid": 0.01}
+    inputs = make_inputs(
+        play_by_play=[
+            play(number, 0.2 + swing * (-1) ** number, player_id, game_id=game)
+            for game, (player_id, swing) in enumerate(swings.items())
+            for number in range(100)
+        ],
+        fact_contracts=[{"player_id": key, "aav": NAN if key == "unpaid" else 2.0} for key in (*swings, "idle")],
+    )
+    found = market.tier_confidence(spark, inputs.folder)
+    assert_rows(
+        found.select("player_id", "lowest_tier", "value_tier", "highest_tier", "is_firm"),
+        [("steady", "solid", "solid", "solid", True), ("erratic", "overpaid", "solid", "elite", False)],
+    )
+
+
 def test_review_sample(spark, folder):
     fuzzy = {row[:3] for row in rows_of(run_sql(RESOLVED_NAMES, folder)) if row[3] == "fuzzy"}
     sizes = Counter(score for *_, score in fuzzy)

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.league import NAN, table
+from tests.league import NAN, play, table
 from tests.support import assert_rows, data_dir, rows_of
 from valuelink.models.archetypes import FIGURES, Archetypes, train_archetypes
 from valuelink.models.market_price import MarketPrice, train_market_price
@@ -74,6 +74,31 @@ def test_play_success(inputs, tmp_path):
     assert short.probability > long.probability
 
 
+def test_projected_ranking_anticipates_the_next_season_better_than_the_raw_rate(spark, inputs):
+    ranking = models.projected_value_ranking(spark, inputs.folder, season=2024)
+    outcome = role_epa(inputs.plays, 2025).selectExpr("player_id", "role", "epa_per_play AS actual")
+    players = ranking.join(outcome, ["player_id", "role"], "left").toPandas().sort_values("value_rank")
+    assert players.player_id.is_unique and list(players.value_rank) == list(range(1, len(players) + 1))
+    assert players.projected_metric.is_monotonic_decreasing
+    errors = players[["predicted_epa_per_play", "epa_per_play"]].sub(players.actual, axis=0).pow(2).mean()
+    assert errors.predicted_epa_per_play < 0.8 * errors.epa_per_play
+
+
+def test_the_same_success_rate_counts_for_more_in_harder_situations(spark, make_inputs):
+    outcomes = [(1, 1.0)] * 45 + [(1, -1.0)] * 5 + [(15, 1.0)] * 5 + [(15, -1.0)] * 45
+    history = [play(n, epa, season=2024, ydstogo=yards) for n, (yards, epa) in enumerate(outcomes)]
+    current = [
+        play(n, epa, player_id, game_id=yards + 1, ydstogo=yards)
+        for player_id, yards in (("short", 1), ("long", 15))
+        for n, epa in enumerate([1.0, 0.0, NAN])
+    ]
+    found = models.success_over_expected(spark, make_inputs(play_by_play=history + current * 2).folder)
+    assert_rows(
+        found.select("player_id", "plays", "success_rate", F.round("rate_over_expected", 2)),
+        [("short", 2, 0.5, -0.4), ("long", 2, 0.5, 0.4)],
+    )
+
+
 def test_archetypes(spark, inputs, tmp_path):
     performance = inputs.stored("fact_performance")
     assigned = train_archetypes(performance, str(tmp_path / "model"))
@@ -106,6 +131,8 @@ def test_archetypes_of_few_distinct_points(spark, distinct_points):
         (models.learn_play_success, "probability", 0, 1),
         (models.learn_market_price, "predicted_aav", 1e-9, 1e9),
         (models.learn_next_season_epa, "predicted_epa_per_play", -10, 10),
+        (models.projected_value_ranking, "predicted_epa_per_play", -10, 10),
+        (models.success_over_expected, "expected_rate", 0, 1),
         (models.player_archetypes, "distance", 0, math.inf),
     ],
 )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.league import table
 from tests.support import data_dir, executed_plan, session_options
+from valuelink.operators.lookup import as_lookup
 from valuelink.plans.matching import index_names, match_contracts
 from valuelink.queries import feed, market, names, plays
 from valuelink.session import checkpoint
@@ -36,6 +37,13 @@ def test_searches_use_only_equi_joins_and_no_row_wise_python(spark, query):
     assert plan.count("ArrowEvalPython") <= 1
 
 
+@pytest.mark.parametrize(("max_bytes", "is_broadcast"), [(1_000_000, True), (50_000, False)])
+def test_a_lookup_is_broadcast_only_if_it_measures_small(spark, max_bytes, is_broadcast):
+    lookup = as_lookup(spark.range(100).withColumn("text", F.repeat(F.lit("x"), 1_000)), max_bytes)
+    with session_options(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert ("BroadcastHashJoin" in executed_plan(spark.range(10).join(lookup, "id"))) == is_broadcast
+
+
 def test_a_name_on_a_third_of_all_contracts_is_split_among_tasks(spark):
     name = F.when(F.col("id") % 3 == 0, "Ann Lee").otherwise(F.concat(F.lit("Bo "), F.col("id") % 500))
     rows = spark.range(0, 30_000, numPartitions=8)

@@ -12,6 +12,12 @@ def month_end(month: date) -> date:
     return month.replace(day=calendar.monthrange(month.year, month.month)[1])
 
 
+def months_spanned(first: date, last: date) -> list[date]:
+    """The first day of every month that has a day from ``first`` to ``last``."""
+    numbers = range(first.year * 12 + first.month - 1, last.year * 12 + last.month)
+    return [date(number // 12, number % 12 + 1, 1) for number in numbers]
+
+
 def in_month(day: str, month: date) -> Column:
     """Whether a date column lies in the month, as a plain range that scans can prune by."""
     return F.col(day).between(month.replace(day=1), month_end(month))

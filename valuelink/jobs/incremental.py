@@ -35,8 +35,8 @@ class CurrentWeeks:
         """Merge late and corrected rows in, and return the seasons touched. No older version replaces a newer one."""
         seasons = sorted(weekly.agg(F.collect_set("season")).first()[0])
         if seasons:
-            stored = self.read().where(F.col("season").isin(seasons))
-            self.table.replace(current_versions(stored.union(identified_weeks(weekly.to(self.table.schema)))))
+            batch = identified_weeks(weekly.to(self.table.schema))
+            self.table.replace(current_versions(self.table.read(seasons).union(batch)))
         return seasons
 
     def read(self) -> DataFrame:
@@ -91,4 +91,4 @@ class RoleTotals:
         return with_rates(self._stored().drop("season", "applied_weeks"))
 
     def _stored(self) -> DataFrame:
-        return self.table.read().where(F.col("season") == self.season)
+        return self.table.read([self.season])

@@ -6,8 +6,8 @@ from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from valuelink.functions.numbers import nan_to_null
 from valuelink.models.regression import Regression, clipped, feature_vector
+from valuelink.plans.valuation import paid_players
 from valuelink.session import checkpoint_and_measure
 
 log = logging.getLogger(__name__)
@@ -62,7 +62,7 @@ def train_market_price(
     is_example = (F.col("split") == "train") & (aav < float("inf"))
     everyone, flat = checkpoint_and_measure(
         players.join(performance, "player_id", "left")
-        .join(contracts.where(nan_to_null("aav") > 0).select("player_id", "aav"), "player_id", "left")
+        .join(paid_players(contracts), "player_id", "left")
         .withColumn("split", split),
         log_price=F.avg(F.when(is_example, F.log(aav))),
     )

@@ -1,13 +1,14 @@
 """Next season's EPA per play, since a contract pays for future production."""
 
 import logging
+from typing import Self
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from valuelink.models.regression import Regression, clipped, feature_vector
-from valuelink.plans.efficiency import ROLES
-from valuelink.session import checkpoint_and_measure
+from valuelink.plans.efficiency import ROLES, busiest_role
+from valuelink.session import checkpoint, checkpoint_and_measure
 
 log = logging.getLogger(__name__)
 
@@ -33,6 +34,13 @@ class NextSeasonEpa(Regression):
         ]
         return rows.withColumn("features", feature_vector([*shrunk, *(F.col("role") == role for role in ROLES)]))
 
+    @classmethod
+    def from_histories(cls, seasons: DataFrame, last_known: int) -> Self:
+        """Fit to every step from one season to the next up to ``last_known``, weighted by the plays that followed."""
+        outcome, plays = F.col("next_epa_per_play"), F.col("next_plays")
+        examples = seasons.where((F.col("season") < last_known) & (F.abs(outcome) < float("inf")))
+        return cls.fit(examples, outcome, weight=plays / (plays + _HALF_TRUST_PLAYS[1]))
+
     def score(self, seasons: DataFrame) -> DataFrame:
         """Add ``predicted_epa_per_play``, for the following season, to rows of ``histories``."""
         return self._predict(seasons, "predicted_epa_per_play")
@@ -59,9 +67,7 @@ def train_next_season_epa(roles: DataFrame, season: int, path: str) -> tuple[Dat
     """
     is_regular = (F.col("season") == season - 1) & (F.col("plays") >= MIN_PLAYS)
     seasons, last = checkpoint_and_measure(histories(roles), mean=F.avg(F.when(is_regular, F.col("epa_per_play"))))
-    outcome, outcome_plays = F.col("next_epa_per_play"), F.col("next_plays")
-    examples = seasons.where((F.col("season") < season - 1) & (F.abs(outcome) < float("inf")))
-    model = NextSeasonEpa.fit(examples, outcome, weight=outcome_plays / (outcome_plays + _HALF_TRUST_PLAYS[1]))
+    model = NextSeasonEpa.from_histories(seasons, last_known=season - 1)
     model.save(path)
 
     actual = F.col("actual_epa_per_play")
@@ -71,7 +77,7 @@ def train_next_season_epa(roles: DataFrame, season: int, path: str) -> tuple[Dat
             "role",
             F.col("epa_per_play").alias("last_epa_per_play"),
             "predicted_epa_per_play",
-            F.when(outcome_plays >= MIN_PLAYS, outcome).alias("actual_epa_per_play"),
+            F.when(F.col("next_plays") >= MIN_PLAYS, F.col("next_epa_per_play")).alias("actual_epa_per_play"),
         ),
         test_rows=F.count(actual),
         model_error=F.avg((F.col("predicted_epa_per_play") - actual) ** 2),
@@ -80,3 +86,11 @@ def train_next_season_epa(roles: DataFrame, season: int, path: str) -> tuple[Dat
     )
     log.info("Forecast of %d against what happened: %s", season, quality)
     return forecasts, quality
+
+
+def forecast_after(roles: DataFrame, season: int) -> DataFrame:
+    """For each player's busiest role in ``season``, the EPA per play to expect in the season after it."""
+    seasons = checkpoint(histories(roles.where(F.col("season") <= season)))
+    current = busiest_role(seasons.where((F.col("season") == season) & (F.col("plays") > 0)))
+    forecasts = NextSeasonEpa.from_histories(seasons, last_known=season).score(current)
+    return forecasts.select("player_id", "role", "plays", "epa_per_play", "predicted_epa_per_play")

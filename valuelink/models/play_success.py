@@ -1,13 +1,14 @@
 """A play's chance of success given its situation, against which a player's success rate can be judged."""
 
 import logging
+from typing import Self
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from valuelink.models.regression import Regression, clipped, feature_vector
-from valuelink.plans.efficiency import PLAY_KEY, distinct_scored_plays
+from valuelink.plans.efficiency import PLAY_KEY, ROLES, distinct_scored_plays, role_credits
 from valuelink.session import checkpoint_and_measure
 
 log = logging.getLogger(__name__)
@@ -41,10 +42,10 @@ class PlaySuccess(Regression):
         return rows.withColumn("features", feature_vector(features))
 
     @classmethod
-    def from_plays(cls, plays: DataFrame) -> "PlaySuccess":
-        """Fit to raw plays. They are counted per situation first, so the fit's passes do not grow with them."""
+    def from_plays(cls, plays: DataFrame, before: int) -> Self:
+        """Fit to the plays ``before`` a season. They are counted per situation first, which keeps the fit small."""
         situations = (
-            distinct_scored_plays(plays, SITUATION)
+            distinct_scored_plays(plays.where(F.col("season") < before), SITUATION)
             .groupBy(*SITUATION)
             .agg(F.count("*").alias("plays"), F.count_if(F.col("epa") > 0).alias("successes"))
         )
@@ -54,13 +55,27 @@ class PlaySuccess(Regression):
         """Add each play's ``probability`` of success."""
         return self._predict(plays, "probability")
 
+    def over_expected(self, plays: DataFrame, season: int) -> DataFrame:
+        """Each player's success rate in each role, beside the rate to expect in the situations they played in."""
+        scored = self.score(distinct_scored_plays(plays, [*SITUATION, *ROLES.values()], season))
+        return (
+            role_credits(scored, ["epa", "probability"])
+            .groupBy("player_id", "role")
+            .agg(
+                F.count("*").alias("plays"),
+                F.avg((F.col("epa") > 0).cast("double")).alias("success_rate"),
+                F.avg("probability").alias("expected_rate"),
+            )
+            .withColumn("rate_over_expected", F.col("success_rate") - F.col("expected_rate"))
+        )
+
 
 def train_play_success(plays: DataFrame, season: int, path: str) -> tuple[DataFrame, dict[str, float]]:
     """Learn from the seasons before ``season``, save the model and score that season's distinct plays.
 
     Also returns the area under their ROC curve, where guessing gives 0.5, and how well the mean is met.
     """
-    model = PlaySuccess.from_plays(plays.where(F.col("season") < season))
+    model = PlaySuccess.from_plays(plays, before=season)
     model.save(path)
 
     outcome = F.col("success").cast("double").alias("label")

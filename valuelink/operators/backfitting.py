@@ -1,13 +1,17 @@
 """Splitting an outcome among several factors that act together."""
 
+import math
+from functools import reduce
 from itertools import permutations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from valuelink.operators.lookup import as_lookup
 from valuelink.session import checkpoint, checkpoint_and_measure, store_and_count
 
-LINKS_PER_SHARD = 200_000
+LINKS_PER_SHARD = 100_000
+_MAX_PARTITIONS = 20_000
 
 
 def additive_effects(
@@ -25,37 +29,55 @@ def additive_effects(
     unexplained in its rows, over their number plus ``shrinkage``.
 
     An update needs only how often two levels occur together, so the rows are aggregated once into weighted links.
-    Every update is then one join and one sum over those, and a busy level's links are split into shards.
+    These are partitioned once, with a busy level's links split into shards, or broadcast if they fit one shard.
+    Every update is then one join and one sum, in which only the effects move.
 
     Returns ``factor``, ``level``, ``rows`` and ``effect``.
     """
-    cells, totals = checkpoint_and_measure(
+    cells, overall = checkpoint_and_measure(
         rows.groupBy(*factors.values()).agg(F.count("*").alias("rows"), F.sum(outcome).alias("total")),
         mean=F.try_divide(F.sum("total"), F.sum("rows")),
     )
-    members = {
-        name: F.struct(F.lit(name).alias("factor"), F.col(column).alias("level")) for name, column in factors.items()
-    }
-    damped = F.col("rows") + shrinkage
-    levels = checkpoint(
-        cells.select(F.explode(F.array(*members.values())).alias("member"), "rows", "total")
+    members = [F.struct(F.lit(name).alias("factor"), F.col(column).alias("level")) for name, column in factors.items()]
+    levels = as_lookup(
+        cells.select(F.explode(F.array(*members)).alias("member"), "rows", "total")
         .groupBy("member")
         .agg(F.sum("rows").alias("rows"), F.sum("total").alias("total"))
-        .select(
-            "member",
-            "rows",
-            F.monotonically_increasing_id().alias("id"),
-            F.ceil(F.col("rows") / links_per_shard).cast("int").alias("shards"),
-            ((F.col("total") - F.col("rows") * F.lit(totals["mean"])) / damped).alias("alone"),
+        .withColumns(
+            {
+                "id": F.monotonically_increasing_id(),
+                "shards": F.ceil(F.col("rows") / links_per_shard).cast("int"),
+                "alone": (F.col("total") - F.col("rows") * F.lit(overall["mean"])) / (F.col("rows") + shrinkage),
+            }
         )
     )
-    pairs = F.array(*(F.struct(a.alias("source"), b.alias("member")) for a, b in permutations(members.values(), 2)))
-    sources = levels.selectExpr("member AS source", "id AS source_id", "shards AS split")
-    links, _ = store_and_count(
+    all_links = _links(cells, levels, members, shrinkage).unionByName(_carriers(levels, list(factors)))
+    stored, size = store_and_count(all_links)
+    links = [stored.where(F.col("update") == factor).drop("update") for factor in factors]
+    if size <= links_per_shard:
+        links = [F.broadcast(weights) for weights in links]
+    else:
+        partitions = min(math.ceil(size / links_per_shard), _MAX_PARTITIONS)
+        links = [weights.repartition(partitions, "source_id", "shard").persist() for weights in links]
+
+    effects = levels.select("id", "shards", F.lit(0.0).alias("effect"))
+    try:
+        for _ in range(sweeps):
+            effects = checkpoint(reduce(_update, links, effects))
+    finally:
+        for weights in links:
+            weights.unpersist()
+    return levels.join(effects, "id").select("member.*", "rows", "effect")
+
+
+def _links(cells: DataFrame, levels: DataFrame, members: list[Column], shrinkage: float) -> DataFrame:
+    """By how much each source's effect lowers that of a level it occurs with, whose effect is otherwise ``alone``."""
+    pairs = F.array(*(F.struct(a.alias("source"), b.alias("member")) for a, b in permutations(members, 2)))
+    return (
         cells.select(F.inline(pairs), "rows")
         .groupBy("source", "member")
         .agg(F.sum("rows").alias("together"))
-        .join(sources, "source")
+        .join(levels.selectExpr("member AS source", "id AS source_id", "shards AS split"), "source")
         .join(levels, "member")
         .select(
             F.col("member.factor").alias("update"),
@@ -64,21 +86,13 @@ def additive_effects(
             "id",
             "shards",
             "alone",
-            (-F.col("together") / damped).alias("weight"),
+            (-F.col("together") / (F.col("rows") + shrinkage)).alias("weight"),
         )
-        .unionByName(_self_links(levels, list(factors)))
     )
 
-    effects = levels.select("id", "shards", F.lit(0.0).alias("effect"))
-    for _ in range(sweeps):
-        for factor in factors:
-            effects = _update(effects, links.where(F.col("update") == factor))
-        effects, _ = store_and_count(effects)
-    return levels.join(effects, "id").select("member.*", "rows", "effect")
-
 
-def _self_links(levels: DataFrame, factors: list[str]) -> DataFrame:
-    """Links that carry an effect unchanged through the updates of the other factors."""
+def _carriers(levels: DataFrame, factors: list[str]) -> DataFrame:
+    """Links from each level to itself, which carry its effect unchanged through the other factors' updates."""
     return levels.select(
         F.explode(F.array_remove(F.lit(factors), F.col("member.factor"))).alias("update"),
         F.col("id").alias("source_id"),
@@ -93,7 +107,7 @@ def _self_links(levels: DataFrame, factors: list[str]) -> DataFrame:
 def _update(effects: DataFrame, links: DataFrame) -> DataFrame:
     per_shard = effects.selectExpr("id AS source_id", "explode(sequence(0, shards - 1)) AS shard", "effect")
     return (
-        links.join(per_shard, ["source_id", "shard"])
+        links.join(per_shard.hint("shuffle_hash"), ["source_id", "shard"])
         .groupBy("id", "shards")
         .agg(F.expr("max(alone) + sum(weight * effect) AS effect"))
     )

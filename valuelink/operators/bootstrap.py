@@ -52,10 +52,10 @@ def bootstrap_mean_intervals(
 
     chunk = F.pmod(F.xxhash64(value), F.ceil(F.col("rows") / values_per_chunk)).alias("chunk")
     chunks = (
-        rows.groupBy(key, value)
+        rows.join(sizes.select(key, "rows"), key)
+        .groupBy(key, chunk, value)
         .agg(F.count("*").alias("copies"))
-        .join(sizes.select(key, "rows"), key)
-        .groupBy(key, chunk)
+        .groupBy(key, "chunk")
         .agg(F.sort_array(F.collect_list(F.struct(value, "copies"))).alias("values"))
     )
     means = (

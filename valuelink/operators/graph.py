@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from valuelink.operators.lookup import as_lookup
 from valuelink.operators.ranking import Order
 from valuelink.session import store_and_count
 
@@ -45,9 +46,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         followed = merge.join(labels.toDF("label", "final"), "label", "left")
         labels = followed.select("node", F.coalesce("final", "label").alias("label"))
     labels, _ = store_and_count(labels)
-    names, _ = store_and_count(
-        labels.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    )
+    names = as_lookup(labels.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size")))
     return labels.join(names, "label").drop("label")
 
 

@@ -7,14 +7,15 @@ than equal volumes, so dense clusters and far outliers cost no more than other p
 """
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
+from functools import partial, reduce
 from operator import add
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from valuelink.operators.lookup import as_lookup
 from valuelink.operators.ranking import number_rows, top_per_group
-from valuelink.session import checkpoint, checkpoint_and_measure
+from valuelink.session import checkpoint, checkpoint_and_measure, concurrently
 
 FAN_OUT = 12
 
@@ -40,8 +41,9 @@ def nearest_neighbours(
 
     at_the_root = {"box": F.lit(0).cast("bigint"), "reach": F.lit(float("inf"))}
     frontier = points.select(group, key, *axes).withColumns(at_the_root)
-    for box_size in _box_sizes(largest["place"] or 0):
-        frontier = _descend(frontier, _boxes(leaves, group, axes, box_size), group, key, axes, enough)
+    levels = (partial(_boxes, leaves, group, axes, box_size) for box_size in _box_sizes(largest["place"] or 0))
+    for boxes in concurrently(points.sparkSession, *levels):
+        frontier = _descend(frontier, boxes, group, key, axes, enough)
 
     found = (
         frontier.join(leaves.withColumn("box", F.floor(F.col("place") / FAN_OUT)), [group, "box"])
@@ -66,7 +68,8 @@ def _with_z_order(rows: DataFrame, group: str, axes: Sequence[str]) -> DataFrame
         for bit in range(bits)
         for axis in range(len(axes))
     )
-    return rows.join(cubes, group).withColumn("_cells", cells).select(*rows.columns, F.expr(interleaved).alias("_z"))
+    in_cube = rows.join(as_lookup(cubes), group).withColumn("_cells", cells)
+    return in_cube.select(*rows.columns, F.expr(interleaved).alias("_z"))
 
 
 def _box_sizes(last_place: int) -> list[int]:
@@ -81,7 +84,7 @@ def _box_sizes(last_place: int) -> list[int]:
 
 def _boxes(leaves: DataFrame, group: str, axes: Sequence[str], box_size: int) -> DataFrame:
     """One level of the tree: each ``child`` with its bounds and the ``box`` above it."""
-    return (
+    return as_lookup(
         leaves.groupBy(group, F.floor(F.col("place") / box_size).alias("child"))
         .agg(
             F.count("*").alias("members"),

@@ -10,7 +10,7 @@ from valuelink.session import checkpoint
 
 Order = Sequence[Column | str]
 
-ROWS_PER_BLOCK = 50_000
+ROWS_PER_BLOCK = 10_000
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Order) -> DataFrame:

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from valuelink.functions.numbers import sum_or_zero
-from valuelink.functions.text import is_filled, name_key
+from valuelink.functions.text import is_filled, name_key, non_empty_key
 from valuelink.operators.backfitting import additive_effects
 from valuelink.operators.bootstrap import bootstrap_mean_intervals
+from valuelink.operators.lookup import as_lookup
 from valuelink.operators.range_join import join_within_days
 from valuelink.operators.ranking import with_history
 from valuelink.operators.rollup import rollup_with_total
@@ -23,7 +24,7 @@ from valuelink.plans.efficiency import (
     scrimmage_plays,
 )
 from valuelink.plans.valuation import QUALIFYING_PLAYS
-from valuelink.session import checkpoint, checkpoint_and_measure
+from valuelink.session import checkpoint_and_measure
 
 
 def rolling_form(plays: DataFrame, recent: int = 100) -> DataFrame:
@@ -62,11 +63,12 @@ def form_at_signing(signings: DataFrame, weekly: DataFrame, plays: DataFrame, da
         weekly.where(is_filled("player_id"))
         .select("player_display_name", "player_id")
         .distinct()
-        .groupBy(F.nullif(name_key("player_display_name"), F.lit("")).alias("name_key"))
+        .withColumn("name_key", non_empty_key("player_display_name"))
+        .groupBy("name_key")
         .agg(F.min("player_id").alias("player_id"))
     )
     identified, span = checkpoint_and_measure(
-        signings.select(*SIGNING, name_key("player_name").alias("name_key")).join(checkpoint(ids), "name_key", "left"),
+        signings.select(*SIGNING, name_key("player_name").alias("name_key")).join(as_lookup(ids), "name_key", "left"),
         first=F.min("signed_date"),
         last=F.max("signed_date"),
     )
@@ -106,7 +108,7 @@ def epa_intervals(
     plays: DataFrame, season: int, min_plays: int = QUALIFYING_PLAYS, resamples: int = 200, seed: int = 0
 ) -> DataFrame:
     """A 90% resampling interval for the EPA per play of each regular player in their busiest role."""
-    players = checkpoint(primary_role_epa(plays, season).where(F.col("plays") >= min_plays))
+    players = as_lookup(primary_role_epa(plays, season).where(F.col("plays") >= min_plays))
     who = F.struct("player_id", "role").alias("who")
     values = role_credits(scrimmage_plays(plays, season).where(F.col("epa").isNotNull()), ["epa"]).select(who, "epa")
     sizes = players.select(who, F.col("plays").alias("rows"))

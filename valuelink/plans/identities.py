@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from valuelink.functions.text import fold_name, is_filled, name_key, strip, strip_to_null
 from valuelink.operators.graph import connected_components
+from valuelink.operators.lookup import as_lookup
 from valuelink.operators.ranking import first_per_key
 from valuelink.operators.similarity_join import similar_keys, similar_keys_within
 from valuelink.plans.linking import with_agreements
@@ -104,12 +105,12 @@ def _links(loose: DataFrame, anchors: DataFrame, moves: DataFrame, reviews: Data
         .dropna()
         .distinct()
         .join(first, "mention_id")
-        .select("person_id", "team")
-        .distinct()
-        .join(history.drop("team").distinct(), "person_id")
+        .join(loose.select("mention_id", "position", F.col("name_key").alias("own_key")), "mention_id")
+        .withColumn("name_key", F.explode(F.array("name_key", "own_key")))
+        .select(*history.columns)
     )
     spellings, votes = (rows.join(first, "mention_id", "left_anti") for rows in (spellings, votes))
-    return first.union(_best_supported(spellings, history.unionByName(destinations), votes))
+    return first.union(_best_supported(spellings, history.union(destinations), votes)).drop("name_key")
 
 
 def _with_known_spellings(loose: DataFrame, history: DataFrame, threshold: int) -> DataFrame:
@@ -135,15 +136,15 @@ def _votes(loose: DataFrame, history: DataFrame, reviews: DataFrame) -> DataFram
         .agg(F.sum(F.when(F.col("same_player"), 1).otherwise(-1)).alias("votes"))
         .join(history.groupBy(described.alias("stats")).agg(_sole_person()).dropna(), "stats")
         .groupBy("feed", "person_id")
-        .agg(F.sum("votes").alias("votes"))
+        .agg(F.sum("votes").alias("votes"), F.min("stats.name_key").alias("name_key"))
         .join(loose.select(described.alias("feed"), "mention_id"), "feed")
-        .select("mention_id", "person_id", "votes")
+        .drop("feed")
     )
 
 
 def _best_supported(spellings: DataFrame, history: DataFrame, votes: DataFrame) -> DataFrame:
     """The person of each mention whose best evidence fits just one. Namesakes are aggregated, never paired up."""
-    bearers = checkpoint(with_agreements(history, "team").groupBy("name_key", "agreement").agg(_sole_person()))
+    bearers = as_lookup(with_agreements(history, "team").groupBy("name_key", "agreement").agg(_sole_person()))
     same_team, same_position = (F.col(f"agreement.{fact}").isNotNull() for fact in ("team", "position"))
     evidence = (
         F.when(same_team & same_position, "team and position")
@@ -157,9 +158,9 @@ def _best_supported(spellings: DataFrame, history: DataFrame, votes: DataFrame)
         .dropna(subset=["evidence"])
         .join(bearers, ["name_key", "agreement"])
         .join(votes.where("votes < 0"), ["mention_id", "person_id"], "left_anti")
-        .select("mention_id", "person_id", "evidence", "strength")
+        .select("mention_id", "person_id", "name_key", "evidence", "strength")
     )
-    confirmed = votes.where("votes > 0").select("mention_id", "person_id", F.lit("verdict"), "votes")
+    confirmed = votes.where("votes > 0").select("mention_id", "person_id", "name_key", F.lit("verdict"), "votes")
     order = [F.array_position(F.lit(_STRONGEST_FIRST), F.col("evidence")), -F.col("strength"), "person_id"]
     return first_per_key(inferred.union(confirmed), ["mention_id"], order).drop("strength").dropna()
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from valuelink.functions.text import is_filled, name_key, non_empty_key, strip
 from valuelink.operators.graph import connected_components, greedy_matching
+from valuelink.operators.lookup import as_lookup
 from valuelink.operators.ranking import first_per_key
 from valuelink.operators.similarity_join import similar_keys, similar_keys_within
 from valuelink.plans.contracts import SIGNING, attach_terms
@@ -77,13 +78,14 @@ def likeliest_namesakes(signings: DataFrame, stats: DataFrame) -> DataFrame:
     """
     identified = stats.where(is_filled("player_id")).withColumn("player_id", strip("player_id"))
     candidates = checkpoint(_keyed(identified).select("name_key", "position", "recent_team", "player_id"))
-    ambiguous = checkpoint(
+    ambiguous = as_lookup(
         candidates.groupBy("name_key")
         .agg(F.count_distinct("player_id").alias("candidate_count"))
         .where(F.col("candidate_count") > 1)
     )
-    smallest_ids = checkpoint(
-        with_agreements(candidates.join(ambiguous, "name_key", "left_semi"), "recent_team")
+    namesakes = checkpoint(candidates.join(ambiguous, "name_key", "left_semi"))
+    smallest_ids = as_lookup(
+        with_agreements(namesakes, "recent_team")
         .groupBy("name_key", "agreement")
         .agg(F.min("player_id").alias("player_id"))
     )

@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from valuelink.functions.numbers import nan_to_null, sum_or_zero
+from valuelink.operators.lookup import as_lookup
 from valuelink.operators.neighbours import nearest_neighbours
 from valuelink.operators.ranking import count_lower, number_rows, top_per_group
 from valuelink.operators.rollup import rollup_with_total
 from valuelink.plans.efficiency import player_credits
+from valuelink.plans.valuation import paid_players
 from valuelink.session import checkpoint
 
 COMPARED_FIGURES = ("plays", "epa_per_play", "success_rate")
@@ -71,7 +73,7 @@ def position_percentiles(players: DataFrame, performance: DataFrame, contracts:
     """The share of paid peers that each paid player beats in efficiency and in pay, and the position's median pay."""
     figures = (
         players.join(performance, "player_id")
-        .join(contracts.where(nan_to_null("aav") > 0), "player_id")
+        .join(paid_players(contracts), "player_id")
         .dropna(subset=["position", "epa_per_play"])
         .unpivot(["player_id", "position"], ["epa_per_play", "aav"], "figure", "value")
     )
@@ -88,7 +90,7 @@ def position_percentiles(players: DataFrame, performance: DataFrame, contracts:
             F.max(F.when(~is_pay, share)).alias("epa_percentile"),
             F.max(F.when(is_pay, share)).alias("pay_percentile"),
         )
-        .join(medians, "position")
+        .join(as_lookup(medians), "position")
         .select("player_id", "position", "epa_percentile", "pay_percentile", "median_aav")
     )
 
@@ -98,14 +100,14 @@ def comparables(players: DataFrame, performance: DataFrame, contracts: DataFrame
 
     Each figure is measured in standard deviations of its position; one that is constant there is ignored.
     """
-    pay = contracts.where(nan_to_null("aav") > 0).select("player_id", "aav")
+    pay = paid_players(contracts)
     figures = players.join(performance, "player_id").select("player_id", "position", *COMPARED_FIGURES)
     figures = checkpoint(figures.dropna())
     spreads = figures.groupBy("position").agg(
         *(F.when(F.min(name) < F.max(name), F.stddev_pop(name)).alias(f"{name}_spread") for name in COMPARED_FIGURES)
     )
     points = checkpoint(
-        figures.join(spreads, "position")
+        figures.join(as_lookup(spreads), "position")
         .join(pay, "player_id", "left")
         .select(
             "player_id",

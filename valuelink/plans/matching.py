@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from valuelink.functions.numbers import value_of
 from valuelink.functions.text import name_key
+from valuelink.operators.lookup import as_lookup
 from valuelink.operators.nearest_key import best_per_left_key, nearest_keys
 from valuelink.operators.similarity_join import similar_keys
 from valuelink.plans.statistics import stats_order
@@ -43,7 +44,7 @@ def index_names(stats: DataFrame) -> NameIndex:
     shared = F.when(F.col("stats_rows") > 1, F.col("player_name"))
     lookup, (figures, found) = concurrently(
         stats.sparkSession,
-        lambda: checkpoint(name_lookup(stats)),
+        lambda: as_lookup(name_lookup(stats)),
         lambda: checkpoint_and_measure(blended, count=F.count(shared), example=F.min(shared)),
     )
     if found["count"]:
@@ -69,7 +70,7 @@ def resolve_names(named: DataFrame, lookup: DataFrame, threshold: int) -> DataFr
     """For each distinct ``player_name``, its ``matched_name``, ``match_score`` and ``match_method``.
 
     An equal key is an ``exact`` match. Otherwise the most similar key is a ``fuzzy`` match if it scores at least
-    ``threshold``. For a miss all three are null. ``lookup`` is read three times, so pass it checkpointed.
+    ``threshold``. For a miss all three are null. ``lookup`` is read three times, so pass it through ``as_lookup``.
     """
     names = named.select("player_name").distinct().withColumn("name_key", name_key("player_name"))
     names = checkpoint(names.join(lookup.withColumnRenamed("stats_name", "exact_name"), "name_key", "left"))
@@ -163,7 +164,7 @@ def backfill_player_id(contracts: DataFrame, stats: DataFrame) -> DataFrame:
     ids = stats.groupBy("player_name").agg(F.min("player_id").alias("id_by_name"))
     known = F.col("player_id") if "player_id" in contracts.columns else F.lit(None)
     return (
-        contracts.join(checkpoint(ids), "player_name", "left")
+        contracts.join(as_lookup(ids), "player_name", "left")
         .withColumn("player_id", F.coalesce(known, "id_by_name"))
         .drop("id_by_name")
     )

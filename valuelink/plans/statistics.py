@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from valuelink.functions.numbers import sum_or_zero, value_of
+from valuelink.operators.lookup import as_lookup
 from valuelink.plans.efficiency import busiest_role, primary_role_epa, role_epa
 from valuelink.schemas import numeric_fields
 
@@ -78,7 +79,7 @@ def stats_by_season(weekly: DataFrame, plays: DataFrame) -> DataFrame:
     efficiency = busiest_role(role_epa(plays)).select("season", "player_id", *EFFICIENCY)
     return (
         _sum_weeks(weekly.dropna(subset=required))
-        .join(seasons, "season")
+        .join(as_lookup(seasons), "season")
         .where(has_full_name | ~F.col("season_has_names"))
         .withColumns(
             {
@@ -91,6 +92,22 @@ def stats_by_season(weekly: DataFrame, plays: DataFrame) -> DataFrame:
     )
 
 
+def players_without_stats(weekly: DataFrame, plays: DataFrame, season: int) -> DataFrame:
+    """The busiest roles that ``player_stats`` leaves out, with the ``reason``.
+
+    The player has ``no_weekly_rows`` under exactly that id, or only ``incomplete_rows``, whose identity has a null.
+    """
+    is_complete = F.concat(*(F.col(name).cast("string") for name in _identity(weekly))).isNotNull()
+    published = latest_weekly_rows(weekly, season).groupBy("player_id").agg(F.bool_or(is_complete).alias("usable"))
+    reason = F.when(F.col("usable").isNull(), "no_weekly_rows").when(~F.col("usable"), "incomplete_rows")
+    return (
+        primary_role_epa(plays, season)
+        .join(published, "player_id", "left")
+        .select("player_id", "role", "plays", "epa_total", reason.alias("reason"))
+        .dropna(subset=["reason"])
+    )
+
+
 def stats_order(stats: DataFrame) -> list[str]:
     """The columns of ``STATS_ORDER`` that this table has."""
     return [name for name in STATS_ORDER if name in stats.columns]

@@ -96,6 +96,33 @@ def metric_quartiles(valued: DataFrame, accuracy: int = 10_000) -> DataFrame:
     )
 
 
+def tier_ranges(intervals: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Each paid player's tier at their EPA per play and at both ends of its interval; ``is_firm`` if those agree."""
+    figures = {"value_tier": "epa_per_play", "lowest_tier": "epa_low", "highest_tier": "epa_high"}
+    tiers = {name: right_closed_bin(F.col(epa) / F.col("aav"), TIER_EDGES, TIERS) for name, epa in figures.items()}
+    return (
+        intervals.join(paid_players(contracts), "player_id")
+        .withColumns(tiers)
+        .withColumn("is_firm", F.col("lowest_tier") == F.col("highest_tier"))
+    )
+
+
+def projected_ranking(forecasts: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Rank paid players by their forecast EPA per play for each million of AAV."""
+    priced = (
+        forecasts.join(paid_players(contracts), "player_id")
+        .withColumn("projected_metric", F.col("predicted_epa_per_play") / F.col("aav"))
+        .withColumn("projected_tier", right_closed_bin(F.col("projected_metric"), TIER_EDGES, TIERS))
+    )
+    ranked = number_rows(priced, [F.desc("projected_metric"), "player_id"], name="value_rank")
+    return ranked.select("value_rank", *priced.columns)
+
+
+def paid_players(contracts: DataFrame) -> DataFrame:
+    """The ``player_id`` and ``aav`` of the stored contracts whose AAV is above 0."""
+    return contracts.where(nan_to_null("aav") > 0).select("player_id", "aav")
+
+
 def _first_contract_per_player(valued: DataFrame, keep: Sequence[str]) -> DataFrame:
     identified = valued.where(is_filled("player_id")).select("player_id", *keep, *CONTRACT_ORDER)
     return first_per_key(identified, ["player_id"], CONTRACT_ORDER).drop(*CONTRACT_ORDER)

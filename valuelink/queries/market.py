@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from valuelink.jobs.checks import check_stored_metrics, row_counts
 from valuelink.plans import market
+from valuelink.plans.form import epa_intervals
 from valuelink.plans.star import constraint_report
+from valuelink.plans.valuation import tier_ranges
 from valuelink.schemas import STAR
 from valuelink.settings import DEFAULTS
 from valuelink.sources.inputs import Inputs
@@ -37,6 +39,12 @@ def comparable_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.comparables(*map(Inputs(spark, data_dir).stored, STAR))
 
 
+def tier_confidence(spark: SparkSession, data_dir: str, season: int = DEFAULTS.season, seed: int = 0) -> DataFrame:
+    """Whether each regular player's tier holds throughout the 90% interval of their EPA per play."""
+    inputs = Inputs(spark, data_dir)
+    return tier_ranges(epa_intervals(inputs.plays, season, seed=seed), inputs.stored("fact_contracts"))
+
+
 def check_metric_invariant(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Contracts whose stored metric is missing, unfounded or stale. With ``strict``, a missing one fails."""
     inputs = Inputs(spark, data_dir)

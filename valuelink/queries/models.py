@@ -1,13 +1,14 @@
-"""Train a model, save it, log its quality on held-out rows, and return its predictions."""
+"""Predictions. The ``learn_`` queries also save their model and log its quality on held-out rows."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from valuelink.models.archetypes import train_archetypes
 from valuelink.models.market_price import train_market_price
 from valuelink.models.name_matcher import train_name_matcher
-from valuelink.models.next_season import train_next_season_epa
-from valuelink.models.play_success import train_play_success
+from valuelink.models.next_season import forecast_after, train_next_season_epa
+from valuelink.models.play_success import PlaySuccess, train_play_success
 from valuelink.plans.efficiency import role_epa
+from valuelink.plans.valuation import projected_ranking
 from valuelink.schemas import STAR
 from valuelink.session import scratch_path
 from valuelink.settings import DEFAULTS
@@ -48,6 +49,18 @@ def learn_play_success(
     return scored
 
 
+def projected_value_ranking(spark: SparkSession, data_dir: str, season: int = DEFAULTS.season) -> DataFrame:
+    """Stored contracts ranked by next season's forecast per million, so that a few lucky plays top no list."""
+    inputs = Inputs(spark, data_dir)
+    return projected_ranking(forecast_after(role_epa(inputs.plays), season), inputs.stored("fact_contracts"))
+
+
+def success_over_expected(spark: SparkSession, data_dir: str, season: int = DEFAULTS.season) -> DataFrame:
+    """Each player's success rate against what earlier seasons predict for the same situations."""
+    plays = Inputs(spark, data_dir).plays
+    return PlaySuccess.from_plays(plays, before=season).over_expected(plays, season)
+
+
 def player_archetypes(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Each player's place among six performance profiles."""
     path = model_path or scratch_path(spark, "archetypes")

@@ -5,10 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from valuelink.functions.dates import month_end
 from valuelink.jobs.extract import extract_contracts, extract_signings, extract_stats, extract_transactions
 from valuelink.jobs.registry import update_registry
+from valuelink.operators.lookup import as_lookup
 from valuelink.operators.similarity_join import similar_keys
 from valuelink.plans import free_agency, linking, match_tuning, matching, statistics
 from valuelink.plans.contracts import CONTRACT, attach_terms
-from valuelink.session import checkpoint, scratch_path
+from valuelink.session import scratch_path
 from valuelink.settings import DEFAULTS, Settings
 from valuelink.sources.inputs import Inputs
 
@@ -133,4 +134,4 @@ def _named_totals(inputs: Inputs, season: int) -> DataFrame:
 
 
 def _lookup(inputs: Inputs, settings: Settings) -> DataFrame:
-    return checkpoint(matching.name_lookup(_named_totals(inputs, settings.season)))
+    return as_lookup(matching.name_lookup(_named_totals(inputs, settings.season)))

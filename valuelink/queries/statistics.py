@@ -30,6 +30,12 @@ def player_stats_fallback(spark: SparkSession, data_dir: str, season: int = 2023
     return stats.select(*statistics.stats_order(stats), *shown)
 
 
+def players_without_stats(spark: SparkSession, data_dir: str, season: int = DEFAULTS.season) -> DataFrame:
+    """Players who had plays but get no statistics row, so that no contract of theirs can be valued, and why."""
+    inputs = Inputs(spark, data_dir)
+    return statistics.players_without_stats(inputs.weekly, inputs.plays, season)
+
+
 def backfill_season_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the statistics of every season, and read the main figures back."""
     table = backfill_stats(Inputs(spark, data_dir), scratch_path(spark, "history"))

@@ -8,6 +8,10 @@ _EFFICIENCY = "plays, epa_total, epa_per_play, success_rate"
 STATS_ORDER = "player_id, player_name_abbr, player_name, position, recent_team"
 
 
+def _newest_season(season: int) -> str:
+    return f"(SELECT max(season) FROM weekly_stats WHERE season BETWEEN 1999 AND {season})"
+
+
 def _totals(season: int) -> str:
     return f"""
         SELECT {_IDENTITY},
@@ -15,7 +19,7 @@ def _totals(season: int) -> str:
             coalesce(sum({number("COLUMNS('^(target_share|fantasy_points.*)$')")}), 0),
             season AS weekly_source_season
         FROM weekly_stats
-        WHERE season = (SELECT max(season) FROM weekly_stats WHERE season BETWEEN 1999 AND {season})
+        WHERE season = {_newest_season(season)}
             AND player_id || player_name || player_display_name || position || recent_team IS NOT NULL
         GROUP BY {_IDENTITY}
     """
@@ -37,6 +41,14 @@ PLAYER_STATS_FALLBACK = f"""
     SELECT {STATS_ORDER}, season, weekly_source_season, fantasy_points, {_EFFICIENCY} FROM ({_stats(2023)})
 """
 
+PLAYERS_WITHOUT_STATS = f"""
+    SELECT player_id, role, plays, epa_total,
+        if(player_id IN (SELECT player_id FROM weekly_stats WHERE season = {_newest_season(2025)}),
+            'incomplete_rows', 'no_weekly_rows') AS reason
+    FROM ({BUSIEST_ROLES}) ANTI JOIN ({SEASON_TOTALS}) USING (player_id)
+    WHERE season = 2025
+"""
+
 BACKFILL_SEASON_STATS = f"""
     WITH weeks AS (
         SELECT *, count(player_display_name) OVER (PARTITION BY season) > 0 AS named

@@ -62,8 +62,8 @@ def checkpoint_and_measure(rows: DataFrame, /, **measures: Column) -> tuple[Data
 def store_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
     """Write ``rows`` as a table in the shared folder; return it as read back, and its number of rows.
 
-    Loops use this rather than ``checkpoint``, which carries Spark's size estimates along. Those multiply with
-    every join until planning stalls, whereas files have a true size.
+    Loops that join a result with itself use this rather than ``checkpoint``, which carries Spark's size estimate
+    along. That is squared by every such join until planning stalls, whereas files have a true size.
     """
     spark, observation = rows.sparkSession, Observation()
     path = scratch_path(spark, "step")

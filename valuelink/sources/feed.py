@@ -31,7 +31,7 @@ def read_feed(spark: SparkSession, path: str, month: date | None = None) -> Data
 
     ``path`` is either a Parquet table of pages or a folder that holds ``league/YYYY/MM/DD/*.json``.
     """
-    if Folder(spark, path).exists(DAY_FOLDERS):
+    if Folder(spark, path).contains(DAY_FOLDERS):
         return read_day_folders(spark, path, month)
     pages = read_parquet(spark, path, FEED_PAGES)
     return pages.where(in_month("feed_date", month)) if month else pages
@@ -40,7 +40,7 @@ def read_feed(spark: SparkSession, path: str, month: date | None = None) -> Data
 def read_day_folders(spark: SparkSession, path: str, month: date | None = None) -> DataFrame:
     """Pages landed as files. Days and months without a folder are empty, and only the month's own is listed."""
     folder = f"{DAY_FOLDERS}/{month:%Y/%m}" if month else DAY_FOLDERS
-    if not Folder(spark, path).exists(folder):
+    if not Folder(spark, path).contains(folder):
         return empty_table(spark, FEED_PAGES)
     return files_as_pages(spark.read.text(f"{path}/{folder}", **PAGE_FILES))
 

@@ -11,9 +11,13 @@ class Folder:
         self._root = self._path_class(path)
         self._files = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
-    def exists(self, child: str = ".") -> bool:
-        """Whether the location, or ``child`` within it, exists."""
-        return self._files.exists(self._path_class(self._root, child))
+    def exists(self) -> bool:
+        """Whether there is a folder or a file at the location."""
+        return self._files.exists(self._root)
+
+    def contains(self, child: str) -> bool:
+        """Whether the location is a folder that holds ``child``."""
+        return self._files.isDirectory(self._root) and self._files.exists(self._path_class(self._root, child))
 
     def glob(self, pattern: str) -> list[str]:
         """The paths that match ``pattern``, relative to this folder."""

@@ -30,8 +30,8 @@ class Quarantine:
             parse_pages(pages), count=F.count(bad_day), first=F.min(bad_day), last=F.max(bad_day)
         )
         if bad["count"]:
-            days = F.col("feed_date").between(bad["first"], bad["last"])
-            self.pages.append_new(unreadable_pages(parsed), ["feed_date", "doc_id"], within=days)
+            same_days = self.pages.read().where(F.col("feed_date").between(bad["first"], bad["last"]))
+            self.pages.append_new(unreadable_pages(parsed), ["feed_date", "doc_id"], same_days)
             log.warning("%d unreadable feed pages are in %s", bad["count"], self.pages.path)
         return parsed
 

@@ -23,7 +23,7 @@ TERMS = ("contract_years", "total_value_m", "aav_m")
 REQUIRED_COLUMNS = ("player_name", *TERMS)
 
 # Quoting as spreadsheets write it: quotes are doubled, and a quoted cell may span lines.
-_CSV_OPTIONS = {"header": True, "multiLine": True, "escape": '"', "encoding": "UTF-8"}
+_CSV_OPTIONS = {"header": True, "multiLine": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "encoding": "UTF-8"}
 
 
 def read_sheet(spark: SparkSession, path: str | None) -> DataFrame:

@@ -12,9 +12,9 @@ A stopped write therefore needs no clean-up. Nothing is ever deleted; ``unused_f
 may go. Each table takes one writer at a time.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -37,9 +37,9 @@ class _VersionedTable:
         """Whether any write has been committed."""
         return bool(self._versions("committed"))
 
-    def read(self) -> DataFrame:
-        """The rows committed so far. Later writes do not change the returned DataFrame."""
-        folders = [f"{self.path}/{folder}" for folder in self._current_folders()]
+    def read(self, partitions: Collection[object] | None = None) -> DataFrame:
+        """The rows committed so far, which later writes do not change. Given ``partitions``, no others are listed."""
+        folders = [f"{self.path}/{folder}" for folder in self._current_folders(partitions)]
         if not folders:
             if self.schema is None:
                 raise FileNotFoundError(f"no rows have been committed at {self.path}")
@@ -76,39 +76,43 @@ class _VersionedTable:
         markers = self._folder.glob(f"_versions/*.{state}")
         return {int(marker.removeprefix("_versions/").removesuffix(f".{state}")) for marker in markers}
 
-    def _data_folders(self) -> list[str]:
-        return self._folder.glob(f"{self.partition_by}=*/version=*" if self.partition_by else "version=*")
+    def _data_folders(self, partitions: Collection[object] | None = None) -> list[str]:
+        if not self.partition_by:
+            return self._folder.glob("version=*")
+        values = {"*"} if partitions is None else set(partitions)
+        return [folder for value in values for folder in self._folder.glob(f"{self.partition_by}={value}/version=*")]
 
-    def _current_folders(self) -> list[str]:
+    def _current_folders(self, partitions: Collection[object] | None = None) -> list[str]:
         committed = self._versions("committed")
-        return sorted((folder for folder in self._data_folders() if _version_of(folder) in committed), key=_version_of)
+        folders = sorted(self._data_folders(partitions), key=_version_of)
+        return [folder for folder in folders if _version_of(folder) in committed]
 
 
 class SnapshotTable(_VersionedTable):
     """A table in which a write replaces the partitions it touches, or everything if there are no partitions."""
 
-    def replace(self, rows: DataFrame, partitions: Iterable[object] = ()) -> None:
+    def replace(self, rows: DataFrame, partitions: Collection[object] = ()) -> None:
         """Commit ``rows``. The named ``partitions`` are replaced even if no row falls into them."""
         version = self.stage(rows)
         for value in partitions:
             self._folder.make_folder(f"{self.partition_by}={value}/version={version}")
         self.commit(version)
 
-    def _current_folders(self) -> list[str]:
-        newest = {folder.rpartition("/")[0]: folder for folder in super()._current_folders()}
+    def _current_folders(self, partitions: Collection[object] | None = None) -> list[str]:
+        newest = {folder.rpartition("/")[0]: folder for folder in super()._current_folders(partitions)}
         return list(newest.values())
 
 
 class AppendTable(_VersionedTable):
     """A table that only grows."""
 
-    def append_new(self, rows: DataFrame, key: Sequence[str], within: Column | None = None) -> None:
+    def append_new(self, rows: DataFrame, key: Sequence[str], nearby: DataFrame | None = None) -> None:
         """Add the rows whose ``key`` is not stored yet, so that offering a batch again changes nothing.
 
-        ``rows`` must be unique by ``key``. ``within`` is a condition that all of them meet, such as their range
-        of dates; only the stored rows that meet it too are read.
+        ``rows`` must be unique by ``key``. ``nearby`` is the part of this table in which they could be stored
+        already, such as their range of dates; by default all of it is searched.
         """
-        stored = self.read() if within is None else self.read().where(within)
+        stored = self.read() if nearby is None else nearby
         self.commit(self.stage(rows.join(stored, list(key), "left_anti")))
 
 

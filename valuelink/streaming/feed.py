@@ -7,7 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from valuelink.functions.dates import month_start
+from valuelink.functions.dates import month_start, months_spanned
 from valuelink.plans.contracts import SIGNING, distinct_signings
 from valuelink.plans.free_agency import DAYS_ON_MARKET, distinct_moves, releases_with_signings
 from valuelink.schemas import BIGINT, BOOLEAN, DATE, FEED_PAGES, INT, STRING, columns
@@ -45,9 +45,9 @@ class _Days:
     def hold(self, day: str) -> Column:
         return F.col(day).between(self.first, self.last)
 
-    def select(self, day: str) -> Column:
-        """Like ``hold``, and prunes a table whose ``month`` folders follow that column."""
-        return self.hold(day) & F.col("month").between(self.first.replace(day=1), self.last)
+    def stored_in(self, table: AppendTable, day: str) -> DataFrame:
+        """These days' rows of a table whose month folders follow the column ``day``."""
+        return table.read(months_spanned(self.first, self.last)).where(self.hold(day))
 
 
 class FeedStream(StreamJob):
@@ -61,7 +61,7 @@ class FeedStream(StreamJob):
 
     def landed_files(self, folder: str, files_per_batch: int | None = None) -> DataFrame:
         """Pages that land as JSON files if ``folder`` has day folders, and otherwise as Parquet files."""
-        if Folder(self.spark, folder).exists(DAY_FOLDERS):
+        if Folder(self.spark, folder).contains(DAY_FOLDERS):
             return files_as_pages(self._reader(files_per_batch).text(f"{folder}/{DAY_FOLDERS}", **PAGE_FILES))
         return super().landed_files(folder, files_per_batch)
 
@@ -109,8 +109,8 @@ class TeamActivityStream(FeedStream):
         is_revised = days.widened(before=reach).hold("window_start")
         counts = {"signing_count": F.count("*"), "kept_count": F.count_if(F.col("old_team") == F.col("new_team"))}
         recounted = (
-            self.signings.read()
-            .where(days.widened(reach, reach).select("signed_date"))
+            days.widened(reach, reach)
+            .stored_in(self.signings, "signed_date")
             .groupBy("new_team", "signed_date")
             .agg(*(count.alias(name) for name, count in counts.items()))
             .withColumn("window_start", F.explode(F.sequence(F.date_sub("signed_date", reach), "signed_date")))
@@ -138,13 +138,10 @@ class ReleaseToSigningStream(FeedStream):
         moves, days = _append_by_month(self.moves, distinct_moves(transactions), "feed_date")
         if days is None:
             return
-        nearby = self.moves.read().where(days.widened(self.days, self.days).select("feed_date"))
+        nearby = days.widened(self.days, self.days).stored_in(self.moves, "feed_date")
         pairs = releases_with_signings(moves, nearby, self.days).union(releases_with_signings(nearby, moves, self.days))
-        self.pairs.append_new(
-            pairs.distinct().withColumn("month", month_start("released_on")),
-            pairs.columns,
-            within=days.widened(before=self.days).select("released_on"),
-        )
+        known = days.widened(before=self.days).stored_in(self.pairs, "released_on")
+        self.pairs.append_new(pairs.distinct().withColumn("month", month_start("released_on")), pairs.columns, known)
 
     def read(self) -> DataFrame:
         """The distinct pairs, with the days between."""
@@ -157,5 +154,5 @@ def _append_by_month(table: AppendTable, rows: DataFrame, day: str) -> tuple[Dat
     if span["first"] is None:
         return rows, None
     days = _Days(**span)
-    table.append_new(rows.withColumn("month", month_start(day)), rows.columns, within=days.select(day))
+    table.append_new(rows.withColumn("month", month_start(day)), rows.columns, days.stored_in(table, day))
     return rows, days

@@ -35,8 +35,8 @@ class PlayIngest(StreamJob):
         seasons, weeks, *games = span.first()
         if seasons:
             plays = batch.withColumn("epa", nan_to_null("epa")).dropDuplicates(list(PLAY_KEY))
-            nearby = F.col("season").isin(seasons) & F.col("week").isin(weeks) & F.col("game_id").between(*games)
-            self.plays.append_new(plays, PLAY_KEY, within=nearby)
+            nearby = self.plays.read(seasons).where(F.col("week").isin(weeks) & F.col("game_id").between(*games))
+            self.plays.append_new(plays, PLAY_KEY, nearby)
 
     def read(self) -> DataFrame:
         """The distinct plays."""

@@ -1,7 +1,6 @@
 """The stream of weekly rows and their corrections."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from valuelink.jobs.incremental import CurrentWeeks
@@ -28,7 +27,7 @@ class CorrectedTotalsStream(StreamJob):
         """Touched seasons are summed afresh from their current weeks, so no points ever have to be taken back."""
         seasons = self.weeks.merge(batch)
         if seasons:
-            self.totals.replace(corrected_totals(self.weeks.read().where(F.col("season").isin(seasons))))
+            self.totals.replace(corrected_totals(self.weeks.table.read(seasons)))
 
     def read(self) -> DataFrame:
         """One row per player and season."""
