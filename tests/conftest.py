@@ -17,6 +17,8 @@ def spark() -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.driver.memory": "6g",
+        # Clusters often run without a UTF-8 locale, and no result may depend on it.
+        "spark.driver.extraJavaOptions": "-Dfile.encoding=US-ASCII",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", options)

@@ -19,10 +19,11 @@ def test_plays_are_scanned_once_pruned_and_filtered_at_the_source(spark):
     assert "yards_gained" not in plan
 
 
-def test_only_the_months_pages_are_parsed_and_each_once(spark):
+def test_only_the_months_pages_are_parsed_and_only_doubtful_ones_twice(spark):
     with session_options(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = executed_plan(feed.preview_contracts(spark, data_dir("sf0.001")))
-    assert plan.count("from_json(") == 1
+    assert plan.count("from_json(StructField(bodies") == plan.count("from_json(StructField(players") == 1
+    assert "THEN exists(from_json(StructField(players" in plan
     assert "GreaterThanOrEqual(feed_date,2026-03-01)" in plan and "TakeOrderedAndProject" in plan
 
 

@@ -35,6 +35,7 @@ DAMAGED_BODIES = [
     GOOD_BODY.replace('"Ann Lee"', "7"),
     GOOD_BODY.replace('{"alias": "KRU"}', '"KRU"'),
     GOOD_BODY.replace('"ZOL"', '["ZOL"]'),
+    GOOD_BODY.replace('"name": "Ann Lee"', '"n\\u0061me"\n : true'),
     '{"players": {}}',
     "<html>busy</html>",
     "null",
@@ -68,6 +69,13 @@ def test_absent_and_null_parts_are_readable_and_keep_their_places():
     assert_rows(flatten_pages(pages), [(4, 2, 0, day, 'A"b', "", "", "", ""), (4, 2, 1, day, 'A"b', "", "", "", "Z")])
 
 
+def test_text_is_decoded_and_further_fields_may_have_any_type():
+    escaped = page(0, 1, move("José 😀"))["body"]
+    numbered_team = GOOD_BODY.replace('"alias"', '"name": 49, "alias"')
+    names = flatten_pages(parsed([escaped, GOOD_BODY.replace("Ann Lee", "José 😀"), numbered_team]))
+    assert_rows(names.select("player_name"), [("José 😀",), ("José 😀",), ("Ann Lee",)])
+
+
 def test_unreadable_pages_are_quarantined_once(spark, tmp_path, caplog):
     quarantine = Quarantine(spark, str(tmp_path))
     pages = table([page(1, 1), page(2, 5, body="<html>"), page(3, 5, body=None)], FEED_PAGES)

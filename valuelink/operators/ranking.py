@@ -27,8 +27,13 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Order) -> DataFrame
 
 
 def top_rows(rows: DataFrame, order: Order, count: int, name: str) -> DataFrame:
-    """The first ``count`` rows, numbered from 1 in column ``name``. Each task passes on only its own best."""
-    return rows.orderBy(*order).limit(count).withColumn(name, F.row_number().over(Window.orderBy(*order)))
+    """The ``count`` rows that are least in ``order``, numbered from 1 in column ``name``.
+
+    Each task passes on only its own best, so the table is never sorted as a whole.
+    """
+    entry = F.struct(F.struct(*order).alias("order"), F.struct("*").alias("row"))
+    best = rows.orderBy(*order).limit(count).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    return best.select(F.posexplode("entries")).select((F.col("pos") + 1).alias(name), "col.row.*")
 
 
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, count: int, name: str) -> DataFrame:

@@ -50,7 +50,8 @@ def tier_histogram(valued: DataFrame) -> DataFrame:
 
 def best_value(valued: DataFrame, count: int = 10) -> DataFrame:
     """The contracts with the highest metric; ties go to the earlier contract."""
-    best = top_rows(valued, [F.desc_nulls_last("value_metric"), *CONTRACT_ORDER], count, "value_rank")
+    metric = F.col("value_metric")
+    best = top_rows(valued, [metric.isNull(), -metric, *CONTRACT_ORDER], count, "value_rank")
     return best.select("value_rank", "player_name", "aav_m", "epa_per_play", "value_metric", "value_tier")
 
 

@@ -1,29 +1,33 @@
 """The transaction feed: one JSON object per fetched page, as a table of bodies or as files in day folders."""
 
 from datetime import date
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, VariantType
+from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
 
 from valuelink.functions.dates import in_month
 from valuelink.schemas import BOOLEAN, FEED_PAGES, STRING, columns
 from valuelink.sources.folders import Folder
 from valuelink.sources.parquet import empty_table, read_parquet
 
-# Leaves must be text. They are declared as variants because Spark would pass a number or an object off as a string.
-_LEAF = VariantType()
-_TEAM = columns(alias=_LEAF)
-_TRANSACTION = columns(transaction_code=_LEAF, from_team=_TEAM, to_team=_TEAM)
-_PLAYER = columns(name=_LEAF, position=_LEAF, transactions=ArrayType(_TRANSACTION))
-PAGE_BODY = columns(players=ArrayType(_PLAYER))
+DAY_FOLDERS = "league"
+PAGE_FILES = {"wholetext": True, "recursiveFileLookup": True, "pathGlobFilter": "*.json"}
 
-# Spark stops reading after the first JSON value. Inside an envelope, trailing text becomes a syntax error too.
-_ENVELOPE = columns(bodies=ArrayType(PAGE_BODY), closed=BOOLEAN, damage=STRING)
 _STRICT_JSON = {"columnNameOfCorruptRecord": "damage", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-DAY_FOLDERS = "league"
-PAGE_FILES = {"wholetext": True, "recursiveFileLookup": True, "pathGlobFilter": "*.json"}
+# Signs that a leaf may not be text: its name before neither a quote nor null, or an escape that could hide its name.
+_DOUBTFUL_LEAF = r'"(?:name|position|transaction_code|alias)"\s*+:\s*+[^"n]'
+_ESCAPED_LETTER = r"\\u00[5-7]"
+
+
+def page_schema(leaf: DataType = STRING) -> StructType:
+    """The shape of a page's body. Any field may be absent or null, and further fields are ignored."""
+    team = columns(alias=leaf)
+    transaction = columns(transaction_code=leaf, from_team=team, to_team=team)
+    return columns(players=ArrayType(columns(name=leaf, position=leaf, transactions=ArrayType(transaction))))
 
 
 def read_feed(spark: SparkSession, path: str, month: date | None = None) -> DataFrame:
@@ -67,6 +71,8 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     A null body is unpublished. A body that is not one complete JSON object of the declared shape is kept as
     ``unreadable_body`` and contributes no players, not even those before the damage.
     """
+    # Spark stops reading after the first JSON value. Inside an envelope, trailing text becomes a syntax error too.
+    schema = columns(bodies=ArrayType(page_schema()), closed=BOOLEAN, damage=STRING)
     envelope = F.concat(F.lit('{"bodies": ['), F.col("body"), F.lit('], "closed": true}'))
     content = F.get("envelope.bodies", 0)
     readable = (
@@ -74,10 +80,10 @@ def parse_pages(pages: DataFrame) -> DataFrame:
         & F.col("envelope.closed")
         & (F.size("envelope.bodies") == 1)
         & content.isNotNull()
-        & ~F.coalesce(F.exists(content["players"], _has_leaf_of_wrong_type), F.lit(False))
+        & ~_has_leaf_of_wrong_type(F.col("body"))
     )
     return (
-        pages.withColumn("envelope", F.from_json(envelope, _ENVELOPE, _STRICT_JSON))
+        pages.withColumn("envelope", F.from_json(envelope, schema, _STRICT_JSON))
         .withColumn("readable", F.coalesce(readable, F.lit(False)))
         .select(
             *(name for name in pages.columns if name != "body"),
@@ -120,23 +126,24 @@ def flatten_pages(parsed: DataFrame) -> DataFrame:
 
 
 def _text(leaf: str) -> Column:
-    return F.coalesce(F.col(leaf).cast("string"), F.lit(""))
+    return F.coalesce(leaf, F.lit(""))
 
 
-def _is_not_text(leaf: Column) -> Column:
-    return leaf.isNotNull() & ~F.schema_of_variant(leaf).isin("STRING", "VOID")
+def _has_leaf_of_wrong_type(body: Column) -> Column:
+    """Spark passes a number or an object off as a string, so doubtful bodies are read again with typed leaves.
 
+    Only their types are used: Spark decodes the text of a variant in the JVM's default charset, not in UTF-8.
+    """
 
-def _has_leaf_of_wrong_type(player: Column) -> Column:
-    def in_transaction(transaction: Column) -> Column:
-        return (
-            _is_not_text(transaction["transaction_code"])
-            | _is_not_text(transaction["from_team"]["alias"])
-            | _is_not_text(transaction["to_team"]["alias"])
-        )
+    def any_wrong(*leaves: Column) -> Column:
+        return reduce(or_, (~F.schema_of_variant(leaf).isin("STRING", "VOID") for leaf in leaves))
 
-    return (
-        _is_not_text(player["name"])
-        | _is_not_text(player["position"])
-        | F.exists(player["transactions"], in_transaction)
-    )
+    def in_transaction(move: Column) -> Column:
+        return any_wrong(move["transaction_code"], move["from_team"]["alias"], move["to_team"]["alias"])
+
+    def in_player(player: Column) -> Column:
+        return any_wrong(player["name"], player["position"]) | F.exists(player["transactions"], in_transaction)
+
+    is_doubtful = body.rlike(_DOUBTFUL_LEAF) | body.rlike(_ESCAPED_LETTER)
+    players = F.from_json(body, page_schema(VariantType()))["players"]
+    return F.when(is_doubtful, F.exists(players, in_player)).eqNullSafe(True)
