@@ -10,6 +10,9 @@ from tests.league import awkward_league, write_tables
 from valuelink.session import build_session
 from valuelink.sources.inputs import Inputs
 
+# No result may depend on a UTF-8 locale, which clusters often lack. Tiny jobs run faster with only the quick JIT.
+JVM_OPTIONS = "-Dfile.encoding=US-ASCII -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
@@ -17,8 +20,7 @@ def spark() -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.driver.memory": "6g",
-        # Clusters often run without a UTF-8 locale, and no result may depend on it.
-        "spark.driver.extraJavaOptions": "-Dfile.encoding=US-ASCII",
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", options)

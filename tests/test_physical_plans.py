@@ -1,5 +1,7 @@
 """Properties of physical plans that decide whether a job survives a large input."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ def test_only_the_months_pages_are_parsed_and_only_doubtful_ones_twice(spark):
     with session_options(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = executed_plan(feed.preview_contracts(spark, data_dir("sf0.001")))
     assert plan.count("from_json(StructField(bodies") == plan.count("from_json(StructField(players") == 1
-    assert "THEN exists(from_json(StructField(players" in plan
+    assert re.search(r"CASE WHEN \(RLIKE\(body.*? THEN \(?exists\(from_json\(StructField\(players", plan)
     assert "GreaterThanOrEqual(feed_date,2026-03-01)" in plan and "TakeOrderedAndProject" in plan
 
 

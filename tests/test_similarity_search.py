@@ -79,6 +79,11 @@ def test_join_within_one_table_gives_each_pair_once():
     assert sorted(tuple(sorted(pair)) for pair in found) == expected
 
 
+def test_very_long_repetitive_keys_count_in_full():
+    found = similar_keys_within(keys(["ab" * 15_000, "ab" * 14_000, "ab" * 9_000 + "z" * 12_000]), 85)
+    assert_rows(found.select("ratio"), [(200 * 28_000 / 58_000,)])
+
+
 def test_join_rejects_a_threshold_that_every_pair_reaches():
     with pytest.raises(ValueError, match="threshold"):
         similar_keys(keys(["a"]), keys(["b"]), 0)

@@ -172,9 +172,17 @@ def test_appending_skips_stored_keys(spark, tmp_path):
 
 def test_a_cluster_must_name_its_shared_folder():
     cluster = Mock(**{"sparkContext.master": "yarn", "sparkContext.getCheckpointDir.return_value": None})
-    cluster.conf.get.return_value = None
+    cluster.conf.get.return_value = ""
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
     cluster.conf.get.return_value = "hdfs:///shared"
     shared_folder(cluster)
     cluster.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")
+
+
+@pytest.mark.parametrize(("current", "changes"), [("hdfs://name:8020/shared/app", 0), ("file:/tmp/local/app", 1)])
+def test_the_configured_folder_wins_over_another_checkpoint_folder(current, changes):
+    cluster = Mock(**{"sparkContext.getCheckpointDir.return_value": current})
+    cluster.conf.get.return_value = "hdfs:///shared/"
+    shared_folder(cluster)
+    assert cluster.sparkContext.setCheckpointDir.call_count == changes

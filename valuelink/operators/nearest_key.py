@@ -1,7 +1,7 @@
 """The most similar name key, however dissimilar it is.
 
 Signatures cannot help here: at low scores nearly every pair shares one. The search is a branch and bound instead.
-A key first visits the candidates of its own length, which gives it a score to beat. It then visits only the
+A key first visits the candidates closest in length, which gives it a score to beat. It then visits only the
 lengths at which that score can be reached, and within them scores only the candidates whose letter counts allow
 it. Visits happen in tiles of bounded size, and a tile returns one row per key, never pairs.
 
@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from valuelink.functions.similarity import (
@@ -64,14 +64,17 @@ def nearest_keys(left: DataFrame, right: DataFrame, keys_per_tile: int = KEYS_PE
         visitors, hosts = (side.groupBy("length", *TILE) for side in tiled)
         return visitors.cogroup(hosts).applyInArrow(_search_tile, "left_key string, right_key string, ratio double")
 
-    at_home = checkpoint(best_per_left_key(search(seekers.withColumn("to_beat", F.lit(0.0)))))
-    own, to_beat = F.col("length"), F.coalesce("ratio", F.lit(0.0))
-    promising = F.filter(
-        F.lit(np.array(occurring["lengths"], np.int32)),
-        lambda other: (other != own) & (F.try_divide(200.0 * F.least(own, other), own + other) >= to_beat),
-    )
-    elsewhere = seekers.join(at_home, "left_key", "left").select(
-        "left_key", "text", to_beat.alias("to_beat"), F.explode(promising).alias("length")
+    own, lengths = F.col("length"), F.lit(np.array(occurring["lengths"], np.int32))
+    by_gap = F.transform(lengths, lambda other: F.struct(F.abs(other - own), other.alias("length")))
+    home = F.when(F.array_contains(lengths, own), own).otherwise(F.array_min(by_gap)["length"])
+    at_home = checkpoint(best_per_left_key(search(seekers.withColumns({"length": home, "to_beat": F.lit(0.0)}))))
+
+    def is_promising(other: Column) -> Column:
+        at_best = F.try_divide(200.0 * F.least(own, other), own + other)
+        return (other != F.length("right_key")) & (at_best >= F.col("ratio"))
+
+    elsewhere = seekers.join(at_home, "left_key").select(
+        "left_key", "text", F.col("ratio").alias("to_beat"), F.explode(F.filter(lengths, is_promising)).alias("length")
     )
     return best_per_left_key(at_home.unionByName(search(elsewhere))).withColumn("score", to_score("ratio"))
 

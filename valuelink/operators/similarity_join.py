@@ -152,15 +152,13 @@ class _SignatureScheme:
                 alike = np.flatnonzero(lengths == length)
                 for rows in np.array_split(alike, math.ceil(len(alike) / _KEYS_PER_BATCH)):
                     codes = encode(batch["text"].take(rows))[:, :length]
-                    hashes = self._signatures(codes).view(np.int64)
-                    offsets = np.arange(len(rows) + 1, dtype=np.int32) * hashes.shape[1]
                     yield pa.record_batch(
                         {
                             "id": batch["id"].take(rows),
                             "name_key": batch["name_key"].take(rows),
                             "length": lengths[rows],
                             "sketch": letter_sketches(codes).view(np.int64),
-                            "signatures": pa.ListArray.from_arrays(offsets, hashes.ravel()),
+                            "signatures": _distinct_per_row(self._signatures(codes).view(np.int64)),
                         }
                     )
 
@@ -202,3 +200,12 @@ def _hash_kept_letters(codes: np.ndarray, choices: np.ndarray) -> np.ndarray:
     for characters in codes.T:
         hashes = hashes * factors[characters] + terms[characters]
     return hashes
+
+
+def _distinct_per_row(hashes: np.ndarray) -> pa.ListArray:
+    """Each row's different values. A key that repeats itself would otherwise meet each partner over and over."""
+    hashes = np.sort(hashes, axis=1)
+    is_new = np.ones(hashes.shape, bool)
+    is_new[:, 1:] = hashes[:, 1:] != hashes[:, :-1]
+    offsets = np.append(0, is_new.sum(axis=1).cumsum())
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), hashes[is_new])
