@@ -7,7 +7,8 @@ one always avoids any ``d`` letters (Pagh, "Locality-sensitive hashing without f
 keys share a signature for certain. Others seldom do, because the kept letters come from the whole name and a
 common first name is not enough.
 
-Pairs that share a signature pass a letter-count test inside the join, and the few that remain are scored exactly.
+Inside the join, sketches of letters and of adjacent letters rule out nearly all chance collisions. The pairs that
+remain are scored exactly.
 """
 
 import math
@@ -41,6 +42,11 @@ _KEYS_PER_BATCH = 2_000
 _KEYS_PER_TASK = 20_000
 _MAX_TASKS = 20_000
 
+_SIGNED_KEYS = (
+    "id bigint, name_key string, length bigint, letters bigint, pairs_low bigint, pairs_high bigint, "
+    "signatures array<bigint>"
+)
+
 
 @dataclass(frozen=True)
 class JoinTuning:
@@ -97,32 +103,42 @@ def _join(
         left, right = tile(left, right, "signature", crowded)
         on += TILE
 
-    fewest_edits = F.greatest(
-        F.abs(F.col("left_length") - F.col("right_length")),
-        F.bit_count(F.col("left_sketch").bitwiseXOR(F.col("right_sketch"))),
-    )
-    total_length = F.col("left_length") + F.col("right_length")
-    within_reach = fewest_edits * 200 <= total_length * (201 - 2 * threshold)
     # The hint rules out a broadcast: Spark's size estimate does not know that one key becomes many signatures.
-    candidates = left.hint("merge").join(right, on).where(within_reach & wanted).select("left_key", "right_key")
+    candidates = left.hint("merge").join(right, on).where(wanted & _within_reach(threshold))
     return (
-        candidates.distinct()
+        candidates.select("left_key", "right_key")
+        .distinct()
         .withColumn("ratio", key_ratio("left_key", "right_key"))
         .withColumn("score", to_score("ratio"))
         .where(F.col("score") >= threshold)
     )
 
 
+def _within_reach(threshold: int) -> Column:
+    """Whether lengths and sketches leave it possible that a pair reaches the threshold; cheapest test first."""
+
+    def differing_bits(sketch: str) -> Column:
+        return F.bit_count(F.col(f"left_{sketch}").bitwiseXOR(F.col(f"right_{sketch}")))
+
+    left, right = F.col("left_length"), F.col("right_length")
+    edits = left + right - 2 * F.ceil((left + right) * (2 * threshold - 1) / 400)
+    return (
+        (differing_bits("letters") * 200 <= (left + right) * (201 - 2 * threshold))
+        & (F.abs(left - right) <= edits)
+        & (differing_bits("pairs_low") + differing_bits("pairs_high") <= 3 * edits)
+    )
+
+
 def _signed(keys: DataFrame, count: float, scheme: "_SignatureScheme", side: str) -> DataFrame:
     if count > _KEYS_PER_TASK:
         keys = keys.repartition(min(math.ceil(count / _KEYS_PER_TASK), _MAX_TASKS), "id")
     return (
         keys.select("id", "name_key", sort_words("name_key").alias("text"))
-        .mapInArrow(scheme.sign, "id bigint, name_key string, length bigint, sketch bigint, signatures array<bigint>")
+        .mapInArrow(scheme.sign, _SIGNED_KEYS)
         .select(
             F.explode("signatures").alias("signature"),
             F.col("name_key").alias(f"{side}_key"),
-            *(F.col(name).alias(f"{side}_{name}") for name in ("id", "length", "sketch")),
+            *(F.col(name).alias(f"{side}_{name}") for name in ("id", "length", "letters", "pairs_low", "pairs_high")),
         )
     )
 
@@ -145,19 +161,22 @@ class _SignatureScheme:
         self._run_length = math.ceil(edits * (2 * threshold - 1) / ((edits + 1) * (402 - 4 * threshold)))
 
     def sign(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Give each key its length, letter sketch and signatures, working on keys of one length at a time."""
+        """Give each key its length, sketches and signatures, working on keys of one length at a time."""
         for batch in batches:
             lengths = pc.binary_length(batch["text"]).to_numpy().astype(np.int64)
             for length in np.unique(lengths):
                 alike = np.flatnonzero(lengths == length)
                 for rows in np.array_split(alike, math.ceil(len(alike) / _KEYS_PER_BATCH)):
                     codes = encode(batch["text"].take(rows))[:, :length]
+                    pairs_low, pairs_high = _letter_pair_sketches(codes)
                     yield pa.record_batch(
                         {
                             "id": batch["id"].take(rows),
                             "name_key": batch["name_key"].take(rows),
                             "length": lengths[rows],
-                            "sketch": letter_sketches(codes).view(np.int64),
+                            "letters": letter_sketches(codes).view(np.int64),
+                            "pairs_low": pairs_low,
+                            "pairs_high": pairs_high,
                             "signatures": _distinct_per_row(self._signatures(codes).view(np.int64)),
                         }
                     )
@@ -202,6 +221,16 @@ def _hash_kept_letters(codes: np.ndarray, choices: np.ndarray) -> np.ndarray:
     return hashes
 
 
+def _letter_pair_sketches(codes: np.ndarray) -> list[np.ndarray]:
+    """Two 64-bit words per key, in which every pair of adjacent letters flips one bit.
+
+    An edit replaces one pair by two or two by one, so it changes at most three bits.
+    """
+    padded = np.pad(codes, ((0, 0), (1, 1)), constant_values=len(ALPHABET)).astype(np.uint64)
+    places = ((padded[:, :-1] * 64 + padded[:, 1:]) * _HASH_FACTOR >> 57).astype(np.int64)
+    return [np.bitwise_xor.reduce(np.where(places // 64 == word, 1 << places % 64, 0), axis=1) for word in (0, 1)]
+
+
 def _distinct_per_row(hashes: np.ndarray) -> pa.ListArray:
     """Each row's different values. A key that repeats itself would otherwise meet each partner over and over."""
     hashes = np.sort(hashes, axis=1)
