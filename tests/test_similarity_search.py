@@ -8,7 +8,7 @@ from itertools import combinations, product
 import pytest
 
 from tests.league import table
-from tests.support import assert_rows, plain_ratio, rows_of
+from tests.support import assert_rows, executed_plan, plain_ratio, rows_of
 from valuelink.operators.nearest_key import nearest_keys
 from valuelink.operators.similarity_join import JoinTuning, similar_keys, similar_keys_within
 
@@ -72,6 +72,13 @@ def test_join_keeps_pairs_whose_edits_are_as_many_and_as_spread_out_as_allowed(t
     assert pairs <= set(rows_of(found.select("left_key", "right_key")))
 
 
+def test_a_few_keys_against_many_are_joined_without_shuffling_the_many():
+    many, few = two_sides()[0], two_sides()[1][::5]
+    found = similar_keys(keys(few), keys(many), 85, JoinTuning(keys_per_tile=20)).select("left_key", "right_key")
+    assert_rows(found, [(a, b) for b, a in product(many, few) if round(ratio(b, a)) >= 85])
+    assert "BroadcastHashJoin [signature" in executed_plan(found)
+
+
 def test_join_within_one_table_gives_each_pair_once():
     values = [key for key in two_sides()[0] if len(key) < 30] + ["drol athe", "athe drol"]
     found = rows_of(similar_keys_within(keys(values * 2), 85).select("left_key", "right_key"))

@@ -1 +1 @@
-"""Column expressions: text, numbers, dates and name similarity."""
+"""Column expressions: text, numbers, dates and name similarity, with the Arrow helpers behind the last."""

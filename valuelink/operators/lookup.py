@@ -14,7 +14,7 @@ _BYTES_PER_VALUE = 16
 
 
 def as_lookup(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Checkpoint the side of a join that has one row per key, and mark it for broadcast if it measures small.
+    """Checkpoint the side of a join in which keys are looked up, and mark it for broadcast if it measures small.
 
     The other side then needs no shuffle, so its hot keys stay spread out. Beyond ``max_bytes`` both sides are
     shuffled, and the checkpoint is what lets adaptive execution split a hot key: it cannot split a join whose

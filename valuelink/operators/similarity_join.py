@@ -1,52 +1,30 @@
-"""Every pair of name keys that reaches a score, found by an equi-join on signatures.
+"""Every pair of name keys that reaches a score, without comparing all pairs.
 
-An edit touches one letter of the alphabet. If two keys are at most ``d`` edits apart, striking ``d`` suitable
-letters out of both leaves the same text. A *signature* is the hash of what remains of a key under one choice of
-letters to keep. The choices are the non-zero words of a binary linear code of dimension ``d + 1``, among which
-one always avoids any ``d`` letters (Pagh, "Locality-sensitive hashing without false negatives", 2016). So similar
-keys share a signature for certain. Others seldom do, because the kept letters come from the whole name and a
-common first name is not enough.
+1. Each distinct key becomes one row per signature (see ``functions.signatures``).
+2. The two sides are equi-joined on the signature. Crowded signatures are cut into tiles.
+3. Inside the join, sketches of letters and of adjacent letters rule out nearly all chance collisions.
+4. The pairs that remain are scored exactly.
 
-Inside the join, sketches of letters and of adjacent letters rule out nearly all chance collisions. The pairs that
-remain are scored exactly.
+No step can lose a pair that reaches the threshold.
 """
 
 import math
-import sys
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from valuelink.functions.similarity import ALPHABET, encode, key_ratio, letter_sketches, to_score
+from valuelink.functions.signatures import SIGNED_KEYS, SignatureScheme
+from valuelink.functions.similarity import key_ratio, to_score
 from valuelink.functions.text import sort_words
+from valuelink.operators.lookup import as_lookup
 from valuelink.operators.tiling import TILE, crowded_keys, tile
 from valuelink.session import checkpoint_and_measure
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-# The alphabet, roughly by frequency in names. Keeping a common letter tells more keys apart than keeping a rare one.
-_COMMON_FIRST = "earnilost mhdcuybkgjvwpfzxq0123456789"
-
-# Signatures double with every further edit. Keys long enough to be further apart also get their letter runs.
-_MAX_CODED_EDITS = 11
-_HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
-
-# A key grows into tens or hundreds of rows, so work is divided by keys rather than by their bytes.
-_KEYS_PER_BATCH = 2_000
+# A key grows into tens or hundreds of rows, so signing is divided by the number of keys rather than by their bytes.
 _KEYS_PER_TASK = 20_000
 _MAX_TASKS = 20_000
 
-_SIGNED_KEYS = (
-    "id bigint, name_key string, length bigint, letters bigint, pairs_low bigint, pairs_high bigint, "
-    "signatures array<bigint>"
-)
-
 
 @dataclass(frozen=True)
 class JoinTuning:
@@ -54,7 +32,7 @@ class JoinTuning:
 
     Attributes:
         wide_from: Keys on the smaller side from which signatures keep half of the letters instead of a quarter.
-            That makes about ten times as many signatures and a tenth as many chance collisions.
+            That makes about ten times as many signatures and an eighth as many chance collisions.
         tile_from: Product of the two sides' sizes from which crowded signatures are looked for.
         keys_per_tile: Keys of one side that one task compares under one signature.
         census_share: Share of the keys from which the crowding of signatures is estimated.
@@ -69,7 +47,8 @@ class JoinTuning:
 def similar_keys(left: DataFrame, right: DataFrame, threshold: int, tuning: JoinTuning | None = None) -> DataFrame:
     """All distinct pairs of a ``name_key`` of ``left`` and one of ``right`` that score at least ``threshold``.
 
-    Returns ``left_key``, ``right_key``, the unrounded ``ratio`` and the rounded ``score``.
+    Returns ``left_key``, ``right_key``, the unrounded ``ratio`` and the rounded ``score``. Pass the smaller side
+    as ``left``.
     """
     sides = left.select("name_key", F.lit(True).alias("is_left")).union(right.select("name_key", F.lit(False)))
     return _join(sides, F.col("is_left"), ~F.col("is_left"), F.lit(True), threshold, tuning or JoinTuning())
@@ -88,7 +67,7 @@ def _join(
         raise ValueError(f"threshold must be from 1 to 100, not {threshold}")
     distinct = sides.dropna().distinct().withColumn("id", F.monotonically_increasing_id())
     keys, sizes = checkpoint_and_measure(distinct, left=F.count_if(is_left), right=F.count_if(is_right))
-    scheme = _SignatureScheme(threshold, parts=1 if min(sizes.values()) >= tuning.wide_from else 2)
+    scheme = SignatureScheme(threshold, parts=1 if min(sizes.values()) >= tuning.wide_from else 2)
 
     def signed_sides(share: float) -> list[DataFrame]:
         chosen = keys if share == 1 else keys.sample(share, seed=0)
@@ -97,16 +76,20 @@ def _join(
 
     left, right = signed_sides(1)
     on = ["signature"]
-    if sizes["left"] * sizes["right"] >= tuning.tile_from:
+    if sizes["left"] <= tuning.keys_per_tile < sizes["right"] / 4:
+        # A few names against many, as in a batch of a stream: the many need not be shuffled at all.
+        left = as_lookup(left)
+    elif sizes["left"] * sizes["right"] >= tuning.tile_from:
         census = signed_sides(tuning.census_share)
         crowded = crowded_keys(*census, "signature", tuning.keys_per_tile * tuning.census_share)
         left, right = tile(left, right, "signature", crowded)
         on += TILE
 
-    # The hint rules out a broadcast: Spark's size estimate does not know that one key becomes many signatures.
-    candidates = left.hint("merge").join(right, on).where(wanted & _within_reach(threshold))
+    # The hint rules out an unmeasured broadcast: Spark's estimate does not know that a key becomes many rows.
     return (
-        candidates.select("left_key", "right_key")
+        left.join(right.hint("merge"), on)
+        .where(wanted & _within_reach(threshold))
+        .select("left_key", "right_key")
         .distinct()
         .withColumn("ratio", key_ratio("left_key", "right_key"))
         .withColumn("score", to_score("ratio"))
@@ -114,27 +97,12 @@ def _join(
     )
 
 
-def _within_reach(threshold: int) -> Column:
-    """Whether lengths and sketches leave it possible that a pair reaches the threshold; cheapest test first."""
-
-    def differing_bits(sketch: str) -> Column:
-        return F.bit_count(F.col(f"left_{sketch}").bitwiseXOR(F.col(f"right_{sketch}")))
-
-    left, right = F.col("left_length"), F.col("right_length")
-    edits = left + right - 2 * F.ceil((left + right) * (2 * threshold - 1) / 400)
-    return (
-        (differing_bits("letters") * 200 <= (left + right) * (201 - 2 * threshold))
-        & (F.abs(left - right) <= edits)
-        & (differing_bits("pairs_low") + differing_bits("pairs_high") <= 3 * edits)
-    )
-
-
-def _signed(keys: DataFrame, count: float, scheme: "_SignatureScheme", side: str) -> DataFrame:
+def _signed(keys: DataFrame, count: float, scheme: SignatureScheme, side: str) -> DataFrame:
     if count > _KEYS_PER_TASK:
         keys = keys.repartition(min(math.ceil(count / _KEYS_PER_TASK), _MAX_TASKS), "id")
     return (
         keys.select("id", "name_key", sort_words("name_key").alias("text"))
-        .mapInArrow(scheme.sign, _SIGNED_KEYS)
+        .mapInArrow(scheme.sign, SIGNED_KEYS)
         .select(
             F.explode("signatures").alias("signature"),
             F.col("name_key").alias(f"{side}_key"),
@@ -143,98 +111,16 @@ def _signed(keys: DataFrame, count: float, scheme: "_SignatureScheme", side: str
     )
 
 
-class _SignatureScheme:
-    """The choices of letters for one join.
+def _within_reach(threshold: int) -> Column:
+    """Whether lengths and sketches leave it possible that a pair reaches the threshold; cheapest test first."""
 
-    The alphabet is dealt into ``parts``, each with a code of its own. The dimensions of the codes add up to
-    ``d + 1``, so at least one part holds fewer edits than its code can avoid.
-    """
+    def differing_bits(sketch: str) -> Column:
+        return F.bit_count(F.col(f"left_{sketch}").bitwiseXOR(F.col(f"right_{sketch}")))
 
-    def __init__(self, threshold: int, parts: int) -> None:
-        self._threshold = threshold
-        ranks = np.array([_COMMON_FIRST.index(letter) for letter in ALPHABET])
-        information = 1.4 / (1 + (ranks / 18) ** 2)
-        dimension = math.ceil((_MAX_CODED_EDITS + 1) / parts)
-        self._codes = [_nested_code(information, ranks % parts == part, dimension) for part in range(parts)]
-        # With more edits than the codes cover, two keys still have an unbroken run of this length in common.
-        edits = _MAX_CODED_EDITS + 1
-        self._run_length = math.ceil(edits * (2 * threshold - 1) / ((edits + 1) * (402 - 4 * threshold)))
-
-    def sign(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Give each key its length, sketches and signatures, working on keys of one length at a time."""
-        for batch in batches:
-            lengths = pc.binary_length(batch["text"]).to_numpy().astype(np.int64)
-            for length in np.unique(lengths):
-                alike = np.flatnonzero(lengths == length)
-                for rows in np.array_split(alike, math.ceil(len(alike) / _KEYS_PER_BATCH)):
-                    codes = encode(batch["text"].take(rows))[:, :length]
-                    pairs_low, pairs_high = _letter_pair_sketches(codes)
-                    yield pa.record_batch(
-                        {
-                            "id": batch["id"].take(rows),
-                            "name_key": batch["name_key"].take(rows),
-                            "length": lengths[rows],
-                            "letters": letter_sketches(codes).view(np.int64),
-                            "pairs_low": pairs_low,
-                            "pairs_high": pairs_high,
-                            "signatures": _distinct_per_row(self._signatures(codes).view(np.int64)),
-                        }
-                    )
-
-    def _signatures(self, codes: np.ndarray) -> np.ndarray:
-        length, parts = codes.shape[1], len(self._codes)
-        # The furthest partner contains the whole key and is as long as the threshold allows.
-        edits = 400 * length // (2 * self._threshold - 1) - 2 * length
-        dimensions = [(min(edits, _MAX_CODED_EDITS) + parts - part) // parts for part in range(parts)]
-        signatures = [
-            _hash_kept_letters(codes, code[1 : 2**dimension])
-            for code, dimension in zip(self._codes, dimensions, strict=True)
-        ]
-        if edits > _MAX_CODED_EDITS:
-            runs = np.lib.stride_tricks.sliding_window_view(codes, self._run_length, axis=1)
-            signatures.append(runs @ _HASH_FACTOR ** np.arange(1, self._run_length + 1, dtype=np.uint64))
-        return np.hstack(signatures)
-
-
-def _nested_code(information: np.ndarray, usable: np.ndarray, dimension: int) -> np.ndarray:
-    """The words of a linear code over the ``usable`` letters, ordered so that the first ``2**k`` form a code too.
-
-    Any code finds all pairs. Of some random generators, the one is taken whose words keep the most information.
-    """
-    random = np.random.default_rng(0)
-    words = np.zeros((1, len(information)), bool)
-    for _ in range(dimension):
-        trials = (random.random((256, len(information))) < 0.5) & usable
-        kept = (trials * information) @ ~words.T + (~trials * information) @ words.T
-        words = np.vstack([words, words ^ trials[np.exp(-2 * kept).sum(axis=1).argmin()]])
-    return words
-
-
-def _hash_kept_letters(codes: np.ndarray, choices: np.ndarray) -> np.ndarray:
-    """For each key and choice of letters, a hash of the choice and of the key without the other letters."""
-    letters = np.arange(1, len(ALPHABET) + 1, dtype=np.uint64)
-    factors = np.where(choices.T, _HASH_FACTOR, np.uint64(1))
-    terms = choices.T * letters[:, None]
-    hashes = np.tile(choices @ (np.uint64(1) << letters + 8), (len(codes), 1))
-    for characters in codes.T:
-        hashes = hashes * factors[characters] + terms[characters]
-    return hashes
-
-
-def _letter_pair_sketches(codes: np.ndarray) -> list[np.ndarray]:
-    """Two 64-bit words per key, in which every pair of adjacent letters flips one bit.
-
-    An edit replaces one pair by two or two by one, so it changes at most three bits.
-    """
-    padded = np.pad(codes, ((0, 0), (1, 1)), constant_values=len(ALPHABET)).astype(np.uint64)
-    places = ((padded[:, :-1] * 64 + padded[:, 1:]) * _HASH_FACTOR >> 57).astype(np.int64)
-    return [np.bitwise_xor.reduce(np.where(places // 64 == word, 1 << places % 64, 0), axis=1) for word in (0, 1)]
-
-
-def _distinct_per_row(hashes: np.ndarray) -> pa.ListArray:
-    """Each row's different values. A key that repeats itself would otherwise meet each partner over and over."""
-    hashes = np.sort(hashes, axis=1)
-    is_new = np.ones(hashes.shape, bool)
-    is_new[:, 1:] = hashes[:, 1:] != hashes[:, :-1]
-    offsets = np.append(0, is_new.sum(axis=1).cumsum())
-    return pa.ListArray.from_arrays(offsets.astype(np.int32), hashes[is_new])
+    left, right = F.col("left_length"), F.col("right_length")
+    edits = left + right - 2 * F.ceil((left + right) * (2 * threshold - 1) / 400)
+    return (
+        (differing_bits("letters") * 200 <= (left + right) * (201 - 2 * threshold))
+        & (F.abs(left - right) <= edits)
+        & (differing_bits("pairs_low") + differing_bits("pairs_high") <= 3 * edits)
+    )

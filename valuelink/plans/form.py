@@ -80,7 +80,7 @@ def form_at_signing(signings: DataFrame, weekly: DataFrame, plays: DataFrame, da
         .agg(F.count("*").alias("plays"), F.sum("epa").alias("epa_total"))
     )
     occasions = identified.select("player_id", "signed_date").distinct()
-    form = (
+    form = as_lookup(
         join_within_days(daily, occasions, "player_id", "game_date", "signed_date", (1, days))
         .groupBy("player_id", "signed_date")
         .agg(F.sum("plays").alias("plays"), (F.sum("epa_total") / F.sum("plays")).alias("epa_per_play"))

@@ -135,9 +135,14 @@ def match_contracts(contracts: DataFrame, index: NameIndex, threshold: int) -> D
     """
     require_columns(contracts, ["player_name"], "the contracts table")
     shared = (set(contracts.columns) & set(index.figures.columns)) - {"player_name"}
-    renamed = {name: f"{name}_y" for name in shared} | {"player_name": "matched_name"}
-    figures = index.figures.withColumnsRenamed(renamed)
-    per_name = resolve_names(contracts, index.lookup, threshold).join(figures, "matched_name", "left")
+    renamed = {name: f"{name}_y" for name in shared} | {"player_name": "stats_name"}
+    # A miss looks up its own name, which the statistics cannot have. Under null, all misses would meet in one task.
+    per_name = (
+        resolve_names(contracts, index.lookup, threshold)
+        .withColumn("stats_name", F.coalesce("matched_name", "player_name"))
+        .join(index.figures.withColumnsRenamed(renamed), "stats_name", "left")
+        .drop("stats_name")
+    )
     return contracts.withColumnsRenamed({name: f"{name}_x" for name in shared}).join(per_name, "player_name", "left")
 
 
