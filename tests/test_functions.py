@@ -22,10 +22,11 @@ KEYS = st.lists(st.text("abz9", min_size=1, max_size=40), max_size=5).map(" ".jo
 
 def test_name_keys():
     cases = {
-        "Robert Drol Jr.": "robert drol",
-        "Starling Athe V": "starling athe",
+        "Robert Beal Jr.": "robert beal",
+        "Starling Thomas V": "starling thomas",
         "V.K. Dröl-Athe Jr.": "k drlathe",
-        "Lil'Jordan  SKELMI ": "liljordan skelmi",
+        "Lil'Jordan Humphrey": "liljordan humphrey",
+        " ANN   LEE ": "ann lee",
         "José Véron": "jos vron",
         "Ann\tLee": "annlee",
         "jr ii iii iv": "",

@@ -80,17 +80,21 @@ def test_terms_join_on_case_and_outer_space_only(make_inputs):
 
 
 def test_suffixes_punctuation_and_nicknames_match_but_strangers_do_not():
-    signed = ["Kelvin Ostrin III", "D.K. Varner-Skelson", "Mitch Drolisky", "Wholly Invented Person", None]
+    # Players' names as a transaction feed and a statistics source spell them.
+    signed = ["Calvin Austin III", "C.J. Gardner-Johnson", "Mitch Trubisky", "Completely Made Up Player"]
+    played = ["Calvin Austin", "CJ Gardner-Johnson", "Mitchell Trubisky", "Aaron Rodgers"]
     assert_rows(
-        matches(signed, ["Kelvin Ostrin", "DK Varner-Skelson", "Mitchell Drolisky", "Oren Vodgers"]),
+        matches([*signed, None], played),
         [
-            ("Kelvin Ostrin III", "Kelvin Ostrin", 100, "exact"),
-            ("D.K. Varner-Skelson", "DK Varner-Skelson", 100, "exact"),
-            ("Mitch Drolisky", "Mitchell Drolisky", 90, "fuzzy"),
-            ("Wholly Invented Person", None, None, None),
+            (signed[0], played[0], 100, "exact"),
+            (signed[1], played[1], 100, "exact"),
+            (signed[2], played[2], 90, "fuzzy"),
+            (signed[3], None, None, None),
             (None, None, None, None),
         ],
     )
+    misses = nearest_for_misses(named(*signed), index_names(named(*played)).lookup, 85)
+    assert_rows(misses.select("player_name", "best_score"), [(signed[3], 33)])
 
 
 def test_ties_between_candidates():

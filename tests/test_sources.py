@@ -153,6 +153,12 @@ def test_failed_and_uncommitted_writes_stay_invisible(spark, tmp_path, partition
     assert {"1", "3"} <= {folder.rpartition("=")[2] for folder in opened().unused_folders()} <= {"1", "2", "3"}
 
 
+def test_every_write_gets_the_next_version(spark, tmp_path):
+    versions = [SnapshotTable(spark, str(tmp_path)).stage(spark.range(1)) for _ in range(10)]
+    assert versions == list(range(1, 11))
+    assert not SnapshotTable(spark, str(tmp_path)).exists()
+
+
 def test_replacing_partitions_leaves_the_others(spark, tmp_path):
     stored = SnapshotTable(spark, str(tmp_path), partition_by="part")
     stored.replace(table([(1, "a"), (2, "b"), (3, "c")], "part int, x string"))

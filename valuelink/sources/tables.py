@@ -9,10 +9,12 @@ file says that the write is complete::
     <table>/_versions/3.committed
 
 A stopped write therefore needs no clean-up. Nothing is ever deleted; ``unused_folders`` tells a retention job what
-may go. Each table takes one writer at a time.
+may go, and the markers must stay. Each table takes one writer at a time.
 """
 
+from bisect import bisect_left
 from collections.abc import Collection, Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,10 +34,11 @@ class _VersionedTable:
         self.schema = schema
         self.partition_by = partition_by
         self._folder = Folder(spark, path)
+        self._known_commits: set[int] = set()
 
     def exists(self) -> bool:
         """Whether any write has been committed."""
-        return bool(self._versions("committed"))
+        return self._last_committed() > 0
 
     def read(self, partitions: Collection[object] | None = None) -> DataFrame:
         """The rows committed so far, which later writes do not change. Given ``partitions``, no others are listed."""
@@ -51,7 +54,7 @@ class _VersionedTable:
 
     def stage(self, rows: DataFrame) -> int:
         """Write ``rows`` as a new version that readers do not see yet."""
-        version = max(self._versions("started"), default=0) + 1
+        version = self._last_started() + 1
         self._folder.make_marker(f"_versions/{version}.started")
         self.schema = self.schema or rows.schema.toNullable()
         rows = rows.to(self.schema)
@@ -68,13 +71,26 @@ class _VersionedTable:
 
     def unused_folders(self) -> list[str]:
         """Folders that new readers no longer open: replaced versions, and writes that a later one overtook."""
-        newest = max(self._versions("committed"), default=0)
+        newest = self._last_committed()
         unused = set(self._data_folders()) - set(self._current_folders())
         return [f"{self.path}/{folder}" for folder in sorted(unused) if _version_of(folder) < newest]
 
-    def _versions(self, state: str) -> set[int]:
-        markers = self._folder.glob(f"_versions/*.{state}")
-        return {int(marker.removeprefix("_versions/").removesuffix(f".{state}")) for marker in markers}
+    def _last_started(self) -> int:
+        """Versions are numbered without gaps, so the last is found by bisection, however many a stream has written."""
+
+        def is_free(version: int) -> bool:
+            return not self._folder.contains(f"_versions/{version}.started")
+
+        free = next(filter(is_free, (2**power for power in count())))
+        return bisect_left(range(1, free), True, key=is_free)
+
+    def _last_committed(self) -> int:
+        return next(filter(self._is_committed, range(self._last_started(), 0, -1)), 0)
+
+    def _is_committed(self, version: int) -> bool:
+        if version not in self._known_commits and self._folder.contains(f"_versions/{version}.committed"):
+            self._known_commits.add(version)
+        return version in self._known_commits
 
     def _data_folders(self, partitions: Collection[object] | None = None) -> list[str]:
         if not self.partition_by:
@@ -83,9 +99,10 @@ class _VersionedTable:
         return [folder for value in values for folder in self._folder.glob(f"{self.partition_by}={value}/version=*")]
 
     def _current_folders(self, partitions: Collection[object] | None = None) -> list[str]:
-        committed = self._versions("committed")
-        folders = sorted(self._data_folders(partitions), key=_version_of)
-        return [folder for folder in folders if _version_of(folder) in committed]
+        # Looked up before the listing, which may have caught only a part of any version that is committed later.
+        newest = self._last_committed()
+        versions = {folder: _version_of(folder) for folder in sorted(self._data_folders(partitions), key=_version_of)}
+        return [folder for folder, version in versions.items() if version <= newest and self._is_committed(version)]
 
 
 class SnapshotTable(_VersionedTable):
