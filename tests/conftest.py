@@ -10,8 +10,8 @@ from tests.league import awkward_league, write_tables
 from valuelink.session import build_session
 from valuelink.sources.inputs import Inputs
 
-# No result may depend on a UTF-8 locale, which clusters often lack. Tiny jobs run faster with only the quick JIT.
-JVM_OPTIONS = "-Dfile.encoding=US-ASCII -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+# No result may depend on a UTF-8 locale, which clusters often lack.
+JVM_OPTIONS = "-Dfile.encoding=US-ASCII"
 
 
 @pytest.fixture(scope="session")
