@@ -1,26 +1,65 @@
 """Attaching one row to many, where a single key may hold a large share of the many."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType
 
 from valuelink.schemas import quoted
-from valuelink.session import checkpoint_and_measure
+from valuelink.session import checkpoint_and_measure, shuffle_partitions
 
 MAX_BROADCAST_BYTES = 32 * 2**20
+BROADCAST_SETTING = "spark.valuelink.maxBroadcastBytes"
 
 _FIXED_WIDTH = (NumericType, BooleanType, DateType)
 _BYTES_PER_VALUE = 16
 
 
-def as_lookup(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Checkpoint the side of a join in which keys are looked up, and mark it for broadcast if it measures small.
+class Lookup:
+    """The side of a join in which keys are looked up, checkpointed and measured once.
+
+    It is broadcast up to ``spark.valuelink.maxBroadcastBytes``. The other side then needs no shuffle, so its hot
+    keys stay spread out.
+    """
+
+    def __init__(self, rows: DataFrame, max_bytes: int | None = None) -> None:
+        if max_bytes is None:
+            max_bytes = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(MAX_BROADCAST_BYTES)))
+        varying = (quoted(field.name) for field in rows.schema if not isinstance(field.dataType, _FIXED_WIDTH))
+        text = F.concat_ws("", *(F.col(name).cast("string") for name in varying))
+        row_bytes = F.octet_length(text) + _BYTES_PER_VALUE * len(rows.columns)
+        rows, size = checkpoint_and_measure(rows, bytes=F.sum(row_bytes))
+        self.is_small = (size["bytes"] or 0) <= max_bytes
+        self.rows = F.broadcast(rows) if self.is_small else rows
+
+    def attach(self, many: DataFrame, key: str, how: str = "left") -> DataFrame:
+        """Join ``many`` to this table on the column ``key``; ``how`` is an inner or any kind of left join.
+
+        If this table is too large to broadcast, the keys of ``many`` are counted. A key with more rows than a
+        partition's fair share, null included, is salted over as many partitions as it needs.
+        """
+        if self.is_small:
+            return many.join(self.rows, key, how)
+        counts, size = checkpoint_and_measure(many.groupBy(F.col(key).alias("_hot")).count(), rows=F.sum("count"))
+        share = math.ceil((size["rows"] or 1) / shuffle_partitions(many.sparkSession))
+        # Fewer keys than partitions can exceed the share, which bounds this broadcast.
+        hot = counts.where(F.col("count") > share).select("_hot", F.ceil(F.col("count") / share).alias("_salts"))
+        salts = F.coalesce("_salts", F.lit(1))
+        content = F.xxhash64(*(quoted(name) for name, kind in many.dtypes if "map<" not in kind))
+        left, right = (
+            side.join(F.broadcast(hot), F.col(key).eqNullSafe(F.col("_hot")), "left")
+            .withColumn("_salt", salt)
+            .drop("_hot", "_salts")
+            for side, salt in ((many, F.pmod(content, salts)), (self.rows, F.explode(F.sequence(F.lit(0), salts - 1))))
+        )
+        return left.join(right, [key, "_salt"], how).drop("_salt")
+
+
+def as_lookup(rows: DataFrame, max_bytes: int | None = None) -> DataFrame:
+    """The rows of a ``Lookup``, for joins that ``attach`` cannot express.
 
-    The other side then needs no shuffle, so its hot keys stay spread out. Beyond ``max_bytes`` both sides are
-    shuffled, and the checkpoint is what lets adaptive execution split a hot key: it cannot split a join whose
-    input comes straight from an aggregate on the join key.
+    Beyond the broadcast limit both sides are shuffled, and the checkpoint is what lets adaptive execution split a
+    hot key: it cannot split a join whose input comes straight from an aggregate on the join key.
     """
-    varying = (quoted(field.name) for field in rows.schema if not isinstance(field.dataType, _FIXED_WIDTH))
-    text = F.concat_ws("", *(F.col(name).cast("string") for name in varying))
-    rows, size = checkpoint_and_measure(rows, bytes=F.sum(F.octet_length(text) + _BYTES_PER_VALUE * len(rows.columns)))
-    return F.broadcast(rows) if (size["bytes"] or 0) <= max_bytes else rows
+    return Lookup(rows, max_bytes).rows

@@ -35,14 +35,20 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     configured, current = spark.conf.get("spark.checkpoint.dir", ""), context.getCheckpointDir()
+    on_one_machine = context.master == "local" or context.master.startswith("local[")
+    if not configured and not on_one_machine and urlparse(current or "").scheme in ("", "file"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     if current and current.rpartition("/")[0].endswith(urlparse(configured).path.rstrip("/")):
         return current
-    if not configured and not context.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="valuelink-"))
     return context.getCheckpointDir()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used yet."""
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
