@@ -21,10 +21,10 @@ from valuelink.llm.batches import text_of, with_computed
 MAX_GAP = 300
 
 _LEGAL = re.compile(known.LEGAL_WORDS, re.IGNORECASE)
-_ABOUT_LICENCES = re.compile("licen[cs]|warrant|redistribut", re.IGNORECASE)
+_ABOUT_LICENCES = re.compile("licens|warrant|redistribut")
 _SENTENCE_END = re.compile(
     r"""[.!?:](?<!\bv\.)(?<!\bver\.)(?<!\binc\.)(?<!\bltd\.)(?<!identifier:)(?<!licen[cs]e:)["')]*(?=\s|\Z)
-        |\n[^\w\n]*(?=\n)|\Z""",
+        |;(?=\W{1,20}you\W+may\W+not\b)|\n[^\w\n]*(?=\n)|\Z""",
     re.IGNORECASE | re.VERBOSE,
 )
 _LINE = re.compile(r"[\w©][^\n]*")
@@ -148,7 +148,7 @@ def _identify(text: str, lines: list[re.Match]) -> Iterator[Sentence]:
                 yield Sentence(identifier, first.start(), last.start() + len(last[0].rstrip()), licences)
                 break
         else:
-            if not after_unknown and _ABOUT_LICENCES.search(text, first.start(), first.end()):
+            if not after_unknown and _ABOUT_LICENCES.search(spelt[place]):
                 after_unknown = True
                 yield Sentence(None, first.start(), first.end())
         offset += sum(len(line) + 1 for line in spelt[place : place + taken])
