@@ -1,53 +1,55 @@
 """Document fingerprints from closed syncmers (Edgar, 2021), as column expressions that run in the JVM.
 
-A k-mer of a text's UTF-8 bytes is a closed syncmer if, of all its substrings of s bytes, the one with the least hash
-stands first or last. That depends on the k-mer alone, so a passage has the same anchors wherever it is quoted, and
-an edit disturbs only those that it overlaps. About 2 in ``k - s + 1`` k-mers are anchors, and two texts that share
-``2k - s - 1`` bytes are certain to share one.
+A text is read as a sequence of symbols, by default its words. A run of k symbols is a closed syncmer if, of all its
+substrings of s symbols, the one with the least hash stands first or last. That depends on the k-mer alone, so a passage
+has the same anchors wherever it is quoted, and an edit disturbs only those that it overlaps. About 2 in ``k - s + 1``
+k-mers are anchors, and two texts that share a run of ``2k - s - 1`` symbols are certain to share one.
 """
 
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-KMER_BYTES = 32
-SMER_BYTES = 8
+# Patterns for a symbol. Thai, Chinese and Japanese are written without spaces, so each character there is a word.
+WORDS = r"[^\s\u0E00-\u0E7F\u2E80-\u9FFF]++|\S"
+CHARACTERS = r"(?s)."
 
+KMER_LENGTH = 5
+SMER_LENGTH = 2
 
-def anchors(text: Column, k: int = KMER_BYTES, s: int = SMER_BYTES) -> Column:
-    """The closed syncmers of a whole text in order, each with its byte ``offset`` from 0 and a 32-bit ``hash``.
+_OFFSET_BITS = 31
+_OFFSET_MASK = 2**_OFFSET_BITS - 1
+
+
+def anchors(text: Column, k: int = KMER_LENGTH, s: int = SMER_LENGTH, symbol: str = WORDS) -> Column:
+    """The closed syncmers of a whole text in order, each with its ``offset`` in symbols from 0 and a 32-bit ``hash``.
 
     Of tied substrings the leftmost is the least. A text too short to have a syncmer is one anchor as a whole, and
-    a null or empty text has none.
+    a null text or one without symbols has none.
     """
     if not 0 < s < k:
         raise ValueError("s must be positive and less than k")
-    last = k - s
-
-    def offsets(data: Column) -> Column:
-        # The hashes are numbered like the bytes, from 1, so they start with one that is never looked at.
-        places = F.sequence(F.lit(0), F.length(data) - s + 1)
-        hashes = F.transform(places, lambda place: F.crc32(F.substring(data, place, s)))
-        starts = F.sequence(F.lit(1), F.length(data) - k + 1)
-        return _let(hashes, lambda all_: F.filter(starts, lambda start: is_closed(all_, start)))
-
-    def is_closed(hashes: Column, start: Column) -> Column:
-        # Most k-mers are ruled out by the first few comparisons.
-        first, final = hashes[start], hashes[start + last]
-        opens = _all([first <= hashes[start + step] for step in range(1, last + 1)])
-        return opens | _all([final < hashes[start + step] for step in range(last)])
-
-    def of_bytes(data: Column) -> Column:
-        def anchor(start: Column, length: Column | int) -> Column:
-            return F.struct((start - 1).alias("offset"), F.hash(F.substring(data, start, length)).alias("hash"))
-
-        found = F.when(F.length(data) >= k, F.transform(offsets(data), lambda start: anchor(start, k)))
-        whole = F.array_repeat(anchor(F.lit(1), F.length(data)), (F.length(data) > 0).cast("int"))
+    inner = k - s + 1
+
+    def is_closed(kmer: Column) -> Column:
+        first, *middle, last = _parts(kmer, inner)
+        return (first <= _least(*middle, last)) | (last < _least(first, *middle))
+
+    def anchor(offset: Column, *parts: Column) -> Column:
+        return F.struct(offset.alias("offset"), F.hash(*parts).alias("hash"))
+
+    def among(smers: Column) -> Column:
+        kmers = _runs(smers, inner, F.sequence(F.lit(0), F.size(smers) - inner).alias("offset"))
+        return F.transform(F.filter(kmers, is_closed), lambda kmer: anchor(kmer["offset"], *_parts(kmer, inner)))
+
+    def of_symbols(symbols: Column) -> Column:
+        smers = F.transform(_runs(symbols, s), lambda smer: F.xxhash64(*_parts(smer, s)))
+        whole = F.array_repeat(anchor(F.lit(0), symbols), F.least(F.size(symbols), F.lit(1)))
+        found = F.when(F.size(symbols) >= k, _let(smers, among))
         return _let(found, lambda syncmers: F.when(F.size(syncmers) > 0, syncmers).otherwise(whole))
 
-    return _let(F.coalesce(text, F.lit("")).cast("binary"), of_bytes)
+    return _let(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(symbol), 0), of_symbols)
 
 
 def to_text(found: Column) -> Column:
@@ -70,17 +72,17 @@ def matches(first: Column, second: Column) -> Column:
     """
     # An anchor is packed as hash, side and offset, with the first text's offsets running backwards. Sorting then
     # puts the two first occurrences of a hash side by side.
-    middle = 2**31
+    middle = 2**_OFFSET_BITS
 
     def packed(found: Column, place: Callable[[Column], Column]) -> Column:
         return F.transform(found, lambda one: F.shiftleft(one["hash"].cast("long"), 32) + place(one["offset"]))
 
     def pair_up(merged: Column) -> Column:
         def is_match(place: Column) -> Column:
-            return F.shiftright(merged[place].bitwiseXOR(merged[place - 1]), 31) == 1
+            return F.shiftright(merged[place].bitwiseXOR(merged[place - 1]), _OFFSET_BITS) == 1
 
         def match(place: Column) -> Column:
-            own, other = (merged[index].bitwiseAND(middle - 1) for index in (place - 1, place))
+            own, other = (merged[index].bitwiseAND(_OFFSET_MASK) for index in (place - 1, place))
             return F.struct((middle - 1 - own).cast("int").alias("offset"), other.cast("int").alias("other_offset"))
 
         places = F.when(F.size(merged) > 1, F.sequence(F.lit(1), F.size(merged) - 1)).otherwise(F.array())
@@ -90,11 +92,20 @@ def matches(first: Column, second: Column) -> Column:
     return _let(F.sort_array(both), pair_up)
 
 
+def _runs(values: Column, length: int, *beside: Column) -> Column:
+    """Every run of ``length`` values as a struct. Whole shifted arrays are zipped, as each slice copies its array."""
+    count = F.size(values) - length + 1
+    return F.arrays_zip(*(F.slice(values, step + 1, count).alias(f"part{step}") for step in range(length)), *beside)
+
+
+def _parts(run: Column, length: int) -> list[Column]:
+    return [run[f"part{step}"] for step in range(length)]
+
+
+def _least(*values: Column) -> Column:
+    return F.least(*values) if len(values) > 1 else values[0]
+
+
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once for ``body``. Spark would otherwise compute it again for each element of an array."""
     return F.transform(F.array(value), body)[0]
-
-
-def _all(conditions: list[Column]) -> Column:
-    """The conjunction, nested so that the first false condition ends it at once."""
-    return reduce(lambda rest, condition: condition & rest, reversed(conditions))
