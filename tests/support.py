@@ -12,20 +12,20 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from tests.league import SCHEMAS
-
 
 def data_dir(scale: str) -> str:
     """The folder of sample tables for a scale such as ``sf0.01``."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.001, sf0.01 and sf0.1")
+    return str(Path(folder) / scale)
 
 
 @cache
 def run_sql(sql: str, folder: str) -> pa.Table:
     """Run a statement in DuckDB over the tables in ``folder``."""
     with duckdb.connect() as database:
-        for table in SCHEMAS:
-            database.read_parquet(f"{folder}/{table}.parquet").create_view(table)
+        for table in Path(folder).glob("*.parquet"):
+            database.read_parquet(str(table)).create_view(table.stem)
         return database.sql(sql).to_arrow_table()
 
 
@@ -96,14 +96,17 @@ def plain_effects(rows: Sequence[tuple], factors: Sequence[str], shrinkage: floa
 @contextmanager
 def session_options(spark: SparkSession, options: dict[str, str]) -> Iterator[None]:
     """Change options of the shared session for the length of a block."""
-    before = {name: spark.conf.get(name) for name in options}
+    before = {name: spark.conf.get(name, None) for name in options}
     for name, value in options.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def _sort_key(row: tuple) -> tuple:
