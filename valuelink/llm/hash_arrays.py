@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from typing import NamedTuple
 from urllib.parse import urlparse
 
 import numpy as np
@@ -25,10 +26,13 @@ BLOCKS = "shard int, block binary"
 # Well below the number of memory mappings that Linux allows a process.
 MAX_MAPPED_SHARDS = 8192
 
+_ENTRIES_PER_BUCKET = 16
+_RARE = 255
+
 
 def to_blocks(shards: np.ndarray, columns: np.ndarray) -> pa.RecordBatch:
     """One ``BLOCKS`` row for each shard that occurs. ``columns`` has one line per column and keeps its order."""
-    order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
+    order = _order_by_shard(shards)
     compressor = zstandard.ZstdCompressor(level=1)
     numbers, blocks = [], []
     for run in runs(shards[order]):
@@ -74,33 +78,41 @@ def add_up_parts(parts: Iterable[np.ndarray], key: Callable[[np.ndarray], np.nda
     return merged()
 
 
+class _Shard(NamedTuple):
+    """Hashes in ascending order, with their counts.
+
+    The leading bits of a hash name its bucket, which starts at ``starts[bucket]``, so only the bits after them are
+    kept in ``remainders``. ``codes`` number the most common rows of ``counts``. The entries at the places ``rare``
+    have rows of their own after those.
+    """
+
+    starts: np.ndarray
+    remainders: np.ndarray
+    codes: np.ndarray
+    rare: np.ndarray
+    counts: np.ndarray
+
+
 @dataclass(frozen=True)
 class HashArrays:
     """A table of ``width`` counts per hash, with one file for each shard that has rows.
 
-    A file holds the first 32 bits of its hashes in ascending order, their next ``check_bits``, and for each hash the
-    number of its counts among the few distinct ones. With 16 check bits and a million rows to a shard, an entry
-    takes seven or eight bytes and one lookup in 300 million finds another's counts.
+    With ``remainder_bits`` of 32 an entry takes little over five bytes, and at any size of table at most one lookup
+    in 250 million finds another's counts. With 64, the whole hash is compared.
     """
 
     folder: str
     shards: int
     width: int
-    check_bits: int = 32
+    remainder_bits: int = 64
 
     def write(self, shard: int, keys: np.ndarray, counts: np.ndarray) -> None:
         """Store a shard. A repeated task writes the same bytes, and the file appears whole or not at all."""
         order = np.argsort(keys)
-        high, checks = self.halves(keys[order])
-        counts = np.ascontiguousarray(counts.T[order], np.int64)
-        rows = pa.FixedSizeBinaryArray.from_buffers(pa.binary(8 * self.width), len(keys), [None, pa.py_buffer(counts)])
-        coded = rows.dictionary_encode()
-        arrays = {
-            "high": high,
-            "checks": checks,
-            "codes": coded.indices.to_numpy().astype(np.min_scalar_type(len(coded.dictionary))),
-            "distinct": np.frombuffer(coded.dictionary.buffers()[1], np.int64, len(coded.dictionary) * self.width),
-        }
+        buckets = 2 << (len(keys) // (2 * _ENTRIES_PER_BUCKET)).bit_length()
+        leading, remainders = _split(keys[order], buckets, np.dtype(f"uint{self.remainder_bits}"))
+        starts = np.searchsorted(leading, np.arange(buckets + 1)).astype(np.uint32)
+        arrays = _Shard(starts, remainders, *_coded(np.ascontiguousarray(counts.T[order], np.int64)))._asdict()
         batch = pa.record_batch({name: pa.ListArray.from_arrays([0, len(own)], own) for name, own in arrays.items()})
         files, folder = _locate(self.folder)
         files.create_dir(folder)
@@ -109,10 +121,6 @@ class HashArrays:
             writer.write_batch(batch)
         files.move(unfinished, f"{folder}/{shard}.arrow")
 
-    def halves(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The two parts of the hashes that are stored."""
-        return (keys >> 32).astype(np.uint32), (keys >> (32 - self.check_bits)).astype(f"uint{self.check_bits}")
-
 
 class MappedArrays:
     """A worker's view of a table. Shards are mapped when first needed, so a machine's workers share their pages."""
@@ -125,23 +133,19 @@ class MappedArrays:
     def find(self, keys: np.ndarray, shards: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Each key's place in its shard, or -1, and its row of counts, or zeros. Shards default to the remainders."""
         shards = keys % self._table.shards if shards is None else shards
-        order = np.argsort(shards << 32 | keys >> 32)
-        shards, (high, checks) = shards[order], self._table.halves(keys[order])
+        order = _order_by_shard(shards)
+        shards, keys = shards[order], keys[order]
         places, counts = np.full(len(keys), -1), np.zeros((len(keys), self._table.width), np.int64)
         for run in runs(shards):
-            if (arrays := self._shard(int(shards[run.start]))) is None:
-                continue
-            stored_high, stored_checks, codes, distinct = arrays
-            sought, at = np.arange(run.start, run.stop), np.searchsorted(stored_high, high[run])
-            while len(sought):
-                is_near = (at < len(stored_high)) & (stored_high.take(at, mode="clip") == high[sought])
-                is_found = is_near & (stored_checks.take(at, mode="clip") == checks[sought])
-                rows, found_at = order[sought[is_found]], at[is_found]
-                places[rows], counts[rows] = found_at, distinct.take(codes[found_at], axis=0)
-                sought, at = sought[is_near & ~is_found], at[is_near & ~is_found] + 1
+            if (shard := self._shard(int(shards[run.start]))) is not None:
+                found, at = _search(shard, keys[run])
+                codes = shard.codes[at].astype(np.int64)
+                codes[codes == _RARE] += np.searchsorted(shard.rare, at[codes == _RARE])
+                rows = order[run][found]
+                places[rows], counts[rows] = at, shard.counts.reshape(-1, self._table.width).take(codes, axis=0)
         return places, counts
 
-    def _map(self, shard: int) -> tuple[np.ndarray, ...] | None:
+    def _map(self, shard: int) -> _Shard | None:
         path = f"{self._folder}/{shard}.arrow"
         if not self._files.get_file_info(path).is_file:
             if self._files.get_file_info(self._folder).type == fs.FileType.NotFound:
@@ -150,8 +154,39 @@ class MappedArrays:
         is_mounted = isinstance(self._files, fs.LocalFileSystem)
         with pa.memory_map(path if is_mounted else _fetch(self._files, path)) as mapped:
             batch = pa.ipc.open_file(mapped).get_batch(0)
-        high, checks, codes, distinct = (column.values.to_numpy() for column in batch.columns)
-        return high, checks, codes, distinct.reshape(-1, self._table.width)
+        return _Shard(*(column.values.to_numpy() for column in batch.columns))
+
+
+def _order_by_shard(shards: np.ndarray) -> np.ndarray:
+    """A stable order. NumPy finds it in linear time for numbers of one or two bytes."""
+    return np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
+
+
+def _split(keys: np.ndarray, buckets: int, remainder: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    bits = buckets.bit_length() - 1
+    return (keys >> 64 - bits).astype(np.int64), (keys << bits >> 64 - 8 * remainder.itemsize).astype(remainder)
+
+
+def _coded(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ``codes``, ``rare`` places and ``counts`` of a shard with these rows of counts."""
+    whole_rows = pa.FixedSizeBinaryArray.from_buffers(pa.binary(rows[0].nbytes), len(rows), [None, pa.py_buffer(rows)])
+    kinds = whole_rows.dictionary_encode().indices.to_numpy()
+    ranks = np.argsort(np.argsort(-np.bincount(kinds), kind="stable"))
+    codes = np.minimum(ranks, _RARE).astype(np.uint8)[kinds]
+    common, rare = np.zeros((_RARE + 1, rows.shape[1]), np.int64), np.flatnonzero(codes == _RARE)
+    common[codes] = rows
+    return codes, rare, np.append(common[:_RARE], rows[rare])
+
+
+def _search(shard: _Shard, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the keys a shard holds and at which places, by bisecting all their buckets at once."""
+    buckets, sought = _split(keys, len(shard.starts) - 1, shard.remainders.dtype)
+    at, end = shard.starts[buckets].astype(np.int64), shard.starts[buckets + 1].astype(np.int64)
+    for power in reversed(range(int((end - at).max()).bit_length())):
+        further = np.minimum(at + (1 << power), end)
+        np.copyto(at, further, where=shard.remainders.take(further - 1) < sought)
+    found = np.flatnonzero((at < end) & (shard.remainders.take(at, mode="clip") == sought))
+    return found, at[found]
 
 
 def _locate(folder: str) -> tuple[fs.FileSystem, str]:

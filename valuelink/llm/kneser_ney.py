@@ -15,6 +15,7 @@ Each writes sorted hash arrays. Scoring maps them into memory and shuffles nothi
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -93,8 +94,8 @@ def train(
     vocabulary = HashArrays(f"{folder}/vocabulary", shuffle_partitions(spark), width=1)
     tokens, distinct, frequent = _count_words(texts, vocabulary, frequent_from=tokens_per_shard // 4)
     shards = max(1, math.ceil(tokens / tokens_per_shard))
-    ngrams = HashArrays(f"{folder}/ngrams", shards, width=1, check_bits=16)
-    totals = HashArrays(f"{folder}/totals", math.ceil(shards / 2), _TOTALS_WIDTH, check_bits=16)
+    ngrams = HashArrays(f"{folder}/ngrams", shards, width=1, remainder_bits=32)
+    totals = HashArrays(f"{folder}/totals", math.ceil(shards / 2), _TOTALS_WIDTH, remainder_bits=32)
     model = KneserNeyModel(order, tokens, distinct, vocabulary, ngrams, totals, (_START, *frequent))
     return replace(model, spectrum=_count_ngrams(texts, model))
 
@@ -117,15 +118,14 @@ def _count_words(texts: DataFrame, vocabulary: HashArrays, frequent_from: int) -
     """Store the vocabulary. Returns the number of tokens, of distinct ones, and the numbers of the frequent ones."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in _parts(batches):
-            words = split_words(part)
-            keys = _token_hashes(words)
-            counts = np.append(np.bincount(words.codes), len(part)).astype(np.uint64)
-            yield to_blocks(keys % vocabulary.shards, np.vstack([keys, counts]))
+        for batch in batches:
+            parts = (_word_counts(batch["text"][part]) for part in slices(batch["text"], _COUNTING_BYTES))
+            counted = add_up_parts(parts, itemgetter(0), counts=1)
+            yield to_blocks(counted[0] % vocabulary.shards, counted)
 
     def store(key: tuple[pa.Scalar, ...], blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = key[0].as_py()
-        keys, counts = add_up_parts(from_blocks(blocks, 2), lambda columns: columns[0], counts=1)
+        keys, counts = add_up_parts(from_blocks(blocks, 2), itemgetter(0), counts=1)
         vocabulary.write(shard, keys, counts[None])
         frequent = _word_numbers(vocabulary, shard, np.flatnonzero(counts >= frequent_from))
         yield pa.record_batch({"tokens": [int(counts.sum())], "distinct": [len(keys)], "frequent": [frequent]})
@@ -140,8 +140,8 @@ def _count_words(texts: DataFrame, vocabulary: HashArrays, frequent_from: int) -
 
 
 def _count_ngrams(texts: DataFrame, model: KneserNeyModel) -> tuple[tuple[int, ...], ...]:
-    """Store the n-grams and the totals, and return the spectrum, which travels among the totals under own keys."""
-    spectrum_keys = scramble(~np.arange(model.order, dtype=np.uint64))
+    """Store the n-grams and the totals, and return the spectrum, which travels among the totals under own seeds."""
+    spectrum_seeds = ~np.arange(model.order, dtype=np.uint64)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = MappedArrays(model.vocabulary)
@@ -155,23 +155,23 @@ def _count_ngrams(texts: DataFrame, model: KneserNeyModel) -> tuple[tuple[int, .
         for n in range(model.order, 1, -1):
             keys.append(_keys(level[:-1]))
             counts.append(level[-1].copy())
-            spectrum = np.append(spectrum_keys[n - 1], _spectrum(level[-1]))
+            spectrum = np.append(spectrum_seeds[n - 1], _spectrum(level[-1]))
             totals = np.column_stack([_context_totals(model, level), spectrum])
-            yield to_blocks(totals[0] % model.totals.shards, totals)
+            yield to_blocks(scramble(totals[0]) % model.totals.shards, totals)
             # Below the highest order, an n-gram's count is the number of different words that come before it.
             level[-1] = 1
-            level = add_up(_keys(level[1:-1]), level[1:], counts=1)
+            level = add_up(_seeds(level[1:-1]), level[1:], counts=1)
         model.ngrams.write(key[0].as_py(), np.concatenate(keys), np.concatenate(counts)[None])
         totals = np.zeros((1 + _TOTALS_WIDTH, level.shape[1]), np.uint64)
-        totals[0], totals[1 + _CONTINUES] = _keys(level[:-1]), level[-1]
-        yield to_blocks(totals[0] % model.totals.shards, totals)
+        totals[0], totals[1 + _CONTINUES] = level
+        yield to_blocks(scramble(totals[0]) % model.totals.shards, totals)
 
     def store_totals(key: tuple[pa.Scalar, ...], blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = add_up_parts(from_blocks(blocks, 1 + _TOTALS_WIDTH), lambda columns: columns[0], _TOTALS_WIDTH)
-        keys, counts = totals[0], totals[1:]
-        model.totals.write(key[0].as_py(), keys, counts)
-        spectra = [counts[:, keys == spectrum_key].sum(axis=1) for spectrum_key in spectrum_keys[1:]]
-        single_words = _spectrum(counts[_CONTINUES, ~np.isin(keys, spectrum_keys)])
+        totals = add_up_parts(from_blocks(blocks, 1 + _TOTALS_WIDTH), itemgetter(0), _TOTALS_WIDTH)
+        seeds, counts = totals[0], totals[1:]
+        model.totals.write(key[0].as_py(), scramble(seeds), counts)
+        spectra = [counts[:, seeds == seed].sum(axis=1) for seed in spectrum_seeds[1:]]
+        single_words = _spectrum(counts[_CONTINUES, ~np.isin(seeds, spectrum_seeds)])
         numbers = np.concatenate([single_words, *spectra]).astype(np.int64)
         yield pa.record_batch({"place": np.arange(len(numbers)), "ngrams": numbers})
 
@@ -198,20 +198,20 @@ def _longest_ngrams(model: KneserNeyModel, vocabulary: MappedArrays, texts: pa.A
 
 
 def _context_totals(model: KneserNeyModel, level: np.ndarray) -> np.ndarray:
-    """The key and this shard's part of the totals for the contexts of one order's n-grams.
+    """The seed and this shard's part of the totals for the contexts of one order's n-grams.
 
     Most contexts are followed by a single n-gram of count 1. Those are left out, unless other shards may hold more
     of them: the scorer knows a context without totals for such a one if it finds it among the n-grams.
     """
     counts, is_spread = level[-1], np.isin(level[-3], model.spread_words)
-    keys = _keys(level[:-2])
-    order = np.argsort(keys)
-    keys, counts = keys[order], counts[order]
-    starts = run_starts(keys)
+    seeds = _seeds(level[:-2])
+    order = np.argsort(seeds)
+    seeds, counts = seeds[order], counts[order]
+    starts = run_starts(seeds)
     sums = np.add.reduceat(counts, starts)
     is_kept = (sums > 1) | is_spread[order[starts]]
     kinds = (np.add.reduceat(kind, starts, dtype=np.uint64)[is_kept] for kind in (counts == 1, counts == 2, counts > 2))
-    return np.vstack([keys[starts[is_kept]], sums[is_kept], *kinds, np.zeros(is_kept.sum(), np.uint64)])
+    return np.vstack([seeds[starts[is_kept]], sums[is_kept], *kinds, np.zeros(is_kept.sum(), np.uint64)])
 
 
 class _Scorer:
@@ -271,6 +271,11 @@ def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Array]:
     return (batch["text"][part] for batch in batches for part in slices(batch["text"], _COUNTING_BYTES))
 
 
+def _word_counts(texts: pa.Array) -> np.ndarray:
+    words = split_words(texts)
+    return np.vstack([_token_hashes(words), np.append(np.bincount(words.codes), len(texts)).astype(np.uint64)])
+
+
 def _token_hashes(words: Words) -> np.ndarray:
     """The hashes of the distinct words and then of the end token, which is the one word that cannot be written."""
     return np.append(hash_texts(words.distinct), hash_texts(pa.array([""])))
@@ -299,10 +304,15 @@ def _padded_codes(words: Words, texts: int, order: int) -> np.ndarray:
 
 def _keys(ngrams: np.ndarray) -> np.ndarray:
     """The hashes of n-grams, given one line per word. They are built from the last word backwards."""
-    keys = scramble(ngrams[-1])
+    return scramble(_seeds(ngrams))
+
+
+def _seeds(ngrams: np.ndarray) -> np.ndarray:
+    """The hashes but for their last step. That of a single word is just its number, which shuffles far smaller."""
+    seeds = ngrams[-1]
     for words in ngrams[-2::-1]:
-        keys = scramble(keys + words)
-    return keys
+        seeds = scramble(seeds) + words
+    return seeds
 
 
 def _spectrum(counts: np.ndarray) -> np.ndarray:
