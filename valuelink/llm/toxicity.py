@@ -249,7 +249,8 @@ def _leaning(toxic: Column, clean: Column, all_toxic: int, all_clean: int) -> Co
     """A word's log-odds ratio if it leans toxic, otherwise null.
 
     The prior adds the same few occurrences of every word, shared by the classes in proportion to their sizes, so a
-    word without evidence leans neither way.
+    word without evidence leans neither way. In a large vocabulary some words pass the test by chance, so one that
+    only just passes keeps half of its ratio.
     """
     if not all_toxic or not all_clean:
         return F.lit(None).cast("double")
@@ -259,8 +260,8 @@ def _leaning(toxic: Column, clean: Column, all_toxic: int, all_clean: int) -> Co
         prior = PRIOR_OCCURRENCES * share
         log_odds.append(F.log((count + prior) / (total - count + prior)))
         statistic += F.when(count > 0, 2 * count * F.log(count / ((toxic + clean) * share))).otherwise(0.0)
-    ratio = log_odds[0] - log_odds[1]
-    return F.when((ratio >= MIN_LOG_ODDS) & (statistic >= MIN_LIKELIHOOD_RATIO), ratio)
+    ratio, trust = log_odds[0] - log_odds[1], statistic / (statistic + MIN_LIKELIHOOD_RATIO)
+    return F.when((ratio >= MIN_LOG_ODDS) & (trust >= 0.5), ratio * trust)
 
 
 def _trial_scores(examples: DataFrame, unseen_by_fold: list[dict[str, float]]) -> list[dict]:
@@ -281,10 +282,11 @@ def _trial_scores(examples: DataFrame, unseen_by_fold: list[dict[str, float]]) -
 
 def _fit_gumbel(clean: list[dict]) -> tuple[float, float]:
     """``log K`` and ``λ`` by peaks over a threshold, with one imagined segment in case clean texts have none."""
-    excess = [score - MIN_LOG_ODDS for trial in clean for score in trial["scores"]] + [1.0]
+    lowest = MIN_LOG_ODDS / 2
+    excess = [score - lowest for trial in clean for score in trial["scores"]] + [1.0]
     decay = len(excess) / sum(excess)
     words = sum(trial["n_words"] for trial in clean) + 1
-    return math.log(len(excess) / words) + decay * MIN_LOG_ODDS, decay
+    return math.log(len(excess) / words) + decay * lowest, decay
 
 
 def _fit_logistic(evidence: np.ndarray, is_toxic: np.ndarray, toxic_share: float) -> tuple[float, float]:
