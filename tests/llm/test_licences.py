@@ -85,7 +85,7 @@ def test_licence_texts_however_they_are_wrapped_and_commented(text, licence, wid
         ("Text is available under the Creative Commons Attribution-ShareAlike License 3.0; more", ["CC-BY-SA-3.0"]),
         ("Dual licensed under the MIT or GPLv2+ licenses.", ["GPL-2.0-or-later", "MIT"]),
         ("// SPDX-License-Identifier: (MIT OR Apache-2.0 WITH LLVM-exception)\nint x;", ["Apache-2.0", "MIT"]),
-        ("Author: Ann Lee\r\nLicense: AGPLv3\r\n© 2020 Ann Lee, all rights reserved", ["AGPL-3.0-only", "All-Rights-Reserved"]),
+        ("By Ann\r\nLicense: AGPLv3\r\n© 2020 Ann, all rights reserved", ["AGPL-3.0-only", "All-Rights-Reserved"]),
         ("This file is released into the public domain.", ["Public-Domain"]),
     ],
 )

@@ -75,7 +75,7 @@ def test_clashing_columns_and_an_empty_table():
 
 
 def test_symbols_lower_the_quality():
-    texts = frame([("Plain prose.",), (None,), ("",), ("a | b | 12",), ("123456789|abcdefghij" + "x" * 80,)], "t string")
+    texts = frame([("Plain prose.",), (None,), ("",), ("a | b | 12",), ("123456789|" + "x" * 90,)], "t string")
     assert_rows(texts.select(prose_quality(F.col("t"))), [(1.0,), (1.0,), (1.0,), (0.1,), (0.5,)])
 
 

@@ -92,7 +92,7 @@ def test_only_the_site_tree_reveals_a_template_without_names(spark):
 
 def test_entropies_of_a_small_site(spark):
     sources = [f"<h2>same</h2><h3>{number}</h3><h4>{number % 2}</h4>{'<p></p>' * (number % 2)}" for number in range(4)]
-    rows = [(0, f"HTTP://user@A.example:80/{number}", source) for number, source in enumerate(sources + sources[:1] * 9)]
+    rows = [(0, f"HTTP://user@A.example:80/{n}", source) for n, source in enumerate(sources + sources[:1] * 9)]
     nodes = build_style_trees(frame(rows, PAGES)).selectExpr("inline(nodes)").drop("node")
     assert_rows(nodes, [(0.5, 2, 1.0), (0.0, 1, 0.0), (0.0, 1, 1.0), (0.0, 1, 0.5)])
 

@@ -65,7 +65,7 @@ def test_likeness_of_equal_unrelated_repetitive_and_empty_texts():
 
 @pytest.mark.parametrize(
     "keys",
-    [[], [5], [None, None], [3, 3, 1, None, 3, -(2**63), 2**63 - 2], [2**60 + n for n in range(300)], range(-9, 999, 3)],
+    [[], [5], [None, None], [3, 3, 1, None, 3, -(2**63), 2**63 - 2], range(2**60, 2**60 + 300), range(-9, 999, 3)],
 )
 def test_every_row_gets_the_next_and_the_last_the_first(keys):
     rows = [(key, f"row {number:04}") for number, key in enumerate(keys)]

@@ -63,7 +63,8 @@ _SUBJECT = (
 SENTENCES = {
     "spdx_tag": r"spdx license identifier .+",
     "all_rights_reserved": r"(?:(?:copyright|\d{4}) (?:\S+ ){0,16}?)?all rights reserved",
-    "gnu_grant": _HOLDER + r"is free software you can redistribute it and or modify it under the terms of (?P<names>.+)",
+    "gnu_grant": _HOLDER + "is free software you can redistribute it and or modify it under the terms of "
+    "(?P<names>.+)",
     "gnu_document_grant": "permission is granted to copy distribute and or modify this document under the terms of "
     "(?P<names>.+)",
     "gnu_no_warranty": _HOLDER + "is distributed in the hope that it will be useful but without any warranty.*",
@@ -73,7 +74,8 @@ SENTENCES = {
     "apache_copy": "you may obtain a copy of the license at(?: url)?",
     "apache_as_is": "unless required by applicable law or agreed to in writing software distributed under the license "
     "is distributed on an as is basis.*",
-    "apache_details": "see the license for the specific language governing permissions and limitations under the license",
+    "apache_details": "see the license for the specific language governing permissions and limitations under the "
+    "license",
     "mozilla_grant": "this source code form is subject to the terms of (?P<names>.+)",
     "mozilla_copy": "if a copy of the mpl was not distributed with this file you can obtain one at(?: url)?",
     "mit_grant": "permission is hereby granted free of charge to any person obtaining a copy of this software and "

@@ -1,7 +1,9 @@
 """DuckDB SQL for those parts of the corpus queries that SQL can state."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 _WORDS = r"regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')"
-_LOWER_CASE_WORDS = _WORDS.replace("text", "translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')")
+_LOWER_CASE_WORDS = _WORDS.replace("text", f"translate(text, '{ascii_uppercase}', '{ascii_lowercase}')")
 
 # With the sources in the order in which they fill up, each gives the share per weight if all before it are full.
 # The true share is the largest of those.

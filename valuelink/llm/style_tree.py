@@ -126,8 +126,8 @@ def _node_keys(page: dom.Page) -> dict[dom.Element, int]:
 def _outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for pages in (batch[part] for batch in batches for part in slices(batch["html"])):
         hashes, nodes, features, weights = zip(*map(_outline, pages["html"].to_pylist()), strict=True)
-        lists = (pa.array(nodes), pa.array(features), pa.array(weights, pa.list_(pa.float32())))
-        yield pa.record_batch([pages["host"], np.array(hashes), *lists], "host text_hash nodes features weights".split())
+        lists = {"nodes": nodes, "features": features, "weights": pa.array(weights, pa.list_(pa.float32()))}
+        yield pa.record_batch({"host": pages["host"], "text_hash": hashes, **lists})
 
 
 def _outline(html: str) -> tuple:

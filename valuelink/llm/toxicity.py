@@ -27,6 +27,7 @@ from valuelink.llm.words import Words, hash_texts, scramble, split_words
 from valuelink.schemas import quoted
 from valuelink.session import checkpoint, checkpoint_and_measure, shuffle_partitions
 
+# These bound the training sample and the model, which keeps the commonest toxic words.
 MAX_EXAMPLES_PER_CLASS = 10_000
 MAX_LEXICON_WORDS = 200_000
 THRESHOLD = 0.7
