@@ -1,13 +1,14 @@
 """Properties of physical plans that decide whether a job survives a large input."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.league import table
-from tests.support import data_dir, executed_plan, session_options
-from valuelink.operators.lookup import as_lookup
+from tests.support import data_dir, executed_plan, rows_of, session_options
+from valuelink.operators.lookup import BROADCAST_SETTING, as_lookup
 from valuelink.plans.matching import index_names, match_contracts
 from valuelink.queries import feed, market, names, plays
 from valuelink.session import checkpoint
@@ -34,10 +35,14 @@ def test_each_task_limits_its_rows_per_position_before_the_shuffle(spark):
 
 
 @pytest.mark.parametrize("query", [names.resolve_names, names.unmatched_best_candidates, market.comparable_contracts])
-def test_searches_use_only_equi_joins_and_no_row_wise_python(spark, query):
-    plan = executed_plan(query(spark, data_dir("sf0.01")))
-    assert not any(operator in plan for operator in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"))
-    assert plan.count("ArrowEvalPython") <= 1
+def test_no_step_of_a_search_uses_a_nested_loop_or_row_wise_python(spark, query, monkeypatch):
+    frame = type(spark.range(0))
+    steps, save = [], frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda rows: steps.append(rows) or save(rows))
+    steps.append(query(spark, data_dir("sf0.01")))
+    for plan in (step._jdf.queryExecution().sparkPlan().toString() for step in steps):
+        assert not any(operator in plan for operator in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"))
+        assert plan.count("ArrowEvalPython") <= 1
 
 
 @pytest.mark.parametrize(("max_bytes", "is_broadcast"), [(1_000_000, True), (50_000, False)])
@@ -53,11 +58,11 @@ def test_a_name_on_a_third_of_all_contracts_is_split_among_tasks(spark):
     contracts = checkpoint(rows.select(name.alias("player_name"), F.uuid().alias("note")))
     index = index_names(table([("Ann Lee", 1.0)], "player_name string, plays double"))
     like_a_large_input = {
+        BROADCAST_SETTING: "-1",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.shuffle.partitions": "32",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
     with session_options(spark, like_a_large_input):
-        assert "SortMergeJoin(skew=true) [player_name" in executed_plan(match_contracts(contracts, index, 85))
+        per_task = Counter(rows_of(match_contracts(contracts, index, 85).select(F.spark_partition_id(), "plays")))
+    assert per_task.total() == 30_000 and max(per_task.values()) < 3_000

@@ -9,7 +9,7 @@ from tests.support import assert_rows
 from valuelink.jobs.extract import extract_contracts
 from valuelink.plans import star
 from valuelink.plans.efficiency import primary_role_epa
-from valuelink.plans.matching import backfill_player_id, index_names, match_contracts, nearest_for_misses
+from valuelink.plans.matching import backfill_player_id, index_names, match_contracts, name_lookup, nearest_for_misses
 from valuelink.plans.statistics import NoSeasonError, player_stats, season_totals
 from valuelink.plans.valuation import with_value
 from valuelink.schemas import PLAYS, WEEKLY_STATS, MissingColumnsError
@@ -93,7 +93,7 @@ def test_suffixes_punctuation_and_nicknames_match_but_strangers_do_not():
             (None, None, None, None),
         ],
     )
-    misses = nearest_for_misses(named(*signed), index_names(named(*played)).lookup, 85)
+    misses = nearest_for_misses(named(*signed), name_lookup(named(*played)), 85)
     assert_rows(misses.select("player_name", "best_score"), [(signed[3], 33)])
 
 
@@ -121,7 +121,7 @@ def test_the_threshold_is_inclusive_on_the_rounded_score(threshold, scores):
 
 def test_without_statistics_nothing_matches_and_nothing_is_nearest():
     assert_rows(matches(["Ann Lee"], []), [("Ann Lee", None, None, None)])
-    assert_rows(nearest_for_misses(named("Ann", "Ann"), index_names(named()).lookup, 85), [("Ann", None, None, 2)])
+    assert_rows(nearest_for_misses(named("Ann", "Ann"), name_lookup(named()), 85), [("Ann", None, None, 2)])
 
 
 def test_namesakes_are_blended_with_a_warning(caplog):

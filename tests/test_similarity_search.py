@@ -1,16 +1,20 @@
 """The signature join and the nearest-key search, against trying every pair."""
 
+import math
 import random
 import string
 from functools import cache
-from itertools import combinations, product
+from itertools import combinations, permutations, product
 
 import pytest
 
 from tests.league import table
-from tests.support import assert_rows, executed_plan, plain_ratio, rows_of
-from valuelink.operators.nearest_key import nearest_keys
-from valuelink.operators.similarity_join import JoinTuning, similar_keys, similar_keys_within
+from tests.support import assert_rows, data_dir, executed_plan, plain_ratio, rows_of, session_options
+from valuelink.operators.lookup import BROADCAST_SETTING
+from valuelink.operators.nearest_key import CandidateBlocks, nearest_keys
+from valuelink.operators.similarity_join import KEYS_PER_TILE, meetings, sign_keys, similar_keys, similar_keys_within
+from valuelink.operators.tiling import TILE
+from valuelink.queries.names import name_keys
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -42,23 +46,28 @@ def keys(values):
     return table([(value,) for value in values], "name_key string")
 
 
+def meetings_within(rows) -> int:
+    signed = sign_keys(rows, 85)
+    return meetings(signed, signed).where("left_key < right_key").count()
+
+
 @pytest.mark.parametrize(
-    ("threshold", "tuning"),
+    ("threshold", "keys_per_tile", "options"),
     [
-        *((threshold, JoinTuning()) for threshold in (1, 40, 70, 78, 85, 92, 100)),
-        (85, JoinTuning(wide_from=0)),
-        (80, JoinTuning(tile_from=0, keys_per_tile=4, census_share=0.5)),
+        *((threshold, KEYS_PER_TILE, {}) for threshold in (1, 40, 70, 78, 85, 92, 100)),
+        (80, 4, {}),
+        (85, 2, {BROADCAST_SETTING: "0"}),
     ],
 )
-def test_join_finds_exactly_the_pairs_that_reach_the_threshold(threshold, tuning):
+def test_join_finds_exactly_the_pairs_that_reach_the_threshold(spark, threshold, keys_per_tile, options):
     left, right = two_sides()
     scored = [(a, b, ratio(a, b), round(ratio(a, b))) for a, b in product(left, right)]
-    found = similar_keys(keys([*left, *left, None]), keys(right), threshold, tuning)
+    with session_options(spark, options):
+        found = similar_keys(keys([*left, *left, None]), keys(right), threshold, keys_per_tile)
     assert_rows(found, [pair for pair in scored if pair[3] >= threshold])
 
 
-@pytest.mark.parametrize("tuning", [JoinTuning(), JoinTuning(wide_from=0)])
-def test_join_keeps_pairs_whose_edits_are_as_many_and_as_spread_out_as_allowed(tuning):
+def test_join_keeps_pairs_whose_edits_are_as_many_and_as_spread_out_as_allowed():
     rng = random.Random(2)
     pairs = set()
     for length in [*range(3, 80)] * 12:
@@ -68,13 +77,34 @@ def test_join_keeps_pairs_whose_edits_are_as_many_and_as_spread_out_as_allowed(t
         for step, letter in enumerate(rng.sample(LETTERS, edits), start=1):
             sides[rng.random() < bias][step * length // (edits + 1) - 1] += letter
         pairs.add(("".join(sides[0]), "".join(sides[1])))
-    found = similar_keys(keys(a for a, _ in pairs), keys(b for _, b in pairs), 85, tuning)
+    found = similar_keys(keys(a for a, _ in pairs), keys(b for _, b in pairs), 85)
     assert pairs <= set(rows_of(found.select("left_key", "right_key")))
 
 
+def test_ten_times_the_names_meet_at_most_about_25_times_as_often(spark):
+    fewer, more = (name_keys(spark, data_dir(scale)).select("name_key").distinct() for scale in ("sf0.01", "sf0.1"))
+    count, work = more.count(), meetings_within(more)
+    assert work / meetings_within(fewer) <= 26 ** math.log10(count / fewer.count())
+    assert work <= 0.004 * math.comb(count, 2)
+
+
+@pytest.mark.parametrize("length", [35, 120])
+def test_unrelated_long_names_seldom_meet(length):
+    rng = random.Random(length)
+    names = ["".join(rng.choices("eeeaaarrnniillooosttmhdcuybkg", k=length)) for _ in range(300)]
+    assert meetings_within(keys(names)) <= 0.15 * math.comb(len(names), 2)
+
+
+def test_every_crowded_signature_is_cut_into_tiles():
+    signed = sign_keys(keys(f"drolathe{a}{b}" for a, b in product("bcfgijkmnp", repeat=2)), 85)
+    sizes = meetings(signed, signed, keys_per_tile=5).groupBy("signature", *TILE).count()
+    uncut = meetings(signed, signed).groupBy("signature").count()
+    assert 8 * sizes.groupBy().max("count").first()[0] <= uncut.groupBy().max("count").first()[0]
+
+
 def test_a_few_keys_against_many_are_joined_without_shuffling_the_many():
     many, few = two_sides()[0], two_sides()[1][::5]
-    found = similar_keys(keys(few), keys(many), 85, JoinTuning(keys_per_tile=20)).select("left_key", "right_key")
+    found = similar_keys(keys(few), keys(many), 85).select("left_key", "right_key")
     assert_rows(found, [(a, b) for b, a in product(many, few) if round(ratio(b, a)) >= 85])
     assert "BroadcastHashJoin [signature" in executed_plan(found)
 
@@ -106,6 +136,22 @@ def test_nearest_key_at_any_score_with_ties_to_the_smallest(keys_per_tile):
     assert_rows(nearest_keys(keys(left), keys(right), keys_per_tile), expected)
 
 
+def test_blocks_of_candidates_get_only_visitors_that_could_use_them(monkeypatch):
+    rng, alphabets = random.Random(3), ["abcdef", "ghijkl", "mnopqr", "stuvwx"]
+    right = [key for letters in alphabets for key in rng.sample(sorted(map("".join, permutations(letters))), 50)]
+    left = sorted({"".join(rng.sample(letters, 5)) for letters in alphabets for _ in range(10)})
+    visits, search = [], CandidateBlocks.search
+
+    def recording(blocks, rows):
+        visits.extend(key for (key,) in rows_of(rows.select("left_key")))
+        return search(blocks, rows)
+
+    monkeypatch.setattr(CandidateBlocks, "search", recording)
+    found = nearest_keys(keys([*left, "777"]), keys(right), keys_per_tile=50).select("left_key", "right_key")
+    assert_rows(found, [(a, min(right, key=lambda b, a=a: (-ratio(a, b), b))) for a in [*left, "777"]])
+    assert sorted(visits) == ["777"] * len(alphabets) + left
+
+
 def test_nearest_key_with_empty_keys_and_empty_sides():
     assert_rows(nearest_keys(keys(["", "x"]), keys(["", "a"])), [("", "", 100.0, 100), ("x", "", 0.0, 0)])
     assert_rows(nearest_keys(keys(["x"]), keys([])), [])

@@ -6,12 +6,16 @@ letters out of both leaves the same text: without ``a`` and ``o``, both ``jan dr
 
 The choices are the non-zero words of a binary linear code of dimension ``d + 1``. Avoiding ``d`` given letters sets
 ``d`` linear conditions, so one of those words always does (Pagh, "Locality-sensitive hashing without false
-negatives", 2016). Unrelated keys seldom share a signature, because the kept letters come from the whole name.
+negatives", 2016). Unrelated keys seldom share a signature, because it keeps half of the letters of the whole name.
+
+The code doubles with every further edit. Keys long enough to be more than eleven edits apart are therefore also signed
+by their *stretches*: seven or so letters in a row, of which a few may be passed over.
 """
 
 import math
 import sys
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -22,86 +26,72 @@ from valuelink.functions.similarity import ALPHABET, encode, letter_sketches
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-SIGNED_KEYS = (
-    "id bigint, name_key string, length bigint, letters bigint, pairs_low bigint, pairs_high bigint, "
-    "signatures array<bigint>"
-)
+SIGNED_KEYS = "name_key string, letters bigint, pairs_low bigint, pairs_high bigint, signatures array<bigint>"
 
 # The alphabet, roughly by frequency in names. Keeping a common letter tells more keys apart than keeping a rare one.
 _COMMON_FIRST = "earnilost mhdcuybkgjvwpfzxq0123456789"
 _RANKS = np.array([_COMMON_FIRST.index(letter) for letter in ALPHABET])
 _WORTH = 2.8 / (1 + (_RANKS / 18) ** 2)
 
-# A code doubles with every further edit. Keys long enough to be further apart are signed by their letter runs too.
 _MAX_CODED_EDITS = 11
+_MAX_STRETCH, _SKIPS_PER_STRETCH = 8, 2
 _HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
-_KEYS_PER_BATCH = 2_000
+_CHARACTERS_PER_BATCH = 20_000
 
 
 class SignatureScheme:
-    """The choices of letters for one threshold.
-
-    The alphabet is dealt into ``parts``, each with a code of its own. The dimensions of the codes add up to
-    ``d + 1``, so at least one part holds fewer edits than its dimension. More parts give fewer signatures, each of
-    fewer letters.
-    """
+    """The signatures for one threshold."""
 
-    def __init__(self, threshold: int, parts: int) -> None:
-        self._threshold = threshold
-        dimension = math.ceil((_MAX_CODED_EDITS + 1) / parts)
-        self._codes = [_nested_code(_RANKS % parts == part, dimension) for part in range(parts)]
+    def __init__(self, threshold: int) -> None:
+        # A ratio half a point below the threshold may still reach it, which allows ``spare`` edits per ``common``
+        # letters in common.
+        self._common = 2 * threshold - 1
+        self._spare = 400 - 2 * self._common
+        self._code = _nested_code(_MAX_CODED_EDITS + 1)
+        self._stretch = min(_MAX_STRETCH, *map(self._certain_stretch, range(_MAX_CODED_EDITS + 1, 1_000)))
 
     def sign(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Turn rows of ``id``, ``name_key`` and its word-sorted ``text`` into ``SIGNED_KEYS``, length by length."""
+        """Turn rows of ``name_key`` and its word-sorted ``text`` into ``SIGNED_KEYS``, length by length."""
         for batch in batches:
             lengths = pc.binary_length(batch["text"]).to_numpy()
-            for length in np.unique(lengths):
-                alike = np.flatnonzero(lengths == length)
-                for rows in np.array_split(alike, math.ceil(len(alike) / _KEYS_PER_BATCH)):
-                    yield self._sign_equally_long(batch.take(rows), int(length))
+            for length in np.unique(lengths).tolist():
+                alike, step = np.flatnonzero(lengths == length), _CHARACTERS_PER_BATCH // (length + 1) + 1
+                for start in range(0, len(alike), step):
+                    yield self._sign_equally_long(batch.take(alike[start : start + step]), length)
+
+    def _certain_stretch(self, edits: int) -> int:
+        """Cut the common letters of two keys into so many stretches that one must have few edits; their length."""
+        fewest_common = math.ceil(edits * self._common / self._spare)
+        return (fewest_common - 1) // (edits // (_SKIPS_PER_STRETCH + 1) + 1) + 1
 
     def _sign_equally_long(self, keys: pa.RecordBatch, length: int) -> pa.RecordBatch:
         codes = encode(keys["text"])[:, :length]
+        # The furthest partner has the whole key in common with it.
+        edits = length * self._spare // self._common
+        signatures = [_hash_kept_letters(codes, self._code[1 : 2 << min(edits, _MAX_CODED_EDITS)])]
+        if edits > _MAX_CODED_EDITS:
+            signatures += _hash_stretches(codes, self._stretch)
         pairs_low, pairs_high = _letter_pair_sketches(codes)
         return pa.record_batch(
             {
-                "id": keys["id"],
                 "name_key": keys["name_key"],
-                "length": np.full(len(keys), length),
                 "letters": letter_sketches(codes).view(np.int64),
                 "pairs_low": pairs_low,
                 "pairs_high": pairs_high,
-                "signatures": _distinct_per_row(self._signatures(codes).view(np.int64)),
+                "signatures": _distinct_per_row(np.hstack(signatures).view(np.int64)),
             }
         )
 
-    def _signatures(self, codes: np.ndarray) -> np.ndarray:
-        # A ratio half a point below the threshold may still reach it, which allows ``spare`` edits per ``common``
-        # letters in common. The furthest partner has the whole key in common with it.
-        common = 2 * self._threshold - 1
-        spare = 400 - 2 * common
-        edits, parts = codes.shape[1] * spare // common, len(self._codes)
-        dimensions = [(min(edits, _MAX_CODED_EDITS) + parts - part) // parts for part in range(parts)]
-        signatures = [
-            _hash_kept_letters(codes, code[1 : 2**dimension])
-            for code, dimension in zip(self._codes, dimensions, strict=True)
-        ]
-        if edits > _MAX_CODED_EDITS:
-            # Edits cut the common letters into one more run than there are edits, so some run is at least this long.
-            uncoded = _MAX_CODED_EDITS + 1
-            signatures.append(_hash_runs(codes, math.ceil(uncoded * common / (spare * (uncoded + 1)))))
-        return np.hstack(signatures)
-
 
-def _nested_code(usable: np.ndarray, dimension: int) -> np.ndarray:
-    """The words of a linear code over the ``usable`` letters, ordered so that the first ``2**k`` form a code too.
+def _nested_code(dimension: int) -> np.ndarray:
+    """The words of a linear code over the alphabet, ordered so that the first ``2**k`` form a code too.
 
     Any code finds all pairs. Of some random generators, the one is taken that leaves no word with little worth.
     """
     random = np.random.default_rng(0)
     words = np.zeros((1, len(ALPHABET)), bool)
     for _ in range(dimension):
-        trials = (random.random((256, len(ALPHABET))) < 0.5) & usable
+        trials = random.random((256, len(ALPHABET))) < 0.5
         worth = (trials * _WORTH) @ ~words.T + (~trials * _WORTH) @ words.T
         words = np.vstack([words, words ^ trials[np.exp(-worth).sum(axis=1).argmin()]])
     return words
@@ -118,9 +108,13 @@ def _hash_kept_letters(codes: np.ndarray, choices: np.ndarray) -> np.ndarray:
     return hashes
 
 
-def _hash_runs(codes: np.ndarray, length: int) -> np.ndarray:
-    runs = np.lib.stride_tricks.sliding_window_view(codes, length, axis=1)
-    return runs @ (_HASH_FACTOR ** np.arange(1, length + 1, dtype=np.uint64))
+def _hash_stretches(codes: np.ndarray, length: int) -> Iterator[np.ndarray]:
+    """For each way of picking ``length`` letters with a few skips between, the hash at every place in each key."""
+    factors = _HASH_FACTOR ** np.arange(1, length + 1, dtype=np.uint64)
+    for later in combinations(range(1, length + _SKIPS_PER_STRETCH), length - 1):
+        picks = [0, *later]
+        if picks[-1] < codes.shape[1]:
+            yield np.lib.stride_tricks.sliding_window_view(codes, picks[-1] + 1, axis=1)[:, :, picks] @ factors
 
 
 def _letter_pair_sketches(codes: np.ndarray) -> list[np.ndarray]:

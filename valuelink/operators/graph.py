@@ -6,12 +6,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from valuelink.operators.lookup import as_lookup
+from valuelink.operators.lookup import Lookup
 from valuelink.operators.ranking import Order
-from valuelink.session import store_and_count
-
-# The most pairs that the last step of a greedy matching goes through one by one: a few megabytes.
-SEQUENTIAL_PAIRS = 100_000
+from valuelink.session import shuffle_partitions, store_and_count
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -46,46 +43,44 @@ def connected_components(links: DataFrame) -> DataFrame:
         followed = merge.join(labels.toDF("label", "final"), "label", "left")
         labels = followed.select("node", F.coalesce("final", "label").alias("label"))
     labels, _ = store_and_count(labels)
-    names = as_lookup(labels.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size")))
-    return labels.join(names, "label").drop("label")
+    names = Lookup(labels.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size")))
+    return names.attach(labels, "label", "inner").drop("label")
 
 
-def greedy_matching(
-    pairs: DataFrame, left: str, right: str, order: Order, sequential_pairs: int = SEQUENTIAL_PAIRS
-) -> DataFrame:
+def greedy_matching(pairs: DataFrame, left: str, right: str, order: Order, ranges: int | None = None) -> DataFrame:
     """The pairs accepted by going through them in ``order`` and taking each whose two ends are both still free.
 
-    A pair that comes first at both of its ends is accepted whatever happens elsewhere. So each pass takes all of
-    those at once and drops the pairs that they block, which gives the sequential result (Preis, 1999). A chain
-    of rivals yields only one pair per pass, so once a pass leaves at most ``sequential_pairs`` open, those are
-    settled in order. ``order`` must leave no ties.
+    The order, which must leave no ties, is cut into ``ranges``, by default one per shuffle partition, and every
+    task goes through its own. It cannot accept a pair while one of its ends has an open pair in an earlier range,
+    so such pairs wait for the next pass. A pass accepts every pair that comes first at both ends (Preis, 1999) and
+    settles all of the first open range. Even a chain of rivals thus takes no more passes than there are ranges.
     """
-    open_pairs, remaining = store_and_count(pairs.withColumn("_rank", F.struct(*order)))
-    matching = open_pairs.limit(0)
-    while remaining:
-        ends = open_pairs.select(F.posexplode(F.array(left, right)).alias("side", "end"), F.struct("*").alias("pair"))
-        favourites = ends.groupBy("side", "end").agg(F.min_by("pair", "pair._rank").alias("pair"))
-        accepted, _ = store_and_count(favourites.groupBy("pair").count().where("count = 2").select("pair.*"))
-        matching = matching.unionByName(accepted)
-        open_pairs, remaining = store_and_count(
-            open_pairs.join(accepted, left, "left_anti").join(accepted, right, "left_anti")
-        )
-        if 0 < remaining <= sequential_pairs:
-            matching = matching.unionByName(_match_in_order(open_pairs, left, right))
-            break
-    return matching.drop("_rank")
+    ranges = ranges or shuffle_partitions(pairs.sparkSession)
+    ranked = pairs.withColumn("_rank", F.struct(*order)).repartitionByRange(ranges, "_rank")
+    open_pairs, remaining = store_and_count(ranked.withColumn("_range", F.spark_partition_id()))
 
-
-def _match_in_order(few_pairs: DataFrame, left: str, right: str) -> DataFrame:
     def accept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        taken_left, taken_right = set(), set()
+        taken, doubtful = set(), set()
         for batch in batches:
             is_accepted = []
-            for a, b in zip(batch[left].to_pylist(), batch[right].to_pylist(), strict=True):
-                is_accepted.append(a not in taken_left and b not in taken_right)
-                if is_accepted[-1]:
-                    taken_left.add(a)
-                    taken_right.add(b)
+            for a, b, waits in zip(*(batch[name].to_pylist() for name in (left, right, "_waits")), strict=True):
+                ends = {(left, a), (right, b)}
+                is_free = taken.isdisjoint(ends)
+                is_accepted.append(is_free and not waits and doubtful.isdisjoint(ends))
+                if is_free:
+                    (taken if is_accepted[-1] else doubtful).update(ends)
             yield batch.filter(is_accepted)
 
-    return few_pairs.coalesce(1).sortWithinPartitions("_rank").mapInArrow(accept, few_pairs.schema)
+    matching = open_pairs.select(*pairs.columns).limit(0)
+    while remaining:
+        marked = open_pairs
+        for end in (left, right):
+            marked = Lookup(open_pairs.groupBy(end).agg(F.min("_range").alias(f"_from_{end}"))).attach(marked, end)
+        marked = marked.withColumn("_waits", F.least(f"_from_{left}", f"_from_{right}") < F.col("_range"))
+        in_order = marked.repartitionById(ranges, "_range").sortWithinPartitions("_rank")
+        accepted, _ = store_and_count(in_order.mapInArrow(accept, marked.schema).select(*pairs.columns))
+        matching = matching.unionByName(accepted)
+        open_pairs, remaining = store_and_count(
+            open_pairs.join(accepted, left, "left_anti").join(accepted, right, "left_anti")
+        )
+    return matching

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType
 
@@ -16,22 +16,31 @@ _FIXED_WIDTH = (NumericType, BooleanType, DateType)
 _BYTES_PER_VALUE = 16
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that a table may measure if it is to be broadcast."""
+    return int(spark.conf.get(BROADCAST_SETTING, str(MAX_BROADCAST_BYTES)))
+
+
 class Lookup:
     """The side of a join in which keys are looked up, checkpointed and measured once.
 
-    It is broadcast up to ``spark.valuelink.maxBroadcastBytes``. The other side then needs no shuffle, so its hot
-    keys stay spread out.
+    Within the ``broadcast_limit`` it is broadcast. The other side then needs no shuffle, so its hot keys stay
+    spread out.
+
+    Attributes:
+        stored: The checkpoint.
+        rows: The same, marked for broadcast if it is small.
+        measured: The values of any further aggregates that were given by name.
     """
 
-    def __init__(self, rows: DataFrame, max_bytes: int | None = None) -> None:
-        if max_bytes is None:
-            max_bytes = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(MAX_BROADCAST_BYTES)))
+    def __init__(self, rows: DataFrame, max_bytes: int | None = None, **measures: Column) -> None:
         varying = (quoted(field.name) for field in rows.schema if not isinstance(field.dataType, _FIXED_WIDTH))
         text = F.concat_ws("", *(F.col(name).cast("string") for name in varying))
         row_bytes = F.octet_length(text) + _BYTES_PER_VALUE * len(rows.columns)
-        rows, size = checkpoint_and_measure(rows, bytes=F.sum(row_bytes))
-        self.is_small = (size["bytes"] or 0) <= max_bytes
-        self.rows = F.broadcast(rows) if self.is_small else rows
+        self.stored, self.measured = checkpoint_and_measure(rows, bytes=F.sum(row_bytes), **measures)
+        limit = broadcast_limit(rows.sparkSession) if max_bytes is None else max_bytes
+        self.is_small = (self.measured["bytes"] or 0) <= limit
+        self.rows = F.broadcast(self.stored) if self.is_small else self.stored
 
     def attach(self, many: DataFrame, key: str, how: str = "left") -> DataFrame:
         """Join ``many`` to this table on the column ``key``; ``how`` is an inner or any kind of left join.

@@ -1,12 +1,14 @@
 """The most similar name key, however dissimilar it is.
 
 Signatures cannot help here: at low scores nearly every pair shares one. The search is a branch and bound instead.
-A key first visits the candidates closest in length, which gives it a score to beat. It then visits only the
-lengths at which that score can be reached, and within them scores only the candidates whose letter counts allow
-it. Visits happen in tiles of bounded size, and a tile returns one row per key, never pairs.
-
-The letter counts of every candidate of a visited length are still looked at, so this is meant for the names that
-``similar_keys`` leaves over.
+Candidates of one length are sorted by their letters and cut into blocks, each of which knows how often every letter
+occurs in its keys at least and at most. That bounds the score of any key against the whole block. A key first visits
+its most promising block, which gives it a score to beat. It is then sent only to the blocks whose bound reaches that
+score, and there scores only the candidates whose own letter counts allow it. A block is copied once per tile of its
+real visitors, and a tile returns one row per key, never pairs.
+
+Keys that resemble nothing have low scores to beat and may visit most blocks of their length, so this is meant for the
+names that ``similar_keys`` leaves over.
 """
 
 import sys
@@ -19,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from valuelink.functions.similarity import (
+    ALPHABET,
     common_lengths,
     encode,
     letter_sketches,
@@ -28,9 +31,10 @@ from valuelink.functions.similarity import (
     to_score,
 )
 from valuelink.functions.text import sort_words
-from valuelink.operators.ranking import first_per_key
-from valuelink.operators.tiling import TILE, tile
-from valuelink.session import checkpoint, checkpoint_and_measure
+from valuelink.operators.lookup import Lookup
+from valuelink.operators.ranking import first_per_key, number_rows
+from valuelink.operators.tiling import TILE, crowded_keys, tile
+from valuelink.session import checkpoint
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -40,7 +44,8 @@ KEYS_PER_TILE = 8_192
 _BOUNDS_PER_STEP = 2**17
 _PAIRS_PER_STEP = 2**13
 
-_FINDS = pa.schema({"left_key": pa.string(), "right_key": pa.string(), "ratio": pa.float64()})
+_FOUND = "left_key string, right_key string, ratio double, block long"
+_FINDS = pa.schema({"left_key": pa.string(), "right_key": pa.string(), "ratio": pa.float64(), "block": pa.int64()})
 
 
 def nearest_keys(left: DataFrame, right: DataFrame, keys_per_tile: int = KEYS_PER_TILE) -> DataFrame:
@@ -48,35 +53,60 @@ def nearest_keys(left: DataFrame, right: DataFrame, keys_per_tile: int = KEYS_PE
 
     Returns the columns of ``similar_keys``, and no rows if ``right`` is empty.
     """
-    seekers, size = checkpoint_and_measure(_with_text(left, "left_key"), rows=F.count("*"))
-    candidates = checkpoint(_with_text(right, "right_key"))
-    # One row per length that occurs, so the longest key bounds what is broadcast and collected here.
-    tiles_per_length, occurring = checkpoint_and_measure(
-        candidates.groupBy("length").agg(
-            F.lit(size["rows"] // keys_per_tile + 1).alias("left_tiles"),
-            F.ceil(F.count("*") / keys_per_tile).alias("right_tiles"),
-        ),
-        lengths=F.collect_list("length"),
-    )
-
-    def search(visits: DataFrame) -> DataFrame:
-        tiled = tile(visits, candidates, "length", tiles_per_length)
-        visitors, hosts = (side.groupBy("length", *TILE) for side in tiled)
-        return visitors.cogroup(hosts).applyInArrow(_search_tile, "left_key string, right_key string, ratio double")
-
-    own, lengths = F.col("length"), F.lit(np.array(occurring["lengths"], np.int32))
-    by_gap = F.transform(lengths, lambda other: F.struct(F.abs(other - own), other.alias("length")))
-    home = F.when(F.array_contains(lengths, own), own).otherwise(F.array_min(by_gap)["length"])
-    at_home = checkpoint(best_per_left_key(search(seekers.withColumns({"length": home, "to_beat": F.lit(0.0)}))))
-
-    def is_promising(other: Column) -> Column:
-        at_best = F.try_divide(200.0 * F.least(own, other), own + other)
-        return (other != F.length("right_key")) & (at_best >= F.col("ratio"))
-
-    elsewhere = seekers.join(at_home, "left_key").select(
-        "left_key", "text", F.col("ratio").alias("to_beat"), F.explode(F.filter(lengths, is_promising)).alias("length")
-    )
-    return best_per_left_key(at_home.unionByName(search(elsewhere))).withColumn("score", to_score("ratio"))
+    seekers, blocks = checkpoint(_described(left, "left_key")), CandidateBlocks(right, keys_per_tile)
+    prospects = blocks.prospects(seekers.withColumn("to_beat", F.lit(0.0)))
+    homes = first_per_key(prospects, ["left_key"], [-F.col("bound"), -F.col("size"), "block"])
+    at_home = checkpoint(blocks.search(homes))
+    known = seekers.join(at_home.select("left_key", "ratio", "block").toDF("left_key", "to_beat", "home"), "left_key")
+    elsewhere = blocks.search(blocks.prospects(known).where(F.col("block") != F.col("home")))
+    return best_per_left_key(at_home.unionByName(elsewhere).drop("block")).withColumn("score", to_score("ratio"))
+
+
+class CandidateBlocks:
+    """The distinct values of ``name_key`` in blocks of one length and at most ``keys_per_tile`` keys."""
+
+    def __init__(self, keys: DataFrame, keys_per_tile: int = KEYS_PER_TILE) -> None:
+        self._keys_per_tile = keys_per_tile
+        letters = F.transform("counts", lambda count: count > 0)
+        numbered = number_rows(_described(keys, "right_key"), [letters, "right_key"], ["length"])
+        block = F.shiftleft(F.col("length").cast("long"), 32) + F.floor((F.col("place") - 1) / keys_per_tile)
+        self._candidates = checkpoint(numbered.select("right_key", "text", "length", "counts", block.alias("block")))
+        counts = [F.col("counts")[letter] for letter in range(len(ALPHABET))]
+        fewest, most = (F.array(*map(extreme, counts)) for extreme in (F.min, F.max))
+        by_block = self._candidates.groupBy(F.col("length").alias("block_length"), "block")
+        # The longest key bounds the number of lengths that are collected here.
+        self._bounds = Lookup(
+            by_block.agg(fewest.alias("fewest"), most.alias("most"), F.count("*").alias("size")),
+            lengths=F.collect_set("block_length"),
+        )
+
+    def prospects(self, seekers: DataFrame) -> DataFrame:
+        """One row per seeker and ``block`` whose ``bound`` on the ratio reaches the seeker's ``to_beat``."""
+        own, other = F.col("length"), F.col("block_length")
+
+        def ratio(common: Column, length: Column) -> Column:
+            return F.coalesce(F.try_divide(200.0 * common, own + length), F.lit(100.0))
+
+        def excess(more: str, fewer: str) -> Column:
+            return F.expr(" + ".join(f"greatest({more}[{n}] - {fewer}[{n}], 0)" for n in range(len(ALPHABET))))
+
+        lengths = F.lit(np.array(self._bounds.measured["lengths"], np.int32))
+        feasible = F.filter(lengths, lambda length: ratio(F.least(own, length), length) >= F.col("to_beat"))
+        common = F.least(own - excess("counts", "most"), other - excess("fewest", "counts"))
+        return (
+            self._bounds.attach(seekers.withColumn("block_length", F.explode(feasible)), "block_length", "inner")
+            .withColumn("bound", ratio(common, other))
+            .where(F.col("bound") >= F.col("to_beat"))
+            .drop("counts", "fewest", "most")
+        )
+
+    def search(self, visits: DataFrame) -> DataFrame:
+        """For each visit, the best key of its block, if that equals the score to beat."""
+        visits = checkpoint(visits.select("left_key", "text", "to_beat", "block"))
+        visited = Lookup(visits.select("block").distinct()).attach(self._candidates.drop("counts"), "block", "inner")
+        tiled = tile(visits, visited, "block", crowded_keys(visits, visited.limit(0), "block", self._keys_per_tile))
+        visitors, hosts = (side.toDF(*side.columns).groupBy("block", *TILE) for side in tiled)
+        return visitors.cogroup(hosts).applyInArrow(_search_tile, _FOUND)
 
 
 def best_per_left_key(pairs: DataFrame) -> DataFrame:
@@ -84,9 +114,11 @@ def best_per_left_key(pairs: DataFrame) -> DataFrame:
     return first_per_key(pairs, ["left_key"], [-F.col("ratio"), "right_key"])
 
 
-def _with_text(keys: DataFrame, name: str) -> DataFrame:
-    distinct = keys.select(F.col("name_key").alias(name)).dropna().distinct()
-    return distinct.select(name, sort_words(name).alias("text"), F.length(name).alias("length"))
+def _described(keys: DataFrame, name: str) -> DataFrame:
+    """The distinct keys in column ``name``, with their word-sorted ``text``, ``length`` and letter ``counts``."""
+    counts = ", ".join(f"octet_length({name}) - octet_length(replace({name}, '{letter}'))" for letter in ALPHABET)
+    facts = {"text": sort_words(name), "length": F.length(name), "counts": F.expr(f"array({counts})")}
+    return keys.select(F.col("name_key").alias(name)).dropna().distinct().withColumns(facts)
 
 
 def _search_tile(visitors: pa.Table, hosts: pa.Table) -> pa.Table:
@@ -102,8 +134,8 @@ def _search_tile(visitors: pa.Table, hosts: pa.Table) -> pa.Table:
         total = pc.binary_length(alike["text"]).to_numpy() + hosts["length"][0].as_py()
         needed = np.ceil(alike["to_beat"].to_numpy() * total / 200 - 1e-6)
         common, host = _best_hosts(encode(alike["text"]), total, needed, host_codes, host_sketches)
-        best = pa.table([alike["left_key"], hosts["right_key"].take(host), ratios_of(common, total)], schema=_FINDS)
-        finds.append(best.filter(common >= needed))
+        best = [alike["left_key"], hosts["right_key"].take(host), ratios_of(common, total), alike["block"]]
+        finds.append(pa.table(best, schema=_FINDS).filter(common >= needed))
     return pa.concat_tables(finds)
 
 

@@ -5,11 +5,11 @@
 3. Inside the join, sketches of letters and of adjacent letters rule out nearly all chance collisions.
 4. The pairs that remain are scored exactly.
 
-No step can lose a pair that reaches the threshold.
+The steps are the same at every size, and none can lose a pair that reaches the threshold.
 """
 
-import math
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,78 +17,81 @@ from pyspark.sql import functions as F
 from valuelink.functions.signatures import SIGNED_KEYS, SignatureScheme
 from valuelink.functions.similarity import key_ratio, to_score
 from valuelink.functions.text import sort_words
-from valuelink.operators.lookup import as_lookup
+from valuelink.operators.lookup import broadcast_limit
 from valuelink.operators.tiling import TILE, crowded_keys, tile
-from valuelink.session import checkpoint_and_measure
+from valuelink.session import checkpoint_and_measure, concurrently, shuffle_partitions
 
-# A key grows into tens or hundreds of rows, so signing is divided by the number of keys rather than by their bytes.
-_KEYS_PER_TASK = 20_000
-_MAX_TASKS = 20_000
+KEYS_PER_TILE = 4_096
+
+# Crowding is counted on so many keys in each tile's worth. That sizes the tiles to within a tenth or so.
+_CENSUS_KEYS_PER_TILE = 128
+_BYTES_PER_SIGNATURE = 56
 
 
 @dataclass(frozen=True)
-class JoinTuning:
-    """Trade-offs of the join. None of them changes the result.
-
-    Attributes:
-        wide_from: Keys on the smaller side from which signatures keep half of the letters instead of a quarter.
-            That makes about ten times as many signatures and an eighth as many chance collisions.
-        tile_from: Product of the two sides' sizes from which crowded signatures are looked for.
-        keys_per_tile: Keys of one side that one task compares under one signature.
-        census_share: Share of the keys from which the crowding of signatures is estimated.
-    """
+class SignedKeys:
+    """Distinct keys with their signatures for one ``threshold``, and their size in ``bytes`` at a row per signature."""
+
+    rows: DataFrame
+    threshold: int
+    bytes: int
 
-    wide_from: int = 400_000
-    tile_from: int = 2**28
-    keys_per_tile: int = 4_096
-    census_share: float = 1 / 32
+
+def sign_keys(keys: DataFrame, threshold: int) -> SignedKeys:
+    """Sign and checkpoint the distinct values of ``name_key``, so that any number of joins can use them."""
+    if not 1 <= threshold <= 100:
+        raise ValueError(f"threshold must be from 1 to 100, not {threshold}")
+    # A key grows into hundreds of rows, so its partitions must not be merged by their bytes.
+    spread = keys.select("name_key").dropna().distinct().repartition(shuffle_partitions(keys.sparkSession), "name_key")
+    signed = spread.withColumn("text", sort_words("name_key")).mapInArrow(SignatureScheme(threshold).sign, SIGNED_KEYS)
+    size = F.size("signatures").cast("long") * (_BYTES_PER_SIGNATURE + F.octet_length("name_key"))
+    rows, measured = checkpoint_and_measure(signed, bytes=F.sum(size))
+    return SignedKeys(rows, threshold, measured["bytes"] or 0)
 
 
-def similar_keys(left: DataFrame, right: DataFrame, threshold: int, tuning: JoinTuning | None = None) -> DataFrame:
+def similar_keys(left: DataFrame, right: DataFrame, threshold: int, keys_per_tile: int = KEYS_PER_TILE) -> DataFrame:
     """All distinct pairs of a ``name_key`` of ``left`` and one of ``right`` that score at least ``threshold``.
 
     Returns ``left_key``, ``right_key``, the unrounded ``ratio`` and the rounded ``score``. Pass the smaller side
     as ``left``.
     """
-    sides = left.select("name_key", F.lit(True).alias("is_left")).union(right.select("name_key", F.lit(False)))
-    return _join(sides, F.col("is_left"), ~F.col("is_left"), F.lit(True), threshold, tuning or JoinTuning())
+    sides = concurrently(left.sparkSession, *(partial(sign_keys, side, threshold) for side in (left, right)))
+    return _scored(meetings(*sides, keys_per_tile), threshold)
 
 
-def similar_keys_within(keys: DataFrame, threshold: int, tuning: JoinTuning | None = None) -> DataFrame:
-    """Like ``similar_keys`` within one table; each pair of different keys comes once, in either order."""
-    once = F.col("left_id") < F.col("right_id")
-    return _join(keys.select("name_key"), F.lit(True), F.lit(True), once, threshold, tuning or JoinTuning())
+def similar_to_signed(left: DataFrame, right: SignedKeys) -> DataFrame:
+    """Like ``similar_keys``, against keys that are signed already."""
+    return _scored(meetings(sign_keys(left, right.threshold), right), right.threshold)
 
 
-def _join(
-    sides: DataFrame, is_left: Column, is_right: Column, wanted: Column, threshold: int, tuning: JoinTuning
-) -> DataFrame:
-    if not 1 <= threshold <= 100:
-        raise ValueError(f"threshold must be from 1 to 100, not {threshold}")
-    distinct = sides.dropna().distinct().withColumn("id", F.monotonically_increasing_id())
-    keys, sizes = checkpoint_and_measure(distinct, left=F.count_if(is_left), right=F.count_if(is_right))
-    scheme = SignatureScheme(threshold, parts=1 if min(sizes.values()) >= tuning.wide_from else 2)
-
-    def signed_sides(share: float) -> list[DataFrame]:
-        chosen = keys if share == 1 else keys.sample(share, seed=0)
-        conditions = {"left": is_left, "right": is_right}
-        return [_signed(chosen.where(holds), sizes[side] * share, scheme, side) for side, holds in conditions.items()]
-
-    left, right = signed_sides(1)
-    on = ["signature"]
-    if sizes["left"] <= tuning.keys_per_tile < sizes["right"] / 4:
-        # A few names against many, as in a batch of a stream: the many need not be shuffled at all.
-        left = as_lookup(left)
-    elif sizes["left"] * sizes["right"] >= tuning.tile_from:
-        census = signed_sides(tuning.census_share)
-        crowded = crowded_keys(*census, "signature", tuning.keys_per_tile * tuning.census_share)
-        left, right = tile(left, right, "signature", crowded)
-        on += TILE
-
-    # The hint rules out an unmeasured broadcast: Spark's estimate does not know that a key becomes many rows.
+def similar_keys_within(keys: DataFrame, threshold: int) -> DataFrame:
+    """Like ``similar_keys`` within one table; each pair of different keys comes once."""
+    signed = sign_keys(keys, threshold)
+    return _scored(meetings(signed, signed).where(F.col("left_key") < F.col("right_key")), threshold)
+
+
+def meetings(left: SignedKeys, right: SignedKeys, keys_per_tile: int = KEYS_PER_TILE) -> DataFrame:
+    """One row for each signature that a left and a right key share. Their number is the work of the join."""
+    one_in = max(1, keys_per_tile // _CENSUS_KEYS_PER_TILE)
+    census = (_per_signature(side.rows.where(F.xxhash64("name_key") % one_in == 0), "any") for side in (left, right))
+    crowded = crowded_keys(*census, "signature", keys_per_tile / one_in)
+    few, many = tile(_per_signature(left.rows, "left"), _per_signature(right.rows, "right"), "signature", crowded)
+    # Spark's own estimate does not know that a key becomes many rows, so the measured size decides on a broadcast.
+    strategy = "broadcast" if left.bytes <= broadcast_limit(few.sparkSession) else "merge"
+    return few.hint(strategy).join(many, ["signature", *TILE])
+
+
+def _per_signature(signed: DataFrame, side: str) -> DataFrame:
+    return signed.select(
+        F.explode("signatures").alias("signature"),
+        F.col("name_key").alias(f"{side}_key"),
+        *(F.col(sketch).alias(f"{side}_{sketch}") for sketch in ("letters", "pairs_low", "pairs_high")),
+    )
+
+
+def _scored(met: DataFrame, threshold: int) -> DataFrame:
     return (
-        left.join(right.hint("merge"), on)
-        .where(wanted & _within_reach(threshold))
+        met.where(_within_reach(threshold))
         .select("left_key", "right_key")
         .distinct()
         .withColumn("ratio", key_ratio("left_key", "right_key"))
@@ -97,27 +100,13 @@ def _join(
     )
 
 
-def _signed(keys: DataFrame, count: float, scheme: SignatureScheme, side: str) -> DataFrame:
-    if count > _KEYS_PER_TASK:
-        keys = keys.repartition(min(math.ceil(count / _KEYS_PER_TASK), _MAX_TASKS), "id")
-    return (
-        keys.select("id", "name_key", sort_words("name_key").alias("text"))
-        .mapInArrow(scheme.sign, SIGNED_KEYS)
-        .select(
-            F.explode("signatures").alias("signature"),
-            F.col("name_key").alias(f"{side}_key"),
-            *(F.col(name).alias(f"{side}_{name}") for name in ("id", "length", "letters", "pairs_low", "pairs_high")),
-        )
-    )
-
-
 def _within_reach(threshold: int) -> Column:
     """Whether lengths and sketches leave it possible that a pair reaches the threshold; cheapest test first."""
 
     def differing_bits(sketch: str) -> Column:
         return F.bit_count(F.col(f"left_{sketch}").bitwiseXOR(F.col(f"right_{sketch}")))
 
-    left, right = F.col("left_length"), F.col("right_length")
+    left, right = (F.octet_length(key).cast("long") for key in ("left_key", "right_key"))
     edits = left + right - 2 * F.ceil((left + right) * (2 * threshold - 1) / 400)
     return (
         (differing_bits("letters") * 200 <= (left + right) * (201 - 2 * threshold))

@@ -8,38 +8,27 @@ row still meets every right row of its key, in exactly one tile.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from valuelink.session import checkpoint
+from valuelink.operators.lookup import Lookup
 
 TILE = ("left_tile", "right_tile")
 
-# Bounds the broadcast list of crowded keys to a few megabytes. Lighter keys beyond it are joined uncut.
-MAX_CROWDED_KEYS = 200_000
 
-
-def crowded_keys(left: DataFrame, right: DataFrame, key: str, rows_per_tile: float) -> DataFrame:
-    """The heaviest keys that do not fit one tile, with the number of tiles that each side needs."""
+def crowded_keys(left: DataFrame, right: DataFrame, key: str, rows_per_tile: float) -> Lookup:
+    """All keys that do not fit one tile, with the number of tiles that each side needs."""
     sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
-    tiles = F.col("left_tiles") * F.col("right_tiles")
-    return checkpoint(
-        sides.groupBy(key)
-        .agg(
-            F.ceil(F.count_if("is_left") / rows_per_tile).alias("left_tiles"),
-            F.ceil(F.count_if(~F.col("is_left")) / rows_per_tile).alias("right_tiles"),
-        )
-        .where(tiles > 1)
-        .orderBy(tiles.desc(), key)
-        .limit(MAX_CROWDED_KEYS)
-    )
+    counts = {"left_tiles": F.count_if("is_left"), "right_tiles": F.count_if(~F.col("is_left"))}
+    tiles = (F.greatest(F.ceil(rows / rows_per_tile), F.lit(1)).alias(name) for name, rows in counts.items())
+    return Lookup(sides.groupBy(key).agg(*tiles).where(F.col("left_tiles") * F.col("right_tiles") > 1))
 
 
-def tile(left: DataFrame, right: DataFrame, key: str, crowded: DataFrame) -> tuple[DataFrame, DataFrame]:
+def tile(left: DataFrame, right: DataFrame, key: str, crowded: Lookup) -> tuple[DataFrame, DataFrame]:
     """Add the ``TILE`` columns to both sides; join or cogroup them on ``key`` and those."""
 
     def spread(rows: DataFrame, own: str, other: str) -> DataFrame:
         own_tiles, other_tiles = (F.coalesce(f"{side}_tiles", F.lit(1)).cast("int") for side in (own, other))
-        return rows.join(F.broadcast(crowded), key, "left").select(
+        return crowded.attach(rows, key).select(
             *rows.columns,
-            F.pmod(F.hash(*rows.columns), own_tiles).alias(f"{own}_tile"),
+            F.when(own_tiles > 1, F.pmod(F.hash(*rows.columns), own_tiles)).otherwise(0).alias(f"{own}_tile"),
             F.explode(F.sequence(F.lit(0), other_tiles - 1)).alias(f"{other}_tile"),
         )
 

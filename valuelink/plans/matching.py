@@ -1,55 +1,91 @@
 """Linking contracts to statistics. The feed has no player ids, so only names connect the two."""
 
 import logging
-from dataclasses import dataclass
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from valuelink.functions.numbers import value_of
 from valuelink.functions.text import name_key
-from valuelink.operators.lookup import as_lookup
+from valuelink.operators.lookup import Lookup
 from valuelink.operators.nearest_key import best_per_left_key, nearest_keys
-from valuelink.operators.similarity_join import similar_keys
+from valuelink.operators.similarity_join import sign_keys, similar_to_signed
 from valuelink.plans.statistics import stats_order
-from valuelink.schemas import numeric_fields, require_columns
-from valuelink.session import checkpoint, checkpoint_and_measure, concurrently
+from valuelink.schemas import numeric_fields, quoted, require_columns
+from valuelink.session import checkpoint
 
 log = logging.getLogger(__name__)
 
-# Scores that match, but narrowly enough that a person should look.
+# Scores that are near enough to the usual threshold that a person should look, whatever threshold applies.
 BORDERLINE_SCORES = (85, 92)
 
 # Below this threshold so many pairs qualify that searching for the best one beats listing them all.
 _LOWEST_JOIN_THRESHOLD = 78
 
 
-@dataclass(frozen=True)
 class NameIndex:
-    """The statistics as matching needs them, checkpointed so that many batches of contracts can share them.
+    """The statistics as matching needs them, stored and signed once for any number of batches of contracts.
 
-    Attributes:
-        lookup: The result of ``name_lookup``.
-        figures: The result of ``one_row_per_name``.
+    ``entries`` has one row per ``name_key``, with its ``stats_name`` and any ``figures`` that go with that name.
     """
 
-    lookup: DataFrame
-    figures: DataFrame
+    def __init__(self, entries: Lookup, figures: list[str] | None = None) -> None:
+        self.entries = entries
+        self.figures = figures or []
+        self._signed = cache(partial(sign_keys, entries.stored))
+
+    def prepare(self, threshold: int) -> None:
+        """Sign the keys now, rather than when the first names are matched at this threshold."""
+        if threshold >= _LOWEST_JOIN_THRESHOLD:
+            self._signed(min(threshold, BORDERLINE_SCORES[0]))
+
+    def match(self, rows: DataFrame, threshold: int) -> DataFrame:
+        """Add to each row the match of its ``player_name``, and the matched name's figures; all null for a miss.
+
+        An equal key is an ``exact`` match. Otherwise the most similar key is a ``fuzzy`` match if it scores at
+        least ``threshold``. ``candidate`` holds the name and score of the best key from the lowest borderline
+        score on, even if that is no match.
+        """
+        keyed = rows.select(F.struct("*").alias("_row"), name_key("player_name").alias("name_key"))
+        inexact = keyed.select("name_key").distinct().join(self.entries.rows, "name_key", "left_anti")
+        if threshold >= _LOWEST_JOIN_THRESHOLD:
+            best = best_per_left_key(similar_to_signed(inexact, self._signed(min(threshold, BORDERLINE_SCORES[0]))))
+        else:
+            best = nearest_keys(inexact, self.entries.stored).where(F.col("score") >= threshold)
+        partners = Lookup(best.select(F.col("left_key").alias("name_key"), "right_key", F.col("score").alias("_score")))
+        sought = partners.attach(keyed, "name_key").withColumn("name_key", F.coalesce("right_key", "name_key"))
+
+        name, score = F.col("stats_name"), F.coalesce("_score", F.lit(100))
+        is_match = name.isNotNull() & (score >= threshold)
+        return self.entries.attach(sought.drop("right_key"), "name_key").select(
+            "_row.*",
+            F.when(is_match, name).alias("matched_name"),
+            F.when(is_match, score).alias("match_score"),
+            F.when(is_match, F.when(F.col("_score").isNull(), "exact").otherwise("fuzzy")).alias("match_method"),
+            F.when(name.isNotNull(), F.struct(name.alias("name"), score.alias("score"))).alias("candidate"),
+            *(F.when(is_match, F.col(quoted(figure))).alias(figure) for figure in self.figures),
+        )
 
 
 def index_names(stats: DataFrame) -> NameIndex:
-    """Prepare the statistics for matching, and warn if that blends the rows of a name."""
+    """Prepare the statistics for matching with all their columns, and warn if that blends the rows of a name."""
     require_columns(stats, ["player_name"], "the statistics table")
-    blended = one_row_per_name(stats, F.count("*").alias("stats_rows"))
-    shared = F.when(F.col("stats_rows") > 1, F.col("player_name"))
-    lookup, (figures, found) = concurrently(
-        stats.sparkSession,
-        lambda: checkpoint(name_lookup(stats)),
-        lambda: checkpoint_and_measure(blended, count=F.count(shared), example=F.min(shared)),
+    figures = [name for name in stats.columns if name != "player_name"]
+    blended = one_row_per_name(stats, F.count("*").alias("_rows"), F.max(F.struct(*stats_order(stats))).alias("_last"))
+    entry = F.struct(F.col("player_name").alias("stats_name"), *map(quoted, figures))
+    shared = F.when(F.col("_rows") > 1, F.col("player_name"))
+    entries = Lookup(
+        blended.where(F.col("player_name").isNotNull())
+        .groupBy(name_key("player_name").alias("name_key"))
+        .agg(F.max_by(entry, "_last").alias("entry"), F.count(shared).alias("_shared"), F.min(shared).alias("_example"))
+        .select("name_key", "entry.*", "_shared", "_example"),
+        count=F.sum("_shared"),
+        example=F.min("_example"),
     )
-    if found["count"]:
+    if (found := entries.measured)["count"]:
         log.warning("%(count)d names, such as %(example)r, stand on several statistics rows and are averaged", found)
-    return NameIndex(lookup, figures.drop("stats_rows"))
+    return NameIndex(entries, figures)
 
 
 def name_lookup(stats: DataFrame) -> DataFrame:
@@ -67,36 +103,21 @@ def name_lookup(stats: DataFrame) -> DataFrame:
 
 
 def resolve_names(named: DataFrame, lookup: DataFrame, threshold: int) -> DataFrame:
-    """For each distinct ``player_name``, its ``matched_name``, ``match_score`` and ``match_method``.
-
-    An equal key is an ``exact`` match. Otherwise the most similar key is a ``fuzzy`` match if it scores at least
-    ``threshold``. For a miss all three are null. ``lookup`` is read three times, so pass it checkpointed.
-    """
-    names = named.select("player_name").distinct().withColumn("name_key", name_key("player_name"))
-    names = checkpoint(names.join(lookup.withColumnRenamed("stats_name", "exact_name"), "name_key", "left"))
-
-    is_exact = F.col("exact_name").isNotNull()
-    if threshold >= _LOWEST_JOIN_THRESHOLD:
-        best = best_per_left_key(similar_keys(names.where(~is_exact), lookup, threshold))
-    else:
-        best = nearest_keys(names.where(~is_exact), lookup).where(F.col("score") >= threshold)
-    return names.join(_with_stats_name(best, lookup), "name_key", "left").select(
-        "player_name",
-        F.coalesce("exact_name", "stats_name").alias("matched_name"),
-        F.when(is_exact, 100).otherwise(F.col("score")).alias("match_score"),
-        F.when(is_exact, "exact").when(F.col("score").isNotNull(), "fuzzy").alias("match_method"),
-    )
+    """For each distinct ``player_name``, its ``matched_name``, ``match_score`` and ``match_method`` in a lookup."""
+    names = checkpoint(named.select("player_name").distinct())
+    return NameIndex(Lookup(lookup)).match(names, threshold).drop("candidate")
 
 
 def nearest_for_misses(signings: DataFrame, lookup: DataFrame, threshold: int) -> DataFrame:
     """For each name that stays unmatched, the nearest statistics name, its score, and the name's signings."""
+    entries = Lookup(lookup)
     names = checkpoint(signings.groupBy("player_name").agg(F.count("*").alias("signing_count")))
-    unmatched = resolve_names(names, lookup, threshold).where(F.col("match_method").isNull())
-    misses = names.join(unmatched, "player_name", "left_semi")
-    misses = checkpoint(misses.withColumn("name_key", name_key("player_name")))
-    return misses.join(_with_stats_name(nearest_keys(misses, lookup), lookup), "name_key", "left").select(
-        "player_name", F.col("stats_name").alias("best_candidate"), F.col("score").alias("best_score"), "signing_count"
-    )
+    misses = NameIndex(entries).match(names, threshold).where(F.col("match_method").isNull())
+    misses = checkpoint(misses.select(*names.columns, name_key("player_name").alias("name_key")))
+    nearest = nearest_keys(misses, entries.stored).join(entries.rows, F.col("right_key") == F.col("name_key"))
+    best = nearest.select("left_key", "stats_name", "score").toDF("name_key", "best_candidate", "best_score")
+    found = Lookup(best).attach(misses, "name_key")
+    return found.select("player_name", "best_candidate", "best_score", "signing_count")
 
 
 def shared_names(stats: DataFrame) -> DataFrame:
@@ -131,19 +152,13 @@ def one_row_per_name(stats: DataFrame, *further: Column) -> DataFrame:
 def match_contracts(contracts: DataFrame, index: NameIndex, threshold: int) -> DataFrame:
     """Every contract exactly once, with its match and the matched name's statistics, null for a miss.
 
-    A column that both sides have ends in ``_x`` for the contract and in ``_y`` for the statistics.
+    A column that both sides have ends in ``_x`` for the contract and in ``_y`` for the statistics. ``contracts`` is
+    read twice, so pass it checkpointed.
     """
     require_columns(contracts, ["player_name"], "the contracts table")
-    shared = (set(contracts.columns) & set(index.figures.columns)) - {"player_name"}
-    renamed = {name: f"{name}_y" for name in shared} | {"player_name": "stats_name"}
-    # A miss looks up its own name, which the statistics cannot have. Under null, all misses would meet in one task.
-    per_name = (
-        resolve_names(contracts, index.lookup, threshold)
-        .withColumn("stats_name", F.coalesce("matched_name", "player_name"))
-        .join(index.figures.withColumnsRenamed(renamed), "stats_name", "left")
-        .drop("stats_name")
-    )
-    return contracts.withColumnsRenamed({name: f"{name}_x" for name in shared}).join(per_name, "player_name", "left")
+    shared = set(contracts.columns) & set(index.figures)
+    matched = index.match(contracts.withColumnsRenamed({name: f"{name}_x" for name in shared}), threshold)
+    return matched.withColumnsRenamed({name: f"{name}_y" for name in shared})
 
 
 def match_counts() -> dict[str, Column]:
@@ -158,23 +173,16 @@ def match_counts() -> dict[str, Column]:
 
 
 def borderline(matched: DataFrame, scores: tuple[int, int] = BORDERLINE_SCORES) -> DataFrame:
-    """The contracts whose match a person should confirm."""
-    return matched.where(F.col("match_score").between(*scores)).select(
-        "player_name", "matched_name", "match_score", "match_method", "new_team", "aav_m"
+    """The contracts whose best candidate a person should confirm. One below the threshold has no ``match_method``."""
+    name, score = F.col("candidate.name"), F.col("candidate.score")
+    return matched.where(score.between(*scores)).select(
+        "player_name", name.alias("matched_name"), score.alias("match_score"), "match_method", "new_team", "aav_m"
     )
 
 
 def backfill_player_id(contracts: DataFrame, stats: DataFrame) -> DataFrame:
     """Give contracts without a ``player_id`` the smallest id that bears their literal name."""
-    ids = stats.groupBy("player_name").agg(F.min("player_id").alias("id_by_name"))
+    ids = Lookup(stats.groupBy("player_name").agg(F.min("player_id").alias("id_by_name")))
     known = F.col("player_id") if "player_id" in contracts.columns else F.lit(None)
-    return (
-        contracts.join(as_lookup(ids), "player_name", "left")
-        .withColumn("player_id", F.coalesce(known, "id_by_name"))
-        .drop("id_by_name")
-    )
-
-
-def _with_stats_name(best: DataFrame, lookup: DataFrame) -> DataFrame:
-    partners = lookup.select(F.col("name_key").alias("right_key"), "stats_name")
-    return best.join(partners, "right_key").select(F.col("left_key").alias("name_key"), "stats_name", "score")
+    found = ids.attach(contracts, "player_name")
+    return found.withColumn("player_id", F.coalesce(known, "id_by_name")).drop("id_by_name")
