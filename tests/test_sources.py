@@ -6,19 +6,21 @@ from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tests.league import move, page, table
 from tests.support import assert_rows
+from valuelink.queries.feed import feed_day_coverage
 from valuelink.schemas import FEED_PAGES, MissingColumnsError
 from valuelink.session import shared_folder
 from valuelink.sources.feed import flatten_pages, parse_pages, read_feed, unreadable_pages
 from valuelink.sources.parquet import read_parquet
 from valuelink.sources.quarantine import Quarantine
-from valuelink.sources.sheet import TERMS, read_sheet
-from valuelink.sources.tables import AppendTable, SnapshotTable
+from valuelink.sources.sheet import TERMS, SheetError, read_sheet
+from valuelink.sources.tables import AppendTable, KeyedTable, SnapshotTable
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -29,6 +31,10 @@ DAMAGED_BODIES = [
     GOOD_BODY[:-1],
     GOOD_BODY + " trailing",
     GOOD_BODY + GOOD_BODY,
+    GOOD_BODY + '], "x": [1',
+    GOOD_BODY + '], "closed": true}<html>',
+    GOOD_BODY + ', {"seal": "guessed"}]}',
+    '{}], "bodies": [{}, ' + GOOD_BODY,
     f"{GOOD_BODY}, {GOOD_BODY}",
     f"[{GOOD_BODY}]",
     GOOD_BODY.replace('"', "'"),
@@ -60,10 +66,18 @@ def test_a_page_that_is_not_one_object_of_the_declared_shape_adds_nothing():
     assert flatten_pages(pages).isEmpty()
 
 
+def test_every_damaged_page_is_quarantined_and_counted(spark, make_inputs, tmp_path):
+    inputs = make_inputs(transaction_feed=[page(number, 1, body=body) for number, body in enumerate(DAMAGED_BODIES)])
+    quarantine = Quarantine(spark, str(tmp_path / "quarantine"))
+    assert quarantine.screen_pages(inputs.pages()).isEmpty()
+    assert_rows(quarantine.pages.read().select("body"), [(body,) for body in DAMAGED_BODIES])
+    assert_rows(feed_day_coverage(spark, inputs.folder).agg(F.sum("unreadable_pages")), [(len(DAMAGED_BODIES),)])
+
+
 def test_absent_and_null_parts_are_readable_and_keep_their_places():
     player = r'{"name": "A\"b", "Name": 3, "transactions": [null, {"to_team": {"alias": "Z"}}]}'
     sparse = '{"players": [null, {}, ' + player + "]}"
-    pages = parsed([None, "{}", '{"players": null}', ' {"Players": [1]}\n', sparse])
+    pages = parsed([None, "{}", '{"players": null}', ' {"Players": [1], "seal": {}}\n', sparse])
     assert unreadable_pages(pages).isEmpty()
     day = date(2026, 3, 1)
     assert_rows(flatten_pages(pages), [(4, 2, 0, day, 'A"b', "", "", "", ""), (4, 2, 1, day, 'A"b', "", "", "", "Z")])
@@ -115,6 +129,21 @@ def test_sheet_files_may_differ_in_column_order_and_are_numbered_in_order(spark,
     assert_rows(sheet.select("line_no", "player_name", *TERMS), expected)
 
 
+def test_words_for_missing_terms_are_null_but_names_stay(spark, tmp_path):
+    words = ["N/A", "n/a", "NA", "null", "NULL", "None", "#N/A", " nan "]
+    path = write_csv(tmp_path / "sheet.csv", [(*TERMS, "player_name"), *([word] * 4 for word in words)])
+    assert_rows(read_sheet(spark, path).select("player_name", *TERMS), [(word, None, None, None) for word in words])
+
+
+@pytest.mark.parametrize("cell", ["tbd", "12d", "1,5", "$4"])
+def test_any_other_word_in_a_term_names_its_file_and_line(spark, tmp_path, cell):
+    write_csv(tmp_path / "sheet" / "a.csv", [("player_name", *TERMS), ("Z", 1, 2, 3)])
+    write_csv(tmp_path / "sheet" / "b.csv", [("player_name", *TERMS), ("Y", 1, "2e1", ".5"), ("X", 1, 2, cell)])
+    with pytest.raises(SheetError) as failure:
+        read_sheet(spark, str(tmp_path / "sheet"))
+    assert f"b.csv, line 3: aav_m is {cell!r}" in str(failure.value)
+
+
 def test_sheet_names_its_missing_columns(spark, tmp_path):
     with pytest.raises(MissingColumnsError, match="contract_years, aav_m"):
         read_sheet(spark, write_csv(tmp_path / "sheet.csv", [("player_name", "total_value_m"), ("A", 1)]))
@@ -153,6 +182,35 @@ def test_failed_and_uncommitted_writes_stay_invisible(spark, tmp_path, partition
     assert {"1", "3"} <= {folder.rpartition("=")[2] for folder in opened().unused_folders()} <= {"1", "2", "3"}
 
 
+@pytest.mark.parametrize("partition_by", [None, "part"])
+def test_a_plain_reader_fails_rather_than_mix_versions(spark, tmp_path, partition_by):
+    stored, rows = SnapshotTable(spark, str(tmp_path), partition_by=partition_by), table([(1, 1)], "id int, part int")
+    for write in (stored.replace, stored.replace, stored.stage):
+        write(rows)
+    for reader in (spark.read, spark.read.schema(rows.schema), spark.read.option("recursiveFileLookup", True)):
+        with pytest.raises((PySparkException, Py4JJavaError), match="READ_WITH"):
+            reader.parquet(str(tmp_path)).count()
+    assert_rows(stored.read(), [(1, 1)])
+
+
+def test_deltas_write_only_their_own_rows_until_they_are_folded_in(spark, tmp_path):
+    def opened():
+        return KeyedTable(spark, str(tmp_path), ["id"])
+
+    def rows(*values):
+        return table(values, "id int, x string")
+
+    opened().replace(rows((1, "a"), (2, "b"), (3, "c")))
+    opened().upsert(rows((2, None), (4, "d")), max_deltas=2)
+    opened().stage(rows((1, "never committed")))
+    opened().upsert(rows((4, "e")), max_deltas=2)
+    assert_rows(opened().read(), [(1, "a"), (2, None), (3, "c"), (4, "e")])
+    opened().upsert(rows((5, "f")), max_deltas=2)
+    assert_rows(opened().read(), [(1, "a"), (2, None), (3, "c"), (4, "e"), (5, "f")])
+    written = [spark.read.parquet(f"{tmp_path}/_data/version={version}").count() for version in range(1, 6)]
+    assert written == [3, 2, 1, 1, 5] and len(opened().unused_folders()) == 4
+
+
 def test_every_write_gets_the_next_version(spark, tmp_path):
     versions = [SnapshotTable(spark, str(tmp_path)).stage(spark.range(1)) for _ in range(10)]
     assert versions == list(range(1, 11))
@@ -164,7 +222,7 @@ def test_replacing_partitions_leaves_the_others(spark, tmp_path):
     stored.replace(table([(1, "a"), (2, "b"), (3, "c")], "part int, x string"))
     stored.replace(table([(2, "new")], "part int, x string"), partitions=[2, 3])
     assert_rows(stored.read(), [(1, "a"), (2, "new")])
-    assert (tmp_path / "part=2").is_dir()
+    assert (tmp_path / "_data" / "part=2").is_dir()
 
 
 def test_appending_skips_stored_keys(spark, tmp_path):
@@ -176,8 +234,9 @@ def test_appending_skips_stored_keys(spark, tmp_path):
     assert_rows(stored.read(), [("a", 1, 1), ("b", 2, 2)])
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    cluster = Mock(**{"sparkContext.master": "yarn", "sparkContext.getCheckpointDir.return_value": None})
+@pytest.mark.parametrize("current", [None, "file:/tmp/local/app"])
+def test_a_cluster_must_name_its_shared_folder(current):
+    cluster = Mock(**{"sparkContext.master": "yarn", "sparkContext.getCheckpointDir.return_value": current})
     cluster.conf.get.return_value = ""
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)

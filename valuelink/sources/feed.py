@@ -1,5 +1,6 @@
 """The transaction feed: one JSON object per fetched page, as a table of bodies or as files in day folders."""
 
+import uuid
 from datetime import date
 from functools import reduce
 from operator import or_
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
 
 from valuelink.functions.dates import in_month
-from valuelink.schemas import BOOLEAN, FEED_PAGES, STRING, columns
+from valuelink.schemas import FEED_PAGES, STRING, columns
 from valuelink.sources.folders import Folder
 from valuelink.sources.parquet import empty_table, read_parquet
 
@@ -72,13 +73,16 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     ``unreadable_body`` and contributes no players, not even those before the damage.
     """
     # Spark stops reading after the first JSON value. Inside an envelope, trailing text becomes a syntax error too.
-    schema = columns(bodies=ArrayType(page_schema()), closed=BOOLEAN, damage=STRING)
-    envelope = F.concat(F.lit('{"bodies": ['), F.col("body"), F.lit('], "closed": true}'))
-    content = F.get("envelope.bodies", 0)
+    # The body stands between two seals that it cannot know, so it can neither close the envelope nor open another.
+    seal = uuid.uuid4().hex
+    schema = columns(bodies=ArrayType(page_schema().add("seal", STRING)), damage=STRING)
+    sealed = f'{{"seal": "{seal}"}}'
+    envelope = F.concat(F.lit(f'{{"bodies": [{sealed}, '), F.col("body"), F.lit(f", {sealed}]}}"))
+    opening, content, closing = (F.get("envelope.bodies", place) for place in range(3))
     readable = (
         F.col("envelope.damage").isNull()
-        & F.col("envelope.closed")
-        & (F.size("envelope.bodies") == 1)
+        & (opening["seal"] == seal)
+        & (closing["seal"] == seal)
         & content.isNotNull()
         & ~_has_leaf_of_wrong_type(F.col("body"))
     )
@@ -103,14 +107,24 @@ def unreadable_pages(parsed: DataFrame) -> DataFrame:
 
 def flatten_pages(parsed: DataFrame) -> DataFrame:
     """One row per transaction, with its place in the page. Absent and null text becomes ``''``."""
-    players = parsed.select("doc_id", "feed_date", F.posexplode_outer("players").alias("player_pos", "player"))
+    return only_transactions(transactions_and_damage(parsed))
+
+
+def only_transactions(rows: DataFrame) -> DataFrame:
+    """The transactions among the rows of ``transactions_and_damage``."""
+    return rows.where(F.col("txn_pos").isNotNull()).drop("unreadable_body")
+
+
+def transactions_and_damage(parsed: DataFrame) -> DataFrame:
+    """Like ``flatten_pages``, but a page or player without transactions keeps a row, with any ``unreadable_body``."""
+    page = ("doc_id", "feed_date", "unreadable_body")
+    players = parsed.select(*page, F.posexplode_outer("players").alias("player_pos", "player"))
     transactions = players.select(
-        "doc_id",
+        *page,
         "player_pos",
-        "feed_date",
         _text("player.name").alias("player_name"),
         _text("player.position").alias("position"),
-        F.posexplode("player.transactions").alias("txn_pos", "transaction"),
+        F.posexplode_outer("player.transactions").alias("txn_pos", "transaction"),
     )
     return transactions.select(
         "doc_id",
@@ -122,6 +136,7 @@ def flatten_pages(parsed: DataFrame) -> DataFrame:
         _text("transaction.transaction_code").alias("transaction_code"),
         _text("transaction.from_team.alias").alias("old_team"),
         _text("transaction.to_team.alias").alias("new_team"),
+        "unreadable_body",
     )
 
 

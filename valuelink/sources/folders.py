@@ -1,5 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any file system that Spark can reach."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -29,6 +31,11 @@ class Folder:
         """Create a folder unless it exists."""
         self._files.mkdirs(self._path_class(self._root, child))
 
+    def make_note(self, child: str, text: str) -> None:
+        """Create a small text file, failing if it exists."""
+        with closing(self._files.create(self._path_class(self._root, child), False)) as file:
+            file.write(text.encode())
+
     def make_marker(self, child: str) -> None:
         """Create an empty file, failing if it exists."""
         self._files.create(self._path_class(self._root, child), False).close()

@@ -1,13 +1,14 @@
 """Where input that a job cannot use is set aside, so that it neither stops the job nor vanishes."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from valuelink.schemas import BIGINT, DATE, STRING, columns
 from valuelink.session import checkpoint_and_measure
-from valuelink.sources.feed import parse_pages, unreadable_pages
+from valuelink.sources.feed import only_transactions, parse_pages, transactions_and_damage, unreadable_pages
 from valuelink.sources.tables import AppendTable
 
 log = logging.getLogger(__name__)
@@ -23,17 +24,18 @@ class Quarantine:
         self.pages = AppendTable(spark, f"{path}/unreadable_pages", UNREADABLE_PAGES)
         self.rows = AppendTable(spark, f"{path}/rejected_rows", REJECTED_ROWS)
 
-    def screen_pages(self, pages: DataFrame) -> DataFrame:
-        """Parse the pages once, set the unreadable ones aside, and return all of them parsed."""
-        bad_day = F.when(F.col("unreadable_body").isNotNull(), F.col("feed_date"))
-        parsed, bad = checkpoint_and_measure(
-            parse_pages(pages), count=F.count(bad_day), first=F.min(bad_day), last=F.max(bad_day)
-        )
+    def screen_pages(self, pages: DataFrame, codes: Sequence[str] | None = None) -> DataFrame:
+        """Parse the pages once, set the unreadable ones aside, and return all transactions or those with ``codes``."""
+        is_bad = F.col("unreadable_body").isNotNull()
+        is_wanted = F.col("transaction_code").isin(*codes) if codes else F.col("txn_pos").isNotNull()
+        rows = transactions_and_damage(parse_pages(pages)).where(is_wanted | is_bad)
+        bad_day = F.when(is_bad, F.col("feed_date"))
+        rows, bad = checkpoint_and_measure(rows, count=F.count(bad_day), first=F.min(bad_day), last=F.max(bad_day))
         if bad["count"]:
             same_days = self.pages.read().where(F.col("feed_date").between(bad["first"], bad["last"]))
-            self.pages.append_new(unreadable_pages(parsed), ["feed_date", "doc_id"], same_days)
+            self.pages.append_new(unreadable_pages(rows), ["feed_date", "doc_id"], same_days)
             log.warning("%d unreadable feed pages are in %s", bad["count"], self.pages.path)
-        return parsed
+        return only_transactions(rows)
 
     def reject(self, rejections: DataFrame) -> None:
         """Store rejected rows with their reasons."""

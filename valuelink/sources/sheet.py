@@ -6,7 +6,7 @@ import re
 from functools import partial, reduce
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -14,6 +14,7 @@ from valuelink.functions.numbers import nan_to_null
 from valuelink.functions.text import fold_name, strip_to_null
 from valuelink.operators.ranking import number_rows
 from valuelink.schemas import FINANCIALS, STRING, require_columns
+from valuelink.session import checkpoint_and_measure
 from valuelink.sources.folders import Folder
 from valuelink.sources.parquet import empty_table, read_parquet
 
@@ -22,10 +23,20 @@ log = logging.getLogger(__name__)
 TERMS = ("contract_years", "total_value_m", "aav_m")
 REQUIRED_COLUMNS = ("player_name", *TERMS)
 
+# What people and spreadsheets write for a missing term, in any case.
+MISSING_WORDS = ("n/a", "na", "#n/a", "#na", "<na>", "null", "none", "nan", "-nan")
+
+# Java's own parser would also read "12d" and "0x1p3".
+_NUMBER = r"(?i)\A[+-]?(?:(?:\d+\.?\d*|\.\d+)(?:e[+-]?\d+)?|inf|infinity)\z"
+
 # Quoting as spreadsheets write it: quotes are doubled, and a quoted cell may span lines.
 _CSV_OPTIONS = {"header": True, "multiLine": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "encoding": "UTF-8"}
 
 
+class SheetError(ValueError):
+    """A term in the sheet is neither a number nor missing."""
+
+
 def read_sheet(spark: SparkSession, path: str | None) -> DataFrame:
     """The sheet's lines with their ``join_key``; no lines if there is no sheet, which is optional.
 
@@ -75,14 +86,30 @@ def _read_cells(spark: SparkSession, header: str, files: list[str]) -> DataFrame
 def _typed_lines(parts: list[DataFrame]) -> DataFrame:
     """Join the parts up and cast their cells. Unless all bring a ``line_no``, lines are numbered in file order."""
     cells = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    cells, found = checkpoint_and_measure(cells, fault=F.min(F.coalesce(*map(_fault, TERMS))))
+    if found["fault"]:
+        file, place, name, cell = found["fault"]
+        before = cells.where((F.col("file") == file) & (F.col("rising.place") < place)).count()
+        raise SheetError(f"{unquote(file)}, line {before + 2}: {name} is {cell!r}, neither a number nor missing")
     if not all("line_no" in part.columns for part in parts):
         cells = number_rows(cells, ["file", "rising"], name="line_no")
     # Years pass through double because spreadsheets export whole numbers as "3.0".
-    terms = {name: nan_to_null(strip_to_null(name).cast("double")).cast(FINANCIALS[name].dataType) for name in TERMS}
+    terms = {name: _term(name).cast("double").cast(FINANCIALS[name].dataType) for name in TERMS}
     return cells.withColumns({"line_no": F.col("line_no").cast("bigint"), **terms})
 
 
+def _term(name: str) -> Column:
+    """A term's cell, trimmed; null if it is blank or says that the term is missing."""
+    cell = strip_to_null(name)
+    return F.when(~F.lower(cell).isin(*MISSING_WORDS), cell)
+
+
+def _fault(name: str) -> Column:
+    where = F.struct("file", "rising.place", F.lit(name).alias("term"), F.col(name).alias("cell"))
+    return F.when(~_term(name).rlike(_NUMBER), where)
+
+
 def _with_place(rows: DataFrame) -> DataFrame:
     """Add each row's ``file`` and a value that is ``rising`` within it; a task reads its block from the top."""
-    rising = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    rising = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("place"))
     return rows.withColumns({"file": F.col("_metadata.file_path"), "rising": rising})

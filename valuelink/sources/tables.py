@@ -4,12 +4,15 @@ Overwriting a Parquet folder deletes it first, so a job that stops halfway loses
 overwrite what it is reading. Here every write goes to new folders, and readers ignore them until an empty marker
 file says that the write is complete::
 
-    <table>/[season=2025/]version=3/part-*.parquet
+    <table>/_data/[season=2025/]version=3/part-*.parquet
     <table>/_versions/3.started
     <table>/_versions/3.committed
 
 A stopped write therefore needs no clean-up. Nothing is ever deleted; ``unused_folders`` tells a retention job what
 may go, and the markers must stay. Each table takes one writer at a time.
+
+A plain Parquet reader would mix all versions up. It skips folders that start with an underscore and fails on the one
+file that it does see, a note that says how to read the table.
 """
 
 from bisect import bisect_left
@@ -20,9 +23,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from valuelink.operators.ranking import last_per_key
+from valuelink.operators.upsert import upsert
 from valuelink.sources.folders import Folder
 from valuelink.sources.parquet import empty_table
 
+NOTE = "READ_WITH_valuelink.sources.tables"
+MAX_DELTAS = 32
+
 
 class _VersionedTable:
     def __init__(
@@ -33,7 +41,8 @@ class _VersionedTable:
         self.path = path
         self.schema = schema
         self.partition_by = partition_by
-        self._folder = Folder(spark, path)
+        self._data_path = f"{path}/_data"
+        self._folder, self._data = Folder(spark, path), Folder(spark, self._data_path)
         self._known_commits: set[int] = set()
 
     def exists(self) -> bool:
@@ -42,27 +51,21 @@ class _VersionedTable:
 
     def read(self, partitions: Collection[object] | None = None) -> DataFrame:
         """The rows committed so far, which later writes do not change. Given ``partitions``, no others are listed."""
-        folders = [f"{self.path}/{folder}" for folder in self._current_folders(partitions)]
-        if not folders:
-            if self.schema is None:
-                raise FileNotFoundError(f"no rows have been committed at {self.path}")
-            return empty_table(self.spark, self.schema)
-        reader = self.spark.read.option("basePath", self.path)
-        if self.schema is None:
-            return reader.parquet(*folders, mergeSchema=True).drop("version")
-        return reader.schema(self.schema).parquet(*folders).drop("version").to(self.schema)
+        return self._read_folders(self._current_folders(partitions)).drop("version")
 
     def stage(self, rows: DataFrame) -> int:
         """Write ``rows`` as a new version that readers do not see yet."""
+        if not self._folder.contains(NOTE):
+            self._folder.make_note(NOTE, f"Only some versions here count. Read them with {type(self).__name__}.\n")
         version = self._last_started() + 1
         self._folder.make_marker(f"_versions/{version}.started")
         self.schema = self.schema or rows.schema.toNullable()
         rows = rows.to(self.schema)
         if self.partition_by:
             versioned = rows.withColumn("version", F.lit(version))
-            versioned.write.partitionBy(self.partition_by, "version").parquet(self.path, mode="append")
+            versioned.write.partitionBy(self.partition_by, "version").parquet(self._data_path, mode="append")
         else:
-            rows.write.parquet(f"{self.path}/version={version}")
+            rows.write.parquet(f"{self._data_path}/version={version}")
         return version
 
     def commit(self, version: int) -> None:
@@ -73,7 +76,18 @@ class _VersionedTable:
         """Folders that new readers no longer open: replaced versions, and writes that a later one overtook."""
         newest = self._last_committed()
         unused = set(self._data_folders()) - set(self._current_folders())
-        return [f"{self.path}/{folder}" for folder in sorted(unused) if _version_of(folder) < newest]
+        return [f"{self._data_path}/{folder}" for folder in sorted(unused) if _version_of(folder) < newest]
+
+    def _read_folders(self, folders: Sequence[str]) -> DataFrame:
+        """The rows in some of the data folders, with their ``version``."""
+        paths = [f"{self._data_path}/{folder}" for folder in folders]
+        reader = self.spark.read.option("basePath", self._data_path)
+        if self.schema is not None:
+            schema = StructType([*self.schema]).add("version", "integer")
+            return reader.schema(schema).parquet(*paths).to(schema) if paths else empty_table(self.spark, schema)
+        if not paths:
+            raise FileNotFoundError(f"no rows have been committed at {self.path}")
+        return reader.parquet(*paths, mergeSchema=True)
 
     def _last_started(self) -> int:
         """Versions are numbered without gaps, so the last is found by bisection, however many a stream has written."""
@@ -94,9 +108,9 @@ class _VersionedTable:
 
     def _data_folders(self, partitions: Collection[object] | None = None) -> list[str]:
         if not self.partition_by:
-            return self._folder.glob("version=*")
+            return self._data.glob("version=*")
         values = {"*"} if partitions is None else set(partitions)
-        return [folder for value in values for folder in self._folder.glob(f"{self.partition_by}={value}/version=*")]
+        return [folder for value in values for folder in self._data.glob(f"{self.partition_by}={value}/version=*")]
 
     def _current_folders(self, partitions: Collection[object] | None = None) -> list[str]:
         # Looked up before the listing, which may have caught only a part of any version that is committed later.
@@ -112,7 +126,7 @@ class SnapshotTable(_VersionedTable):
         """Commit ``rows``. The named ``partitions`` are replaced even if no row falls into them."""
         version = self.stage(rows)
         for value in partitions:
-            self._folder.make_folder(f"{self.partition_by}={value}/version={version}")
+            self._data.make_folder(f"{self.partition_by}={value}/version={version}")
         self.commit(version)
 
     def _current_folders(self, partitions: Collection[object] | None = None) -> list[str]:
@@ -120,6 +134,46 @@ class SnapshotTable(_VersionedTable):
         return list(newest.values())
 
 
+class KeyedTable(_VersionedTable):
+    """A table with one row per ``key``, to which small batches are applied without rewriting the rest.
+
+    Such a *delta* is a version with a further marker. Readers lay the deltas over the last whole version.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], schema: StructType | None = None) -> None:
+        super().__init__(spark, path, schema)
+        self.key = list(key)
+
+    def read(self) -> DataFrame:
+        """Each key's row as last committed, which later writes do not change."""
+        folders = self._current_folders()
+        rows = self._read_folders(folders[:1]).drop("version")
+        if len(folders) < 2:
+            return rows
+        return upsert(rows, last_per_key(self._read_folders(folders[1:]), self.key, ["version"]), self.key)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Commit ``rows`` as the whole table."""
+        self.commit(self.stage(rows))
+
+    def upsert(self, rows: DataFrame, max_deltas: int = MAX_DELTAS) -> None:
+        """Commit ``rows``, which are unique by key, as a delta. After ``max_deltas``, all become one version."""
+        if len(self._current_folders()) > max_deltas:
+            self.replace(upsert(self.read(), rows, self.key))
+            return
+        version = self.stage(rows)
+        self._folder.make_marker(f"_versions/{version}.delta")
+        self.commit(version)
+
+    def _current_folders(self, partitions: Collection[object] | None = None) -> list[str]:
+        folders: list[str] = []
+        for version in filter(self._is_committed, range(self._last_started(), 0, -1)):
+            folders.insert(0, f"version={version}")
+            if not self._folder.contains(f"_versions/{version}.delta"):
+                break
+        return folders
+
+
 class AppendTable(_VersionedTable):
     """A table that only grows."""
 
@@ -130,7 +184,8 @@ class AppendTable(_VersionedTable):
         already, such as their range of dates; by default all of it is searched.
         """
         stored = self.read() if nearby is None else nearby
-        self.commit(self.stage(rows.join(stored, list(key), "left_anti")))
+        same_key = [F.col(f"new.{name}").eqNullSafe(F.col(f"stored.{name}")) for name in key]
+        self.commit(self.stage(rows.alias("new").join(stored.alias("stored"), same_key, "left_anti")))
 
 
 def _version_of(folder: str) -> int:
