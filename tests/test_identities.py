@@ -1,8 +1,15 @@
 """The identity registry over several runs."""
 
-from tests.league import line, move, page, week
-from tests.support import assert_rows, rows_of
+from collections import Counter, defaultdict
+
+from pyspark.sql import functions as F
+
+from tests.league import line, move, page, table, week
+from tests.support import assert_rows, data_dir, plain_ratio, rows_of
+from valuelink.functions.text import name_key
 from valuelink.jobs.registry import update_registry
+from valuelink.plans.identities import REGISTRY, build_registry
+from valuelink.queries.names import player_identity_registry
 from valuelink.sources.inputs import Inputs
 
 
@@ -13,21 +20,22 @@ def verdict(review_id, feed_name, stats_name, same_player):
 
 
 def test_spellings_merge_and_namesakes_split(make_inputs, tmp_path):
+    assert plain_ratio("mac vones", "jac vones") > 85, "only the verdict may keep these two apart"
     inputs = make_inputs(
         weekly_stats=[
             week("1", "Ann Lee", "KRU"),
             week("2", "Ann Lee", "AVR"),
             week("3", "Mitchell Drolisky"),
             week("4", "Иван Дрол"),
-            week("5", "Zac Vones"),
+            week("5", "Jac Vones"),
         ],
         transaction_feed=[
             page(1, 1, move("Ann Lee Jr.", old="AVR", new="PEL"), move("Ann Lee", old="OLV"), move("Mitch Drolisky")),
             page(2, 1, move("ИВАН ДРОЛ"), move("Пётр Дрол"), move("Mac Vones"), move("Bubba Drolisky")),
         ],
-        financials=[line(1, "ann lee", position="WR", new_team="PEL"), line(2, "Zac Vones")],
+        financials=[line(1, "ann lee", position="WR", new_team="PEL"), line(2, "Jac Vones")],
         name_reviews=[
-            verdict(1, "Mac Vones", "Zac Vones", False),
+            verdict(1, "Mac Vones", "Jac Vones", False),
             *(verdict(2 + number, "Bubba Drolisky", "Mitchell Drolisky", number > 0) for number in range(3)),
         ],
     )
@@ -40,13 +48,60 @@ def test_spellings_merge_and_namesakes_split(make_inputs, tmp_path):
             ("Mitch Drolisky", "3", "team and position"),
             ("Bubba Drolisky", "3", "verdict"),
             ("ИВАН ДРОЛ", "4", "team and position"),
-            ("Zac Vones", "5", "name"),
+            ("Jac Vones", "5", "name"),
         ],
     )
     provisional = dict(rows_of(registry.where("evidence = 'provisional'").select("player_name", "person_id")))
     assert set(provisional) == {"Ann Lee", "Пётр Дрол", "Mac Vones"} and len(set(provisional.values())) == 3
 
 
+def test_an_equal_name_goes_before_a_similar_one_on_the_same_team(make_inputs, tmp_path):
+    inputs = make_inputs(
+        weekly_stats=[
+            week("1", "Mac Vones", "KRU", position="QB"),
+            week("2", "Jac Vones", "AVR"),
+            week("3", "Ann Lee", "KRU"),
+            week("4", "Anne Lee", "PEL"),
+        ],
+        transaction_feed=[page(1, 1, move("Mac Vones", new="AVR", position="QB"))],
+        financials=[
+            line(1, "Mac Vones", position="QB", new_team="AVR"),
+            line(2, "Ann Lee", position="WR", new_team="PEL"),
+            line(3, "Jac Vonesz", position="TE", new_team="AVR"),
+        ],
+    )
+    sheet = update_registry(inputs, str(tmp_path / "out"), 85).where("source = 'sheet' and evidence != 'provisional'")
+    expected = [("Mac Vones", "1", "team and position"), ("Ann Lee", "3", "position")]
+    assert_rows(sheet.select("player_name", "person_id", "evidence"), expected)
+
+
+def test_precision_and_recall_on_verdicts_that_the_registry_has_not_seen(spark):
+    inputs, is_held_out = Inputs(spark, data_dir("sf0.1")), F.hash(name_key("feed_name")) % 2 == 0
+    held_out = inputs.reviews.where(is_held_out).dropna(subset=["same_player"])
+    moves = held_out.selectExpr("feed_name player_name", "feed_position position", "feed_team old_team", "'' new_team")
+    verdicts, persons = inputs.reviews.where(~is_held_out), defaultdict(set)
+    for row in build_registry(inputs.weekly, moves, inputs.sheet, verdicts, table([], REGISTRY), 85).collect():
+        persons[row.source, row.player_name, row.position, row.team].add(row.person_id)
+    outcomes = Counter()
+    for row in held_out.collect():
+        signed = persons["feed", row.feed_name, row.feed_position, row.feed_team]
+        played = persons["statistics", row.stats_name, row.stats_position, row.stats_team]
+        if signed and played:
+            outcomes[bool(signed & played), row.same_player] += 1
+    right = outcomes[True, True]
+    assert right > 500
+    assert right / (right + outcomes[True, False]) >= 0.9 and right / (right + outcomes[False, True]) >= 0.8
+
+
+def test_no_sample_mention_goes_to_another_name_if_one_player_has_its_name_and_position(spark, tmp_path):
+    registry = player_identity_registry(spark, data_dir("sf0.1"), output=str(tmp_path))
+    linked = registry.where("evidence not in ('provisional', 'verdict')").withColumn("key", name_key("player_name"))
+    players = linked.where("source = 'statistics'")
+    sole = players.groupBy("key", "position").agg(F.count_distinct("person_id").alias("n")).where("n = 1")
+    assert_rows(linked.join(sole, ["key", "position"]).join(players, ["key", "person_id"], "left_anti"), [])
+    assert (tmp_path / "identities").is_dir()
+
+
 def test_a_provisional_id_lasts_until_statistics_appear(make_inputs, tmp_path):
     def run(names, weekly=()):
         inputs = make_inputs(transaction_feed=[page(1, 1, *map(move, names))], weekly_stats=list(weekly))

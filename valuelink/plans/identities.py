@@ -6,10 +6,13 @@ player id, which is the person's id. The others are linked to those by the evide
 ``verdict``
     Most manual verdicts on this spelling, position and team say so. Verdicts against rule a player out.
 ``team and position``, ``team``, ``position``
-    The name matches, and exactly one player of that name has had the team, the position or both.
+    The name has an equal key, and exactly one player of that key has had the team, the position or both.
 ``name``
     The name has the same key as exactly one player's, and the mention gives no position that speaks against it.
 
+Only after all of these come similar keys, by the same kinds of evidence. A similar key never counts against the
+position that the mention gives.
+
 Mentions that stay unlinked, namesakes that cannot be told apart among them, are grouped by similar spelling within
 a position into ``provisional`` persons. Those keep their ids from run to run until evidence links them.
 """
@@ -92,14 +95,17 @@ def _mentions(rows: DataFrame, source: str, *further: str) -> DataFrame:
 
 
 def _links(loose: DataFrame, anchors: DataFrame, moves: DataFrame, reviews: DataFrame, threshold: int) -> DataFrame:
-    """Link mentions by the teams in the statistics, and the rest once more by the teams that linked moves add."""
+    """Link the feed by the teams in the statistics, and then all that is left by the teams that those moves add.
+
+    The sheet waits for the second step, because it gives the team that a player moves to.
+    """
     history = anchors.select("name_key", "position", "team", "person_id")
     spellings, votes = concurrently(
         loose.sparkSession,
         lambda: checkpoint(_with_known_spellings(loose, history, threshold)),
         lambda: checkpoint(_votes(loose, history, reviews)),
     )
-    first = checkpoint(_best_supported(spellings, history, votes))
+    first = checkpoint(_best_supported(spellings.where(F.col("source") == "feed"), history, votes))
     destinations = (
         moves.select(_mention_id("feed"), strip_to_null("new_team").alias("team"))
         .dropna()
@@ -117,7 +123,7 @@ def _with_known_spellings(loose: DataFrame, history: DataFrame, threshold: int)
     """One row per mention and statistics key that its name matches, with that key as ``name_key``."""
     pairs = similar_keys(_latin_keys(loose), _latin_keys(history), threshold).where("left_key != right_key")
     similar = loose.join(pairs.withColumnRenamed("left_key", "name_key"), "name_key")
-    context = ["mention_id", "position", "team"]
+    context = ["mention_id", "source", "position", "team"]
     equal = loose.select(*context, "name_key", F.lit(100.0).alias("ratio"), F.lit(True).alias("same_key"))
     return equal.union(similar.select(*context, "right_key", "ratio", F.lit(False)))
 
@@ -148,21 +154,22 @@ def _best_supported(spellings: DataFrame, history: DataFrame, votes: DataFrame)
     same_team, same_position = (F.col(f"agreement.{fact}").isNotNull() for fact in ("team", "position"))
     evidence = (
         F.when(same_team & same_position, "team and position")
-        .when(same_team, "team")
+        .when(same_team & (F.col("same_key") | F.col("position").isNull()), "team")
         .when(same_position, "position")
         .when(F.col("same_key") & F.col("position").isNull(), "name")
     )
+    link = ("mention_id", "person_id", "name_key")
     inferred = (
         with_agreements(spellings, "team")
-        .withColumns({"evidence": evidence, "strength": F.col("ratio") + F.col("same_key").cast("int")})
+        .withColumns({"evidence": evidence, "is_fuzzy": ~F.col("same_key"), "strength": F.col("ratio")})
         .dropna(subset=["evidence"])
         .join(bearers, ["name_key", "agreement"])
         .join(votes.where("votes < 0"), ["mention_id", "person_id"], "left_anti")
-        .select("mention_id", "person_id", "name_key", "evidence", "strength")
+        .select(*link, "evidence", "is_fuzzy", "strength")
     )
-    confirmed = votes.where("votes > 0").select("mention_id", "person_id", "name_key", F.lit("verdict"), "votes")
-    order = [F.array_position(F.lit(_STRONGEST_FIRST), F.col("evidence")), -F.col("strength"), "person_id"]
-    return first_per_key(inferred.union(confirmed), ["mention_id"], order).drop("strength").dropna()
+    confirmed = votes.where("votes > 0").select(*link, F.lit("verdict"), F.lit(False), "votes")
+    order = ["is_fuzzy", F.array_position(F.lit(_STRONGEST_FIRST), F.col("evidence")), -F.col("strength"), "person_id"]
+    return first_per_key(inferred.union(confirmed), ["mention_id"], order).select(*link, "evidence").dropna()
 
 
 def _provisional_persons(unlinked: DataFrame, previous: DataFrame, threshold: int) -> DataFrame:
