@@ -3,13 +3,16 @@
 import os
 from collections.abc import Callable
 from datetime import date, datetime, timedelta
+from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.league import NAN, line, move, page, play, week, write_rows
-from tests.support import assert_rows
+from tests.league import NAN, line, move, page, play, table, week, write_rows
+from tests.support import assert_rows, rows_of
 from valuelink.jobs.refresh import Warehouse
+from valuelink.plans import matching
 from valuelink.settings import DEFAULTS
 from valuelink.sources.folders import Folder
 from valuelink.streaming.base import StreamJob
@@ -50,6 +53,11 @@ def run_with_a_stop(tmp_path, monkeypatch) -> Callable[..., StreamJob]:
     return run
 
 
+def players_last_written(stored) -> list[str]:
+    last = max(Path(stored.path, "_data").iterdir(), key=lambda folder: int(folder.name.partition("=")[2]))
+    return sorted(player for (player,) in rows_of(stored.spark.read.parquet(str(last)).select("player_id")))
+
+
 def test_plays_are_stored_once(spark, run_with_a_stop):
     first, second, old = play(1, 1.0), play(2, NAN), play(1, 0.5, game_id=9, season=2021)
     job = run_with_a_stop(lambda path: PlayIngest(spark, path), [first, first], [second], [], [old, first, second])
@@ -60,11 +68,12 @@ def test_plays_are_stored_once(spark, run_with_a_stop):
 def test_the_primary_role_can_change(spark, run_with_a_stop):
     job = run_with_a_stop(
         lambda path: PrimaryRoleStream(spark, path, 2025),
-        [play(1, 1.0, passer="1", rusher="1")],
+        [play(1, 1.0, passer="1", rusher="1", receiver="2")],
         [play(2, -1.0, rusher="1"), play(3, 5.0, passer="1", season=2024)],
         [play(2, -1.0, rusher="1")],
     )
-    assert_rows(job.read(), [("1", "rusher", 3, 1, -1.0, -1 / 3, 1 / 3)])
+    assert_rows(job.read(), [("1", "rusher", 3, 1, -1.0, -1 / 3, 1 / 3), ("2", "receiver", 1, 1, 1.0, 1.0, 1.0)])
+    assert players_last_written(job.figures) == players_last_written(job.counters) == ["1"]
 
 
 def test_a_correction_takes_points_back_and_an_older_version_does_not(spark, run_with_a_stop):
@@ -73,11 +82,12 @@ def test_a_correction_takes_points_back_and_an_older_version_does_not(spark, run
 
     job = run_with_a_stop(
         lambda path: CorrectedTotalsStream(spark, path),
-        [version(2, 10.0), version(2, 1.5, week=2), version(2, NAN, season=2024)],
+        [version(2, 10.0), version(2, 1.5, week=2), version(2, NAN, season=2024), week("2", "Bo")],
         [version(3, 4.0), version(3, None)],
         [version(1, 99.0), week("", "Nobody")],
     )
-    assert_rows(job.read(), [("1", 2025, 2, 2, 5.5), ("1", 2024, 1, 1, 0.0)])
+    assert_rows(job.read(), [("1", 2025, 2, 2, 5.5), ("1", 2024, 1, 1, 0.0), ("2", 2025, 1, 1, 0.0)])
+    assert players_last_written(job.totals) == ["1"]
 
 
 def test_signings_are_appended_once_and_bad_pages_set_aside(spark, run_with_a_stop):
@@ -150,3 +160,14 @@ def test_an_earlier_signing_replaces_a_stored_contract_and_a_later_one_does_not(
     found = job.read().select("player_id", "new_team", "value_metric")
     assert_rows(found, [("1", "FIRST", 0.25), ("left", "OLD", None)])
     assert_rows(job.quarantine.rows.read().select("reason"), [("team_too_long",)])
+
+
+def test_the_statistics_are_signed_once_and_a_batch_writes_only_its_players(make_inputs, tmp_path, monkeypatch):
+    sign = Mock(wraps=matching.sign_keys)
+    monkeypatch.setattr(matching, "sign_keys", sign)
+    inputs = make_inputs(weekly_stats=[week("1", "Mitchell Drolisky"), week("2", "Ann Skelmi")])
+    job = ContractStream(inputs, str(tmp_path / "out"), DEFAULTS)
+    for number, name in enumerate(["Mitch Drolisky", "Anne Skelmi"]):
+        job.apply(table([page(number, 9, move(name))], job.input_schema))
+    assert_rows(job.read().select("player_id"), [("1",), ("2",)])
+    assert players_last_written(job.warehouse.tables["fact_contracts"]) == ["2"] and sign.call_count == 1

@@ -12,9 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from valuelink.functions.dates import month_start
-from valuelink.plans.contracts import CONTRACT, attach_terms, distinct_signings
+from valuelink.plans.contracts import CONTRACT, SIGNING_CODES, attach_terms, distinct_signings
 from valuelink.plans.statistics import stats_by_season
-from valuelink.sources.feed import flatten_pages
 from valuelink.sources.inputs import Inputs
 from valuelink.sources.quarantine import Quarantine
 from valuelink.sources.tables import SnapshotTable
@@ -38,13 +37,13 @@ def backfill_transactions(inputs: Inputs, output: str, months: Sequence[date] =
 
 def backfill_contracts(inputs: Inputs, output: str, months: Sequence[date] = ()) -> SnapshotTable:
     """Store contracts by ``month_start`` in ``<output>/contracts``. Rerun a month to pick up its late pages."""
-    contracts = attach_terms(distinct_signings(_transactions(inputs, output, months)), inputs.sheet)
+    contracts = attach_terms(distinct_signings(_transactions(inputs, output, months, SIGNING_CODES)), inputs.sheet)
     return _store_by_month(contracts.select(*CONTRACT), "signed_date", f"{output}/contracts", months)
 
 
-def _transactions(inputs: Inputs, output: str, months: Sequence[date]) -> DataFrame:
+def _transactions(inputs: Inputs, output: str, months: Sequence[date], codes: Sequence[str] | None = None) -> DataFrame:
     pages = reduce(DataFrame.unionByName, map(inputs.pages, _first_days(months))) if months else inputs.pages()
-    return flatten_pages(Quarantine(inputs.spark, f"{output}/quarantine").screen_pages(pages))
+    return Quarantine(inputs.spark, f"{output}/quarantine").screen_pages(pages, codes)
 
 
 def _store_by_month(rows: DataFrame, day: str, path: str, months: Sequence[date]) -> SnapshotTable:

@@ -4,12 +4,12 @@ import logging
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from valuelink.plans.audits import metric_problems
 from valuelink.plans.star import constraint_report
-from valuelink.session import checkpoint_and_measure
 
 log = logging.getLogger(__name__)
 
@@ -18,6 +18,9 @@ Bounds = Mapping[str, tuple[int, int]]
 # The row counts expected after one league's season and one month of signings, both ends included.
 ROW_BOUNDS = {"dim_players": (1_500, 2_000), "fact_performance": (1_500, 2_000), "fact_contracts": (30, 60)}
 
+_COUNTS = dict.fromkeys(("row_count", "min_rows", "max_rows"), pa.int64())
+_VERDICT = pa.struct({"table_name": pa.string(), **_COUNTS, "within_bounds": pa.bool_()})
+
 
 class DataQualityError(RuntimeError):
     """Data breaks a rule that must always hold."""
@@ -30,16 +33,18 @@ def forbid(violations: DataFrame, message: str) -> None:
         raise DataQualityError(f"{message}, for example {[row.asDict() for row in examples]}")
 
 
-def check_constraints(star: dict[str, DataFrame]) -> None:
-    """Fail if a stored key is missing or repeated.
+def check_constraints(star: dict[str, DataFrame]) -> dict[str, int]:
+    """Fail if a stored key is missing or repeated; return each table's number of rows.
 
     Unknown players and over-long text only warn: loads reject them, so they can only have come with a seed.
     """
-    for table in constraint_report(star).collect():
+    report = constraint_report(star).collect()
+    for table in report:
         if table.missing_keys or table.repeated_keys:
             raise DataQualityError(f"keys must be present and unique: {table.asDict()}")
         if table.unknown_players or table.texts_too_long:
             log.warning("Stored rows break constraints: %s", table.asDict())
+    return {table.table_name: table.row_count for table in report}
 
 
 def check_stored_metrics(contracts: DataFrame, performance: DataFrame, strict: bool = False) -> DataFrame:
@@ -57,15 +62,12 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, counts)
 
 
-def check_row_bounds(tables: Mapping[str, DataFrame], bounds: Bounds = ROW_BOUNDS) -> DataFrame:
-    """Count the rows of the tables that have ``bounds``, and warn of counts outside them. This never fails."""
-    expected = F.create_map(*(F.lit(part) for name, ends in bounds.items() for part in (name, list(ends))))
-    least, most = (expected[F.col("table_name")][end].cast("bigint") for end in (0, 1))
-    verdicts = row_counts({name: tables[name] for name in bounds}).withColumns(
-        {"min_rows": least, "max_rows": most, "within_bounds": F.col("row_count").between(least, most)}
-    )
-    verdicts, seen = checkpoint_and_measure(verdicts, rows=F.collect_list(F.struct(*verdicts.columns)))
-    for table, count, low, high, within_bounds in sorted(seen["rows"]):
+def check_row_bounds(spark: SparkSession, counts: Mapping[str, int], bounds: Bounds = ROW_BOUNDS) -> DataFrame:
+    """Report the row counts of the tables that have ``bounds``, and warn of those outside them. This never fails."""
+    verdicts = []
+    for table, (low, high) in bounds.items():
+        within_bounds = low <= counts[table] <= high
+        verdicts.append((table, counts[table], low, high, within_bounds))
         level = logging.INFO if within_bounds else logging.WARNING
-        log.log(level, "%s has %d rows; %d to %d are expected", table, count, low, high)
-    return verdicts
+        log.log(level, "%s has %d rows; %d to %d are expected", table, counts[table], low, high)
+    return spark.createDataFrame(pa.Table.from_struct_array(pa.array(verdicts, _VERDICT)))

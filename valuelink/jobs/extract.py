@@ -1,13 +1,14 @@
 """The statistics job and the contracts job, which turn the raw inputs into the two sides of the name match."""
 
 import logging
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from valuelink.plans.contracts import aav_counts, attach_terms, distinct_signings
-from valuelink.plans.statistics import player_stats
+from valuelink.plans.contracts import SIGNING_CODES, aav_counts, attach_terms, distinct_signings
+from valuelink.plans.statistics import player_stats, season_totals, with_full_names
 from valuelink.session import checkpoint_and_measure
 from valuelink.settings import Settings
 from valuelink.sources.feed import flatten_pages, parse_pages
@@ -17,23 +18,38 @@ from valuelink.sources.quarantine import Quarantine
 log = logging.getLogger(__name__)
 
 
+def part_of_season(rows: DataFrame, settings: Settings) -> DataFrame:
+    """The weekly rows or plays of the ``season_type`` that the settings ask for, if they do."""
+    return rows.where(F.col("season_type") == settings.season_type) if settings.season_type else rows
+
+
+def extract_totals(inputs: Inputs, settings: Settings) -> DataFrame:
+    """The season's totals under the players' full names: the statistics without what the plays add."""
+    return with_full_names(season_totals(part_of_season(inputs.weekly, settings), settings.season))
+
+
 def extract_stats(inputs: Inputs, settings: Settings) -> DataFrame:
     """The season's player statistics."""
-    weekly, plays = inputs.weekly, inputs.plays
-    if settings.season_type:
-        weekly, plays = (rows.where(F.col("season_type") == settings.season_type) for rows in (weekly, plays))
+    weekly, plays = (part_of_season(rows, settings) for rows in (inputs.weekly, inputs.plays))
     return player_stats(weekly, plays, settings.season)
 
 
-def extract_transactions(inputs: Inputs, month: date | None = None, quarantine: Quarantine | None = None) -> DataFrame:
-    """The transactions of one month or of the whole feed. Unreadable pages add none, and go to ``quarantine``."""
-    pages = inputs.pages(month)
-    return flatten_pages(quarantine.screen_pages(pages) if quarantine else parse_pages(pages))
+def extract_transactions(
+    inputs: Inputs, month: date | None = None, quarantine: Quarantine | None = None, codes: Sequence[str] | None = None
+) -> DataFrame:
+    """The transactions of one month or of the whole feed, with any code or with one of ``codes``.
+
+    Unreadable pages add none, and go to ``quarantine``.
+    """
+    if quarantine:
+        return quarantine.screen_pages(inputs.pages(month), codes)
+    transactions = flatten_pages(parse_pages(inputs.pages(month)))
+    return transactions.where(F.col("transaction_code").isin(*codes)) if codes else transactions
 
 
 def extract_signings(inputs: Inputs, month: date | None = None, quarantine: Quarantine | None = None) -> DataFrame:
     """The distinct signings of one month or of the whole feed."""
-    return distinct_signings(extract_transactions(inputs, month, quarantine))
+    return distinct_signings(extract_transactions(inputs, month, quarantine, SIGNING_CODES))
 
 
 def extract_contracts(inputs: Inputs, month: date, quarantine: Quarantine | None = None) -> tuple[DataFrame, int]:

@@ -80,7 +80,12 @@ class RoleTotals:
     def catch_up(self, plays: DataFrame, bulk_through: int = 0) -> list[int]:
         """Apply every missing week of ``plays``: those up to ``bulk_through`` together, later ones one by one."""
         found = plays.where(F.col("season") == self.season).agg(F.collect_set("week")).first()[0]
-        missing = sorted(set(found) - self.applied_weeks())
+        applied = self.applied_weeks()
+        if applied and applied <= set(found):
+            self._warn_of_late_plays(plays.where(F.col("week").isin(*applied)))
+        elif repeated := applied & set(found):
+            log.warning("Plays of the weeks %s are left out, as those weeks are applied already", sorted(repeated))
+        missing = sorted(set(found) - applied)
         bulk = [week for week in missing if week <= bulk_through]
         for weeks in filter(None, [bulk, *([week] for week in missing[len(bulk) :])]):
             self.add_weeks(plays, weeks)
@@ -90,5 +95,11 @@ class RoleTotals:
         """The totals with their rates."""
         return with_rates(self._stored().drop("season", "applied_weeks"))
 
+    def _warn_of_late_plays(self, applied_plays: DataFrame) -> None:
+        sides = role_counters(applied_plays, self.season), self._stored()
+        now, counted = (side.agg(F.sum("plays")).first()[0] or 0 for side in sides)
+        if now > counted:
+            log.warning("%d credits arrived after their week was applied; only a rebuild counts them", now - counted)
+
     def _stored(self) -> DataFrame:
         return self.table.read([self.season])

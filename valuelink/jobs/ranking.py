@@ -1,14 +1,18 @@
 """The ranking job: extract both sides, match them by name, and value every contract."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from valuelink.functions.text import is_filled
 from valuelink.jobs.checks import DataQualityError, forbid
 from valuelink.jobs.extract import extract_contracts, extract_stats
 from valuelink.plans.matching import NameIndex, borderline, index_names, match_contracts, match_counts
+from valuelink.plans.star import load_columns
+from valuelink.plans.statistics import stats_order
 from valuelink.plans.valuation import best_value, lost_metric, tier_counts, with_value
 from valuelink.session import checkpoint, checkpoint_and_measure, concurrently
 from valuelink.settings import Settings
@@ -18,31 +22,52 @@ from valuelink.sources.tables import SnapshotTable
 
 log = logging.getLogger(__name__)
 
+# The figures that valued contracts carry unless others are asked for.
+VALUE_FIGURES = ("plays", "epa_total", "epa_per_play")
+
 
 @dataclass(frozen=True)
 class Valuation:
-    """The checkpointed results of one run.
+    """The results of one run.
 
     Attributes:
         stats: The season's player statistics.
-        valued: Every contract with its match, statistics, metric and tier.
+        valued: Every contract with its match, figures, metric and tier; checkpointed.
         contract_rows: The number of contracts before matching.
+        rows_without_id: The number of them that got no player id.
     """
 
     stats: DataFrame
     valued: DataFrame
     contract_rows: int
+    rows_without_id: int
+
+
+def index_figures(stats: DataFrame, threshold: int, figures: Sequence[str] | None = VALUE_FIGURES) -> NameIndex:
+    """The statistics ready for matching, with who each player is and the given ``figures``; None means all."""
+    index = index_names(stats if figures is None else stats.select(*stats_order(stats), *figures))
+    index.prepare(threshold)
+    return index
 
 
-def value_signings(inputs: Inputs, settings: Settings, quarantine: Quarantine | None = None) -> Valuation:
+def value_signings(
+    inputs: Inputs,
+    settings: Settings,
+    quarantine: Quarantine | None = None,
+    figures: Sequence[str] | None = VALUE_FIGURES,
+    for_load: bool = False,
+) -> Valuation:
     """Value the month's contracts, and report the counts per match method and tier.
 
+    ``for_load`` checkpoints the columns of the statistics that a load of the star schema will read again.
     Fails if matching loses or multiplies a contract, or if an EPA and a non-zero AAV give no metric.
     """
 
     def statistics_side() -> tuple[DataFrame, NameIndex]:
-        stats = checkpoint(extract_stats(inputs, settings))
-        return stats, index_names(stats)
+        stats = extract_stats(inputs, settings)
+        if for_load:
+            stats = checkpoint(load_columns(stats))
+        return stats, index_figures(stats, settings.threshold, figures)
 
     (stats, index), (contracts, contract_rows) = concurrently(
         inputs.spark, statistics_side, lambda: extract_contracts(inputs, settings.signing_month, quarantine)
@@ -51,6 +76,7 @@ def value_signings(inputs: Inputs, settings: Settings, quarantine: Quarantine |
     valued, counts = checkpoint_and_measure(
         with_value(match_contracts(contracts, index, settings.threshold)),
         lost=F.count_if(lost_metric()),
+        without_id=F.count_if(~is_filled("player_id")),
         **matches,
         **tiers,
     )
@@ -61,7 +87,7 @@ def value_signings(inputs: Inputs, settings: Settings, quarantine: Quarantine |
         forbid(lost, "an EPA and a non-zero AAV gave no metric")
     for title, names in (("Matches", matches), ("Tiers", tiers)):
         log.info("%s: %s", title, ", ".join(f"{name} {counts[name]}" for name in names))
-    return Valuation(stats, valued, contract_rows)
+    return Valuation(stats, valued, contract_rows, counts["without_id"])
 
 
 def rank_signings(inputs: Inputs, settings: Settings, output: str, count: int = 10) -> DataFrame:

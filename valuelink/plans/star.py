@@ -4,6 +4,7 @@ A batch has its table's columns and ``reasons``: why the row may not be loaded,
 be loaded are unique by ``player_id``.
 """
 
+import re
 from functools import reduce
 from operator import or_
 
@@ -12,14 +13,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from valuelink.functions.dates import month_number
-from valuelink.functions.numbers import row_total, sum_or_zero, value_of
-from valuelink.functions.text import is_filled, labels_that_hold
+from valuelink.functions.numbers import nan_to_null, row_total, sum_or_zero, value_of
+from valuelink.functions.text import fold_name, is_filled, labels_that_hold
+from valuelink.operators.lookup import Lookup
 from valuelink.operators.ranking import first_per_key
-from valuelink.operators.upsert import conform
+from valuelink.operators.upsert import STORED_DECIMALS, conform
 from valuelink.plans.contracts import CONTRACT_ORDER
 from valuelink.plans.statistics import stats_order
-from valuelink.schemas import DIM_PLAYERS, FACT_CONTRACTS, FACT_PERFORMANCE, STAR, numeric_fields, require_columns
-from valuelink.session import checkpoint
+from valuelink.plans.valuation import with_value
+from valuelink.schemas import (
+    DIM_PLAYERS,
+    FACT_CONTRACTS,
+    FACT_PERFORMANCE,
+    STAR,
+    numeric_fields,
+    quoted,
+    require_columns,
+)
+from valuelink.sources.sheet import TERMS
 
 # Per table, the text columns of limited length: the most characters allowed, and the reason given beyond that.
 LENGTH_LIMITS = {
@@ -28,11 +39,28 @@ LENGTH_LIMITS = {
     "fact_contracts": {"new_team": (10, "team_too_long"), "value_tier": (20, "tier_too_long")},
 }
 
+# Parts of the names of the statistics columns from which touchdowns and fantasy points are taken.
+TOUCHDOWN_PATTERN, POINTS_PATTERN = "touchdown", "fantasy_points"
+
+_SOURCE_COLUMN = f"{TOUCHDOWN_PATTERN}|{POINTS_PATTERN}"
+
+
+def load_columns(stats: DataFrame) -> DataFrame:
+    """The statistics without the columns that no batch reads."""
+    stored = {*stats_order(stats), *DIM_PLAYERS.names, *FACT_PERFORMANCE.names}
+    used = (name for name in stats.columns if name in stored or re.search(_SOURCE_COLUMN, name.lower()))
+    return stats.select(*map(quoted, used))
+
+
+def known_players(dimension: DataFrame) -> Lookup:
+    """The ids of a dimension, ready for holding any number of fact batches against them."""
+    return Lookup(dimension.select("player_id", F.lit(True).alias("known")).distinct())
+
 
 def all_batches(dimension: DataFrame, stats: DataFrame, valued: DataFrame) -> dict[str, DataFrame]:
     """The three batches in load order. Facts are held against the ``dimension`` as its own batch will leave it."""
-    players = checkpoint(player_batch(stats))
-    known = dimension.select("player_id").union(accepted(players).select("player_id")).distinct()
+    players = player_batch(stats)
+    known = known_players(dimension.select("player_id").union(accepted(players).select("player_id")))
     return {
         "dim_players": players,
         "fact_performance": performance_batch(stats, known),
@@ -48,7 +76,9 @@ def player_batch(stats: DataFrame) -> DataFrame:
     return _with_reasons(busiest_row_per_player(players, DIM_PLAYERS), "dim_players")
 
 
-def performance_batch(stats: DataFrame, dimension: DataFrame, touchdown_pattern: str = "touchdown") -> DataFrame:
+def performance_batch(
+    stats: DataFrame, dimension: DataFrame | Lookup, touchdown_pattern: str = TOUCHDOWN_PATTERN
+) -> DataFrame:
     """One performance row per player.
 
     ``touchdowns`` adds the columns whose name contains ``touchdown_pattern``, and ``fantasy_pts`` is the first
@@ -59,14 +89,14 @@ def performance_batch(stats: DataFrame, dimension: DataFrame, touchdown_pattern:
     def named_like(pattern: str) -> list[Column]:
         return [value_of(field) for field in numeric_fields(stats) if pattern in field.name.lower()]
 
-    points = next(iter(named_like("fantasy_points")), F.lit(None)).cast("double")
+    points = next(iter(named_like(POINTS_PATTERN)), F.lit(None)).cast("double")
     figures = stats.withColumns(
         {"touchdowns": row_total(named_like(touchdown_pattern)), "fantasy_pts": F.bround(points, 2)}
     )
     return _with_reasons(busiest_row_per_player(figures, FACT_PERFORMANCE), "fact_performance", dimension)
 
 
-def contract_batch(valued: DataFrame, dimension: DataFrame) -> DataFrame:
+def contract_batch(valued: DataFrame, dimension: DataFrame | Lookup) -> DataFrame:
     """Each player's earliest sound contract, even if it lacks terms, and every faulty one; with ``contract_order``."""
     require_columns(valued, ["player_id"], "the valued contracts table")
     names = {"total_value_m": "total_value", "aav_m": "aav"}
@@ -82,6 +112,31 @@ def contract_batch(valued: DataFrame, dimension: DataFrame) -> DataFrame:
     return first_per_key(grouped, ["player_id", "fault"], ["contract_order"]).drop("fault")
 
 
+def stored_batch(stored: DataFrame, table: str, dimension: Lookup | None = None) -> DataFrame:
+    """A stored table as a batch for another store: unchanged but for NaN, which becomes null."""
+    rows = stored.select(*(value_of(field).alias(field.name) for field in STAR[table]))
+    repeated = Lookup(rows.groupBy("player_id").agg((F.count("*") > 1).alias("repeated")).where("repeated"))
+    faults = {"missing_key": F.col("player_id").isNull(), "repeated_key": F.col("repeated")}
+    return _with_reasons(repeated.attach(rows, "player_id"), table, dimension, **faults).drop("repeated")
+
+
+def repriced_contracts(star: dict[str, DataFrame], sheet: DataFrame) -> DataFrame:
+    """The stored contracts whose player's full name is in the sheet, valued by the terms of its first line there."""
+    named = sheet.where(F.col("join_key") != "").select("join_key", "line_no", *TERMS)
+    players = star["dim_players"].select("player_id", fold_name("full_name").alias("join_key"))
+    rates = star["fact_performance"].select("player_id", nan_to_null("epa_per_play").alias("epa_per_play"))
+    valued = with_value(
+        Lookup(first_per_key(named, ["join_key"], ["line_no"]))
+        .attach(players, "join_key", "inner")
+        .join(star["fact_contracts"].select("player_id", "new_team", "signing_month"), "player_id")
+        .join(rates, "player_id", "left")
+    )
+    amounts = {"total_value": "total_value_m", "aav": "aav_m", "value_metric": "value_metric"}
+    scale = 10**STORED_DECIMALS
+    rounded = {name: F.rint(F.col(source) * scale) / scale for name, source in amounts.items()}
+    return valued.withColumns(rounded).to(FACT_CONTRACTS)
+
+
 def skipped_contracts(valued: DataFrame) -> DataFrame:
     """The contracts that no batch takes, with the ``reason``: the name is ``unmatched`` or has a ``blank_id``."""
     reason = F.when(F.col("player_id").isNull(), "unmatched").otherwise("blank_id")
@@ -177,9 +232,12 @@ def _length_faults(table: str) -> dict[str, Column]:
     return {reason: F.length(name) > limit for name, (limit, reason) in LENGTH_LIMITS[table].items()}
 
 
-def _with_reasons(rows: DataFrame, table: str, dimension: DataFrame | None = None) -> DataFrame:
-    faults = _length_faults(table)
+def _with_reasons(
+    rows: DataFrame, table: str, dimension: DataFrame | Lookup | None = None, **faults: Column
+) -> DataFrame:
+    faults |= _length_faults(table)
     if dimension is not None:
-        rows = rows.join(dimension.select("player_id", F.lit(True).alias("known")), "player_id", "left")
+        known = dimension if isinstance(dimension, Lookup) else known_players(dimension)
+        rows = known.attach(rows, "player_id")
         faults["unknown_player"] = F.col("known").isNull()
     return rows.withColumn("reasons", labels_that_hold(faults)).drop("known")

@@ -23,7 +23,7 @@ def top_value_signings(spark: SparkSession, data_dir: str, settings: Settings =
 
 def match_contracts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every contract with the statistics of the name it matches, exactly or fuzzily."""
-    valued = _valued(spark, data_dir, settings)
+    valued = value_signings(Inputs(spark, data_dir), settings, figures=None).valued.drop("candidate")
     match_columns = valued.drop(*_CONTRACT_COLUMNS, "feed_order", "matched_name", "value_metric", "value_tier").columns
     return valued.select(*_CONTRACT_COLUMNS, *match_columns)
 

@@ -4,17 +4,18 @@ from pyspark.sql import DataFrame
 
 from valuelink.functions.dates import in_month
 from valuelink.jobs.extract import extract_stats
+from valuelink.jobs.ranking import index_figures
 from valuelink.jobs.refresh import Warehouse, screen
+from valuelink.operators.lookup import Lookup
 from valuelink.operators.ranking import first_per_key
-from valuelink.operators.upsert import upsert
 from valuelink.plans.contracts import attach_terms, distinct_signings
-from valuelink.plans.matching import index_names, match_contracts
-from valuelink.plans.star import contract_batch
+from valuelink.plans.matching import match_contracts
+from valuelink.plans.star import contract_batch, known_players, load_columns
 from valuelink.plans.valuation import with_value
 from valuelink.session import checkpoint, concurrently
 from valuelink.settings import Settings
 from valuelink.sources.inputs import Inputs
-from valuelink.sources.tables import SnapshotTable
+from valuelink.sources.tables import KeyedTable
 from valuelink.streaming.feed import FeedStream
 
 
@@ -31,33 +32,37 @@ class ContractStream(FeedStream):
         self.settings = settings
         self.warehouse = Warehouse(self.spark, path)
         self.warehouse.create_missing()
-        self.earliest = SnapshotTable(self.spark, f"{path}/earliest_contracts/{settings.signing_month:%Y-%m}")
-        stats = checkpoint(extract_stats(inputs, settings))
+        month = settings.signing_month
+        self.earliest = KeyedTable(self.spark, f"{path}/earliest_contracts/{month:%Y-%m}", ["player_id"])
+        stats = checkpoint(load_columns(extract_stats(inputs, settings)))
         self.sheet, self.index, _ = concurrently(
             self.spark,
             lambda: checkpoint(inputs.sheet),
-            lambda: index_names(stats),
+            lambda: index_figures(stats, settings.threshold),
             lambda: self.warehouse.load_players(stats),
         )
+        self.players = known_players(self.warehouse.read("dim_players"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Pages of other months are never parsed."""
         return stream.where(in_month("feed_date", self.settings.signing_month))
 
     def apply_transactions(self, transactions: DataFrame) -> None:
-        """Only the batch's own names are matched."""
+        """Only the batch's own names are signed and matched, and only its own players are written."""
         contracts = checkpoint(attach_terms(distinct_signings(transactions), self.sheet))
         if contracts.isEmpty():
             return
         valued = with_value(match_contracts(contracts, self.index, self.settings.threshold))
-        batch = contract_batch(valued, self.warehouse.read("dim_players"))
+        batch = contract_batch(valued, self.players)
         accepted, count = screen({"fact_contracts": batch}, self.quarantine)["fact_contracts"]
         if not count:
             return
-        seen = accepted.unionByName(self.earliest.read()) if self.earliest.exists() else accepted
-        self.earliest.replace(first_per_key(seen, ["player_id"], ["contract_order"]))
-        fact = self.warehouse.tables["fact_contracts"]
-        fact.replace(upsert(fact.read(), self.earliest.read(), ["player_id"]))
+        if self.earliest.exists():
+            touched = Lookup(accepted.select("player_id"))
+            accepted = accepted.unionByName(touched.attach(self.earliest.read(), "player_id", "left_semi"))
+        earliest = checkpoint(first_per_key(accepted, ["player_id"], ["contract_order"]))
+        self.earliest.upsert(earliest)
+        self.warehouse.tables["fact_contracts"].upsert(earliest)
 
     def read(self) -> DataFrame:
         """The contract fact."""

@@ -8,11 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from valuelink.functions.dates import month_start, months_spanned
-from valuelink.plans.contracts import SIGNING, distinct_signings
+from valuelink.plans.contracts import RELEASE_CODE, SIGNING, SIGNING_CODES, distinct_signings
 from valuelink.plans.free_agency import DAYS_ON_MARKET, distinct_moves, releases_with_signings
 from valuelink.schemas import BIGINT, BOOLEAN, DATE, FEED_PAGES, INT, STRING, columns
 from valuelink.session import checkpoint_and_measure
-from valuelink.sources.feed import DAY_FOLDERS, PAGE_FILES, files_as_pages, flatten_pages
+from valuelink.sources.feed import DAY_FOLDERS, PAGE_FILES, files_as_pages
 from valuelink.sources.folders import Folder
 from valuelink.sources.quarantine import Quarantine
 from valuelink.sources.tables import AppendTable, SnapshotTable
@@ -51,9 +51,10 @@ class _Days:
 
 
 class FeedStream(StreamJob):
-    """A job on the feed's transactions. Unreadable pages are quarantined and do not stop it."""
+    """A job on the feed's transactions with certain ``codes``. Unreadable pages are quarantined and do not stop it."""
 
     input_schema = FEED_PAGES
+    codes: tuple[str, ...] = SIGNING_CODES
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
@@ -67,7 +68,7 @@ class FeedStream(StreamJob):
 
     def apply(self, batch: DataFrame) -> None:
         """Parse the pages once and pass their transactions on."""
-        self.apply_transactions(flatten_pages(self.quarantine.screen_pages(batch)))
+        self.apply_transactions(self.quarantine.screen_pages(batch, self.codes))
 
     @abstractmethod
     def apply_transactions(self, transactions: DataFrame) -> None:
@@ -127,6 +128,8 @@ class TeamActivityStream(FeedStream):
 class ReleaseToSigningStream(FeedStream):
     """Pairs each release with the same name's signings in the following days, whichever arrives first."""
 
+    codes = (*SIGNING_CODES, RELEASE_CODE)
+
     def __init__(self, spark: SparkSession, path: str, days: int = DAYS_ON_MARKET) -> None:
         super().__init__(spark, path)
         self.days = days

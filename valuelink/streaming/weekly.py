@@ -1,15 +1,18 @@
 """The stream of weekly rows and their corrections."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from valuelink.jobs.incremental import CurrentWeeks
-from valuelink.plans.careers import WEEK_KEY, corrected_totals
+from valuelink.operators.lookup import as_lookup
+from valuelink.plans.careers import WEEK_KEY, corrected_totals, current_versions, identified_weeks
 from valuelink.schemas import BIGINT, DOUBLE, INT, STRING, WEEKLY_STATS, columns
-from valuelink.sources.tables import SnapshotTable
+from valuelink.session import checkpoint_and_measure
+from valuelink.sources.tables import AppendTable, KeyedTable
 from valuelink.streaming.base import StreamJob
 
 _VERSIONS = StructType([WEEKLY_STATS[name] for name in (*WEEK_KEY, "published_at", "fantasy_points")])
+_SEASON_KEY = ["player_id", "season"]
 _TOTALS = columns(player_id=STRING, season=INT, week_count=BIGINT, last_week=INT, fantasy_points=DOUBLE)
 
 
@@ -20,14 +23,23 @@ class CorrectedTotalsStream(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
-        self.weeks = CurrentWeeks(spark, f"{path}/current_weeks", _VERSIONS)
-        self.totals = SnapshotTable(spark, f"{path}/season_totals", _TOTALS, partition_by="season")
+        self.versions = AppendTable(spark, f"{path}/week_versions", _VERSIONS, partition_by="season")
+        self.totals = KeyedTable(spark, f"{path}/season_totals", _SEASON_KEY, _TOTALS)
 
     def apply(self, batch: DataFrame) -> None:
-        """Touched seasons are summed afresh from their current weeks, so no points ever have to be taken back."""
-        seasons = self.weeks.merge(batch)
-        if seasons:
-            self.totals.replace(corrected_totals(self.weeks.table.read(seasons)))
+        """The batch's players are summed afresh from their current weeks, so no points have to be taken back.
+
+        A batch that is delivered again stores its versions twice, which changes no total.
+        """
+        weeks, found = checkpoint_and_measure(
+            current_versions(identified_weeks(batch.to(_VERSIONS))), seasons=F.collect_set("season")
+        )
+        if not found["seasons"]:
+            return
+        self.versions.commit(self.versions.stage(weeks))
+        touched = as_lookup(weeks.select(*_SEASON_KEY).distinct())
+        stored = self.versions.read(found["seasons"]).join(touched, _SEASON_KEY, "left_semi")
+        self.totals.upsert(corrected_totals(current_versions(stored)))
 
     def read(self) -> DataFrame:
         """One row per player and season."""
