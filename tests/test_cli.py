@@ -29,6 +29,7 @@ def folder(make_inputs) -> str:
         ("backfill transactions --only 2026-03", "SGN"),
         ("merge-weeks", "Ann Lee"),
         ("add-weeks", "passer"),
+        ("reviews", "exact"),
     ],
 )
 def test_jobs_show_their_result(folder, tmp_path, capsys, command, shown):
@@ -36,13 +37,15 @@ def test_jobs_show_their_result(folder, tmp_path, capsys, command, shown):
     assert shown in capsys.readouterr().out
 
 
-def test_refresh_from_a_csv_sheet_and_publish(spark, folder, tmp_path):
+def test_refresh_from_a_csv_sheet_reprice_and_publish(spark, folder, tmp_path):
     sheet, output, url = tmp_path / "terms.csv", str(tmp_path / "out"), in_process_database(spark)
     sheet.write_text("player_name,contract_years,total_value_m,aav_m\nAnn Lee,2,10.0,5.0\n")
     assert main(["refresh", "--input", folder, "--sheet", str(sheet), "--output", output]) == 0
+    sheet.write_text("player_name,contract_years,total_value_m,aav_m\nAnn Lee,2,N/A,4.0\n")
+    assert main(["reprice", "--sheet", str(sheet), "--output", output]) == 0
     assert main(["publish", "--warehouse", output, "--url", url]) == 0
     published = JdbcTable(spark, url, "fact_contracts", "player_id").read()
-    assert_rows(published, [("id-1", "ZOL", 2, 10.0, 5.0, 0.1, "solid", 3)])
+    assert_rows(published, [("id-1", "ZOL", 2, None, 4.0, 0.125, "solid", 3)])
 
 
 def test_stream(spark, tmp_path, capsys):

@@ -136,3 +136,26 @@ def test_review_sample(spark, folder):
 )
 def test_no_plays_give_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).isEmpty()
+
+
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+def test_the_best_signings_within_each_budget_equal_a_table_of_all_spendings(spark, awkward_dir, empty_dir, tables):
+    folder = {"sample": data_dir("sf0.01"), "awkward": awkward_dir, "empty": empty_dir}[tables]
+    joined = "dim_players JOIN fact_performance USING (player_id) JOIN fact_contracts USING (player_id)"
+    usable = "position IS NOT NULL AND isfinite(aav) AND aav > 0 AND isfinite(epa_total)"
+    candidates = rows_of(run_sql(f"SELECT position, player_id, aav, epa_total FROM {joined} WHERE {usable}", folder))
+    positions = sorted({position for position, *_ in candidates})
+    most = np.zeros(100_001)
+    for position in positions:
+        before = most.copy()
+        for cost, epa in ((round(aav * 1_000), epa) for own, _, aav, epa in candidates if own == position):
+            most[cost:] = np.maximum(most[cost:], before[: max(len(most) - cost, 0)] + epa)
+
+    found = market.best_signings_within_budget(spark, folder)
+    assert [kind for _, kind in found.dtypes] == ["int", "string", "string", "double", "double", "double"]
+    rows = rows_of(found)
+    assert sorted(row[:2] for row in rows) == [(budget, own) for budget in range(5, 101, 5) for own in positions]
+    for budget, *_, total in rows:
+        chosen = [row[1:5] for row in rows if row[0] == budget and row[2] is not None]
+        assert set(chosen) <= set(candidates) and sum(aav for _, _, aav, _ in chosen) <= budget + 1e-6
+        assert total == pytest.approx(most[budget * 1_000]) == sum(epa for *_, epa in chosen)

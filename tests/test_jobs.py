@@ -7,15 +7,20 @@ from itertools import permutations
 import pytest
 
 from tests.league import awkward_league, line, move, page, play, table, week
-from tests.support import assert_rows, rows_of
+from tests.support import assert_equals_sql, assert_rows, rows_of, session_options
 from valuelink.jobs.backfill import backfill_contracts, backfill_stats
 from valuelink.jobs.checks import DataQualityError, check_constraints, check_stored_metrics
 from valuelink.jobs.incremental import CurrentWeeks, RoleTotals
 from valuelink.jobs.ranking import rank_signings, value_signings
 from valuelink.jobs.refresh import Warehouse, refresh
+from valuelink.jobs.reviews import apply_reviews
+from valuelink.operators.lookup import BROADCAST_SETTING
 from valuelink.plans.matching import match_contracts
 from valuelink.plans.star import constraint_report, joined_star
 from valuelink.plans.valuation import tier_histogram
+from valuelink.queries import names
+from valuelink.queries.warehouse import refresh_star_schema
+from valuelink.queries.warehouse_sql import REFRESHED_STAR
 from valuelink.schemas import PLAYS, STAR, WEEKLY_STATS
 from valuelink.settings import DEFAULTS, Settings
 from valuelink.sources.inputs import Inputs
@@ -101,6 +106,62 @@ def test_a_month_without_signings(spark, league, tmp_path):
     assert_rows(tier_histogram(value_signings(league, july).valued).select("contract_count"), [(0,)] * 6)
 
 
+def test_a_refresh_on_tables_too_large_to_broadcast_gives_the_same_rows(spark, awkward_dir):
+    with session_options(spark, {BROADCAST_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_equals_sql(refresh_star_schema(spark, awkward_dir), REFRESHED_STAR, awkward_dir)
+
+
+def test_borderline_names_are_listed_even_if_the_threshold_is_above_them(spark, league, tmp_path):
+    strict, expected = Settings(threshold=95), [("Mitch Drolisky", "Mitchell Drolisky", 90, None, "ZOL", 4.0)]
+    best = rank_signings(league, strict, str(tmp_path / "out"))
+    assert_rows(best.where("player_name = 'Mitch Drolisky'").select("epa_per_play"), [(None,)])
+    assert_rows(SnapshotTable(spark, str(tmp_path / "out" / "borderline_matches")).read(), expected)
+    assert_rows(names.borderline_matches(spark, league.folder, strict), expected)
+
+
+def test_the_part_of_the_season_applies_to_name_queries_too(spark, make_inputs):
+    weekly = [week("1", "Ann Lee", season_type="POST"), week("2", "Bo Vu")]
+    folder = make_inputs(weekly_stats=weekly, transaction_feed=[page(1, 1, move("Ann Lee"))]).folder
+    columns = {names.resolve_names: "matched_name", names.backfill_player_id: "player_id"}
+    for query, column in columns.items():
+        assert_rows(query(spark, folder, Settings(season_type="REG")).select(column), [(None,)])
+
+
+def test_verdicts_decide_matches_and_the_undecided_are_queued(spark, make_inputs, tmp_path, caplog):
+    caplog.set_level(logging.INFO, "valuelink")
+    verdicts = [("Bubba", True), ("Bubba", True), ("Bubba", False), ("Mitchell Drolisky", False)]
+    verdicts += [("Mitchel Drolisk", False), ("Mitch Drolisky", True), ("MITCH DROLISKY", False), ("Stranger", None)]
+    signed = ["Bubba", "Mitchell Drolisky", "Mitchel Drolisk", "Mitch Drolisky", "Mitchel Drolisky", "Stranger"]
+    inputs = make_inputs(
+        weekly_stats=[week("1", "Mitchell Drolisky")],
+        transaction_feed=[page(1, 1, *map(move, signed))],
+        name_reviews=[{"feed_name": name, "stats_name": signed[1], "same_player": same} for name, same in verdicts],
+    )
+    matches = apply_reviews(inputs, Settings(threshold=95), str(tmp_path / "out")).select("player_name", "status")
+    statuses = ["confirmed", "exact", "unmatched", "below_threshold", "fuzzy", "unmatched"]
+    assert_rows(matches, zip(signed, statuses, strict=True))
+    queue = SnapshotTable(spark, str(tmp_path / "out" / "review_queue")).read()
+    assert_rows(queue, [("Mitch Drolisky", "Mitchell Drolisky", 90, "below_threshold")])
+    assert "unmatched 2, exact 1, confirmed 1, fuzzy 1, below_threshold 1" in caplog.text
+
+
+def test_repricing_takes_each_names_first_line_and_adds_no_contract(spark, make_inputs, tmp_path):
+    named = {"1": " ANN LEE", "2": "Ann Lee", "3": "Bo Vu", "4": "Not In Sheet", "5": "Ann Lee"}
+    inputs = make_inputs(
+        dim_players=[{"player_id": key, "full_name": name} for key, name in named.items()],
+        fact_performance=[{"player_id": "1", "epa_per_play": 0.2}],
+        fact_contracts=[{"player_id": key, "new_team": " X", "aav": 9.0, "value_tier": "fair"} for key in "1234"],
+        financials=[line(7, "ann lee", 1.0), line(2, "Ann Lee ", 3.0), line(3, "Bo Vu", None)],
+    )
+    warehouse = Warehouse(spark, str(tmp_path / "star"))
+    warehouse.create_missing(inputs.stored)
+    for _ in range(2):
+        warehouse.reprice(inputs.sheet)
+    found = warehouse.read("fact_contracts").where("new_team = ' X'").drop("new_team", "total_value", "signing_month")
+    unvalued = [("2", 1, 3.0, None, None), ("3", 1, None, None, None), ("4", None, 9.0, None, "fair")]
+    assert_rows(found, [("1", 1, 3.0, 0.066667, "solid"), *unvalued])
+
+
 def test_ranking_lists_borderline_matches(spark, league, tmp_path):
     best = rank_signings(league, DEFAULTS, str(tmp_path / "out"), count=3)
     assert_rows(best.select("value_rank", "player_name"), [(1, "Ann Lee"), (2, "Ann Lee"), (3, "Mitch Drolisky")])
@@ -191,3 +252,12 @@ def test_role_totals_take_each_week_once_even_out_of_order(spark, tmp_path):
     assert reopened().add_weeks(plays, [4]) == []
     assert reopened().applied_weeks() == {1, 2, 3, 4}
     assert_rows(reopened().read(), [("1", "passer", 4, 4, 10.0, 2.5, 1.0)])
+
+
+def test_plays_that_arrive_after_their_week_was_applied_are_reported(spark, tmp_path, caplog):
+    totals, plays = RoleTotals(spark, str(tmp_path), 2025), [play(1, 1.0, "1"), play(2, 1.0, "1", receiver="2")]
+    for _ in range(2):
+        totals.catch_up(table(plays[:1], PLAYS))
+    assert not caplog.text
+    totals.catch_up(table(plays, PLAYS))
+    assert "2 credits arrived after their week was applied" in caplog.text

@@ -5,6 +5,7 @@ import random
 from collections import Counter
 from datetime import date, timedelta
 from itertools import pairwise, product
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -12,9 +13,12 @@ from pyspark.sql import functions as F
 
 from tests.league import NAN, table
 from tests.support import assert_rows, plain_effects, plain_greedy, rows_of, session_options
+from valuelink.operators import graph
 from valuelink.operators.backfitting import additive_effects
 from valuelink.operators.bootstrap import bootstrap_mean_intervals
 from valuelink.operators.graph import connected_components, greedy_matching
+from valuelink.operators.knapsack import best_selections
+from valuelink.operators.lookup import Lookup
 from valuelink.operators.neighbours import nearest_neighbours
 from valuelink.operators.profiling import empty_columns
 from valuelink.operators.range_join import join_within_days
@@ -81,15 +85,49 @@ def test_components_of_a_chain_a_star_and_a_clique():
     assert_rows(connected_components(table(links, "a string, b string")), expected)
 
 
-@pytest.mark.parametrize("sequential_pairs", [0, 1_000])
-def test_greedy_matching_equals_going_through_the_pairs(sequential_pairs):
+@pytest.mark.parametrize("ranges", [1, 3, 25])
+def test_greedy_matching_equals_going_through_the_pairs(ranges):
     rng = random.Random(0)
     pairs = sorted((rng.randint(0, 3), a, b) for a, b in rng.sample(list(product("abcdefghijkl", repeat=2)), 50))
     rows = table(pairs, "cost int, a string, b string")
-    found = greedy_matching(rows, "a", "b", ["cost", "a", "b"], sequential_pairs)
+    found = greedy_matching(rows, "a", "b", ["cost", "a", "b"], ranges)
     assert_rows(found.select("a", "b"), plain_greedy(pair[1:] for pair in pairs).items())
 
 
+def test_a_long_chain_of_rivals_takes_no_more_passes_than_ranges(monkeypatch):
+    chain = [(cost, f"a{cost // 2}", f"b{(cost + 1) // 2}") for cost in range(20_000)]
+    store = Mock(wraps=graph.store_and_count)
+    monkeypatch.setattr(graph, "store_and_count", store)
+    found = greedy_matching(table(chain, "cost int, a string, b string"), "a", "b", ["cost"], ranges=4)
+    assert_rows(found, chain[::2])
+    assert store.call_count <= 1 + 2 * 4
+
+
+def test_best_selections_equal_trying_every_selection():
+    rng = random.Random(0)
+    items = [("abcde"[n % 5], f"item {n}", rng.randint(1, 40) / 10, rng.randint(-3, 12) / 4) for n in range(25)]
+    items += [("useless", "u", 1.0, 0.0), ("dear", "d", 99.0, 50.0)]
+    budgets, groups = [-1.0, 0.3, 2.0, 4.5, 7.0, 30.0], sorted({item[0] for item in items})
+    choices = ([(0.0, 0.0), *(item[2:] for item in items if item[0] == group)] for group in groups)
+    sums = [tuple(map(sum, zip(*choice, strict=True))) for choice in product(*choices)]
+    rows = table(items, "g string, id string, price double, gain double")
+    found = rows_of(best_selections(rows, "g", "price", "gain", budgets).select("budget", "total_worth", *rows.columns))
+    assert sorted((budget, group) for budget, _, group, *_ in found) == list(product(budgets, groups))
+    for budget in budgets:
+        best = max((gain for price, gain in sums if price <= budget + 1e-6), default=0)
+        chosen = [row[2:] for row in found if row[0] == budget and row[3]]
+        assert {row[1] for row in found if row[0] == budget} == {best} == {sum(item[3] for item in chosen)}
+        assert set(chosen) <= set(items) and sum(item[2] for item in chosen) <= max(budget, 0) + 1e-6
+    assert_rows(best_selections(rows.limit(0), "g", "price", "gain", budgets), [])
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_a_lookup_too_large_to_broadcast_gives_the_rows_of_a_plain_join(how):
+    many = table([(["hot", None, str(n % 20)][n % 3], n) for n in range(300)], "key string, n int")
+    few = table([("hot", 1), ("hot", 2), ("7", 3), (None, 4), ("unused", 5)], "key string, found int")
+    assert_rows(Lookup(few, max_bytes=0).attach(many, "key", how), rows_of(many.join(few, "key", how)))
+
+
 def test_nearest_neighbours_among_clusters_duplicates_and_outliers():
     rng = random.Random(0)
     spots = [(0.0, 0.0, 0.0)] * 150 + [(1.0, rng.random(), 0.0) for _ in range(200)] + [(1e6, -1e6, 3.0)]

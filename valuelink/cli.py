@@ -8,15 +8,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from valuelink.jobs import backfill, extract, incremental, ranking, refresh, registry
+from valuelink.jobs import backfill, extract, incremental, publish, ranking, refresh, registry, reviews
 from valuelink.plans import star
 from valuelink.plans.contracts import CONTRACT
 from valuelink.queries import feed, market, models, names, plays, statistics, valuation, warehouse
-from valuelink.schemas import STAR
 from valuelink.session import build_session
 from valuelink.settings import DEFAULTS, Settings
 from valuelink.sources.inputs import Inputs
-from valuelink.sources.jdbc import JdbcTable
 from valuelink.sources.quarantine import Quarantine
 from valuelink.sources.tables import SnapshotTable
 from valuelink.streaming.contracts import ContractStream
@@ -111,7 +109,7 @@ def _merge_weeks(inputs: Inputs, settings: Settings, args: argparse.Namespace) -
 def _add_weeks(inputs: Inputs, settings: Settings, args: argparse.Namespace) -> DataFrame:
     """Add the season's new weeks of plays to the running EPA totals."""
     totals = incremental.RoleTotals(inputs.spark, f"{args.output}/role_totals", settings.season)
-    totals.catch_up(inputs.plays, args.bulk_through)
+    totals.catch_up(extract.part_of_season(inputs.plays, settings), args.bulk_through)
     return totals.read()
 
 
@@ -123,11 +121,20 @@ def _identities(inputs: Inputs, settings: Settings, args: argparse.Namespace) ->
 def _publish(inputs: Inputs, settings: Settings, args: argparse.Namespace) -> DataFrame:
     """Upsert a refreshed star schema into a relational database, one transaction per table."""
     tables = refresh.Warehouse(inputs.spark, args.warehouse).read_as_written()
-    for name in STAR:
-        target = JdbcTable(inputs.spark, args.url, name, "player_id")
-        if not target.create_if_absent(tables[name]):
-            target.upsert(tables[name])
-    return star.joined_star(tables)
+    quarantine = Quarantine(inputs.spark, f"{args.warehouse}/quarantine")
+    return star.joined_star(publish.publish(tables, args.url, quarantine))
+
+
+def _reprice(inputs: Inputs, settings: Settings, args: argparse.Namespace) -> DataFrame:
+    """Bring the stored contracts into line with an edited sheet, without reading feed or statistics."""
+    target = refresh.Warehouse(inputs.spark, args.output)
+    target.reprice(inputs.sheet)
+    return target.read("fact_contracts")
+
+
+def _reviews(inputs: Inputs, settings: Settings, args: argparse.Namespace) -> DataFrame:
+    """Apply the manual verdicts to the month's name matches, and queue the undecided ones."""
+    return reviews.apply_reviews(inputs, settings, args.output)
 
 
 def _stream(inputs: Inputs, settings: Settings, args: argparse.Namespace) -> DataFrame:
@@ -199,6 +206,8 @@ def _parser() -> argparse.ArgumentParser:
     add("merge-weeks", _merge_weeks)
     add("add-weeks", _add_weeks).add_argument("--bulk-through", type=int, default=0, metavar="WEEK")
     add("identities", _identities)
+    add("reviews", _reviews)
+    add("reprice", _reprice)
     options = add("publish", _publish, writes=False)
     options.add_argument("--warehouse", required=True, help="the output folder of a refresh")
     options.add_argument("--url", required=True, help="JDBC URL of the database")

@@ -1,9 +1,13 @@
 """Reports on the stored star schema: who is paid what, for which production."""
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from valuelink.functions.numbers import nan_to_null, sum_or_zero
+from valuelink.operators.knapsack import best_selections
 from valuelink.operators.lookup import as_lookup
 from valuelink.operators.neighbours import nearest_neighbours
 from valuelink.operators.ranking import count_lower, number_rows, top_per_group
@@ -95,6 +99,21 @@ def position_percentiles(players: DataFrame, performance: DataFrame, contracts:
     )
 
 
+def best_within_budgets(
+    players: DataFrame, performance: DataFrame, contracts: DataFrame, budgets: Sequence[int]
+) -> DataFrame:
+    """Per budget and position, the contract in the affordable selection with the most EPA; null if it has none."""
+    aav, epa = F.col("aav"), F.col("epa_total")
+    candidates = checkpoint(
+        contracts.where((aav > 0) & (aav < math.inf))
+        .join(players.dropna(subset=["position"]), "player_id")
+        .join(performance.where(F.abs(epa) < math.inf), "player_id")
+        .select("position", "player_id", "aav", "epa_total")
+    )
+    best = best_selections(candidates, "position", "aav", "epa_total", budgets)
+    return best.select("budget", *candidates.columns, F.col("total_worth").alias("selection_epa"))
+
+
 def comparables(players: DataFrame, performance: DataFrame, contracts: DataFrame, count: int = 5) -> DataFrame:
     """For each player, the paid players at the same position whose performance is nearest, and their pay.
 

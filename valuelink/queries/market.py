@@ -1,5 +1,7 @@
 """Reports on the stored star schema."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from valuelink.jobs.checks import check_stored_metrics, row_counts
@@ -39,6 +41,13 @@ def comparable_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.comparables(*map(Inputs(spark, data_dir).stored, STAR))
 
 
+def best_signings_within_budget(
+    spark: SparkSession, data_dir: str, budgets: Sequence[int] = range(5, 101, 5)
+) -> DataFrame:
+    """For each budget in millions, the contracts, at most one per position, that together buy the most EPA."""
+    return market.best_within_budgets(*map(Inputs(spark, data_dir).stored, STAR), budgets)
+
+
 def tier_confidence(spark: SparkSession, data_dir: str, season: int = DEFAULTS.season, seed: int = 0) -> DataFrame:
     """Whether each regular player's tier holds throughout the 90% interval of their EPA per play."""
     inputs = Inputs(spark, data_dir)

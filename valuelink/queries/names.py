@@ -3,15 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from valuelink.functions.dates import month_end
-from valuelink.jobs.extract import extract_contracts, extract_signings, extract_stats, extract_transactions
+from valuelink.jobs.extract import (
+    extract_contracts,
+    extract_signings,
+    extract_stats,
+    extract_totals,
+    extract_transactions,
+)
 from valuelink.jobs.registry import update_registry
+from valuelink.jobs.reviews import apply_reviews
+from valuelink.operators.lookup import Lookup
 from valuelink.operators.similarity_join import similar_keys
 from valuelink.plans import free_agency, linking, match_tuning, matching, statistics
 from valuelink.plans.contracts import CONTRACT, attach_terms
-from valuelink.session import checkpoint, scratch_path
+from valuelink.session import scratch_path
 from valuelink.settings import DEFAULTS, Settings
 from valuelink.sources.inputs import Inputs
 
+# With verdicts to rely on, only names that are nearly equal need match without one.
+WITH_REVIEWS = Settings(threshold=95)
+
 
 def name_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spelling in the statistics and the sheet, with the key on which it is matched."""
@@ -21,12 +32,12 @@ def name_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def name_lookup(spark: SparkSession, data_dir: str, season: int = DEFAULTS.season) -> DataFrame:
     """The statistics name that each key stands for."""
-    return matching.name_lookup(_named_totals(Inputs(spark, data_dir), season))
+    return matching.name_lookup(extract_totals(Inputs(spark, data_dir), Settings(season)))
 
 
 def duplicate_names(spark: SparkSession, data_dir: str, season: int = DEFAULTS.season) -> DataFrame:
     """Names on several statistics rows, with the counts that tell namesakes from traded players."""
-    return matching.shared_names(_named_totals(Inputs(spark, data_dir), season))
+    return matching.shared_names(extract_totals(Inputs(spark, data_dir), Settings(season)))
 
 
 def collapse_duplicate_names(spark: SparkSession, data_dir: str, season: int = DEFAULTS.season) -> DataFrame:
@@ -53,8 +64,15 @@ def borderline_matches(spark: SparkSession, data_dir: str, settings: Settings =
     """The contracts whose name only just matched, for a person to confirm."""
     inputs = Inputs(spark, data_dir)
     contracts, _ = extract_contracts(inputs, settings.signing_month)
-    resolved = matching.resolve_names(contracts, _lookup(inputs, settings), settings.threshold)
-    return matching.borderline(contracts.join(resolved, "player_name"))
+    index = matching.NameIndex(Lookup(_lookup(inputs, settings)))
+    return matching.borderline(index.match(contracts, settings.threshold))
+
+
+def apply_match_reviews(
+    spark: SparkSession, data_dir: str, settings: Settings = WITH_REVIEWS, output: str | None = None
+) -> DataFrame:
+    """Each signed name's match once the manual verdicts count. The undecided ones are queued under ``output``."""
+    return apply_reviews(Inputs(spark, data_dir), settings, output or scratch_path(spark, "reviews"))
 
 
 def match_review_sample(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, seed: int = 0) -> DataFrame:
@@ -66,14 +84,14 @@ def backfill_player_id(spark: SparkSession, data_dir: str, settings: Settings =
     """The month's contracts with the player id that bears their literal name."""
     inputs = Inputs(spark, data_dir)
     contracts = attach_terms(extract_signings(inputs, settings.signing_month), inputs.sheet).select(*CONTRACT)
-    return matching.backfill_player_id(contracts, _named_totals(inputs, settings.season))
+    return matching.backfill_player_id(contracts, extract_totals(inputs, settings))
 
 
 def resolve_namesakes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Where a signed name fits several players, the likeliest by former team and position."""
     inputs = Inputs(spark, data_dir)
     signings = extract_signings(inputs, settings.signing_month)
-    return linking.likeliest_namesakes(signings, _named_totals(inputs, settings.season))
+    return linking.likeliest_namesakes(signings, extract_totals(inputs, settings))
 
 
 def recover_financials(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -86,7 +104,7 @@ def one_to_one_name_matches(spark: SparkSession, data_dir: str, settings: Settin
     """Signed names matched so that no two of them claim the same player."""
     inputs = Inputs(spark, data_dir)
     signed = linking.distinct_keys(extract_signings(inputs, settings.signing_month), "player_name")
-    played = linking.distinct_keys(_named_totals(inputs, settings.season), "player_name")
+    played = linking.distinct_keys(extract_totals(inputs, settings), "player_name")
     return linking.one_to_one(signed, played, settings.threshold)
 
 
@@ -123,14 +141,15 @@ def unsigned_free_agents(spark: SparkSession, data_dir: str, settings: Settings
     return free_agency.unsigned_players(extract_transactions(inputs), stats, month_end(settings.signing_month))
 
 
-def player_identity_registry(spark: SparkSession, data_dir: str, threshold: int = DEFAULTS.threshold) -> DataFrame:
-    """Every mention of a player in statistics, feed and sheet, with the person behind it and the evidence."""
-    return update_registry(Inputs(spark, data_dir), scratch_path(spark, "registry"), threshold)
+def player_identity_registry(
+    spark: SparkSession, data_dir: str, threshold: int = DEFAULTS.threshold, output: str | None = None
+) -> DataFrame:
+    """Every mention of a player in statistics, feed and sheet, with the person behind it and the evidence.
 
-
-def _named_totals(inputs: Inputs, season: int) -> DataFrame:
-    return statistics.with_full_names(statistics.season_totals(inputs.weekly, season))
+    Runs that name the same ``output`` share one registry, and so keep their ids.
+    """
+    return update_registry(Inputs(spark, data_dir), output or scratch_path(spark, "registry"), threshold)
 
 
 def _lookup(inputs: Inputs, settings: Settings) -> DataFrame:
-    return checkpoint(matching.name_lookup(_named_totals(inputs, settings.season)))
+    return matching.name_lookup(extract_totals(inputs, settings))

@@ -72,6 +72,28 @@ BORDERLINE_MATCHES = f"""
     FROM ({MONTHLY_CONTRACTS}) JOIN ({RESOLVED_NAMES}) USING (player_name) WHERE match_score BETWEEN 85 AND 92
 """
 
+_CONFIRMED = scored(f"SELECT *, {sort_words('left_key')} AS a, {sort_words('right_key')} AS b FROM votes WHERE net > 0")
+
+REVIEWED_MATCHES = f"""
+    WITH lookup AS MATERIALIZED ({NAME_LOOKUP}), signed AS MATERIALIZED ({_SIGNED_NAMES}), votes AS MATERIALIZED (
+        SELECT {name_key("feed_name")} AS left_key, {name_key("stats_name")} AS right_key,
+            sum(2 * same_player::INT - 1) AS net
+        FROM name_reviews GROUP BY ALL
+    ), inexact AS (FROM signed ANTI JOIN lookup USING (name_key)), candidates AS (
+        SELECT name_key AS left_key, name_key AS right_key, 100 AS ratio, 100 AS score, 1 AS kind FROM lookup
+        UNION ALL SELECT left_key, right_key, ratio, score, 2 FROM ({_CONFIRMED})
+        UNION ALL SELECT *, 3 FROM ({key_pairs("inexact", "lookup", 85)})
+        ANTI JOIN (FROM votes WHERE net < 0) USING (left_key, right_key)
+    ), best AS (
+        SELECT DISTINCT ON (left_key) left_key, stats_name, score, kind
+        FROM candidates JOIN lookup ON name_key = right_key ORDER BY kind, ratio DESC, right_key
+    )
+    SELECT player_name, stats_name AS candidate_name, score AS match_score,
+        coalesce(['exact', 'confirmed', if(score >= 95, 'fuzzy', 'below_threshold')][kind], 'unmatched') AS status,
+        coalesce(kind = 3 AND score <= 92, false) AS needs_review
+    FROM signed LEFT JOIN best ON left_key = name_key
+"""
+
 CONTRACTS_WITH_PLAYER_ID = f"""
     SELECT c.*, (SELECT min(player_id) FROM ({SEASON_TOTALS}) WHERE player_display_name = c.player_name) AS player_id
     FROM ({MONTHLY_CONTRACTS}) c

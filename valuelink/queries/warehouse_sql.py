@@ -1,10 +1,12 @@
 """The results of ``warehouse`` in DuckDB SQL."""
 
 from valuelink.queries.feed_sql import CONTRACT_ORDER
-from valuelink.queries.sql_fragments import rounded, strip, strip_to_null
+from valuelink.queries.sql_fragments import number, rounded, strip, strip_to_null
 from valuelink.queries.statistics_sql import PLAYER_STATS, STATS_ORDER
 from valuelink.queries.valuation_sql import VALUED
-from valuelink.schemas import STAR
+from valuelink.schemas import DOUBLE, STAR
+
+_DOUBLES = [field.name for schema in STAR.values() for field in schema if field.dataType == DOUBLE]
 
 
 def _refresh(keep_stored: bool) -> str:
@@ -66,6 +68,15 @@ REFRESHED_STAR = f"""
     LEFT JOIN new_fact_performance USING (player_id) LEFT JOIN new_fact_contracts USING (player_id)
 """
 
+PUBLISHED_STAR = f"""
+    SELECT * REPLACE ({", ".join(f"{number(name)} AS {name}" for name in _DOUBLES)})
+    FROM dim_players
+    LEFT JOIN fact_performance USING (player_id)
+    LEFT JOIN (FROM fact_contracts WHERE (length(new_team) > 10 OR length(value_tier) > 20) IS NOT TRUE)
+        USING (player_id)
+    WHERE greatest(length(position), length(team_2025), 0) <= 10
+"""
+
 ROW_BOUNDS_REPORT = f"""
     {REFRESH}, counts(table_name, rows_upserted, row_count, min_rows, max_rows) AS (
         SELECT 'dim_players', (SELECT count(*) FROM batch_dim_players), count(*), 1500::BIGINT, 2000::BIGINT
