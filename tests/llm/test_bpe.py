@@ -46,7 +46,7 @@ def test_odd_and_long_texts_equal_the_library(spark, name):
 @pytest.mark.parametrize("name", VOCABULARIES)
 def test_characters_from_all_of_unicode_equal_the_library(name):
     points = [*range(0x3400), *range(0x3400, 0xD800, 13), *range(0xE000, 0x20000, 7), *range(0x20000, 0x110000, 997)]
-    texts = [f"A{character}̣́1{character}! {character}" for character in map(chr, points)]
+    texts = [f"A{character}\u0323\u03011{character}! {character}" for character in map(chr, points)]
     path = queries.tokenizer_file(name)
     codec, library = bpe.BytePairCodec(Path(path).read_text(encoding="utf-8")), Tokenizer.from_file(path)
     for part in batched(texts, 5_000):
@@ -58,7 +58,7 @@ def test_decoding_skips_what_is_no_id_and_replaces_broken_bytes(spark):
     path = queries.tokenizer_file("byte_bpe_50k.json")
     lists = [None, [], [64, None, -1, 2**40, 65], [127], [64]]
     decoded = by_id(bpe.decode(frame(list(enumerate(lists)), "doc_id long, ids array<long>").coalesce(1), path))
-    assert [row["decoded"] for row in decoded] == ["", "", "ab", "�", "a"]
+    assert [row["decoded"] for row in decoded] == ["", "", "ab", "\ufffd", "a"]
 
 
 def test_clashing_columns_are_replaced_and_an_empty_table_stays_empty(spark):
@@ -67,6 +67,13 @@ def test_clashing_columns_are_replaced_and_an_empty_table_stays_empty(spark):
     assert_rows(bpe.encode(frame([], columns), path, "the.text"), [])
 
 
+def test_bytes_that_are_no_utf8_are_read_as_replacement_characters(spark):
+    # A text broken on purpose for this test.
+    broken = spark.sql("SELECT string(X'61FF62') AS text")
+    encoded = bpe.encode(broken, queries.tokenizer_file("byte_bpe_50k.json"), with_decoded=True)
+    assert_rows(encoded.select("decoded"), [("a\ufffdb",)])
+
+
 def test_settings_that_cannot_be_honoured_are_refused():
     spec = json.loads(Path(queries.tokenizer_file(VOCABULARIES[0])).read_text(encoding="utf-8"))
     with pytest.raises(ValueError, match="normalizer"):

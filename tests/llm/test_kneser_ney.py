@@ -90,6 +90,11 @@ def test_an_empty_corpus_and_clashing_columns():
     assert_rows(kneser_ney.score(documents([]), model), [])
 
 
+def test_a_model_is_never_written_over_another(tmp_path):
+    with pytest.raises(FileExistsError):
+        kneser_ney.train(documents(["a"]), folder=str(tmp_path))
+
+
 def test_the_sample_documents_beat_the_baseline_when_held_out(spark):
     scored = queries.language_model_scores(spark, data_dir("sf0.01"))
     assert_equals_sql(scored.drop("score", "perplexity"), queries_sql.UNIGRAM_SCORES, data_dir("sf0.01"))

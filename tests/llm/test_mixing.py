@@ -89,7 +89,7 @@ def test_the_sample_documents_come_near_their_targets_and_reruns_agree(spark):
 
 
 def test_odd_and_long_texts_equal_the_sql(spark, tmp_path):
-    sources = ["b", None, "B", "\U0001f600", "～", ""]
+    sources = ["b", None, "B", "\U0001f600", "\uff5e", ""]
     rows = [(n, text, sources[n % 6]) for n, text in enumerate([*ODD_TEXTS * 3, "long " * 300_000])]
     folder = write_table(tmp_path, "documents", rows * 2, "doc_id long, text string, source string")
     mix = queries.source_mix(spark, folder).drop("taken", "source", "copies")

@@ -63,7 +63,7 @@ def blocks(source: str) -> list[str]:
         ("<div>a<br>b<br> <br>c<hr>d<ul><li>e<li>f</ul>g</div>", ["a b", "c", "d", "e", "f", "g"]),
         ("<p>a<span hidden><span>x</span>y</span>b<button>x</button><svg/>c<div style='display: none'>x", ["abc"]),
         ("<pre><span class=comment># kept</span></pre></div></p>tail<a href='", ["# kept", "tail"]),
-        (f"&#{'9' * 5_000}; &#{'0' * 5_000}65; &#xD800;", ["� A �"]),
+        (f"&#{'9' * 5_000}; &#{'0' * 5_000}65; &#xD800;", ["\ufffd A \ufffd"]),
     ],
 )
 def test_blocks_of_visible_text(source, expected):
@@ -115,6 +115,8 @@ def test_odd_deep_and_long_pages(spark):
         ("http://c.example", "<div>" * 20_000 + "deep", "deep"),
         ("http://d.example", "<article><p>" + "<p>".join(long), "\n\n".join(long)),
         ("http://e.example", "<article><p>one</p></article><article><p>two</p></article>", "one"),
+        ("http://f.example", "<form><nav>menu</nav><article>wrapped text</article></form>", "wrapped text"),
+        ("http://g.example", "<section><p>first part</section><section><p>end</section>", "first part\n\nend"),
     ]
     assert extract(pages) == [article for *_, article in pages]
 

@@ -20,8 +20,8 @@ _BYTES_PER_ROW = 16
 
 
 def text_of(name: str) -> Column:
-    """The text in column ``name``, with null as the empty text."""
-    return F.coalesce(F.col(quoted(name)).cast("string"), F.lit(""))
+    """The text in column ``name``. Null is the empty text, and bytes that are no UTF-8 are replacement characters."""
+    return F.coalesce(F.make_valid_utf8(F.col(quoted(name)).cast("string")), F.lit(""))
 
 
 def slices(values: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:

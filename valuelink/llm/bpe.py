@@ -32,7 +32,7 @@ _INVISIBLE = [byte for byte in range(256) if not chr(byte).isprintable() or chr(
 _SPELLING = [chr(256 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256)]
 _BYTES = {character: byte for byte, character in enumerate(_SPELLING)}
 
-_BEYOND_LATIN = regex.compile(r"[^\x00-ſ]")
+_BEYOND_LATIN = regex.compile(r"[^\x00-\u017f]")
 _GONE = -1
 
 

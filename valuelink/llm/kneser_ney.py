@@ -26,6 +26,7 @@ from valuelink.llm.batches import per_worker, run_starts, slices, text_of, with_
 from valuelink.llm.hash_arrays import BLOCKS, HashArrays, MappedArrays, add_up, add_up_parts, from_blocks, to_blocks
 from valuelink.llm.words import Words, hash_texts, scramble, split_words
 from valuelink.session import scratch_path, shuffle_partitions
+from valuelink.sources.folders import Folder
 
 TOKENS_PER_SHARD = 1_000_000
 # The discounts for counts of 1, 2 and more that stand in where a corpus is too small to estimate them.
@@ -89,6 +90,8 @@ def train(
         raise ValueError("a Kneser-Ney model needs an order of at least 2")
     spark = documents.sparkSession
     folder = folder or scratch_path(spark, "kneser-ney")
+    if Folder(spark, folder).exists():
+        raise FileExistsError(f"{folder} exists already")
     texts = documents.select(text_of(text).alias("text"))
 
     vocabulary = HashArrays(f"{folder}/vocabulary", shuffle_partitions(spark), width=1)

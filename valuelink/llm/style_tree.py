@@ -41,6 +41,8 @@ MAX_LINK_SHARE = 0.6
 _CONSTANT = 0.05
 _UNSEEN = (1.0, 1, 1.0)
 _BODY = 0
+# Without a class, these lay a page out, so two of them side by side need have nothing in common.
+_LAYOUT_LABELS = ("div", "table", "tr", "td")
 _OUTLINES = "host long, text_hash long, nodes array<long>, features array<long>, weights array<float>"
 
 
@@ -88,6 +90,7 @@ def extract_main_text(
     """
     trees = build_style_trees(pages, url, html) if trees is None else trees
     rows = pages.select(F.struct("*").alias("row"), _host(url).alias("host"))
+    rows = Lookup(trees).attach(rows, "host").withColumn("html", F.col("row")[html])
 
     def compute(sources: pa.Array, hosts: pa.Array, nodes: pa.Array) -> list[list[str]]:
         sites, texts = {}, []
@@ -97,8 +100,7 @@ def extract_main_text(
             texts.append("\n\n".join(_WeighedPage(dom.parse(source), sites[host]).main_blocks()))
         return [texts]
 
-    inputs = F.coalesce(F.col("row")[html], F.lit("")), F.col("host"), F.col("nodes")
-    extracted = with_computed(Lookup(trees).attach(rows, "host"), compute, "text string", *inputs)
+    extracted = with_computed(rows, compute, "text string", text_of("html"), F.col("host"), F.col("nodes"))
     return extracted.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
@@ -157,37 +159,40 @@ def _outline(html: str) -> tuple:
 def _furniture(page: dom.Page) -> set[dom.Element]:
     """The elements in branches that call themselves menus, adverts, forms, comments and the like.
 
-    A class such as ``with-sidebar``, or a form, may wrap the whole article, so such names do not count on an
-    element that holds the title or main landmark and most of the text. A header inside an article keeps its headings.
+    The header of an article is furniture too, but for its headings.
     """
-    chars, holders = defaultdict(int), set()
-    for element in reversed(page.elements):
-        chars[element] += element.chars
-        chars[element.parent] += chars[element]
-        if element in holders or element.tag.name == "h1" or element.tag.landmark == "main":
-            holders.update((element, element.parent))
-
-    furniture, in_article, title_blocks = set(), set(), set()
+    wrappers = _wrappers(page)
+    furniture, in_article, in_header = set(), set(), set()
     for element in page.elements[1:]:
         tag, parent = element.tag, element.parent
-        if parent in furniture:
-            if parent not in title_blocks or tag.name not in dom.HEADINGS:
-                furniture.add(element)
-            if parent in title_blocks and not (tag.name in dom.FURNITURE_TAGS or tag.is_named_furniture):
-                title_blocks.add(element)
-        elif tag.name in dom.FURNITURE_TAGS or (
-            tag.is_named_furniture and not (element in holders and 2 * chars[element] > chars[page.elements[0]])
-        ):
-            is_title_block = parent in in_article and (tag.name == "header" or element in holders)
-            if is_title_block:
-                title_blocks.add(element)
-            if not (is_title_block and tag.name == "h1"):
-                furniture.add(element)
+        says_so = tag.name in dom.FURNITURE_TAGS or (tag.is_named_furniture and element not in wrappers)
+        if not says_so and parent in in_header and tag.name in dom.HEADINGS:
+            continue
+        if says_so or parent in furniture:
+            furniture.add(element)
+            if (parent in in_article and "header" in tag.label.lower()) or (parent in in_header and not says_so):
+                in_header.add(element)
         elif tag.landmark or parent in in_article:
             in_article.add(element)
     return furniture
 
 
+def _wrappers(page: dom.Page) -> set[dom.Element]:
+    """The elements that hold most of a page's text and also its title or main part, or lacking those its article.
+
+    Such an element wraps the article even if it is a form or has a class like ``with-sidebar``.
+    """
+    holders = {one for one in page.elements if one.tag.name == "h1" or one.tag.landmark == "main"}
+    holders = holders or {one for one in page.elements if one.tag.landmark and not one.tag.is_named_furniture}
+    chars = defaultdict(int)
+    for element in reversed(page.elements):
+        chars[element] += element.chars
+        chars[element.parent] += chars[element]
+        if element in holders:
+            holders.add(element.parent)
+    return {element for element in holders if 2 * chars[element] > chars[page.elements[0]]}
+
+
 @dataclass(slots=True)
 class _Branch:
     """An element and all below it, apart from furniture. ``mass`` is characters times their content importance."""
@@ -282,19 +287,23 @@ class _WeighedPage:
         while current is not scope:
             beside = [one for one in current.parent.children if one is not current and self._branches[one].mass]
             beside = [one for one in beside if self._branches[one].peak >= floor and self._is_important(one, floor)]
-            is_series = current.tag.label not in ("div", "td", "tr", "table")
-            if any(
-                (is_series and one.tag.label == current.tag.label)
-                or (one.tag.name in dom.TEXT_BLOCKS and not one.children and not self._branches[current].has_title)
-                or (2 * self._claim(one) >= claim and bool(one.children) and not self._branches[current].has_title)
-                for one in beside
-            ):
+            if beside:
+                if not any(self._carries_on(one, current, claim) for one in beside):
+                    break
                 main = current.parent
-            elif beside:
-                break
             current = current.parent
         return main
 
+    def _carries_on(self, sibling: dom.Element, part: dom.Element, claim: float) -> bool:
+        """Whether a sibling is the next of a series of parts or, while the title is missing, prose in its own right."""
+        if sibling.tag.label == part.tag.label and part.tag.label not in _LAYOUT_LABELS:
+            return True
+        if self._branches[part].has_title:
+            return False
+        if sibling.children:
+            return 2 * self._claim(sibling) >= claim
+        return sibling.tag.name in dom.TEXT_BLOCKS
+
     @staticmethod
     def _below(top: dom.Element) -> list[dom.Element]:
         found = [top]

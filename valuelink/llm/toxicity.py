@@ -46,7 +46,7 @@ _SEPARATORS = string.whitespace + string.punctuation
 _TO_SPACES = bytes.maketrans(_SEPARATORS.encode(), b" " * len(_SEPARATORS))
 _WORD = re.compile(f"[^{re.escape(_SEPARATORS)}]+")
 # Punctuation beyond ASCII that clings to the ends of words.
-_CLINGING = "¡¿«»‹›“”„‘’‚–—…·•。、！？ "
+_CLINGING = "¡¿«»‹›“”„‘’‚–—…·•。、！？\xa0"
 
 
 @dataclass(frozen=True)
