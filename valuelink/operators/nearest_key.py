@@ -33,7 +33,7 @@ from valuelink.functions.similarity import (
 from valuelink.functions.text import sort_words
 from valuelink.operators.lookup import Lookup
 from valuelink.operators.ranking import first_per_key, number_rows
-from valuelink.operators.tiling import TILE, crowded_keys, tile
+from valuelink.operators.tiling import TILE, tile
 from valuelink.session import checkpoint
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -54,9 +54,7 @@ def nearest_keys(left: DataFrame, right: DataFrame, keys_per_tile: int = KEYS_PE
     Returns the columns of ``similar_keys``, and no rows if ``right`` is empty.
     """
     seekers, blocks = checkpoint(_described(left, "left_key")), CandidateBlocks(right, keys_per_tile)
-    prospects = blocks.prospects(seekers.withColumn("to_beat", F.lit(0.0)))
-    homes = first_per_key(prospects, ["left_key"], [-F.col("bound"), -F.col("size"), "block"])
-    at_home = checkpoint(blocks.search(homes))
+    at_home = checkpoint(blocks.search(blocks.homes(seekers)))
     known = seekers.join(at_home.select("left_key", "ratio", "block").toDF("left_key", "to_beat", "home"), "left_key")
     elsewhere = blocks.search(blocks.prospects(known).where(F.col("block") != F.col("home")))
     return best_per_left_key(at_home.unionByName(elsewhere).drop("block")).withColumn("score", to_score("ratio"))
@@ -74,46 +72,55 @@ class CandidateBlocks:
         counts = [F.col("counts")[letter] for letter in range(len(ALPHABET))]
         fewest, most = (F.array(*map(extreme, counts)) for extreme in (F.min, F.max))
         by_block = self._candidates.groupBy(F.col("length").alias("block_length"), "block")
+        bounds = by_block.agg(fewest.alias("fewest"), most.alias("most"))
         # The longest key bounds the number of lengths that are collected here.
-        self._bounds = Lookup(
-            by_block.agg(fewest.alias("fewest"), most.alias("most"), F.count("*").alias("size")),
-            lengths=F.collect_set("block_length"),
-        )
+        self._bounds = Lookup(bounds, lengths=F.collect_set("block_length"))
+        self._lengths = F.lit(np.array(self._bounds.measured["lengths"], np.int32))
 
-    def prospects(self, seekers: DataFrame) -> DataFrame:
-        """One row per seeker and ``block`` whose ``bound`` on the ratio reaches the seeker's ``to_beat``."""
-        own, other = F.col("length"), F.col("block_length")
+    def homes(self, seekers: DataFrame) -> DataFrame:
+        """Each seeker with the most promising ``block`` of the nearest length."""
+        by_gap = F.transform(self._lengths, lambda other: F.struct(F.abs(other - F.col("length")), other.alias("at")))
+        nearest = seekers.withColumns({"block_length": F.array_min(by_gap)["at"], "to_beat": F.lit(0.0)})
+        return first_per_key(self._bounded(nearest), ["left_key"], [-F.col("bound"), "block"])
 
-        def ratio(common: Column, length: Column) -> Column:
-            return F.coalesce(F.try_divide(200.0 * common, own + length), F.lit(100.0))
+    def prospects(self, seekers: DataFrame) -> DataFrame:
+        """One row per seeker and ``block`` whose bound reaches the seeker's ratio ``to_beat``."""
 
-        def excess(more: str, fewer: str) -> Column:
-            return F.expr(" + ".join(f"greatest({more}[{n}] - {fewer}[{n}], 0)" for n in range(len(ALPHABET))))
+        def is_feasible(other: Column) -> Column:
+            return _ratio(F.least("length", other), other) >= F.col("to_beat")
 
-        lengths = F.lit(np.array(self._bounds.measured["lengths"], np.int32))
-        feasible = F.filter(lengths, lambda length: ratio(F.least(own, length), length) >= F.col("to_beat"))
-        common = F.least(own - excess("counts", "most"), other - excess("fewest", "counts"))
-        return (
-            self._bounds.attach(seekers.withColumn("block_length", F.explode(feasible)), "block_length", "inner")
-            .withColumn("bound", ratio(common, other))
-            .where(F.col("bound") >= F.col("to_beat"))
-            .drop("counts", "fewest", "most")
-        )
+        feasible = seekers.withColumn("block_length", F.explode(F.filter(self._lengths, is_feasible)))
+        return self._bounded(feasible).where(F.col("bound") >= F.col("to_beat"))
 
     def search(self, visits: DataFrame) -> DataFrame:
         """For each visit, the best key of its block, if that equals the score to beat."""
         visits = checkpoint(visits.select("left_key", "text", "to_beat", "block"))
-        visited = Lookup(visits.select("block").distinct()).attach(self._candidates.drop("counts"), "block", "inner")
-        tiled = tile(visits, visited, "block", crowded_keys(visits, visited.limit(0), "block", self._keys_per_tile))
+        left_tiles = F.ceil(F.count("*") / self._keys_per_tile).alias("left_tiles")
+        visited = Lookup(visits.groupBy("block").agg(left_tiles, F.lit(1).alias("right_tiles")))
+        tiled = tile(visits, visited.attach(self._candidates.drop("counts"), "block", "left_semi"), "block", visited)
         visitors, hosts = (side.toDF(*side.columns).groupBy("block", *TILE) for side in tiled)
         return visitors.cogroup(hosts).applyInArrow(_search_tile, _FOUND)
 
+    def _bounded(self, seekers: DataFrame) -> DataFrame:
+        """Each seeker with every block of its ``block_length``, and the ``bound`` on its ratio there."""
+
+        def excess(more: str, fewer: str) -> Column:
+            return F.expr(" + ".join(f"greatest({more}[{n}] - {fewer}[{n}], 0)" for n in range(len(ALPHABET))))
+
+        common = F.least(F.col("length") - excess("counts", "most"), F.col("block_length") - excess("fewest", "counts"))
+        paired = self._bounds.attach(seekers, "block_length", "inner")
+        return paired.withColumn("bound", _ratio(common, F.col("block_length"))).drop("counts", "fewest", "most")
+
 
 def best_per_left_key(pairs: DataFrame) -> DataFrame:
     """Each left key's pair with the highest ratio; ties go to the smallest right key."""
     return first_per_key(pairs, ["left_key"], [-F.col("ratio"), "right_key"])
 
 
+def _ratio(common: Column, other_length: Column) -> Column:
+    return F.coalesce(F.try_divide(200.0 * common, F.col("length") + other_length), F.lit(100.0))
+
+
 def _described(keys: DataFrame, name: str) -> DataFrame:
     """The distinct keys in column ``name``, with their word-sorted ``text``, ``length`` and letter ``counts``."""
     counts = ", ".join(f"octet_length({name}) - octet_length(replace({name}, '{letter}'))" for letter in ALPHABET)

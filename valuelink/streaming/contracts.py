@@ -6,11 +6,10 @@ from valuelink.functions.dates import in_month
 from valuelink.jobs.extract import extract_stats
 from valuelink.jobs.ranking import index_figures
 from valuelink.jobs.refresh import Warehouse, screen
-from valuelink.operators.lookup import Lookup
 from valuelink.operators.ranking import first_per_key
 from valuelink.plans.contracts import attach_terms, distinct_signings
 from valuelink.plans.matching import match_contracts
-from valuelink.plans.star import contract_batch, known_players, load_columns
+from valuelink.plans.star import accepted, contract_batch, known_players, load_columns
 from valuelink.plans.valuation import with_value
 from valuelink.session import checkpoint, concurrently
 from valuelink.settings import Settings
@@ -54,13 +53,13 @@ class ContractStream(FeedStream):
             return
         valued = with_value(match_contracts(contracts, self.index, self.settings.threshold))
         batch = contract_batch(valued, self.players)
-        accepted, count = screen({"fact_contracts": batch}, self.quarantine)["fact_contracts"]
-        if not count:
+        screened = screen({"fact_contracts": batch}, self.quarantine)["fact_contracts"]
+        if not screened.measured["sound"]:
             return
+        seen = accepted(screened.stored)
         if self.earliest.exists():
-            touched = Lookup(accepted.select("player_id"))
-            accepted = accepted.unionByName(touched.attach(self.earliest.read(), "player_id", "left_semi"))
-        earliest = checkpoint(first_per_key(accepted, ["player_id"], ["contract_order"]))
+            seen = seen.unionByName(screened.attach(self.earliest.read(), "player_id", "left_semi"))
+        earliest = checkpoint(first_per_key(seen, ["player_id"], ["contract_order"]))
         self.earliest.upsert(earliest)
         self.warehouse.tables["fact_contracts"].upsert(earliest)
 
