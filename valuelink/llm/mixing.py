@@ -18,6 +18,9 @@ from valuelink.session import checkpoint, checkpoint_and_measure
 # Qualities are held to this range, so that every key is finite.
 MIN_QUALITY, MAX_QUALITY = 1e-9, 1e9
 
+# Java tests a class without ranges in one step.
+_DIGIT_OR_SYMBOL = r"[0123456789#$%&*+/<=>@\[\\\]^_`{|}~]"
+
 
 def plan_mix(
     documents: DataFrame,
@@ -113,7 +116,7 @@ def source_targets(sources: DataFrame, weights: DataFrame, volume: float, max_ep
 
 def prose_quality(text: Column) -> Column:
     """A quality of 1 for plain prose, falling to 0.1 as digits and symbols near a fifth of the characters."""
-    odd_characters = F.regexp_count(text, F.lit(r"[0-9#$%&*+/<=>@\[\\\]^_`{|}~]"))
+    odd_characters = F.regexp_count(text, F.lit(_DIGIT_OR_SYMBOL))
     return F.greatest(1 - 5 * F.coalesce(F.try_divide(odd_characters, F.length(text)), F.lit(0.0)), F.lit(0.1))
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from valuelink.llm import bpe, kneser_ney, licences, mixing, multi_index, simhash, style_tree, toxicity
 from valuelink.llm.words import word_count
 from valuelink.operators.ranking import number_rows
+from valuelink.session import checkpoint
 
 # Sources get these weights in turn, in the order of their names with null last.
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -33,7 +34,8 @@ def main_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many of each document's words the training mix takes, repeats counted."""
-    planned = plan_source_mix(read_table(spark, sf_dir, "documents").select("doc_id", "source", "text"))
+    measured = with_mix_measures(read_table(spark, sf_dir, "documents")).select("doc_id", "source", "size", "quality")
+    planned = plan_source_mix(checkpoint(measured))
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return planned.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
@@ -111,13 +113,17 @@ def fit_toxicity(spark: SparkSession, sf_dir: str) -> toxicity.ToxicityModel:
     return toxicity.fit(read_table(spark, sf_dir, "documents"), labels)
 
 
+def with_mix_measures(documents: DataFrame) -> DataFrame:
+    """Add the ``size`` and ``quality`` of the training mix, which is measured in words and prefers plain prose."""
+    return documents.withColumns({"size": word_count(F.col("text")), "quality": mixing.prose_quality(F.col("text"))})
+
+
 def plan_source_mix(documents: DataFrame) -> DataFrame:
-    """The plan of the training mix, which is measured in words and prefers plain prose."""
+    """The plan of the training mix, for documents ``with_mix_measures``."""
     sources = number_rows(documents.select("source").distinct(), [F.asc_nulls_last("source")])
     turn = ((F.col("place") - 1) % len(SOURCE_WEIGHTS)).cast("int")
     weights = sources.select("source", F.get(F.lit(list(SOURCE_WEIGHTS)), turn).alias("weight"))
-    text = F.col("text")
-    return mixing.plan_mix(documents, weights, word_count(text), mixing.prose_quality(text), MIX_VOLUME, MAX_EPOCHS)
+    return mixing.plan_mix(documents, weights, F.col("size"), F.col("quality"), MIX_VOLUME, MAX_EPOCHS)
 
 
 def encode_documents(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-WORD = r"[^\x20\x09-\x0D]+"
+# In Java, \s is just the ASCII white space.
+WORD = r"\S+"
 
 
 class Words(NamedTuple):
