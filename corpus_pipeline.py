@@ -23,7 +23,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Return each document as often as the mix takes it: not at all, once or twice. Null is a source too."""
-    rows = docs.select("doc_id", "source", "text", F.struct("*").alias("document"))
+    rows = queries.with_mix_measures(docs.select("doc_id", "source", "text", F.struct("*").alias("document")))
     return mixing.take_copies(queries.plan_source_mix(rows)).select("document.*")
 
 
