@@ -74,7 +74,7 @@ class MultiIndex:
 def build_index(
     rows: DataFrame, vec_id: str = "vec_id", vector: str = "embedding", shard_size: int = ENTRIES_PER_SHARD
 ) -> MultiIndex:
-    """Index every usable row.
+    """Index every usable row, in equal shards of about ``shard_size`` entries or fewer, at least one per core.
 
     A row takes no part if its id is null, or its vector is null, empty or zero, holds a null or non-finite
     component, or has another length than most. An id stands for one vector: of several, the least is used. Other
@@ -97,6 +97,8 @@ def build_index(
     sizes = np.zeros(centroids**2, np.int64)
     sizes[counts["cell"].to_numpy()] = counts["count"].to_numpy()
 
+    shards = max(math.ceil(count / shard_size), rows.sparkSession.sparkContext.defaultParallelism)
+    shard_size = max(math.ceil(count / shards), 1)
     layout = pa.table({"cell": np.arange(len(sizes), dtype=np.int32), "start": np.cumsum(sizes) - sizes, "size": sizes})
     shard = F.floor((F.col("start") + F.pmod(F.xxhash64("id"), F.col("size"))) / shard_size)
     entries = entries.join(F.broadcast(rows.sparkSession.createDataFrame(layout)), "cell").withColumn("shard", shard)
