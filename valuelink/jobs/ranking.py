@@ -43,11 +43,9 @@ class Valuation:
     rows_without_id: int
 
 
-def index_figures(stats: DataFrame, threshold: int, figures: Sequence[str] | None = VALUE_FIGURES) -> NameIndex:
+def index_figures(stats: DataFrame, figures: Sequence[str] | None = VALUE_FIGURES) -> NameIndex:
     """The statistics ready for matching, with who each player is and the given ``figures``; None means all."""
-    index = index_names(stats if figures is None else stats.select(*stats_order(stats), *figures))
-    index.prepare(threshold)
-    return index
+    return index_names(stats if figures is None else stats.select(*stats_order(stats), *figures))
 
 
 def value_signings(
@@ -67,7 +65,7 @@ def value_signings(
         stats = extract_stats(inputs, settings)
         if for_load:
             stats = checkpoint(load_columns(stats))
-        return stats, index_figures(stats, settings.threshold, figures)
+        return stats, index_figures(stats, figures)
 
     (stats, index), (contracts, contract_rows) = concurrently(
         inputs.spark, statistics_side, lambda: extract_contracts(inputs, settings.signing_month, quarantine)

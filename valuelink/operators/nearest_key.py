@@ -34,7 +34,7 @@ from valuelink.functions.text import sort_words
 from valuelink.operators.lookup import Lookup
 from valuelink.operators.ranking import first_per_key, number_rows
 from valuelink.operators.tiling import TILE, tile
-from valuelink.session import checkpoint
+from valuelink.session import checkpoint, concurrently, shuffle_partitions, spread
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -53,7 +53,11 @@ def nearest_keys(left: DataFrame, right: DataFrame, keys_per_tile: int = KEYS_PE
 
     Returns the columns of ``similar_keys``, and no rows if ``right`` is empty.
     """
-    seekers, blocks = checkpoint(_described(left, "left_key")), CandidateBlocks(right, keys_per_tile)
+    seekers, blocks = concurrently(
+        left.sparkSession,
+        lambda: checkpoint(_described(left, "left_key")),
+        lambda: CandidateBlocks(right, keys_per_tile),
+    )
     at_home = checkpoint(blocks.search(blocks.homes(seekers)))
     known = seekers.join(at_home.select("left_key", "ratio", "block").toDF("left_key", "to_beat", "home"), "left_key")
     elsewhere = blocks.search(blocks.prospects(known).where(F.col("block") != F.col("home")))
@@ -89,7 +93,8 @@ class CandidateBlocks:
         def is_feasible(other: Column) -> Column:
             return _ratio(F.least("length", other), other) >= F.col("to_beat")
 
-        feasible = seekers.withColumn("block_length", F.explode(F.filter(self._lengths, is_feasible)))
+        lengths = F.explode(F.filter(self._lengths, is_feasible))
+        feasible = spread(seekers, "left_key").withColumn("block_length", lengths)
         return self._bounded(feasible).where(F.col("bound") >= F.col("to_beat"))
 
     def search(self, visits: DataFrame) -> DataFrame:
@@ -98,7 +103,9 @@ class CandidateBlocks:
         left_tiles = F.ceil(F.count("*") / self._keys_per_tile).alias("left_tiles")
         visited = Lookup(visits.groupBy("block").agg(left_tiles, F.lit(1).alias("right_tiles")))
         tiled = tile(visits, visited.attach(self._candidates.drop("counts"), "block", "left_semi"), "block", visited)
-        visitors, hosts = (side.toDF(*side.columns).groupBy("block", *TILE) for side in tiled)
+        tasks, keys = shuffle_partitions(visits.sparkSession), ("block", *TILE)
+        # Both sides stem from the candidates, and a cogroup needs their columns to be distinct.
+        visitors, hosts = (side.toDF(*side.columns).repartition(tasks, *keys).groupBy(*keys) for side in tiled)
         return visitors.cogroup(hosts).applyInArrow(_search_tile, _FOUND)
 
     def _bounded(self, seekers: DataFrame) -> DataFrame:

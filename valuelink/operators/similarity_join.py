@@ -19,7 +19,7 @@ from valuelink.functions.similarity import key_ratio, to_score
 from valuelink.functions.text import sort_words
 from valuelink.operators.lookup import broadcast_limit
 from valuelink.operators.tiling import TILE, crowded_keys, tile
-from valuelink.session import checkpoint_and_measure, concurrently, shuffle_partitions
+from valuelink.session import checkpoint_and_measure, concurrently, spread
 
 KEYS_PER_TILE = 4_096
 
@@ -41,9 +41,9 @@ def sign_keys(keys: DataFrame, threshold: int) -> SignedKeys:
     """Sign and checkpoint the distinct values of ``name_key``, so that any number of joins can use them."""
     if not 1 <= threshold <= 100:
         raise ValueError(f"threshold must be from 1 to 100, not {threshold}")
-    # A key grows into hundreds of rows, so its partitions must not be merged by their bytes.
-    spread = keys.select("name_key").dropna().distinct().repartition(shuffle_partitions(keys.sparkSession), "name_key")
-    signed = spread.withColumn("text", sort_words("name_key")).mapInArrow(SignatureScheme(threshold).sign, SIGNED_KEYS)
+    distinct = spread(keys.select("name_key").dropna().distinct(), "name_key")
+    scheme = SignatureScheme(threshold)
+    signed = distinct.withColumn("text", sort_words("name_key")).mapInArrow(scheme.sign, SIGNED_KEYS)
     size = F.size("signatures").cast("long") * (_BYTES_PER_SIGNATURE + F.octet_length("name_key"))
     rows, measured = checkpoint_and_measure(signed, bytes=F.sum(size))
     return SignedKeys(rows, threshold, measured["bytes"] or 0)
@@ -56,12 +56,12 @@ def similar_keys(left: DataFrame, right: DataFrame, threshold: int, keys_per_til
     as ``left``.
     """
     sides = concurrently(left.sparkSession, *(partial(sign_keys, side, threshold) for side in (left, right)))
-    return _scored(meetings(*sides, keys_per_tile), threshold)
+    return similar_signed(*sides, keys_per_tile)
 
 
-def similar_to_signed(left: DataFrame, right: SignedKeys) -> DataFrame:
-    """Like ``similar_keys``, against keys that are signed already."""
-    return _scored(meetings(sign_keys(left, right.threshold), right), right.threshold)
+def similar_signed(left: SignedKeys, right: SignedKeys, keys_per_tile: int = KEYS_PER_TILE) -> DataFrame:
+    """Like ``similar_keys``, for keys that are signed already, both sides for the same threshold."""
+    return _scored(meetings(left, right, keys_per_tile), right.threshold)
 
 
 def similar_keys_within(keys: DataFrame, threshold: int) -> DataFrame:

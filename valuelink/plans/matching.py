@@ -10,10 +10,10 @@ from valuelink.functions.numbers import value_of
 from valuelink.functions.text import name_key
 from valuelink.operators.lookup import Lookup
 from valuelink.operators.nearest_key import best_per_left_key, nearest_keys
-from valuelink.operators.similarity_join import sign_keys, similar_to_signed
+from valuelink.operators.similarity_join import sign_keys, similar_signed
 from valuelink.plans.statistics import stats_order
 from valuelink.schemas import numeric_fields, quoted, require_columns
-from valuelink.session import checkpoint
+from valuelink.session import checkpoint, concurrently
 
 log = logging.getLogger(__name__)
 
@@ -35,11 +35,6 @@ class NameIndex:
         self.figures = figures or []
         self._signed = cache(partial(sign_keys, entries.stored))
 
-    def prepare(self, threshold: int) -> None:
-        """Sign the keys now, rather than when the first names are matched at this threshold."""
-        if threshold >= _LOWEST_JOIN_THRESHOLD:
-            self._signed(min(threshold, BORDERLINE_SCORES[0]))
-
     def match(self, rows: DataFrame, threshold: int) -> DataFrame:
         """Add to each row the match of its ``player_name``, and the matched name's figures; all null for a miss.
 
@@ -50,7 +45,9 @@ class NameIndex:
         keyed = rows.select(F.struct("*").alias("_row"), name_key("player_name").alias("name_key"))
         inexact = keyed.select("name_key").distinct().join(self.entries.rows, "name_key", "left_anti")
         if threshold >= _LOWEST_JOIN_THRESHOLD:
-            best = best_per_left_key(similar_to_signed(inexact, self._signed(min(threshold, BORDERLINE_SCORES[0]))))
+            lowest = min(threshold, BORDERLINE_SCORES[0])
+            sides = concurrently(rows.sparkSession, partial(sign_keys, inexact, lowest), partial(self._signed, lowest))
+            best = best_per_left_key(similar_signed(*sides))
         else:
             best = nearest_keys(inexact, self.entries.stored).where(F.col("score") >= threshold)
         partners = Lookup(best.select(F.col("left_key").alias("name_key"), "right_key", F.col("score").alias("_score")))
@@ -104,15 +101,15 @@ def name_lookup(stats: DataFrame) -> DataFrame:
 
 def resolve_names(named: DataFrame, lookup: DataFrame, threshold: int) -> DataFrame:
     """For each distinct ``player_name``, its ``matched_name``, ``match_score`` and ``match_method`` in a lookup."""
-    names = checkpoint(named.select("player_name").distinct())
-    return NameIndex(Lookup(lookup)).match(names, threshold).drop("candidate")
+    names, index = _both_sides(named.select("player_name").distinct(), lookup)
+    return index.match(names, threshold).drop("candidate")
 
 
 def nearest_for_misses(signings: DataFrame, lookup: DataFrame, threshold: int) -> DataFrame:
     """For each name that stays unmatched, the nearest statistics name, its score, and the name's signings."""
-    entries = Lookup(lookup)
-    names = checkpoint(signings.groupBy("player_name").agg(F.count("*").alias("signing_count")))
-    misses = NameIndex(entries).match(names, threshold).where(F.col("match_method").isNull())
+    counted = signings.groupBy("player_name").agg(F.count("*").alias("signing_count"))
+    names, index = _both_sides(counted, lookup)
+    misses, entries = index.match(names, threshold).where(F.col("match_method").isNull()), index.entries
     misses = checkpoint(misses.select(*names.columns, name_key("player_name").alias("name_key")))
     nearest = nearest_keys(misses, entries.stored).join(entries.rows, F.col("right_key") == F.col("name_key"))
     best = nearest.select("left_key", "stats_name", "score").toDF("name_key", "best_candidate", "best_score")
@@ -186,3 +183,8 @@ def backfill_player_id(contracts: DataFrame, stats: DataFrame) -> DataFrame:
     known = F.col("player_id") if "player_id" in contracts.columns else F.lit(None)
     found = ids.attach(contracts, "player_name")
     return found.withColumn("player_id", F.coalesce(known, "id_by_name")).drop("id_by_name")
+
+
+def _both_sides(names: DataFrame, lookup: DataFrame) -> tuple[DataFrame, NameIndex]:
+    names, entries = concurrently(names.sparkSession, partial(checkpoint, names), partial(Lookup, lookup))
+    return names, NameIndex(entries)

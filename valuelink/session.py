@@ -49,6 +49,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Deal rows that each cause much work over all shuffle partitions, however few bytes they are.
+
+    The key is hashed once more, because Spark drops a repartition by the key of the aggregate before it.
+    """
+    return rows.repartition(shuffle_partitions(rows.sparkSession), F.xxhash64(key))
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used yet."""
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"

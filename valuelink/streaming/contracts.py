@@ -37,7 +37,7 @@ class ContractStream(FeedStream):
         self.sheet, self.index, _ = concurrently(
             self.spark,
             lambda: checkpoint(inputs.sheet),
-            lambda: index_figures(stats, settings.threshold),
+            lambda: index_figures(stats),
             lambda: self.warehouse.load_players(stats),
         )
         self.players = known_players(self.warehouse.read("dim_players"))
