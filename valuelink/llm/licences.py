@@ -42,7 +42,7 @@ _NAMED = re.compile(
     r"(?: licenses?)?(?: as published by the free software foundation)?(?: either)?"
     r"(?: (?:v )?(?P<version>\d(?:\.\d)?)\b)?(?: of the license)?"
     r"(?P<later>\+| or (?:at your option )?(?:any )?(?:later|newer)(?: v)?)?"
-    r"(?: (?:only|international|unported|universal|generic))?(?: licenses?)?(?= |\Z)"
+    r"(?: (?:only|international|unported|universal|generic))?(?: licenses?)?(?: the license)?(?= |\Z)"
 )
 _VERSION_FIRST = re.compile(r"^(v \d(?:\.\d)?) of (the (?:\S+ ){1,4}?license)")
 _ALTERNATIVE = re.compile(r" (?:and or|or|and) (?:at your option )?(?:under )?")
