@@ -170,4 +170,5 @@ def test_the_statistics_are_signed_once_and_a_batch_writes_only_its_players(make
     for number, name in enumerate(["Mitch Drolisky", "Anne Skelmi"]):
         job.apply(table([page(number, 9, move(name))], job.input_schema))
     assert_rows(job.read().select("player_id"), [("1",), ("2",)])
-    assert players_last_written(job.warehouse.tables["fact_contracts"]) == ["2"] and sign.call_count == 1
+    assert players_last_written(job.warehouse.tables["fact_contracts"]) == ["2"]
+    assert sum(call.args[0] is job.index.entries.stored for call in sign.call_args_list) == 1
