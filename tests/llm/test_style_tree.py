@@ -83,6 +83,38 @@ def test_articles_of_all_layouts(spark, options):
         assert extract(pages) == [article for *_, article in pages]
 
 
+def test_names_that_only_resemble_furniture_cost_no_text(spark):
+    body = prose(random.Random(0), 40)
+    comments = f"<div id=comments><p>{prose(random.Random(1), 200)}</p></div>"
+    sources = [
+        '<article class="post category-social comments-open"><h1>one</h1><p>{body}<p>Related work</article>',
+        '<div class="story has-sidebar no-ads"><h2>one</h2><p>{body}<p>Related work</div>',
+        "<article><h1 class=page-header>one</h1><p>{body}<h2 class=sectionHeader>Related work</h2></article>",
+        "<div class=post><div class=post-header><h1>one</h1><p>byline</div><p>{body}<p>Related work</div>",
+        "<article><h1>one</h1><p>{body}<section id=related-work><h2>Related work</h2></section></article>",
+        "<article><h1>one</h1><blockquote><p>{body}<footer>Related work</footer></blockquote></article>",
+        "<article><article><h1>one</h1><p>{body}<p>Related work</article></article>",
+    ]
+    pages = [(None, source.format(body=body) + comments) for source in sources]
+    assert extract(pages) == [f"one\n\n{body}\n\nRelated work"] * len(pages)
+
+
+def test_comments_and_adverts_within_the_article_go(spark):
+    body, other = (prose(random.Random(seed), 40) for seed in range(2))
+    parts = [
+        "<div itemprop=comment><p>{}</div>",
+        '<div aria-label="Reader comments"><p>{}</div>',
+        "<ins data-ad-slot=3>{}</ins>",
+        "<div class=adbox>{0}</div><div id=cookiebanner>{0}</div><div class=sitefooter>{0}</div>",
+        "<section><h3>3 Comments</h3><div><p>{0}</div></section><div><h3>Leave a reply:</h3><p>{0}</div>",
+        "<section id=related-posts><h3>Related posts</h3><p>{}</section>",
+        "<section id=newsletter><h3>Newsletter</h3><p>{}</section>",
+        "<section><article><p>{0}</article><article><p>{0} too</article></section>",
+    ]
+    pages = [(None, f"<article><h1>one</h1><p>{body}</p>{part.format(other)}</article>") for part in parts]
+    assert extract(pages) == [f"one\n\n{body}"] * len(pages)
+
+
 def test_only_the_site_tree_reveals_a_template_without_names(spark):
     pages = site("unnamed", 8)
     texts = extract(pages + [(None, source) for _, source, _ in pages])

@@ -24,13 +24,18 @@ _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"
 _ENDS |= {"tr": {"tr", "td", "th"}, "tbody": {"thead", "tbody", "tr", "td", "th"}} | dict.fromkeys(HEADINGS, HEADINGS)
 
 # Words by which a class, id or role says that an element surrounds the article rather than belongs to it.
-_FURNITURE_WORDS = frozenset(
-    """ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog banner breadcrumb breadcrumbs
-    comment commentlist comments complementary consent contentinfo cookie cookies copyright dialog disqus footer gdpr
-    header login masthead menu menubar modal nav navbar navigation newsletter notice pager pagination popup promo
-    related replies reply respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar
-    topbar""".split()
+_FURNITURE_WORDS = """ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs
+    comment comments complementary consent contentinfo cookie cookies copyright dialog disqus footer gdpr header login
+    masthead menu modal nav navigation newsletter notice pager pagination popup promo related replies reply respond
+    search share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar""".split()
+# Names such as ``sitefooter`` and ``sharebar`` run such a word together with its place or its shape.
+_PLACES = "bottom left main page reader right side site sub top user".split()
+_SHAPES = "area bar block box button buttons container form links list panel section slot unit widget wrapper".split()
+_FURNITURE_WORD = re.compile(
+    f"(?:{'|'.join(_PLACES)})?(?:{'|'.join(_FURNITURE_WORDS)}){{1,2}}(?:{'|'.join(_SHAPES)})?", re.IGNORECASE
 )
+# Names such as ``has-sidebar``, ``tag-social`` and ``comments-open`` give an element's state or topic, not its purpose.
+_MODIFIER = re.compile(r"(?:has|with|without|no|category|tag)[-_A-Z].*|.*[-_](?:open|closed|enabled|disabled|free)")
 
 # Whatever is left unclosed runs to the end of the page, which keeps the scan linear.
 _MARKUP = re.compile(
@@ -49,7 +54,11 @@ _LONG_REFERENCE = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
 
 
 class Tag(NamedTuple):
-    """What a tag says about its element. ``label`` is its name and first class or id, which pages of a site share."""
+    """What a tag says about its element.
+
+    ``label`` is its name and first class or id, which pages of a site share. ``telling_id`` is its id if nothing
+    else calls the element furniture.
+    """
 
     name: str
     label: str
@@ -57,6 +66,7 @@ class Tag(NamedTuple):
     is_block: bool = True
     is_hidden: bool = False
     is_named_furniture: bool = False
+    telling_id: str = ""
     landmark: str = ""
 
 
@@ -182,9 +192,16 @@ def _read_tag(source: str) -> Tag:
         return Tag(name, name, source[0] == "/", is_block=False)
     attributes = {key.lower(): "".join(values) for key, *values in _ATTRIBUTE.findall(source, start.end())}
     role = attributes.get("role", "").lower()
-    names = f"{attributes.get('class', '')} {attributes.get('id', '')}".split()
-    # The id of a heading or section usually repeats its title, and so says nothing about its purpose.
-    telling = attributes.get("class", "") if name in HEADINGS else " ".join(names)
+    classes, identifier = attributes.get("class", ""), attributes.get("id", "")
+    names = f"{classes} {identifier}".split()
+    purpose = f"{classes} {role} {attributes.get('itemprop', '')}"
+    if name in HEADINGS:
+        # A heading is a header in its own right, and its id usually repeats its text.
+        purpose, identifier = re.sub("(?i)header", "", purpose), ""
+    elif name in CONTAINERS and _FURNITURE_WORD.fullmatch(spoken := attributes.get("aria-label", "").replace(" ", "")):
+        purpose += f" {spoken}"
+    has_purpose = name == "form" or _names_furniture(purpose) or any(key.startswith("data-ad-") for key in attributes)
+    telling_id = identifier if not has_purpose and _names_furniture(identifier) else ""
     return Tag(
         name=name,
         label=".".join([name, *_NAME_WORD.findall(names[0])]) if names else name,
@@ -194,10 +211,15 @@ def _read_tag(source: str) -> Tag:
         or "hidden" in attributes
         or attributes.get("aria-hidden") == "true"
         or bool(_HIDING_STYLE.search(attributes.get("style", ""))),
-        is_named_furniture=name == "form"
-        or not _FURNITURE_WORDS.isdisjoint(map(str.lower, _NAME_WORD.findall(f"{telling} {role}"))),
+        is_named_furniture=has_purpose or bool(telling_id),
+        telling_id=telling_id,
         landmark=next((kind for kind in ("article", "main") if kind in (name, role)), ""),
     )
 
 
+def _names_furniture(names: str) -> bool:
+    telling = (name for name in names.split() if not _MODIFIER.fullmatch(name))
+    return any(_FURNITURE_WORD.fullmatch(word) for name in telling for word in _NAME_WORD.findall(name))
+
+
 _TAGS = Memo(_read_tag, capacity=50_000)

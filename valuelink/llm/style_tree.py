@@ -12,7 +12,7 @@ or two has none. So a branch also has no importance if its own markup calls it f
 branch that holds the page's informative text.
 """
 
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import groupby
@@ -24,6 +24,7 @@ from xxhash import xxh64_intdigest
 
 from valuelink.llm import dom
 from valuelink.llm.batches import slices, text_of, with_computed
+from valuelink.llm.furniture import find_furniture
 from valuelink.operators.lookup import Lookup
 
 # A node on fewer of its host's distinct pages is no template. The share also bounds a host's tree to twenty times the
@@ -138,7 +139,7 @@ def _outline(html: str) -> tuple:
     the same say.
     """
     page = dom.parse(html)
-    keys, furniture = _node_keys(page), _furniture(page)
+    keys, furniture = _node_keys(page), find_furniture(page)
     styles, chars = {}, Counter()
     for element, node in keys.items():
         chars[node] += element.chars
@@ -155,43 +156,6 @@ def _outline(html: str) -> tuple:
     return _hash(str(own_features), 3), nodes, features, list(weights.values())
 
 
-def _furniture(page: dom.Page) -> set[dom.Element]:
-    """The elements in branches that call themselves menus, adverts, forms, comments and the like.
-
-    The header of an article is furniture too, but for its headings.
-    """
-    wrappers = _wrappers(page)
-    furniture, in_article, in_header = set(), set(), set()
-    for element in page.elements[1:]:
-        tag, parent = element.tag, element.parent
-        says_so = tag.name in dom.FURNITURE_TAGS or (tag.is_named_furniture and element not in wrappers)
-        if not says_so and parent in in_header and tag.name in dom.HEADINGS:
-            continue
-        if says_so or parent in furniture:
-            furniture.add(element)
-            if (parent in in_article and "header" in tag.label.lower()) or (parent in in_header and not says_so):
-                in_header.add(element)
-        elif tag.landmark or parent in in_article:
-            in_article.add(element)
-    return furniture
-
-
-def _wrappers(page: dom.Page) -> set[dom.Element]:
-    """The elements that hold most of a page's text and also its title or main part, or lacking those its article.
-
-    Such an element wraps the article even if it is a form or has a class like ``with-sidebar``.
-    """
-    holders = {one for one in page.elements if one.tag.name == "h1" or one.tag.landmark == "main"}
-    holders = holders or {one for one in page.elements if one.tag.landmark and not one.tag.is_named_furniture}
-    chars = defaultdict(int)
-    for element in reversed(page.elements):
-        chars[element] += element.chars
-        chars[element.parent] += chars[element]
-        if element in holders:
-            holders.add(element.parent)
-    return {element for element in holders if 2 * chars[element] > chars[page.elements[0]]}
-
-
 @dataclass(slots=True)
 class _Branch:
     """An element and all below it, apart from furniture. ``mass`` is characters times their content importance."""
@@ -210,7 +174,7 @@ class _WeighedPage:
 
     def __init__(self, page: dom.Page, site: dict[int, tuple[float, int, float]]) -> None:
         self._page = page
-        keys, furniture = _node_keys(page), _furniture(page)
+        keys, furniture = _node_keys(page), find_furniture(page)
         self._furniture = furniture
         self._branches = {element: _Branch() for element in page.elements}
         for element, branch in reversed(self._branches.items()):
