@@ -42,6 +42,33 @@ http://www.apache.org/licenses/LICENSE-2.0
 
 Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an
 "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied."""
+GPL_OPENING = """GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007
+
+Copyright (C) 2007 Free Software Foundation, Inc.
+
+Everyone is permitted to copy and distribute verbatim copies of this license document, but changing it is not
+allowed."""
+APACHE_OPENING = """Apache License Version 2.0, January 2004 http://www.apache.org/licenses/
+
+TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION"""
+MOZILLA_OPENING = """Mozilla Public License Version 2.0
+
+1.1. "Contributor" means each individual or legal entity that creates, contributes to the creation of, or owns Covered
+Software."""
+ECLIPSE_OPENING = """Eclipse Public License - v 2.0
+
+THE ACCOMPANYING PROGRAM IS PROVIDED UNDER THE TERMS OF THIS ECLIPSE PUBLIC LICENSE ("AGREEMENT")."""
+COMMONS_ZERO_OPENING = """CC0 1.0 Universal
+
+CREATIVE COMMONS CORPORATION IS NOT A LAW FIRM AND DOES NOT PROVIDE LEGAL SERVICES."""
+COMMONS_OPENING = """By exercising the Licensed Rights (defined below), You accept and agree to be bound by the terms
+and conditions of this Creative Commons Attribution-NonCommercial 4.0 International Public License."""
+ECLIPSE = """This program and the accompanying materials are made available under the terms of the Eclipse Public
+License v1.0 which accompanies this distribution."""
+OLD_MOZILLA = """The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License"); you
+may not use this file except in compliance with the License.
+
+Portions are Copyright (C) 2001 Drol Works. All Rights Reserved."""
 MOZILLA = "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."
 
 
@@ -66,6 +93,16 @@ def found(text: str) -> tuple[list[str], int]:
         (GPL.replace("GNU", "GNU Lesser").replace("version 2", "version 2.1"), "LGPL-2.1-or-later"),
         (APACHE, "Apache-2.0"),
         (MOZILLA, "MPL-2.0"),
+        (GPL.replace("software;", "software:").replace("version 2", "version 3"), "GPL-3.0-or-later"),
+        (ECLIPSE, "EPL-1.0"),
+        (OLD_MOZILLA, "MPL-1.1"),
+        (GPL_OPENING, "GPL-3.0-only"),
+        (GPL_OPENING.replace("GNU", "GNU AFFERO"), "AGPL-3.0-only"),
+        (APACHE_OPENING, "Apache-2.0"),
+        (MOZILLA_OPENING, "MPL-2.0"),
+        (ECLIPSE_OPENING, "EPL-2.0"),
+        (COMMONS_ZERO_OPENING, "CC0-1.0"),
+        (COMMONS_OPENING, "CC-BY-NC-4.0"),
     ],
     ids=lambda value: value if len(value) < 20 else "",
 )
@@ -103,8 +140,9 @@ def test_notices(text, licences):
         bsd(1, 0).replace("All rights reserved.", ""),
         bsd(0, 1).replace("All rights reserved.", "").replace("2. ", "2. A licence fee is due each May. 3. "),
         MIT.replace("\n\n", "\n\n" + "Other words. " * 50),
+        "Further reading\n\nGNU General Public License, version 3\n\nApache License, Version 2.0",
     ],
-    ids=range(7),
+    ids=range(8),
 )
 def test_mentions_denials_and_altered_licences_are_left_for_a_person(text):
     licences, unmatched = found(text)

@@ -9,7 +9,7 @@ from typing import NamedTuple
 # Every known sentence holds one of these, so other sentences need no further look.
 LEGAL_WORDS = (
     "licen[cs]|copyright|rights|permission|warrant|liable|liability|redistribut|domain|endorse|advertising"
-    "|misrepresented|distribut|released|under"
+    "|misrepresented|distribut|released|under|attribution|cc0|commons|means"
 )
 
 # From the freest to the most restrictive.
@@ -70,13 +70,25 @@ SENTENCES = {
     "gnu_no_warranty": _HOLDER + "is distributed in the hope that it will be useful but without any warranty.*",
     "gnu_details": "see the gnu (?:\\S+ )?general public license for more details",
     "gnu_copy": "you should have received a copy of the gnu (?:\\S+ )?general public license.*",
+    "gnu_verbatim": "everyone is permitted to copy and distribute verbatim copies of this license document.*",
     "apache_compliance": "you may not use this \\S+ except in compliance with the license",
     "apache_copy": "you may obtain a copy of the license at(?: url)?",
     "apache_as_is": "unless required by applicable law or agreed to in writing software distributed under the license "
     "is distributed on an as is basis.*",
     "apache_details": "see the license for the specific language governing permissions and limitations under the "
     "license",
-    "mozilla_grant": "this source code form is subject to the terms of (?P<names>.+)",
+    "apache_terms": "terms and conditions for use reproduction and distribution",
+    "mozilla_grant": "(?:this source code form is|the contents of this file are) subject to (?:the terms of )?"
+    "(?P<names>.+)",
+    "mozilla_as_is": "software distributed under the license is distributed on an as is basis.*",
+    "mozilla_details": "see the license for the specific language governing rights and limitations under the license",
+    "mozilla_definition": r"(?:\S+ )?(?:contributor means each individual or legal entity that creates"
+    "|commercial use means distribution or otherwise making the covered code available).*",
+    "eclipse_grant": "this program and the accompanying materials are made available under the terms of (?P<names>.+)",
+    "eclipse_agreement": "the accompanying program is provided under the terms of this eclipse public license.*",
+    "commons_no_law_firm": "creative commons corporation (?:creative commons )?is not a law firm.*",
+    "commons_acceptance": "by exercising the licensed rights defined below you accept and agree to be bound by the "
+    "terms and conditions of this (?P<names>.+)",
     "mozilla_copy": "if a copy of the mpl was not distributed with this file you can obtain one at(?: url)?",
     "mit_grant": "permission is hereby granted free of charge to any person obtaining a copy of this software and "
     "associated documentation files the software to deal in the software without restriction.*",
@@ -114,6 +126,7 @@ SENTENCES = {
     "licence_field": "license (?P<names>.+)",
     "grant": _SUBJECT + "(?:dual )?(?:licensed|released|distributed|published|provided|(?:made )?available)"
     "(?: to you)? under (?:the terms (?:and conditions )?of )?(?P<names>.+)",
+    "title": r"(?P<names>(?:(?:gnu|apache|mozilla|eclipse) (?:\S+ ){0,3}?license v|cc0) \d.*)",
 }
 
 
@@ -144,9 +157,20 @@ RULES = (
     Rule("zero_clause_text", "all_rights_reserved? zero_clause_grant isc_as_is no_liability?", "0BSD"),
     Rule("zlib_text", "zlib_as_is? no_liability? zlib_grant zlib_origin zlib_altered zlib_notice", "Zlib"),
     Rule("unlicense_text", "unlicense_release unlicense_grant?", "Unlicense"),
+    Rule("gnu_text", "title gnu_verbatim"),
+    Rule("apache_text", "title apache_terms"),
+    Rule("mozilla_text", "title mozilla_definition"),
+    Rule("eclipse_text", "title eclipse_agreement"),
+    Rule("commons_zero_text", "title commons_no_law_firm"),
+    Rule("commons_text", "commons_acceptance"),
     Rule("gnu_header", "all_rights_reserved? gnu_grant gnu_no_warranty? gnu_details? gnu_copy?"),
     Rule("gnu_document_header", "gnu_document_grant"),
     Rule("apache_header", "all_rights_reserved? grant apache_compliance? apache_copy apache_as_is? apache_details?"),
+    Rule(
+        "mozilla_1_header",
+        "mozilla_grant apache_compliance apache_copy? mozilla_as_is? mozilla_details? all_rights_reserved?",
+    ),
+    Rule("eclipse_header", "all_rights_reserved? eclipse_grant"),
     Rule("mozilla_header", "all_rights_reserved? mozilla_grant mozilla_copy?"),
     Rule("governed_by", "all_rights_reserved? governed_by"),
     Rule("spdx_tag", "all_rights_reserved? spdx_tag"),

@@ -23,7 +23,8 @@ MAX_GAP = 300
 _LEGAL = re.compile(known.LEGAL_WORDS, re.IGNORECASE)
 _ABOUT_LICENCES = re.compile("licens|warrant|redistribut")
 _SENTENCE_END = re.compile(
-    r"""[.!?:](?<!\bv\.)(?<!\bver\.)(?<!\binc\.)(?<!\bltd\.)(?<!identifier:)(?<!licen[cs]e:)["')]*(?=\s|\Z)
+    r"""[.!?:](?<!\bv\.)(?<!\bver\.)(?<!\binc\.)(?<!\bltd\.)
+        (?<!identifier:)(?<!licen[cs]e:)(?<!free\ssoftware:)["')]*(?=\s|\Z)
         |;(?=\W{1,20}you\W+may\W+not\b)|\n[^\w\n]*(?=\n)|\Z""",
     re.IGNORECASE | re.VERBOSE,
 )
@@ -42,7 +43,7 @@ _NAMED = re.compile(
     r"(?: licenses?)?(?: as published by the free software foundation)?(?: either)?"
     r"(?: (?:v )?(?P<version>\d(?:\.\d)?)\b)?(?: of the license)?"
     r"(?P<later>\+| or (?:at your option )?(?:any )?(?:later|newer)(?: v)?)?"
-    r"(?: (?:only|international|unported|universal|generic))?(?: licenses?)?(?: the license)?(?= |\Z)"
+    r"(?: (?:only|international|unported|universal|generic))?(?: (?:public )?licenses?)?(?: the license)?(?= |\Z)"
 )
 _VERSION_FIRST = re.compile(r"^(v \d(?:\.\d)?) of (the (?:\S+ ){1,4}?license)")
 _ALTERNATIVE = re.compile(r" (?:and or|or|and) (?:at your option )?(?:under )?")
