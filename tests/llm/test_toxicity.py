@@ -55,6 +55,18 @@ def test_near_copies_do_not_make_ordinary_words_toxic(model):
     assert set(model.lexicon) == set(INSULTS)
 
 
+def test_unseen_forms_of_a_toxic_stem_count_but_one_insult_taints_no_stem(spark):
+    rng = random.Random(3)
+    clean = [prose(rng, 80) for _ in range(300)]
+    forms = [f"{prose(rng, 30)} grönk{number}a {prose(rng, 3)} grönk{number}b {prose(rng, 30)}" for number in range(40)]
+    plain = [f"{prose(rng, 30)} zorblax {prose(rng, 3)} zorblax {prose(rng, 30)}" for _ in range(40)]
+    labels = frame([(number, int(number >= 300)) for number in range(380)], LABELS)
+    model = toxicity.fit(documents([*clean, *forms, *plain]), labels)
+    assert set(model.lexicon) == {"grönk*", "zorblax"}
+    texts = ["GRÖNKISH ba grönked", "zorblet ba zorblet", "grön ba grön*"]
+    assert_rows(toxicity.drop_toxic(documents(texts), model).select("doc_id"), [(1,), (2,)])
+
+
 def test_every_passage_is_found_wherever_it_stands(model):
     filler = prose(random.Random(1), 300)
     text = f"Éh, ZORBLAX ba quonk! {filler} «JÜZZ»,wixxel quonk"

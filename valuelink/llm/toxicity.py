@@ -1,7 +1,8 @@
 """Toxicity by maximum-scoring segments.
 
 1. Each word gets the log-odds of occurring in toxic rather than clean texts, under a Dirichlet prior (Monroe, Colaresi
-   and Quinn, 2008). Words without a clear leaning get a small negative score.
+   and Quinn, 2008). Words without a clear leaning are pooled by stem, which catches rare and unseen forms of a toxic
+   word. All others get a small negative score.
 2. A linear scan finds all maximal-scoring segments of a text (Ruzzo and Tompa, 1999).
 3. A clean text of n words has about ``K n exp(-λ S)`` segments that score S or more (Karlin and Altschul, 1990), so
    its best one follows a Gumbel law. That gives every segment a p-value which allows for the length of its text.
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from valuelink.llm.batches import run_starts, runs, slices, text_of, with_computed
 from valuelink.llm.words import Words, hash_texts, scramble, split_words
 from valuelink.schemas import quoted
-from valuelink.session import checkpoint, checkpoint_and_measure, shuffle_partitions
+from valuelink.session import checkpoint, checkpoint_and_measure, shuffle_partitions, store_and_count
 
 # These bound the training sample and the model, which keeps the commonest toxic words.
 MAX_EXAMPLES_PER_CLASS = 10_000
@@ -38,7 +39,13 @@ MIN_LOG_ODDS = 1.5
 MIN_LIKELIHOOD_RATIO = 10.83
 PRIOR_OCCURRENCES = 1.0
 NEUTRAL_SCORE = -0.1
+# Cutting words short is a stemmer for any language that inflects their ends (McNamee, Nicholas and Mayfield, 2009).
+STEM_LETTERS = 5
+# One text may bring several forms of a stem, which overstates the evidence, so a stem needs more of it.
+MIN_STEM_LIKELIHOOD_RATIO = 2 * MIN_LIKELIHOOD_RATIO
 
+# No word holds this mark, so stems can share a lexicon with words.
+_STEM_MARK = "*"
 _FOLDS = 5
 # Scores are summed as whole thousandths, so a text's result does not depend on the others in its batch.
 _UNIT = 1000
@@ -51,7 +58,10 @@ _CLINGING = "¡¿«»‹›“”„‘’‚–—…·•。、！？\xa0"
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The log-odds of the words that lean toxic, the Gumbel law's ``log K`` and ``λ``, and the logistic curve."""
+    """The log-odds of the words that lean toxic, the Gumbel law's ``log K`` and ``λ``, and the logistic curve.
+
+    An entry such as ``idiot*`` stands for the words that begin so and have no entry of their own.
+    """
 
     lexicon: dict[str, float]
     log_rate: float
@@ -173,8 +183,9 @@ class _Lexicon:
     def segments(self, texts: pa.Array) -> tuple[list[list[tuple[int, int, float]]], list[int]]:
         """For each text the first word, last word and score of its maximal segments, and its number of words."""
         words = _split(texts)
-        entries = pc.index_in(words.distinct, value_set=self._words).fill_null(len(self._words)).to_numpy()
-        scores = self._scores[entries][words.codes]
+        stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words.distinct, 0, STEM_LETTERS), _STEM_MARK, "")
+        entries = pc.coalesce(*(pc.index_in(forms, value_set=self._words) for forms in (words.distinct, stems)))
+        scores = self._scores[entries.fill_null(len(self._words)).to_numpy()][words.codes]
         rising = np.flatnonzero(scores > 0)
         rows, after = words.rows[rising], np.cumsum(scores)[rising]
         rises = np.column_stack([rising - np.searchsorted(words.rows, rows), after - scores[rising], after])
@@ -216,7 +227,8 @@ def _lexicons(examples: DataFrame) -> list[dict[str, float]]:
     """For each fold the lexicon learnt without it, and last the one learnt from all examples.
 
     A word counts once per text and once per setting. So neither a long rant nor a thousand near copies of one
-    toxic text make its ordinary words look toxic.
+    toxic text make its ordinary words look toxic. A stem counts just the words that it will stand for, so one
+    insult does not taint the harmless words that begin like it.
     """
     sightings = examples.mapInArrow(_sightings, "word string, setting int, toxic boolean, fold byte")
     # A word has at most one row per example, so one shuffle by word can serve both aggregates.
@@ -227,15 +239,24 @@ def _lexicons(examples: DataFrame) -> list[dict[str, float]]:
         for side in ("toxic", "clean")
         for left_out in range(_FOLDS + 1)
     }
-    totals = Observation()
-    candidates = checkpoint(
+    observed = Observation()
+    words, _ = store_and_count(
         distinct.groupBy("word")
         .agg(*(count.alias(name) for name, count in counts.items()))
-        .observe(totals, *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts))
-        .where(F.col(f"toxic{_FOLDS}") > 1)
+        .observe(observed, *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts))
+    )
+    totals, names = observed.get, [(f"toxic{left_out}", f"clean{left_out}") for left_out in range(_FOLDS + 1)]
+    leanings = [_leaning(F.col(toxic), F.col(clean), totals[toxic], totals[clean]) for toxic, clean in names]
+    unsure = {f"unsure{place}": leaning.isNull().cast("long") for place, leaning in enumerate(leanings)}
+    flags = {name: flag for flag, pair in zip(unsure, names, strict=True) for name in pair}
+    stems = (
+        words.where(F.length("word") >= STEM_LETTERS)
+        .withColumns(unsure)
+        .groupBy(F.concat(F.substring("word", 1, STEM_LETTERS), F.lit(_STEM_MARK)).alias("word"))
+        .agg(*(F.sum(F.col(name) * F.col(flag)).alias(name) for name, flag in flags.items()))
     )
-    names = ((f"toxic{left_out}", f"clean{left_out}") for left_out in range(_FOLDS + 1))
-    leanings = (_leaning(F.col(toxic), F.col(clean), totals.get[toxic], totals.get[clean]) for toxic, clean in names)
+    # The cut keeps Spark from copying the long filter on all leanings into both sides of the union.
+    candidates = checkpoint(words.unionByName(stems).where(F.col(f"toxic{_FOLDS}") > 1))
     found = (
         candidates.withColumn("leanings", F.array(*leanings))
         .where(F.array_max("leanings").isNotNull())
@@ -247,7 +268,7 @@ def _lexicons(examples: DataFrame) -> list[dict[str, float]]:
 
 
 def _leaning(toxic: Column, clean: Column, all_toxic: int, all_clean: int) -> Column:
-    """A word's log-odds ratio if it leans toxic, otherwise null.
+    """The log-odds ratio of the word or stem in column ``word`` if it leans toxic, otherwise null.
 
     The prior adds the same few occurrences of every word, shared by the classes in proportion to their sizes, so a
     word without evidence leans neither way. In a large vocabulary some words pass the test by chance, so one that
@@ -261,7 +282,8 @@ def _leaning(toxic: Column, clean: Column, all_toxic: int, all_clean: int) -> Co
         prior = PRIOR_OCCURRENCES * share
         log_odds.append(F.log((count + prior) / (total - count + prior)))
         statistic += F.when(count > 0, 2 * count * F.log(count / ((toxic + clean) * share))).otherwise(0.0)
-    ratio, trust = log_odds[0] - log_odds[1], statistic / (statistic + MIN_LIKELIHOOD_RATIO)
+    needed = F.when(F.col("word").endswith(_STEM_MARK), MIN_STEM_LIKELIHOOD_RATIO).otherwise(MIN_LIKELIHOOD_RATIO)
+    ratio, trust = log_odds[0] - log_odds[1], 1 - needed / (statistic + needed)
     return F.when((ratio >= MIN_LOG_ODDS) & (trust >= 0.5), ratio * trust)
 
 
