@@ -2,6 +2,7 @@
 
 import math
 import random
+import shutil
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -95,6 +96,17 @@ def test_a_model_is_never_written_over_another(tmp_path):
         kneser_ney.train(documents(["a"]), folder=str(tmp_path))
 
 
+def test_a_later_job_scores_alike_with_a_copy_of_the_model(spark, tmp_path):
+    rows = documents([prose(random.Random(seed), 50) for seed in range(20)])
+    trained = kneser_ney.train(rows, folder=str(tmp_path / "model"), tokens_per_shard=200)
+    assert kneser_ney.load(spark, str(tmp_path / "model")) == trained
+    copy = kneser_ney.load(spark, str(shutil.copytree(tmp_path / "model", tmp_path / "copy")))
+    assert copy.ngrams.folder == str(tmp_path / "copy" / "ngrams")
+    assert by_id(kneser_ney.score(rows, copy)) == by_id(kneser_ney.score(rows, trained))
+    with pytest.raises(FileNotFoundError, match="no finished"):
+        kneser_ney.load(spark, str(tmp_path))
+
+
 def test_the_sample_documents_beat_the_baseline_when_held_out(spark):
     scored = queries.language_model_scores(spark, data_dir("sf0.01"))
     assert_equals_sql(scored.drop("score", "perplexity"), queries_sql.UNIGRAM_SCORES, data_dir("sf0.01"))

@@ -12,14 +12,15 @@ shuffles, each of counts that tasks have already added up:
 Each writes sorted hash arrays. Scoring maps them into memory and shuffles nothing.
 """
 
+import json
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from valuelink.llm.batches import per_worker, run_starts, slices, text_of, with_computed
@@ -32,6 +33,7 @@ TOKENS_PER_SHARD = 1_000_000
 # The discounts for counts of 1, 2 and more that stand in where a corpus is too small to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
+_FIGURES_FILE = "model.json"
 _COUNTING_BYTES = 6 * 2**20
 _SCORING_BYTES = 2 * 2**20
 # The numbers of the padding before a text, of any unseen word, and of the first word in the vocabulary.
@@ -84,7 +86,7 @@ def train(
 
     A null or empty text is one end token, and repeated rows count again. Without rows the model knows nothing and
     gives every token probability 1. ``folder`` is a new one that all executors reach, by a mount or by any address
-    that PyArrow opens; the default lies in the shared folder.
+    that PyArrow opens; the default lies in the shared folder. Later jobs can ``load`` the model from there.
     """
     if order < 2:
         raise ValueError("a Kneser-Ney model needs an order of at least 2")
@@ -100,7 +102,20 @@ def train(
     ngrams = HashArrays(f"{folder}/ngrams", shards, width=1, remainder_bits=32)
     totals = HashArrays(f"{folder}/totals", math.ceil(shards / 2), _TOTALS_WIDTH, remainder_bits=32)
     model = KneserNeyModel(order, tokens, distinct, vocabulary, ngrams, totals, (_START, *frequent))
-    return replace(model, spectrum=_count_ngrams(texts, model))
+    model = replace(model, spectrum=_count_ngrams(texts, model))
+    Folder(spark, folder).make_note(_FIGURES_FILE, json.dumps(asdict(model)))
+    return model
+
+
+def load(spark: SparkSession, folder: str) -> KneserNeyModel:
+    """The model in a folder that ``train`` wrote, or in a copy of one. A training that did not finish left none."""
+    if not Folder(spark, folder).contains(_FIGURES_FILE):
+        raise FileNotFoundError(f"{folder} holds no finished language model")
+    figures = json.loads(spark.read.text(f"{folder}/{_FIGURES_FILE}").first().value)
+    for name in ("vocabulary", "ngrams", "totals"):
+        figures[name] = replace(HashArrays(**figures[name]), folder=f"{folder}/{name}")
+    model = KneserNeyModel(**figures)
+    return replace(model, spread_words=tuple(model.spread_words), spectrum=tuple(map(tuple, model.spectrum)))
 
 
 def score(documents: DataFrame, model: KneserNeyModel, text: str = "text") -> DataFrame:
@@ -111,9 +126,9 @@ def score(documents: DataFrame, model: KneserNeyModel, text: str = "text") -> Da
     vocabulary. A null or empty text is scored by its end token. Every row stays, repeated ones too; columns of
     these names are replaced.
     """
-    load = per_worker(documents.sparkSession, lambda _: _Scorer(model), None)
+    scorer = per_worker(documents.sparkSession, lambda _: _Scorer(model), None)
     columns = "n_tokens long, n_known long, unigram_log10_probability double, log10_probability double"
-    scored = with_computed(documents, lambda texts: load()(texts), columns, text_of(text), max_bytes=_SCORING_BYTES)
+    scored = with_computed(documents, lambda texts: scorer()(texts), columns, text_of(text), max_bytes=_SCORING_BYTES)
     return scored.withColumn("perplexity", F.pow(10.0, -F.col("log10_probability") / F.col("n_tokens")))
 
 
