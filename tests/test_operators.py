@@ -128,6 +128,16 @@ def test_a_lookup_too_large_to_broadcast_gives_the_rows_of_a_plain_join(how):
     assert_rows(Lookup(few, max_bytes=0).attach(many, "key", how), rows_of(many.join(few, "key", how)))
 
 
+def test_a_hot_key_of_several_columns_is_salted_over_many_tasks(spark):
+    many = table([(["hot", None, "cold"][n % 3], n % 3 * n, n) for n in range(900)], "name string, day int, n int")
+    few = table([("hot", 0, 1), ("hot", 5, 2), ("cold", 4, 3), (None, 1, 4)], "name string, day long, found int")
+    options = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with session_options(spark, options | {"spark.sql.shuffle.partitions": "32"}):
+        joined = Lookup(few, max_bytes=0).attach(many, ["name", "day"])
+        assert_rows(joined, rows_of(many.join(few, ["name", "day"], "left")))
+        assert max(Counter(rows_of(joined.selectExpr("spark_partition_id()"))).values()) < 150
+
+
 def test_nearest_neighbours_among_clusters_duplicates_and_outliers():
     rng = random.Random(0)
     spots = [(0.0, 0.0, 0.0)] * 150 + [(1.0, rng.random(), 0.0) for _ in range(200)] + [(1e6, -1e6, 3.0)]

@@ -7,10 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.league import table
-from tests.support import data_dir, executed_plan, rows_of, session_options
+from tests.support import assert_equals_sql, data_dir, executed_plan, rows_of, session_options
 from valuelink.operators.lookup import BROADCAST_SETTING, as_lookup
 from valuelink.plans.matching import index_names, match_contracts
-from valuelink.queries import feed, market, names, plays
+from valuelink.queries import feed, feed_sql, market, market_sql, names, names_sql, plays, plays_sql
 from valuelink.session import checkpoint
 
 
@@ -52,6 +52,21 @@ def test_a_lookup_is_broadcast_only_if_it_measures_small(spark, max_bytes, is_br
         assert ("BroadcastHashJoin" in executed_plan(spark.range(10).join(lookup, "id"))) == is_broadcast
 
 
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        (feed.audit_financials, feed_sql.AUDIT_FINANCIALS),
+        (plays.form_at_signing, plays_sql.FORM_AT_SIGNING),
+        (names.resolve_namesakes, names_sql.LIKELIEST_NAMESAKES),
+        (market.position_percentiles, market_sql.POSITION_PERCENTILES),
+    ],
+    ids=lambda value: getattr(value, "__name__", "sql"),
+)
+def test_salting_instead_of_broadcasting_changes_no_result(spark, query, sql):
+    with session_options(spark, {BROADCAST_SETTING: "-1"}):
+        assert_equals_sql(query(spark, data_dir("sf0.01")), sql, data_dir("sf0.01"))
+
+
 def test_a_name_on_a_third_of_all_contracts_is_split_among_tasks(spark):
     name = F.when(F.col("id") % 3 == 0, "Ann Lee").otherwise(F.concat(F.lit("Bo "), F.col("id") % 500))
     rows = spark.range(0, 30_000, numPartitions=8)

@@ -1,6 +1,7 @@
 """Attaching one row to many, where a single key may hold a large share of the many."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,27 +43,29 @@ class Lookup:
         self.is_small = (self.measured["bytes"] or 0) <= limit
         self.rows = F.broadcast(self.stored) if self.is_small else self.stored
 
-    def attach(self, many: DataFrame, key: str, how: str = "left") -> DataFrame:
-        """Join ``many`` to this table on the column ``key``; ``how`` is an inner or any kind of left join.
+    def attach(self, many: DataFrame, key: str | Sequence[str], how: str = "left") -> DataFrame:
+        """Join ``many`` to this table on the column or columns ``key``; ``how`` is an inner or any kind of left join.
 
         If this table is too large to broadcast, the keys of ``many`` are counted. A key with more rows than a
         partition's fair share, null included, is salted over as many partitions as it needs.
         """
+        names = [key] if isinstance(key, str) else list(key)
         if self.is_small:
-            return many.join(self.rows, key, how)
-        counts, size = checkpoint_and_measure(many.groupBy(F.col(key).alias("_hot")).count(), rows=F.sum("count"))
+            return many.join(self.rows, names, how)
+        whole_key = F.struct(*names) if len(names) > 1 else F.col(names[0])
+        counts, size = checkpoint_and_measure(many.groupBy(whole_key.alias("_hot")).count(), rows=F.sum("count"))
         share = math.ceil((size["rows"] or 1) / shuffle_partitions(many.sparkSession))
         # Fewer keys than partitions can exceed the share, which bounds this broadcast.
         hot = counts.where(F.col("count") > share).select("_hot", F.ceil(F.col("count") / share).alias("_salts"))
         salts = F.coalesce("_salts", F.lit(1))
         content = F.xxhash64(*(quoted(name) for name, kind in many.dtypes if "map<" not in kind))
         left, right = (
-            side.join(F.broadcast(hot), F.col(key).eqNullSafe(F.col("_hot")), "left")
+            side.join(F.broadcast(hot), whole_key.eqNullSafe(F.col("_hot")), "left")
             .withColumn("_salt", salt)
             .drop("_hot", "_salts")
             for side, salt in ((many, F.pmod(content, salts)), (self.rows, F.explode(F.sequence(F.lit(0), salts - 1))))
         )
-        return left.join(right, [key, "_salt"], how).drop("_salt")
+        return left.join(right, [*names, "_salt"], how).drop("_salt")
 
 
 def as_lookup(rows: DataFrame, max_bytes: int | None = None) -> DataFrame:

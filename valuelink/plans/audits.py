@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from valuelink.functions.numbers import nan_to_null, sum_or_zero
 from valuelink.functions.text import fold_name, labels_that_hold
-from valuelink.operators.lookup import as_lookup
+from valuelink.operators.lookup import Lookup
 from valuelink.session import checkpoint
 
 # How far a line's AAV may be from its total over its years, in millions.
@@ -36,7 +36,7 @@ def feed_coverage(parsed: DataFrame) -> DataFrame:
 def sheet_problems(sheet: DataFrame, signings: DataFrame) -> DataFrame:
     """One row per sheet line and reason why it would lose, multiply or distort a contract."""
     signed = signings.select(fold_name("player_name").alias("join_key"), F.lit(True).alias("signed")).distinct()
-    names = as_lookup(sheet.groupBy("join_key").agg(F.count("*").alias("lines")).join(signed, "join_key", "left"))
+    names = Lookup(sheet.groupBy("join_key").agg(F.count("*").alias("lines")).join(signed, "join_key", "left"))
     has_name = F.coalesce(F.col("join_key") != "", F.lit(False))
     aav, years = F.col("aav_m"), F.col("contract_years")
     problems = {
@@ -48,7 +48,7 @@ def sheet_problems(sheet: DataFrame, signings: DataFrame) -> DataFrame:
         "aav_mismatch": (years > 0) & (F.abs(aav - F.try_divide("total_value_m", years)) > AAV_TOLERANCE),
     }
     problem = F.explode(labels_that_hold(problems)).alias("problem")
-    return sheet.join(names, "join_key", "left").select("line_no", problem)
+    return names.attach(sheet, "join_key").select("line_no", problem)
 
 
 def metric_problems(contracts: DataFrame, performance: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from valuelink.functions.numbers import sum_or_zero
 from valuelink.functions.text import is_filled, name_key, non_empty_key
 from valuelink.operators.backfitting import additive_effects
 from valuelink.operators.bootstrap import bootstrap_mean_intervals
-from valuelink.operators.lookup import as_lookup
+from valuelink.operators.lookup import Lookup, as_lookup
 from valuelink.operators.range_join import join_within_days
 from valuelink.operators.ranking import with_history
 from valuelink.operators.rollup import rollup_with_total
@@ -68,7 +68,7 @@ def form_at_signing(signings: DataFrame, weekly: DataFrame, plays: DataFrame, da
         .agg(F.min("player_id").alias("player_id"))
     )
     identified, span = checkpoint_and_measure(
-        signings.select(*SIGNING, name_key("player_name").alias("name_key")).join(as_lookup(ids), "name_key", "left"),
+        Lookup(ids).attach(signings.select(*SIGNING, name_key("player_name").alias("name_key")), "name_key"),
         first=F.min("signed_date"),
         last=F.max("signed_date"),
     )
@@ -80,12 +80,12 @@ def form_at_signing(signings: DataFrame, weekly: DataFrame, plays: DataFrame, da
         .agg(F.count("*").alias("plays"), F.sum("epa").alias("epa_total"))
     )
     occasions = identified.select("player_id", "signed_date").distinct()
-    form = as_lookup(
+    form = Lookup(
         join_within_days(daily, occasions, "player_id", "game_date", "signed_date", (1, days))
         .groupBy("player_id", "signed_date")
         .agg(F.sum("plays").alias("plays"), (F.sum("epa_total") / F.sum("plays")).alias("epa_per_play"))
     )
-    return identified.join(form, ["player_id", "signed_date"], "left").select(
+    return form.attach(identified, ["player_id", "signed_date"]).select(
         *SIGNING, "player_id", F.coalesce("plays", F.lit(0)).alias("plays"), "epa_per_play"
     )
 

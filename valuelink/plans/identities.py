@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from valuelink.functions.text import fold_name, is_filled, name_key, strip, strip_to_null
 from valuelink.operators.graph import connected_components
-from valuelink.operators.lookup import as_lookup
+from valuelink.operators.lookup import Lookup
 from valuelink.operators.ranking import first_per_key
 from valuelink.operators.similarity_join import similar_keys, similar_keys_within
 from valuelink.plans.linking import with_agreements
@@ -150,7 +150,7 @@ def _votes(loose: DataFrame, history: DataFrame, reviews: DataFrame) -> DataFram
 
 def _best_supported(spellings: DataFrame, history: DataFrame, votes: DataFrame) -> DataFrame:
     """The person of each mention whose best evidence fits just one. Namesakes are aggregated, never paired up."""
-    bearers = as_lookup(with_agreements(history, "team").groupBy("name_key", "agreement").agg(_sole_person()))
+    bearers = Lookup(with_agreements(history, "team").groupBy("name_key", "agreement").agg(_sole_person()))
     same_team, same_position = (F.col(f"agreement.{fact}").isNotNull() for fact in ("team", "position"))
     evidence = (
         F.when(same_team & same_position, "team and position")
@@ -159,11 +159,13 @@ def _best_supported(spellings: DataFrame, history: DataFrame, votes: DataFrame)
         .when(F.col("same_key") & F.col("position").isNull(), "name")
     )
     link = ("mention_id", "person_id", "name_key")
-    inferred = (
+    claims = (
         with_agreements(spellings, "team")
         .withColumns({"evidence": evidence, "is_fuzzy": ~F.col("same_key"), "strength": F.col("ratio")})
         .dropna(subset=["evidence"])
-        .join(bearers, ["name_key", "agreement"])
+    )
+    inferred = (
+        bearers.attach(claims, ["name_key", "agreement"], "inner")
         .join(votes.where("votes < 0"), ["mention_id", "person_id"], "left_anti")
         .select(*link, "evidence", "is_fuzzy", "strength")
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from valuelink.functions.text import is_filled, name_key, non_empty_key, strip
 from valuelink.operators.graph import connected_components, greedy_matching
-from valuelink.operators.lookup import as_lookup
+from valuelink.operators.lookup import Lookup
 from valuelink.operators.ranking import first_per_key
 from valuelink.operators.similarity_join import similar_keys, similar_keys_within
 from valuelink.plans.contracts import SIGNING, attach_terms
@@ -78,27 +78,24 @@ def likeliest_namesakes(signings: DataFrame, stats: DataFrame) -> DataFrame:
     """
     identified = stats.where(is_filled("player_id")).withColumn("player_id", strip("player_id"))
     candidates = checkpoint(_keyed(identified).select("name_key", "position", "recent_team", "player_id"))
-    ambiguous = as_lookup(
+    ambiguous = Lookup(
         candidates.groupBy("name_key")
         .agg(F.count_distinct("player_id").alias("candidate_count"))
         .where(F.col("candidate_count") > 1)
     )
-    namesakes = checkpoint(candidates.join(ambiguous, "name_key", "left_semi"))
-    smallest_ids = as_lookup(
+    namesakes = checkpoint(ambiguous.attach(candidates, "name_key", "left_semi"))
+    smallest_ids = Lookup(
         with_agreements(namesakes, "recent_team")
         .groupBy("name_key", "agreement")
         .agg(F.min("player_id").alias("player_id"))
     )
-    fits = (
-        with_agreements(_keyed(signings).join(ambiguous, "name_key"), "old_team")
-        .join(smallest_ids, ["name_key", "agreement"])
-        .select(
-            *SIGNING,
-            "candidate_count",
-            "player_id",
-            F.col("agreement.team").isNotNull().alias("team_agrees"),
-            F.col("agreement.position").isNotNull().alias("position_agrees"),
-        )
+    claims = with_agreements(ambiguous.attach(_keyed(signings), "name_key", "inner"), "old_team")
+    fits = smallest_ids.attach(claims, ["name_key", "agreement"], "inner").select(
+        *SIGNING,
+        "candidate_count",
+        "player_id",
+        F.col("agreement.team").isNotNull().alias("team_agrees"),
+        F.col("agreement.position").isNotNull().alias("position_agrees"),
     )
     return first_per_key(fits, SIGNING, [~F.col("team_agrees"), ~F.col("position_agrees")])
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from valuelink.functions.numbers import nan_to_null, sum_or_zero
 from valuelink.operators.knapsack import best_selections
-from valuelink.operators.lookup import as_lookup
+from valuelink.operators.lookup import Lookup
 from valuelink.operators.neighbours import nearest_neighbours
 from valuelink.operators.ranking import count_lower, number_rows, top_per_group
 from valuelink.operators.rollup import rollup_with_total
@@ -87,16 +87,15 @@ def position_percentiles(players: DataFrame, performance: DataFrame, contracts:
     in_the_middle = F.abs(2 * F.col("place") - 1 - F.col("group_size")) <= 1
     medians = numbered.where(is_pay & in_the_middle).groupBy("position").agg(F.avg("value").alias("median_aav"))
     share = F.col("lower") / F.greatest(F.col("group_size") - 1, F.lit(1))
-    return (
+    ranked = (
         count_lower(numbered, "value", group)
         .groupBy("player_id", "position")
         .agg(
             F.max(F.when(~is_pay, share)).alias("epa_percentile"),
             F.max(F.when(is_pay, share)).alias("pay_percentile"),
         )
-        .join(as_lookup(medians), "position")
-        .select("player_id", "position", "epa_percentile", "pay_percentile", "median_aav")
     )
+    return Lookup(medians).attach(ranked, "position", "inner").select(*ranked.columns, "median_aav")
 
 
 def best_within_budgets(
@@ -126,7 +125,8 @@ def comparables(players: DataFrame, performance: DataFrame, contracts: DataFrame
         *(F.when(F.min(name) < F.max(name), F.stddev_pop(name)).alias(f"{name}_spread") for name in COMPARED_FIGURES)
     )
     points = checkpoint(
-        figures.join(as_lookup(spreads), "position")
+        Lookup(spreads)
+        .attach(figures, "position", "inner")
         .join(pay, "player_id", "left")
         .select(
             "player_id",
