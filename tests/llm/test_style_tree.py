@@ -3,6 +3,7 @@
 import html
 import random
 import re
+from string import ascii_lowercase
 
 import pytest
 from hypothesis import given, settings
@@ -122,10 +123,25 @@ def test_only_the_site_tree_reveals_a_template_without_names(spark):
     assert all(alone != article for alone, (*_, article) in zip(texts[8:], pages, strict=True))
 
 
+@pytest.mark.parametrize("options", [{}, WITHOUT_BROADCASTS])
+def test_a_rare_layout_of_a_large_host_loses_its_template(spark, options):
+    pages = [("//large.example", *page) for _, *page in site("unnamed", 8) + site("semantic", 200)]
+    with session_options(spark, options):
+        assert extract(pages) == [article for *_, article in pages]
+
+
+def test_each_of_many_equally_common_layouts_loses_its_template(spark):
+    pages = [
+        ("//large.example", f"<div class={ascii_lowercase[number % 25]}>{source}</div>", article)
+        for number, (_, source, article) in enumerate(site("unnamed", 100))
+    ]
+    assert extract(pages) == [article for *_, article in pages]
+
+
 def test_entropies_of_a_small_site(spark):
     sources = [f"<h2>same</h2><h3>{number}</h3><h4>{number % 2}</h4>{'<p></p>' * (number % 2)}" for number in range(4)]
     rows = [(0, f"HTTP://user@A.example:80/{n}", source) for n, source in enumerate(sources + sources[:1] * 9)]
-    nodes = build_style_trees(frame(rows, PAGES)).selectExpr("inline(nodes)").drop("node")
+    nodes = build_style_trees(frame(rows, PAGES)).drop("host", "node")
     assert_rows(nodes, [(0.5, 2, 1.0), (0.0, 1, 0.0), (0.0, 1, 1.0), (0.0, 1, 0.5)])
 
 

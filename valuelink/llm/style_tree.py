@@ -5,7 +5,9 @@ What a site repeats is template, and what varies is content. So each node gets t
 its *presentation*, meaning the sequence of its children, and that of its *content*, meaning its blocks of text. Each
 page is then laid over the tree and loses its branches of low importance.
 
-The merge is an aggregate over hashes, so a large host is spread over all tasks and no HTML is shuffled.
+The merge is an aggregate over hashes, so a large host is spread over all tasks. A tree stays a table of nodes, from
+which each page looks up its own, so no row grows with the size of a host. HTML is shuffled only to meet those nodes,
+when they are too many to broadcast.
 
 Entropy cannot tell an article from rotating adverts or readers' comments, which vary as much, and a host with a page
 or two has none. So a branch also has no importance if its own markup calls it furniture, or if it lies outside the
@@ -26,11 +28,10 @@ from valuelink.llm import dom
 from valuelink.llm.batches import slices, text_of, with_computed
 from valuelink.llm.furniture import find_furniture
 from valuelink.operators.lookup import Lookup
+from valuelink.session import checkpoint
 
-# A node on fewer of its host's distinct pages is no template. The share also bounds a host's tree to twenty times the
-# elements of its average page.
+# A node on fewer of its host's distinct pages is no template.
 MIN_PAGES = 3
-MIN_SHARE = 0.05
 # The weight that a node with one presentation leaves to its children in its composite importance.
 ATTENUATION = 0.9
 # A branch goes if nothing in it reaches this share of the importance of the page's main text.
@@ -47,7 +48,7 @@ _OUTLINES = "host long, text_hash long, nodes array<long>, features array<long>,
 
 
 def build_style_trees(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
-    """One row per ``host`` with the ``nodes`` of its tree: ``node``, ``presentation``, ``styles`` and ``content``.
+    """One row per ``host`` and ``node`` of its tree, with the node's ``presentation``, ``styles`` and ``content``.
 
     Both importances run from 0, the same on every page, to 1, different on each. Pages of a host with the same text
     count once, so copies do not turn an article into template. Pages without a host add nothing.
@@ -72,11 +73,7 @@ def build_style_trees(pages: DataFrame, url: str = "url", html: str = "html") ->
         F.count_if(is_style).alias("styles"),
         entropy(F.col("weight")).alias("content"),
     )
-    repeated = Lookup(nodes.where(F.col("pages") >= MIN_PAGES)).rows
-    hosts = Lookup(repeated.where(F.col("node") == _BODY).select("host", F.col("pages").alias("host_pages")))
-    common = hosts.attach(repeated, "host").where(F.col("pages") >= MIN_SHARE * F.col("host_pages"))
-    node = F.struct("node", "presentation", "styles", "content")
-    return common.groupBy("host").agg(F.collect_list(node).alias("nodes"))
+    return nodes.where(F.col("pages") >= MIN_PAGES).drop("pages")
 
 
 def extract_main_text(
@@ -89,21 +86,40 @@ def extract_main_text(
     for the main text, the first wins. Every row stays, repeated ones too.
     """
     trees = build_style_trees(pages, url, html) if trees is None else trees
-    rows = pages.select(F.struct("*").alias("row"), _host(url).alias("host"))
-    rows = Lookup(trees).attach(rows, "host").withColumn("html", F.col("row")[html])
-
-    def compute(sources: pa.Array, hosts: pa.Array, nodes: pa.Array) -> list[list[str]]:
-        sites, texts = {}, []
-        for row, (source, host) in enumerate(zip(sources.to_pylist(), hosts.to_pylist(), strict=True)):
-            if host not in sites:
-                sites[host] = {node.pop("node"): tuple(node.values()) for node in nodes[row].as_py() or ()}
-            texts.append("\n\n".join(_WeighedPage(dom.parse(source), sites[host]).main_blocks()))
+    source = text_of(html)
+    key = (_host(url).alias("host"), F.xxhash64(source).alias("page"))
+    own_nodes = _nodes_per_page(pages.select(*key, source.alias("html")), trees)
+    rows = Lookup(own_nodes).attach(pages.select(F.struct("*").alias("row"), *key), ["host", "page"])
+    rows = rows.withColumn("html", F.col("row")[html])
+
+    def compute(sources: pa.Array, nodes: pa.Array) -> list[list[str]]:
+        texts = []
+        for page, found in zip(map(dom.parse, sources.to_pylist()), nodes.to_pylist(), strict=True):
+            site = {node.pop("node"): tuple(node.values()) for node in found or ()}
+            texts.append("\n\n".join(_WeighedPage(page, site).main_blocks()))
         return [texts]
 
-    extracted = with_computed(rows, compute, "text string", text_of("html"), F.col("host"), F.col("nodes"))
+    extracted = with_computed(rows, compute, "text string", text_of("html"), F.col("nodes"))
     return extracted.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
+def _nodes_per_page(pages: DataFrame, trees: DataFrame) -> DataFrame:
+    """The ``nodes`` that each ``page`` has in the tree of its ``host``.
+
+    Pages whose hashes collide get each other's nodes as well, and never ask for them.
+    """
+
+    def compute(sources: pa.Array) -> list[list[list[int]]]:
+        return [[sorted(set(_node_keys(dom.parse(source)).values())) for source in sources.to_pylist()]]
+
+    keyed = with_computed(pages.where(F.col("host").isNotNull()), compute, "keys array<long>", F.col("html"))
+    # A salted lookup reads its input twice, which would parse every page again.
+    wanted = checkpoint(keyed.drop("html").distinct()).select("host", "page", F.explode("keys").alias("node"))
+    found = Lookup(trees).attach(wanted, ["host", "node"], "inner")
+    node = F.struct("node", "presentation", "styles", "content")
+    return found.groupBy("host", "page").agg(F.collect_list(node).alias("nodes"))
+
+
 def _host(url: str) -> Column:
     name = F.regexp_extract(F.lower(text_of(url)), r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#]*@)?([^/?#:\s]+)", 1)
     return F.when(name != "", F.xxhash64(name))
