@@ -2,6 +2,7 @@
 
 import random
 import re
+from base64 import b64encode
 from functools import reduce
 
 import pytest
@@ -53,6 +54,33 @@ def test_a_moved_passage_keeps_its_anchors_and_shows_how_far_it_moved():
     assert inside <= {match["offset"] for match in found["matches"]} and 0.4 < found["likeness"] < 0.6
 
 
+def test_an_edit_leaves_the_other_anchors_of_a_long_word_or_a_text_of_few_words():
+    # The blobs and the address are made up for the test.
+    rng = random.Random(3)
+    blob, other = (b64encode(rng.randbytes(1_500)).decode() for _ in range(2))
+    few_words = " ".join(rng.randbytes(10).hex() for _ in range(4))
+    texts = [blob, f"see https://a.example/{rng.randbytes(300).hex()}", f"{prose(rng, 20)} {blob}"]
+    edited = [(text, text[: -(len(text) // 4)] + prose(rng, 200)[: len(text) // 4]) for text in texts]
+    *alike, unrelated = compare([*edited, (few_words, few_words[:-20] + other[:20]), (blob, other)])
+    assert all(0.4 < row["likeness"] < 0.9 for row in alike) and unrelated["likeness"] == 0
+    assert all(match["offset"] == match["other_offset"] for row in alike for match in row["matches"])
+
+
+def test_anchors_among_characters_have_the_offset_of_their_word():
+    def in_characters(text: str) -> list[int]:
+        return plain_offsets(text, 16, 8, syncmers.CHARACTERS)
+
+    rng = random.Random(4)
+    long, plain = rng.randbytes(20_000).hex(), prose(rng, 30)
+    few_words, mixed = f"one {long} three four", f"{plain} {long} {plain}"
+    rows = documents([few_words, mixed, plain]).withColumn("anchors", syncmers.anchors(F.col("text")))
+    assert [[anchor["offset"] for anchor in row["anchors"]] for row in by_id(rows)] == [
+        [few_words.count(" ", 0, start) for start in in_characters(few_words)],
+        sorted(plain_offsets(mixed, 5, 2, syncmers.WORDS) + [30] * len(in_characters(long))),
+        plain_offsets(plain, 5, 2, syncmers.WORDS),
+    ]
+
+
 def test_likeness_of_equal_unrelated_repetitive_and_empty_texts():
     text, other = prose(random.Random(1), 300), prose(random.Random(2), 300)
     pairs = [(text, text), (text, other), (None, ""), ("", text), ("tiny", "tiny"), ("ab " * 5_000, "ab " * 900)]

@@ -4,6 +4,9 @@ A text is read as a sequence of symbols, by default its words. A run of k symbol
 substrings of s symbols, the one with the least hash stands first or last. That depends on the k-mer alone, so a passage
 has the same anchors wherever it is quoted, and an edit disturbs only those that it overlaps. About 2 in ``k - s + 1``
 k-mers are anchors, and two texts that share a run of ``2k - s - 1`` symbols are certain to share one.
+
+Words are too coarse for an encoded blob, a URL or a minified line, where one edit would change everything. So long
+words, and texts whose words give no syncmer, are also read as characters.
 """
 
 from collections.abc import Callable
@@ -17,39 +20,35 @@ CHARACTERS = r"(?s)."
 
 KMER_LENGTH = 5
 SMER_LENGTH = 2
+CHARACTER_KMER_LENGTH = 16
+CHARACTER_SMER_LENGTH = 8
+# A word of so many characters is certain to hold a syncmer of its own.
+LONG_WORD = 2 * CHARACTER_KMER_LENGTH - CHARACTER_SMER_LENGTH - 1
 
 _OFFSET_BITS = 31
 _OFFSET_MASK = 2**_OFFSET_BITS - 1
 
 
-def anchors(text: Column, k: int = KMER_LENGTH, s: int = SMER_LENGTH, symbol: str = WORDS) -> Column:
+def anchors(text: Column, k: int = KMER_LENGTH, s: int = SMER_LENGTH, symbol: str | None = None) -> Column:
     """The closed syncmers of a whole text in order, each with its ``offset`` in symbols from 0 and a 32-bit ``hash``.
 
+    Given a pattern for ``symbol``, only its matches are read. Without one the symbols are words, and the syncmers
+    found among characters are added, each at the offset of the word in which it starts.
+
     Of tied substrings the leftmost is the least. A text too short to have a syncmer is one anchor as a whole, and
     a null text or one without symbols has none.
     """
     if not 0 < s < k:
         raise ValueError("s must be positive and less than k")
-    inner = k - s + 1
-
-    def is_closed(kmer: Column) -> Column:
-        first, *middle, last = _parts(kmer, inner)
-        return (first <= _least(*middle, last)) | (last < _least(first, *middle))
-
-    def anchor(offset: Column, *parts: Column) -> Column:
-        return F.struct(offset.alias("offset"), F.hash(*parts).alias("hash"))
-
-    def among(smers: Column) -> Column:
-        kmers = _runs(smers, inner, F.sequence(F.lit(0), F.size(smers) - inner).alias("offset"))
-        return F.transform(F.filter(kmers, is_closed), lambda kmer: anchor(kmer["offset"], *_parts(kmer, inner)))
 
     def of_symbols(symbols: Column) -> Column:
-        smers = F.transform(_runs(symbols, s), lambda smer: F.xxhash64(*_parts(smer, s)))
-        whole = F.array_repeat(anchor(F.lit(0), symbols), F.least(F.size(symbols), F.lit(1)))
-        found = F.when(F.size(symbols) >= k, _let(smers, among))
+        whole = F.array_repeat(_anchor(F.lit(0), symbols), F.least(F.size(symbols), F.lit(1)))
+        found = _syncmers(symbols, k, s)
+        if symbol is None:
+            found = _let(found, lambda of_words: _with_characters(symbols, of_words))
         return _let(found, lambda syncmers: F.when(F.size(syncmers) > 0, syncmers).otherwise(whole))
 
-    return _let(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(symbol), 0), of_symbols)
+    return _let(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(symbol or WORDS), 0), of_symbols)
 
 
 def to_text(found: Column) -> Column:
@@ -92,6 +91,49 @@ def matches(first: Column, second: Column) -> Column:
     return _let(F.sort_array(both), pair_up)
 
 
+def _anchor(offset: Column, *parts: Column) -> Column:
+    return F.struct(offset.alias("offset"), F.hash(*parts).alias("hash"))
+
+
+def _syncmers(symbols: Column, k: int, s: int) -> Column:
+    """The closed syncmers of an array of symbols, which may have none."""
+    inner = k - s + 1
+
+    def is_closed(kmer: Column) -> Column:
+        first, *middle, last = _parts(kmer, inner)
+        return (first <= _least(*middle, last)) | (last < _least(first, *middle))
+
+    def among(smers: Column) -> Column:
+        kmers = _runs(smers, inner, F.sequence(F.lit(0), F.size(smers) - inner).alias("offset"))
+        return F.transform(F.filter(kmers, is_closed), lambda kmer: _anchor(kmer["offset"], *_parts(kmer, inner)))
+
+    smers = F.transform(_runs(symbols, s), lambda smer: F.xxhash64(*_parts(smer, s)))
+    return F.when(F.size(symbols) >= k, _let(smers, among)).otherwise(F.array())
+
+
+def _with_characters(words: Column, found: Column) -> Column:
+    """Add to the syncmers ``found`` among words those within long words or, if none was found, within the text."""
+    is_bare = F.size(found) == 0
+
+    def is_read(word: Column) -> Column:
+        return is_bare | (F.length(word) >= LONG_WORD)
+
+    def of_characters(characters: Column) -> Column:
+        return _syncmers(characters, CHARACTER_KMER_LENGTH, CHARACTER_SMER_LENGTH)
+
+    def starting_in(word: Column, offset: Column) -> Column:
+        # In a text that is read as a whole, a k-mer may start in this word or the space after it and end in another.
+        onwards = F.array_join(F.slice(words, offset + 1, F.size(words)), " ")
+        stretch = F.when(is_bare, F.left(onwards, F.length(word) + CHARACTER_KMER_LENGTH)).otherwise(word)
+        within = _let(F.regexp_extract_all(stretch, F.lit(CHARACTERS), 0), of_characters)
+        placed = F.transform(within, lambda one: F.struct(offset.alias("offset"), one["hash"].alias("hash")))
+        return F.when(is_read(word), placed).otherwise(F.array())
+
+    both = F.concat(found, F.flatten(F.transform(words, starting_in)))
+    in_order = F.array_sort(both, lambda first, second: first["offset"] - second["offset"])
+    return F.when(F.exists(words, is_read), in_order).otherwise(found)
+
+
 def _runs(values: Column, length: int, *beside: Column) -> Column:
     """Every run of ``length`` values as a struct. Whole shifted arrays are zipped, as each slice copies its array."""
     count = F.size(values) - length + 1
