@@ -193,22 +193,23 @@ def test_a_plain_reader_fails_rather_than_mix_versions(spark, tmp_path, partitio
     assert_rows(stored.read(), [(1, 1)])
 
 
-def test_deltas_write_only_their_own_rows_until_they_are_folded_in(spark, tmp_path):
+def test_upserts_write_only_their_own_rows_and_the_latest_is_read(spark, tmp_path):
     def opened():
         return KeyedTable(spark, str(tmp_path), ["id"])
 
     def rows(*values):
         return table(values, "id int, x string")
 
-    opened().replace(rows((1, "a"), (2, "b"), (3, "c")))
-    opened().upsert(rows((2, None), (4, "d")), max_deltas=2)
+    opened().upsert(rows((1, "a"), (2, "b"), (3, "c")))
+    opened().upsert(rows((2, None), (4, "d")))
     opened().stage(rows((1, "never committed")))
-    opened().upsert(rows((4, "e")), max_deltas=2)
+    opened().upsert(rows((4, "e")))
     assert_rows(opened().read(), [(1, "a"), (2, None), (3, "c"), (4, "e")])
-    opened().upsert(rows((5, "f")), max_deltas=2)
+    opened().commit(opened().stage(rows((5, "f"))))
     assert_rows(opened().read(), [(1, "a"), (2, None), (3, "c"), (4, "e"), (5, "f")])
     written = [spark.read.parquet(f"{tmp_path}/_data/version={version}").count() for version in range(1, 6)]
-    assert written == [3, 2, 1, 1, 5] and len(opened().unused_folders()) == 4
+    assert written == [3, 2, 1, 1, 1] and opened().unused_folders() == [f"{tmp_path}/_data/version=3"]
+    assert {marker.suffix for marker in tmp_path.glob("_versions/[0-9]*")} == {".started", ".committed"}
 
 
 def test_every_write_gets_the_next_version(spark, tmp_path):

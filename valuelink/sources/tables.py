@@ -29,7 +29,6 @@ from valuelink.sources.folders import Folder
 from valuelink.sources.parquet import empty_table
 
 NOTE = "READ_WITH_valuelink.sources.tables"
-MAX_DELTAS = 32
 
 
 class _VersionedTable:
@@ -135,9 +134,9 @@ class SnapshotTable(_VersionedTable):
 
 
 class KeyedTable(_VersionedTable):
-    """A table with one row per ``key``, to which small batches are applied without rewriting the rest.
+    """A table with one row per ``key``, to which batches are applied without rewriting the rest.
 
-    Such a *delta* is a version with a further marker. Readers lay the deltas over the last whole version.
+    Every write appends its rows, and readers take each key's row from the latest version that has one.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str], schema: StructType | None = None) -> None:
@@ -147,32 +146,16 @@ class KeyedTable(_VersionedTable):
     def read(self) -> DataFrame:
         """Each key's row as last committed, which later writes do not change."""
         folders = self._current_folders()
+        # The first version may be a table that was taken over. Grouping it would hide its repeated keys from checks.
         rows = self._read_folders(folders[:1]).drop("version")
         if len(folders) < 2:
             return rows
         return upsert(rows, last_per_key(self._read_folders(folders[1:]), self.key, ["version"]), self.key)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Commit ``rows`` as the whole table."""
+    def upsert(self, rows: DataFrame) -> None:
+        """Commit ``rows``, which are unique by key."""
         self.commit(self.stage(rows))
 
-    def upsert(self, rows: DataFrame, max_deltas: int = MAX_DELTAS) -> None:
-        """Commit ``rows``, which are unique by key, as a delta. After ``max_deltas``, all become one version."""
-        if len(self._current_folders()) > max_deltas:
-            self.replace(upsert(self.read(), rows, self.key))
-            return
-        version = self.stage(rows)
-        self._folder.make_marker(f"_versions/{version}.delta")
-        self.commit(version)
-
-    def _current_folders(self, partitions: Collection[object] | None = None) -> list[str]:
-        folders: list[str] = []
-        for version in filter(self._is_committed, range(self._last_started(), 0, -1)):
-            folders.insert(0, f"version={version}")
-            if not self._folder.contains(f"_versions/{version}.delta"):
-                break
-        return folders
-
 
 class AppendTable(_VersionedTable):
     """A table that only grows."""
