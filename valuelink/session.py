@@ -75,16 +75,22 @@ def checkpoint_and_measure(rows: DataFrame, /, **measures: Column) -> tuple[Data
     return saved, observation.get
 
 
-def store_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Write ``rows`` as a table in the shared folder; return it as read back, and its number of rows.
+def store_and_measure(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Write ``rows`` as a table in the shared folder; return it as read back, and aggregates over its rows.
 
     Loops that join a result with itself use this rather than ``checkpoint``, which carries Spark's size estimate
     along. That is squared by every such join until planning stalls, whereas files have a true size.
     """
     spark, observation = rows.sparkSession, Observation()
     path = scratch_path(spark, "step")
-    rows.observe(observation, F.count("*").alias("rows")).write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path), observation.get["rows"]
+    rows.observe(observation, *(value.alias(name) for name, value in measures.items())).write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path), observation.get
+
+
+def store_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Like ``store_and_measure``, for the number of rows."""
+    stored, measured = store_and_measure(rows, rows=F.count("*"))
+    return stored, measured["rows"]
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
