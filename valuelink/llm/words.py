@@ -26,9 +26,9 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
-def split_words(texts: pa.Array) -> Words:
+def split_words(texts: pa.Array, keep_case: bool = False) -> Words:
     """Split texts into words with A-Z in lower case, so that further work is needed once per distinct word only."""
-    pieces = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+    pieces = pc.ascii_split_whitespace(texts if keep_case else pc.ascii_lower(texts))
     words = pieces.flatten()
     is_word = pc.not_equal(pc.binary_length(words), 0)
     coded = words.filter(is_word).dictionary_encode()
