@@ -14,6 +14,10 @@ JOBS = (
     queries.toxicity_scores,
     queries.near_duplicates,
     queries.document_licences,
+    queries.document_secrets,
+    queries.redacted_texts,
+    queries.collapsed_texts,
+    queries.top_collocations,
     queries.language_model_scores,
     queries.nearest_embeddings,
     queries.source_mix,

@@ -1,7 +1,7 @@
 """The corpus operators with their production settings, applied to the tables in a folder.
 
-The tables are ``documents`` (doc_id, text, source), ``labels`` (doc_id, toxic), ``pages`` (page_id, url, html) and
-``embeddings`` (vec_id, embedding). Tokenizer files lie in a folder that defaults to the variable ``TOKENIZER_DIR``.
+The tables are ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, toxic), ``pages`` (page_id, url, html)
+and ``embeddings`` (vec_id, embedding). Tokenizer files lie in a folder that defaults to the variable ``TOKENIZER_DIR``.
 """
 
 import os
@@ -9,7 +9,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from valuelink.llm import bpe, kneser_ney, licences, mixing, multi_index, simhash, style_tree, toxicity
+from valuelink.llm import (
+    bpe,
+    collocations,
+    kneser_ney,
+    licences,
+    mixing,
+    multi_index,
+    periodic_runs,
+    secret_scan,
+    simhash,
+    style_tree,
+    toxicity,
+)
+from valuelink.llm.batches import text_of
 from valuelink.llm.words import word_count
 from valuelink.operators.ranking import number_rows
 from valuelink.session import checkpoint
@@ -94,6 +107,41 @@ def token_digests(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None =
     return encode_documents(read_table(spark, sf_dir, "documents"), tokenizer_dir).drop("ids")
 
 
+def collapsed_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's periodic runs, and its text without their repeats."""
+    return periodic_runs.find_runs(read_table(spark, sf_dir, "documents")).select("doc_id", "runs", "collapsed")
+
+
+def top_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each language's best collocations, with the counts of the phrase (a), its two parts (l, r) and all words (n)."""
+    best = collocations.mine(read_table(spark, sf_dir, "documents"))
+    return best.withColumnsRenamed({"count": "a", "left_count": "l", "right_count": "r", "words": "n"})
+
+
+def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each document holds credentials, and how many of them each fixed pattern finds."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
+
+    def listed(secrets: Column) -> Column:
+        return F.array_join(F.transform(secrets, lambda one: F.concat_ws(":", one.kind, one.start, one.end)), ",")
+
+    kinds = [pattern.kind for pattern in secret_scan.PATTERNS]
+    return _with_secrets(read_table(spark, sf_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
+        F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def redacted_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's text with its credentials masked."""
+    scanned = _with_secrets(read_table(spark, sf_dir, "documents"))
+    return scanned.select("doc_id", secret_scan.redacted(text_of("text"), F.col("secrets")).alias("text"))
+
+
 def read_table(spark: SparkSession, sf_dir: str, table: str) -> DataFrame:
     """One of the corpus tables."""
     return spark.read.parquet(f"{sf_dir}/{table}.parquet")
@@ -138,6 +186,28 @@ def encode_documents(documents: DataFrame, tokenizer_dir: str | None = None) ->
     )
 
 
+def summarise_runs(documents: DataFrame) -> DataFrame:
+    """Each document's number of periodic runs and its longest, with digests of all runs and of the collapsed text."""
+    runs = F.col("runs")
+    longest = F.get(runs, F.array_position(runs["length"], F.array_max(runs["length"])).cast("int") - 1)
+    start, length, period = (longest[name].cast("long") for name in ("start", "length", "period"))
+    lines = F.transform(runs, lambda run: F.format_string("%d,%d,%d\n", run["start"], run["length"], run["period"]))
+    return periodic_runs.find_runs(documents).select(
+        "doc_id",
+        F.size(runs).cast("long").alias("n_runs"),
+        start.alias("start"),
+        length.alias("length"),
+        period.alias("period"),
+        F.call_function("div", 1000 * length, period).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def _with_secrets(documents: DataFrame) -> DataFrame:
+    return secret_scan.scan(documents, secret_scan.fit(secret_scan.label_weakly(documents)))
+
+
 def _is_held_out(remainder: int, parts: int) -> Column:
     """Whether a document is kept from training, by a hash of its id that any tool can repeat. Null ids are not."""
     return (F.crc32(F.col("doc_id").cast("string")) % parts).eqNullSafe(remainder)

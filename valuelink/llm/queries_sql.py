@@ -53,3 +53,35 @@ UNIGRAM_SCORES = f"""
     FROM tokens LEFT JOIN counts USING (token), totals
     GROUP BY place, doc_id, held_out, train_tokens
 """
+
+_PIECES = rf"regexp_split_to_array(translate(text, '{ascii_uppercase}', '{ascii_lowercase}'), '[.,;:!?\x0A-\x0D]')"
+
+TOP_COLLOCATIONS = rf"""
+    WITH pieces AS (
+        SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(unnest({_PIECES}), '[^\x20\x09]+') AS words
+        FROM documents
+    ),
+    totals AS (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang),
+    occurrences AS (
+        SELECT lang, unnest([words[start:start + size - 1] FOR start IN range(1, len(words) - size + 2)]) AS words
+        FROM pieces, range(1, 6) sizes(size)
+    ),
+    counts AS MATERIALIZED (SELECT lang, words, count(*) AS a FROM occurrences GROUP BY ALL HAVING a >= 100),
+    contained AS (
+        SELECT lang, words[start:start + size - 1] AS words, a
+        FROM counts, range(1, 5) starts(start), range(2, 5) sizes(size)
+        WHERE size < len(counts.words) AND start + size - 1 <= len(counts.words)
+    ),
+    cuts AS (SELECT *, unnest(range(1, len(words))) AS cut FROM counts ANTI JOIN contained USING (lang, words, a)),
+    scored AS (
+        SELECT whole.lang, array_to_string(whole.words, ' ') AS phrase, whole.a, head.a AS l, rest.a AS r, n,
+            (1000::HUGEINT * whole.a * n // (head.a::HUGEINT * rest.a))::BIGINT AS score
+        FROM cuts whole
+        JOIN counts head ON head.lang = whole.lang AND head.words = whole.words[:cut]
+        JOIN counts rest ON rest.lang = whole.lang AND rest.words = whole.words[cut + 1:]
+        JOIN totals ON totals.lang = whole.lang
+        QUALIFY row_number() OVER (PARTITION BY whole.lang, phrase ORDER BY score, cut) = 1
+    )
+    SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank, * EXCLUDE lang
+    FROM scored QUALIFY rank <= 2000
+"""
