@@ -6,15 +6,22 @@ import string
 from functools import cache
 from itertools import combinations, permutations, product
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.league import table
 from tests.support import assert_rows, data_dir, executed_plan, plain_ratio, rows_of, session_options
+from valuelink.functions.key_tree import KeyTree
+from valuelink.functions.similarity import common_lengths, encode, like_sized, position_masks
+from valuelink.functions.text import name_key
 from valuelink.operators.lookup import BROADCAST_SETTING
-from valuelink.operators.nearest_key import CandidateBlocks, nearest_keys
+from valuelink.operators.nearest_key import Effort, nearest_keys
 from valuelink.operators.similarity_join import KEYS_PER_TILE, meetings, sign_keys, similar_keys, similar_keys_within
 from valuelink.operators.tiling import TILE
-from valuelink.queries.names import name_keys
+from valuelink.queries.names import name_keys, name_lookup, resolve_names
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -95,9 +102,10 @@ def test_unrelated_long_names_seldom_meet(length):
     assert meetings_within(keys(names)) <= 0.15 * math.comb(len(names), 2)
 
 
-def test_every_crowded_signature_is_cut_into_tiles():
+def test_every_crowded_signature_is_cut_into_tiles_for_a_shuffle(spark):
     signed = sign_keys(keys(f"drolathe{a}{b}" for a, b in product("bcfgijkmnp", repeat=2)), 85)
-    sizes = meetings(signed, signed, keys_per_tile=5).groupBy("signature", *TILE).count()
+    with session_options(spark, {BROADCAST_SETTING: "0"}):
+        sizes = meetings(signed, signed, keys_per_tile=5).groupBy("signature", *TILE).count()
     uncut = meetings(signed, signed).groupBy("signature").count()
     assert 8 * sizes.groupBy().max("count").first()[0] <= uncut.groupBy().max("count").first()[0]
 
@@ -126,30 +134,78 @@ def test_join_rejects_a_threshold_that_every_pair_reaches():
         similar_keys(keys(["a"]), keys(["b"]), 0)
 
 
-@pytest.mark.parametrize("keys_per_tile", [8_192, 40])
-def test_nearest_key_at_any_score_with_ties_to_the_smallest(keys_per_tile):
+@pytest.mark.parametrize(
+    ("keys_per_tile", "threshold", "options"),
+    [(8_192, 0, {}), (40, 0, {}), (8_192, 76, {}), (25, 50, {BROADCAST_SETTING: "0"})],
+)
+def test_nearest_key_at_any_score_with_ties_to_the_smallest(spark, keys_per_tile, threshold, options):
     left, right = two_sides()
     left = [*left[::3], "", "777", "cab", "b a"]
     right = [*right[1:], *map("".join, product("abc", repeat=4)), "a b"]
     best = {a: min(right, key=lambda b, a=a: (-ratio(a, b), b)) for a in left}
     expected = [(a, b, ratio(a, b), round(ratio(a, b))) for a, b in best.items()]
-    assert_rows(nearest_keys(keys(left), keys(right), keys_per_tile), expected)
+    with session_options(spark, options):
+        found = nearest_keys(keys([*left, None]), keys(right * 2), keys_per_tile, threshold)
+    assert_rows(found, [pair for pair in expected if pair[3] >= threshold])
+
+
+@settings(deadline=None)
+@given(
+    st.lists(st.text("abc", min_size=5, max_size=5), min_size=1, max_size=70, unique=True),
+    st.lists(st.text("abcd", max_size=8), min_size=1, max_size=5),
+    st.sampled_from([0, 40, 60, 200 * 4 / 11, 100]),
+)
+def test_a_tree_of_keys_in_any_order_loses_nothing(held, sought, to_reach):
+    found, ratios = KeyTree(pa.array(held), pa.array(held)).nearest(pa.array(sought), np.full(len(sought), to_reach))
+    best = {a: min(held, key=lambda b, a=a: (-ratio(a, b), b)) for a in sought}
+    assert found.to_pylist() == [best[a] if ratio(a, best[a]) >= to_reach else None for a in sought]
+    assert ratios.tolist() == [max(ratio(a, best[a]), to_reach) for a in sought]
 
 
-def test_blocks_of_candidates_get_only_visitors_that_could_use_them(monkeypatch):
+def test_seekers_do_not_descend_into_branches_of_other_letters(spark):
     rng, alphabets = random.Random(3), ["abcdef", "ghijkl", "mnopqr", "stuvwx"]
-    right = [key for letters in alphabets for key in rng.sample(sorted(map("".join, permutations(letters))), 50)]
-    left = sorted({"".join(rng.sample(letters, 5)) for letters in alphabets for _ in range(10)})
-    visits, search = [], CandidateBlocks.search
-
-    def recording(blocks, rows):
-        visits.extend(key for (key,) in rows_of(rows.select("left_key")))
-        return search(blocks, rows)
-
-    monkeypatch.setattr(CandidateBlocks, "search", recording)
-    found = nearest_keys(keys([*left, "777"]), keys(right), keys_per_tile=50).select("left_key", "right_key")
-    assert_rows(found, [(a, min(right, key=lambda b, a=a: (-ratio(a, b), b))) for a in [*left, "777"]])
-    assert sorted(visits) == ["777"] * len(alphabets) + left
+    right = [key for letters in alphabets for key in rng.sample(sorted(map("".join, permutations(letters))), 64)]
+    left = sorted({"777", *("".join(rng.sample(letters, 5)) for letters in alphabets for _ in range(10))})
+    effort = Effort.start(spark)
+    found = nearest_keys(keys(left), keys(right), effort=effort).select("left_key", "right_key")
+    assert_rows(found, [(a, min(right, key=lambda b, a=a: (-ratio(a, b), b))) for a in left])
+    assert effort.bounded.value <= len(left) * (1 + len(alphabets) + 4 + 16)
+
+
+@pytest.fixture(scope="module")
+def sample_names(spark) -> tuple[list[str], list[str]]:
+    """The keys of the signed names that match nothing, and those of the statistics."""
+    misses = resolve_names(spark, data_dir("sf0.1")).where("match_method IS NULL").select(name_key("player_name"))
+    candidates = name_lookup(spark, data_dir("sf0.1")).select("name_key")
+    return tuple(sorted({key for (key,) in rows_of(side)}) for side in (misses, candidates))
+
+
+def test_the_sample_misses_find_their_nearest_names_by_scoring_few_pairs(spark, sample_names):
+    left, right = sample_names
+    effort = Effort.start(spark)
+    found = dict(rows_of(nearest_keys(keys(left), keys(right), effort=effort).select("left_key", "right_key")))
+    assert effort.scored.value < 0.07 * len(left) * len(right)
+    assert effort.bounded.value < 0.3 * len(left) * len(right)
+
+    texts = pa.array([" ".join(sorted(key.split())) for key in right])
+    lengths, common = np.array(list(map(len, right))), np.zeros(len(right))
+    groups = [(rows, position_masks(encode(texts.take(rows)))) for rows in like_sized(lengths)]
+    for key in left:
+        for rows, masks in groups:
+            letters = encode(pa.array([" ".join(sorted(key.split()))])).T
+            common[rows] = common_lengths(masks, np.arange(len(rows)), letters)
+        assert found[key] == right[(common / (lengths + len(key))).argmax()]
+
+
+def test_sixteen_times_the_candidates_take_under_six_times_the_work(spark, sample_names):
+    """The further candidates are the sample's first and last names, paired anew."""
+    left, right = sample_names
+    rng, words, work = random.Random(4), [key.split() for key in right if key], []
+    for count in (len(right), 16 * len(right)):
+        effort, paired = Effort.start(spark), (f"{rng.choice(words)[0]} {rng.choice(words)[-1]}" for _ in range(count))
+        assert len(nearest_keys(keys(left[::4]), keys(paired), effort=effort).collect()) == len(left[::4])
+        work.append(effort.bounded.value + effort.scored.value)
+    assert work[1] < 6 * work[0]
 
 
 def test_nearest_key_with_empty_keys_and_empty_sides():

@@ -163,8 +163,8 @@ def test_an_earlier_signing_replaces_a_stored_contract_and_a_later_one_does_not(
 
 
 def test_the_statistics_are_signed_once_and_a_batch_writes_only_its_players(make_inputs, tmp_path, monkeypatch):
-    sign = Mock(wraps=matching.sign_keys)
-    monkeypatch.setattr(matching, "sign_keys", sign)
+    sign = Mock(wraps=matching.sign_distinct)
+    monkeypatch.setattr(matching, "sign_distinct", sign)
     inputs = make_inputs(weekly_stats=[week("1", "Mitchell Drolisky"), week("2", "Ann Skelmi")])
     job = ContractStream(inputs, str(tmp_path / "out"), DEFAULTS)
     for number, name in enumerate(["Mitch Drolisky", "Anne Skelmi"]):

@@ -1,122 +1,82 @@
 """The most similar name key, however dissimilar it is.
 
-Signatures cannot help here: at low scores nearly every pair shares one. The search is a branch and bound instead.
-Candidates of one length are sorted by their letters and cut into blocks, each of which knows how often every letter
-occurs in its keys at least and at most. That bounds the score of any key against the whole block. A key first visits
-its most promising block, which gives it a score to beat. It is then sent only to the blocks whose bound reaches that
-score, and there scores only the candidates whose own letter counts allow it. A block is copied once per tile of its
-real visitors, and a tile returns one row per key, never pairs.
-
-Keys that resemble nothing have low scores to beat and may visit most blocks of their length, so this is meant for the
-names that ``similar_keys`` leaves over.
+Signatures cannot help here: at low scores nearly every pair shares one. The search is a branch and bound on the trees
+of ``functions.key_tree`` instead, in two passes:
+
+1. Candidates and seekers are sorted together, by length and then from their last letter backwards, and cut into
+   blocks. Each seeker searches the block that it falls into, whose keys end as it does, for a score to reach.
+2. Seekers go in parties to the other blocks of every length that allows their score. They enter a block's tree at
+   its root and follow only the branches that could reach that score.
+
+The more candidates there are, the more alike the keys of a branch and the higher the score to reach, so the nodes that
+a seeker opens grow far more slowly than the candidates. What does grow with seekers times blocks is the one look at
+each root. A task holds one party and one block, and returns one row per seeker at most, never pairs.
 """
 
+import math
 import sys
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark import Accumulator, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from valuelink.functions.similarity import (
-    ALPHABET,
-    common_lengths,
-    encode,
-    letter_sketches,
-    like_sized,
-    position_masks,
-    ratios_of,
-    to_score,
-)
+from valuelink.functions.key_tree import KeyTree
+from valuelink.functions.similarity import to_score
 from valuelink.functions.text import sort_words
 from valuelink.operators.lookup import Lookup
-from valuelink.operators.ranking import first_per_key, number_rows
-from valuelink.operators.tiling import TILE, tile
-from valuelink.session import checkpoint, concurrently, shuffle_partitions, spread
+from valuelink.operators.ranking import first_per_key
+from valuelink.session import checkpoint_and_measure, shuffle_partitions
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-KEYS_PER_TILE = 8_192
+KEYS_PER_TILE = 32_768
+
+_SEEKER = ("left_key", "text", "right_key", "ratio")
+_FINDS = "left_key string, right_key string, ratio double"
+_BLOCKS = """block_length int, block string, keys array<string>, texts array<string>,
+    seekers array<struct<left_key: string, text: string, right_key: string, ratio: double>>"""
+
 
-# Steps this small keep their arrays in the processor's cache.
-_BOUNDS_PER_STEP = 2**17
-_PAIRS_PER_STEP = 2**13
+@dataclass(frozen=True)
+class Effort:
+    """Counts what a search costs: the pairs in the blocks ``entered``, the nodes ``bounded``, the pairs ``scored``."""
 
-_FOUND = "left_key string, right_key string, ratio double, block long"
-_FINDS = pa.schema({"left_key": pa.string(), "right_key": pa.string(), "ratio": pa.float64(), "block": pa.int64()})
+    entered: Accumulator
+    bounded: Accumulator
+    scored: Accumulator
 
+    @classmethod
+    def start(cls, spark: SparkSession) -> "Effort":
+        """Counters at zero."""
+        return cls(*(spark.sparkContext.accumulator(0) for _ in range(3)))
 
-def nearest_keys(left: DataFrame, right: DataFrame, keys_per_tile: int = KEYS_PER_TILE) -> DataFrame:
+
+def nearest_keys(
+    left: DataFrame,
+    right: DataFrame,
+    keys_per_tile: int = KEYS_PER_TILE,
+    threshold: int = 0,
+    effort: Effort | None = None,
+) -> DataFrame:
     """For each ``name_key`` of ``left``, the one of ``right`` with the highest ratio; ties go to the smallest.
 
-    Returns the columns of ``similar_keys``, and no rows if ``right`` is empty.
+    Returns the columns of ``similar_keys``. A key has no row if ``right`` is empty or its best score is below
+    ``threshold``, which spares the search from looking any lower.
     """
-    seekers, blocks = concurrently(
-        left.sparkSession,
-        lambda: checkpoint(_described(left, "left_key")),
-        lambda: CandidateBlocks(right, keys_per_tile),
+    blocks, measured = checkpoint_and_measure(
+        _search_at_home(left, right, keys_per_tile, max(threshold - 0.5, 0.0), effort),
+        seekers=F.sum(F.size("seekers")),
     )
-    at_home = checkpoint(blocks.search(blocks.homes(seekers)))
-    known = seekers.join(at_home.select("left_key", "ratio", "block").toDF("left_key", "to_beat", "home"), "left_key")
-    elsewhere = blocks.search(blocks.prospects(known).where(F.col("block") != F.col("home")))
-    return best_per_left_key(at_home.unionByName(elsewhere).drop("block")).withColumn("score", to_score("ratio"))
-
-
-class CandidateBlocks:
-    """The distinct values of ``name_key`` in blocks of one length and at most ``keys_per_tile`` keys."""
-
-    def __init__(self, keys: DataFrame, keys_per_tile: int = KEYS_PER_TILE) -> None:
-        self._keys_per_tile = keys_per_tile
-        letters = F.transform("counts", lambda count: count > 0)
-        numbered = number_rows(_described(keys, "right_key"), [letters, "right_key"], ["length"])
-        block = F.shiftleft(F.col("length").cast("long"), 32) + F.floor((F.col("place") - 1) / keys_per_tile)
-        self._candidates = checkpoint(numbered.select("right_key", "text", "length", "counts", block.alias("block")))
-        counts = [F.col("counts")[letter] for letter in range(len(ALPHABET))]
-        fewest, most = (F.array(*map(extreme, counts)) for extreme in (F.min, F.max))
-        by_block = self._candidates.groupBy(F.col("length").alias("block_length"), "block")
-        bounds = by_block.agg(fewest.alias("fewest"), most.alias("most"))
-        # The longest key bounds the number of lengths that are collected here.
-        self._bounds = Lookup(bounds, lengths=F.collect_set("block_length"))
-        self._lengths = F.lit(np.array(self._bounds.measured["lengths"], np.int32))
-
-    def homes(self, seekers: DataFrame) -> DataFrame:
-        """Each seeker with the most promising ``block`` of the nearest length."""
-        by_gap = F.transform(self._lengths, lambda other: F.struct(F.abs(other - F.col("length")), other.alias("at")))
-        nearest = seekers.withColumns({"block_length": F.array_min(by_gap)["at"], "to_beat": F.lit(0.0)})
-        return first_per_key(self._bounded(nearest), ["left_key"], [-F.col("bound"), "block"])
-
-    def prospects(self, seekers: DataFrame) -> DataFrame:
-        """One row per seeker and ``block`` whose bound reaches the seeker's ratio ``to_beat``."""
-
-        def is_feasible(other: Column) -> Column:
-            return _ratio(F.least("length", other), other) >= F.col("to_beat")
-
-        lengths = F.explode(F.filter(self._lengths, is_feasible))
-        feasible = spread(seekers, "left_key").withColumn("block_length", lengths)
-        return self._bounded(feasible).where(F.col("bound") >= F.col("to_beat"))
-
-    def search(self, visits: DataFrame) -> DataFrame:
-        """For each visit, the best key of its block, if that equals the score to beat."""
-        visits = checkpoint(visits.select("left_key", "text", "to_beat", "block"))
-        left_tiles = F.ceil(F.count("*") / self._keys_per_tile).alias("left_tiles")
-        visited = Lookup(visits.groupBy("block").agg(left_tiles, F.lit(1).alias("right_tiles")))
-        tiled = tile(visits, visited.attach(self._candidates.drop("counts"), "block", "left_semi"), "block", visited)
-        tasks, keys = shuffle_partitions(visits.sparkSession), ("block", *TILE)
-        # Both sides stem from the candidates, and a cogroup needs their columns to be distinct.
-        visitors, hosts = (side.toDF(*side.columns).repartition(tasks, *keys).groupBy(*keys) for side in tiled)
-        return visitors.cogroup(hosts).applyInArrow(_search_tile, _FOUND)
-
-    def _bounded(self, seekers: DataFrame) -> DataFrame:
-        """Each seeker with every block of its ``block_length``, and the ``bound`` on its ratio there."""
-
-        def excess(more: str, fewer: str) -> Column:
-            return F.expr(" + ".join(f"greatest({more}[{n}] - {fewer}[{n}], 0)" for n in range(len(ALPHABET))))
-
-        common = F.least(F.col("length") - excess("counts", "most"), F.col("block_length") - excess("fewest", "counts"))
-        paired = self._bounds.attach(seekers, "block_length", "inner")
-        return paired.withColumn("bound", _ratio(common, F.col("block_length"))).drop("counts", "fewest", "most")
+    seekers = blocks.select(F.inline("seekers"), F.col("block").alias("home"))
+    hosts = blocks.where(F.col("block").isNotNull()).drop("seekers")
+    elsewhere = _search_elsewhere(seekers, hosts, math.ceil((measured["seekers"] or 1) / keys_per_tile), effort)
+    finds = seekers.select(*elsewhere.columns).dropna().union(elsewhere)
+    return best_per_left_key(finds).withColumn("score", to_score("ratio")).where(F.col("score") >= threshold)
 
 
 def best_per_left_key(pairs: DataFrame) -> DataFrame:
@@ -124,57 +84,78 @@ def best_per_left_key(pairs: DataFrame) -> DataFrame:
     return first_per_key(pairs, ["left_key"], [-F.col("ratio"), "right_key"])
 
 
-def _ratio(common: Column, other_length: Column) -> Column:
-    return F.coalesce(F.try_divide(200.0 * common, F.col("length") + other_length), F.lit(100.0))
-
-
-def _described(keys: DataFrame, name: str) -> DataFrame:
-    """The distinct keys in column ``name``, with their word-sorted ``text``, ``length`` and letter ``counts``."""
-    counts = ", ".join(f"octet_length({name}) - octet_length(replace({name}, '{letter}'))" for letter in ALPHABET)
-    facts = {"text": sort_words(name), "length": F.length(name), "counts": F.expr(f"array({counts})")}
-    return keys.select(F.col("name_key").alias(name)).dropna().distinct().withColumns(facts)
-
-
-def _search_tile(visitors: pa.Table, hosts: pa.Table) -> pa.Table:
-    """The best host of each visitor that can equal its score to beat. All hosts have the same length."""
-    if not len(visitors) or not len(hosts):
-        return _FINDS.empty_table()
-    hosts = hosts.sort_by("right_key")
-    host_codes = encode(hosts["text"])
-    host_sketches = letter_sketches(host_codes)
-    finds = []
-    for rows in like_sized(pc.binary_length(visitors["text"]).to_numpy()):
-        alike = visitors.take(rows)
-        total = pc.binary_length(alike["text"]).to_numpy() + hosts["length"][0].as_py()
-        needed = np.ceil(alike["to_beat"].to_numpy() * total / 200 - 1e-6)
-        common, host = _best_hosts(encode(alike["text"]), total, needed, host_codes, host_sketches)
-        best = [alike["left_key"], hosts["right_key"].take(host), ratios_of(common, total), alike["block"]]
-        finds.append(pa.table(best, schema=_FINDS).filter(common >= needed))
-    return pa.concat_tables(finds)
-
-
-def _best_hosts(
-    codes: np.ndarray, total: np.ndarray, needed: np.ndarray, host_codes: np.ndarray, host_sketches: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each visitor's greatest common length and the first host with it; exact wherever it reaches ``needed``."""
-    masks, sketches, hosts = position_masks(codes), letter_sketches(codes), len(host_codes)
-    # One number orders a visitor's hosts by common length, and then by the earlier host.
-    merit = np.full(len(codes), -1)
-
-    def score(first_visitor: int, chosen: np.ndarray) -> None:
-        pairs = np.flatnonzero(chosen) + first_visitor * hosts
-        for start in range(0, len(pairs), _PAIRS_PER_STEP):
-            visitor, host = np.divmod(pairs[start : start + _PAIRS_PER_STEP], hosts)
-            common = common_lengths(masks, visitor, host_codes.take(host, axis=0).T)
-            np.maximum.at(merit, visitor, (common + 1) * hosts - 1 - host)
-
-    visitors_per_step = _BOUNDS_PER_STEP // hosts + 1
-    for first in range(0, len(codes), visitors_per_step):
-        step = slice(first, first + visitors_per_step)
-        fewest_edits = np.bitwise_count(sketches[step, None] ^ host_sketches)
-        # Scoring the likeliest hosts first raises the bar for all the others.
-        likely = fewest_edits <= fewest_edits.min(axis=1, keepdims=True) + 2
-        for stage in (likely, ~likely):
-            allowed_edits = total[step] - 2 * np.maximum(needed[step], merit[step] // hosts)
-            score(first, stage & (fewest_edits <= allowed_edits.clip(0, 255).astype(np.uint8)[:, None]))
-    return merit // hosts, hosts - 1 - merit % hosts
+def _search_at_home(left: DataFrame, right: DataFrame, size: int, floor: float, effort: Effort | None) -> DataFrame:
+    """One row per block, named after its smallest key, with its own ``seekers`` and the best that they find there."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _stretches(batches, size):
+            seekers, hosts = rows.filter(rows["seeks"]), rows.filter(pc.invert(rows["seeks"]))
+            best, ratios = _nearest(hosts["key"], hosts["text"], seekers["text"], np.full(len(seekers), floor), effort)
+            found = pc.make_struct(seekers["key"], seekers["text"], best, ratios, field_names=_SEEKER)
+            members = {"keys": hosts["key"], "texts": hosts["text"], "seekers": found}
+            lists = {name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in members.items()}
+            yield pa.record_batch({"block_length": rows["length"][:1], "block": [pc.min(hosts["key"])], **lists})
+
+    key = F.col("name_key").alias("key")
+    both = left.select(key, F.lit(True).alias("seeks")).union(right.select(key, F.lit(False))).dropna().distinct()
+    described = both.withColumns({"text": sort_words("key"), "length": F.length("key")})
+    order = ("length", F.reverse("text"), "key", "seeks")
+    return described.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(search, _BLOCKS)
+
+
+def _search_elsewhere(seekers: DataFrame, hosts: DataFrame, parties: int, effort: Effort | None) -> DataFrame:
+    """For each seeker and each block but its home, the best key there if that reaches the seeker's ``ratio``."""
+
+    def search(party: pa.Table, block: pa.Table) -> pa.Table:
+        visitors = pa.RecordBatch.from_struct_array(party["visitors"].combine_chunks().flatten())
+        visitors = visitors.filter(pc.not_equal(visitors["home"], block["block"][0]).fill_null(True))
+        keys, texts = block["keys"][0].values, block["texts"][0].values
+        best, ratios = _nearest(keys, texts, visitors["text"], visitors["ratio"].to_numpy(), effort)
+        return pa.table({"left_key": visitors["left_key"], "right_key": best, "ratio": ratios}).drop_null()
+
+    def is_feasible(other: Column) -> Column:
+        length = F.length("text")
+        return F.coalesce(F.try_divide(200.0 * F.least(length, other), length + other), F.lit(100.0)) >= F.col("ratio")
+
+    # The longest key bounds the number of lengths that are collected here.
+    directory = Lookup(hosts.select("block_length", "block"), lengths=F.collect_set("block_length"))
+    lengths = F.filter(F.lit(np.array(directory.measured["lengths"], np.int32)), is_feasible)
+    travelling = (
+        seekers.withColumn("block_length", F.explode(lengths))
+        .groupBy("block_length", F.pmod(F.hash("left_key"), F.lit(parties)).alias("party"))
+        .agg(F.collect_list(F.struct("left_key", "text", "ratio", "home")).alias("visitors"))
+    )
+    copies = hosts.withColumn("party", F.explode(F.sequence(F.lit(0), F.lit(parties - 1))))
+    # Both sides stem from the blocks, and a cogroup needs their columns to be distinct.
+    arriving, receiving = (
+        side.toDF(*side.columns).repartition(shuffle_partitions(side.sparkSession), "block", "party")
+        for side in (directory.attach(travelling, "block_length", "inner"), copies)
+    )
+    return arriving.groupBy("block", "party").cogroup(receiving.groupBy("block", "party")).applyInArrow(search, _FINDS)
+
+
+def _nearest(
+    keys: pa.Array, texts: pa.Array, sought: pa.Array, to_reach: np.ndarray, effort: Effort | None
+) -> tuple[pa.Array, np.ndarray]:
+    if not len(keys) or not len(sought):
+        return pa.nulls(len(sought), pa.string()), to_reach
+    tree = KeyTree(keys, texts)
+    found = tree.nearest(sought, to_reach)
+    if effort:
+        effort.entered.add(len(keys) * len(sought))
+        effort.bounded.add(tree.bounded)
+        effort.scored.add(tree.scored)
+    return found
+
+
+def _stretches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Sorted rows cut where their ``length`` changes, and after ``size`` rows at the latest."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        rows = pa.concat_batches([*held, batch])
+        lengths, start = rows["length"].to_numpy(), 0
+        while (end := min(start + size, lengths.searchsorted(lengths[start], "right"))) < len(rows):
+            yield rows[start:end]
+            start = end
+        held = [rows[start:]]
+    yield from held

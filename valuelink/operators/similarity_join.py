@@ -1,7 +1,7 @@
 """Every pair of name keys that reaches a score, without comparing all pairs.
 
 1. Each distinct key becomes one row per signature (see ``functions.signatures``).
-2. The two sides are equi-joined on the signature. Crowded signatures are cut into tiles.
+2. The two sides are equi-joined on the signature. If that takes a shuffle, crowded signatures are cut into tiles.
 3. Inside the join, sketches of letters and of adjacent letters rule out nearly all chance collisions.
 4. The pairs that remain are scored exactly.
 
@@ -39,9 +39,14 @@ class SignedKeys:
 
 def sign_keys(keys: DataFrame, threshold: int) -> SignedKeys:
     """Sign and checkpoint the distinct values of ``name_key``, so that any number of joins can use them."""
+    return sign_distinct(keys.select("name_key").distinct(), threshold)
+
+
+def sign_distinct(keys: DataFrame, threshold: int) -> SignedKeys:
+    """Like ``sign_keys``, with one shuffle less, for keys that are distinct already."""
     if not 1 <= threshold <= 100:
         raise ValueError(f"threshold must be from 1 to 100, not {threshold}")
-    distinct = spread(keys.select("name_key").dropna().distinct(), "name_key")
+    distinct = spread(keys.select("name_key").dropna(), "name_key")
     scheme = SignatureScheme(threshold)
     signed = distinct.withColumn("text", sort_words("name_key")).mapInArrow(scheme.sign, SIGNED_KEYS)
     size = F.size("signatures").cast("long") * (_BYTES_PER_SIGNATURE + F.octet_length("name_key"))
@@ -72,13 +77,15 @@ def similar_keys_within(keys: DataFrame, threshold: int) -> DataFrame:
 
 def meetings(left: SignedKeys, right: SignedKeys, keys_per_tile: int = KEYS_PER_TILE) -> DataFrame:
     """One row for each signature that a left and a right key share. Their number is the work of the join."""
+    few, many = _per_signature(left.rows, "left"), _per_signature(right.rows, "right")
+    # Spark's own estimate does not know that a key becomes many rows, so the measured size decides on a broadcast.
+    # The right keys then stay spread evenly over their tasks, and no signature can crowd one.
+    if left.bytes <= broadcast_limit(few.sparkSession):
+        return F.broadcast(few).join(many, "signature")
     one_in = max(1, keys_per_tile // _CENSUS_KEYS_PER_TILE)
     census = (_per_signature(side.rows.where(F.xxhash64("name_key") % one_in == 0), "any") for side in (left, right))
-    crowded = crowded_keys(*census, "signature", keys_per_tile / one_in)
-    few, many = tile(_per_signature(left.rows, "left"), _per_signature(right.rows, "right"), "signature", crowded)
-    # Spark's own estimate does not know that a key becomes many rows, so the measured size decides on a broadcast.
-    strategy = "broadcast" if left.bytes <= broadcast_limit(few.sparkSession) else "merge"
-    return few.hint(strategy).join(many, ["signature", *TILE])
+    few, many = tile(few, many, "signature", crowded_keys(*census, "signature", keys_per_tile / one_in))
+    return few.hint("merge").join(many, ["signature", *TILE])
 
 
 def _per_signature(signed: DataFrame, side: str) -> DataFrame:

@@ -10,7 +10,7 @@ from valuelink.functions.numbers import value_of
 from valuelink.functions.text import name_key
 from valuelink.operators.lookup import Lookup
 from valuelink.operators.nearest_key import best_per_left_key, nearest_keys
-from valuelink.operators.similarity_join import sign_keys, similar_signed
+from valuelink.operators.similarity_join import sign_distinct, similar_signed
 from valuelink.plans.statistics import stats_order
 from valuelink.schemas import numeric_fields, quoted, require_columns
 from valuelink.session import checkpoint, concurrently
@@ -33,23 +33,23 @@ class NameIndex:
     def __init__(self, entries: Lookup, figures: list[str] | None = None) -> None:
         self.entries = entries
         self.figures = figures or []
-        self._signed = cache(partial(sign_keys, entries.stored))
+        self._signed = cache(partial(sign_distinct, entries.stored))
 
-    def match(self, rows: DataFrame, threshold: int) -> DataFrame:
+    def match(self, rows: DataFrame, threshold: int, score_misses: bool = False) -> DataFrame:
         """Add to each row the match of its ``player_name``, and the matched name's figures; all null for a miss.
 
         An equal key is an ``exact`` match. Otherwise the most similar key is a ``fuzzy`` match if it scores at
         least ``threshold``. ``candidate`` holds the name and score of the best key from the lowest borderline
-        score on, even if that is no match.
+        score on, even if that is no match; with ``score_misses``, however dissimilar it is.
         """
         keyed = rows.select(F.struct("*").alias("_row"), name_key("player_name").alias("name_key"))
         inexact = keyed.select("name_key").distinct().join(self.entries.rows, "name_key", "left_anti")
-        if threshold >= _LOWEST_JOIN_THRESHOLD:
+        if threshold >= _LOWEST_JOIN_THRESHOLD and not score_misses:
             lowest = min(threshold, BORDERLINE_SCORES[0])
-            sides = concurrently(rows.sparkSession, partial(sign_keys, inexact, lowest), partial(self._signed, lowest))
-            best = best_per_left_key(similar_signed(*sides))
+            sides = (partial(sign_distinct, inexact, lowest), partial(self._signed, lowest))
+            best = best_per_left_key(similar_signed(*concurrently(rows.sparkSession, *sides)))
         else:
-            best = nearest_keys(inexact, self.entries.stored).where(F.col("score") >= threshold)
+            best = nearest_keys(inexact, self.entries.stored, threshold=0 if score_misses else threshold)
         partners = Lookup(best.select(F.col("left_key").alias("name_key"), "right_key", F.col("score").alias("_score")))
         sought = partners.attach(keyed, "name_key").withColumn("name_key", F.coalesce("right_key", "name_key"))
 
@@ -109,12 +109,9 @@ def nearest_for_misses(signings: DataFrame, lookup: DataFrame, threshold: int) -
     """For each name that stays unmatched, the nearest statistics name, its score, and the name's signings."""
     counted = signings.groupBy("player_name").agg(F.count("*").alias("signing_count"))
     names, index = _both_sides(counted, lookup)
-    misses, entries = index.match(names, threshold).where(F.col("match_method").isNull()), index.entries
-    misses = checkpoint(misses.select(*names.columns, name_key("player_name").alias("name_key")))
-    nearest = nearest_keys(misses, entries.stored).join(entries.rows, F.col("right_key") == F.col("name_key"))
-    best = nearest.select("left_key", "stats_name", "score").toDF("name_key", "best_candidate", "best_score")
-    found = Lookup(best).attach(misses, "name_key")
-    return found.select("player_name", "best_candidate", "best_score", "signing_count")
+    unmatched = index.match(names, threshold, score_misses=True).where(F.col("match_method").isNull())
+    best = (F.col("candidate.name").alias("best_candidate"), F.col("candidate.score").alias("best_score"))
+    return unmatched.select("player_name", *best, "signing_count")
 
 
 def shared_names(stats: DataFrame) -> DataFrame:
@@ -146,7 +143,7 @@ def one_row_per_name(stats: DataFrame, *further: Column) -> DataFrame:
     return stats.groupBy("player_name").agg(*blended, *further)
 
 
-def match_contracts(contracts: DataFrame, index: NameIndex, threshold: int) -> DataFrame:
+def match_contracts(contracts: DataFrame, index: NameIndex, threshold: int, score_misses: bool = False) -> DataFrame:
     """Every contract exactly once, with its match and the matched name's statistics, null for a miss.
 
     A column that both sides have ends in ``_x`` for the contract and in ``_y`` for the statistics. ``contracts`` is
@@ -154,7 +151,7 @@ def match_contracts(contracts: DataFrame, index: NameIndex, threshold: int) -> D
     """
     require_columns(contracts, ["player_name"], "the contracts table")
     shared = set(contracts.columns) & set(index.figures)
-    matched = index.match(contracts.withColumnsRenamed({name: f"{name}_x" for name in shared}), threshold)
+    matched = index.match(contracts.withColumnsRenamed({name: f"{name}_x" for name in shared}), threshold, score_misses)
     return matched.withColumnsRenamed({name: f"{name}_y" for name in shared})
 
 
@@ -177,6 +174,13 @@ def borderline(matched: DataFrame, scores: tuple[int, int] = BORDERLINE_SCORES)
     )
 
 
+def misses(matched: DataFrame, threshold: int) -> DataFrame:
+    """Each unmatched name with its number of contracts, its best candidate and the ``threshold`` that this missed."""
+    candidate = (F.col("candidate.name").alias("candidate_name"), F.col("candidate.score").alias("match_score"))
+    by_name = matched.where(F.col("match_method").isNull()).groupBy("player_name", *candidate)
+    return by_name.agg(F.lit(threshold).alias("threshold"), F.count("*").alias("contract_count"))
+
+
 def backfill_player_id(contracts: DataFrame, stats: DataFrame) -> DataFrame:
     """Give contracts without a ``player_id`` the smallest id that bears their literal name."""
     ids = Lookup(stats.groupBy("player_name").agg(F.min("player_id").alias("id_by_name")))
