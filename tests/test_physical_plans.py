@@ -17,7 +17,7 @@ from valuelink.session import checkpoint
 def test_plays_are_scanned_once_pruned_and_filtered_at_the_source(spark):
     with session_options(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = executed_plan(plays.primary_role_epa(spark, data_dir("sf0.001")))
-    assert plan.count("FileScan") == 1
+    assert plan.count("FileScan") == plan.count("Exchange") == 1
     assert "EqualTo(season,2025)" in plan and "In(play_type, [pass,run])" in plan
     assert "yards_gained" not in plan
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from valuelink.functions.numbers import nan_to_null, sum_or_zero
@@ -48,15 +48,8 @@ def role_counters(plays: DataFrame, season: int | None = None) -> DataFrame:
 
     A play credits its whole EPA to each role. Only plays with an EPA count, and success is an EPA above 0.
     """
-    return (
-        role_credits(scrimmage_plays(plays, season), ["season", "epa"])
-        .groupBy("season", "player_id", "role")
-        .agg(
-            F.count("epa").alias("plays"),
-            F.count_if(F.col("epa") > 0).alias("success_count"),
-            sum_or_zero("epa").alias("epa_total"),
-        )
-    )
+    by_role = role_credits(scrimmage_plays(plays, season), ["season", "epa"]).groupBy("season", "player_id", "role")
+    return by_role.agg(*(counter.alias(name) for name, counter in _counters(F.col("epa")).items()))
 
 
 def with_rates(counters: DataFrame) -> DataFrame:
@@ -78,8 +71,22 @@ def busiest_role(roles: DataFrame) -> DataFrame:
 
 
 def primary_role_epa(plays: DataFrame, season: int) -> DataFrame:
-    """One row per player: the figures of their busiest role in the season."""
-    return busiest_role(role_epa(plays, season)).drop("season")
+    """One row per player: the figures of their busiest role in the season; ties go to passer, then rusher.
+
+    All roles of a player are counted in one row of one aggregate, so this takes a single shuffle and can run on a
+    stream.
+    """
+
+    def counters(place: int, role: str) -> Column:
+        has_role = F.col("role") == role
+        epa = F.when(has_role, F.col("epa"))
+        plays, *others = (counter.alias(name) for name, counter in _counters(epa).items())
+        ranked = F.struct(plays, F.lit(-place).alias("precedence"), F.lit(role).alias("role"), *others)
+        return F.when(F.bool_or(has_role), ranked)
+
+    busiest = F.greatest(*(counters(place, role) for place, role in enumerate(ROLES))).alias("busiest")
+    players = role_credits(scrimmage_plays(plays, season), ["epa"]).groupBy("player_id").agg(busiest)
+    return with_rates(players.select("player_id", *(f"busiest.{name}" for name in ("role", *COUNTERS))))
 
 
 def season_over_season(roles: DataFrame) -> DataFrame:
@@ -95,3 +102,7 @@ def season_over_season(roles: DataFrame) -> DataFrame:
         F.max("epa_per_play").over(season_before).alias("previous_epa_per_play"),
     )
     return busiest_role(compared).withColumn("epa_change", F.col("epa_per_play") - F.col("previous_epa_per_play"))
+
+
+def _counters(epa: Column) -> dict[str, Column]:
+    return dict(zip(COUNTERS, (F.count(epa), F.count_if(epa > 0), sum_or_zero(epa)), strict=True))

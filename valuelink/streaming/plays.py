@@ -4,14 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from valuelink.functions.numbers import nan_to_null, sum_or_zero
-from valuelink.operators.lookup import Lookup
-from valuelink.plans.efficiency import PLAY_KEY, busiest_role, role_counters, with_rates
+from valuelink.plans.efficiency import PLAY_KEY, primary_role_epa
 from valuelink.schemas import BIGINT, DOUBLE, INT, PLAYS, STRING, columns
-from valuelink.session import checkpoint
 from valuelink.sources.tables import AppendTable, KeyedTable
 from valuelink.streaming.base import StreamJob
 
-_COUNTERS = columns(season=INT, player_id=STRING, role=STRING, plays=BIGINT, success_count=BIGINT, epa_total=DOUBLE)
 _PRIMARY_ROLES = columns(
     player_id=STRING,
     role=STRING,
@@ -60,7 +57,7 @@ class PlayIngest(StreamJob):
 
 
 class PrimaryRoleStream(StreamJob):
-    """Keeps each player's busiest role and its figures current. The state is three counters per player and role."""
+    """Keeps each player's busiest role and its figures current. The state is one row of counters per player."""
 
     input_schema = PLAYS
     output_mode = "update"
@@ -68,21 +65,15 @@ class PrimaryRoleStream(StreamJob):
     def __init__(self, spark: SparkSession, path: str, season: int) -> None:
         super().__init__(spark, path)
         self.season = season
-        self.counters = KeyedTable(spark, f"{path}/role_counters", ["player_id", "role"], _COUNTERS)
         self.figures = KeyedTable(spark, f"{path}/primary_roles", ["player_id"], _PRIMARY_ROLES)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Count in all roles, since any of them may become the busiest."""
-        return role_counters(stream, self.season)
+        return primary_role_epa(stream, self.season)
 
     def apply(self, batch: DataFrame) -> None:
-        """The batch holds the counters that changed. Only their players' busiest roles are chosen again."""
-        changed = checkpoint(batch)
-        if changed.isEmpty():
-            return
-        self.counters.upsert(changed)
-        roles = Lookup(changed.select("player_id")).attach(self.counters.read(), "player_id", "left_semi")
-        self.figures.upsert(with_rates(busiest_role(roles)))
+        """The batch holds the new figures of the players that it touched, so nothing stored has to be read."""
+        self.figures.upsert(batch)
 
     def read(self) -> DataFrame:
         """One row per player."""
