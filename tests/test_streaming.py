@@ -73,7 +73,13 @@ def test_the_primary_role_can_change(spark, run_with_a_stop):
         [play(2, -1.0, rusher="1")],
     )
     assert_rows(job.read(), [("1", "rusher", 3, 1, -1.0, -1 / 3, 1 / 3), ("2", "receiver", 1, 1, 1.0, 1.0, 1.0)])
-    assert players_last_written(job.figures) == players_last_written(job.counters) == ["1"]
+    assert players_last_written(job.figures) == ["1"]
+
+
+def test_the_primary_role_stream_reads_none_of_its_history(spark, run_with_a_stop, monkeypatch):
+    monkeypatch.setattr(PrimaryRoleStream, "read", lambda job: None)
+    monkeypatch.setattr(Folder, "glob", Mock(side_effect=AssertionError("a stored table was listed")))
+    run_with_a_stop(lambda path: PrimaryRoleStream(spark, path, 2025), [play(1, 1.0, "1")], [play(2, 1.0, "1")])
 
 
 def test_a_correction_takes_points_back_and_an_older_version_does_not(spark, run_with_a_stop):
@@ -162,13 +168,13 @@ def test_an_earlier_signing_replaces_a_stored_contract_and_a_later_one_does_not(
     assert_rows(job.quarantine.rows.read().select("reason"), [("team_too_long",)])
 
 
-def test_the_statistics_are_signed_once_and_a_batch_writes_only_its_players(make_inputs, tmp_path, monkeypatch):
+def test_the_statistics_are_signed_once_and_a_batch_writes_only_its_changes(make_inputs, tmp_path, monkeypatch):
     sign = Mock(wraps=matching.sign_distinct)
     monkeypatch.setattr(matching, "sign_distinct", sign)
     inputs = make_inputs(weekly_stats=[week("1", "Mitchell Drolisky"), week("2", "Ann Skelmi")])
     job = ContractStream(inputs, str(tmp_path / "out"), DEFAULTS)
-    for number, name in enumerate(["Mitch Drolisky", "Anne Skelmi"]):
+    for number, name in enumerate(["Mitch Drolisky", "Anne Skelmi", "Mitchell Drolisky"]):
         job.apply(table([page(number, 9, move(name))], job.input_schema))
     assert_rows(job.read().select("player_id"), [("1",), ("2",)])
-    assert players_last_written(job.warehouse.tables["fact_contracts"]) == ["2"]
+    assert players_last_written(job.fact) == ["2"]
     assert sum(call.args[0] is job.index.entries.stored for call in sign.call_args_list) == 1

@@ -30,18 +30,22 @@ class Lookup:
 
     Attributes:
         stored: The checkpoint.
-        rows: The same, marked for broadcast if it is small.
+        rows: The same, or only its ``joined`` columns, marked for broadcast if that is small.
         measured: The values of any further aggregates that were given by name.
     """
 
-    def __init__(self, rows: DataFrame, max_bytes: int | None = None, **measures: Column) -> None:
-        varying = (quoted(field.name) for field in rows.schema if not isinstance(field.dataType, _FIXED_WIDTH))
+    def __init__(
+        self, rows: DataFrame, max_bytes: int | None = None, joined: Sequence[str] | None = None, **measures: Column
+    ) -> None:
+        fields = [field for field in rows.schema if joined is None or field.name in joined]
+        varying = (quoted(field.name) for field in fields if not isinstance(field.dataType, _FIXED_WIDTH))
         text = F.concat_ws("", *(F.col(name).cast("string") for name in varying))
-        row_bytes = F.octet_length(text) + _BYTES_PER_VALUE * len(rows.columns)
+        row_bytes = F.octet_length(text) + _BYTES_PER_VALUE * len(fields)
         self.stored, self.measured = checkpoint_and_measure(rows, bytes=F.sum(row_bytes), **measures)
         limit = broadcast_limit(rows.sparkSession) if max_bytes is None else max_bytes
         self.is_small = (self.measured["bytes"] or 0) <= limit
-        self.rows = F.broadcast(self.stored) if self.is_small else self.stored
+        side = self.stored if joined is None else self.stored.select(*joined)
+        self.rows = F.broadcast(side) if self.is_small else side
 
     def attach(self, many: DataFrame, key: str | Sequence[str], how: str = "left") -> DataFrame:
         """Join ``many`` to this table on the column or columns ``key``; ``how`` is an inner or any kind of left join.

@@ -58,22 +58,33 @@ def known_players(dimension: DataFrame) -> Lookup:
 
 
 def all_batches(dimension: DataFrame, stats: DataFrame, valued: DataFrame) -> dict[str, DataFrame]:
-    """The three batches in load order. Facts are held against the ``dimension`` as its own batch will leave it."""
-    players = player_batch(stats)
-    known = known_players(dimension.select("player_id").union(accepted(players).select("player_id")))
+    """The three batches in load order. Facts are held against the ``dimension`` as its own batch will leave it.
+
+    A player's dimension and performance come from the same statistics row. So one shuffle by player picks that row
+    and tells whether the player is stored already.
+    """
+    schema = StructType([*DIM_PLAYERS, *FACT_PERFORMANCE[1:]])
+    offered = _in_load_order(_with_totals(_with_player_columns(stats), TOUCHDOWN_PATTERN), schema)
+    rows = offered.unionByName(dimension.select("player_id"), allowMissingColumns=True)
+    chosen = rows.groupBy("player_id").agg(
+        F.min_by(F.struct(*schema.names[1:]), "order").alias("row"), F.bool_or(F.isnull("order")).alias("stored")
+    )
+    is_sound = F.col("offered") & (F.size(labels_that_hold(_length_faults("dim_players"))) == 0)
+    marked = chosen.select("player_id", "row.*", "stored", F.isnotnull("row").alias("offered"))
+    known = F.when(F.col("stored") | is_sound, True)
+    players = Lookup(marked.withColumn("known", known), joined=["player_id", "known"])
+    loaded = players.stored.where("offered")
+    performance = loaded.select(*FACT_PERFORMANCE.names, "known")
     return {
-        "dim_players": players,
-        "fact_performance": performance_batch(stats, known),
-        "fact_contracts": contract_batch(valued, known),
+        "dim_players": _with_reasons(loaded.select(*DIM_PLAYERS.names), "dim_players"),
+        "fact_performance": _with_reasons(performance, "fact_performance", unknown_player=F.isnull("known")),
+        "fact_contracts": contract_batch(valued, players),
     }
 
 
 def player_batch(stats: DataFrame) -> DataFrame:
     """One dimension row per player. If the chosen row is faulty, no other row of the player stands in."""
-    require_columns(stats, ["player_id", "player_name"], "the statistics table")
-    sources = {"full_name": "player_name", "team_2025": "recent_team"}
-    players = stats.withColumns({name: F.col(source) for name, source in sources.items() if source in stats.columns})
-    return _with_reasons(busiest_row_per_player(players, DIM_PLAYERS), "dim_players")
+    return _with_reasons(busiest_row_per_player(_with_player_columns(stats), DIM_PLAYERS), "dim_players")
 
 
 def performance_batch(
@@ -84,15 +95,7 @@ def performance_batch(
     ``touchdowns`` adds the columns whose name contains ``touchdown_pattern``, and ``fantasy_pts`` is the first
     column whose name contains ``fantasy_points``.
     """
-    require_columns(stats, ["player_id"], "the statistics table")
-
-    def named_like(pattern: str) -> list[Column]:
-        return [value_of(field) for field in numeric_fields(stats) if pattern in field.name.lower()]
-
-    points = next(iter(named_like(POINTS_PATTERN)), F.lit(None)).cast("double")
-    figures = stats.withColumns(
-        {"touchdowns": row_total(named_like(touchdown_pattern)), "fantasy_pts": F.bround(points, 2)}
-    )
+    figures = _with_totals(stats, touchdown_pattern)
     return _with_reasons(busiest_row_per_player(figures, FACT_PERFORMANCE), "fact_performance", dimension)
 
 
@@ -145,9 +148,7 @@ def skipped_contracts(valued: DataFrame) -> DataFrame:
 
 def busiest_row_per_player(stats: DataFrame, schema: StructType) -> DataFrame:
     """Per trimmed id, the first of the rows with the most plays, conformed to ``schema``. Blank ids are skipped."""
-    most_plays = [F.col("plays").isNull(), -F.col("plays")] if "plays" in stats.columns else []
-    rows = conform(stats.withColumn("order", F.struct(*most_plays, *stats_order(stats))), schema, keep=["order"])
-    return first_per_key(rows.dropna(subset=["player_id"]), ["player_id"], ["order"]).drop("order")
+    return first_per_key(_in_load_order(stats, schema), ["player_id"], ["order"]).drop("order")
 
 
 def accepted(batch: DataFrame) -> DataFrame:
@@ -228,6 +229,30 @@ def tier_migration(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
+def _with_player_columns(stats: DataFrame) -> DataFrame:
+    require_columns(stats, ["player_id", "player_name"], "the statistics table")
+    sources = {"full_name": "player_name", "team_2025": "recent_team"}
+    return stats.withColumns({name: F.col(source) for name, source in sources.items() if source in stats.columns})
+
+
+def _with_totals(stats: DataFrame, touchdown_pattern: str) -> DataFrame:
+    require_columns(stats, ["player_id"], "the statistics table")
+
+    def named_like(pattern: str) -> list[Column]:
+        return [value_of(field) for field in numeric_fields(stats) if pattern in field.name.lower()]
+
+    points = next(iter(named_like(POINTS_PATTERN)), F.lit(None)).cast("double")
+    touchdowns = row_total(named_like(touchdown_pattern))
+    return stats.withColumns({"touchdowns": touchdowns, "fantasy_pts": F.bround(points, 2)})
+
+
+def _in_load_order(stats: DataFrame, schema: StructType) -> DataFrame:
+    """The rows that have an id, conformed to ``schema``, with the ``order`` in which a player's rows are preferred."""
+    most_plays = [F.col("plays").isNull(), -F.col("plays")] if "plays" in stats.columns else []
+    rows = conform(stats.withColumn("order", F.struct(*most_plays, *stats_order(stats))), schema, keep=["order"])
+    return rows.dropna(subset=["player_id"])
+
+
 def _length_faults(table: str) -> dict[str, Column]:
     return {reason: F.length(name) > limit for name, (limit, reason) in LENGTH_LIMITS[table].items()}
 

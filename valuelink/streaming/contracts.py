@@ -1,17 +1,18 @@
 """Keeping the contract fact current from feed pages, instead of rerunning the month."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from valuelink.functions.dates import in_month
 from valuelink.jobs.extract import extract_stats
 from valuelink.jobs.ranking import index_figures
 from valuelink.jobs.refresh import Warehouse, screen
-from valuelink.operators.ranking import first_per_key
 from valuelink.plans.contracts import attach_terms, distinct_signings
 from valuelink.plans.matching import match_contracts
 from valuelink.plans.star import accepted, contract_batch, known_players, load_columns
 from valuelink.plans.valuation import with_value
-from valuelink.session import checkpoint, concurrently
+from valuelink.schemas import FACT_CONTRACTS
+from valuelink.session import checkpoint, checkpoint_and_measure, concurrently
 from valuelink.settings import Settings
 from valuelink.sources.inputs import Inputs
 from valuelink.sources.tables import KeyedTable
@@ -19,11 +20,12 @@ from valuelink.streaming.feed import FeedStream
 
 
 class ContractStream(FeedStream):
-    """Matches, values and upserts the signing month's contracts into the warehouse at ``path``.
+    """Matches, values and upserts the signing month's contracts into a copy of the fact of the warehouse at ``path``.
 
-    Statistics and the sheet are read from ``inputs`` once, when the job is made, and the dimension is refreshed
-    from them. Beside the fact, the job stores each player's earliest contract so far with its place in the feed.
-    A late page can thus replace a contract that this stream stored, while a later signing cannot.
+    The warehouse writes whole tables, which is too much for every batch. So the copy is taken at the first start, and
+    batches append to it. Statistics and the sheet are read from ``inputs`` once, when the job is made, and the
+    dimension is refreshed from them. The job also stores each player's earliest contract so far with its place in
+    the feed. A late page can thus replace a contract that this stream stored, while a later signing cannot.
     """
 
     def __init__(self, inputs: Inputs, path: str, settings: Settings) -> None:
@@ -33,6 +35,9 @@ class ContractStream(FeedStream):
         self.warehouse.create_missing()
         month = settings.signing_month
         self.earliest = KeyedTable(self.spark, f"{path}/earliest_contracts/{month:%Y-%m}", ["player_id"])
+        self.fact = KeyedTable(self.spark, f"{path}/streamed_contracts/{month:%Y-%m}", ["player_id"], FACT_CONTRACTS)
+        if not self.fact.exists():
+            self.fact.upsert(self.warehouse.read("fact_contracts"))
         stats = checkpoint(load_columns(extract_stats(inputs, settings)))
         self.sheet, self.index, _ = concurrently(
             self.spark,
@@ -47,7 +52,7 @@ class ContractStream(FeedStream):
         return stream.where(in_month("feed_date", self.settings.signing_month))
 
     def apply_transactions(self, transactions: DataFrame) -> None:
-        """Only the batch's own names are signed and matched, and only its own players are written."""
+        """Only the batch's own names are signed and matched, and only the contracts that it changes are written."""
         contracts = checkpoint(attach_terms(distinct_signings(transactions), self.sheet))
         if contracts.isEmpty():
             return
@@ -56,13 +61,18 @@ class ContractStream(FeedStream):
         screened = screen({"fact_contracts": batch}, self.quarantine)["fact_contracts"]
         if not screened.measured["sound"]:
             return
-        seen = accepted(screened.stored)
+        offered = accepted(screened.stored)
         if self.earliest.exists():
-            seen = seen.unionByName(screened.attach(self.earliest.read(), "player_id", "left_semi"))
-        earliest = checkpoint(first_per_key(seen, ["player_id"], ["contract_order"]))
-        self.earliest.upsert(earliest)
-        self.warehouse.tables["fact_contracts"].upsert(earliest)
+            stored = screened.attach(self.earliest.read(), "player_id", "left_semi")
+            places = stored.select(F.col("player_id").alias("stored_id"), F.col("contract_order").alias("stored_order"))
+            # A contract is not earlier than itself, so a batch that was stopped between the two writes repeats both.
+            is_earlier = (F.col("stored_id") == F.col("player_id")) & (F.col("stored_order") < F.col("contract_order"))
+            offered = offered.join(places, is_earlier, "left_anti")
+        changes, found = checkpoint_and_measure(offered, rows=F.count("*"))
+        if found["rows"]:
+            self.earliest.upsert(changes)
+            self.fact.upsert(changes)
 
     def read(self) -> DataFrame:
-        """The contract fact."""
-        return self.warehouse.read("fact_contracts")
+        """The copy of the contract fact."""
+        return self.fact.read()
