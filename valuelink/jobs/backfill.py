@@ -4,6 +4,7 @@ Each rebuilds the periods it is given, or all, in a single pass and a single com
 are, and a run that stops changes nothing, so it is simply started again.
 """
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 from functools import reduce
@@ -14,18 +15,27 @@ from pyspark.sql import functions as F
 from valuelink.functions.dates import month_start
 from valuelink.plans.contracts import CONTRACT, SIGNING_CODES, attach_terms, distinct_signings
 from valuelink.plans.statistics import stats_by_season
+from valuelink.plans.weeks import completed_weeks, season_coverage
 from valuelink.sources.inputs import Inputs
 from valuelink.sources.quarantine import Quarantine
 from valuelink.sources.tables import SnapshotTable
 
+log = logging.getLogger(__name__)
+
 
 def backfill_stats(inputs: Inputs, output: str, seasons: Sequence[int] = ()) -> SnapshotTable:
     """Store player statistics by ``season`` in ``<output>/player_stats``."""
-    weekly, plays = inputs.weekly, inputs.plays
-    if seasons:
-        weekly, plays = (rows.where(F.col("season").isin(*seasons)) for rows in (weekly, plays))
     table = SnapshotTable(inputs.spark, f"{output}/player_stats", partition_by="season")
-    table.replace(stats_by_season(weekly, plays), seasons)
+    table.replace(stats_by_season(*_weekly_and_plays(inputs, seasons)), seasons)
+    return table
+
+
+def backfill_weeks(inputs: Inputs, output: str, seasons: Sequence[int] = ()) -> SnapshotTable:
+    """Store published and rebuilt weeks by ``season`` in ``<output>/completed_weeks``, and report on each season."""
+    table = SnapshotTable(inputs.spark, f"{output}/completed_weeks", partition_by="season")
+    table.replace(completed_weeks(*_weekly_and_plays(inputs, seasons)), seasons)
+    for counts in sorted(season_coverage(table.read(seasons or None)).collect()):
+        log.info("Season %d: %d player weeks published, %d rebuilt, %d in disagreement with the plays", *counts)
     return table
 
 
@@ -41,6 +51,10 @@ def backfill_contracts(inputs: Inputs, output: str, months: Sequence[date] = ())
     return _store_by_month(contracts.select(*CONTRACT), "signed_date", f"{output}/contracts", months)
 
 
+def _weekly_and_plays(inputs: Inputs, seasons: Sequence[int]) -> list[DataFrame]:
+    return [rows.where(F.col("season").isin(*seasons)) if seasons else rows for rows in (inputs.weekly, inputs.plays)]
+
+
 def _transactions(inputs: Inputs, output: str, months: Sequence[date], codes: Sequence[str] | None = None) -> DataFrame:
     pages = reduce(DataFrame.unionByName, map(inputs.pages, _first_days(months))) if months else inputs.pages()
     return Quarantine(inputs.spark, f"{output}/quarantine").screen_pages(pages, codes)

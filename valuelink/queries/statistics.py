@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from valuelink.jobs.backfill import backfill_stats
+from valuelink.jobs.backfill import backfill_stats, backfill_weeks
 from valuelink.jobs.extract import extract_stats
 from valuelink.jobs.incremental import CurrentWeeks
 from valuelink.operators.profiling import empty_columns
@@ -54,6 +54,11 @@ def merge_weekly_corrections(spark: SparkSession, data_dir: str, first_load_befo
     return weeks.read().select(*careers.WEEK_KEY, "recent_team", "fantasy_points", "published_at")
 
 
+def fill_weekly_gaps(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Every player week: as published, or else rebuilt from the plays; with the gap in yards where both exist."""
+    return backfill_weeks(Inputs(spark, data_dir), output or scratch_path(spark, "history")).read()
+
+
 def player_team_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's spells with teams, which the dimension loses when it is overwritten."""
     return careers.team_spells(Inputs(spark, data_dir).weekly)

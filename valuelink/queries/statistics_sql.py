@@ -126,3 +126,32 @@ ALL_NULL_COLUMNS = " UNION ALL ".join(
     """
     for table in ("weekly_stats", "play_by_play")
 )
+
+_PLAY_FIGURES = ("attempts", "passing_yards", "carries", "rushing_yards", "receiving_yards")
+
+COMPLETED_WEEKS = f"""
+    WITH plays AS (SELECT DISTINCT ON (game_id, play_id) * FROM play_by_play WHERE play_type IN ('pass', 'run')),
+    credits AS (
+        SELECT season, week, coalesce(yards_gained, 0) AS yards, unnest(['passer', 'rusher', 'receiver']) AS role,
+            unnest([passer_player_id, rusher_player_id, receiver_player_id]) AS raw_id
+        FROM plays
+    ),
+    weeks AS (
+        SELECT {strip("raw_id")} AS player_id, season, week, 'rebuilt' AS origin,
+            count(*) FILTER (role = 'passer') AS attempts, sum(if(role = 'passer', yards, 0))::BIGINT AS passing_yards,
+            count(*) FILTER (role = 'rusher') AS carries, sum(if(role = 'rusher', yards, 0))::BIGINT AS rushing_yards,
+            sum(if(role = 'receiver', yards, 0))::BIGINT AS receiving_yards
+        FROM credits GROUP BY ALL
+        UNION ALL (
+            SELECT DISTINCT ON (id, season, week) {strip("player_id")} AS id, season, week, 'published',
+                {", ".join(_PLAY_FIGURES)}
+            FROM weekly_stats
+            ORDER BY published_at DESC, {", ".join(f"{name} DESC NULLS LAST" for name in _PLAY_FIGURES)}
+        )
+    )
+    SELECT * EXCLUDE (yards), yards - lead(yards) OVER sources AS yards_gap
+    FROM (SELECT *, coalesce(list_sum([passing_yards, rushing_yards, receiving_yards]), 0)::BIGINT AS yards FROM weeks)
+    WHERE player_id <> ''
+    WINDOW sources AS (PARTITION BY player_id, season, week ORDER BY origin)
+    QUALIFY row_number() OVER sources = 1
+"""
