@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from valuelink.jobs.backfill import backfill_contracts, backfill_transactions
 from valuelink.jobs.extract import extract_contracts, extract_signings
+from valuelink.jobs.rosters import rebuild_rosters
 from valuelink.plans import audits, contracts
 from valuelink.session import checkpoint, scratch_path
 from valuelink.settings import DEFAULTS, Settings
@@ -65,6 +66,11 @@ def backfill_monthly_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def replay_rosters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Day by day, how many players each team has in each status, how many are free agents, and how many are new."""
+    return rebuild_rosters(Inputs(spark, data_dir), output or scratch_path(spark, "rosters"))
+
+
 def feed_day_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day by day, whether the feed is missing, unpublished, unreadable or late."""
     return audits.feed_coverage(parse_pages(Inputs(spark, data_dir).pages()))

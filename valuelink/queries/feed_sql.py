@@ -1,6 +1,6 @@
 """The results of ``feed`` in DuckDB SQL."""
 
-from valuelink.queries.sql_fragments import number, strip
+from valuelink.queries.sql_fragments import name_key, number, strip
 
 SIGNING = "player_name, position, old_team, new_team, signed_date"
 TERMS = "contract_years, total_value_m, aav_m"
@@ -125,3 +125,28 @@ AUDIT_FINANCIALS = f"""
         FROM lines
     ) WHERE problem IS NOT NULL
 """
+
+DAILY_ROSTERS = f"""
+    WITH moves AS MATERIALIZED (
+        SELECT {name_key("player_name")} AS player, feed_date,
+            row_number() OVER (ORDER BY feed_date, doc_id, player_pos, txn_pos) AS place,
+            CASE transaction_code WHEN 'REL' THEN '' WHEN 'IR' THEN nullif(old_team, '') ELSE nullif(new_team, '')
+                END AS named_team,
+            CASE transaction_code WHEN 'REL' THEN 'free_agent' WHEN 'IR' THEN 'injured'
+                WHEN 'PSQ' THEN 'practice_squad' ELSE 'active' END AS new_status
+        FROM ({TRANSACTIONS}) WHERE transaction_code IN ('SGN', 'RSGN', 'TRD', 'ACT', 'IR', 'PSQ', 'REL')
+    ),
+    days AS (
+        SELECT unnest(generate_series(min(feed_date), max(feed_date), INTERVAL 1 DAY))::DATE AS roster_date
+        FROM transaction_feed
+    ),
+    states AS (
+        SELECT roster_date, player, coalesce(max_by(named_team, place) FILTER (named_team IS NOT NULL), '') AS team,
+            max_by(new_status, place) AS status
+        FROM days JOIN moves ON feed_date <= roster_date WHERE player <> '' GROUP BY ALL
+    )
+    SELECT roster_date, team, status, count(*) AS player_count,
+        count(*) FILTER (day_before IS DISTINCT FROM [team, status]) AS entered
+    FROM (SELECT *, lag([team, status]) OVER (PARTITION BY player ORDER BY roster_date) AS day_before FROM states)
+    GROUP BY ALL
+"""
