@@ -3,15 +3,17 @@
 import logging
 from datetime import date, datetime
 from itertools import permutations
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.league import awkward_league, line, move, page, play, table, week
-from tests.support import assert_equals_sql, assert_rows, rows_of, session_options
-from valuelink.jobs.backfill import backfill_contracts, backfill_stats
+from tests.support import assert_equals_sql, assert_rows, data_dir, executed_plan, rows_of, session_options
+from valuelink.jobs.backfill import backfill_contracts, backfill_stats, backfill_weeks
 from valuelink.jobs.checks import DataQualityError, check_constraints, check_stored_metrics
 from valuelink.jobs.incremental import CurrentWeeks, RoleTotals
-from valuelink.jobs.ranking import rank_signings, value_signings
+from valuelink.jobs.ranking import rank_signings, report_signings, value_signings
 from valuelink.jobs.refresh import Warehouse, refresh
 from valuelink.jobs.reviews import apply_reviews
 from valuelink.operators.lookup import BROADCAST_SETTING
@@ -98,6 +100,34 @@ def test_a_stopped_refresh_leaves_whole_tables_and_a_restart_finishes_it(spark,
             assert_rows(restarted.read(name), rows_of(unbroken.read(name)))
 
 
+def test_a_read_after_thirty_loads_scans_only_the_live_rows(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.create_missing(names=["dim_players"])
+    for load in range(30):
+        players = spark.range(load, load + 100).selectExpr("string(id) AS player_id", f"'{load}' AS player_name")
+        assert warehouse.load_players(players) == 100
+
+    live = warehouse.read("dim_players")
+    assert_rows(live.select("player_id", "full_name"), [(str(key), str(min(key, 29))) for key in range(129)])
+    files = [urlparse(file).path for file in live.inputFiles()]
+    assert sum(pq.read_metadata(file).num_rows for file in files) == 129
+    assert len(files) <= spark.sparkContext.defaultParallelism + 2
+    with session_options(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = executed_plan(live.where("full_name = '7'").select("player_id"))
+    assert plan.count("FileScan") == 1 and "Exchange" not in plan
+    assert "EqualTo(full_name,7)" in plan and "team_2025" not in plan
+    assert len(warehouse.tables["dim_players"].unused_folders()) == 30
+
+
+def test_the_main_job_takes_at_most_sixty_spark_jobs(spark):
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "refresh")
+    try:
+        refresh_star_schema(spark, data_dir("sf0.01")).collect()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("refresh")) <= 60
+
+
 def test_a_month_without_signings(spark, league, tmp_path):
     july, warehouse = Settings(month=7), Warehouse(spark, str(tmp_path / "star"))
     report = refresh(league, warehouse, july).select("table_name", "rows_upserted", "row_count")
@@ -169,6 +199,25 @@ def test_ranking_lists_borderline_matches(spark, league, tmp_path):
     assert_rows(listed, [("Mitch Drolisky", "Mitchell Drolisky", 90, "fuzzy", "ZOL", 4.0)])
 
 
+def test_the_report_scores_misses_but_gives_them_no_value(spark, league, tmp_path, caplog):
+    caplog.set_level(logging.INFO, "valuelink")
+    report = report_signings(league, Settings(threshold=95), str(tmp_path / "out"))
+    shown = ["value_rank", "player_id", "value_metric", "candidate_name", "match_score", "match_method", "needs_review"]
+    expected = [
+        (1, "1", 0.25, "Ann Lee", 100, "exact", False),
+        (2, "1", 0.25, "Ann Lee", 100, "exact", False),
+        (3, None, None, "Mitchell Drolisky", 90, None, True),
+        (4, "3", None, "Bo Vu", 100, "exact", False),
+        (5, None, None, "Ann Lee", 40, None, False),
+    ]
+    assert_rows(report.select(*shown), expected)
+    assert_rows(report.where("value_rank = 1").select("signed_date"), [(date(2026, 3, 10),)])
+    missed = SnapshotTable(spark, str(tmp_path / "out" / "missed_names")).read()
+    assert_rows(missed, [("Mitch Drolisky", "Mitchell Drolisky", 90, 95, 1), ("Stranger", "Ann Lee", 40, 95, 1)])
+    assert "exact_rows 3, fuzzy_rows 0, unmatched_rows 2" in caplog.text
+    assert_rows(report_signings(league, Settings(month=7), str(tmp_path / "out")), [])
+
+
 def test_valuation_fails_if_matching_loses_a_contract(league, monkeypatch):
     monkeypatch.setattr("valuelink.jobs.ranking.match_contracts", lambda *args: match_contracts(*args).limit(4))
     with pytest.raises(DataQualityError, match="5 contracts into 4"):
@@ -226,6 +275,33 @@ def test_rebuilding_a_season_replaces_only_that_season(make_inputs, tmp_path):
     assert_rows(found, [(2021, "1", "short", None), (2025, "1", "Anne", "short")])
 
 
+def test_unpublished_weeks_are_rebuilt_and_published_ones_reconciled(make_inputs, tmp_path, caplog):
+    caplog.set_level(logging.INFO, "valuelink")
+    output, later = str(tmp_path / "history"), datetime(2025, 10, 1)
+    throw = play(1, None, " 1", receiver="2\xa0", yards_gained=12)
+    plays = [throw, throw, play(2, 0.0, "1", "1", " "), play(3, 0.0, "1", play_type="PASS", yards_gained=50)]
+    plays.append(play(1, 0.0, rusher="1", game_id=7, season=2023, play_type="run", yards_gained=-3))
+    weekly = [
+        week("1", "Ann", attempts=9, passing_yards=99),
+        week("1", "Ann", published_at=later, passing_yards=70),
+        week("1\t", "Ann", published_at=later, attempts=0, passing_yards=20),
+        week("3", "Cy", carries=4),
+        week("", "Nobody"),
+    ]
+    of_2025 = [
+        ("1", 2025, 1, "published", 0, 20, None, None, None, 8),
+        ("2", 2025, 1, "rebuilt", 0, 0, 0, 0, 12, None),
+        ("3", 2025, 1, "published", None, None, 4, None, None, None),
+    ]
+    completed = backfill_weeks(make_inputs(weekly_stats=weekly, play_by_play=plays), output)
+    assert_rows(completed.read(), [*of_2025, ("1", 2023, 1, "rebuilt", 0, 0, 1, -3, 0, None)])
+    assert "Season 2025: 2 player weeks published, 1 rebuilt, 1 in disagreement" in caplog.text
+
+    at_last = make_inputs(weekly_stats=[week("1", "Ann", season=2023, rushing_yards=-3)], play_by_play=plays)
+    completed = backfill_weeks(at_last, output, [2023])
+    assert_rows(completed.read(), [*of_2025, ("1", 2023, 1, "published", None, None, None, -3, None, 0)])
+
+
 def test_corrections_merge_alike_in_any_order(spark, tmp_path):
     later = datetime(2025, 10, 1)
     batches = [

@@ -8,9 +8,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from valuelink.jobs import backfill, extract, incremental, publish, ranking, refresh, registry, reviews
+from valuelink.jobs import backfill, extract, incremental, publish, ranking, refresh, registry, reviews, rosters
 from valuelink.plans import star
 from valuelink.plans.contracts import CONTRACT
+from valuelink.plans.rosters import roster_on
 from valuelink.queries import feed, market, models, names, plays, statistics, valuation, warehouse
 from valuelink.session import build_session
 from valuelink.settings import DEFAULTS, Settings
@@ -79,6 +80,18 @@ def _rank(inputs: Inputs, settings: Settings, args: argparse.Namespace) -> DataF
     return ranking.rank_signings(inputs, settings, args.output, args.show)
 
 
+def _report(inputs: Inputs, settings: Settings, args: argparse.Namespace) -> DataFrame:
+    """Store every contract valued and ranked, and each missed name with its best candidate."""
+    return ranking.report_signings(inputs, settings, args.output).orderBy("value_rank")
+
+
+def _rosters(inputs: Inputs, settings: Settings, args: argparse.Namespace) -> DataFrame:
+    """Replay the feed into each player's periods of team and status, or read one day's roster from those."""
+    if args.on:
+        return roster_on(rosters.stored_periods(inputs, args.output).read(), args.on).orderBy("team", "name_key")
+    return rosters.rebuild_rosters(inputs, args.output)
+
+
 def _stats(inputs: Inputs, settings: Settings, args: argparse.Namespace) -> DataFrame:
     """Store one season's player statistics."""
     return _stored(extract.extract_stats(inputs, settings), f"{args.output}/season_stats")
@@ -93,8 +106,8 @@ def _contracts(inputs: Inputs, settings: Settings, args: argparse.Namespace) ->
 
 def _backfill(inputs: Inputs, settings: Settings, args: argparse.Namespace) -> DataFrame:
     """Rebuild a table of history, for all periods or for some."""
-    if args.table == "stats":
-        return backfill.backfill_stats(inputs, args.output, [int(season) for season in args.only]).read()
+    if by_season := {"stats": backfill.backfill_stats, "weeks": backfill.backfill_weeks}.get(args.table):
+        return by_season(inputs, args.output, [int(season) for season in args.only]).read()
     job = backfill.backfill_contracts if args.table == "contracts" else backfill.backfill_transactions
     return job(inputs, args.output, [_month(month) for month in args.only]).read()
 
@@ -198,10 +211,12 @@ def _parser() -> argparse.ArgumentParser:
 
     add("refresh", _refresh).add_argument("--seed", metavar="FOLDER", help="fill absent tables from <table>.parquet")
     add("rank", _rank)
+    add("report", _report)
+    add("rosters", _rosters).add_argument("--on", type=date.fromisoformat, metavar="YYYY-MM-DD")
     add("stats", _stats)
     add("contracts", _contracts)
     options = add("backfill", _backfill)
-    options.add_argument("table", choices=["stats", "contracts", "transactions"])
+    options.add_argument("table", choices=["stats", "weeks", "contracts", "transactions"])
     options.add_argument("--only", nargs="+", default=[], metavar="PERIOD", help="seasons, or months as YYYY-MM")
     add("merge-weeks", _merge_weeks)
     add("add-weeks", _add_weeks).add_argument("--bulk-through", type=int, default=0, metavar="WEEK")

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from valuelink.functions.text import is_filled
 from valuelink.jobs.checks import DataQualityError, forbid
 from valuelink.jobs.extract import extract_contracts, extract_stats
-from valuelink.plans.matching import NameIndex, borderline, index_names, match_contracts, match_counts
+from valuelink.plans.matching import NameIndex, borderline, index_names, match_contracts, match_counts, misses
 from valuelink.plans.star import load_columns
 from valuelink.plans.statistics import stats_order
-from valuelink.plans.valuation import best_value, lost_metric, tier_counts, with_value
+from valuelink.plans.valuation import best_value, lost_metric, ranked_report, tier_counts, with_value
 from valuelink.session import checkpoint, checkpoint_and_measure, concurrently
 from valuelink.settings import Settings
 from valuelink.sources.inputs import Inputs
@@ -54,10 +54,13 @@ def value_signings(
     quarantine: Quarantine | None = None,
     figures: Sequence[str] | None = VALUE_FIGURES,
     for_load: bool = False,
+    score_misses: bool = False,
 ) -> Valuation:
     """Value the month's contracts, and report the counts per match method and tier.
 
-    ``for_load`` checkpoints the columns of the statistics that a load of the star schema will read again.
+    ``for_load`` checkpoints the columns of the statistics that a load of the star schema will read again, and
+    ``score_misses`` finds a best candidate for unmatched names too.
+
     Fails if matching loses or multiplies a contract, or if an EPA and a non-zero AAV give no metric.
     """
 
@@ -72,7 +75,7 @@ def value_signings(
     )
     matches, tiers = match_counts(), tier_counts()
     valued, counts = checkpoint_and_measure(
-        with_value(match_contracts(contracts, index, settings.threshold)),
+        with_value(match_contracts(contracts, index, settings.threshold, score_misses)),
         lost=F.count_if(lost_metric()),
         without_id=F.count_if(~is_filled("player_id")),
         **matches,
@@ -95,3 +98,20 @@ def rank_signings(inputs: Inputs, settings: Settings, output: str, count: int =
     to_confirm.replace(borderline(valued))
     log.info("Borderline matches are listed in %s", to_confirm.path)
     return best_value(valued, count)
+
+
+def report_signings(inputs: Inputs, settings: Settings, output: str) -> DataFrame:
+    """Store and return every contract of the month, valued and ranked, with its best match score even for a miss.
+
+    Beside that ``value_report``, the table ``missed_names`` lists each miss with its best candidate and the threshold.
+    """
+    quarantine = Quarantine(inputs.spark, f"{output}/quarantine")
+    valued = value_signings(inputs, settings, quarantine, score_misses=True).valued
+    report, missed = (SnapshotTable(inputs.spark, f"{output}/{name}") for name in ("value_report", "missed_names"))
+    concurrently(
+        inputs.spark,
+        lambda: report.replace(ranked_report(valued)),
+        lambda: missed.replace(misses(valued, settings.threshold)),
+    )
+    log.info("Names below the threshold of %d are listed in %s", settings.threshold, missed.path)
+    return report.read()

@@ -9,6 +9,7 @@ from valuelink.functions.numbers import nan_to_null, right_closed_bin, sum_or_ze
 from valuelink.functions.text import is_filled
 from valuelink.operators.ranking import first_per_key, number_rows, top_rows
 from valuelink.plans.contracts import CONTRACT_ORDER
+from valuelink.plans.matching import BORDERLINE_SCORES
 from valuelink.schemas import require_columns
 
 # The tiers from worst to best, and the highest metric that each but the last admits.
@@ -55,6 +56,26 @@ def best_value(valued: DataFrame, count: int = 10) -> DataFrame:
     return best.select("value_rank", "player_name", "aav_m", "epa_per_play", "value_metric", "value_tier")
 
 
+def ranked_report(valued: DataFrame) -> DataFrame:
+    """Every contract with its best candidate, numbered by falling metric; those without one come last.
+
+    Ties go to the earlier contract. A miss shows its candidate's name and score, but has no match method and none of
+    that candidate's figures.
+    """
+    score = F.col("candidate.score")
+    shown = valued.withColumnRenamed("position_x", "position").select(
+        *("player_name", "position", "old_team", "new_team", "signed_date", "line_no", "aav_m"),
+        *("player_id", "epa_per_play", "value_metric", "value_tier"),
+        F.col("candidate.name").alias("candidate_name"),
+        score.alias("match_score"),
+        "match_method",
+        score.between(*BORDERLINE_SCORES).eqNullSafe(True).alias("needs_review"),
+        "feed_order",
+    )
+    ranked = number_rows(shown, [F.desc_nulls_last("value_metric"), *CONTRACT_ORDER], name="value_rank")
+    return ranked.drop("feed_order", "group_size")
+
+
 def qualified_ranking(valued: DataFrame, min_plays: int = QUALIFYING_PLAYS) -> DataFrame:
     """Rank every player with enough plays by their first valued contract."""
     qualified = valued.where((F.col("plays") >= min_plays) & F.col("value_metric").isNotNull())

@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from valuelink.jobs.ranking import rank_signings, value_signings
+from valuelink.jobs.ranking import rank_signings, report_signings, value_signings
 from valuelink.plans import star, valuation
 from valuelink.plans.matching import match_counts
 from valuelink.session import scratch_path
@@ -21,6 +21,13 @@ def top_value_signings(spark: SparkSession, data_dir: str, settings: Settings =
     return rank_signings(Inputs(spark, data_dir), settings, scratch_path(spark, "ranking"))
 
 
+def scored_value_report(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output: str | None = None
+) -> DataFrame:
+    """Every contract valued and ranked, with its best match score even where that stayed below the threshold."""
+    return report_signings(Inputs(spark, data_dir), settings, output or scratch_path(spark, "report"))
+
+
 def match_contracts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every contract with the statistics of the name it matches, exactly or fuzzily."""
     valued = value_signings(Inputs(spark, data_dir), settings, figures=None).valued.drop("candidate")

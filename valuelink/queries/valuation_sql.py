@@ -1,7 +1,7 @@
 """The results of ``valuation`` in DuckDB SQL."""
 
 from valuelink.queries.feed_sql import CONTRACT_ORDER, MONTHLY_CONTRACTS, ORDERED_CONTRACTS, TERMS
-from valuelink.queries.names_sql import ONE_ROW_PER_NAME, RESOLVED_NAMES
+from valuelink.queries.names_sql import ONE_ROW_PER_NAME, RESOLVED_NAMES, UNMATCHED_BEST_CANDIDATES
 from valuelink.queries.sql_fragments import strip
 
 _MATCHED = f"""
@@ -44,6 +44,17 @@ TOP_VALUE_SIGNINGS = f"""
     FROM ({VALUED}) QUALIFY value_rank <= 10
 """
 
+SCORED_VALUE_REPORT = f"""
+    SELECT player_name, position_x AS position, old_team, new_team, signed_date, line_no, aav_m,
+        player_id, epa_per_play, value_metric, value_tier, candidate_name, score AS match_score, match_method,
+        coalesce(score BETWEEN 85 AND 92, false) AS needs_review,
+        row_number() OVER (ORDER BY value_metric DESC NULLS LAST, {CONTRACT_ORDER}) AS value_rank
+    FROM ({VALUED}) JOIN (
+        SELECT player_name, matched_name, match_score FROM ({RESOLVED_NAMES}) WHERE match_method IS NOT NULL
+        UNION ALL SELECT player_name, best_candidate, best_score FROM ({UNMATCHED_BEST_CANDIDATES})
+    ) candidates(player_name, candidate_name, score) USING (player_name)
+"""
+
 TIER_HISTOGRAM = f"""
     SELECT tier, sort_order, count(counted) AS contract_count
     FROM (
