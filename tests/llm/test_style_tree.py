@@ -1,8 +1,11 @@
 """Main-text extraction on made-up sites whose articles are known."""
 
 import html
+import math
 import random
 import re
+from collections import Counter, defaultdict
+from itertools import groupby
 from string import ascii_lowercase
 
 import pytest
@@ -10,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import WITHOUT_BROADCASTS, by_id, frame, prose, read_rows
-from tests.support import assert_rows, data_dir, session_options
+from tests.support import assert_rows, data_dir, executed_plan, rows_of, session_options
 from valuelink.llm import dom, queries
 from valuelink.llm.style_tree import build_style_trees, extract_main_text
 
@@ -19,7 +22,7 @@ PAGES = "page_id long, url string, html string"
 # Each layout gets the same made-up pieces; only ``title`` and ``body`` are the article.
 LAYOUTS = {
     "semantic": """<header><h1>Site</h1></header><nav>{links}</nav><main><article><header><h1>{title}</h1>
-        <p>{other}</p></header>{body}<aside>{other}</aside><footer>{other}</footer>
+        <p class=byline>{other}</p></header>{body}<aside>{other}</aside><footer>{other}</footer>
         <section id=comments><article><p>{long}</p></article></section></article></main><form>{other}</form>""",
     "named": """<div id="page" class="with-sidebar"><div class=topNav>{links}</div><div class="post"><h1>{title}</h1>
         <div class="ad-slot">{other}</div>{body}</div><div class="reader_comments"><p>{long}</p></div></div>
@@ -47,9 +50,37 @@ def site(layout: str, pages: int) -> list[tuple[str, str, str]]:
     return made
 
 
+def as_table(pages):
+    return frame([(number, url, source) for number, (url, source, *_) in enumerate(pages)], PAGES)
+
+
 def extract(pages) -> list[str]:
-    rows = frame([(number, url, source) for number, (url, source, *_) in enumerate(pages)], PAGES)
-    return [row["text"] for row in by_id(extract_main_text(rows), "page_id")]
+    return [row["text"] for row in by_id(extract_main_text(as_table(pages)), "page_id")]
+
+
+def article_of(source: str) -> str:
+    parts = re.split("<[^>]*>", re.search("<article>(.*)</article>", source, re.DOTALL)[1])
+    return "\n\n".join(filter(None, (" ".join(html.unescape(part).split()) for part in parts)))
+
+
+def plain_tree(pages: list[tuple]) -> list[tuple]:
+    """Merge pages, given as nested (label, text, children), level by level. The figures of every node."""
+    count, figures = len(pages), []
+    styles = Counter(tuple(label for label, _ in groupby(child[0] for child in own[0][2])) for own in pages)
+    texts = [[text for _, text, _ in own if text] for own in pages]
+    seen = Counter(text for own in texts for text in set(own))
+    if count > 1:
+        presentation = -sum(uses / count * math.log(uses / count, count) for uses in styles.values())
+        shares = ([(len(text) / len("".join(own)), seen[text]) for text in own] for own in texts if own)
+        repeated = [sum(share * math.log(uses, count) for share, uses in own) for own in shares]
+        figures.append((count, len(styles), presentation, 1 - sum(repeated) / max(len(repeated), 1)))
+    below = defaultdict(lambda: defaultdict(list))
+    for page, own in enumerate(pages):
+        for *_, children in own:
+            for place, child in enumerate(children):
+                rank = 0 if child[0] == "p" else [other[0] for other in children[:place]].count(child[0])
+                below[child[0], rank][page].append(child)
+    return figures + [node for merged in below.values() for node in plain_tree(list(merged.values()))]
 
 
 def blocks(source: str) -> list[str]:
@@ -116,11 +147,94 @@ def test_comments_and_adverts_within_the_article_go(spark):
     assert extract(pages) == [f"one\n\n{body}"] * len(pages)
 
 
-def test_only_the_site_tree_reveals_a_template_without_names(spark):
-    pages = site("unnamed", 8)
+def test_an_article_keeps_whatever_its_site_does_not_repeat_however_it_is_named(spark):
+    cases = {
+        '<article><h1>{0}</h1><p>at <span class="share-price">{1}</span> {2}</article>': "{0}|at {1} {2}",
+        '<article><h1>{0}</h1><p>see <a class=ad>{1}</a><span id=comments> {2}</span></article>': "{0}|see {1} {2}",
+        '<article><h1>{0}</h1><h2><span id="Social_policy">{1}</span></h2><p>{2}</article>': "{0}|{1}|{2}",
+        '<article><p>{0}<table><tr class="header"><th>Year<th>{1}<tr><td>{2}</table></article>': "{0}|Year|{1}|{2}",
+        '<article><h1>{0}</h1><p>{1}<section id="search"><h2>Search</h2><p>{2}</article>': "{0}|{1}|Search|{2}",
+        '<article><h1>{0}</h1><p>{1}<div class="ad-hoc-committee">{2}</div></article>': "{0}|{1}|{2}",
+        "<main><div><h1>{0}</h1><p>{1}</p></div><div><p>{2}</p></div></main>": "{0}|{1}|{2}",
+        "<div><div><h1>{0}</h1><p>{1}</p></div><div><div><p>{2}</p></div></div></div>": "{0}|{1}|{2}",
+        "<article><header><h1>{0}</h1><p>{1}</p><p>By Jo</p></header><p>{2}</article>": "{0}|{1}|{2}",
+        "<article><p>{0}<div class=share>Tell a friend</div><div class=social-row><a>{1}</a></div><p>{2}": "{0}|{2}",
+        "<article><p>{0}</p><span class=ad>{1}</span><div class=post-comments><p>{1}</div><p>{2}": "{0}|{2}",
+    }
+    rng, pages = random.Random(7), []
+    for host, (source, article) in enumerate(cases.items()):
+        for texts in ([prose(rng, words) for words in (6, 15, 40)] for _ in range(12)):
+            page = f"<nav>menu</nav><div class=ad>{prose(rng, 9)}</div>{source.format(*texts)}<footer>end</footer>"
+            pages.append((f"//{host}.example", page, article.format(*texts).replace("|", "\n\n")))
+    assert extract(pages) == [article for *_, article in pages]
+
+
+def test_a_section_that_only_two_near_copies_have_is_no_template(spark):
+    pages, section = site("semantic", 12), prose(random.Random(8), 30)
+    for number in (0, 1):
+        url, source, article = pages[number]
+        pages[number] = url, source.replace("<aside>", f"<div><p>{section}</div><aside>"), f"{article}\n\n{section}"
+    assert extract(pages) == [article for *_, article in pages]
+
+
+def test_random_sites_have_the_tree_of_a_plain_merge_and_lose_just_their_fixed_boxes(spark):
+    rng = random.Random(9)
+
+    def template(depth: int) -> tuple:
+        """A box whose text is fixed, differs on every page, or is missing; and its children."""
+        kind = rng.choice(["fixed", "own", "own"]) if depth == 0 else None
+        children = [template(rng.randrange(depth)) for _ in range(rng.randint(1, 3) * (depth > 0))]
+        return rng.choice(["div", "div.a", "div.b"]), kind, prose(rng, 8), children
+
+    def filled(label: str, kind: str | None, fixed: str, children: list) -> tuple:
+        paragraphs = [("p", f"own {prose(rng, 9)}", []) for _ in range(rng.randint(1, 3) * (kind == "own"))]
+        optional = [("div.c", f"own {prose(rng, 5)}", [])] * (kind == "own" and rng.random() < 0.4)
+        return label, fixed if kind == "fixed" else "", [*paragraphs, *(filled(*one) for one in children), *optional]
+
+    def markup(label: str, text: str, children: list) -> str:
+        name, _, style = label.partition(".")
+        return f"<{name} class='{style}'>{text}{''.join(markup(*child) for child in children)}</{name}>"
+
+    pages, expected = [], []
+    for host in range(25):
+        layout = ("article", "own", "", [template(3), template(0)])
+        bodies = [filled(*layout) for _ in range(rng.randint(2, 9))]
+        expected += plain_tree([[("body", "", [body])] for body in bodies])
+        pages += [(f"//{host}.example", markup(*body)) for body in bodies]
+    found = rows_of(build_style_trees(as_table(pages)).select("pages", "styles", "presentation", "content"))
+    assert sorted(found) == sorted(tuple(round(figure, 4) for figure in node) for node in expected)
+    assert extract(pages) == ["\n\n".join(re.findall("own [^<]*", source)) for _, source in pages]
+
+
+def test_the_sample_pages_without_telling_tags_or_names(spark):
+    def neutral(source: str) -> str:
+        return re.sub(r"(</?)(?:nav|article|footer)\b", r"\1div", source.replace(' class="ad"', ""))
+
+    pages = [(page["url"], page["html"]) for page in read_rows(data_dir("sf0.1"), "pages")]
+    articles = [article_of(source) for _, source in pages]
+    assert extract([(url, neutral(source)) for url, source in pages]) == articles
+
+    # The samples rotate their footers. Here each host keeps one, in a box that looks like more of the article.
+    footers, boxed = {}, []
+    for url, source in pages:
+        footer = footers.setdefault(url.split("/")[2].lower(), re.search("(?s)<footer>(.*)</footer>", source)[1])
+        boxed.append((url, neutral(source.replace("</article>", f"<div><p>{footer}</div></article>"))))
+    texts = extract(boxed + [(None, source) for _, source in boxed])
+    assert texts[: len(pages)] == articles and not set(texts[len(pages) :]) & set(articles)
+
+
+def test_no_html_is_parsed_again_or_shuffled(spark):
+    with session_options(spark, WITHOUT_BROADCASTS):
+        plan = executed_plan(extract_main_text(as_table(site("unnamed", 3))))
+    assert "html" not in plan and plan.count("ArrowEvalPython") == 1
+
+
+@pytest.mark.parametrize("count", [2, 8])
+def test_only_the_site_tree_reveals_a_template_without_names(spark, count):
+    pages = site("unnamed", count)
     texts = extract(pages + [(None, source) for _, source, _ in pages])
-    assert texts[:8] == [article for *_, article in pages]
-    assert all(alone != article for alone, (*_, article) in zip(texts[8:], pages, strict=True))
+    assert texts[:count] == [article for *_, article in pages]
+    assert all(alone != article for alone, (*_, article) in zip(texts[count:], pages, strict=True))
 
 
 @pytest.mark.parametrize("options", [{}, WITHOUT_BROADCASTS])
@@ -141,7 +255,7 @@ def test_each_of_many_equally_common_layouts_loses_its_template(spark):
 def test_entropies_of_a_small_site(spark):
     sources = [f"<h2>same</h2><h3>{number}</h3><h4>{number % 2}</h4>{'<p></p>' * (number % 2)}" for number in range(4)]
     rows = [(0, f"HTTP://user@A.example:80/{n}", source) for n, source in enumerate(sources + sources[:1] * 9)]
-    nodes = build_style_trees(frame(rows, PAGES)).drop("host", "node")
+    nodes = build_style_trees(frame(rows, PAGES)).where("pages = 4").drop("host", "node", "pages")
     assert_rows(nodes, [(0.5, 2, 1.0), (0.0, 1, 0.0), (0.0, 1, 1.0), (0.0, 1, 0.5)])
 
 
@@ -171,14 +285,13 @@ def test_odd_deep_and_long_pages(spark):
 
 def test_clashing_columns_repeated_rows_and_an_empty_table(spark):
     rows = frame([("//a.example", "<p>x", 1, 2, 3)] * 2, "url string, html string, text int, host int, nodes int")
-    assert_rows(extract_main_text(rows), [("//a.example", "<p>x", "x", 2, 3)] * 2)
+    assert_rows(extract_main_text(rows), [("//a.example", "x", 2, 3)] * 2)
     assert_rows(extract_main_text(rows.limit(0)), [])
 
 
 def test_the_sample_pages_give_their_articles(spark):
     expected = []
     for page in read_rows(data_dir("sf0.1"), "pages"):
-        parts = re.split("<[^>]*>", re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1])
-        text = "\n\n".join(filter(None, (" ".join(html.unescape(part).split()) for part in parts)))
+        text = article_of(page["html"])
         expected.append((page["page_id"], page["url"], text, len(text)))
     assert_rows(queries.main_texts(spark, data_dir("sf0.1")), expected)

@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from valuelink.schemas import quoted
+from valuelink.session import scratch_path
 
 SLICE_BYTES = 2**20
 
@@ -68,6 +69,13 @@ def with_computed(
     return rows.withColumns({name: result[name] for name in schema.names})
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` to the shared folder and read them back. Unlike a checkpoint, that is compressed and columnar."""
+    path = scratch_path(rows.sparkSession, "texts")
+    rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def per_worker(spark: SparkSession, build: Callable[[Any], Any], data: Any) -> Callable[[], Any]:
     """Broadcast plain ``data`` of a fixed size. The function returned gives ``build(data)``, made once per worker."""
     shared = spark.sparkContext.broadcast({"data": data})

@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from dataclasses import dataclass, field
+from enum import IntEnum
 from html import unescape
 from typing import NamedTuple
 
@@ -17,23 +18,30 @@ CONTAINERS = frozenset(
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 WITHOUT_TEXT = frozenset("audio button canvas datalist label object select svg template video".split())
+TABLE_PARTS = frozenset("caption table tbody td tfoot th thead tr".split())
 FURNITURE_TAGS = frozenset("aside dialog footer header menu nav search".split())
+FURNITURE_ROLES = frozenset("alert banner complementary contentinfo dialog menu navigation search toolbar".split())
 
 # Opening the key ends any of these elements that is still open around it.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDS |= {"tr": {"tr", "td", "th"}, "tbody": {"thead", "tbody", "tr", "td", "th"}} | dict.fromkeys(HEADINGS, HEADINGS)
 
-# Words by which a class, id or role says that an element surrounds the article rather than belongs to it.
-_FURNITURE_WORDS = """ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs
-    comment comments complementary consent contentinfo cookie cookies copyright dialog disqus footer gdpr header login
-    masthead menu modal nav navigation newsletter notice pager pagination popup promo related replies reply respond
-    search share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar""".split()
-# Names such as ``sitefooter`` and ``sharebar`` run such a word together with its place or its shape.
-_PLACES = "bottom left main page reader right side site sub top user".split()
-_SHAPES = "area bar block box button buttons container form links list panel section slot unit widget wrapper".split()
-_FURNITURE_WORD = re.compile(
-    f"(?:{'|'.join(_PLACES)})?(?:{'|'.join(_FURNITURE_WORDS)}){{1,2}}(?:{'|'.join(_SHAPES)})?", re.IGNORECASE
+# Words by which a class or id names furniture: that which differs from page to page, and that which a site repeats.
+_VARYING_WORDS = """ad ads adsbygoogle advert advertisement advertising adverts breadcrumb breadcrumbs comment comments
+    disqus footer menu nav navigation pager pagination promo related replies reply respond sidebar sponsor
+    sponsored""".split()
+_FIXED_WORDS = """alert banner consent cookie cookies copyright dialog gdpr header login masthead modal newsletter
+    notice popup search share sharing signup social subscribe toolbar topbar""".split()
+# Names such as ``sitefooter`` and ``share-bar`` put such a word together with its place or its shape.
+_PLACES = "|".join("bottom inline left main middle page reader right side site sub top user".split())
+_SHAPES = "|".join(
+    """area articles bar block body box button buttons container content form item links list panel posts section slot
+    stories text thread unit widget wrap wrapper""".split()
 )
+_FURNITURE = f"(?:{_PLACES})?(?:{'|'.join(_VARYING_WORDS + _FIXED_WORDS)}){{1,2}}(?:{_SHAPES})?"
+_FURNITURE_WORD = re.compile(_FURNITURE, re.IGNORECASE)
+_QUALIFIER = re.compile(f"{_PLACES}|{_SHAPES}", re.IGNORECASE)
+_VARYING_WORD = re.compile(f"(?:{_PLACES})?(?:{'|'.join(_VARYING_WORDS)})", re.IGNORECASE)
 # Names such as ``has-sidebar``, ``tag-social`` and ``comments-open`` give an element's state or topic, not its purpose.
 _MODIFIER = re.compile(r"(?:has|with|without|no|category|tag)[-_A-Z].*|.*[-_](?:open|closed|enabled|disabled|free)")
 
@@ -53,11 +61,23 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 _LONG_REFERENCE = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
 
 
+class Hint(IntEnum):
+    """How strongly an element's markup suggests that it surrounds the article rather than belongs to it."""
+
+    NONE = 0
+    # A word for furniture is part of a name that is about something else, as in ``share-price``.
+    PARTIAL = 1
+    # It is named like furniture that a site repeats on its pages, which the site's tree can confirm or refute.
+    FIXED = 2
+    # It is declared to be furniture by tag or role, or is named like furniture that differs from page to page.
+    VARYING = 3
+
+
 class Tag(NamedTuple):
     """What a tag says about its element.
 
     ``label`` is its name and first class or id, which pages of a site share. ``telling_id`` is its id if nothing
-    else calls the element furniture.
+    else gives the element a hint.
     """
 
     name: str
@@ -65,7 +85,7 @@ class Tag(NamedTuple):
     is_closing: bool = False
     is_block: bool = True
     is_hidden: bool = False
-    is_named_furniture: bool = False
+    hint: Hint = Hint.NONE
     telling_id: str = ""
     landmark: str = ""
 
@@ -110,6 +130,30 @@ def parse(html: str) -> Page:
     return builder.page
 
 
+def to_lists(page: Page, hints: dict[Element, Hint]) -> tuple[list, list]:
+    """A page's elements and blocks as plain values that can be stored, with ``hints`` in place of the tags' own."""
+    numbers = {element: number for number, element in enumerate(page.elements)}
+    elements = [
+        (numbers.get(one.parent), one.tag.name, one.tag.label, one.tag.landmark, hints.get(one, 0), one.link_chars)
+        for one in page.elements
+    ]
+    return elements, [(numbers[element], text) for element, text in page.blocks]
+
+
+def from_lists(elements: list, blocks: list) -> Page:
+    """The page that ``to_lists`` took apart."""
+    page = Page([], [])
+    for parent, name, label, landmark, hint, link_chars in elements:
+        tag = Tag(name, label, hint=hint, landmark=landmark)
+        page.elements.append(Element(tag, None if parent is None else page.elements[parent], link_chars=link_chars))
+        if parent is not None:
+            page.elements[parent].children.append(page.elements[-1])
+    for number, text in blocks:
+        page.blocks.append((page.elements[number], text))
+        page.elements[number].chars += len(text)
+    return page
+
+
 class _Builder:
     """The state of ``parse``. The stack holds open blocks, and all elements from a hidden one inwards."""
 
@@ -121,21 +165,31 @@ class _Builder:
         self._hidden_depth = 0
         self._pieces: list[str] = []
         self._in_link = self._after_break = False
+        # The open inline element that is marked as an advert or the like, and those around the block's text so far.
+        self._marked: Tag | None = None
+        self._marks: set[Tag | None] = set()
 
     def add_text(self, text: str) -> None:
         if self._hidden_depth:
             return
         self._pieces.append(unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text)
-        self._after_break = self._after_break and text.isspace()
+        if not text.isspace():
+            self._after_break = False
+            self._marks.add(self._marked)
         if self._in_link:
             self._element.link_chars += len(text.strip())
 
     def end_block(self) -> None:
+        """A marked inline element becomes an element of its own only if it is the whole block, never part of one."""
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
-                self.page.blocks.append((self._element, text))
-                self._element.chars += len(text)
+                owner = self._element
+                if None not in self._marks and owner.tag.name not in HEADINGS and not self._open["pre"]:
+                    owner = self._add_child(min(self._marks))
+                self.page.blocks.append((owner, text))
+                owner.chars += len(text)
             self._pieces.clear()
+            self._marks.clear()
 
     def open(self, tag: Tag, closes_itself: bool) -> None:
         name = tag.name
@@ -151,16 +205,15 @@ class _Builder:
                 self._pop()
         elif closes_itself and name != "a":
             return
-        if self._hidden_depth or tag.is_hidden or (tag.is_named_furniture and not (tag.is_block or self._open["pre"])):
+        if self._hidden_depth or tag.is_hidden:
             self._hidden_depth += 1
         elif tag.is_block:
             self.end_block()
-            child = Element(tag, self._element)
-            self._element.children.append(child)
-            self.page.elements.append(child)
-            self._element = child
+            self._element = self._add_child(tag)
         else:
             self._in_link = self._in_link or name == "a"
+            if tag.hint == Hint.VARYING:
+                self._marked = tag
             return
         self._stack.append(name)
         self._open[name] += 1
@@ -168,12 +221,20 @@ class _Builder:
     def close(self, tag: Tag) -> None:
         if tag.is_block or tag.name == "a":
             self._in_link = False
+        if self._marked and (tag.is_block or tag.name == self._marked.name):
+            self._marked = None
         if self._open.get(tag.name):
             while self._pop() != tag.name:
                 pass
         elif tag.name in TEXT_BLOCKS and not self._hidden_depth:
             self.end_block()
 
+    def _add_child(self, tag: Tag) -> Element:
+        child = Element(tag, self._element)
+        self._element.children.append(child)
+        self.page.elements.append(child)
+        return child
+
     def _pop(self) -> str:
         name = self._stack.pop()
         self._open[name] -= 1
@@ -194,14 +255,14 @@ def _read_tag(source: str) -> Tag:
     role = attributes.get("role", "").lower()
     classes, identifier = attributes.get("class", ""), attributes.get("id", "")
     names = f"{classes} {identifier}".split()
-    purpose = f"{classes} {role} {attributes.get('itemprop', '')}"
-    if name in HEADINGS:
-        # A heading is a header in its own right, and its id usually repeats its text.
-        purpose, identifier = re.sub("(?i)header", "", purpose), ""
+    purpose = f"{classes} {attributes.get('itemprop', '')}"
+    if name in HEADINGS or name in TABLE_PARTS:
+        # Headings and the heads of tables are headers in their own right, and a heading's id usually repeats its text.
+        purpose, identifier = re.sub("(?i)header", "", purpose), "" if name in HEADINGS else identifier
     elif name in CONTAINERS and _FURNITURE_WORD.fullmatch(spoken := attributes.get("aria-label", "").replace(" ", "")):
         purpose += f" {spoken}"
-    has_purpose = name == "form" or _names_furniture(purpose) or any(key.startswith("data-ad-") for key in attributes)
-    telling_id = identifier if not has_purpose and _names_furniture(identifier) else ""
+    is_declared = name in FURNITURE_TAGS or name == "form" or role in FURNITURE_ROLES
+    hint = Hint.VARYING if is_declared or any(key.startswith("data-ad-") for key in attributes) else _hint(purpose)
     return Tag(
         name=name,
         label=".".join([name, *_NAME_WORD.findall(names[0])]) if names else name,
@@ -211,15 +272,22 @@ def _read_tag(source: str) -> Tag:
         or "hidden" in attributes
         or attributes.get("aria-hidden") == "true"
         or bool(_HIDING_STYLE.search(attributes.get("style", ""))),
-        is_named_furniture=has_purpose or bool(telling_id),
-        telling_id=telling_id,
+        hint=max(hint, _hint(identifier)),
+        telling_id="" if hint else identifier,
         landmark=next((kind for kind in ("article", "main") if kind in (name, role)), ""),
     )
 
 
-def _names_furniture(names: str) -> bool:
-    telling = (name for name in names.split() if not _MODIFIER.fullmatch(name))
-    return any(_FURNITURE_WORD.fullmatch(word) for name in telling for word in _NAME_WORD.findall(name))
+def _hint(names: str) -> Hint:
+    """The strongest hint in some names. A name says what it is about with its last word, places and shapes aside."""
+    hint = Hint.NONE
+    for name in names.split():
+        words = [word for word in _NAME_WORD.findall(name) if not _QUALIFIER.fullmatch(word)]
+        telling = [word for word in words if _FURNITURE_WORD.fullmatch(word)]
+        if telling and not _MODIFIER.fullmatch(name):
+            whole = Hint.VARYING if any(map(_VARYING_WORD.match, telling)) else Hint.FIXED
+            hint = max(hint, whole if telling[-1] == words[-1] else Hint.PARTIAL)
+    return hint
 
 
 _TAGS = Memo(_read_tag, capacity=50_000)

@@ -1,9 +1,10 @@
-"""The parts of a single page that say, by markup or by heading, that they surround the article."""
+"""What a single page suggests about its own parts, by markup or by heading. The site's tree weighs these hints."""
 
 import re
 from collections import defaultdict
 
 from valuelink.llm import dom
+from valuelink.llm.dom import Hint
 
 # Headings under which sites put readers' comments, teasers and adverts.
 _FURNITURE_HEADING = re.compile(
@@ -12,57 +13,60 @@ _FURNITURE_HEADING = re.compile(
     |you\ (?:may|might)\ also\ like|share\ this(?:\ \w+)?|advertisement|sponsored(?:\ content|\ links)?""",
     re.IGNORECASE | re.VERBOSE,
 )
+_HEADER = re.compile(r"\bheader\b", re.IGNORECASE)
 _ARTICLE_HEADER = re.compile(r"\.(?:article|entry|post|story)\.header", re.IGNORECASE)
+_BYLINE = re.compile("author|byline|credit|date|meta|time", re.IGNORECASE)
 _LETTERS = re.compile("[a-z]")
+# A line in an article's header that is neither this long nor a sentence is a byline or a date.
+_SHORTEST_LEAD = 40
 
 
-def find_furniture(page: dom.Page) -> set[dom.Element]:
-    """The elements in branches that call themselves menus, adverts, forms, comments and the like.
+def find_hints(page: dom.Page) -> dict[dom.Element, Hint]:
+    """The hint of every element that has one of its own. It stands for the whole branch.
 
-    The header of an article is furniture too, but for its headings, whereas the footer of a quotation is its source.
-    An article that stands within another, after that one's prose, is a comment on it.
+    An article's own header holds its title and lead, and the footer of a quotation is its source, so neither is
+    furniture. An article that stands within another, after that one's prose, is a comment on it.
     """
-    named = _named(page)
-    furniture, in_header, has_prose = set(), set(), set()
+    hints, in_header, has_prose = _named(page), set(), set()
+    sentences = {element for element, text in page.blocks if text[-1] in ".!?…。"}
     landmarks: dict[dom.Element, dom.Element] = {}
     for element in page.elements[1:]:
         tag, parent = element.tag, element.parent
         around = landmarks.get(parent)
-        says_so = (
-            element in named
-            or (tag.name in dom.FURNITURE_TAGS and parent.tag.name != "blockquote")
-            or (tag.landmark == "article" and around in has_prose and around.tag.landmark == "article")
-        )
-        if not says_so and parent in in_header and tag.name in dom.HEADINGS:
-            continue
-        if says_so or parent in furniture:
-            furniture.add(element)
-            if parent in furniture:
-                if parent in in_header and not says_so:
-                    in_header.add(element)
-            elif "header" in tag.label.lower() and (around or _ARTICLE_HEADER.search(tag.label)):
+        if (around and _HEADER.search(tag.label)) or _ARTICLE_HEADER.search(tag.label):
+            hints.pop(element, None)
+            if tag.name in dom.CONTAINERS - dom.TABLE_PARTS:
                 in_header.add(element)
-        elif tag.landmark or around:
+        elif tag.name == "footer" and parent.tag.name == "blockquote":
+            hints.pop(element, None)
+        elif tag.landmark == "article" and around in has_prose and around.tag.landmark == "article":
+            hints[element] = Hint.VARYING
+        elif parent in in_header and tag.name not in dom.HEADINGS:
+            in_header.add(element)
+            if _BYLINE.search(tag.label) or (0 < element.chars < _SHORTEST_LEAD and element not in sentences):
+                hints[element] = Hint.VARYING
+        if (tag.landmark or around) and hints.get(element) != Hint.VARYING:
             landmarks[element] = element if tag.landmark else around
-            if tag.name == "p" and element.chars:
+            if tag.name == "p" and element.chars and element not in in_header:
                 has_prose.add(landmarks[element])
-    return furniture
+    return hints
 
 
-def _named(page: dom.Page) -> set[dom.Element]:
-    """The elements that are furniture by their names or their opening heading, and do not wrap the article.
+def _named(page: dom.Page) -> dict[dom.Element, Hint]:
+    """The hints in tags and opening headings, except those of elements that wrap the article.
 
-    An id that only repeats the heading, such as ``related-work``, is a link target and says nothing.
+    An id that only repeats a heading of several words, such as ``public-comments``, is a link target and says nothing.
     """
-    named = {element for element in page.elements if element.tag.is_named_furniture}
+    hints = {element: element.tag.hint for element in page.elements if element.tag.hint}
     for element, text in page.blocks:
         if element.tag.name in dom.HEADINGS and (part := element.parent).children[0] is element:
             if _FURNITURE_HEADING.fullmatch(text.rstrip(":")):
                 if element.tag.name != "h1" and not part.tag.landmark and not part.chars:
-                    named.add(part)
+                    hints[part] = Hint.VARYING
             elif " " in text and part.tag.telling_id and _letters(part.tag.telling_id) == _letters(text):
-                named.discard(part)
-    return named and named - _wrappers(page)
+                hints.pop(part, None)
+    wrappers = _wrappers(page) if hints else ()
+    return {element: hint for element, hint in hints.items() if element not in wrappers}
 
 
 def _letters(text: str) -> list[str]:
@@ -75,11 +79,12 @@ def _wrappers(page: dom.Page) -> set[dom.Element]:
     Such an element wraps the article even if it is a form or has a class like ``sidebar-layout``.
     """
     holders = {one for one in page.elements if one.tag.name == "h1" or one.tag.landmark == "main"}
-    holders = holders or {one for one in page.elements if one.tag.landmark and not one.tag.is_named_furniture}
+    holders = holders or {one for one in page.elements if one.tag.landmark and one.tag.hint != Hint.VARYING}
     chars = defaultdict(int)
     for element in reversed(page.elements):
         chars[element] += element.chars
         chars[element.parent] += chars[element]
-        if element in holders:
+        if element in holders and element.parent:
             holders.add(element.parent)
-    return {element for element in holders if 2 * chars[element] > chars[page.elements[0]]}
+    whole = chars[page.elements[0]]
+    return {one for one in holders if 2 * chars[one] > whole and one.tag.name not in dom.FURNITURE_TAGS}

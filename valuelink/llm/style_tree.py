@@ -3,20 +3,15 @@
 The pages of a host are merged into one tree, in which an element is known by the path of labels that leads to it.
 What a site repeats is template, and what varies is content. So each node gets two entropies across its pages: that of
 its *presentation*, meaning the sequence of its children, and that of its *content*, meaning its blocks of text. Each
-page is then laid over the tree and loses its branches of low importance.
+page is then laid over the tree and loses its branches of low importance; see ``pruning``.
 
-The merge is an aggregate over hashes, so a large host is spread over all tasks. A tree stays a table of nodes, from
-which each page looks up its own, so no row grows with the size of a host. HTML is shuffled only to meet those nodes,
-when they are too many to broadcast.
-
-Entropy cannot tell an article from rotating adverts or readers' comments, which vary as much, and a host with a page
-or two has none. So a branch also has no importance if its own markup calls it furniture, or if it lies outside the
-branch that holds the page's informative text.
+Every page is parsed once, into an outline that is stored, and HTML is never shuffled. The merge is an aggregate over
+hashes, so a large host is spread over all tasks and no row grows with it. Pages that consist of the same nodes share
+a *layout*. Outlines meet their nodes by layout, so that side of the join grows with templates rather than with pages.
 """
 
+import json
 from collections import Counter
-from collections.abc import Iterator
-from dataclasses import dataclass
 from itertools import groupby
 
 import pyarrow as pa
@@ -25,37 +20,69 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from valuelink.llm import dom
-from valuelink.llm.batches import slices, text_of, with_computed
-from valuelink.llm.furniture import find_furniture
+from valuelink.llm.batches import stored, text_of, with_computed
+from valuelink.llm.furniture import find_hints
+from valuelink.llm.pruning import Node, main_blocks
 from valuelink.operators.lookup import Lookup
+from valuelink.schemas import quoted
 from valuelink.session import checkpoint
 
-# A node on fewer of its host's distinct pages is no template.
-MIN_PAGES = 3
-# The weight that a node with one presentation leaves to its children in its composite importance.
-ATTENUATION = 0.9
-# A branch goes if nothing in it reaches this share of the importance of the page's main text.
-THRESHOLD = 0.5
-MAX_LINK_SHARE = 0.6
-
-# Text less important than this is the same on nearly all pages.
-_CONSTANT = 0.05
-_UNSEEN = (1.0, 1, 1.0)
 _BODY = 0
-# Without a class, these lay a page out, so two of them side by side need have nothing in common.
-_LAYOUT_LABELS = ("div", "table", "tr", "td")
-_OUTLINES = "host long, text_hash long, nodes array<long>, features array<long>, weights array<float>"
+_OUTLINES = "outline string, text_hash long, nodes array<long>, features array<long>, weights array<float>"
 
 
 def build_style_trees(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
-    """One row per ``host`` and ``node`` of its tree, with the node's ``presentation``, ``styles`` and ``content``.
+    """One row per ``host`` and ``node`` of its tree, with its ``pages``, ``presentation``, ``styles`` and ``content``.
+
+    Both importances run from 0, the same on every page, to 1, different on each. A node on a single page has
+    importance 1 by definition and needs no row. Pages of a host with the same text count once, so copies do not turn
+    an article into template. Pages without a host add nothing.
+    """
+    return _merged(_outlined(pages, url, html))
+
+
+def extract_main_text(
+    pages: DataFrame, trees: DataFrame | None = None, url: str = "url", html: str = "html"
+) -> DataFrame:
+    """Turn each whole page's ``html`` into ``text``: the blocks that survive, in order with a blank line between.
 
-    Both importances run from 0, the same on every page, to 1, different on each. Pages of a host with the same text
-    count once, so copies do not turn an article into template. Pages without a host add nothing.
+    ``trees`` come from ``build_style_trees``, by default of these pages. Null HTML and pages without an article
+    give the empty text. A page whose URL is null or has no host is judged by its markup alone. Of branches that tie
+    for the main text, the first wins. Every row stays, repeated ones too, so an empty table stays empty. The HTML
+    is dropped, a column ``text`` is replaced, and all others stay.
     """
-    sited = pages.select(_host(url).alias("host"), text_of(html).alias("html")).where(F.col("host").isNotNull())
-    outlines = sited.mapInArrow(_outlines, _OUTLINES).groupBy("host", "text_hash")
-    distinct = outlines.agg(F.min(F.struct("nodes", "features", "weights")).alias("page")).select("host", "page.*")
+    outlines = stored(_outlined(pages, url, html))
+    key, own_nodes = ["host", "layout"], F.array_sort(F.array_distinct("nodes"))
+    laid_out = outlines.withColumns({"layout": F.xxhash64(own_nodes), "nodes": own_nodes})
+    # Layouts whose hashes collide get each other's nodes as well, and never ask for them.
+    layouts = checkpoint(laid_out.select(*key, "nodes").dropna().distinct())
+    wanted = layouts.select(*key, F.explode("nodes").alias("node"))
+    found = Lookup(_merged(outlines) if trees is None else trees).attach(wanted, ["host", "node"], "inner")
+    sites = found.groupBy(*key).agg(F.collect_list(F.struct("node", *Node._fields)).alias("site"))
+
+    def compute(own_outlines: pa.Array, own_sites: pa.Array) -> list[list[str]]:
+        return [list(map(_main_text, own_outlines.to_pylist(), own_sites.to_pylist()))]
+
+    met = Lookup(sites).attach(laid_out.select(*key, "row", "outline"), key)
+    extracted = with_computed(met, compute, "text string", F.col("outline"), F.col("site"))
+    return extracted.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
+
+
+def _outlined(pages: DataFrame, url: str, html: str) -> DataFrame:
+    """Each page's other columns as ``row``, its ``host`` and the columns of ``_outline``."""
+    row = F.struct("*").withField("text", F.lit(""))
+    row = row if html == "text" else row.dropFields(quoted(html))
+    rows = pages.select(row.alias("row"), _host(url).alias("host"), text_of(html).alias("html"))
+
+    def compute(sources: pa.Array) -> list[tuple]:
+        return list(zip(*map(_outline, sources.to_pylist()), strict=True))
+
+    return with_computed(rows, compute, _OUTLINES, F.col("html")).drop("html")
+
+
+def _merged(outlines: DataFrame) -> DataFrame:
+    sited = outlines.where(F.col("host").isNotNull()).groupBy("host", "text_hash")
+    distinct = sited.agg(F.min(F.struct("nodes", "features", "weights")).alias("page")).select("host", "page.*")
     seen = distinct.select("host", F.inline(F.arrays_zip("nodes", "features", "weights")))
     features = seen.toDF("host", "node", "feature", "weight").groupBy("host", "node", "feature")
     features = features.agg(F.count("*").alias("pages"), F.sum("weight").alias("weight"))
@@ -73,51 +100,7 @@ def build_style_trees(pages: DataFrame, url: str = "url", html: str = "html") ->
         F.count_if(is_style).alias("styles"),
         entropy(F.col("weight")).alias("content"),
     )
-    return nodes.where(F.col("pages") >= MIN_PAGES).drop("pages")
-
-
-def extract_main_text(
-    pages: DataFrame, trees: DataFrame | None = None, url: str = "url", html: str = "html"
-) -> DataFrame:
-    """Add or replace ``text``: the blocks of each whole page that survive, in page order with a blank line between.
-
-    ``trees`` come from ``build_style_trees``, by default of these pages. Null HTML and pages without an article
-    give the empty text. A page whose URL is null or has no host is judged by its markup alone. Of branches that tie
-    for the main text, the first wins. Every row stays, repeated ones too.
-    """
-    trees = build_style_trees(pages, url, html) if trees is None else trees
-    source = text_of(html)
-    key = (_host(url).alias("host"), F.xxhash64(source).alias("page"))
-    own_nodes = _nodes_per_page(pages.select(*key, source.alias("html")), trees)
-    rows = Lookup(own_nodes).attach(pages.select(F.struct("*").alias("row"), *key), ["host", "page"])
-    rows = rows.withColumn("html", F.col("row")[html])
-
-    def compute(sources: pa.Array, nodes: pa.Array) -> list[list[str]]:
-        texts = []
-        for page, found in zip(map(dom.parse, sources.to_pylist()), nodes.to_pylist(), strict=True):
-            site = {node.pop("node"): tuple(node.values()) for node in found or ()}
-            texts.append("\n\n".join(_WeighedPage(page, site).main_blocks()))
-        return [texts]
-
-    extracted = with_computed(rows, compute, "text string", text_of("html"), F.col("nodes"))
-    return extracted.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
-
-
-def _nodes_per_page(pages: DataFrame, trees: DataFrame) -> DataFrame:
-    """The ``nodes`` that each ``page`` has in the tree of its ``host``.
-
-    Pages whose hashes collide get each other's nodes as well, and never ask for them.
-    """
-
-    def compute(sources: pa.Array) -> list[list[list[int]]]:
-        return [[sorted(set(_node_keys(dom.parse(source)).values())) for source in sources.to_pylist()]]
-
-    keyed = with_computed(pages.where(F.col("host").isNotNull()), compute, "keys array<long>", F.col("html"))
-    # A salted lookup reads its input twice, which would parse every page again.
-    wanted = checkpoint(keyed.drop("html").distinct()).select("host", "page", F.explode("keys").alias("node"))
-    found = Lookup(trees).attach(wanted, ["host", "node"], "inner")
-    node = F.struct("node", "presentation", "styles", "content")
-    return found.groupBy("host", "page").agg(F.collect_list(node).alias("nodes"))
+    return nodes.where(F.col("pages") > 1)
 
 
 def _host(url: str) -> Column:
@@ -141,26 +124,21 @@ def _node_keys(page: dom.Page) -> dict[dom.Element, int]:
     return keys
 
 
-def _outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for pages in (batch[part] for batch in batches for part in slices(batch["html"])):
-        hashes, nodes, features, weights = zip(*map(_outline, pages["html"].to_pylist()), strict=True)
-        lists = {"nodes": nodes, "features": features, "weights": pa.array(weights, pa.list_(pa.float32()))}
-        yield pa.record_batch({"host": pages["host"], "text_hash": hashes, **lists})
-
-
 def _outline(html: str) -> tuple:
-    """A hash of a page's own text, and its nodes' features with their weights.
+    """A page's elements and blocks as JSON, a hash of its own text, and its nodes' features with their weights.
 
     A node's presentation has weight 0. Its blocks of text share a weight of 1 by length, so that every page has
     the same say.
     """
     page = dom.parse(html)
-    keys, furniture = _node_keys(page), find_furniture(page)
-    styles, chars = {}, Counter()
+    keys, hints = _node_keys(page), find_hints(page)
+    styles, chars, furniture = {}, Counter(), set()
     for element, node in keys.items():
         chars[node] += element.chars
         if node not in styles:
             styles[node] = " ".join(label for label, _ in groupby(child.tag.label for child in element.children))
+        if hints.get(element) == dom.Hint.VARYING or element.parent in furniture:
+            furniture.add(element)
     weights = {(node, _hash(style, 1)): 0.0 for node, style in styles.items()}
     own_features = []
     for element, text in page.blocks:
@@ -169,123 +147,12 @@ def _outline(html: str) -> tuple:
         if element not in furniture:
             own_features.append(feature)
     nodes, features = zip(*weights, strict=True)
-    return _hash(str(own_features), 3), nodes, features, list(weights.values())
-
-
-@dataclass(slots=True)
-class _Branch:
-    """An element and all below it, apart from furniture. ``mass`` is characters times their content importance."""
-
-    content: float = 0.0
-    composite: float = 0.0
-    peak: float = 0.0
-    chars: int = 0
-    link_chars: int = 0
-    mass: float = 0.0
-    has_title: bool = False
-
-
-class _WeighedPage:
-    """A page laid over its site's tree, which maps nodes to their presentation, number of styles and content."""
-
-    def __init__(self, page: dom.Page, site: dict[int, tuple[float, int, float]]) -> None:
-        self._page = page
-        keys, furniture = _node_keys(page), find_furniture(page)
-        self._furniture = furniture
-        self._branches = {element: _Branch() for element in page.elements}
-        for element, branch in reversed(self._branches.items()):
-            presentation, styles, content = site.get(keys[element], _UNSEEN)
-            if element.chars and element not in furniture:
-                branch.content, branch.peak, branch.has_title = content, content, element.tag.name == "h1"
-                branch.chars, branch.link_chars = element.chars, element.link_chars
-                branch.mass = max(element.chars - element.link_chars, 1) * content
-            weighted = branch.chars * content
-            for child in map(self._branches.get, element.children):
-                weighted += child.chars * child.composite
-                branch.chars += child.chars
-                branch.link_chars += child.link_chars
-                branch.mass += child.mass
-                branch.peak = max(branch.peak, child.peak)
-                branch.has_title |= child.has_title
-            if branch.chars:
-                inherited = ATTENUATION**styles if element.children else 1.0
-                branch.composite = (1 - inherited) * presentation + inherited * weighted / branch.chars
-                branch.peak = max(branch.peak, branch.composite)
-
-    def main_blocks(self) -> list[str]:
-        """The text of the main branch without its unimportant branches, and the title if that stands before it."""
-        article = self._landmark("article")
-        scope = article or self._landmark("main") or self._page.elements[0]
-        core = max(self._below(scope), key=self._claim)
-        level = self._branches[core].mass / max(self._branches[core].chars - self._branches[core].link_chars, 1)
-        if level < _CONSTANT and not article:
-            return []
-        floor = THRESHOLD * min(level, 1.0)
-        main = article or self._widened(core, scope, floor)
-
-        kept = {main}
-        for element in self._page.elements:
-            if element.parent in kept and self._is_important(element, floor, may_be_links=article is not None):
-                kept.add(element)
-        kept -= self._furniture
-        texts, title = [], []
-        for element, text in self._page.blocks:
-            branch = self._branches[element]
-            if element in kept and (not element.children or element is core or branch.content >= floor):
-                texts.append(text)
-            elif not texts and element.tag.name == "h1" and branch.has_title and branch.content >= floor:
-                title = [text]
-        return texts if self._branches[main].has_title or not texts else title + texts
-
-    def _is_important(self, element: dom.Element, floor: float, may_be_links: bool = False) -> bool:
-        """A plain heading, paragraph or item shares the composite importance of the element that it stands in."""
-        branch, tag = self._branches[element], element.tag
-        if tag.name not in dom.TEXT_BLOCKS:
-            return branch.peak >= floor and (may_be_links or branch.link_chars <= MAX_LINK_SHARE * branch.chars)
-        return branch.peak >= floor or (tag.label == tag.name and self._branches[element.parent].composite >= floor)
-
-    def _landmark(self, kind: str) -> dom.Element | None:
-        """The element that the page declares to be its article or main part, unless it is one teaser among many."""
-        found = [one for one in self._page.elements if one.tag.landmark == kind and one not in self._furniture]
-        if len(found) < 2:
-            return found[0] if found else None
-        best = max(found, key=lambda one: (self._branches[one].has_title, self._branches[one].mass))
-        branch, whole = self._branches[best], self._branches[self._page.elements[0]]
-        return best if branch.has_title or 2 * branch.mass >= whole.mass else None
-
-    def _claim(self, element: dom.Element) -> float:
-        """The informative text directly in an element or its childless children, doubled if the title is there."""
-        branch = self._branches[element]
-        nested = [self._branches[child] for child in element.children if child.children]
-        has_title = branch.has_title and not any(child.has_title for child in nested)
-        return (branch.mass - sum(child.mass for child in nested)) * (2 if has_title else 1)
-
-    def _widened(self, core: dom.Element, scope: dom.Element, floor: float) -> dom.Element:
-        """Climb from ``core`` while the elements beside it carry the article on."""
-        main, current, claim = core, core, self._claim(core)
-        while current is not scope:
-            beside = [one for one in current.parent.children if one is not current and self._branches[one].mass]
-            beside = [one for one in beside if self._branches[one].peak >= floor and self._is_important(one, floor)]
-            if beside:
-                if not any(self._carries_on(one, current, claim) for one in beside):
-                    break
-                main = current.parent
-            current = current.parent
-        return main
-
-    def _carries_on(self, sibling: dom.Element, part: dom.Element, claim: float) -> bool:
-        """Whether a sibling is the next of a series of parts or, while the title is missing, prose in its own right."""
-        if sibling.tag.label == part.tag.label and part.tag.label not in _LAYOUT_LABELS:
-            return True
-        if self._branches[part].has_title:
-            return False
-        if sibling.children:
-            return 2 * self._claim(sibling) >= claim
-        return sibling.tag.name in dom.TEXT_BLOCKS
-
-    @staticmethod
-    def _below(top: dom.Element) -> list[dom.Element]:
-        found = [top]
-        for element in found:
-            found.extend(child for child in element.children if child.children or child.tag.name in dom.CONTAINERS)
-        return found
+    outline = json.dumps(dom.to_lists(page, hints), ensure_ascii=False, separators=(",", ":"))
+    return outline, _hash(str(own_features), 3), nodes, features, list(weights.values())
+
+
+def _main_text(outline: str, site: list[dict] | None) -> str:
+    page = dom.from_lists(*json.loads(outline))
+    nodes = {figures.pop("node"): Node(**figures) for figures in site or ()}
+    known = {element: nodes[key] for element, key in _node_keys(page).items() if key in nodes}
+    return "\n\n".join(main_blocks(page, known))
