@@ -1,14 +1,16 @@
 """Licence scans on notices and licence texts; the copyright holders are made up."""
 
 import random
+import re
 import textwrap
 
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, frame, prose, read_rows
 from tests.support import assert_rows, data_dir
-from valuelink.llm import queries
-from valuelink.llm.licences import apply_rules, legal_sentences, scan
+from valuelink.llm import licence_rules, licences, queries
+from valuelink.llm.licence_terms import category, licences_in
+from valuelink.llm.licences import apply_rules, judge, legal_sentences, scan
 
 BSD_GRANT = """Copyright (c) 2020 Drol Works, Inc. All rights reserved.
 
@@ -113,7 +115,7 @@ def test_licence_texts_however_they_are_wrapped_and_commented(text, licence, wid
 
 
 @pytest.mark.parametrize(
-    ("text", "licences"),
+    ("text", "names"),
     [
         ("a heading without a stop\nReleased under the MIT License.\nmore", ["MIT"]),
         ("This work is licensed under the GNU General Public License, version 3.", ["GPL-3.0-only"]),
@@ -126,8 +128,8 @@ def test_licence_texts_however_they_are_wrapped_and_commented(text, licence, wid
         ("This file is released into the public domain.", ["Public-Domain"]),
     ],
 )
-def test_notices(text, licences):
-    assert found(text) == (licences, 0)
+def test_notices(text, names):
+    assert found(text) == (names, 0)
 
 
 @pytest.mark.parametrize(
@@ -145,8 +147,8 @@ def test_notices(text, licences):
     ids=range(8),
 )
 def test_mentions_denials_and_altered_licences_are_left_for_a_person(text):
-    licences, unmatched = found(text)
-    assert not licences and unmatched
+    names, unmatched = found(text)
+    assert not names and unmatched
 
 
 def test_whole_texts_with_places_and_categories(spark):
@@ -158,6 +160,93 @@ def test_whole_texts_with_places_and_categories(spark):
     assert [row["licence_category"] for row in others] == ["unknown"] * 2 + ["none"] * len(ODD_TEXTS)
 
 
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        ("Copyright (c) Drol Works. All rights reserved.\nLicensed under the MIT License.", "permissive"),
+        ("Photo by Jo Doe, licensed under CC BY-NC 4.0.\n\nReleased under the MIT License.", "restricted"),
+        ("SPDX-License-Identifier: MIT OR GPL-2.0-only", "permissive"),
+        ("SPDX-License-Identifier: MIT AND GPL-2.0-only", "copyleft"),
+        ("SPDX-License-Identifier: (MIT OR GPL-2.0-only) AND MPL-2.0", "weak-copyleft"),
+        ("SPDX-License-Identifier: MIT OR GPL-2.0-only AND MPL-2.0", "permissive"),
+        ("SPDX-License-Identifier: MIT AND LicenseRef-Proprietary", "unknown"),
+        ("SPDX-License-Identifier: MIT OR Mitchell-1.0", "unknown"),
+        ("SPDX-License-Identifier: CC-BY-NC-4.0 AND Drol-1.0", "restricted"),
+        ("SPDX-License-Identifier: Drol-1.0\n\nReleased under the MIT License.", "unknown"),
+        ("Licensed under the MIT License and the Drol Commercial License.", "unknown"),
+        ("The code is released under the MIT License. The art is licensed under the Drol agreement.", "unknown"),
+        ("Dual licensed under the MIT and GPL licenses.", "permissive"),
+        ("Licensed under the MIT, Apache 2.0 and GPL v3 licenses.", "copyleft"),
+        ("Licensed under the GPL v3, the MPL 2.0 or the ISC license.", "permissive"),
+        ("Licensed under the MIT License\nApache and nginx are supported", "permissive"),
+        ("It isn't licensed under the MIT License.", "unknown"),
+    ],
+)
+def test_categories_of_choices_conjunctions_and_unfamiliar_licences(text, expected):
+    assert judge(text)[2] == expected
+
+
+@pytest.mark.parametrize("separator", [" and ", ", ", ",\n"])
+def test_a_list_of_licences_is_read_to_its_end(separator):
+    names = [f"the Mozilla Public License, Version {major}.{minor}" for major in range(1, 10) for minor in range(4)]
+    text = f"This work is licensed under {separator.join(names)} and the GNU Affero General Public License, version 3."
+    matches, unmatched, strictest = judge(text)
+    assert (len(matches), matches[0].licence, unmatched, strictest) == (len(names) + 1, "AGPL-3.0-only", 0, "copyleft")
+
+
+def test_random_expressions_have_the_category_of_their_freest_reading():
+    rng = random.Random(1)
+    ranks = {"CC0-1.0": 0, "MIT": 1, "MPL-2.0": 2, "GPL-2.0+ WITH Font-exception": 3, "SSPL-1.0": 5}
+
+    def expression(depth: int) -> tuple[str, list[set[str]]]:
+        """An expression and all the sets of licences that satisfy it."""
+        if not depth:
+            return (name := rng.choice(list(ranks))), [{name}]
+        (left, firsts), (right, seconds) = expression(depth - 1), expression(rng.randrange(depth))
+        if rng.random() < 0.5:
+            return f"({left} OR {right})", firsts + seconds
+        return f"{left} AND {right}", [first | second for first in firsts for second in seconds]
+
+    for text, readings in (expression(rng.randint(0, 4)) for _ in range(500)):
+        assert category(text) == licence_rules.CATEGORIES[min(max(map(ranks.get, own)) for own in readings)]
+
+
+def test_generated_notices_agree_with_a_plain_matcher_that_reads_every_sentence(spark, monkeypatch):
+    def longest(steps: list[str], sentences: list, place: int, first: int) -> int | None:
+        """Where the steps end if they take every optional sentence that they can."""
+        if not steps:
+            return place
+        fits = place < len(sentences) and sentences[place] and sentences[place].identifier == steps[0].rstrip("?")
+        if fits and (place == first or sentences[place].start - sentences[place - 1].end <= licences.MAX_GAP):
+            if (end := longest(steps[1:], sentences, place + 1, first)) is not None:
+                return end
+        return longest(steps[1:], sentences, place, first) if steps[0].endswith("?") else None
+
+    def plain_scan(text: str) -> tuple[list[tuple], int]:
+        sentences, matches = list(legal_sentences(text)), []
+        for rule in licence_rules.RULES:
+            for first in range(len(sentences)):
+                if end := longest(rule.sentences.split(), sentences, first, first):
+                    taken, sentences[first:end] = sentences[first:end], [None] * (end - first)
+                    names = licences_in(rule.licence or " ".join(sentence.terms for sentence in taken))
+                    matches += [(name, rule.name, taken[0].start, taken[-1].end) for name in names]
+        return sorted(matches), sum(map(bool, sentences))
+
+    rng = random.Random(2)
+    whole = [bsd(0, 1), bsd(0, 1, 2, 3), MIT, GPL, APACHE, OLD_MOZILLA, GPL_OPENING, ECLIPSE, COMMONS_ZERO_OPENING]
+    short = ["All rights reserved.", "License: ISC", "Use of this source code is governed by the MIT.", "No licence."]
+    short += ["The contents of this file are subject to the MPL 1.1.", "Available under CC0.", f"{prose(rng, 90)}."]
+    pieces = [part.split("\n\n") for part in whole + short]
+    drawn = (sum(rng.choices(pieces, k=rng.randint(1, 5)), []) for _ in range(400))
+    texts = ["\n\n".join(paragraph for paragraph in paragraphs if rng.random() < 0.85) for paragraphs in drawn]
+    rows = by_id(scan(documents(texts)))
+    monkeypatch.setattr(licences, "_LEGAL", re.compile(""))
+    for text, row in zip(texts, rows, strict=True):
+        matches = sorted(tuple(match.values())[:4] for match in row["licence_matches"])
+        assert (matches, row["unmatched_sentences"]) == plain_scan(text)
+    assert len({match["rule"] for row in rows for match in row["licence_matches"]}) > 12
+
+
 def test_thousands_of_notices_without_a_full_stop():
     assert found("Released under the MIT License\n" * 5_000) == (["MIT"] * 5_000, 0)
 
@@ -180,5 +269,5 @@ def test_the_licence_lines_of_the_sample_documents(spark):
         (row["doc_id"], " ".join(licence for line, licence in lines.items() if line in row["text"].split("\n")))
         for row in read_rows(data_dir("sf0.01"), "documents")
     ]
-    assert {licences for _, licences in expected} >= set(lines.values())
+    assert {names for _, names in expected} >= set(lines.values())
     assert_rows(queries.document_licences(spark, data_dir("sf0.01")).select("doc_id", "licences"), expected)

@@ -9,11 +9,11 @@ from typing import NamedTuple
 # Every known sentence holds one of these, so other sentences need no further look.
 LEGAL_WORDS = (
     "licen[cs]|copyright|rights|permission|warrant|liable|liability|redistribut|domain|endorse|advertising"
-    "|misrepresented|distribut|released|under|attribution|cc0|commons|means"
+    "|misrepresented|distribut|released|under|attribution|cc0|commons|means|governed|subject"
 )
 
-# From the freest to the most restrictive.
-CATEGORIES = ("public-domain", "permissive", "weak-copyleft", "copyleft", "restricted", "proprietary")
+# From the freest to the most restrictive. An unknown licence may forbid uses that all before it allow.
+CATEGORIES = ("public-domain", "permissive", "weak-copyleft", "copyleft", "unknown", "restricted", "proprietary")
 
 # A licence's category, by the first of these patterns with which its SPDX identifier starts.
 CATEGORY_PATTERNS = (
@@ -54,9 +54,11 @@ NAMES = {
 CREATIVE_COMMONS_TERMS = {"NC": r"\bnc\b|commercial", "ND": r"\bnd\b|deriv", "SA": r"\bsa\b|alike"}
 
 _HOLDER = r"(?:\S+ ){1,12}?"
+_AFFIRMED = r"(?!(?:no|not|nothing|none|neither|never|cannot|\S+n t|if|whether) )\S+"
+# Without "is" or "are", as in a credit for a photo, the subject has to stand on the line of its verb.
 _SUBJECT = (
     r"(?:(?:except|unless) (?:where |as )?otherwise (?:noted|stated) )?"
-    r"(?:(?:(?!(?:no|not|nothing|none|neither|if|whether) )\S+ ){1,12}?(?:is|are) (?:free software )?(?:and is )?)?"
+    rf"(?:(?:{_AFFIRMED}\x20)*?|(?:{_AFFIRMED} ){{1,12}}?(?:is|are) (?:free software )?(?:and is )?)"
 )
 
 # The sentences by identifier. The group ``names`` holds the licences that a sentence names.
@@ -124,7 +126,7 @@ SENTENCES = {
     "|(?:released|placed|dedicated) )(?:in|into|to) the public domain",
     "governed_by": "use of this source code is governed by (?P<names>.+)",
     "licence_field": "license (?P<names>.+)",
-    "grant": _SUBJECT + "(?:dual )?(?:licensed|released|distributed|published|provided|(?:made )?available)"
+    "grant": _SUBJECT + "(?P<dual>dual )?(?:licensed|released|distributed|published|provided|(?:made )?available)"
     "(?: to you)? under (?:the terms (?:and conditions )?of )?(?P<names>.+)",
     "title": r"(?P<names>(?:(?:gnu|apache|mozilla|eclipse) (?:\S+ ){0,3}?license v|cc0) \d.*)",
 }
@@ -174,8 +176,8 @@ RULES = (
     Rule("mozilla_header", "all_rights_reserved? mozilla_grant mozilla_copy?"),
     Rule("governed_by", "all_rights_reserved? governed_by"),
     Rule("spdx_tag", "all_rights_reserved? spdx_tag"),
-    Rule("notice", "grant"),
-    Rule("licence_field", "licence_field"),
+    Rule("notice", "all_rights_reserved? grant"),
+    Rule("licence_field", "all_rights_reserved? licence_field"),
     Rule("public_domain", "public_domain", "Public-Domain"),
     Rule("all_rights_reserved", "all_rights_reserved", "All-Rights-Reserved"),
 )

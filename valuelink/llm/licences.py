@@ -11,11 +11,12 @@ from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from valuelink.llm import licence_rules as known
 from valuelink.llm.batches import text_of, with_computed
+from valuelink.llm.licence_terms import UNFAMILIAR, category, licences_in, read_prose
 
 # The most characters of other text between two sentences of one licence, such as a list number or an address.
 MAX_GAP = 300
@@ -38,17 +39,9 @@ _SPELLINGS = (
     (re.compile(r"(?:[^\w.+]|_|(?<!\d)\.|\.(?!\d))+"), " "),
 )
 
-_NAMED = re.compile(
-    rf"(?:either (?:of )?)?(?:the |an? )?(?:{'|'.join(f'({name})' for name in known.NAMES.values())})"
-    r"(?: licenses?)?(?: as published by the free software foundation)?(?: either)?"
-    r"(?: (?:v )?(?P<version>\d(?:\.\d)?)\b)?(?: of the license)?"
-    r"(?P<later>\+| or (?:at your option )?(?:any )?(?:later|newer)(?: v)?)?"
-    r"(?: (?:only|international|unported|universal|generic))?(?: (?:public )?licenses?)?(?: the license)?(?= |\Z)"
-)
-_VERSION_FIRST = re.compile(r"^(v \d(?:\.\d)?) of (the (?:\S+ ){1,4}?license)")
-_ALTERNATIVE = re.compile(r" (?:and or|or|and) (?:at your option )?(?:under )?")
-_SPDX_TAG = re.compile(r"identifier\W+([\w.+()-]+(?: +(?:AND|OR|WITH) +[\w.+()-]+)*)", re.IGNORECASE)
-_SPDX_NAME = re.compile(r"\b(?:WITH +\S+|AND\b|OR\b)|(\w[\w.-]*[\w+])", re.IGNORECASE)
+_SPDX_TAG = re.compile(r"identifier[^\w(]+([\w.:+()-]+(?: +(?:AND|OR|WITH) +[\w.:+()-]+)*)", re.IGNORECASE)
+_GRANTS = re.compile(r"licensed\s(?:to\syou\s)?under\s(?:the\sterms\s(?:and\sconditions\s)?of\s)?\Z")
+_REFERS_BACK = re.compile(r"(?:this|these|that|such|the same|the license|the terms|terms)\b")
 
 # A known sentence may be wrapped over lines, and may share its stretch of text with lines that have no full stop.
 _PATTERNS = {
@@ -64,40 +57,59 @@ _RULES = [
 
 
 class Sentence(NamedTuple):
-    """A legal sentence and the licences that it names. One that is not known has no identifier."""
+    """A legal sentence and the ``terms`` that it names, as an expression. One that is not known has no identifier."""
 
     identifier: str | None
     start: int
     end: int
-    licences: tuple[str, ...] = ()
+    terms: str = ""
+
+
+class Match(NamedTuple):
+    """A licence, the rule that found it and where, and the ``terms`` of the whole notice that names it."""
+
+    licence: str
+    rule: str
+    start: int
+    end: int
+    terms: str
 
 
 def scan(documents: DataFrame, text: str = "text") -> DataFrame:
     """Add what each whole text says about its licence.
 
-    - ``licence_matches``: every ``licence`` found, in text order, with its ``rule`` and its place from code point
-      ``start``, counted from 0, to before ``end``. Licences have their SPDX identifiers where there is one.
+    - ``licence_matches``: every ``licence`` found, in text order, with its ``rule``, its place from code point
+      ``start``, counted from 0, to before ``end``, and the ``terms`` of its notice, such as ``MIT OR Apache-2.0``.
+      Licences have their SPDX identifiers where there is one.
     - ``licences``: the distinct ones, sorted.
     - ``unmatched_sentences``: the number of sentences about licensing that no rule took, for a person to read.
-    - ``licence_category``: that of the most restrictive licence; ``unknown`` if there are only unmatched sentences
-      or unfamiliar identifiers; otherwise ``none``, as for a null or empty text.
+    - ``licence_category``: that of the most restrictive notice, where a notice that leaves a choice counts with its
+      freest. It is at least ``unknown`` if any notice grants an unfamiliar licence. Without a match it is ``unknown``
+      if there are unmatched sentences, and otherwise ``none``, as for a null or empty text.
 
-    Every row stays, repeated ones too; columns of these names are replaced.
+    Every row stays, repeated ones too, so an empty table stays empty; columns of these names are replaced.
     """
 
-    def compute(texts: pa.Array) -> list[list]:
-        matches, unmatched = [[]] * len(texts), [0] * len(texts)
+    def compute(texts: pa.Array) -> list[tuple]:
+        findings = [([], 0, "none")] * len(texts)
         is_legal = pc.match_substring_regex(texts, known.LEGAL_WORDS, ignore_case=True)
         for row in pc.indices_nonzero(is_legal).to_pylist():
-            matches[row], unmatched[row] = apply_rules(list(legal_sentences(texts[row].as_py())))
-        return [matches, unmatched]
+            findings[row] = judge(texts[row].as_py())
+        return list(zip(*findings, strict=True))
+
+    matches = "licence_matches array<struct<licence: string, rule: string, start: int, end: int, terms: string>>"
+    columns = f"{matches}, unmatched_sentences int, licence_category string"
+    scanned = with_computed(documents, compute, columns, text_of(text))
+    return scanned.withColumn("licences", F.sort_array(F.array_distinct("licence_matches.licence")))
+
 
-    found = "licence_matches array<struct<licence: string, rule: string, start: int, end: int>>"
-    scanned = with_computed(documents, compute, f"{found}, unmatched_sentences int", text_of(text))
-    scanned = scanned.withColumn("licences", F.sort_array(F.array_distinct("licence_matches.licence")))
-    strictest = F.get(F.lit(list(known.CATEGORIES)), F.array_max(F.transform("licences", _strictness)))
-    is_silent = (F.size("licences") == 0) & (F.col("unmatched_sentences") == 0)
-    return scanned.withColumn("licence_category", F.coalesce(strictest, F.when(is_silent, "none").otherwise("unknown")))
+def judge(text: str) -> tuple[list[Match], int, str]:
+    """One text's matches, number of unmatched sentences and category."""
+    sentences = list(legal_sentences(text))
+    matches, unmatched = apply_rules(sentences)
+    binding = {match.terms for match in matches} | {one.terms for one in sentences if one.terms and not one.identifier}
+    otherwise = "unknown" if unmatched else "none"
+    return matches, unmatched, max(map(category, binding), key=known.CATEGORIES.index, default=otherwise)
 
 
 def legal_sentences(text: str) -> Iterator[Sentence]:
@@ -109,8 +121,8 @@ def legal_sentences(text: str) -> Iterator[Sentence]:
         start = stop.end()
 
 
-def apply_rules(sentences: list[Sentence]) -> tuple[list[tuple[str, str, int, int]], int]:
-    """The licence, rule, start and end of every match, and the number of sentences that are left over."""
+def apply_rules(sentences: list[Sentence]) -> tuple[list[Match], int]:
+    """Every match in text order, and the number of sentences that are left over."""
     slots: list[Sentence | None] = []
     for sentence in sentences:
         if slots and sentence.start - slots[-1].end > MAX_GAP:
@@ -121,10 +133,10 @@ def apply_rules(sentences: list[Sentence]) -> tuple[list[tuple[str, str, int, in
     for rule, pattern in _RULES:
         for match in pattern.finditer(letters):
             taken = slots[match.start() : match.end()]
-            licences = [rule.licence] if rule.licence else [name for slot in taken for name in slot.licences]
-            matches += [(licence, rule.name, taken[0].start, taken[-1].end) for licence in licences]
+            terms = rule.licence or next(slot.terms for slot in taken if slot.terms)
+            matches += [Match(name, rule.name, taken[0].start, taken[-1].end, terms) for name in licences_in(terms)]
         letters = pattern.sub(lambda match: " " * len(match[0]), letters)
-    return sorted(matches, key=lambda match: (match[2], match[0])), len(letters.replace(" ", ""))
+    return sorted(matches, key=lambda match: (match.start, match.licence)), len(letters.replace(" ", ""))
 
 
 def normalise(line: str) -> str:
@@ -139,53 +151,33 @@ def _identify(text: str, lines: list[re.Match]) -> Iterator[Sentence]:
     """The sentences among the lines between two full stops. Each begins and ends with a line."""
     spelt = [normalise(line[0]) for line in lines]
     joined, place, offset, after_unknown = "\n".join(spelt), 0, 0, False
+    flat = joined.replace("\n", " ")
     while place < len(lines):
-        taken, first = 1, lines[place]
+        taken, first, unknown_terms = 1, lines[place], ""
         for identifier, pattern in _PATTERNS.items():
-            if (match := pattern.match(joined, offset)) and (found := _licences(identifier, match, first[0])):
-                licences, end = found
+            if not (match := pattern.match(joined, offset)):
+                continue
+            if found := _terms(identifier, match, flat, first[0]):
+                terms, end = found
                 taken, after_unknown = joined.count("\n", offset, end) + 1, False
                 last = lines[place + taken - 1]
-                yield Sentence(identifier, first.start(), last.start() + len(last[0].rstrip()), licences)
+                yield Sentence(identifier, first.start(), last.start() + len(last[0].rstrip()), terms)
                 break
+            if identifier == "grant" and _GRANTS.search(joined, offset, match.start("names")):
+                unknown_terms = "" if _REFERS_BACK.match(flat, match.start("names")) else UNFAMILIAR
         else:
-            if not after_unknown and _ABOUT_LICENCES.search(spelt[place]):
+            if unknown_terms or (not after_unknown and _ABOUT_LICENCES.search(spelt[place])):
                 after_unknown = True
-                yield Sentence(None, first.start(), first.end())
+                yield Sentence(None, first.start(), first.end(), unknown_terms)
         offset += sum(len(line) + 1 for line in spelt[place : place + taken])
         place += taken
 
 
-def _licences(identifier: str, match: re.Match, first_line: str) -> tuple[tuple[str, ...], int] | None:
-    """The licences that a matched sentence names and where it ends; None if it should name one and does not."""
+def _terms(identifier: str, match: re.Match, flat: str, first_line: str) -> tuple[str, int] | None:
+    """The terms that a matched sentence names and where it ends; None if it should name a licence and does not."""
     if identifier == "spdx_tag":
         tag = _SPDX_TAG.search(first_line)
-        names = tuple(filter(None, _SPDX_NAME.findall(tag[1]))) if tag else ()
-        return (names, match.start()) if names else None
+        return (tag[1].rstrip(".:-"), match.start()) if tag and licences_in(tag[1]) else None
     if "names" not in match.re.groupindex:
-        return (), match.end()
-    start = match.start("names")
-    prose = _VERSION_FIRST.sub(r"\2 \1", match.string[start : start + MAX_GAP].replace("\n", " "))
-    names, end, named = [], 0, _NAMED.match(prose)
-    while named:
-        names.append(_identifier(named))
-        end, alternative = named.end(), _ALTERNATIVE.match(prose, named.end())
-        named = alternative and _NAMED.match(prose, alternative.end())
-    return (tuple(names), start + end) if names else None
-
-
-def _identifier(named: re.Match) -> str:
-    family, spelt = next(pair for pair in zip(known.NAMES, named.groups(), strict=False) if pair[1])
-    parts = [family]
-    if family == "CC-BY":
-        parts += [term for term, pattern in known.CREATIVE_COMMONS_TERMS.items() if re.search(pattern, spelt)]
-    if named["version"] and not family.startswith(("BSD", "MIT", "ISC")):
-        parts.append(f"{float(named['version']):.1f}")
-        if family.endswith(("GPL", "GFDL")):
-            parts.append("or-later" if named["later"] else "only")
-    return "-".join(parts)
-
-
-def _strictness(licence: Column) -> Column:
-    ranks = {f"(?i)^(?:{start})": known.CATEGORIES.index(category) for start, category in known.CATEGORY_PATTERNS}
-    return F.coalesce(*(F.when(licence.rlike(pattern), rank) for pattern, rank in ranks.items()))
+        return "", match.end()
+    return read_prose(flat, match.string, match.start("names"), identifier == "grant" and bool(match["dual"]))
