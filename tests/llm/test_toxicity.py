@@ -3,9 +3,13 @@
 The "toxic" words are made up for these tests.
 """
 
+import math
 import random
+from collections import Counter
+from dataclasses import replace
 from itertools import accumulate
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -96,6 +100,73 @@ def test_without_both_classes_every_text_gets_the_share_of_toxic_labels(spark, l
     assert_rows(toxicity.score(rows, toxicity.fit(rows, frame(labels, LABELS))).select("toxicity"), [(share,)] * 2)
 
 
+def test_a_model_of_only_toxic_labels_is_refused_as_a_filter(spark, caplog):
+    rows = documents(["quonk", "zorblax you", "wixxel", None, ""])
+    model = toxicity.fit(rows, frame([(0, 1), (1, 1), (2, 1)], LABELS))
+    assert toxicity.drop_toxic(rows, model).count() == 5 and "nothing is dropped" in caplog.text
+
+
+def test_a_text_without_a_toxic_passage_stays_however_toxic_the_corpus_is(model):
+    rows = documents([None, "", "ba be", "quonk you zorblax"])
+    assert_rows(toxicity.drop_toxic(rows, replace(model, intercept=3.0)).select("doc_id"), [(0,), (1,), (2,)])
+
+
+def test_the_lexicon_keeps_every_leaning_word_however_many_there_are(spark):
+    rng, sides = random.Random(4), [[f"{number:x}{side}" for number in range(205_000)] for side in "yz"]
+    texts = [" ".join(rng.sample(words, len(words))) for words in sides for _ in range(8)]
+    model = toxicity.fit(documents(texts), frame([(number, number // 8) for number in range(16)], LABELS))
+    assert set(model.lexicon) == set(sides[1])
+
+
+def test_log_odds_are_those_of_plain_counts(spark):
+    rng = random.Random(5)
+    shares = {"ab": (30, 30), "cd": (30, 30), "ef": (1, 12), "gh": (0, 4), "ij": (3, 5), "kl": (9, 1)}
+    labels, texts, settings = [number % 3 == 0 for number in range(900)], [], set()
+    for is_toxic in labels:
+        drawn = rng.choices(list(shares), [share[is_toxic] for share in shares.values()], k=4)
+        words = [word for own in drawn for word in (own, str(rng.randrange(9_999)))]
+        texts.append(" ".join(words))
+        padded = [None, *words, None]
+        settings |= {(is_toxic, word, padded[words.index(word)], padded[words.index(word) + 2]) for word in words}
+
+    counts, totals, expected = Counter(one[:2] for one in settings), Counter(one[0] for one in settings), {}
+    for word in shares:
+        odds, statistic = {}, 0.0
+        for side, total in totals.items():
+            count, prior = counts[side, word], total / totals.total()
+            odds[side] = (count + prior) / (total - count + prior)
+            statistic += count and 2 * count * math.log(count / (prior * (counts[True, word] + counts[False, word])))
+        if (ratio := math.log(odds[True] / odds[False])) >= 1.5 and statistic >= 10.83:
+            expected[word] = ratio * statistic / (statistic + 10.83)
+    model = toxicity.fit(documents(texts), frame(list(enumerate(map(int, labels))), LABELS))
+    assert model.lexicon == pytest.approx(expected) and set(expected) == {"ef", "gh"}
+
+
+def test_scores_are_those_of_the_plain_formulas_and_replace_clashing_columns(spark):
+    rng, lexicon = random.Random(6), {"quonk": 2.5, "zorbl*": 0.75}
+    model = toxicity.ToxicityModel(lexicon, log_rate=-4.0, decay=1.25, intercept=-3.0, slope=2.0)
+    thousandths = {"quonk": 2_500, "zorblax": 750, "ba": -100}
+    texts = [rng.choices(list(thousandths), [1, 2, 50], k=rng.randint(0, 90)) for _ in range(150)]
+
+    def plain_score(words: list[str]) -> tuple[float, int]:
+        scores = [total / 1_000 for *_, total in plain_segments([thousandths[word] for word in words])]
+        chances = [-math.expm1(-math.exp(-4.0) * len(words) * math.exp(-1.25 * score)) for score in scores]
+        significant = [chance for chance in chances if chance <= 0.05]
+        return 1 / (1 + math.exp(3.0) / (1 - sum(map(math.log, significant))) ** 2), len(significant)
+
+    rows = frame([(" ".join(words), "old", 1) for words in texts], "text string, toxicity string, toxic_passages int")
+    found = toxicity.score(rows, model).selectExpr("text", "toxicity", "size(toxic_passages)")
+    assert_rows(found, [(" ".join(words), *plain_score(words)) for words in texts])
+
+
+def test_about_one_clean_text_in_twenty_has_a_significant_segment():
+    rng, n_words = np.random.default_rng(0), 500
+    texts = [0.75 + rng.exponential(0.6, count) for count in rng.poisson(2.0, 5_000)]
+    scores = np.concatenate(texts)
+    model = toxicity.ToxicityModel({}, *toxicity._fit_gumbel(n_words * len(texts), len(scores), 1_000 * scores.sum()))
+    assert np.mean([model.evidence(own, n_words) > 0 for own in texts]) == pytest.approx(0.05, abs=0.01)
+
+
 def test_held_out_labels_of_the_sample_documents(spark):
     truth = {row["doc_id"]: row["toxic"] for row in read_rows(data_dir("sf0.1"), "labels")}
     scored = by_id(queries.toxicity_scores(spark, data_dir("sf0.1")))

@@ -11,6 +11,7 @@
 Steps 3 and 4 are fitted on examples scored by lexicons that have not seen them. Scoring shuffles nothing.
 """
 
+import logging
 import math
 import re
 import string
@@ -28,9 +29,10 @@ from valuelink.llm.words import Words, hash_texts, scramble, split_words
 from valuelink.schemas import quoted
 from valuelink.session import checkpoint, checkpoint_and_measure, shuffle_partitions, store_and_count
 
-# These bound the training sample and the model, which keeps the commonest toxic words.
+log = logging.getLogger(__name__)
+
+# This bounds the training sample. The model keeps every word of it that leans toxic.
 MAX_EXAMPLES_PER_CLASS = 10_000
-MAX_LEXICON_WORDS = 200_000
 THRESHOLD = 0.7
 SIGNIFICANCE = 0.05
 
@@ -111,12 +113,10 @@ def fit(
         .withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(_FOLDS)).cast("byte"))
     )
     *unseen_by_fold, lexicon = _lexicons(examples)
-    trials = _trial_scores(examples, unseen_by_fold)
-    model = ToxicityModel(lexicon, *_fit_gumbel([trial for trial in trials if not trial["toxic"]]))
-    evidence = np.array([model.evidence(trial["scores"], trial["n_words"]) for trial in trials])
-    is_toxic = np.array([trial["toxic"] for trial in trials], bool)
-    intercept, slope = _fit_logistic(evidence, is_toxic, (sizes["toxic"] + 1) / (sizes["all"] + 2))
-    return replace(model, intercept=intercept, slope=slope)
+    trials, clean_totals = _trial_scores(examples, unseen_by_fold)
+    model = ToxicityModel({}, *_fit_gumbel(**clean_totals))
+    intercept, slope = _fit_logistic(*_evidence(trials, model), (sizes["toxic"] + 1) / (sizes["all"] + 2))
+    return replace(model, lexicon=lexicon, intercept=intercept, slope=slope)
 
 
 def score(documents: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
@@ -124,7 +124,7 @@ def score(documents: DataFrame, model: ToxicityModel, text: str = "text") -> Dat
 
     A passage runs from code point ``start``, counted from 0, to before ``end``. Of segments that tie, the shorter
     are reported. A null or empty text has no passages and so the lowest score. Every row stays, repeated ones
-    too; columns of these names are replaced.
+    too, so an empty table stays empty; columns of these names are replaced.
     """
     lexicon = _Lexicon(model.lexicon)
 
@@ -147,9 +147,16 @@ def score(documents: DataFrame, model: ToxicityModel, text: str = "text") -> Dat
 def drop_toxic(
     documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD, text: str = "text"
 ) -> DataFrame:
-    """The rows whose toxicity is below ``threshold``, with their columns unchanged."""
-    rows = documents.select(F.struct("*").alias("row"), text_of(text).alias("text"))
-    return score(rows, model).where(F.col("toxicity") < threshold).select("row.*")
+    """Drop the rows that have a toxic passage and a toxicity of at least ``threshold``; the others stay unchanged.
+
+    So null and empty texts always stay. A model that lacks examples of either class knows no passage: it is refused
+    as a filter with a warning, and every row stays, however many of its labels were toxic.
+    """
+    if not model.slope:
+        log.warning("The toxicity model cannot tell toxic from clean texts, so nothing is dropped; label some of both")
+        return documents
+    scored = score(documents.select(F.struct("*").alias("row"), text_of(text).alias("text")), model)
+    return scored.where((F.col("toxicity") < threshold) | (F.size("toxic_passages") == 0)).select("row.*")
 
 
 def maximal_segments(rises: Iterable[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
@@ -257,14 +264,10 @@ def _lexicons(examples: DataFrame) -> list[dict[str, float]]:
     )
     # The cut keeps Spark from copying the long filter on all leanings into both sides of the union.
     candidates = checkpoint(words.unionByName(stems).where(F.col(f"toxic{_FOLDS}") > 1))
-    found = (
-        candidates.withColumn("leanings", F.array(*leanings))
-        .where(F.array_max("leanings").isNotNull())
-        .orderBy(F.desc(f"toxic{_FOLDS}"), "word")
-        .select("word", "leanings")
-        .take(MAX_LEXICON_WORDS)
-    )
-    return [{word: own[place] for word, own in found if own[place]} for place in range(_FOLDS + 1)]
+    columns = (leaning.alias(f"leaning{place}") for place, leaning in enumerate(leanings))
+    found = candidates.select("word", *columns).dropna(thresh=2).toArrow().sort_by("word")
+    entries = (found.select([0, place]).drop_null().to_pydict().values() for place in range(1, found.num_columns))
+    return [dict(zip(*own, strict=True)) for own in entries]
 
 
 def _leaning(toxic: Column, clean: Column, all_toxic: int, all_clean: int) -> Column:
@@ -287,8 +290,11 @@ def _leaning(toxic: Column, clean: Column, all_toxic: int, all_clean: int) -> Co
     return F.when((ratio >= MIN_LOG_ODDS) & (trust >= 0.5), ratio * trust)
 
 
-def _trial_scores(examples: DataFrame, unseen_by_fold: list[dict[str, float]]) -> list[dict]:
-    """Each example's ``toxic``, ``n_words`` and segment ``scores`` under the lexicon that has not seen it."""
+def _trial_scores(examples: DataFrame, unseen_by_fold: list[dict[str, float]]) -> tuple[DataFrame, dict]:
+    """Each example's ``toxic``, ``n_words`` and segment ``scores`` under the lexicon that has not seen it.
+
+    Also returns the clean examples' numbers of ``words`` and ``segments``, and the ``total`` of their scores.
+    """
     lexicons = list(map(_Lexicon, unseen_by_fold))
 
     def try_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -299,17 +305,30 @@ def _trial_scores(examples: DataFrame, unseen_by_fold: list[dict[str, float]]) -
                 scores = pa.array([[segment[2] for segment in found] for found in segments], pa.list_(pa.float64()))
                 yield pa.record_batch({"toxic": own["toxic"], "n_words": pa.array(lengths, "int64"), "scores": scores})
 
-    trials = examples.mapInArrow(try_out, "toxic boolean, n_words long, scores array<double>").toArrow().to_pylist()
-    return sorted(trials, key=lambda trial: tuple(trial.values()))
+    total = F.aggregate("scores", F.lit(0.0), lambda so_far, one: so_far + F.rint(one * _UNIT))
+    figures = {"words": F.col("n_words"), "segments": F.size("scores"), "total": total}
+    return checkpoint_and_measure(
+        examples.mapInArrow(try_out, "toxic boolean, n_words long, scores array<double>"),
+        **{name: F.coalesce(F.sum(F.when(~F.col("toxic"), figure)), F.lit(0)) for name, figure in figures.items()},
+    )
+
+
+def _evidence(trials: DataFrame, model: ToxicityModel) -> tuple[np.ndarray, np.ndarray]:
+    """Each example's evidence and label. However long the examples are, only these two reach the driver."""
+
+    def compute(scores: pa.Array, n_words: pa.Array) -> list[list[float]]:
+        return [list(map(model.evidence, scores.to_pylist(), n_words.to_pylist()))]
+
+    weighed = with_computed(trials, compute, "evidence double", F.col("scores"), F.col("n_words"))
+    found = weighed.select("evidence", "toxic").toArrow().sort_by([("toxic", "ascending"), ("evidence", "ascending")])
+    return found["evidence"].to_numpy(), found["toxic"].to_numpy()
 
 
-def _fit_gumbel(clean: list[dict]) -> tuple[float, float]:
+def _fit_gumbel(words: int, segments: int, total: float) -> tuple[float, float]:
     """``log K`` and ``λ`` by peaks over a threshold, with one imagined segment in case clean texts have none."""
     lowest = MIN_LOG_ODDS / 2
-    excess = [score - lowest for trial in clean for score in trial["scores"]] + [1.0]
-    decay = len(excess) / sum(excess)
-    words = sum(trial["n_words"] for trial in clean) + 1
-    return math.log(len(excess) / words) + decay * lowest, decay
+    decay = (segments + 1) / (total / _UNIT - segments * lowest + 1)
+    return math.log((segments + 1) / (words + 1)) + decay * lowest, decay
 
 
 def _fit_logistic(evidence: np.ndarray, is_toxic: np.ndarray, toxic_share: float) -> tuple[float, float]:
