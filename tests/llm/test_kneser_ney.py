@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 from pyarrow import fs
+from pyspark.errors import PythonException
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, frame, prose, write_table
 from tests.support import assert_equals_sql, assert_rows, data_dir
@@ -107,6 +108,22 @@ def test_a_later_job_scores_alike_with_a_copy_of_the_model(spark, tmp_path):
         kneser_ney.load(spark, str(tmp_path))
 
 
+def test_the_vocabulary_gets_shards_by_its_size_and_a_lost_shard_is_an_error(spark, tmp_path):
+    rows = documents([" ".join(f"w{row}x{word}" for word in range(200)) for row in range(30)])
+    model = kneser_ney.train(rows, folder=str(tmp_path / "model"), tokens_per_shard=100)
+    assert model.vocabulary.shards >= 0.85 * model.distinct_tokens / 100
+
+    def without_a_shard(table: str) -> str:
+        def lost(folder: str, names: list[str]) -> list[str]:
+            return ["3.arrow"] if folder.endswith(table) else []
+
+        return str(shutil.copytree(tmp_path / "model", tmp_path / table, ignore=lost))
+
+    for table in ("vocabulary", "ngrams", "totals"):
+        with pytest.raises(PythonException, match=f"shard 3 of .*{table} is gone"):
+            kneser_ney.score(rows, kneser_ney.load(spark, without_a_shard(table))).collect()
+
+
 def test_the_sample_documents_beat_the_baseline_when_held_out(spark):
     scored = queries.language_model_scores(spark, data_dir("sf0.01"))
     assert_equals_sql(scored.drop("score", "perplexity"), queries_sql.UNIGRAM_SCORES, data_dir("sf0.01"))
@@ -134,12 +151,25 @@ def test_hashes_that_start_alike_are_told_apart(tmp_path, monkeypatch, is_remote
     if is_remote:
         store = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
         monkeypatch.setattr(hash_arrays, "_locate", lambda folder: (store, tmp_path.name))
-    table = HashArrays(str(tmp_path / "table"), shards=2, width=1)
+    table = HashArrays(str(tmp_path / "table"), shards=2, width=1, empty_shards=(1,))
     table.write(0, np.array([2**63, 6, 2, 4], np.uint64), np.array([[9, 60, 20, 40]]))
     places, counts = MappedArrays(table).find(np.array([6, 3, 8, 2, 2**63, 2**64 - 2], np.uint64))
     assert (places.tolist(), counts[:, 0].tolist()) == ([2, -1, -1, 0, 3, -1], [60, 0, 0, 20, 9, 0])
 
 
+def test_a_worker_keeps_a_bounded_part_of_a_remote_table(tmp_path, monkeypatch):
+    store = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
+    monkeypatch.setattr(hash_arrays, "_locate", lambda folder: (store, "table"))
+    monkeypatch.setattr(hash_arrays, "MAX_FETCHED_BYTES", 30_000)
+    table, keys = HashArrays("remote://table", shards=20, width=1), np.arange(10_000, dtype=np.uint64)
+    for shard in range(20):
+        table.write(shard, keys[shard::20], keys[None, shard::20] % 7)
+    view = MappedArrays(table)
+    for _ in range(2):
+        assert view.find(keys)[1][:, 0].tolist() == (keys % 7).tolist()
+        assert 15_000 < view.fetched_bytes <= 30_000
+
+
 def test_a_model_that_a_worker_cannot_see_is_an_error(tmp_path):
     with pytest.raises(FileNotFoundError, match="not shared"):
         MappedArrays(HashArrays(str(tmp_path / "gone"), 1, 1)).find(np.array([1], np.uint64))

@@ -4,11 +4,9 @@ Rows reach the task that builds their shard in compressed blocks, as columns of
 about six bytes of shuffle, a third of what a Spark row of the same numbers does.
 """
 
-import os
 import uuid
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
-from functools import lru_cache
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 from urllib.parse import urlparse
 
@@ -16,15 +14,17 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyarrow import fs
-from pyspark import SparkFiles
-from xxhash import xxh128_hexdigest
+from pyspark import AccumulatorParam
+from pyspark.sql import SparkSession
 
 from valuelink.llm.batches import run_starts, runs
 
 BLOCKS = "shard int, block binary"
 
-# Well below the number of memory mappings that Linux allows a process.
-MAX_MAPPED_SHARDS = 8192
+# What a worker keeps open of one table: well below the number of memory mappings that Linux allows a process, and a
+# bounded copy of shards that lie in a remote store, where they cannot be mapped.
+MAX_OPEN_SHARDS = 8192
+MAX_FETCHED_BYTES = 256 * 2**20
 
 _ENTRIES_PER_BUCKET = 16
 _RARE = 255
@@ -98,13 +98,15 @@ class HashArrays:
     """A table of ``width`` counts per hash, with one file for each shard that has rows.
 
     With ``remainder_bits`` of 32 an entry takes little over five bytes, and at any size of table at most one lookup
-    in 250 million finds another's counts. With 64, the whole hash is compared.
+    in 250 million finds another's counts. With 64, the whole hash is compared. Any shard but the ``empty_shards``
+    must have its file.
     """
 
     folder: str
     shards: int
     width: int
     remainder_bits: int = 64
+    empty_shards: tuple[int, ...] = ()
 
     def write(self, shard: int, keys: np.ndarray, counts: np.ndarray) -> None:
         """Store a shard. A repeated task writes the same bytes, and the file appears whole or not at all."""
@@ -122,13 +124,44 @@ class HashArrays:
         files.move(unfinished, f"{folder}/{shard}.arrow")
 
 
+class ShardWriter:
+    """Lets tasks write the shards of a table, and learns from them which ones have rows."""
+
+    def __init__(self, spark: SparkSession, table: HashArrays) -> None:
+        self._table, self._written = table, spark.sparkContext.accumulator(set(), _Union())
+
+    def write(self, shard: int, keys: np.ndarray, counts: np.ndarray) -> None:
+        """Store a shard from within a task. A repeated task changes nothing."""
+        self._table.write(shard, keys, counts)
+        self._written.add({shard})
+
+    def finished(self) -> HashArrays:
+        """The table with its empty shards on record, once the job that writes it has run."""
+        return replace(self._table, empty_shards=tuple(sorted(set(range(self._table.shards)) - self._written.value)))
+
+
+class _Union(AccumulatorParam):
+    def zero(self, value: set) -> set:
+        return set()
+
+    def addInPlace(self, first: set, second: set) -> set:
+        first |= second
+        return first
+
+
 class MappedArrays:
-    """A worker's view of a table. Shards are mapped when first needed, so a machine's workers share their pages."""
+    """A worker's view of a table. Shards are mapped when first needed, so a machine's workers share their pages.
+
+    Every batch walks the shards in the same order, so evicting the least recently used would never give a hit. Instead
+    the first shards stay open as long as there is room, and the others are opened anew for each batch.
+    """
 
     def __init__(self, table: HashArrays) -> None:
         self._table = table
         self._files, self._folder = _locate(table.folder)
-        self._shard = lru_cache(MAX_MAPPED_SHARDS)(self._map)
+        self._open: dict[int, _Shard] = {}
+        self._empty = frozenset(table.empty_shards)
+        self.fetched_bytes = 0
 
     def find(self, keys: np.ndarray, shards: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Each key's place in its shard, or -1, and its row of counts, or zeros. Shards default to the remainders."""
@@ -145,16 +178,19 @@ class MappedArrays:
                 places[rows], counts[rows] = at, shard.counts.reshape(-1, self._table.width).take(codes, axis=0)
         return places, counts
 
-    def _map(self, shard: int) -> _Shard | None:
-        path = f"{self._folder}/{shard}.arrow"
-        if not self._files.get_file_info(path).is_file:
-            if self._files.get_file_info(self._folder).type == fs.FileType.NotFound:
-                raise FileNotFoundError(f"{self._table.folder} is gone, or is not shared with this executor")
-            return None
+    def _shard(self, number: int) -> _Shard | None:
+        if number in self._empty or number in self._open:
+            return self._open.get(number)
+        path = f"{self._folder}/{number}.arrow"
+        if not (file := self._files.get_file_info(path)).is_file:
+            raise FileNotFoundError(f"shard {number} of {self._table.folder} is gone, or not shared with this executor")
         is_mounted = isinstance(self._files, fs.LocalFileSystem)
-        with pa.memory_map(path if is_mounted else _fetch(self._files, path)) as mapped:
-            batch = pa.ipc.open_file(mapped).get_batch(0)
-        return _Shard(*(column.values.to_numpy() for column in batch.columns))
+        with pa.memory_map(path) if is_mounted else self._files.open_input_file(path) as source:
+            shard = _Shard(*(column.values.to_numpy() for column in pa.ipc.open_file(source).get_batch(0).columns))
+        fetched = self.fetched_bytes + (0 if is_mounted else file.size)
+        if len(self._open) < MAX_OPEN_SHARDS and fetched <= MAX_FETCHED_BYTES:
+            self._open[number], self.fetched_bytes = shard, fetched
+        return shard
 
 
 def _order_by_shard(shards: np.ndarray) -> np.ndarray:
@@ -194,13 +230,3 @@ def _locate(folder: str) -> tuple[fs.FileSystem, str]:
     if address.scheme in ("", "file"):
         return fs.LocalFileSystem(), address.path
     return fs.FileSystem.from_uri(folder)
-
-
-def _fetch(files: fs.FileSystem, path: str) -> str:
-    """Only a mounted file can be mapped, so one in a remote store is cached among the executor's Spark files."""
-    cached = os.path.join(SparkFiles.getRootDirectory(), f"{xxh128_hexdigest(path.encode())}.arrow")
-    if not os.path.exists(cached):
-        unfinished = f"{cached}.{uuid.uuid4().hex}"
-        fs.copy_files(path, unfinished, source_filesystem=files, destination_filesystem=fs.LocalFileSystem())
-        os.replace(unfinished, cached)
-    return cached

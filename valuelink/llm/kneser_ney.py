@@ -24,9 +24,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from valuelink.llm.batches import per_worker, run_starts, slices, text_of, with_computed
-from valuelink.llm.hash_arrays import BLOCKS, HashArrays, MappedArrays, add_up, add_up_parts, from_blocks, to_blocks
+from valuelink.llm.hash_arrays import (
+    BLOCKS,
+    HashArrays,
+    MappedArrays,
+    ShardWriter,
+    add_up,
+    add_up_parts,
+    from_blocks,
+    to_blocks,
+)
 from valuelink.llm.words import Words, hash_texts, scramble, split_words
-from valuelink.session import scratch_path, shuffle_partitions
+from valuelink.session import checkpoint, scratch_path
 from valuelink.sources.folders import Folder
 
 TOKENS_PER_SHARD = 1_000_000
@@ -36,6 +45,8 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 _FIGURES_FILE = "model.json"
 _COUNTING_BYTES = 6 * 2**20
 _SCORING_BYTES = 2 * 2**20
+# The size of the vocabulary is estimated from about so many of its words per shard.
+_CENSUS_WORDS_PER_SHARD = 256
 # The numbers of the padding before a text, of any unseen word, and of the first word in the vocabulary.
 _START, _UNKNOWN, _FIRST_WORD = 0, 1, 2
 # The columns of ``totals``. For an n-gram as a context: the summed counts of what follows it, and how many of those
@@ -96,24 +107,27 @@ def train(
         raise FileExistsError(f"{folder} exists already")
     texts = documents.select(text_of(text).alias("text"))
 
-    vocabulary = HashArrays(f"{folder}/vocabulary", shuffle_partitions(spark), width=1)
-    tokens, distinct, frequent = _count_words(texts, vocabulary, frequent_from=tokens_per_shard // 4)
+    vocabulary, tokens, distinct, frequent = _count_words(texts, f"{folder}/vocabulary", tokens_per_shard)
     shards = max(1, math.ceil(tokens / tokens_per_shard))
     ngrams = HashArrays(f"{folder}/ngrams", shards, width=1, remainder_bits=32)
     totals = HashArrays(f"{folder}/totals", math.ceil(shards / 2), _TOTALS_WIDTH, remainder_bits=32)
     model = KneserNeyModel(order, tokens, distinct, vocabulary, ngrams, totals, (_START, *frequent))
-    model = replace(model, spectrum=_count_ngrams(texts, model))
+    model = _count_ngrams(texts, model)
     Folder(spark, folder).make_note(_FIGURES_FILE, json.dumps(asdict(model)))
     return model
 
 
 def load(spark: SparkSession, folder: str) -> KneserNeyModel:
-    """The model in a folder that ``train`` wrote, or in a copy of one. A training that did not finish left none."""
+    """The model in a folder that ``train`` wrote, or in a copy of one.
+
+    A training that did not finish left none. If a file of the model has been lost, scoring fails when it needs that.
+    """
     if not Folder(spark, folder).contains(_FIGURES_FILE):
         raise FileNotFoundError(f"{folder} holds no finished language model")
     figures = json.loads(spark.read.text(f"{folder}/{_FIGURES_FILE}").first().value)
     for name in ("vocabulary", "ngrams", "totals"):
-        figures[name] = replace(HashArrays(**figures[name]), folder=f"{folder}/{name}")
+        table = HashArrays(**figures[name])
+        figures[name] = replace(table, folder=f"{folder}/{name}", empty_shards=tuple(table.empty_shards))
     model = KneserNeyModel(**figures)
     return replace(model, spread_words=tuple(model.spread_words), spectrum=tuple(map(tuple, model.spectrum)))
 
@@ -123,8 +137,8 @@ def score(documents: DataFrame, model: KneserNeyModel, text: str = "text") -> Da
 
     The columns are ``n_tokens``, ``n_known`` (tokens seen in training), ``log10_probability``, ``perplexity``, and as
     a baseline ``unigram_log10_probability`` with add-one smoothing. Unseen words count as one more word of the
-    vocabulary. A null or empty text is scored by its end token. Every row stays, repeated ones too; columns of
-    these names are replaced.
+    vocabulary. A null or empty text is scored by its end token. Every row stays, repeated ones too, so an empty
+    table stays empty; columns of these names are replaced.
     """
     scorer = per_worker(documents.sparkSession, lambda _: _Scorer(model), None)
     columns = "n_tokens long, n_known long, unigram_log10_probability double, log10_probability double"
@@ -132,33 +146,48 @@ def score(documents: DataFrame, model: KneserNeyModel, text: str = "text") -> Da
     return scored.withColumn("perplexity", F.pow(10.0, -F.col("log10_probability") / F.col("n_tokens")))
 
 
-def _count_words(texts: DataFrame, vocabulary: HashArrays, frequent_from: int) -> tuple[int, int, list[int]]:
-    """Store the vocabulary. Returns the number of tokens, of distinct ones, and the numbers of the frequent ones."""
+def _count_words(texts: DataFrame, folder: str, per_shard: int) -> tuple[HashArrays, int, int, list[int]]:
+    """Store the vocabulary in shards of about ``per_shard`` words or fewer, at least one per core.
+
+    Returns it, the number of tokens, that of distinct ones, and the numbers of the words that would crowd a shard.
+    """
+    one_in = max(1, per_shard // _CENSUS_WORDS_PER_SHARD)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parts = (_word_counts(batch["text"][part]) for part in slices(batch["text"], _COUNTING_BYTES))
             counted = add_up_parts(parts, itemgetter(0), counts=1)
-            yield to_blocks(counted[0] % vocabulary.shards, counted)
+            census = pa.array([counted[0, counted[0] % one_in == 0].view(np.int64)])
+            yield to_blocks(np.zeros_like(counted[0]), counted).append_column("census", census)
+
+    by_batch = checkpoint(texts.mapInArrow(count, f"{BLOCKS}, census array<long>"))
+    census = by_batch.select(F.explode("census").alias("word")).agg(F.approx_count_distinct("word")).first()[0]
+    shards = max(math.ceil(census * one_in / per_shard), texts.sparkSession.sparkContext.defaultParallelism)
+    vocabulary = HashArrays(folder, shards, width=1)
+    files = ShardWriter(texts.sparkSession, vocabulary)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (to_blocks(counted[0] % shards, counted) for counted in from_blocks(batches, 2))
 
     def store(key: tuple[pa.Scalar, ...], blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = key[0].as_py()
         keys, counts = add_up_parts(from_blocks(blocks, 2), itemgetter(0), counts=1)
-        vocabulary.write(shard, keys, counts[None])
-        frequent = _word_numbers(vocabulary, shard, np.flatnonzero(counts >= frequent_from))
+        files.write(shard, keys, counts[None])
+        frequent = _word_numbers(vocabulary, shard, np.flatnonzero(counts >= per_shard // 4))
         yield pa.record_batch({"tokens": [int(counts.sum())], "distinct": [len(keys)], "frequent": [frequent]})
 
-    blocks = texts.mapInArrow(count, BLOCKS).groupBy("shard")
-    shards = blocks.applyInArrow(store, "tokens long, distinct long, frequent array<long>")
+    blocks = by_batch.select("block").mapInArrow(deal, BLOCKS).groupBy("shard")
+    stored = blocks.applyInArrow(store, "tokens long, distinct long, frequent array<long>")
     # Frequent words number at most four per shard of n-grams.
-    tokens, distinct, frequent = shards.agg(
+    tokens, distinct, frequent = stored.agg(
         F.sum("tokens"), F.sum("distinct"), F.sort_array(F.flatten(F.collect_list("frequent")))
     ).first()
-    return tokens or 0, distinct or 0, frequent
+    return files.finished(), tokens or 0, distinct or 0, frequent
 
 
-def _count_ngrams(texts: DataFrame, model: KneserNeyModel) -> tuple[tuple[int, ...], ...]:
-    """Store the n-grams and the totals, and return the spectrum, which travels among the totals under own seeds."""
+def _count_ngrams(texts: DataFrame, model: KneserNeyModel) -> KneserNeyModel:
+    """Store the n-grams and the totals, and add the spectrum, which travels among the totals under own seeds."""
+    ngram_files, total_files = (ShardWriter(texts.sparkSession, table) for table in (model.ngrams, model.totals))
     spectrum_seeds = ~np.arange(model.order, dtype=np.uint64)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,7 +208,7 @@ def _count_ngrams(texts: DataFrame, model: KneserNeyModel) -> tuple[tuple[int, .
             # Below the highest order, an n-gram's count is the number of different words that come before it.
             level[-1] = 1
             level = add_up(_seeds(level[1:-1]), level[1:], counts=1)
-        model.ngrams.write(key[0].as_py(), np.concatenate(keys), np.concatenate(counts)[None])
+        ngram_files.write(key[0].as_py(), np.concatenate(keys), np.concatenate(counts)[None])
         totals = np.zeros((1 + _TOTALS_WIDTH, level.shape[1]), np.uint64)
         totals[0], totals[1 + _CONTINUES] = level
         yield to_blocks(scramble(totals[0]) % model.totals.shards, totals)
@@ -187,7 +216,7 @@ def _count_ngrams(texts: DataFrame, model: KneserNeyModel) -> tuple[tuple[int, .
     def store_totals(key: tuple[pa.Scalar, ...], blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = add_up_parts(from_blocks(blocks, 1 + _TOTALS_WIDTH), itemgetter(0), _TOTALS_WIDTH)
         seeds, counts = totals[0], totals[1:]
-        model.totals.write(key[0].as_py(), scramble(seeds), counts)
+        total_files.write(key[0].as_py(), scramble(seeds), counts)
         spectra = [counts[:, seeds == seed].sum(axis=1) for seed in spectrum_seeds[1:]]
         single_words = _spectrum(counts[_CONTINUES, ~np.isin(seeds, spectrum_seeds)])
         numbers = np.concatenate([single_words, *spectra]).astype(np.int64)
@@ -198,7 +227,8 @@ def _count_ngrams(texts: DataFrame, model: KneserNeyModel) -> tuple[tuple[int, .
     spectrum = np.zeros((model.order, _TOTALS_WIDTH), np.int64)
     for place, ngrams in spectra.groupBy("place").sum("ngrams").collect():
         spectrum.flat[place] = ngrams
-    return tuple(map(tuple, spectrum.tolist()))
+    tables = {"ngrams": ngram_files.finished(), "totals": total_files.finished()}
+    return replace(model, **tables, spectrum=tuple(map(tuple, spectrum.tolist())))
 
 
 def _longest_ngrams(model: KneserNeyModel, vocabulary: MappedArrays, texts: pa.Array) -> np.ndarray:
