@@ -8,7 +8,7 @@ import pytest
 from tests.llm.corpus import frame
 from tests.support import assert_rows, data_dir, rows_of, run_sql
 from valuelink.llm import queries, queries_sql
-from valuelink.llm.multi_index import build_index, calibrate, nearest_cells, search
+from valuelink.llm.multi_index import build_index, calibrate, nearest, nearest_cells, search
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -48,10 +48,21 @@ def test_unusable_rows_take_no_part_and_ties_go_to_the_smaller_id():
     vectors = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0], [1.0, 0.0, 0.0]]
     rows = [*usable, (None, [1.0, 0.0]), *enumerate(vectors, start=10)]
     table = frame([(*row, "x", "y") for row in rows], f"{COLUMNS}, id string, vector string")
-    found = search(build_index(table), table.where("vec_id not in (1, 2, 3)"), 5)
+    found = nearest(table, table.where("vec_id not in (1, 2, 3)"), 5)
     assert_rows(found, [(0, 1, 1, 1.0), (0, 2, 2, 1.0), (0, 3, 3, math.sqrt(0.5))])
 
 
+def test_vectors_of_a_rare_length_find_each_other():
+    common = [(number, [1.0, float(number)]) for number in range(3)]
+    table = frame([*common, (50, [1.0, 0.0, 0.0]), (51, [2.0, 0.0, 0.0]), (100, [1.0])], COLUMNS)
+    assert_rows(nearest(table, table.where("vec_id % 50 = 0"), 1), [(0, 1, 1, math.sqrt(0.5)), (50, 1, 51, 1.0)])
+    assert_rows(nearest(table.limit(0), table, 1), [])
+    with pytest.raises(ValueError, match=r"lengths \[1, 2, 3\]"):
+        build_index(table)
+    with pytest.raises(ValueError, match=r"queries have \[1, 3\]"):
+        search(build_index(frame(common, COLUMNS)), table, 1)
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [2.0])]])
 def test_without_candidates_nothing_is_found(rows):
     assert_rows(search(build_index(frame(rows, COLUMNS)), frame([(0, [2.0])], COLUMNS), 5), [])

@@ -19,11 +19,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from valuelink import schemas
 from valuelink.llm.batches import ranges, run_starts, runs, with_computed
 from valuelink.operators.lookup import Lookup
 from valuelink.operators.ranking import top_per_group
-from valuelink.schemas import quoted
+from valuelink.schemas import BIGINT, DOUBLE, INT, quoted
 from valuelink.session import checkpoint
+from valuelink.sources.parquet import empty_table
 
 log = logging.getLogger(__name__)
 
@@ -34,12 +36,14 @@ ENTRIES_PER_CELL = 8
 ENTRIES_PER_SHARD = 8192
 VISITORS_PER_TASK = 16_384
 CALIBRATION_QUERIES = 256
+RECALL = 0.96
 
 _LLOYD_STEPS = 15
 _SCORES_AT_ONCE = 2**21
 # Matrix products round differently from place to place, so all within this of the last place are scored again.
 _ROUNDING = 1e-9
 _FOUND = "query_id long, id long, cell int, score double"
+_NEIGHBOURS = schemas.columns(query_id=BIGINT, rank=INT, vec_id=BIGINT, score=DOUBLE)
 
 
 @dataclass(frozen=True)
@@ -71,20 +75,43 @@ class MultiIndex:
     shard_size: int
 
 
+def nearest(
+    rows: DataFrame,
+    queries: DataFrame,
+    k: int,
+    recall: float = RECALL,
+    vec_id: str = "vec_id",
+    vector: str = "embedding",
+) -> DataFrame:
+    """Like ``search``, in a table whose vectors may differ in length, as those of different models do.
+
+    A cosine needs two vectors of one length. So each length that the queries have gets an index of its own.
+    """
+    usable, sought = (checkpoint(_usable(side, vec_id, vector)) for side in (rows, queries))
+    counts, found = _count_by_length(usable), empty_table(rows.sparkSession, _NEIGHBOURS)
+    for length in sorted(counts.keys() & _count_by_length(sought).keys()):
+        own_rows, own_queries = (side.where(F.size("vector") == length) for side in (usable, sought))
+        index = _build(own_rows, length, counts[length], ENTRIES_PER_SHARD)
+        found = found.union(_search(index, own_queries, k, recall, VISITORS_PER_TASK))
+    return found
+
+
 def build_index(
     rows: DataFrame, vec_id: str = "vec_id", vector: str = "embedding", shard_size: int = ENTRIES_PER_SHARD
 ) -> MultiIndex:
     """Index every usable row, in equal shards of about ``shard_size`` entries or fewer, at least one per core.
 
-    A row takes no part if its id is null, or its vector is null, empty or zero, holds a null or non-finite
-    component, or has another length than most. An id stands for one vector: of several, the least is used. Other
-    columns are ignored. An index without entries finds nothing.
+    A row takes no part if its id is null, or its vector is null, empty or zero, or holds a null or non-finite
+    component. Vectors of different lengths are an error here; ``nearest`` takes them. An id stands for one vector: of
+    several, the least is used. Other columns are ignored. An empty table gives an index that finds nothing.
     """
     usable = checkpoint(_usable(rows, vec_id, vector))
-    lengths = usable.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length")
-    dimensions, count = lengths.first() or (1, 0)
-    usable = usable.where(F.size("vector") == dimensions)
+    if len(counts := _count_by_length(usable)) > 1:
+        raise ValueError(f"one index cannot hold vectors of the lengths {sorted(counts)}")
+    return _build(usable, *next(iter(counts.items()), (1, 0)), shard_size)
 
+
+def _build(usable: DataFrame, dimensions: int, count: int, shard_size: int) -> MultiIndex:
     centroids = min(MAX_CENTROIDS, math.isqrt(count // ENTRIES_PER_CELL) + 1)
     sample = _unit(_matrix(_sample(usable, centroids * SAMPLE_PER_CENTROID)["vector"], dimensions))
     codebooks = Codebooks(*(_k_means(half, centroids) for half in np.hsplit(sample, [dimensions // 2])))
@@ -97,11 +124,11 @@ def build_index(
     sizes = np.zeros(centroids**2, np.int64)
     sizes[counts["cell"].to_numpy()] = counts["count"].to_numpy()
 
-    shards = max(math.ceil(count / shard_size), rows.sparkSession.sparkContext.defaultParallelism)
+    shards = max(math.ceil(count / shard_size), usable.sparkSession.sparkContext.defaultParallelism)
     shard_size = max(math.ceil(count / shards), 1)
     layout = pa.table({"cell": np.arange(len(sizes), dtype=np.int32), "start": np.cumsum(sizes) - sizes, "size": sizes})
     shard = F.floor((F.col("start") + F.pmod(F.xxhash64("id"), F.col("size"))) / shard_size)
-    entries = entries.join(F.broadcast(rows.sparkSession.createDataFrame(layout)), "cell").withColumn("shard", shard)
+    entries = entries.join(F.broadcast(usable.sparkSession.createDataFrame(layout)), "cell").withColumn("shard", shard)
     return MultiIndex(entries.drop("start", "size"), dimensions, codebooks, sizes, shard_size)
 
 
@@ -109,7 +136,7 @@ def search(
     index: MultiIndex,
     queries: DataFrame,
     k: int,
-    recall: float = 0.96,
+    recall: float = RECALL,
     vec_id: str = "vec_id",
     vector: str = "embedding",
     visitors_per_task: int = VISITORS_PER_TASK,
@@ -120,7 +147,15 @@ def search(
     id, and a query never finds its own id. Queries are screened like the rows of ``build_index``. Every query gets
     the number of candidates at which a sample of them finds the share ``recall`` of its true neighbours.
     """
-    queries = checkpoint(_usable(queries, vec_id, vector).where(F.size("vector") == index.dimensions))
+    sought = checkpoint(_usable(queries, vec_id, vector))
+    if not index.cell_sizes.any():
+        return empty_table(queries.sparkSession, _NEIGHBOURS)
+    if others := _count_by_length(sought).keys() - {index.dimensions}:
+        raise ValueError(f"the index holds vectors of length {index.dimensions}, but queries have {sorted(others)}")
+    return _search(index, sought, k, recall, visitors_per_task)
+
+
+def _search(index: MultiIndex, queries: DataFrame, k: int, recall: float, visitors_per_task: int) -> DataFrame:
     candidates, measured = calibrate(index, _sample(queries, CALIBRATION_QUERIES), k, recall)
     log.info("%d of %d entries per query give a recall of %.3f", candidates, index.cell_sizes.sum(), measured)
 
@@ -259,6 +294,11 @@ def _usable(rows: DataFrame, vec_id: str, vector: str) -> DataFrame:
     return typed.toDF("id", "vector").where(is_usable).groupBy("id").agg(F.min("vector").alias("vector"))
 
 
+def _count_by_length(usable: DataFrame) -> dict[int, int]:
+    """The number of vectors of each length. The longest vector bounds how many there are."""
+    return dict(usable.groupBy(F.size("vector")).count().collect())
+
+
 def _sample(rows: DataFrame, count: int) -> pa.Table:
     return rows.orderBy(F.xxhash64("id"), "id").limit(count).toArrow().sort_by("id")
 
