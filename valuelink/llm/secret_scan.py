@@ -20,8 +20,8 @@ from valuelink.llm import crf
 from valuelink.llm.batches import per_worker, runs, slices, text_of, with_computed
 from valuelink.llm.secret_examples import insertions
 from valuelink.llm.secret_features import FEATURE_COUNT, Tokens
-from valuelink.operators.ranking import top_per_group
 from valuelink.schemas import quoted
+from valuelink.session import checkpoint
 
 # These bound the training sample: the texts that are labelled, and the windows of tokens that are learnt from.
 MAX_DOCUMENTS = 1_000
@@ -118,9 +118,10 @@ def fit(
     Without examples the model tags nothing.
     """
     labelled = examples.select(text_of(text).alias("text"), F.col(quoted(secrets)).alias("secrets"))
-    windows = labelled.mapInArrow(_windows, "has_secret boolean, features binary, tags binary")
-    drawn = top_per_group(windows, ["has_secret"], [F.xxhash64("features", "tags")], max_windows // 2, "place")
-    sample = drawn.toArrow().sort_by([("has_secret", "ascending"), ("place", "ascending")])
+    windows = checkpoint(labelled.mapInArrow(_windows, "has_secret boolean, features binary, tags binary"))
+    lots = windows.withColumn("lot", F.xxhash64("features", "tags"))
+    secret, plain = (lots.where(side).orderBy("lot").limit(max_windows // 2) for side in ("has_secret", "!has_secret"))
+    sample = secret.union(plain).toArrow().sort_by("lot")
     features, tags = (
         np.array([np.frombuffer(window, kind).reshape(shape) for window in sample[name].to_pylist()])
         for name, kind, shape in (("features", np.int32, (WINDOW_TOKENS, -1)), ("tags", np.int8, WINDOW_TOKENS))
