@@ -1,56 +1,74 @@
 """Closed syncmers against their definition, and the pairing of consecutive rows."""
 
 import random
-import re
 from base64 import b64encode
-from functools import reduce
 
 import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, frame, prose
-from tests.support import assert_rows, executed_plan
-from valuelink.llm import syncmers
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, frame, prose, read_rows
+from tests.support import assert_rows, data_dir, executed_plan
+from valuelink.llm import queries, syncmers
 from valuelink.llm.ring import with_next
 
 pytestmark = pytest.mark.usefixtures("spark")
 
 
-def plain_offsets(text: str | None, k: int, s: int, symbol: str) -> list[int]:
-    def signed_hash(run: list[str]) -> int:
-        return (reduce(lambda seed, part: xxh64_intdigest(part.encode(), seed), run, 42) + 2**63) % 2**64
+def plain_syncmers(text: str | None, k: int = 16, s: int = 5) -> dict[int, bytes]:
+    """Each closed syncmer by its offset. Substrings are ordered by the last 33 bits of their hash, read as signed."""
+    data = (text or "").encode()
+    ranks = [(xxh64_intdigest(data[start : start + s], 42) + 2**32) % 2**33 for start in range(len(data) - s + 1)]
+    windows = ((start, ranks[start : start + k - s + 1]) for start in range(len(data) - k + 1))
+    return {start: data[start : start + k] for start, window in windows if window.index(min(window)) in (0, k - s)}
 
-    symbols = re.findall(symbol, text or "", re.ASCII)
-    hashes = [signed_hash(symbols[start : start + s]) for start in range(len(symbols) - s + 1)]
-    windows = ((start, hashes[start : start + k - s + 1]) for start in range(len(symbols) - k + 1))
-    return [start for start, window in windows if window.index(min(window)) in (0, k - s)] or [0] * bool(symbols)
+
+def plain_likeness(first: str, second: str) -> float:
+    own, others = (set(plain_syncmers(text).values()) for text in (first, second))
+    return len(own & others) / len(own | others) if own | others else float(first == second)
 
 
 def compare(pairs):
     rows = frame([(number, *pair) for number, pair in enumerate(pairs)], "doc_id long, a string, b string")
     a, b = F.col("a"), F.col("b")
-    found = rows.select("doc_id", syncmers.anchors(a).alias("a"), syncmers.anchors(b).alias("b"))
-    figures = {"likeness": syncmers.likeness(a, b), "matches": syncmers.matches(a, b)}
+    found = rows.select("doc_id", syncmers.fingerprint(a).alias("a"), syncmers.fingerprint(b).alias("b"))
+    figures = {"likeness": syncmers.likeness(a, b), "matches": syncmers.matches(a, b), "a": a.anchors, "b": b.anchors}
     return by_id(found.withColumns(figures | {"a_text": syncmers.to_text(a), "b_text": syncmers.to_text(b)}))
 
 
-@pytest.mark.parametrize("setting", [(5, 2, syncmers.WORDS), (2, 1, syncmers.WORDS), (16, 5, syncmers.CHARACTERS)])
+@pytest.mark.parametrize("setting", [(16, 5), (2, 1), (40, 8)])
 def test_anchors_follow_the_definition(setting):
     rng = random.Random(0)
     texts = [*ODD_TEXTS, "x" * 100, prose(rng, 40_000), *(prose(rng, 30)[:length] for length in range(1, 60))]
     rows = documents(texts).withColumn("anchors", syncmers.anchors(F.col("text"), *setting))
     for row in by_id(rows):
-        assert [anchor["offset"] for anchor in row["anchors"]] == plain_offsets(row["text"], *setting)
+        assert [anchor["offset"] for anchor in row["anchors"]] == list(plain_syncmers(row["text"], *setting))
     assert "Python" not in executed_plan(rows.limit(1))
 
 
+def test_a_text_of_any_length_keeps_all_its_anchors_inside_any_longer_text():
+    rng = random.Random(5)
+
+    def anything(longest: int) -> str:
+        signs = rng.choice(["ab", "ab ", "abcdefghijklmnop", "abcdefgh  \n", "é漢\U0001f600 x"])
+        return "".join(rng.choices(signs, k=rng.randint(0, longest)))
+
+    parts = [(anything(20), anything(90), anything(20)) for _ in range(2_000)]
+    parts.append(("", "international telecommunications infrastructure modernisation", " x"))
+    found = compare([(text, before + text + after) for before, text, after in parts])
+    for (before, text, _), row in zip(parts, found, strict=True):
+        moved = [{"offset": one["offset"] - len(before.encode()), "hash": one["hash"]} for one in row["b"]]
+        assert row["a"] == [one for one in moved if 0 <= one["offset"] <= len(text.encode()) - syncmers.KMER_LENGTH]
+        assert row["a"] or len(text.encode()) < 2 * syncmers.KMER_LENGTH - syncmers.SMER_LENGTH - 1
+    assert found[-1]["likeness"] > 0.75
+
+
 def test_a_moved_passage_keeps_its_anchors_and_shows_how_far_it_moved():
     passage, before, other_before, after = (prose(random.Random(words), words) for words in (200, 50, 90, 60))
     (found,) = compare([(f"{before} {passage}", f"{other_before} {passage} {after}")])
-    shift = 90 - 50
-    assert {match["other_offset"] - match["offset"] for match in found["matches"]} == {shift}
-    inside = {anchor["offset"] for anchor in found["a"] if anchor["offset"] >= 50}
+    start, other_start = len(before.encode()), len(other_before.encode())
+    assert {match["other_offset"] - match["offset"] for match in found["matches"]} == {other_start - start}
+    inside = {anchor["offset"] for anchor in found["a"] if anchor["offset"] >= start}
     assert inside <= {match["offset"] for match in found["matches"]} and 0.4 < found["likeness"] < 0.6
 
 
@@ -66,29 +84,28 @@ def test_an_edit_leaves_the_other_anchors_of_a_long_word_or_a_text_of_few_words(
     assert all(match["offset"] == match["other_offset"] for row in alike for match in row["matches"])
 
 
-def test_anchors_among_characters_have_the_offset_of_their_word():
-    def in_characters(text: str) -> list[int]:
-        return plain_offsets(text, 16, 8, syncmers.CHARACTERS)
-
-    rng = random.Random(4)
-    long, plain = rng.randbytes(20_000).hex(), prose(rng, 30)
-    few_words, mixed = f"one {long} three four", f"{plain} {long} {plain}"
-    rows = documents([few_words, mixed, plain]).withColumn("anchors", syncmers.anchors(F.col("text")))
-    assert [[anchor["offset"] for anchor in row["anchors"]] for row in by_id(rows)] == [
-        [few_words.count(" ", 0, start) for start in in_characters(few_words)],
-        sorted(plain_offsets(mixed, 5, 2, syncmers.WORDS) + [30] * len(in_characters(long))),
-        plain_offsets(plain, 5, 2, syncmers.WORDS),
-    ]
-
-
 def test_likeness_of_equal_unrelated_repetitive_and_empty_texts():
     text, other = prose(random.Random(1), 300), prose(random.Random(2), 300)
-    pairs = [(text, text), (text, other), (None, ""), ("", text), ("tiny", "tiny"), ("ab " * 5_000, "ab " * 900)]
-    found = compare(pairs)
-    assert [row["likeness"] for row in found] == [1, 0, 1, 0, 1, 1]
-    assert [row["a_text"] == row["b_text"] for row in found] == [True, False, True, False, True, False]
-    assert [len(row["matches"]) for row in found[1:]] == [0, 0, 0, 1, 1]
-    assert found[0]["a_text"] == "".join(f"{anchor['hash'] % 2**32:08x}" for anchor in found[0]["a"])
+    pairs = [(text, text), (text, other), (None, ""), ("", text), ("tiny", "tiny"), ("a" * 5_000, "a" * 900)]
+    found = compare([*pairs, ("tiny", "wee")])
+    assert [row["likeness"] for row in found] == [1, 0, 1, 0, 1, 1, 0]
+    assert [row["a_text"] == row["b_text"] for row in found] == [True, False, True, False, True, False, False]
+    assert [len(row["matches"]) for row in found[1:]] == [0, 0, 0, 0, 1, 0]
+    assert found[0]["a_text"][8:] == "".join(f"{anchor['hash'] % 2**32:08x}" for anchor in found[0]["a"])
+
+
+def test_likeness_to_an_edit_and_to_the_next_document_is_that_of_the_plain_syncmers():
+    texts = [*ODD_TEXTS, *(row["text"] for row in read_rows(data_dir("sf0.001"), "documents"))]
+    rows = documents(texts).withColumns({"fingerprint": F.lit(1), "row": F.lit(2)})
+    edited = F.expr("substr(text, 30) || left(next_text, 50)")
+    paired = syncmers.with_next_fingerprint(rows).withColumn("edited", edited)
+    texts = [text or "" for text in texts]
+    expected = [
+        (number, plain_likeness(text, text[29:] + following[:50]), plain_likeness(text, following))
+        for number, (text, following) in enumerate(zip(texts, texts[1:] + texts[:1], strict=True))
+    ]
+    assert_rows(queries.compare_fingerprints(paired).select("doc_id", "near_edited", "near_next"), expected)
+    assert_rows(syncmers.with_next_fingerprint(rows.limit(0)), [])
 
 
 @pytest.mark.parametrize(

@@ -107,3 +107,12 @@ def test_a_stored_tree_is_used_unless_its_text_has_changed(spark, tmp_path):
     )
     counts = [row["n_tokens"] for row in by_id(apply_edits(stored, ranks_file(), tree="token_tree"))]
     assert counts == [tokens(f"Look: {text}") + 1000, tokens("Look: changed")]
+
+
+def test_a_recount_starts_from_stored_trees(spark):
+    texts, edit = [*ODD_TEXTS, prose(random.Random(9), 3_000)], {"start": 2, "length": 3, "replacement": " it's"}
+    rows = frame([(*row, [edit]) for row in enumerate(texts)], f"doc_id long, text string, edits {EDITS}")
+    found = queries.recount_after_edits(rows)
+    edited = [f"{(text or '')[:2]} it's{(text or '')[5:]}" for text in texts]
+    assert_rows(found.drop("reencoded_chars"), [(n, tokens(text), tokens(edited[n])) for n, text in enumerate(texts)])
+    assert "token_tree" in spark.read.parquet(*found.inputFiles()).columns

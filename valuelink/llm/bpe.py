@@ -40,7 +40,8 @@ def encode(documents: DataFrame, tokenizer_file: str, text: str = "text", with_d
     """Add ``ids``, the tokens of each whole text, and if asked for ``decoded``, the text that they stand for.
 
     No special token is added, but one that is spelt out in a text gets its id. Nothing is truncated or padded. A
-    null or empty text has no tokens. Every row stays, repeated ones too; columns of these names are replaced.
+    null or empty text has no tokens. Every row stays, repeated ones too, so an empty table stays empty; columns of
+    these names are replaced.
     """
     load = _broadcast(documents.sparkSession, tokenizer_file)
 

@@ -41,7 +41,7 @@ def plan_mix(
 
     Null is a source like any other. A null or negative size is 0. A null or NaN quality is 1, and one of 0 or less
     is drawn last. Repeated rows each count. Rows that share an id, or have none, share their random number, and
-    tied keys go by the rows' content. Columns of the four names are replaced.
+    tied keys go by the rows' content. Columns of the four names are replaced. An empty table stays empty.
     """
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), quoted(doc_id)), 12) + 0.5) / 2**52
     quality = F.nanvl(F.coalesce(quality.cast("double"), F.lit(1.0)), F.lit(1.0))

@@ -20,9 +20,11 @@ from valuelink.llm import (
     secret_scan,
     simhash,
     style_tree,
+    syncmers,
+    token_trees,
     toxicity,
 )
-from valuelink.llm.batches import text_of
+from valuelink.llm.batches import stored, text_of
 from valuelink.llm.words import word_count
 from valuelink.operators.ranking import number_rows
 from valuelink.session import checkpoint
@@ -57,7 +59,7 @@ def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every fiftieth embedding, the five others with the largest cosine."""
     embeddings = read_table(spark, sf_dir, "embeddings")
     queries = embeddings.where(F.col("vec_id") % QUERY_EVERY == 0)
-    return multi_index.search(multi_index.build_index(embeddings), queries, NEIGHBOURS)
+    return multi_index.nearest(embeddings, queries, NEIGHBOURS)
 
 
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -186,6 +188,37 @@ def encode_documents(documents: DataFrame, tokenizer_dir: str | None = None) ->
     )
 
 
+def recount_after_edits(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's tokens before and after its ``edits``, and how many characters those had encoded again.
+
+    The documents are first stored with their trees, as an earlier job would leave them; the edits start from there.
+    """
+    vocabulary = tokenizer_file(COUNTING_VOCABULARY, tokenizer_dir)
+    counted = stored(token_trees.count_tokens(documents.select("doc_id", "text", "edits"), vocabulary))
+    return token_trees.apply_edits(counted, vocabulary, tree="token_tree").select(
+        "doc_id",
+        F.col("n_tokens_before").alias("n_tokens"),
+        F.col("n_tokens").alias("edited_n_tokens"),
+        "reencoded_chars",
+    )
+
+
+def compare_fingerprints(paired: DataFrame) -> DataFrame:
+    """For rows ``with_next_fingerprint`` and an ``edited`` text, each one's likeness to that and to the next."""
+    own, of_edited = F.col("fingerprint"), F.col("of_edited")
+    in_place = F.filter(syncmers.matches(own, of_edited), lambda match: match["offset"] == match["other_offset"])
+    return paired.withColumn("of_edited", syncmers.fingerprint(F.col("edited"))).select(
+        "doc_id",
+        F.length("text").cast("long").alias("n_chars"),
+        F.sha2("edited", 256).alias("edited_sha256"),
+        syncmers.to_text(own).alias("fingerprint"),
+        syncmers.to_text(of_edited).alias("edited_fingerprint"),
+        syncmers.likeness(own, of_edited).alias("near_edited"),
+        syncmers.likeness(own, F.col("next_fingerprint")).alias("near_next"),
+        F.size(in_place).alias("anchors_in_place"),
+    )
+
+
 def summarise_runs(documents: DataFrame) -> DataFrame:
     """Each document's number of periodic runs and its longest, with digests of all runs and of the collapsed text."""
     runs = F.col("runs")

@@ -50,7 +50,7 @@ def near_duplicate_groups(
 
     Fingerprints that differ in at most ``max_distance`` bits are linked, and a component is named after the smallest
     id that its links reach. Texts without words are linked like any others. Repeated rows each get their row and
-    count in the size. A null id names no component. Other columns are ignored.
+    count in the size. A null id names no component. Other columns are ignored. An empty table gives no rows.
     """
     rows = documents.select(F.col(quoted(doc_id)).alias("doc_id"), text_of(text).alias("text"))
     grouped = _with_groups(with_fingerprints(rows, "text", shingle_words).drop("text"), "doc_id", max_distance)
@@ -63,7 +63,7 @@ def drop_near_duplicates(
     """Keep exactly one row, with all its columns, of each component of ``near_duplicate_groups``.
 
     It is the one with the smallest id, null last. Ties between rows of one id go by their content, and of
-    repeated rows one stays.
+    repeated rows one stays. An empty table stays empty.
     """
     number = F.col(quoted(doc_id))
     content = F.xxhash64(*(F.col(quoted(name)).cast("string") for name in documents.columns))

@@ -1,70 +1,93 @@
 """Document fingerprints from closed syncmers (Edgar, 2021), as column expressions that run in the JVM.
 
-A text is read as a sequence of symbols, by default its words. A run of k symbols is a closed syncmer if, of all its
-substrings of s symbols, the one with the least hash stands first or last. That depends on the k-mer alone, so a passage
-has the same anchors wherever it is quoted, and an edit disturbs only those that it overlaps. About 2 in ``k - s + 1``
-k-mers are anchors, and two texts that share a run of ``2k - s - 1`` symbols are certain to share one.
-
-Words are too coarse for an encoded blob, a URL or a minified line, where one edit would change everything. So long
-words, and texts whose words give no syncmer, are also read as characters.
+A text is read as its bytes in UTF-8. A run of k bytes is a closed syncmer if, of all its substrings of s bytes, the one
+with the least hash stands first or last. That depends on the k-mer alone, so a text keeps all its anchors inside any
+longer one, and an edit disturbs only those that it overlaps. About 2 in ``k - s + 1`` k-mers are anchors, and two texts
+that share ``2k - s - 1`` bytes in a row are certain to share one. The rule is the same for prose, for scripts without
+spaces and for encoded blobs, at every length.
 """
 
 from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Patterns for a symbol. Thai, Chinese and Japanese are written without spaces, so each character there is a word.
-WORDS = r"[^\s\u0E00-\u0E7F\u2E80-\u9FFF]++|\S"
-CHARACTERS = r"(?s)."
+from valuelink.llm.batches import text_of
+from valuelink.llm.ring import with_next
+from valuelink.schemas import quoted
 
-KMER_LENGTH = 5
-SMER_LENGTH = 2
-CHARACTER_KMER_LENGTH = 16
-CHARACTER_SMER_LENGTH = 8
-# A word of so many characters is certain to hold a syncmer of its own.
-LONG_WORD = 2 * CHARACTER_KMER_LENGTH - CHARACTER_SMER_LENGTH - 1
+KMER_LENGTH = 16
+SMER_LENGTH = 5
 
 _OFFSET_BITS = 31
 _OFFSET_MASK = 2**_OFFSET_BITS - 1
 
 
-def anchors(text: Column, k: int = KMER_LENGTH, s: int = SMER_LENGTH, symbol: str | None = None) -> Column:
-    """The closed syncmers of a whole text in order, each with its ``offset`` in symbols from 0 and a 32-bit ``hash``.
-
-    Given a pattern for ``symbol``, only its matches are read. Without one the symbols are words, and the syncmers
-    found among characters are added, each at the offset of the word in which it starts.
+def anchors(text: Column, k: int = KMER_LENGTH, s: int = SMER_LENGTH) -> Column:
+    """The closed syncmers of a whole text in order, each with its ``offset`` in bytes from 0 and a 32-bit ``hash``.
 
-    Of tied substrings the leftmost is the least. A text too short to have a syncmer is one anchor as a whole, and
-    a null text or one without symbols has none.
+    Of tied substrings the leftmost is the least. A null text, like any of fewer than ``k`` bytes, has none.
     """
     if not 0 < s < k:
         raise ValueError("s must be positive and less than k")
 
-    def of_symbols(symbols: Column) -> Column:
-        whole = F.array_repeat(_anchor(F.lit(0), symbols), F.least(F.size(symbols), F.lit(1)))
-        found = _syncmers(symbols, k, s)
-        if symbol is None:
-            found = _let(found, lambda of_words: _with_characters(symbols, of_words))
-        return _let(found, lambda syncmers: F.when(F.size(syncmers) > 0, syncmers).otherwise(whole))
+    def offsets(ranks: Column) -> Column:
+        def least_towards(side: int) -> Column:
+            def is_least(rank: Column, place: Column) -> Column:
+                # Nested to the right, the test stops at the first smaller neighbour, after three steps on average.
+                tests = [rank < F.get(ranks, place + side * distance) for distance in range(k - s, 0, -1)]
+                return reduce(lambda further, nearer: nearer & further, tests)
+
+            return F.transform(F.filter(ranks, is_least), lambda rank: _offset_in(rank) + min(side, 0) * (k - s))
+
+        return F.sort_array(F.concat(least_towards(1), least_towards(-1)))
+
+    def of_bytes(data: Column) -> Column:
+        def rank(offset: Column) -> Column:
+            return F.shiftleft(F.xxhash64(F.substring(data, offset + 1, s)), _OFFSET_BITS).bitwiseOR(offset)
+
+        def anchor(offset: Column) -> Column:
+            return F.struct(offset.alias("offset"), F.hash(F.substring(data, offset + 1, k)).alias("hash"))
+
+        ranks = F.transform(F.sequence(F.lit(0), F.length(data) - s), rank)
+        return F.when(F.length(data) >= k, F.transform(_let(ranks, offsets), anchor)).otherwise(F.array())
+
+    return _let(text.cast("string").cast("binary"), of_bytes)
 
-    return _let(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(symbol or WORDS), 0), of_symbols)
+
+def fingerprint(text: Column, k: int = KMER_LENGTH, s: int = SMER_LENGTH) -> Column:
+    """A text's ``anchors`` and a ``digest`` of all of it, which tells apart texts that have none. Null is empty."""
+    return F.struct(F.hash(F.coalesce(text, F.lit(""))).alias("digest"), anchors(text, k, s).alias("anchors"))
+
+
+def with_next_fingerprint(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """Each ``doc_id``, ``text`` and ``fingerprint``, beside the ``next_text`` and ``next_fingerprint`` by ascending id.
+
+    The last document gets the first, null ids come last, and a null text is empty. Every row stays, repeated ones too,
+    so an empty table stays empty; other columns are ignored.
+    """
+    rows = documents.select(F.col(quoted(doc_id)).alias("doc_id"), text_of(text).alias("text"))
+    paired = with_next(rows, "doc_id", lambda row: fingerprint(row["text"]))
+    columns = paired.select("row.*", "derived", "next_row.text", "next_derived")
+    return columns.toDF("doc_id", "text", "fingerprint", "next_text", "next_fingerprint")
 
 
 def to_text(found: Column) -> Column:
-    """A fingerprint as text: the hashes of its anchors in order, as eight hexadecimal digits each."""
-    return F.lower(F.array_join(F.transform(found["hash"], lambda value: F.substring(F.hex(value + 2**33), 2, 8)), ""))
+    """A fingerprint as text: its digest and the hashes of its anchors in order, as eight hexadecimal digits each."""
+    hashes = F.concat(F.array(found["digest"]), found["anchors"]["hash"])
+    return F.lower(F.array_join(F.transform(hashes, lambda value: F.substring(F.hex(value + 2**33), 2, 8)), ""))
 
 
 def likeness(first: Column, second: Column) -> Column:
-    """The Jaccard similarity of two texts' anchors, from 0 to 1. Two empty texts are alike."""
-    first, second = first["hash"], second["hash"]
-    shared, either = F.size(F.array_intersect(first, second)), F.size(F.array_union(first, second))
-    return F.coalesce(F.try_divide(shared, either), F.lit(1.0))
+    """The Jaccard similarity of two fingerprints' anchors, from 0 to 1. Without any, 1 if the texts are equal."""
+    own, others = first["anchors"]["hash"], second["anchors"]["hash"]
+    shared, either = F.size(F.array_intersect(own, others)), F.size(F.array_union(own, others))
+    return F.coalesce(F.try_divide(shared, either), (first["digest"] == second["digest"]).cast("double"))
 
 
 def matches(first: Column, second: Column) -> Column:
-    """Where the anchors that two texts share stand in each: ``offset`` and ``other_offset``, by ascending offset.
+    """Where the anchors that two fingerprints share stand: ``offset`` and ``other_offset``, by ascending offset.
 
     Matches with the same difference belong to one passage that was kept or moved as a whole. A repeated anchor
     gives one match, between its first occurrences, so repetitive texts cost no more than others.
@@ -74,15 +97,15 @@ def matches(first: Column, second: Column) -> Column:
     middle = 2**_OFFSET_BITS
 
     def packed(found: Column, place: Callable[[Column], Column]) -> Column:
-        return F.transform(found, lambda one: F.shiftleft(one["hash"].cast("long"), 32) + place(one["offset"]))
+        return F.transform(found["anchors"], lambda one: F.shiftleft(one["hash"].cast("long"), 32) + place(one.offset))
 
     def pair_up(merged: Column) -> Column:
         def is_match(place: Column) -> Column:
             return F.shiftright(merged[place].bitwiseXOR(merged[place - 1]), _OFFSET_BITS) == 1
 
         def match(place: Column) -> Column:
-            own, other = (merged[index].bitwiseAND(_OFFSET_MASK) for index in (place - 1, place))
-            return F.struct((middle - 1 - own).cast("int").alias("offset"), other.cast("int").alias("other_offset"))
+            own, other = (_offset_in(merged[index]) for index in (place - 1, place))
+            return F.struct((_OFFSET_MASK - own).alias("offset"), other.alias("other_offset"))
 
         places = F.when(F.size(merged) > 1, F.sequence(F.lit(1), F.size(merged) - 1)).otherwise(F.array())
         return F.sort_array(F.transform(F.filter(places, is_match), match))
@@ -91,61 +114,8 @@ def matches(first: Column, second: Column) -> Column:
     return _let(F.sort_array(both), pair_up)
 
 
-def _anchor(offset: Column, *parts: Column) -> Column:
-    return F.struct(offset.alias("offset"), F.hash(*parts).alias("hash"))
-
-
-def _syncmers(symbols: Column, k: int, s: int) -> Column:
-    """The closed syncmers of an array of symbols, which may have none."""
-    inner = k - s + 1
-
-    def is_closed(kmer: Column) -> Column:
-        first, *middle, last = _parts(kmer, inner)
-        return (first <= _least(*middle, last)) | (last < _least(first, *middle))
-
-    def among(smers: Column) -> Column:
-        kmers = _runs(smers, inner, F.sequence(F.lit(0), F.size(smers) - inner).alias("offset"))
-        return F.transform(F.filter(kmers, is_closed), lambda kmer: _anchor(kmer["offset"], *_parts(kmer, inner)))
-
-    smers = F.transform(_runs(symbols, s), lambda smer: F.xxhash64(*_parts(smer, s)))
-    return F.when(F.size(symbols) >= k, _let(smers, among)).otherwise(F.array())
-
-
-def _with_characters(words: Column, found: Column) -> Column:
-    """Add to the syncmers ``found`` among words those within long words or, if none was found, within the text."""
-    is_bare = F.size(found) == 0
-
-    def is_read(word: Column) -> Column:
-        return is_bare | (F.length(word) >= LONG_WORD)
-
-    def of_characters(characters: Column) -> Column:
-        return _syncmers(characters, CHARACTER_KMER_LENGTH, CHARACTER_SMER_LENGTH)
-
-    def starting_in(word: Column, offset: Column) -> Column:
-        # In a text that is read as a whole, a k-mer may start in this word or the space after it and end in another.
-        onwards = F.array_join(F.slice(words, offset + 1, F.size(words)), " ")
-        stretch = F.when(is_bare, F.left(onwards, F.length(word) + CHARACTER_KMER_LENGTH)).otherwise(word)
-        within = _let(F.regexp_extract_all(stretch, F.lit(CHARACTERS), 0), of_characters)
-        placed = F.transform(within, lambda one: F.struct(offset.alias("offset"), one["hash"].alias("hash")))
-        return F.when(is_read(word), placed).otherwise(F.array())
-
-    both = F.concat(found, F.flatten(F.transform(words, starting_in)))
-    in_order = F.array_sort(both, lambda first, second: first["offset"] - second["offset"])
-    return F.when(F.exists(words, is_read), in_order).otherwise(found)
-
-
-def _runs(values: Column, length: int, *beside: Column) -> Column:
-    """Every run of ``length`` values as a struct. Whole shifted arrays are zipped, as each slice copies its array."""
-    count = F.size(values) - length + 1
-    return F.arrays_zip(*(F.slice(values, step + 1, count).alias(f"part{step}") for step in range(length)), *beside)
-
-
-def _parts(run: Column, length: int) -> list[Column]:
-    return [run[f"part{step}"] for step in range(length)]
-
-
-def _least(*values: Column) -> Column:
-    return F.least(*values) if len(values) > 1 else values[0]
+def _offset_in(packed: Column) -> Column:
+    return packed.bitwiseAND(_OFFSET_MASK).cast("int")
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:

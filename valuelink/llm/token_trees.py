@@ -34,8 +34,8 @@ CONTEXT_CHARS = 2
 def count_tokens(documents: DataFrame, ranks_file: str, text: str = "text") -> DataFrame:
     """Add ``n_tokens`` and ``token_tree`` for each whole text, by a byte-level vocabulary in ``tiktoken`` format.
 
-    Special tokens count as ordinary text. A null or empty text has 0 tokens. Every row stays, repeated ones too;
-    columns of these names are replaced.
+    Special tokens count as ordinary text. A null or empty text has 0 tokens. Every row stays, repeated ones too, so
+    an empty table stays empty; columns of these names are replaced.
     """
     load = per_worker(documents.sparkSession, TokenCounter, Path(ranks_file).read_bytes())
 
@@ -57,7 +57,7 @@ def apply_edits(
     another text or vocabulary, the tree is built anew.
 
     Adds or replaces ``edited_text``, ``n_tokens_before``, ``n_tokens``, ``reencoded_chars`` (what the edits cost)
-    and ``token_tree``. Every row stays, repeated ones too.
+    and ``token_tree``. Every row stays, repeated ones too, so an empty table stays empty.
     """
     load = per_worker(documents.sparkSession, TokenCounter, Path(ranks_file).read_bytes())
 
