@@ -1,34 +1,49 @@
 """From raw documents to training tokens: drop the toxic, drop near duplicates, mix the sources, encode.
 
 Each stage takes a session, the documents that the stage before kept, and the folder of input tables. All but the
-last return the columns that they were given.
+last return the columns that they were given, whatever those are called.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from valuelink.llm import mixing, queries, simhash, toxicity
+from valuelink.llm.batches import stored
 from valuelink.session import store_and_count
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the documents that a model of the folder's labels rejects. Null and empty texts stay."""
+    """Remove the documents in which a model of the folder's labels finds toxic passages, however far into the text.
+
+    Null and empty texts stay, repeated rows share their fate, and an empty table stays empty. If the labels lack a
+    class, nothing is removed and a warning says so.
+    """
     return toxicity.drop_toxic(docs, queries.fit_toxicity(spark, sf_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each SimHash group, the one with the smallest id. Texts without words are one group."""
+    """Keep one row of each SimHash group of whole texts: the one with the smallest id, null last.
+
+    Null and empty texts are one group, one of repeated rows stays, and an empty table stays empty.
+    """
     return simhash.drop_near_duplicates(docs, queries.MAX_BIT_DISTANCE, queries.SHINGLE_WORDS)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return each document as often as the mix takes it: not at all, once or twice. Null is a source too."""
+    """Return each document as often as the mix takes it: not at all, once or twice, and whole however long it is.
+
+    Null is a source too, a null or empty text has size 0, repeated rows each count, and an empty table stays empty.
+    The measures are stored beside the documents, so the plan reads them as narrow columns and no text twice.
+    """
     rows = queries.with_mix_measures(docs.select("doc_id", "source", "text", F.struct("*").alias("document")))
-    return mixing.take_copies(queries.plan_source_mix(rows)).select("document.*")
+    return mixing.take_copies(queries.plan_source_mix(stored(rows.drop("text")))).select("document.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return each row's token ids, with digests of them and of their decoded text. A null text has no tokens."""
+    """Return each row's token ids for its whole text, with digests of them and of their decoded text.
+
+    A null or empty text has no tokens, repeated rows each get their row, and an empty table stays empty.
+    """
     return queries.encode_documents(docs)
 
 
