@@ -16,9 +16,9 @@ pytestmark = pytest.mark.usefixtures("spark")
 
 
 def plain_syncmers(text: str | None, k: int = 16, s: int = 5) -> dict[int, bytes]:
-    """Each closed syncmer by its offset. Substrings are ordered by the last 33 bits of their hash, read as signed."""
+    """Each closed syncmer by its offset. Hashes are ordered as signed numbers."""
     data = (text or "").encode()
-    ranks = [(xxh64_intdigest(data[start : start + s], 42) + 2**32) % 2**33 for start in range(len(data) - s + 1)]
+    ranks = [(xxh64_intdigest(data[start : start + s], 42) + 2**63) % 2**64 for start in range(len(data) - s + 1)]
     windows = ((start, ranks[start : start + k - s + 1]) for start in range(len(data) - k + 1))
     return {start: data[start : start + k] for start, window in windows if window.index(min(window)) in (0, k - s)}
 
@@ -32,7 +32,7 @@ def compare(pairs):
     rows = frame([(number, *pair) for number, pair in enumerate(pairs)], "doc_id long, a string, b string")
     a, b = F.col("a"), F.col("b")
     found = rows.select("doc_id", syncmers.fingerprint(a).alias("a"), syncmers.fingerprint(b).alias("b"))
-    figures = {"likeness": syncmers.likeness(a, b), "matches": syncmers.matches(a, b), "a": a.anchors, "b": b.anchors}
+    figures = {"likeness": syncmers.likeness(a, b), "matches": syncmers.matches(a, b)}
     return by_id(found.withColumns(figures | {"a_text": syncmers.to_text(a), "b_text": syncmers.to_text(b)}))
 
 
@@ -40,9 +40,9 @@ def compare(pairs):
 def test_anchors_follow_the_definition(setting):
     rng = random.Random(0)
     texts = [*ODD_TEXTS, "x" * 100, prose(rng, 40_000), *(prose(rng, 30)[:length] for length in range(1, 60))]
-    rows = documents(texts).withColumn("anchors", syncmers.anchors(F.col("text"), *setting))
+    rows = documents(texts).withColumn("found", syncmers.fingerprint(F.col("text"), *setting))
     for row in by_id(rows):
-        assert [anchor["offset"] for anchor in row["anchors"]] == list(plain_syncmers(row["text"], *setting))
+        assert row["found"]["offsets"] == list(plain_syncmers(row["text"], *setting))
     assert "Python" not in executed_plan(rows.limit(1))
 
 
@@ -57,9 +57,10 @@ def test_a_text_of_any_length_keeps_all_its_anchors_inside_any_longer_text():
     parts.append(("", "international telecommunications infrastructure modernisation", " x"))
     found = compare([(text, before + text + after) for before, text, after in parts])
     for (before, text, _), row in zip(parts, found, strict=True):
-        moved = [{"offset": one["offset"] - len(before.encode()), "hash": one["hash"]} for one in row["b"]]
-        assert row["a"] == [one for one in moved if 0 <= one["offset"] <= len(text.encode()) - syncmers.KMER_LENGTH]
-        assert row["a"] or len(text.encode()) < 2 * syncmers.KMER_LENGTH - syncmers.SMER_LENGTH - 1
+        own, around = (dict(zip(row[side]["offsets"], row[side]["hashes"], strict=True)) for side in "ab")
+        shift, starts = len(before.encode()), range(len(text.encode()) - syncmers.KMER_LENGTH + 1)
+        assert own == {start: around[start + shift] for start in starts if start + shift in around}
+        assert own or len(text.encode()) < 2 * syncmers.KMER_LENGTH - syncmers.SMER_LENGTH - 1
     assert found[-1]["likeness"] > 0.75
 
 
@@ -68,7 +69,7 @@ def test_a_moved_passage_keeps_its_anchors_and_shows_how_far_it_moved():
     (found,) = compare([(f"{before} {passage}", f"{other_before} {passage} {after}")])
     start, other_start = len(before.encode()), len(other_before.encode())
     assert {match["other_offset"] - match["offset"] for match in found["matches"]} == {other_start - start}
-    inside = {anchor["offset"] for anchor in found["a"] if anchor["offset"] >= start}
+    inside = {offset for offset in found["a"]["offsets"] if offset >= start}
     assert inside <= {match["offset"] for match in found["matches"]} and 0.4 < found["likeness"] < 0.6
 
 
@@ -91,20 +92,31 @@ def test_likeness_of_equal_unrelated_repetitive_and_empty_texts():
     assert [row["likeness"] for row in found] == [1, 0, 1, 0, 1, 1, 0]
     assert [row["a_text"] == row["b_text"] for row in found] == [True, False, True, False, True, False, False]
     assert [len(row["matches"]) for row in found[1:]] == [0, 0, 0, 0, 1, 0]
-    assert found[0]["a_text"][8:] == "".join(f"{anchor['hash'] % 2**32:08x}" for anchor in found[0]["a"])
+    assert list(map(int, found[0]["a_text"].split())) == [found[0]["a"]["digest"], *found[0]["a"]["hashes"]]
+
+
+@pytest.mark.parametrize("setting", [(16, 5), (4, 2)])
+def test_splicing_two_fingerprints_equals_starting_afresh(setting):
+    rng, head, tail = random.Random(6), F.left("a", "m"), F.left("b", "n")
+    texts = [*ODD_TEXTS, *(prose(rng, 25) for _ in range(40))]
+    cuts = [(*rng.choices(texts, k=2), rng.randint(0, 70), rng.randint(0, 50)) for _ in range(3_000)]
+    of_a, of_b = (syncmers.fingerprint(F.col(name), *setting) for name in "ab")
+    spliced = syncmers.spliced(head, of_a, tail, of_b, *setting)
+    is_equal = spliced == syncmers.fingerprint(F.concat_ws("", head, tail), *setting)
+    assert_rows(frame(cuts, "a string, b string, m int, n int").select(is_equal), [(True,)] * len(cuts))
 
 
 def test_likeness_to_an_edit_and_to_the_next_document_is_that_of_the_plain_syncmers():
     texts = [*ODD_TEXTS, *(row["text"] for row in read_rows(data_dir("sf0.001"), "documents"))]
     rows = documents(texts).withColumns({"fingerprint": F.lit(1), "row": F.lit(2)})
-    edited = F.expr("substr(text, 30) || left(next_text, 50)")
-    paired = syncmers.with_next_fingerprint(rows).withColumn("edited", edited)
-    texts = [text or "" for text in texts]
-    expected = [
-        (number, plain_likeness(text, text[29:] + following[:50]), plain_likeness(text, following))
-        for number, (text, following) in enumerate(zip(texts, texts[1:] + texts[:1], strict=True))
-    ]
-    assert_rows(queries.compare_fingerprints(paired).select("doc_id", "near_edited", "near_next"), expected)
+    parts = {"head": F.expr("left(text, length(text) div 2)"), "tail": F.expr("left(next_text, 50)")}
+    texts, expected = [text or "" for text in texts], []
+    for number, (text, following) in enumerate(zip(texts, texts[1:] + texts[:1], strict=True)):
+        edited = text[: len(text) // 2] + following[:50]
+        in_place = len(plain_syncmers(text).items() & plain_syncmers(edited).items())
+        expected.append((number, plain_likeness(text, edited), plain_likeness(text, following), in_place))
+    found = queries.compare_fingerprints(syncmers.with_next_fingerprint(rows).withColumns(parts))
+    assert_rows(found.select("doc_id", "near_edited", "near_next", "anchors_in_place"), expected)
     assert_rows(syncmers.with_next_fingerprint(rows.limit(0)), [])
 
 

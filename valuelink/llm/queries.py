@@ -204,18 +204,20 @@ def recount_after_edits(documents: DataFrame, tokenizer_dir: str | None = None)
 
 
 def compare_fingerprints(paired: DataFrame) -> DataFrame:
-    """For rows ``with_next_fingerprint`` and an ``edited`` text, each one's likeness to that and to the next."""
-    own, of_edited = F.col("fingerprint"), F.col("of_edited")
-    in_place = F.filter(syncmers.matches(own, of_edited), lambda match: match["offset"] == match["other_offset"])
-    return paired.withColumn("of_edited", syncmers.fingerprint(F.col("edited"))).select(
+    """For rows ``with_next_fingerprint``, each text's likeness to the next and to an edited version of itself.
+
+    That version is the text's own opening ``head``, followed by the next text's opening ``tail``.
+    """
+    own, of_next, of_edited = map(F.col, ("fingerprint", "next_fingerprint", "of_edited"))
+    return paired.withColumn("of_edited", syncmers.spliced(F.col("head"), own, F.col("tail"), of_next)).select(
         "doc_id",
         F.length("text").cast("long").alias("n_chars"),
-        F.sha2("edited", 256).alias("edited_sha256"),
+        F.sha2(F.concat("head", "tail"), 256).alias("edited_sha256"),
         syncmers.to_text(own).alias("fingerprint"),
         syncmers.to_text(of_edited).alias("edited_fingerprint"),
         syncmers.likeness(own, of_edited).alias("near_edited"),
-        syncmers.likeness(own, F.col("next_fingerprint")).alias("near_next"),
-        F.size(in_place).alias("anchors_in_place"),
+        syncmers.likeness(own, of_next).alias("near_next"),
+        syncmers.count_in_place(own, of_edited).alias("anchors_in_place"),
     )
 
 

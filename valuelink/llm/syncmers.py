@@ -9,6 +9,7 @@ spaces and for encoded blobs, at every length.
 
 from collections.abc import Callable
 from functools import reduce
+from operator import le, lt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,41 +25,64 @@ _OFFSET_BITS = 31
 _OFFSET_MASK = 2**_OFFSET_BITS - 1
 
 
-def anchors(text: Column, k: int = KMER_LENGTH, s: int = SMER_LENGTH) -> Column:
-    """The closed syncmers of a whole text in order, each with its ``offset`` in bytes from 0 and a 32-bit ``hash``.
+def fingerprint(text: Column, k: int = KMER_LENGTH, s: int = SMER_LENGTH) -> Column:
+    """The closed syncmers of a whole text: their ascending ``offsets`` in bytes from 0, and their 32-bit ``hashes``.
 
-    Of tied substrings the leftmost is the least. A null text, like any of fewer than ``k`` bytes, has none.
+    Of tied substrings the leftmost is the least. A null text is empty, and a text of fewer than ``k`` bytes has no
+    anchors; a ``digest`` of the whole text tells such texts apart.
     """
     if not 0 < s < k:
         raise ValueError("s must be positive and less than k")
 
     def offsets(ranks: Column) -> Column:
-        def least_towards(side: int) -> Column:
-            def is_least(rank: Column, place: Column) -> Column:
+        def where_least(side: int, is_less: Callable[[Column, Column], Column]) -> Column:
+            def offset(rank: Column, place: Column) -> Column:
                 # Nested to the right, the test stops at the first smaller neighbour, after three steps on average.
-                tests = [rank < F.get(ranks, place + side * distance) for distance in range(k - s, 0, -1)]
-                return reduce(lambda further, nearer: nearer & further, tests)
+                tests = [is_less(rank, F.get(ranks, place + side * distance)) for distance in range(k - s, 0, -1)]
+                is_least = reduce(lambda further, nearer: nearer & further, tests)
+                return F.call_function("if", is_least, place if side > 0 else place - (k - s), F.lit(-1))
 
-            return F.transform(F.filter(ranks, is_least), lambda rank: _offset_in(rank) + min(side, 0) * (k - s))
+            return F.array_remove(F.transform(ranks, offset), -1)
 
-        return F.sort_array(F.concat(least_towards(1), least_towards(-1)))
+        return F.sort_array(F.concat(where_least(1, le), where_least(-1, lt)))
 
     def of_bytes(data: Column) -> Column:
-        def rank(offset: Column) -> Column:
-            return F.shiftleft(F.xxhash64(F.substring(data, offset + 1, s)), _OFFSET_BITS).bitwiseOR(offset)
+        def with_hashes(found: Column) -> Column:
+            return _fingerprint(data, found, F.transform(found, lambda at: F.hash(F.substring(data, at + 1, k))))
 
-        def anchor(offset: Column) -> Column:
-            return F.struct(offset.alias("offset"), F.hash(F.substring(data, offset + 1, k)).alias("hash"))
+        starts = F.sequence(F.lit(1), F.length(data) - s + 1)
+        ranks = F.transform(starts, lambda start: F.xxhash64(F.substring(data, start, s)))
+        return _let(F.when(F.length(data) >= k, _let(ranks, offsets)).otherwise(F.array()), with_hashes)
 
-        ranks = F.transform(F.sequence(F.lit(0), F.length(data) - s), rank)
-        return F.when(F.length(data) >= k, F.transform(_let(ranks, offsets), anchor)).otherwise(F.array())
+    return _let(_bytes(text), of_bytes)
 
-    return _let(text.cast("string").cast("binary"), of_bytes)
 
+def spliced(
+    head: Column, of_head: Column, tail: Column, of_tail: Column, k: int = KMER_LENGTH, s: int = SMER_LENGTH
+) -> Column:
+    """The fingerprint of ``head`` followed by ``tail``, given those of two texts that begin with them.
 
-def fingerprint(text: Column, k: int = KMER_LENGTH, s: int = SMER_LENGTH) -> Column:
-    """A text's ``anchors`` and a ``digest`` of all of it, which tells apart texts that have none. Null is empty."""
-    return F.struct(F.hash(F.coalesce(text, F.lit(""))).alias("digest"), anchors(text, k, s).alias("anchors"))
+    Anchors are free of context, so only the k-mers across the seam are new. The result is that of ``fingerprint``.
+    """
+    head, tail = _bytes(head), _bytes(tail)
+
+    def opening(found: Column, length: Column, shift: Column | None) -> Column:
+        def cut(given: Column) -> Column:
+            offsets = F.filter(given.found.offsets, lambda offset: offset <= given.last)
+            moved = offsets if shift is None else F.transform(offsets, lambda offset: offset + given.shift)
+            return _let(moved, lambda own: _fingerprint(F.lit(0), own, F.slice(given.found.hashes, 1, F.size(own))))
+
+        moves = [] if shift is None else [shift.alias("shift")]
+        return _let(F.struct(found.alias("found"), (length - k).alias("last"), *moves), cut)
+
+    seam_start = F.greatest(F.length(head) - (k - 1), F.lit(0))
+    seam = F.concat(F.substring(head, seam_start + 1, k - 1), F.substring(tail, 1, k - 1))
+    parts = F.array(
+        opening(of_head, F.length(head), None),
+        opening(fingerprint(seam, k, s), F.length(seam), seam_start),
+        opening(of_tail, F.length(tail), F.length(head)),
+    )
+    return _let(parts, lambda own: _fingerprint(F.concat(head, tail), F.flatten(own.offsets), F.flatten(own.hashes)))
 
 
 def with_next_fingerprint(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -74,18 +98,22 @@ def with_next_fingerprint(documents: DataFrame, doc_id: str = "doc_id", text: st
 
 
 def to_text(found: Column) -> Column:
-    """A fingerprint as text: its digest and the hashes of its anchors in order, as eight hexadecimal digits each."""
-    hashes = F.concat(F.array(found["digest"]), found["anchors"]["hash"])
-    return F.lower(F.array_join(F.transform(hashes, lambda value: F.substring(F.hex(value + 2**33), 2, 8)), ""))
+    """A fingerprint as text: its digest and then the hashes of its anchors in order, as numbers between blanks."""
+    return F.concat_ws(" ", found["digest"], found["hashes"].cast("array<string>"))
 
 
 def likeness(first: Column, second: Column) -> Column:
     """The Jaccard similarity of two fingerprints' anchors, from 0 to 1. Without any, 1 if the texts are equal."""
-    own, others = first["anchors"]["hash"], second["anchors"]["hash"]
+    own, others = first["hashes"], second["hashes"]
     shared, either = F.size(F.array_intersect(own, others)), F.size(F.array_union(own, others))
     return F.coalesce(F.try_divide(shared, either), (first["digest"] == second["digest"]).cast("double"))
 
 
+def count_in_place(first: Column, second: Column) -> Column:
+    """How many anchors two fingerprints have at the same offset."""
+    return F.size(F.array_intersect(*(_packed(found, lambda offset: offset) for found in (first, second))))
+
+
 def matches(first: Column, second: Column) -> Column:
     """Where the anchors that two fingerprints share stand: ``offset`` and ``other_offset``, by ascending offset.
 
@@ -96,9 +124,6 @@ def matches(first: Column, second: Column) -> Column:
     # puts the two first occurrences of a hash side by side.
     middle = 2**_OFFSET_BITS
 
-    def packed(found: Column, place: Callable[[Column], Column]) -> Column:
-        return F.transform(found["anchors"], lambda one: F.shiftleft(one["hash"].cast("long"), 32) + place(one.offset))
-
     def pair_up(merged: Column) -> Column:
         def is_match(place: Column) -> Column:
             return F.shiftright(merged[place].bitwiseXOR(merged[place - 1]), _OFFSET_BITS) == 1
@@ -110,10 +135,24 @@ def matches(first: Column, second: Column) -> Column:
         places = F.when(F.size(merged) > 1, F.sequence(F.lit(1), F.size(merged) - 1)).otherwise(F.array())
         return F.sort_array(F.transform(F.filter(places, is_match), match))
 
-    both = F.concat(packed(first, lambda offset: middle - 1 - offset), packed(second, lambda offset: offset + middle))
+    both = F.concat(_packed(first, lambda offset: middle - 1 - offset), _packed(second, lambda offset: offset + middle))
     return _let(F.sort_array(both), pair_up)
 
 
+def _bytes(text: Column) -> Column:
+    return F.coalesce(text.cast("binary"), F.lit(b""))
+
+
+def _fingerprint(data: Column, offsets: Column, hashes: Column) -> Column:
+    return F.struct(F.hash(data).alias("digest"), offsets.alias("offsets"), hashes.alias("hashes"))
+
+
+def _packed(found: Column, place: Callable[[Column], Column]) -> Column:
+    """Each anchor as one number: its hash in the upper half, and the ``place`` that its offset gives in the lower."""
+    hashes, offsets = (found[name].cast("array<long>") for name in ("hashes", "offsets"))
+    return F.zip_with(hashes, offsets, lambda value, offset: F.shiftleft(value, 32).bitwiseOR(place(offset)))
+
+
 def _offset_in(packed: Column) -> Column:
     return packed.bitwiseAND(_OFFSET_MASK).cast("int")
 
