@@ -34,6 +34,7 @@ ASSIGNMENTS = (
     'set("{name}", "{value}")',
     "https://{word}.example.com/v1?{name}={value}&page=2",
 )
+PROSE_SETTINGS = ("{value}", "the {name} is {value}")
 SECRET_SETTINGS = (
     "Authorization: Bearer {value}",
     "Authorization: Basic {value}",
@@ -58,7 +59,7 @@ def insertions(random: Random, words: list[str]) -> Iterator[tuple[str, str, str
     while True:
         chance = random.random()
         if chance < 0.45:
-            before, after = set_in(random.choice([*ASSIGNMENTS, *["{value}"] * 6]), HARMLESS_NAMES)
+            before, after = set_in(random.choice([*ASSIGNMENTS, *PROSE_SETTINGS * 3]), HARMLESS_NAMES)
             yield before + _look_alike(random, word) + after, "", ""
         elif chance < 0.55:
             yield random.choice(["{}", "a {}", "the {}", "the {} is"]).format(random.choice(SECRET_NAMES)), "", ""
@@ -115,6 +116,6 @@ def _look_alike(random: Random, word: Callable[[], str]) -> str:
             "_".join(word().upper() for _ in range(3)),
             f"/{word()}/{word()}/{word()}_{random.randint(1, 2030)}.{random.choice(['txt', 'py', 'mp4', 'tar.gz'])}",
             f"https://www.example.com/{word()}/{word()}-{word()}-{random.randint(1, 99999)}",
-            f"{word()}{random.randint(1, 99)}@example.com",
+            f"{word()}{random.choice(['', '.', '_'])}{random.randint(1, 99)}@{word()}.example.com",
         ]
     )

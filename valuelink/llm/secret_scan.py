@@ -31,6 +31,8 @@ EPOCHS = 4
 
 OUTSIDE, BEGIN, INSIDE = range(3)
 TAGGED = "tagged"
+# Anything shorter is a stray token, not a credential.
+MIN_TAGGED_LENGTH = 4
 SPANS = "array<struct<kind: string, start: int, end: int>>"
 
 _INSERTIONS_PER_DOCUMENT = 8
@@ -63,8 +65,9 @@ class Span(NamedTuple):
 def scan(documents: DataFrame, model: crf.ChainModel, text: str = "text") -> DataFrame:
     """Add the ``secrets`` of each whole text, each with its ``kind``, ``start`` and ``end``.
 
-    All matches of ``PATTERNS`` are there, and what the model has ``tagged`` unless a match covers it. Spans of
-    different kinds may overlap. They come by start, and then in the order of the patterns with the tagged last.
+    All matches of ``PATTERNS`` are there, and what the model has ``tagged`` unless a match covers it or it is shorter
+    than ``MIN_TAGGED_LENGTH``. Spans of different kinds may overlap. They come by start, and then in the order of the
+    patterns with the tagged last.
 
     A null or empty text has none. Every row stays, repeated ones too, so an empty table stays empty; a column of
     that name is replaced.
@@ -151,7 +154,8 @@ def _tagged(texts: pa.Array, model: crf.ChainModel) -> list[list[Span]]:
     places = tokens.code_points(rows, np.stack([tokens.starts[first], tokens.ends[last]]))
     found: list[list[Span]] = [[] for _ in range(len(texts))]
     for row, start, end in zip(rows.tolist(), *places.tolist(), strict=True):
-        found[row].append(Span(TAGGED, start, end))
+        if end - start >= MIN_TAGGED_LENGTH:
+            found[row].append(Span(TAGGED, start, end))
     return found
 
 
