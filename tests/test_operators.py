@@ -18,7 +18,7 @@ from valuelink.operators.backfitting import additive_effects
 from valuelink.operators.bootstrap import bootstrap_mean_intervals
 from valuelink.operators.graph import connected_components, greedy_matching
 from valuelink.operators.knapsack import best_selections
-from valuelink.operators.lookup import Lookup
+from valuelink.operators.lookup import BROADCAST_SETTING, MAX_BROADCAST_BYTES, Lookup
 from valuelink.operators.neighbours import nearest_neighbours
 from valuelink.operators.profiling import empty_columns
 from valuelink.operators.range_join import join_within_days
@@ -138,7 +138,8 @@ def test_a_hot_key_of_several_columns_is_salted_over_many_tasks(spark):
         assert max(Counter(rows_of(joined.selectExpr("spark_partition_id()"))).values()) < 150
 
 
-def test_nearest_neighbours_among_clusters_duplicates_and_outliers():
+@pytest.mark.parametrize("max_bytes", [MAX_BROADCAST_BYTES, 0])
+def test_nearest_neighbours_among_clusters_duplicates_and_outliers(spark, max_bytes):
     rng = random.Random(0)
     spots = [(0.0, 0.0, 0.0)] * 150 + [(1.0, rng.random(), 0.0) for _ in range(200)] + [(1e6, -1e6, 3.0)]
     spots += [(rng.gauss(0, 1), rng.gauss(0, 1), float(rng.randint(0, 3))) for _ in range(300)]
@@ -150,7 +151,9 @@ def test_nearest_neighbours_among_clusters_duplicates_and_outliers():
         others = sorted((math.dist(spot, at), other) for g, other, *at in candidates if g == group and other != key)
         expected += [(key, other, distance, rank) for rank, (distance, other) in enumerate(others[:5], start=1)]
     schema = "g string, id string, x double, y double, z double"
-    assert_rows(nearest_neighbours(table(points, schema), table(candidates, schema), "g", "id", "xyz", 5), expected)
+    with session_options(spark, {BROADCAST_SETTING: str(max_bytes)}):
+        found = nearest_neighbours(table(points, schema), table(candidates, schema), "g", "id", "xyz", 5)
+    assert_rows(found, expected)
 
 
 def test_range_join_includes_both_ends():

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from valuelink.operators.lookup import Lookup
 from valuelink.schemas import DOUBLE, columns
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -52,7 +53,8 @@ def bootstrap_mean_intervals(
 
     chunk = F.pmod(F.xxhash64(value), F.ceil(F.col("rows") / values_per_chunk)).alias("chunk")
     chunks = (
-        rows.join(sizes.select(key, "rows"), key)
+        Lookup(sizes.select(key, "rows"))
+        .attach(rows, key, "inner")
         .groupBy(key, chunk, value)
         .agg(F.count("*").alias("copies"))
         .groupBy(key, "chunk")

@@ -8,45 +8,63 @@ from pyspark.sql import functions as F
 
 from valuelink.operators.lookup import Lookup
 from valuelink.operators.ranking import Order
-from valuelink.session import shuffle_partitions, store_and_count
+from valuelink.operators.salting import fair_share, hot_keys, salted_join
+from valuelink.session import shuffle_partitions, store_and_count, store_and_measure
 
+# One task joins so many links faster than they could be spread over several.
+LINKS_PER_TASK = 100_000
 
-def connected_components(links: DataFrame) -> DataFrame:
+
+def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """For each ``node`` of a two-column table of undirected links, its ``component`` and that one's ``size``.
 
     A component is named after its smallest node. Each pass merges every node into the neighbour, or itself, that
     ranks first under a fresh hash (Bögeholz, Brand and Todor, 2020). The graph shrinks by a constant share, so
     even a long chain takes a logarithmic number of passes, and finished components drop out. No task ever holds
-    all neighbours of a node.
+    all neighbours of a node: a hub with more than ``links_per_task`` links and more than a partition's fair share is
+    salted. That includes the hubs that a giant component shrinks to.
     """
     edges, remaining = store_and_count(links.toDF("a", "b").where(F.col("a") != F.col("b")))
-    merges: list[DataFrame] = []
+    passes: list[tuple[DataFrame, DataFrame | None]] = []
     while remaining:
-        either_end = F.explode(F.array("a", "b"))
-        merge, _ = store_and_count(
-            edges.withColumn("node", either_end)
-            .withColumn("label", either_end)
-            .groupBy("node")
-            .agg(F.min_by("label", F.xxhash64(F.lit(len(merges)), "label")).alias("label"))
-        )
-        merges.append(merge)
+        share = max(fair_share(links.sparkSession, remaining), links_per_task)
+        merge, hubs = _merges_and_hubs(edges, len(passes), share)
+        passes.append((merge, hubs))
+        for end in ("a", "b"):
+            edges = salted_join(edges, merge.toDF(end, f"new_{end}"), [end], hubs)
         edges, remaining = store_and_count(
-            edges.join(merge.toDF("a", "new_a"), "a")
-            .join(merge.toDF("b", "new_b"), "b")
-            .where(F.col("new_a") != F.col("new_b"))
+            edges.where(F.col("new_a") != F.col("new_b"))
             .select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
             .distinct()
         )
 
+    # Only its neighbours can have merged into a node, so the hot labels of a pass are among its hubs.
     labels = edges.toDF("node", "label")
-    for merge in reversed(merges):
-        followed = merge.join(labels.toDF("label", "final"), "label", "left")
+    for merge, hubs in reversed(passes):
+        followed = salted_join(merge, labels.toDF("label", "final"), ["label"], hubs, "left")
         labels = followed.select("node", F.coalesce("final", "label").alias("label"))
     labels, _ = store_and_count(labels)
     names = Lookup(labels.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size")))
     return names.attach(labels, "label", "inner").drop("label")
 
 
+def _merges_and_hubs(edges: DataFrame, seed: int, share: int) -> tuple[DataFrame, DataFrame | None]:
+    """Each ``node`` with the ``label`` that it merges into, and the nodes with over ``share`` links, if any."""
+    either_end = F.explode(F.array("a", "b"))
+    nodes, most = store_and_measure(
+        edges.withColumn("node", either_end)
+        .withColumn("label", either_end)
+        .groupBy("node")
+        .agg(
+            F.min_by("label", F.xxhash64(F.lit(seed), "label")).alias("label"),
+            F.count_if(F.col("label") != F.col("node")).alias("links"),
+        ),
+        links=F.max("links"),
+    )
+    hubs = hot_keys(nodes.select("node", "links"), share) if most["links"] > share else None
+    return nodes.select("node", "label"), hubs
+
+
 def greedy_matching(pairs: DataFrame, left: str, right: str, order: Order, ranges: int | None = None) -> DataFrame:
     """The pairs accepted by going through them in ``order`` and taking each whose two ends are both still free.
 

@@ -1,14 +1,14 @@
 """Attaching one row to many, where a single key may hold a large share of the many."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType
 
+from valuelink.operators.salting import fair_share, hot_keys, salted_join, whole_key
 from valuelink.schemas import quoted
-from valuelink.session import checkpoint_and_measure, shuffle_partitions
+from valuelink.session import checkpoint_and_measure
 
 MAX_BROADCAST_BYTES = 32 * 2**20
 BROADCAST_SETTING = "spark.valuelink.maxBroadcastBytes"
@@ -56,20 +56,9 @@ class Lookup:
         names = [key] if isinstance(key, str) else list(key)
         if self.is_small:
             return many.join(self.rows, names, how)
-        whole_key = F.struct(*names) if len(names) > 1 else F.col(names[0])
-        counts, size = checkpoint_and_measure(many.groupBy(whole_key.alias("_hot")).count(), rows=F.sum("count"))
-        share = math.ceil((size["rows"] or 1) / shuffle_partitions(many.sparkSession))
-        # Fewer keys than partitions can exceed the share, which bounds this broadcast.
-        hot = counts.where(F.col("count") > share).select("_hot", F.ceil(F.col("count") / share).alias("_salts"))
-        salts = F.coalesce("_salts", F.lit(1))
-        content = F.xxhash64(*(quoted(name) for name, kind in many.dtypes if "map<" not in kind))
-        left, right = (
-            side.join(F.broadcast(hot), whole_key.eqNullSafe(F.col("_hot")), "left")
-            .withColumn("_salt", salt)
-            .drop("_hot", "_salts")
-            for side, salt in ((many, F.pmod(content, salts)), (self.rows, F.explode(F.sequence(F.lit(0), salts - 1))))
-        )
-        return left.join(right, [*names, "_salt"], how).drop("_salt")
+        counts, size = checkpoint_and_measure(many.groupBy(whole_key(names).alias("_hot")).count(), rows=F.sum("count"))
+        hot = hot_keys(counts, fair_share(many.sparkSession, size["rows"] or 0))
+        return salted_join(many, self.rows, names, hot, how)
 
 
 def as_lookup(rows: DataFrame, max_bytes: int | None = None) -> DataFrame:

@@ -13,9 +13,9 @@ from operator import add
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from valuelink.operators.lookup import as_lookup
+from valuelink.operators.lookup import Lookup
 from valuelink.operators.ranking import number_rows, top_per_group
-from valuelink.session import checkpoint, checkpoint_and_measure, concurrently
+from valuelink.session import checkpoint, concurrently
 
 FAN_OUT = 12
 
@@ -31,22 +31,22 @@ def nearest_neighbours(
     # One more than asked for, since the point itself may be among them. Of candidates on one spot, no more can win.
     enough = count + 1
     contenders = top_per_group(candidates.select(group, key, *axes), [group, *axes], [key], enough, "_tie").drop("_tie")
-    leaves = number_rows(_with_z_order(contenders, group, axes), ["_z", *axes, key], [group]).select(
+    placed = number_rows(_with_z_order(contenders, group, axes), ["_z", *axes, key], [group]).select(
         group,
         (F.col("place") - 1).alias("place"),
         F.col(key).alias("neighbour"),
         *(F.col(axis).alias(f"{axis}_at") for axis in axes),
     )
-    leaves, largest = checkpoint_and_measure(leaves, place=F.max("place"))
+    leaves = Lookup(placed.withColumn("box", F.floor(F.col("place") / FAN_OUT)), place=F.max("place"))
 
     at_the_root = {"box": F.lit(0).cast("bigint"), "reach": F.lit(float("inf"))}
     frontier = points.select(group, key, *axes).withColumns(at_the_root)
-    levels = (partial(_boxes, leaves, group, axes, box_size) for box_size in _box_sizes(largest["place"] or 0))
+    levels = (partial(_boxes, leaves.stored, group, axes, size) for size in _box_sizes(leaves.measured["place"] or 0))
     for boxes in concurrently(points.sparkSession, *levels):
         frontier = _descend(frontier, boxes, group, key, axes, enough)
 
     found = (
-        frontier.join(leaves.withColumn("box", F.floor(F.col("place") / FAN_OUT)), [group, "box"])
+        _open_boxes(frontier, leaves, group)
         .withColumn("distance", _length(F.col(axis) - F.col(f"{axis}_at") for axis in axes))
         .where((F.col("distance") <= F.col("reach")) & (F.col("neighbour") != F.col(key)))
         .select(key, "neighbour", "distance")
@@ -68,7 +68,7 @@ def _with_z_order(rows: DataFrame, group: str, axes: Sequence[str]) -> DataFrame
         for bit in range(bits)
         for axis in range(len(axes))
     )
-    in_cube = rows.join(as_lookup(cubes), group).withColumn("_cells", cells)
+    in_cube = Lookup(cubes).attach(rows, group, "inner").withColumn("_cells", cells)
     return in_cube.select(*rows.columns, F.expr(interleaved).alias("_z"))
 
 
@@ -82,9 +82,9 @@ def _box_sizes(last_place: int) -> list[int]:
     return sizes
 
 
-def _boxes(leaves: DataFrame, group: str, axes: Sequence[str], box_size: int) -> DataFrame:
+def _boxes(leaves: DataFrame, group: str, axes: Sequence[str], box_size: int) -> Lookup:
     """One level of the tree: each ``child`` with its bounds and the ``box`` above it."""
-    return as_lookup(
+    return Lookup(
         leaves.groupBy(group, F.floor(F.col("place") / box_size).alias("child"))
         .agg(
             F.count("*").alias("members"),
@@ -95,16 +95,22 @@ def _boxes(leaves: DataFrame, group: str, axes: Sequence[str], box_size: int) ->
     )
 
 
-def _descend(
-    frontier: DataFrame, boxes: DataFrame, group: str, key: str, axes: Sequence[str], enough: int
-) -> DataFrame:
+def _open_boxes(frontier: DataFrame, contents: Lookup, group: str) -> DataFrame:
+    """Join each point to the ``contents`` of its boxes, however many points crowd into one.
+
+    Beyond the broadcast limit the points are read twice, to count and to salt them, so they are stored first.
+    """
+    return contents.attach(frontier if contents.is_small else checkpoint(frontier), [group, "box"], "inner")
+
+
+def _descend(frontier: DataFrame, boxes: Lookup, group: str, key: str, axes: Sequence[str], enough: int) -> DataFrame:
     """Replace each point's boxes by their children within ``reach``, the radius known to hold enough candidates."""
     gaps = [(F.col(f"{axis}_low") - F.col(axis), F.col(axis) - F.col(f"{axis}_high")) for axis in axes]
     nearest = _length(F.greatest(below, above, F.lit(0.0)) for below, above in gaps)
     furthest = _length(F.least(below, above) for below, above in gaps)
     reach = F.least("reach", F.when(F.col("members") >= enough, furthest))
     return (
-        frontier.join(boxes, [group, "box"])
+        _open_boxes(frontier, boxes, group)
         .where(nearest <= F.col("reach"))
         .select(group, key, *axes, F.col("child").alias("box"), nearest.alias("nearest"), reach.alias("reach"))
         .withColumn("reach", F.min("reach").over(Window.partitionBy(key)))

@@ -10,7 +10,8 @@ def join_within_days(
     """Pair rows of equal ``key`` whose ``later[end]`` is ``days`` (both included) after ``earlier[start]``.
 
     Time is cut into periods as long as the range, and the period joins the key. A row thus meets the rows of at
-    most two periods instead of its key's whole history.
+    most two periods instead of its key's whole history. A key's period is one task's work, so reduce both sides
+    to their distinct or summed rows per key and day first; the calendar then bounds it, however hot the key is.
     """
     fewest, most = days
     length = most - fewest + 1

@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from valuelink.functions.text import fold_name
+from valuelink.operators.lookup import Lookup
 from valuelink.operators.ranking import top_rows
+from valuelink.session import checkpoint
 from valuelink.sources.sheet import TERMS
 
 # Transaction codes: signed, signed again, and released.
@@ -36,16 +38,17 @@ def distinct_signings(transactions: DataFrame, codes: Sequence[str] = SIGNING_CO
 def attach_terms(signings: DataFrame, sheet: DataFrame) -> DataFrame:
     """One contract per signing and sheet line of that name, or one with null terms if there is no such line.
 
-    Spark cannot split the right side of a left join. So a signing first finds the stretches of the sheet in which
-    its name occurs, and then the lines of each; a name that fills the sheet is shared among many tasks.
+    A sheet that measures small is broadcast. Otherwise a signing first finds the stretches of the sheet in which its
+    name occurs, and then the lines of each. Both joins are salted, so a name is shared among many tasks whether it
+    fills the feed, the sheet or both.
     """
-    lines = sheet.select("join_key", "line_no", *TERMS, F.floor(F.col("line_no") / _LINES_PER_STRETCH).alias("stretch"))
-    return (
-        signings.withColumn("join_key", fold_name("player_name"))
-        .join(lines.select("join_key", "stretch").distinct(), "join_key", "left")
-        .join(lines, ["join_key", "stretch"], "left")
-        .drop("join_key", "stretch")
-    )
+    stretch = F.floor(F.col("line_no") / _LINES_PER_STRETCH).alias("stretch")
+    lines = Lookup(sheet.where(F.col("join_key").isNotNull()).select("join_key", "line_no", *TERMS, stretch))
+    sought, key = signings.withColumn("join_key", fold_name("player_name")), ["join_key"]
+    if not lines.is_small:
+        key = ["join_key", "stretch"]
+        sought = checkpoint(Lookup(lines.stored.select(*key).distinct()).attach(checkpoint(sought), "join_key"))
+    return lines.attach(sought, key).drop("join_key", "stretch")
 
 
 def aav_counts() -> dict[str, Column]:
