@@ -7,7 +7,7 @@ about six bytes of shuffle, a third of what a Spark row of the same numbers does
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
-from typing import NamedTuple
+from typing import NamedTuple, Protocol
 from urllib.parse import urlparse
 
 import numpy as np
@@ -149,6 +149,12 @@ class _Union(AccumulatorParam):
         return first
 
 
+class View(Protocol):
+    """Whatever answers lookups in a table as ``MappedArrays`` does."""
+
+    def find(self, keys: np.ndarray, shards: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]: ...
+
+
 class MappedArrays:
     """A worker's view of a table. Shards are mapped when first needed, so a machine's workers share their pages.
 

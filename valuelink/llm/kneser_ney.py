@@ -9,7 +9,8 @@ shuffles, each of counts that tasks have already added up:
    last word as well.
 3. What has to be summed across those shards: the totals of contexts, and the continuation counts of single words.
 
-Each writes sorted hash arrays. Scoring maps them into memory and shuffles nothing.
+Each writes sorted hash arrays. ``score`` maps them into every worker's memory and shuffles nothing. For a model that
+no machine can hold, ``score_routed`` sends the lookups to the tasks that map their shards.
 """
 
 import json
@@ -29,11 +30,13 @@ from valuelink.llm.hash_arrays import (
     HashArrays,
     MappedArrays,
     ShardWriter,
+    View,
     add_up,
     add_up_parts,
     from_blocks,
     to_blocks,
 )
+from valuelink.llm.routing import Parcels
 from valuelink.llm.words import Words, hash_texts, scramble, split_words
 from valuelink.session import checkpoint, scratch_path
 from valuelink.sources.folders import Folder
@@ -45,6 +48,7 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 _FIGURES_FILE = "model.json"
 _COUNTING_BYTES = 6 * 2**20
 _SCORING_BYTES = 2 * 2**20
+_SCORES = "n_tokens long, n_known long, unigram_log10_probability double, log10_probability double"
 # The size of the vocabulary is estimated from about so many of its words per shard.
 _CENSUS_WORDS_PER_SHARD = 256
 # The numbers of the padding before a text, of any unseen word, and of the first word in the vocabulary.
@@ -140,9 +144,34 @@ def score(documents: DataFrame, model: KneserNeyModel, text: str = "text") -> Da
     vocabulary. A null or empty text is scored by its end token. Every row stays, repeated ones too, so an empty
     table stays empty; columns of these names are replaced.
     """
-    scorer = per_worker(documents.sparkSession, lambda _: _Scorer(model), None)
-    columns = "n_tokens long, n_known long, unigram_log10_probability double, log10_probability double"
-    scored = with_computed(documents, lambda texts: scorer()(texts), columns, text_of(text), max_bytes=_SCORING_BYTES)
+    tables = (model.vocabulary, model.ngrams, model.totals)
+    scorer = per_worker(documents.sparkSession, lambda _: _Scorer(model, *map(MappedArrays, tables)), None)
+    scored = with_computed(documents, lambda texts: scorer()(texts), _SCORES, text_of(text), max_bytes=_SCORING_BYTES)
+    return _with_perplexity(scored)
+
+
+def score_routed(
+    documents: DataFrame, model: KneserNeyModel, text: str = "text", parcel_bytes: int = _SCORING_BYTES
+) -> DataFrame:
+    """The result of ``score``, with each shard of the model mapped by one task instead of by every worker.
+
+    A task maps one part in ``spark.sql.shuffle.partitions`` of the model, so this suits a model of any size. The price
+    is that the texts, their distinct n-grams per ``parcel_bytes`` and the counts of those are all shuffled.
+    """
+
+    def number_words(texts: pa.Array, vocabulary: View) -> None:
+        _look_up_words(model, vocabulary, split_words(texts))
+
+    def score_texts(texts: pa.Array, **views: View) -> list[np.ndarray]:
+        return _Scorer(model, **views)(texts)
+
+    parcels = Parcels(documents, text, parcel_bytes)
+    parcels.ask(number_words, vocabulary=model.vocabulary)
+    parcels.ask(score_texts, ngrams=model.ngrams, totals=model.totals)
+    return _with_perplexity(parcels.with_computed(score_texts, _SCORES))
+
+
+def _with_perplexity(scored: DataFrame) -> DataFrame:
     return scored.withColumn("perplexity", F.pow(10.0, -F.col("log10_probability") / F.col("n_tokens")))
 
 
@@ -265,9 +294,8 @@ def _context_totals(model: KneserNeyModel, level: np.ndarray) -> np.ndarray:
 class _Scorer:
     """A worker's view of a model, which interpolates order by order over all tokens of a batch at once."""
 
-    def __init__(self, model: KneserNeyModel) -> None:
-        self._model = model
-        self._vocabulary, self._ngrams, self._totals = map(MappedArrays, (model.vocabulary, model.ngrams, model.totals))
+    def __init__(self, model: KneserNeyModel, vocabulary: View, ngrams: View, totals: View) -> None:
+        self._model, self._vocabulary, self._ngrams, self._totals = model, vocabulary, ngrams, totals
 
     def __call__(self, texts: pa.Array) -> list[np.ndarray]:
         model, words = self._model, split_words(texts)
@@ -333,7 +361,7 @@ def _word_numbers(vocabulary: HashArrays, shards: np.ndarray | int, places: np.n
     return np.where(places < 0, _UNKNOWN, _FIRST_WORD + places * vocabulary.shards + shards)
 
 
-def _look_up_words(model: KneserNeyModel, vocabulary: MappedArrays, words: Words) -> tuple[np.ndarray, np.ndarray]:
+def _look_up_words(model: KneserNeyModel, vocabulary: View, words: Words) -> tuple[np.ndarray, np.ndarray]:
     """The number and the training count of each distinct word, then of the end token, then of the padding."""
     keys = _token_hashes(words)
     places, counts = vocabulary.find(keys)
