@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from valuelink.llm import mixing, queries, simhash, toxicity
-from valuelink.llm.batches import stored
 from valuelink.session import store_and_count
 
 
@@ -33,10 +32,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Return each document as often as the mix takes it: not at all, once or twice, and whole however long it is.
 
     Null is a source too, a null or empty text has size 0, repeated rows each count, and an empty table stays empty.
-    The measures are stored beside the documents, so the plan reads them as narrow columns and no text twice.
+    Only sizes and keys are stored for the plan; the texts are not copied.
     """
-    rows = queries.with_mix_measures(docs.select("doc_id", "source", "text", F.struct("*").alias("document")))
-    return mixing.take_copies(queries.plan_source_mix(stored(rows.drop("text")))).select("document.*")
+    rows = docs.select("doc_id", "source", F.struct("*").alias("document"))
+    planned = queries.plan_source_mix(rows, *queries.mix_measures(F.col("document.text")))
+    return mixing.take_copies(planned).select("document.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

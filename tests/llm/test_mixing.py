@@ -65,6 +65,13 @@ def test_repeated_rows_and_nulls_still_meet_the_target():
     assert {row["copies"] for row in found} == {1, 2} and found[-2]["copies"] == 1
 
 
+@pytest.mark.parametrize("volume", [0.1, 0.3, 0.5, 0.9])
+def test_rows_of_one_random_number_go_by_quality_and_share_what_is_left(volume):
+    rows = [(None, "a", 10, merit) for merit in (1.0, 2.0, 3.0, 4.0) for _ in range(25)]
+    drawn = [merit for (merit,) in rows_of(take_copies(plan(rows, {"a": 1.0}, volume=volume)).select("merit"))]
+    assert sorted(drawn) == [merit for *_, merit in rows[-round(100 * volume) :]]
+
+
 def test_clashing_columns_and_an_empty_table():
     columns = "doc_id long, source string, size string, copies string, key int, row int, weight map<string, int>"
     rows = frame([(1, "a", "big", "many", 2, 3, [("k", 4)])], columns)

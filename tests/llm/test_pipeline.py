@@ -5,7 +5,8 @@ from collections import Counter
 
 import corpus_pipeline
 from tests.llm.corpus import by_id, prose, write_table
-from tests.support import assert_rows
+from tests.support import assert_rows, data_dir, rows_of
+from valuelink.llm import queries
 
 COLUMNS = "doc_id long, text string, source string, size string, copies string, toxicity string, row int, epoch int"
 LABELS = "doc_id long, toxic int"
@@ -37,6 +38,15 @@ def test_every_stage_takes_effect_and_keeps_the_columns(spark, tmp_path):
     assert_rows(corpus_pipeline.run(spark, folder), [tuple(row.values()) for row in results[-1]])
 
 
+def test_the_mix_takes_what_its_plan_says_straight_from_the_input_files(spark):
+    folder = data_dir("sf0.01")
+    docs = queries.read_table(spark, folder, "documents")
+    mixed = corpus_pipeline.mix_sources(spark, docs, folder)
+    planned = queries.source_mix(spark, folder).where("copies > 0").select("doc_id", "copies")
+    assert_rows(mixed.groupBy("doc_id").count(), rows_of(planned))
+    assert mixed.inputFiles() == docs.inputFiles()
+
+
 def test_empty_tables(spark, tmp_path):
     write_table(tmp_path, "labels", [], LABELS)
     assert_rows(corpus_pipeline.run(spark, write_table(tmp_path, "documents", [], COLUMNS)), [])

@@ -4,8 +4,9 @@ A source first gives as many complete epochs as fit its target. For the rest, ea
 divided by its quality, and documents are taken by ascending key while their running size stays within the budget.
 
 The running sum has two levels, so that no task sorts a whole source: a source of n documents is cut into about √n
-ranges of keys, the ranges' sizes are summed, and only the range in which the budget ends is sorted. No other
-document is shuffled.
+ranges of keys, the ranges' sizes are summed, and only the range in which the budget ends is sorted. All that is done
+on a stored table of sizes and keys, and gives each source its last key. The documents are then held against that key
+where they lie. None is copied, and only those that may tie with it are shuffled.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -51,33 +52,33 @@ def plan_mix(
         F.greatest(size.cast("long"), F.lit(0)).alias("size"),
         F.least(F.greatest(quality, F.lit(MIN_QUALITY)), F.lit(MAX_QUALITY)).alias("quality"),
         (-F.log(uniform)).alias("exponential"),
-    ).withColumn("key", F.col("exponential") / F.col("quality"))
+    )
+    # No key is null. Unless the optimizer can see that, it works out every quality once more to filter for it.
+    drawn = drawn.withColumn("key", F.coalesce(F.col("exponential") / F.col("quality"), F.lit(0.0)))
 
-    keys = checkpoint(drawn.select("source", "size", "quality", "key"))
+    keys = checkpoint(drawn.drop("row"))
     sources = keys.groupBy("source").agg(
         F.sum("size").alias("source_size"),
         F.avg("quality").alias("mean_quality"),
         F.ceil(F.sqrt(F.count("*"))).alias("ranges"),
     )
     named = weights.select(F.struct(F.col("source").alias("name")).alias("source"), "weight")
-    targets = Lookup(source_targets(sources, named, volume, max_epochs))
-    key_range = F.floor(-F.expm1(-F.col("key") * F.col("mean_quality")) * F.col("ranges"))
-    range_sizes = targets.attach(keys, "source").groupBy("source", key_range.alias("range")).agg(
-        F.sum("size").alias("range_size")
-    )
-    placed = Lookup(_budget_ends(targets.attach(range_sizes, "source"))).attach(drawn, "source")
+    placed = Lookup(_last_keys(keys, source_targets(sources, named, volume, max_epochs))).attach(drawn, "source")
 
-    by_key = Window.partitionBy("source").orderBy("key", "size", F.xxhash64(F.col("row").cast("string")))
-    running = F.sum("size").over(by_key.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    in_last_range = key_range == F.col("last_range")
-    decided = placed.where(~in_last_range).withColumn("is_drawn", key_range < F.col("last_range"))
-    sorted_out = placed.where(in_last_range).withColumn("is_drawn", running - F.col("size") / 2 < F.col("budget_left"))
+    # Ties are picked out by the random number, which unlike the key takes no look at a document's text.
+    may_tie = F.col("exponential").between(F.col("lowest_tied"), F.col("highest_tied"))
+    among_ties = Window.partitionBy("source", "key").orderBy("size", F.xxhash64(F.col("row").cast("string")))
+    running = F.sum("size").over(among_ties.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    is_earlier = F.col("key") < F.col("last_key")
+    still_fits = (F.col("key") == F.col("last_key")) & (running - F.col("size") / 2 < F.col("budget"))
+    decided = placed.where(~may_tie).withColumn("is_drawn", is_earlier)
+    sorted_out = placed.where(may_tie).withColumn("is_drawn", is_earlier | still_fits)
 
     row = F.col("row")
     for name in ("size", "source_size", "target"):
         row = row.withField(name, F.col(name))
     row = row.withField("copies", F.col("epochs") + F.col("is_drawn").cast("long"))
-    return decided.select(row.alias("row")).unionByName(sorted_out.select(row.alias("row"))).select("row.*")
+    return decided.unionByName(sorted_out).select(row.alias("row")).select("row.*")
 
 
 def take_copies(planned: DataFrame) -> DataFrame:
@@ -120,19 +121,37 @@ def prose_quality(text: Column) -> Column:
     return F.greatest(1 - 5 * F.coalesce(F.try_divide(odd_characters, F.length(text)), F.lit(0.0)), F.lit(0.1))
 
 
-def _budget_ends(ranges: DataFrame) -> DataFrame:
-    """Per source its complete ``epochs``, the ``last_range`` that the rest reaches, and the ``budget_left`` there."""
+def _last_keys(keys: DataFrame, targets: DataFrame) -> DataFrame:
+    """Per source its complete ``epochs``, the ``last_key`` that the rest reaches, and the ``budget`` left for that.
+
+    The documents with this key have random numbers from ``lowest_tied`` to ``highest_tied``.
+    """
     epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     rest = F.least(F.col("target") - epochs * F.col("source_size"), F.col("source_size"))
-    in_order = Window.partitionBy("source").orderBy("range")
+    budgets = Lookup(targets.withColumns({"epochs": epochs, "budget": rest}))
+
+    key_range = F.floor(-F.expm1(-F.col("key") * F.col("mean_quality")) * F.col("ranges"))
+    step_size = F.sum("size").alias("step_size")
+    ranges = budgets.attach(keys, "source").groupBy("source", key_range.alias("last_range")).agg(step_size)
+    last_ranges = Lookup(_budget_end(budgets.attach(ranges, "source"), "last_range"))
+
+    distinct_keys = (
+        last_ranges.attach(keys, "source")
+        .where(key_range == F.col("last_range"))
+        .groupBy("source", "source_size", "target", "epochs", "budget", F.col("key").alias("last_key"))
+        .agg(step_size, F.min("exponential").alias("lowest_tied"), F.max("exponential").alias("highest_tied"))
+    )
+    return _budget_end(distinct_keys, "last_key")
+
+
+def _budget_end(steps: DataFrame, order: str) -> DataFrame:
+    """Each source's first step whose running ``step_size`` reaches the ``budget``, with what is left of that for it."""
+    in_order = Window.partitionBy("source").orderBy(order)
     return (
-        ranges.withColumns({"epochs": epochs, "rest": rest, "through": F.sum("range_size").over(in_order)})
-        .where(F.col("through") >= F.col("rest"))
+        steps.withColumn("through", F.sum("step_size").over(in_order))
+        .where(F.col("through") >= F.col("budget"))
         .withColumn("place", F.row_number().over(in_order))
         .where(F.col("place") == 1)
-        .select(
-            *("source", "source_size", "target", "epochs", "mean_quality", "ranges"),
-            F.col("range").alias("last_range"),
-            (F.col("rest") - (F.col("through") - F.col("range_size"))).alias("budget_left"),
-        )
+        .withColumn("budget", F.col("budget") - (F.col("through") - F.col("step_size")))
+        .drop("through", "place", "step_size")
     )

@@ -49,8 +49,8 @@ def main_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many of each document's words the training mix takes, repeats counted."""
-    measured = with_mix_measures(read_table(spark, sf_dir, "documents")).select("doc_id", "source", "size", "quality")
-    planned = plan_source_mix(checkpoint(measured))
+    measured = read_table(spark, sf_dir, "documents").select("doc_id", "source", *mix_measures(F.col("text")))
+    planned = plan_source_mix(checkpoint(measured), F.col("size"), F.col("quality"))
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return planned.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
@@ -163,17 +163,17 @@ def fit_toxicity(spark: SparkSession, sf_dir: str) -> toxicity.ToxicityModel:
     return toxicity.fit(read_table(spark, sf_dir, "documents"), labels)
 
 
-def with_mix_measures(documents: DataFrame) -> DataFrame:
-    """Add the ``size`` and ``quality`` of the training mix, which is measured in words and prefers plain prose."""
-    return documents.withColumns({"size": word_count(F.col("text")), "quality": mixing.prose_quality(F.col("text"))})
+def mix_measures(text: Column) -> tuple[Column, Column]:
+    """A text's ``size`` and ``quality`` in the training mix, which is measured in words and prefers plain prose."""
+    return word_count(text).alias("size"), mixing.prose_quality(text).alias("quality")
 
 
-def plan_source_mix(documents: DataFrame) -> DataFrame:
-    """The plan of the training mix, for documents ``with_mix_measures``."""
+def plan_source_mix(documents: DataFrame, size: Column, quality: Column) -> DataFrame:
+    """The plan of the training mix, by the documents' ``mix_measures``."""
     sources = number_rows(documents.select("source").distinct(), [F.asc_nulls_last("source")])
     turn = ((F.col("place") - 1) % len(SOURCE_WEIGHTS)).cast("int")
     weights = sources.select("source", F.get(F.lit(list(SOURCE_WEIGHTS)), turn).alias("weight"))
-    return mixing.plan_mix(documents, weights, F.col("size"), F.col("quality"), MIX_VOLUME, MAX_EPOCHS)
+    return mixing.plan_mix(documents, weights, size, quality, MIX_VOLUME, MAX_EPOCHS)
 
 
 def encode_documents(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
