@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 
 from tests.league import table
 from tests.support import assert_rows, rows_of, session_options
-from valuelink.operators import graph
+from valuelink.operators import graph, lookup
+from valuelink.operators.backfitting import additive_effects
 from valuelink.operators.bootstrap import bootstrap_mean_intervals
 from valuelink.operators.lookup import BROADCAST_SETTING, MAX_BROADCAST_BYTES, Lookup
 from valuelink.operators.salting import salted_join
@@ -60,6 +61,21 @@ def test_the_links_of_a_hub_are_shared_among_tasks(monkeypatch):
     assert share_of_busiest_task(joins[0]) < 0.6
 
 
+def test_a_level_that_meets_all_others_is_shared_among_tasks_and_keeps_its_effect(monkeypatch):
+    joins = []
+
+    def recorded(*arguments):
+        joins.append(salted_join(*arguments))
+        return joins[-1]
+
+    monkeypatch.setattr(lookup, "salted_join", recorded)
+    passes = table([("hub", f"r{n}", n % 3 - 1.0) for n in range(300)], "passer string, receiver string, epa double")
+    effects = additive_effects(passes, {"passer": "passer", "receiver": "receiver"}, "epa", shrinkage=1.0, sweeps=1)
+    receivers = [("receiver", f"r{n}", 1, (n % 3 - 1) / 2) for n in range(300)]
+    assert_rows(effects, [("passer", "hub", 300, 0.0), *receivers])
+    assert len(joins) == 2 and all(share_of_busiest_task(joined) < 0.5 for joined in joins)
+
+
 def test_a_name_that_fills_the_feed_meets_each_of_its_sheet_lines_once():
     names = ["Hot Name", " hot name"] * 150 + ["Twice Listed", "Unlisted", ""]
     lines = [(1, "HOT NAME"), (2, "Hot Name"), (3, "Twice Listed"), (4, None), (90_000, "twice listed")]

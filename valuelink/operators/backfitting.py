@@ -7,7 +7,7 @@ from itertools import permutations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from valuelink.operators.lookup import as_lookup
+from valuelink.operators.lookup import Lookup
 from valuelink.session import checkpoint, checkpoint_and_measure, store_and_count
 
 LINKS_PER_SHARD = 100_000
@@ -39,7 +39,7 @@ def additive_effects(
         mean=F.try_divide(F.sum("total"), F.sum("rows")),
     )
     members = [F.struct(F.lit(name).alias("factor"), F.col(column).alias("level")) for name, column in factors.items()]
-    levels = as_lookup(
+    levels = Lookup(
         cells.select(F.explode(F.array(*members)).alias("member"), "rows", "total")
         .groupBy("member")
         .agg(F.sum("rows").alias("rows"), F.sum("total").alias("total"))
@@ -51,7 +51,7 @@ def additive_effects(
             }
         )
     )
-    all_links = _links(cells, levels, members, shrinkage).unionByName(_carriers(levels, list(factors)))
+    all_links = _links(cells, levels, members, shrinkage).unionByName(_carriers(levels.stored, list(factors)))
     stored, size = store_and_count(all_links)
     links = [stored.where(F.col("update") == factor).drop("update") for factor in factors]
     if size <= links_per_shard:
@@ -60,34 +60,31 @@ def additive_effects(
         partitions = min(math.ceil(size / links_per_shard), _MAX_PARTITIONS)
         links = [weights.repartition(partitions, "source_id", "shard").persist() for weights in links]
 
-    effects = levels.select("id", "shards", F.lit(0.0).alias("effect"))
+    effects = levels.stored.select("id", "shards", F.lit(0.0).alias("effect"))
     try:
         for _ in range(sweeps):
             effects = checkpoint(reduce(_update, links, effects))
     finally:
         for weights in links:
             weights.unpersist()
-    return levels.join(effects, "id").select("member.*", "rows", "effect")
+    return levels.rows.join(effects, "id").select("member.*", "rows", "effect")
 
 
-def _links(cells: DataFrame, levels: DataFrame, members: list[Column], shrinkage: float) -> DataFrame:
+def _links(cells: DataFrame, levels: Lookup, members: list[Column], shrinkage: float) -> DataFrame:
     """By how much each source's effect lowers that of a level it occurs with, whose effect is otherwise ``alone``."""
-    pairs = F.array(*(F.struct(a.alias("source"), b.alias("member")) for a, b in permutations(members, 2)))
-    return (
-        cells.select(F.inline(pairs), "rows")
-        .groupBy("source", "member")
-        .agg(F.sum("rows").alias("together"))
-        .join(levels.selectExpr("member AS source", "id AS source_id", "shards AS split"), "source")
-        .join(levels, "member")
-        .select(
-            F.col("member.factor").alias("update"),
-            "source_id",
-            F.pmod(F.hash("id"), "split").alias("shard"),
-            "id",
-            "shards",
-            "alone",
-            (-F.col("together") / (F.col("rows") + shrinkage)).alias("weight"),
-        )
+    pairs = F.array(*(F.struct(a.alias("member"), b.alias("other")) for a, b in permutations(members, 2)))
+    together = cells.select(F.inline(pairs), "rows").groupBy("member", "other").agg(F.sum("rows").alias("together"))
+    from_sources = levels.attach(together, "member", "inner").selectExpr(
+        "other AS member", "together", "id AS source_id", "shards AS split"
+    )
+    return levels.attach(from_sources, "member", "inner").select(
+        F.col("member.factor").alias("update"),
+        "source_id",
+        F.pmod(F.hash("id"), "split").alias("shard"),
+        "id",
+        "shards",
+        "alone",
+        (-F.col("together") / (F.col("rows") + shrinkage)).alias("weight"),
     )
 
 
