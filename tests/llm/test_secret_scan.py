@@ -21,12 +21,12 @@ from tests.support import data_dir, executed_plan
 from valuelink.llm import crf, queries, secret_scan
 
 
-def plain_matches(text: str | None) -> list[tuple[str, int, int]]:
+def plain_matches(text: str | None, whole: bool = False) -> list[tuple[str, int, int]]:
     """Every leftmost match of each kind, of which the short ones are then dropped."""
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = [("assign", f"(?ai){assign}", 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole else group))
         for kind, pattern, group, shortest in kinds
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -168,12 +168,21 @@ def test_tables_without_text(spark, tmp_path, texts):
     assert [row["spans"] for row in by_id(queries.document_secrets(spark, folder))] == [""] * len(texts)
 
 
+def test_an_assignment_is_reported_from_its_name_but_only_its_value_is_masked(spark, tmp_path):
+    texts = [f'é Token = "{"0a" * 12}"', "secret=abcde", "secret=abcdef"]
+    folder = write_table(tmp_path, "documents", list(enumerate(texts)), "doc_id long, text string")
+    rows, listed = by_id(queries.document_secrets(spark, folder)), ["assign:2:35,hex:11:35", "", "assign:0:13"]
+    assert [row["base_sha256"] for row in rows] == [hashlib.sha256(spans.encode()).hexdigest() for spans in listed]
+    assert rows[0]["spans"] == listed[0]
+    assert by_id(queries.redacted_texts(spark, folder))[0]["text"] == 'é Token = "[SECRET]"'
+
+
 def test_the_sample_documents(spark):
     found = queries.document_secrets(spark, data_dir("sf0.01"))
     texts = {row["doc_id"]: row["text"] for row in read_rows(data_dir("sf0.01"), "documents")}
     rows = by_id(found)
     for doc_id, *counts, digest, spans in (row.values() for row in rows):
-        matches = plain_matches(texts[doc_id])
+        matches = plain_matches(texts[doc_id], whole=True)
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in matches)
         assert counts == [sum(span[0] == kind for span in matches) for kind in ("assign", "access", "hex")]
         assert (digest, spans) == (hashlib.sha256(listed.encode()).hexdigest(), listed)

@@ -62,12 +62,12 @@ class Span(NamedTuple):
     end: int
 
 
-def scan(documents: DataFrame, model: crf.ChainModel, text: str = "text") -> DataFrame:
+def scan(documents: DataFrame, model: crf.ChainModel, text: str = "text", whole_matches: bool = False) -> DataFrame:
     """Add the ``secrets`` of each whole text, each with its ``kind``, ``start`` and ``end``.
 
     All matches of ``PATTERNS`` are there, and what the model has ``tagged`` unless a match covers it or it is shorter
     than ``MIN_TAGGED_LENGTH``. Spans of different kinds may overlap. They come by start, and then in the order of the
-    patterns with the tagged last.
+    patterns with the tagged last. The span of an assignment is its value, or with ``whole_matches`` starts at its name.
 
     A null or empty text has none. Every row stays, repeated ones too, so an empty table stays empty; a column of
     that name is replaced.
@@ -75,7 +75,7 @@ def scan(documents: DataFrame, model: crf.ChainModel, text: str = "text") -> Dat
     tagger = per_worker(documents.sparkSession, lambda arrays: crf.ChainModel(**arrays), vars(model))
 
     def compute(texts: pa.Array) -> list[list[list[Span]]]:
-        return [list(map(_merged, _matched(texts), _tagged(texts, tagger())))]
+        return [list(map(_merged, _matched(texts, whole_matches), _tagged(texts, tagger())))]
 
     return with_computed(documents, compute, f"secrets {SPANS}", text_of(text))
 
@@ -132,13 +132,14 @@ def fit(
     return crf.train(features, tags, FEATURE_COUNT, len((OUTSIDE, BEGIN, INSIDE)), EPOCHS)
 
 
-def _matched(texts: pa.Array) -> list[list[Span]]:
+def _matched(texts: pa.Array, whole_matches: bool = False) -> list[list[Span]]:
     """Each text's matches of the patterns. Only a text that has one is read again for its places."""
     found: list[list[Span]] = [[] for _ in range(len(texts))]
     for kind, expression, min_length in PATTERNS:
         for row in pc.indices_nonzero(pc.match_substring_regex(texts, expression)).to_pylist():
-            spans = (match.span(match.lastindex) for match in re.finditer(expression, texts[row].as_py(), re.ASCII))
-            found[row] += [Span(kind, start, end) for start, end in spans if end - start >= min_length]
+            for match in re.finditer(expression, texts[row].as_py(), re.ASCII):
+                if len(match[match.lastindex]) >= min_length:
+                    found[row].append(Span(kind, *match.span(0 if whole_matches else match.lastindex)))
     return found
 
 
