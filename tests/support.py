@@ -109,6 +109,19 @@ def session_options(spark: SparkSession, options: dict[str, str]) -> Iterator[No
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def shuffles_written(spark: SparkSession) -> Iterator[dict[str, int]]:
+    """Gives a dictionary that holds, once the block has ended, the ``rows`` and ``bytes`` that its jobs shuffled."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    written, first = {}, context.dagScheduler().nextStageId()
+    yield written
+    context.listenerBus().waitUntilEmpty()
+    numbers = filter(tracker.getStageInfo, range(first, context.dagScheduler().nextStageId()))
+    stages = [context.statusStore().lastStageAttempt(number) for number in numbers]
+    written["rows"] = sum(stage.shuffleWriteRecords() for stage in stages)
+    written["bytes"] = sum(stage.shuffleWriteBytes() for stage in stages)
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [repr(round(value, 6) + 0.0) for value in row if isinstance(value, float)]

@@ -13,7 +13,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.league import table
-from tests.support import assert_rows, data_dir, executed_plan, plain_ratio, rows_of, session_options
+from tests.support import assert_rows, data_dir, executed_plan, plain_ratio, rows_of, session_options, shuffles_written
+from valuelink.functions import key_blocks
 from valuelink.functions.key_tree import KeyTree
 from valuelink.functions.similarity import common_lengths, encode, like_sized, position_masks
 from valuelink.functions.text import name_key
@@ -124,6 +125,33 @@ def test_join_within_one_table_gives_each_pair_once():
     assert sorted(tuple(sorted(pair)) for pair in found) == expected
 
 
+@pytest.mark.parametrize("threshold", [40, 85, 100])
+def test_buckets_give_each_pair_once_however_they_are_cut_into_blocks(spark, monkeypatch, threshold):
+    monkeypatch.setattr(key_blocks, "SIGNATURES_PER_BLOCK", 20_000)
+    monkeypatch.setattr(key_blocks, "MEETINGS_PER_STEP", 2_000)
+    left, right = two_sides()
+    scored = [(a, b, ratio(a, b), round(ratio(a, b))) for a, b in product(left, right)]
+    with session_options(spark, {BROADCAST_SETTING: "0"}):
+        found = similar_keys(keys(left), keys(right), threshold)
+    assert_rows(found, [pair for pair in scored if pair[3] >= threshold])
+
+
+def test_tiles_within_one_table_give_each_pair_once(spark):
+    values = sorted([key for key in two_sides()[0] if len(key) < 45] + ["drol athe", "athe drol", "dorl athe"])
+    with session_options(spark, {BROADCAST_SETTING: "0"}):
+        found = similar_keys_within(keys(values), 85, keys_per_tile=16).select("left_key", "right_key")
+    assert_rows(found, [pair for pair in combinations(values, 2) if round(ratio(*pair)) >= 85])
+
+
+def test_a_large_join_shuffles_a_key_per_route_and_not_per_signature(spark):
+    rng = random.Random(5)
+    names = ["".join(rng.choices("eeeaaarrnniillooosttmhdcuybkg", k=21)) for _ in range(2_000)]
+    with shuffles_written(spark) as written:
+        found = similar_keys_within(keys([*names, *(name + "s" for name in names)]), 85)
+        assert_rows(found.select("left_key", "right_key"), [(name, name + "s") for name in names])
+    assert 0 < written["rows"] < 50 * 2 * len(names)
+
+
 def test_very_long_repetitive_keys_count_in_full():
     found = similar_keys_within(keys(["ab" * 15_000, "ab" * 14_000, "ab" * 9_000 + "z" * 12_000]), 85)
     assert_rows(found.select("ratio"), [(200 * 28_000 / 58_000,)])

@@ -10,6 +10,10 @@ negatives", 2016). Unrelated keys seldom share a signature, because it keeps hal
 
 The code doubles with every further edit. Keys long enough to be more than eleven edits apart are therefore also signed
 by their *stretches*: seven or so letters in a row, of which a few may be passed over.
+
+A key has hundreds of signatures, too many to store or shuffle. So the choices are grouped into *routes*, each of which
+keeps three given letters in all its choices. Keys that share a signature also read the same in those three letters,
+and the hash of that reading is their *address* on the route. A key travels once per route, and is signed on arrival.
 """
 
 import math
@@ -27,6 +31,11 @@ from valuelink.functions.similarity import ALPHABET, encode, letter_sketches
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SIGNED_KEYS = "name_key string, letters bigint, pairs_low bigint, pairs_high bigint, signatures array<bigint>"
+ADDRESSED_KEYS = "name_key string, addresses array<int>, signature_count bigint"
+
+# An address, divided by ``ROUTE_SLOTS``, leaves its route. All stretches take one route, which has a single address.
+ROUTE_SLOTS = 256
+STRETCH_ROUTE = 0
 
 # The alphabet, roughly by frequency in names. Keeping a common letter tells more keys apart than keeping a rare one.
 _COMMON_FIRST = "earnilost mhdcuybkgjvwpfzxq0123456789"
@@ -37,6 +46,8 @@ _MAX_CODED_EDITS = 11
 _MAX_STRETCH, _SKIPS_PER_STRETCH = 8, 2
 _HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _CHARACTERS_PER_BATCH = 20_000
+_LETTERS_PER_ROUTE = 3
+_CHOICES_PER_STEP = 32
 
 
 class SignatureScheme:
@@ -48,16 +59,86 @@ class SignatureScheme:
         self._common = 2 * threshold - 1
         self._spare = 400 - 2 * self._common
         self._code = _nested_code(_MAX_CODED_EDITS + 1)
+        self._route_letters, self._route_of = _routes(self._code)
         self._stretch = min(_MAX_STRETCH, *map(self._certain_stretch, range(_MAX_CODED_EDITS + 1, 1_000)))
 
     def sign(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Turn rows of ``name_key`` and its word-sorted ``text`` into ``SIGNED_KEYS``, length by length."""
-        for batch in batches:
-            lengths = pc.binary_length(batch["text"]).to_numpy()
-            for length in np.unique(lengths).tolist():
-                alike, step = np.flatnonzero(lengths == length), _CHARACTERS_PER_BATCH // (length + 1) + 1
-                for start in range(0, len(alike), step):
-                    yield self._sign_equally_long(batch.take(alike[start : start + step]), length)
+        for keys, length in _equally_long(batches):
+            yield self._sign_equally_long(keys, length)
+
+    def address(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Turn rows of ``name_key`` and ``text`` into ``ADDRESSED_KEYS``: an address per route that signs the key."""
+        for keys, length in _equally_long(batches):
+            counts = np.bincount(self._route_of[1 : self._choice_limit(length)])
+            counts[STRETCH_ROUTE] = self.signature_counts(length, STRETCH_ROUTE)
+            routes = np.flatnonzero(counts)
+            hashes = _hash_kept_letters(encode(keys["text"]), self._route_letters[routes]) * _HASH_FACTOR
+            addresses = (hashes >> 41).astype(np.int32) * ROUTE_SLOTS + routes.astype(np.int32)
+            yield pa.record_batch(
+                {
+                    "name_key": keys["name_key"],
+                    "addresses": _distinct_per_row(addresses),
+                    "signature_count": np.full(len(keys), counts.sum()),
+                }
+            )
+
+    def reach(self, lengths: np.ndarray | int) -> np.ndarray | int:
+        """The edits from a key to its furthest partner, which has the whole key in common with it."""
+        return lengths * self._spare // self._common
+
+    def allowed_edits(self, total_lengths: np.ndarray) -> np.ndarray:
+        """The most edits with which two keys may still reach the threshold."""
+        return total_lengths - 2 * -(total_lengths * self._common // -400)
+
+    def signature_counts(self, lengths: np.ndarray | int, route: int) -> np.ndarray | int:
+        """How many signatures keys of these lengths have on a route, at most."""
+        if route == STRETCH_ROUTE:
+            per_place = math.comb(self._stretch + _SKIPS_PER_STRETCH - 1, _SKIPS_PER_STRETCH)
+            return (self.reach(lengths) > _MAX_CODED_EDITS) * lengths * per_place
+        return np.flatnonzero(self._route_of == route).searchsorted(self._choice_limit(lengths))
+
+    def sign_on_route(self, codes: np.ndarray, lengths: np.ndarray, route: int) -> tuple[np.ndarray, np.ndarray]:
+        """Row numbers, ascending, and their signatures on one route, for keys in the order of their ``lengths``."""
+        counts, choices = self.signature_counts(lengths, route), self._code[self._route_of == route]
+        rows, signatures = [], []
+        for alike in np.split(np.arange(len(codes)), np.flatnonzero(np.diff(counts)) + 1):
+            letters = codes[alike, : lengths[alike[-1]]]
+            if route == STRETCH_ROUTE:
+                hashes = _distinct_per_row(np.hstack(list(_hash_stretches(letters, self._stretch))))
+                rows.append(alike.repeat(hashes.value_lengths().to_numpy()))
+                signatures.append(hashes.values.to_numpy())
+            else:
+                rows.append(alike.repeat(counts[alike]))
+                signatures.append(_hash_kept_letters(letters, choices[: counts[alike[0]]]).ravel())
+        return np.concatenate(rows), np.concatenate(signatures).view(np.int64)
+
+    def first_routes(self, left: np.ndarray, right: np.ndarray, uneven: np.ndarray, edits: np.ndarray) -> np.ndarray:
+        """One route on which each pair of similar keys is sure to meet: that of the first choice that reads alike.
+
+        ``uneven`` marks the letters that the keys of a pair do not hold equally often. No such choice keeps one.
+        """
+        routes, pending = np.full(len(edits), STRETCH_ROUTE), np.flatnonzero(edits <= _MAX_CODED_EDITS)
+        bits = 1 << np.arange(len(ALPHABET))
+        uneven_bits, choice_bits, keeps = uneven @ bits, self._code @ bits, np.pad(self._code, ((0, 0), (0, 1)))
+        start = 1
+        while len(pending):
+            stop = start + min(start, _CHOICES_PER_STEP)
+            places, choices = np.nonzero(uneven_bits[pending, None] & choice_bits[start:stop] == 0)
+            pairs, choices, start = pending[places], choices + start, stop
+            first, second = left[pairs], right[pairs]
+            in_first, in_second = keeps[choices[:, None], first], keeps[choices[:, None], second]
+            differs = np.zeros(first.shape, bool)
+            differs[in_first] = first[in_first] != second[in_second]
+            reads_alike = ~differs.any(axis=1)
+            settled, earliest = np.unique(pairs[reads_alike], return_index=True)
+            routes[settled] = self._route_of[choices[reads_alike][earliest]]
+            pending = pending[routes[pending] == STRETCH_ROUTE]
+        return routes
+
+    def _choice_limit(self, lengths: np.ndarray | int) -> np.ndarray | int:
+        """A key is signed with the words of the code before this one."""
+        return 2 << np.minimum(self.reach(lengths), _MAX_CODED_EDITS)
 
     def _certain_stretch(self, edits: int) -> int:
         """Cut the common letters of two keys into so many stretches that one must have few edits; their length."""
@@ -66,12 +147,10 @@ class SignatureScheme:
 
     def _sign_equally_long(self, keys: pa.RecordBatch, length: int) -> pa.RecordBatch:
         codes = encode(keys["text"])[:, :length]
-        # The furthest partner has the whole key in common with it.
-        edits = length * self._spare // self._common
-        signatures = [_hash_kept_letters(codes, self._code[1 : 2 << min(edits, _MAX_CODED_EDITS)])]
-        if edits > _MAX_CODED_EDITS:
+        signatures = [_hash_kept_letters(codes, self._code[1 : self._choice_limit(length)])]
+        if self.reach(length) > _MAX_CODED_EDITS:
             signatures += _hash_stretches(codes, self._stretch)
-        pairs_low, pairs_high = _letter_pair_sketches(codes)
+        pairs_low, pairs_high = letter_pair_sketches(codes)
         return pa.record_batch(
             {
                 "name_key": keys["name_key"],
@@ -83,6 +162,16 @@ class SignatureScheme:
         )
 
 
+def _equally_long(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, int]]:
+    """Small batches in which every ``text`` has one length, and that length."""
+    for batch in batches:
+        lengths = pc.binary_length(batch["text"]).to_numpy()
+        for length in np.unique(lengths).tolist():
+            alike, step = np.flatnonzero(lengths == length), _CHARACTERS_PER_BATCH // (length + 1) + 1
+            for start in range(0, len(alike), step):
+                yield batch.take(alike[start : start + step]), length
+
+
 def _nested_code(dimension: int) -> np.ndarray:
     """The words of a linear code over the alphabet, ordered so that the first ``2**k`` form a code too.
 
@@ -97,14 +186,34 @@ def _nested_code(dimension: int) -> np.ndarray:
     return words
 
 
+def _routes(code: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The letters of each route, and the route of each word of the code.
+
+    A word without a route opens one, on those of its commonest letters that serve most other such words. Early words
+    count more, since later ones sign long keys only.
+    """
+    letters, route_of = [np.zeros(len(ALPHABET), bool)], np.full(len(code), STRETCH_ROUTE)
+    demand, common_first = np.maximum(np.arange(len(code)), 128) ** -2.0, _RANKS.argsort()
+    for word in range(1, len(code)):
+        if route_of[word] == STRETCH_ROUTE:
+            commonest = common_first[code[word, common_first]][: 2 * _LETTERS_PER_ROUTE]
+            options = np.array(list(combinations(commonest, _LETTERS_PER_ROUTE)))
+            served = code[:, options].all(axis=2) & (route_of == STRETCH_ROUTE)[:, None]
+            best = (demand @ served).argmax()
+            route_of[served[:, best]] = len(letters)
+            letters.append(np.isin(range(len(ALPHABET)), options[best]))
+    return np.array(letters), route_of
+
+
 def _hash_kept_letters(codes: np.ndarray, choices: np.ndarray) -> np.ndarray:
     """For each key and choice of letters, a hash of the choice and of the key without the other letters."""
     letters = np.arange(1, len(ALPHABET) + 1, dtype=np.uint64)
-    factors = np.where(choices.T, _HASH_FACTOR, np.uint64(1))
-    terms = choices.T * letters[:, None]
+    factors = np.where(np.pad(choices.T, ((0, 1), (0, 0))), _HASH_FACTOR, np.uint64(1)).copy()
+    terms = np.pad(choices.T * letters[:, None], ((0, 1), (0, 0))).copy()
     hashes = np.tile(choices @ (np.uint64(256) << letters), (len(codes), 1))
     for characters in codes.T:
-        hashes = hashes * factors[characters] + terms[characters]
+        hashes *= factors.take(characters, axis=0)
+        hashes += terms.take(characters, axis=0)
     return hashes
 
 
@@ -117,15 +226,17 @@ def _hash_stretches(codes: np.ndarray, length: int) -> Iterator[np.ndarray]:
             yield np.lib.stride_tricks.sliding_window_view(codes, picks[-1] + 1, axis=1)[:, :, picks] @ factors
 
 
-def _letter_pair_sketches(codes: np.ndarray) -> list[np.ndarray]:
+def letter_pair_sketches(codes: np.ndarray) -> list[np.ndarray]:
     """Two 64-bit words per key, in which every pair of adjacent letters flips one bit.
 
     An edit replaces one pair by two or two by one, so it changes at most three bits.
     """
-    padded = np.pad(codes, ((0, 0), (1, 1)), constant_values=len(ALPHABET)).astype(np.uint64)
-    hashes = (padded[:, :-1] * 64 + padded[:, 1:]) * _HASH_FACTOR
-    words, bits = np.divmod((hashes >> 57).astype(np.int64), 64)
-    return [np.bitwise_xor.reduce(np.where(words == word, 1 << bits, 0), axis=1) for word in (0, 1)]
+    words, bits = np.divmod((np.arange(64 * 64, dtype=np.uint64) * _HASH_FACTOR >> 57).astype(np.int64), 64)
+    # The padding after a short key flips nothing.
+    words[len(ALPHABET) * 64 + len(ALPHABET)] = -1
+    padded = np.pad(codes, ((0, 0), (1, 1)), constant_values=len(ALPHABET)).astype(np.uint16)
+    pairs = (padded[:, :-1] * 64 + padded[:, 1:]).T.astype(np.intp, order="C")
+    return [np.bitwise_xor.reduce(np.where(words == word, 1 << bits, 0).take(pairs)) for word in (0, 1)]
 
 
 def _distinct_per_row(hashes: np.ndarray) -> pa.ListArray:

@@ -1,44 +1,65 @@
 """Every pair of name keys that reaches a score, without comparing all pairs.
 
-1. Each distinct key becomes one row per signature (see ``functions.signatures``).
-2. The two sides are equi-joined on the signature. If that takes a shuffle, crowded signatures are cut into tiles.
+1. Each distinct key is sent to one bucket per route of its signatures (see ``functions.signatures``). Crowded buckets
+   are cut into tiles.
+2. In each bucket the keys are signed, and the two sides are equi-joined on the signature.
 3. Inside the join, sketches of letters and of adjacent letters rule out nearly all chance collisions.
-4. The pairs that remain are scored exactly.
+4. The pairs that remain are scored exactly. Each comes from one bucket only, so no pair is shuffled.
 
-The steps are the same at every size, and none can lose a pair that reaches the threshold.
+If the signatures of the left side are few enough, they are broadcast instead, and the right keys stay where they are.
+Signatures are never stored or shuffled, and no step can lose a pair that reaches the threshold.
 """
 
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from valuelink.functions.signatures import SIGNED_KEYS, SignatureScheme
+from valuelink.functions.key_blocks import KeyBlock, block_pairs
+from valuelink.functions.signatures import ADDRESSED_KEYS, ROUTE_SLOTS, SIGNED_KEYS, STRETCH_ROUTE, SignatureScheme
 from valuelink.functions.similarity import key_ratio, to_score
 from valuelink.functions.text import sort_words
 from valuelink.operators.lookup import broadcast_limit
 from valuelink.operators.tiling import TILE, crowded_keys, tile
-from valuelink.session import checkpoint_and_measure, concurrently, spread
+from valuelink.session import checkpoint_and_measure, concurrently, shuffle_partitions, spread
 
-KEYS_PER_TILE = 4_096
+KEYS_PER_TILE = 524_288
 
 # Crowding is counted on so many keys in each tile's worth. That sizes the tiles to within a tenth or so.
 _CENSUS_KEYS_PER_TILE = 128
 _BYTES_PER_SIGNATURE = 56
+_BUCKETS_PER_TILE = 16
+_ADDRESSES_PER_TASK = 1_000_000
+# A key has about so many times more signatures on the route of the stretches, whose tiles are that much smaller.
+_STRETCH_WEIGHT = 256
+
+_scheme = cache(SignatureScheme)
 
 
 @dataclass(frozen=True)
 class SignedKeys:
-    """Distinct keys with their signatures for one ``threshold``, and their size in ``bytes`` at a row per signature."""
+    """Distinct keys with their addresses for one ``threshold``.
+
+    Attributes:
+        bytes: Their size at a row per signature.
+        keys: Their number.
+        addresses: The number of addresses that they have together.
+    """
 
     rows: DataFrame
     threshold: int
     bytes: int
+    keys: int
+    addresses: int
 
 
 def sign_keys(keys: DataFrame, threshold: int) -> SignedKeys:
-    """Sign and checkpoint the distinct values of ``name_key``, so that any number of joins can use them."""
+    """Address and checkpoint the distinct values of ``name_key``, so that any number of joins can use them."""
     return sign_distinct(keys.select("name_key").distinct(), threshold)
 
 
@@ -47,11 +68,13 @@ def sign_distinct(keys: DataFrame, threshold: int) -> SignedKeys:
     if not 1 <= threshold <= 100:
         raise ValueError(f"threshold must be from 1 to 100, not {threshold}")
     distinct = spread(keys.select("name_key").dropna(), "name_key")
-    scheme = SignatureScheme(threshold)
-    signed = distinct.withColumn("text", sort_words("name_key")).mapInArrow(scheme.sign, SIGNED_KEYS)
-    size = F.size("signatures").cast("long") * (_BYTES_PER_SIGNATURE + F.octet_length("name_key"))
-    rows, measured = checkpoint_and_measure(signed, bytes=F.sum(size))
-    return SignedKeys(rows, threshold, measured["bytes"] or 0)
+    rows, measured = checkpoint_and_measure(
+        distinct.withColumn("text", sort_words("name_key")).mapInArrow(_scheme(threshold).address, ADDRESSED_KEYS),
+        bytes=F.sum(F.col("signature_count") * (_BYTES_PER_SIGNATURE + F.octet_length("name_key"))),
+        keys=F.count("*"),
+        addresses=F.sum(F.size("addresses")),
+    )
+    return SignedKeys(rows, threshold, **{name: value or 0 for name, value in measured.items()})
 
 
 def similar_keys(left: DataFrame, right: DataFrame, threshold: int, keys_per_tile: int = KEYS_PER_TILE) -> DataFrame:
@@ -66,30 +89,84 @@ def similar_keys(left: DataFrame, right: DataFrame, threshold: int, keys_per_til
 
 def similar_signed(left: SignedKeys, right: SignedKeys, keys_per_tile: int = KEYS_PER_TILE) -> DataFrame:
     """Like ``similar_keys``, for keys that are signed already, both sides for the same threshold."""
-    return _scored(meetings(left, right, keys_per_tile), right.threshold)
+    if _can_broadcast(left):
+        return _scored(meetings(left, right), right.threshold)
+    return _similar_in_buckets(left, right, keys_per_tile)
 
 
-def similar_keys_within(keys: DataFrame, threshold: int) -> DataFrame:
+def similar_keys_within(keys: DataFrame, threshold: int, keys_per_tile: int = KEYS_PER_TILE) -> DataFrame:
     """Like ``similar_keys`` within one table; each pair of different keys comes once."""
     signed = sign_keys(keys, threshold)
-    return _scored(meetings(signed, signed).where(F.col("left_key") < F.col("right_key")), threshold)
+    if _can_broadcast(signed):
+        return _scored(meetings(signed, signed).where(F.col("left_key") < F.col("right_key")), threshold)
+    return _similar_in_buckets(signed, signed, keys_per_tile, ascending=True)
 
 
 def meetings(left: SignedKeys, right: SignedKeys, keys_per_tile: int = KEYS_PER_TILE) -> DataFrame:
     """One row for each signature that a left and a right key share. Their number is the work of the join."""
-    few, many = _per_signature(left.rows, "left"), _per_signature(right.rows, "right")
-    # Spark's own estimate does not know that a key becomes many rows, so the measured size decides on a broadcast.
-    # The right keys then stay spread evenly over their tasks, and no signature can crowd one.
-    if left.bytes <= broadcast_limit(few.sparkSession):
-        return F.broadcast(few).join(many, "signature")
+    # The right keys stay spread evenly over their tasks, so no signature can crowd one.
+    if _can_broadcast(left):
+        return F.broadcast(_per_signature(left, "left")).join(_per_signature(right, "right"), "signature")
+    return _join_in_buckets(left, right, keys_per_tile, KeyBlock.meetings, "signature bigint")
+
+
+def _can_broadcast(keys: SignedKeys) -> bool:
+    """Spark's own estimate does not know that a key becomes many rows, so the measured size decides."""
+    return keys.bytes <= broadcast_limit(keys.rows.sparkSession)
+
+
+def _similar_in_buckets(left: SignedKeys, right: SignedKeys, keys_per_tile: int, ascending: bool = False) -> DataFrame:
+    pairs = _join_in_buckets(left, right, keys_per_tile, partial(KeyBlock.similar, ascending=ascending), "ratio double")
+    return pairs.drop(*TILE).withColumn("score", to_score("ratio")).where(F.col("score") >= right.threshold)
+
+
+def _join_in_buckets(
+    left: SignedKeys, right: SignedKeys, keys_per_tile: int, join: Callable[..., Iterator[dict]], column: str
+) -> DataFrame:
+    """The pairs of keys that ``join`` finds in the blocks of each tile, with its further ``column`` and the tile."""
+    scheme, one_table = _scheme(right.threshold), left is right
+
+    def join_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys = pa.concat_batches(list(batches))
+        place = {name: keys[name][0] for name in TILE}
+        own, others = keys.filter(keys["is_left"]), keys.filter(pc.invert(keys["is_left"]))
+        if one_table and place["left_tile"] == place["right_tile"]:
+            others = own
+        for blocks in block_pairs(own, others, scheme, keys["bucket"][0].as_py() % ROUTE_SLOTS):
+            for found in join(*blocks):
+                if count := len(found["left_key"]):
+                    yield pa.record_batch(found | {name: pa.repeat(value, count) for name, value in place.items()})
+
+    own, others = _tiles(left, right, keys_per_tile)
+    if one_table:
+        # A tile on the diagonal has the same keys on both sides, so they travel once.
+        others = others.where(F.col("left_tile") != F.col("right_tile"))
+    tasks = max(shuffle_partitions(own.sparkSession), (left.addresses + right.addresses) // _ADDRESSES_PER_TASK)
+    return (
+        own.withColumn("is_left", F.lit(True))
+        .unionByName(others.withColumn("is_left", F.lit(False)))
+        .repartition(tasks, "bucket", *TILE)
+        .withColumn("text", sort_words("name_key"))
+        .groupBy("bucket", *TILE)
+        .applyInArrow(join_tile, f"left_key string, right_key string, {column}, left_tile int, right_tile int")
+    )
+
+
+def _tiles(left: SignedKeys, right: SignedKeys, keys_per_tile: int) -> tuple[DataFrame, DataFrame]:
+    """Each side's keys with their buckets and tiles. A bucket gathers addresses of one route, to fill a batch."""
+    buckets = ROUTE_SLOTS * max(1, math.ceil((left.keys + right.keys) * _BUCKETS_PER_TILE / keys_per_tile))
+    addressed = (side.rows.select("name_key", F.explode("addresses").alias("address")) for side in (left, right))
+    sides = [rows.select("name_key", (F.col("address") % buckets).alias("bucket")) for rows in addressed]
     one_in = max(1, keys_per_tile // _CENSUS_KEYS_PER_TILE)
-    census = (_per_signature(side.rows.where(F.xxhash64("name_key") % one_in == 0), "any") for side in (left, right))
-    few, many = tile(few, many, "signature", crowded_keys(*census, "signature", keys_per_tile / one_in))
-    return few.hint("merge").join(many, ["signature", *TILE])
+    has_stretches = F.col("bucket") % ROUTE_SLOTS == STRETCH_ROUTE
+    spacing = F.when(has_stretches, max(1, one_in // _STRETCH_WEIGHT)).otherwise(one_in)
+    census = (side.where(F.xxhash64("name_key") % spacing == 0) for side in sides)
+    return tile(*sides, "bucket", crowded_keys(*census, "bucket", keys_per_tile / one_in))
 
 
-def _per_signature(signed: DataFrame, side: str) -> DataFrame:
-    return signed.select(
+def _per_signature(keys: SignedKeys, side: str) -> DataFrame:
+    texts = keys.rows.select("name_key", sort_words("name_key").alias("text"))
+    return texts.mapInArrow(_scheme(keys.threshold).sign, SIGNED_KEYS).select(
         F.explode("signatures").alias("signature"),
         F.col("name_key").alias(f"{side}_key"),
         *(F.col(sketch).alias(f"{side}_{sketch}") for sketch in ("letters", "pairs_low", "pairs_high")),
