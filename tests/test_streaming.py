@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.league import NAN, line, move, page, play, table, week, write_rows
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, rows_of, session_options, shuffles_written
 from valuelink.jobs.refresh import Warehouse
 from valuelink.plans import matching
 from valuelink.settings import DEFAULTS
@@ -65,6 +65,16 @@ def test_plays_are_stored_once(spark, run_with_a_stop):
     assert_rows(job.weekly_summary(), [(2025, 1, 2, 1, 1, 1.0), (2021, 1, 1, 1, 1, 0.5)])
 
 
+def test_a_batch_of_plays_is_shuffled_once(spark, tmp_path):
+    job = PlayIngest(spark, str(tmp_path))
+    first, second = ([play(number, 1.0) for number in range(start, start + 100)] for start in (0, 50))
+    job.apply(table(first, job.input_schema))
+    with session_options(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), shuffles_written(spark) as written:
+        job.apply(table(second, job.input_schema))
+    assert_rows(job.read().select("play_id"), [(number,) for number in range(150)])
+    assert written["rows"] < len(first) + 2 * len(second)
+
+
 def test_the_primary_role_can_change(spark, run_with_a_stop):
     job = run_with_a_stop(
         lambda path: PrimaryRoleStream(spark, path, 2025),

@@ -19,7 +19,7 @@ from bisect import bisect_left
 from collections.abc import Collection, Sequence
 from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -170,6 +170,19 @@ class AppendTable(_VersionedTable):
         same_key = [F.col(f"new.{name}").eqNullSafe(F.col(f"stored.{name}")) for name in key]
         self.commit(self.stage(rows.alias("new").join(stored.alias("stored"), same_key, "left_anti")))
 
+    def append_distinct(self, rows: DataFrame, key: Sequence[str], nearby: DataFrame | None = None) -> None:
+        """Like ``append_new``, for large batches in which a ``key`` may repeat. One of its rows is added.
+
+        Repeats and stored keys are dropped in one shuffle, and nothing is sorted before it. ``dropDuplicates`` would
+        sort all that a task has read, and the join after it would shuffle the whole rows again.
+        """
+        stored = (self.read() if nearby is None else nearby).select(*key, F.lit(False).alias("_is_offered"))
+        both = rows.withColumn("_is_offered", F.lit(True)).unionByName(stored, allowMissingColumns=True)
+        # A filter on ``row_number`` would bring that sort back.
+        is_first = F.lag("_is_offered").over(Window.partitionBy(*key).orderBy("_is_offered")).isNull()
+        new = both.withColumn("_is_new", is_first & F.col("_is_offered")).where("_is_new")
+        self.commit(self.stage(new.drop("_is_offered", "_is_new")))
+
 
 def _version_of(folder: str) -> int:
     return int(folder.rpartition("=")[2])

@@ -34,9 +34,8 @@ class PlayIngest(StreamJob):
         span = batch.agg(F.collect_set("season"), F.collect_set("week"), F.min("game_id"), F.max("game_id"))
         seasons, weeks, *games = span.first()
         if seasons:
-            plays = batch.withColumn("epa", nan_to_null("epa")).dropDuplicates(list(PLAY_KEY))
             nearby = self.plays.read(seasons).where(F.col("week").isin(weeks) & F.col("game_id").between(*games))
-            self.plays.append_new(plays, PLAY_KEY, nearby)
+            self.plays.append_distinct(batch.withColumn("epa", nan_to_null("epa")), PLAY_KEY, nearby)
 
     def read(self) -> DataFrame:
         """The distinct plays."""
