@@ -1,11 +1,12 @@
 """The identity registry over several runs."""
 
 from collections import Counter, defaultdict
+from itertools import product
 
 from pyspark.sql import functions as F
 
 from tests.league import line, move, page, table, week
-from tests.support import assert_rows, data_dir, plain_ratio, rows_of
+from tests.support import assert_rows, data_dir, plain_ratio, rows_of, shuffles_written
 from valuelink.functions.text import name_key
 from valuelink.jobs.registry import update_registry
 from valuelink.plans.identities import REGISTRY, build_registry
@@ -75,6 +76,35 @@ def test_an_equal_name_goes_before_a_similar_one_on_the_same_team(make_inputs, t
     assert_rows(sheet.select("player_name", "person_id", "evidence"), expected)
 
 
+def test_names_that_are_all_alike_are_not_paired_up_once_an_equal_key_decides_them(spark, make_inputs, tmp_path):
+    # Made-up names, each similar to all the others.
+    names = [f"Mitchell Drolisky{a}{b}" for a, b in product("abcdefghijklmno", repeat=2)]
+    inputs = make_inputs(
+        weekly_stats=[week(str(number), name) for number, name in enumerate(names)],
+        transaction_feed=[page(1, 1, *map(move, names), move("Mitchel Droliskyaa"))],
+    )
+    with shuffles_written(spark) as written:
+        registry = update_registry(inputs, str(tmp_path / "out"), 85).where("source = 'feed'")
+    expected = [("Mitchel Droliskyaa", "0"), *((name, str(number)) for number, name in enumerate(names))]
+    assert_rows(registry.select("player_name", "person_id"), expected)
+    assert 0 < written["rows"] < 60 * len(names)
+
+
+def test_a_similar_key_counts_by_the_position_and_team_that_a_move_has_added(make_inputs, tmp_path):
+    inputs = make_inputs(
+        weekly_stats=[week("1", "Mitchell Drolisky", "KRU", position="WR")],
+        transaction_feed=[page(1, 1, move("Mitchell Drolisky", old="KRU", new="AVR", position="TE"))],
+        financials=[
+            line(1, "Mitchel Drolisky", position="TE", new_team="PEL"),
+            line(2, "Mitchell Droliski", position=None, new_team="AVR"),
+            line(3, "Mitchell Drolysky", position="QB", new_team="AVR"),
+        ],
+    )
+    sheet = update_registry(inputs, str(tmp_path / "out"), 85).where("source = 'sheet' and evidence != 'provisional'")
+    expected = [("Mitchel Drolisky", "1", "position"), ("Mitchell Droliski", "1", "team")]
+    assert_rows(sheet.select("player_name", "person_id", "evidence"), expected)
+
+
 def test_precision_and_recall_on_verdicts_that_the_registry_has_not_seen(spark):
     inputs, is_held_out = Inputs(spark, data_dir("sf0.1")), F.hash(name_key("feed_name")) % 2 == 0
     held_out = inputs.reviews.where(is_held_out).dropna(subset=["same_player"])

@@ -152,6 +152,17 @@ def test_a_large_join_shuffles_a_key_per_route_and_not_per_signature(spark):
     assert 0 < written["rows"] < 50 * 2 * len(names)
 
 
+@pytest.mark.parametrize("options", [{}, {BROADCAST_SETTING: "0"}])
+def test_tagged_keys_are_paired_only_if_they_share_a_tag(spark, options):
+    left = [("ann drolathe", 1), ("ann drolathe", -(2**63)), ("anne drolathe", 2), ("an drolathe", None)]
+    right = [("ann drolathes", 1), ("anna drolathe", -(2**63)), ("ann drolath", 6), ("ann drolathe", 4)]
+    with session_options(spark, options):
+        found = similar_keys(*(table(side, "name_key string, bits bigint") for side in (left, right)), 85, tags="bits")
+    expected = {(a, b) for (a, x), (b, y) in product(left, right) if (x or 0) & y and round(ratio(a, b)) >= 85}
+    assert len(expected) == 3
+    assert_rows(found.select("left_key", "right_key"), expected)
+
+
 def test_very_long_repetitive_keys_count_in_full():
     found = similar_keys_within(keys(["ab" * 15_000, "ab" * 14_000, "ab" * 9_000 + "z" * 12_000]), 85)
     assert_rows(found.select("ratio"), [(200 * 28_000 / 58_000,)])

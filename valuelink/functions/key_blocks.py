@@ -27,12 +27,12 @@ _SKETCHED_TIMES = np.array([times for times, letters in _SKETCHED.items() for _
 
 
 class KeyBlock:
-    """Rows of ``name_key`` and its word-sorted ``text``, in the order of their lengths, signed for one route."""
+    """Rows of ``name_key``, ``tags`` and word-sorted ``text``, in the order of their lengths, signed for one route."""
 
     def __init__(self, keys: pa.RecordBatch, scheme: SignatureScheme, route: int) -> None:
         self._scheme, self._route = scheme, route
         self._keys, self._codes = keys["name_key"], encode(keys["text"])
-        self._lengths = _lengths_of(keys)
+        self._lengths, self._tags = _lengths_of(keys), keys["tags"].to_numpy()
         self._rows, self._signatures = scheme.sign_on_route(self._codes, self._lengths, route)
         self._letter_counts = _letter_counts(self._codes)
         holds = self._letter_counts.take(_SKETCHED_LETTERS, axis=1) >= _SKETCHED_TIMES
@@ -65,12 +65,13 @@ class KeyBlock:
             yield self._named(right, a[own], b[own]) | {"ratio": ratios_of(common[own], total[own])}
 
     def _candidates(self, right: "KeyBlock") -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The distinct pairs of rows that meet, unless their sketches or letter counts rule them out."""
+        """The distinct pairs of rows that meet, unless their tags, sketches or letter counts rule them out."""
         reach = self._scheme.reach(self._lengths)
         for entries, b in self._meet(right):
             a = self._rows.take(entries)
             letters = np.bitwise_count(self._letters.take(a) ^ right._letters.take(b))
             near = np.flatnonzero(letters <= reach.take(a))
+            near = near[self._tags[a[near]] & right._tags[b[near]] != 0]
             a, b, letters = a[near], b[near], letters[near]
             edits = self._scheme.allowed_edits(self._lengths[a] + right._lengths[b])
             pairs = sum(np.bitwise_count(x[a] ^ y[b]) for x, y in zip(self._pairs, right._pairs, strict=True))

@@ -30,8 +30,10 @@ from valuelink.functions.similarity import ALPHABET, encode, letter_sketches
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-SIGNED_KEYS = "name_key string, letters bigint, pairs_low bigint, pairs_high bigint, signatures array<bigint>"
-ADDRESSED_KEYS = "name_key string, addresses array<int>, signature_count bigint"
+SIGNED_KEYS = (
+    "name_key string, tags bigint, letters bigint, pairs_low bigint, pairs_high bigint, signatures array<bigint>"
+)
+ADDRESSED_KEYS = "name_key string, tags bigint, addresses array<int>, signature_count bigint"
 
 # An address, divided by ``ROUTE_SLOTS``, leaves its route. All stretches take one route, which has a single address.
 ROUTE_SLOTS = 256
@@ -63,12 +65,12 @@ class SignatureScheme:
         self._stretch = min(_MAX_STRETCH, *map(self._certain_stretch, range(_MAX_CODED_EDITS + 1, 1_000)))
 
     def sign(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Turn rows of ``name_key`` and its word-sorted ``text`` into ``SIGNED_KEYS``, length by length."""
+        """Turn rows of ``name_key``, its ``tags`` and its word-sorted ``text`` into ``SIGNED_KEYS``, length by length."""
         for keys, length in _equally_long(batches):
             yield self._sign_equally_long(keys, length)
 
     def address(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Turn rows of ``name_key`` and ``text`` into ``ADDRESSED_KEYS``: an address per route that signs the key."""
+        """Turn the same rows into ``ADDRESSED_KEYS``: an address per route that signs the key."""
         for keys, length in _equally_long(batches):
             counts = np.bincount(self._route_of[1 : self._choice_limit(length)])
             counts[STRETCH_ROUTE] = self.signature_counts(length, STRETCH_ROUTE)
@@ -78,6 +80,7 @@ class SignatureScheme:
             yield pa.record_batch(
                 {
                     "name_key": keys["name_key"],
+                    "tags": keys["tags"],
                     "addresses": _distinct_per_row(addresses),
                     "signature_count": np.full(len(keys), counts.sum()),
                 }
@@ -154,6 +157,7 @@ class SignatureScheme:
         return pa.record_batch(
             {
                 "name_key": keys["name_key"],
+                "tags": keys["tags"],
                 "letters": letter_sketches(codes).view(np.int64),
                 "pairs_low": pairs_low,
                 "pairs_high": pairs_high,

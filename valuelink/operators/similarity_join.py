@@ -29,6 +29,7 @@ from valuelink.operators.tiling import TILE, crowded_keys, tile
 from valuelink.session import checkpoint_and_measure, concurrently, shuffle_partitions, spread
 
 KEYS_PER_TILE = 524_288
+ALL_TAGS = -1
 
 # Crowding is counted on so many keys in each tile's worth. That sizes the tiles to within a tenth or so.
 _CENSUS_KEYS_PER_TILE = 128
@@ -58,16 +59,18 @@ class SignedKeys:
     addresses: int
 
 
-def sign_keys(keys: DataFrame, threshold: int) -> SignedKeys:
+def sign_keys(keys: DataFrame, threshold: int, tags: str | None = None) -> SignedKeys:
     """Address and checkpoint the distinct values of ``name_key``, so that any number of joins can use them."""
-    return sign_distinct(keys.select("name_key").distinct(), threshold)
+    distinct = keys.groupBy("name_key").agg(F.bit_or(tags).alias(tags)) if tags else keys.select("name_key").distinct()
+    return sign_distinct(distinct, threshold, tags)
 
 
-def sign_distinct(keys: DataFrame, threshold: int) -> SignedKeys:
+def sign_distinct(keys: DataFrame, threshold: int, tags: str | None = None) -> SignedKeys:
     """Like ``sign_keys``, with one shuffle less, for keys that are distinct already."""
     if not 1 <= threshold <= 100:
         raise ValueError(f"threshold must be from 1 to 100, not {threshold}")
-    distinct = spread(keys.select("name_key").dropna(), "name_key")
+    bits = F.coalesce(tags, F.lit(0)) if tags else F.lit(ALL_TAGS)
+    distinct = spread(keys.select("name_key", bits.cast("bigint").alias("tags")).dropna(), "name_key")
     rows, measured = checkpoint_and_measure(
         distinct.withColumn("text", sort_words("name_key")).mapInArrow(_scheme(threshold).address, ADDRESSED_KEYS),
         bytes=F.sum(F.col("signature_count") * (_BYTES_PER_SIGNATURE + F.octet_length("name_key"))),
@@ -77,13 +80,18 @@ def sign_distinct(keys: DataFrame, threshold: int) -> SignedKeys:
     return SignedKeys(rows, threshold, **{name: value or 0 for name, value in measured.items()})
 
 
-def similar_keys(left: DataFrame, right: DataFrame, threshold: int, keys_per_tile: int = KEYS_PER_TILE) -> DataFrame:
+def similar_keys(
+    left: DataFrame, right: DataFrame, threshold: int, keys_per_tile: int = KEYS_PER_TILE, tags: str | None = None
+) -> DataFrame:
     """All distinct pairs of a ``name_key`` of ``left`` and one of ``right`` that score at least ``threshold``.
 
     Returns ``left_key``, ``right_key``, the unrounded ``ratio`` and the rounded ``score``. Pass the smaller side
     as ``left``.
+
+    ``tags`` may name a column of 64 bits on both sides. A key then has the bits of all its rows, and is paired only
+    with keys that share one. Other pairs are dropped where they meet, before they are scored or shuffled.
     """
-    sides = concurrently(left.sparkSession, *(partial(sign_keys, side, threshold) for side in (left, right)))
+    sides = concurrently(left.sparkSession, *(partial(sign_keys, side, threshold, tags) for side in (left, right)))
     return similar_signed(*sides, keys_per_tile)
 
 
@@ -94,9 +102,11 @@ def similar_signed(left: SignedKeys, right: SignedKeys, keys_per_tile: int = KEY
     return _similar_in_buckets(left, right, keys_per_tile)
 
 
-def similar_keys_within(keys: DataFrame, threshold: int, keys_per_tile: int = KEYS_PER_TILE) -> DataFrame:
+def similar_keys_within(
+    keys: DataFrame, threshold: int, keys_per_tile: int = KEYS_PER_TILE, tags: str | None = None
+) -> DataFrame:
     """Like ``similar_keys`` within one table; each pair of different keys comes once."""
-    signed = sign_keys(keys, threshold)
+    signed = sign_keys(keys, threshold, tags)
     if _can_broadcast(signed):
         return _scored(meetings(signed, signed).where(F.col("left_key") < F.col("right_key")), threshold)
     return _similar_in_buckets(signed, signed, keys_per_tile, ascending=True)
@@ -155,8 +165,8 @@ def _join_in_buckets(
 def _tiles(left: SignedKeys, right: SignedKeys, keys_per_tile: int) -> tuple[DataFrame, DataFrame]:
     """Each side's keys with their buckets and tiles. A bucket gathers addresses of one route, to fill a batch."""
     buckets = ROUTE_SLOTS * max(1, math.ceil((left.keys + right.keys) * _BUCKETS_PER_TILE / keys_per_tile))
-    addressed = (side.rows.select("name_key", F.explode("addresses").alias("address")) for side in (left, right))
-    sides = [rows.select("name_key", (F.col("address") % buckets).alias("bucket")) for rows in addressed]
+    addressed = (side.rows.withColumn("address", F.explode("addresses")) for side in (left, right))
+    sides = [rows.select("name_key", "tags", (F.col("address") % buckets).alias("bucket")) for rows in addressed]
     one_in = max(1, keys_per_tile // _CENSUS_KEYS_PER_TILE)
     has_stretches = F.col("bucket") % ROUTE_SLOTS == STRETCH_ROUTE
     spacing = F.when(has_stretches, max(1, one_in // _STRETCH_WEIGHT)).otherwise(one_in)
@@ -165,17 +175,17 @@ def _tiles(left: SignedKeys, right: SignedKeys, keys_per_tile: int) -> tuple[Dat
 
 
 def _per_signature(keys: SignedKeys, side: str) -> DataFrame:
-    texts = keys.rows.select("name_key", sort_words("name_key").alias("text"))
+    texts = keys.rows.select("name_key", "tags", sort_words("name_key").alias("text"))
     return texts.mapInArrow(_scheme(keys.threshold).sign, SIGNED_KEYS).select(
         F.explode("signatures").alias("signature"),
         F.col("name_key").alias(f"{side}_key"),
-        *(F.col(sketch).alias(f"{side}_{sketch}") for sketch in ("letters", "pairs_low", "pairs_high")),
+        *(F.col(bits).alias(f"{side}_{bits}") for bits in ("tags", "letters", "pairs_low", "pairs_high")),
     )
 
 
 def _scored(met: DataFrame, threshold: int) -> DataFrame:
     return (
-        met.where(_within_reach(threshold))
+        met.where(_within_reach(threshold) & (F.col("left_tags").bitwiseAND(F.col("right_tags")) != 0))
         .select("left_key", "right_key")
         .distinct()
         .withColumn("ratio", key_ratio("left_key", "right_key"))
