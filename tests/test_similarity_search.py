@@ -5,6 +5,8 @@ import random
 import string
 from functools import cache
 from itertools import combinations, permutations, product
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +25,7 @@ from valuelink.operators.nearest_key import Effort, nearest_keys
 from valuelink.operators.similarity_join import KEYS_PER_TILE, meetings, sign_keys, similar_keys, similar_keys_within
 from valuelink.operators.tiling import TILE
 from valuelink.queries.names import name_keys, name_lookup, resolve_names
+from valuelink.session import shared_folder
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -152,6 +155,15 @@ def test_a_large_join_shuffles_a_key_per_route_and_not_per_signature(spark):
     assert 0 < written["rows"] < 50 * 2 * len(names)
 
 
+def test_keys_that_are_ready_for_joins_take_little_more_disk_than_their_letters(spark):
+    rng, folder = random.Random(6), Path(urlparse(shared_folder(spark)).path)
+    names = ["".join(rng.choices("eeeaaarrnniillooosttmhdcuybkg", k=21)) for _ in range(4_000)]
+    before = set(folder.iterdir())
+    signed = sign_keys(keys(names), 85)
+    stored = sum(file.stat().st_size for new in set(folder.iterdir()) - before for file in new.iterdir())
+    assert signed.keys == len(names) and 0 < stored < 2 * sum(map(len, names))
+
+
 @pytest.mark.parametrize("options", [{}, {BROADCAST_SETTING: "0"}])
 def test_tagged_keys_are_paired_only_if_they_share_a_tag(spark, options):
     left = [("ann drolathe", 1), ("ann drolathe", -(2**63)), ("anne drolathe", 2), ("an drolathe", None)]

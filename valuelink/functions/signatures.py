@@ -33,7 +33,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 SIGNED_KEYS = (
     "name_key string, tags bigint, letters bigint, pairs_low bigint, pairs_high bigint, signatures array<bigint>"
 )
-ADDRESSED_KEYS = "name_key string, tags bigint, addresses array<int>, signature_count bigint"
+WEIGHED_KEYS = "name_key string, tags bigint, address_count bigint, signature_count bigint"
+ADDRESSED_KEYS = "name_key string, tags bigint, addresses array<int>"
 
 # An address, divided by ``ROUTE_SLOTS``, leaves its route. All stretches take one route, which has a single address.
 ROUTE_SLOTS = 256
@@ -69,23 +70,27 @@ class SignatureScheme:
         for keys, length in _equally_long(batches):
             yield self._sign_equally_long(keys, length)
 
-    def address(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Turn the same rows into ``ADDRESSED_KEYS``: an address per route that signs the key."""
+    def weigh(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Turn the same rows into ``WEIGHED_KEYS``: how many addresses and, at most, signatures each has."""
         for keys, length in _equally_long(batches):
-            counts = np.bincount(self._route_of[1 : self._choice_limit(length)])
-            counts[STRETCH_ROUTE] = self.signature_counts(length, STRETCH_ROUTE)
-            routes = np.flatnonzero(counts)
-            hashes = _hash_kept_letters(encode(keys["text"]), self._route_letters[routes]) * _HASH_FACTOR
-            addresses = (hashes >> 41).astype(np.int32) * ROUTE_SLOTS + routes.astype(np.int32)
+            counts = self._signatures_per_route(length)
             yield pa.record_batch(
                 {
                     "name_key": keys["name_key"],
                     "tags": keys["tags"],
-                    "addresses": _distinct_per_row(addresses),
+                    "address_count": np.full(len(keys), np.count_nonzero(counts)),
                     "signature_count": np.full(len(keys), counts.sum()),
                 }
             )
 
+    def address(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Turn the same rows into ``ADDRESSED_KEYS``: an address per route that signs the key."""
+        for keys, length in _equally_long(batches):
+            routes = np.flatnonzero(self._signatures_per_route(length))
+            hashes = _hash_kept_letters(encode(keys["text"]), self._route_letters[routes]) * _HASH_FACTOR
+            addresses = (hashes >> 41).astype(np.int32) * ROUTE_SLOTS + routes.astype(np.int32)
+            yield keys.select(["name_key", "tags"]).append_column("addresses", _distinct_per_row(addresses))
+
     def reach(self, lengths: np.ndarray | int) -> np.ndarray | int:
         """The edits from a key to its furthest partner, which has the whole key in common with it."""
         return lengths * self._spare // self._common
@@ -139,6 +144,11 @@ class SignatureScheme:
             pending = pending[routes[pending] == STRETCH_ROUTE]
         return routes
 
+    def _signatures_per_route(self, length: int) -> np.ndarray:
+        counts = np.bincount(self._route_of[1 : self._choice_limit(length)])
+        counts[STRETCH_ROUTE] = self.signature_counts(length, STRETCH_ROUTE)
+        return counts
+
     def _choice_limit(self, lengths: np.ndarray | int) -> np.ndarray | int:
         """A key is signed with the words of the code before this one."""
         return 2 << np.minimum(self.reach(lengths), _MAX_CODED_EDITS)

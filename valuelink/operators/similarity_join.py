@@ -7,7 +7,7 @@
 4. The pairs that remain are scored exactly. Each comes from one bucket only, so no pair is shuffled.
 
 If the signatures of the left side are few enough, they are broadcast instead, and the right keys stay where they are.
-Signatures are never stored or shuffled, and no step can lose a pair that reaches the threshold.
+Neither signatures nor addresses are stored or shuffled, and no step can lose a pair that reaches the threshold.
 """
 
 import math
@@ -21,7 +21,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from valuelink.functions.key_blocks import KeyBlock, block_pairs
-from valuelink.functions.signatures import ADDRESSED_KEYS, ROUTE_SLOTS, SIGNED_KEYS, STRETCH_ROUTE, SignatureScheme
+from valuelink.functions.signatures import (
+    ADDRESSED_KEYS,
+    ROUTE_SLOTS,
+    SIGNED_KEYS,
+    STRETCH_ROUTE,
+    WEIGHED_KEYS,
+    SignatureScheme,
+)
 from valuelink.functions.similarity import key_ratio, to_score
 from valuelink.functions.text import sort_words
 from valuelink.operators.lookup import broadcast_limit
@@ -44,7 +51,7 @@ _scheme = cache(SignatureScheme)
 
 @dataclass(frozen=True)
 class SignedKeys:
-    """Distinct keys with their addresses for one ``threshold``.
+    """Distinct keys, measured for joins at one ``threshold``.
 
     Attributes:
         bytes: Their size at a row per signature.
@@ -60,7 +67,7 @@ class SignedKeys:
 
 
 def sign_keys(keys: DataFrame, threshold: int, tags: str | None = None) -> SignedKeys:
-    """Address and checkpoint the distinct values of ``name_key``, so that any number of joins can use them."""
+    """Measure and checkpoint the distinct values of ``name_key``, so that any number of joins can use them."""
     distinct = keys.groupBy("name_key").agg(F.bit_or(tags).alias(tags)) if tags else keys.select("name_key").distinct()
     return sign_distinct(distinct, threshold, tags)
 
@@ -71,11 +78,13 @@ def sign_distinct(keys: DataFrame, threshold: int, tags: str | None = None) -> S
         raise ValueError(f"threshold must be from 1 to 100, not {threshold}")
     bits = F.coalesce(tags, F.lit(0)) if tags else F.lit(ALL_TAGS)
     distinct = spread(keys.select("name_key", bits.cast("bigint").alias("tags")).dropna(), "name_key")
+    # Neighbours in this order begin alike, so their copies compress well in every later shuffle.
+    ordered = distinct.sortWithinPartitions(F.octet_length("name_key"), "name_key")
     rows, measured = checkpoint_and_measure(
-        distinct.withColumn("text", sort_words("name_key")).mapInArrow(_scheme(threshold).address, ADDRESSED_KEYS),
+        _with_text(ordered).mapInArrow(_scheme(threshold).weigh, WEIGHED_KEYS),
         bytes=F.sum(F.col("signature_count") * (_BYTES_PER_SIGNATURE + F.octet_length("name_key"))),
         keys=F.count("*"),
-        addresses=F.sum(F.size("addresses")),
+        addresses=F.sum("address_count"),
     )
     return SignedKeys(rows, threshold, **{name: value or 0 for name, value in measured.items()})
 
@@ -165,18 +174,30 @@ def _join_in_buckets(
 def _tiles(left: SignedKeys, right: SignedKeys, keys_per_tile: int) -> tuple[DataFrame, DataFrame]:
     """Each side's keys with their buckets and tiles. A bucket gathers addresses of one route, to fill a batch."""
     buckets = ROUTE_SLOTS * max(1, math.ceil((left.keys + right.keys) * _BUCKETS_PER_TILE / keys_per_tile))
-    addressed = (side.rows.withColumn("address", F.explode("addresses")) for side in (left, right))
-    sides = [rows.select("name_key", "tags", (F.col("address") % buckets).alias("bucket")) for rows in addressed]
     one_in = max(1, keys_per_tile // _CENSUS_KEYS_PER_TILE)
+    is_counted, is_counted_if_long = (F.xxhash64("name_key") % n == 0 for n in (one_in, one_in // _STRETCH_WEIGHT or 1))
     has_stretches = F.col("bucket") % ROUTE_SLOTS == STRETCH_ROUTE
-    spacing = F.when(has_stretches, max(1, one_in // _STRETCH_WEIGHT)).otherwise(one_in)
-    census = (side.where(F.xxhash64("name_key") % spacing == 0) for side in sides)
-    return tile(*sides, "bucket", crowded_keys(*census, "bucket", keys_per_tile / one_in))
+
+    def per_bucket(keys: DataFrame) -> DataFrame:
+        addressed = _with_text(keys).mapInArrow(_scheme(right.threshold).address, ADDRESSED_KEYS)
+        bucket = (F.col("address") % buckets).alias("bucket")
+        return addressed.withColumn("address", F.explode("addresses")).select("name_key", "tags", bucket)
+
+    def census(keys: DataFrame) -> DataFrame:
+        sample = per_bucket(keys.where(is_counted | is_counted_if_long))
+        return sample.where(F.when(has_stretches, is_counted_if_long).otherwise(is_counted))
+
+    crowded = crowded_keys(census(left.rows), census(right.rows), "bucket", keys_per_tile / one_in)
+    return tile(per_bucket(left.rows), per_bucket(right.rows), "bucket", crowded)
+
+
+def _with_text(keys: DataFrame) -> DataFrame:
+    return keys.select("name_key", "tags", sort_words("name_key").alias("text"))
 
 
 def _per_signature(keys: SignedKeys, side: str) -> DataFrame:
-    texts = keys.rows.select("name_key", "tags", sort_words("name_key").alias("text"))
-    return texts.mapInArrow(_scheme(keys.threshold).sign, SIGNED_KEYS).select(
+    signed = _with_text(keys.rows).mapInArrow(_scheme(keys.threshold).sign, SIGNED_KEYS)
+    return signed.select(
         F.explode("signatures").alias("signature"),
         F.col("name_key").alias(f"{side}_key"),
         *(F.col(bits).alias(f"{side}_{bits}") for bits in ("tags", "letters", "pairs_low", "pairs_high")),
