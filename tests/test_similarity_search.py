@@ -155,6 +155,16 @@ def test_a_large_join_shuffles_a_key_per_route_and_not_per_signature(spark):
     assert 0 < written["rows"] < 50 * 2 * len(names)
 
 
+def test_keys_that_go_to_one_bucket_share_their_shuffled_rows(spark):
+    rng = random.Random(7)
+    names = ["".join(rng.choices("eeeaaarrnniillooosttmhdcuybkg", k=21)) for _ in range(2_000)]
+    with shuffles_written(spark) as written:
+        found = similar_keys_within(keys([*names, *(name + "s" for name in names)]), 85)
+        assert_rows(found.select("left_key", "right_key"), [(name, name + "s") for name in names])
+    assert 0 < written["rows"] < 5 * 2 * len(names)
+    assert written["bytes"] < 25 * 2 * sum(map(len, names))
+
+
 def test_keys_that_are_ready_for_joins_take_little_more_disk_than_their_letters(spark):
     rng, folder = random.Random(6), Path(urlparse(shared_folder(spark)).path)
     names = ["".join(rng.choices("eeeaaarrnniillooosttmhdcuybkg", k=21)) for _ in range(4_000)]

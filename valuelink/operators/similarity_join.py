@@ -1,7 +1,7 @@
 """Every pair of name keys that reaches a score, without comparing all pairs.
 
-1. Each distinct key is sent to one bucket per route of its signatures (see ``functions.signatures``). Crowded buckets
-   are cut into tiles.
+1. Each distinct key is sent to one bucket per route of its signatures (see ``functions.signatures``), in a parcel with
+   others that go there. Crowded buckets are cut into tiles.
 2. In each bucket the keys are signed, and the two sides are equi-joined on the signature.
 3. Inside the join, sketches of letters and of adjacent letters rule out nearly all chance collisions.
 4. The pairs that remain are scored exactly. Each comes from one bucket only, so no pair is shuffled.
@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from valuelink.functions.key_blocks import KeyBlock, block_pairs
+from valuelink.functions.key_parcels import PARCELS, pack, unpack
 from valuelink.functions.signatures import (
     ADDRESSED_KEYS,
     ROUTE_SLOTS,
@@ -146,12 +147,12 @@ def _join_in_buckets(
     scheme, one_table = _scheme(right.threshold), left is right
 
     def join_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys = pa.concat_batches(list(batches))
-        place = {name: keys[name][0] for name in TILE}
-        own, others = keys.filter(keys["is_left"]), keys.filter(pc.invert(keys["is_left"]))
+        parcels = pa.concat_batches(list(batches))
+        place = {name: parcels[name][0] for name in TILE}
+        own, others = (unpack(parcels.filter(side)) for side in (parcels["is_left"], pc.invert(parcels["is_left"])))
         if one_table and place["left_tile"] == place["right_tile"]:
             others = own
-        for blocks in block_pairs(own, others, scheme, keys["bucket"][0].as_py() % ROUTE_SLOTS):
+        for blocks in block_pairs(own, others, scheme, parcels["bucket"][0].as_py() % ROUTE_SLOTS):
             for found in join(*blocks):
                 if count := len(found["left_key"]):
                     yield pa.record_batch(found | {name: pa.repeat(value, count) for name, value in place.items()})
@@ -165,30 +166,32 @@ def _join_in_buckets(
         own.withColumn("is_left", F.lit(True))
         .unionByName(others.withColumn("is_left", F.lit(False)))
         .repartition(tasks, "bucket", *TILE)
-        .withColumn("text", sort_words("name_key"))
         .groupBy("bucket", *TILE)
         .applyInArrow(join_tile, f"left_key string, right_key string, {column}, left_tile int, right_tile int")
     )
 
 
 def _tiles(left: SignedKeys, right: SignedKeys, keys_per_tile: int) -> tuple[DataFrame, DataFrame]:
-    """Each side's keys with their buckets and tiles. A bucket gathers addresses of one route, to fill a batch."""
+    """Each side's parcels with their buckets and tiles. A bucket gathers addresses of one route, to fill a batch."""
     buckets = ROUTE_SLOTS * max(1, math.ceil((left.keys + right.keys) * _BUCKETS_PER_TILE / keys_per_tile))
-    one_in = max(1, keys_per_tile // _CENSUS_KEYS_PER_TILE)
-    is_counted, is_counted_if_long = (F.xxhash64("name_key") % n == 0 for n in (one_in, one_in // _STRETCH_WEIGHT or 1))
+    scheme, one_in = _scheme(right.threshold), max(1, keys_per_tile // _CENSUS_KEYS_PER_TILE)
+    one_in_long = max(1, one_in // _STRETCH_WEIGHT)
+    is_counted, is_counted_if_long = (F.xxhash64("name_key") % n == 0 for n in (one_in, one_in_long))
     has_stretches = F.col("bucket") % ROUTE_SLOTS == STRETCH_ROUTE
 
-    def per_bucket(keys: DataFrame) -> DataFrame:
-        addressed = _with_text(keys).mapInArrow(_scheme(right.threshold).address, ADDRESSED_KEYS)
-        bucket = (F.col("address") % buckets).alias("bucket")
-        return addressed.withColumn("address", F.explode("addresses")).select("name_key", "tags", bucket)
+    def parcels(keys: DataFrame) -> DataFrame:
+        # Whole parcels are dealt to the tiles, so none holds more keys than a counted key stands for.
+        packer = partial(pack, scheme=scheme, buckets=buckets, size=one_in, stretch_size=one_in_long)
+        return _with_text(keys).mapInArrow(packer, PARCELS)
 
     def census(keys: DataFrame) -> DataFrame:
-        sample = per_bucket(keys.where(is_counted | is_counted_if_long))
+        addressed = _with_text(keys.where(is_counted | is_counted_if_long)).mapInArrow(scheme.address, ADDRESSED_KEYS)
+        bucket = (F.col("address") % buckets).alias("bucket")
+        sample = addressed.withColumn("address", F.explode("addresses")).select("name_key", bucket)
         return sample.where(F.when(has_stretches, is_counted_if_long).otherwise(is_counted))
 
     crowded = crowded_keys(census(left.rows), census(right.rows), "bucket", keys_per_tile / one_in)
-    return tile(per_bucket(left.rows), per_bucket(right.rows), "bucket", crowded)
+    return tile(parcels(left.rows), parcels(right.rows), "bucket", crowded)
 
 
 def _with_text(keys: DataFrame) -> DataFrame:
