@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tests.league import table
-from tests.support import assert_rows, rows_of, session_options
+from tests.support import assert_rows, rows_of, session_options, shuffles_written
 from valuelink.operators import graph, lookup
 from valuelink.operators.backfitting import additive_effects
 from valuelink.operators.bootstrap import bootstrap_mean_intervals
@@ -86,6 +86,27 @@ def test_a_name_that_fills_the_feed_meets_each_of_its_sheet_lines_once():
     assert share_of_busiest_task(contracts) < 0.6
 
 
+def test_a_name_that_fills_the_sheet_is_shared_among_tasks():
+    crowded = [(number * 2_000, "Hot Name") for number in range(400)]
+    lines = [*crowded, (1, "Twice Listed"), (90_001, "twice listed")]
+    sheet = prepare_sheet(table([{"line_no": number, "player_name": name} for number, name in lines], FINANCIALS))
+    names = ["hot name", "Twice Listed", "Unlisted", None]
+    contracts = attach_terms(table(enumerate(names), "signing int, player_name string"), sheet)
+    hot = [(0, number) for number, _ in crowded]
+    assert_rows(contracts.select("signing", "line_no"), [*hot, (1, 1), (1, 90_001), (2, None), (3, None)])
+    assert share_of_busiest_task(contracts) < 0.6
+
+
+def test_signings_are_shuffled_once_to_meet_a_large_sheet(spark):
+    names = [f"Player {number}" for number in range(1_000)]
+    sheet = prepare_sheet(table([{"line_no": n, "player_name": name} for n, name in enumerate(names)], FINANCIALS))
+    with shuffles_written(spark) as written:
+        contracts = attach_terms(table(enumerate(names), "signing int, player_name string"), sheet)
+        assert_rows(contracts.select("signing", "line_no"), [(number, number) for number in range(len(names))])
+    # Each side's names are counted, and then its rows are joined.
+    assert 0 < written["rows"] <= 4 * len(names)
+
+
 def test_salting_changes_no_resampling_interval(spark):
     rows = table([("hot" if n % 10 else "cold", n % 7 / 2) for n in range(500)], "key string, x double")
     sizes = table([("hot", 450), ("cold", 50)], "key string, rows int")

@@ -22,6 +22,7 @@ FEED_ORDER = ("feed_date", "doc_id", "player_pos", "txn_pos")
 CONTRACT_ORDER = ("feed_order", "line_no")
 
 _LINES_PER_STRETCH = 20_000
+_LINES_OF_A_CROWDED_NAME = 100
 
 
 def signing_transactions(transactions: DataFrame, codes: Sequence[str] = SIGNING_CODES) -> DataFrame:
@@ -35,20 +36,38 @@ def distinct_signings(transactions: DataFrame, codes: Sequence[str] = SIGNING_CO
     return signing_transactions(transactions, codes).groupBy(*SIGNING).agg(first_place)
 
 
-def attach_terms(signings: DataFrame, sheet: DataFrame) -> DataFrame:
-    """One contract per signing and sheet line of that name, or one with null terms if there is no such line.
+class SheetIndex:
+    """The sheet's lines, stored once for any number of batches of signings.
 
-    A sheet that measures small is broadcast. Otherwise a signing first finds the stretches of the sheet in which its
-    name occurs, and then the lines of each. Both joins are salted, so a name is shared among many tasks whether it
-    fills the feed, the sheet or both.
+    A sheet that measures small is broadcast. Otherwise both sides are shuffled, and a signing whose name crowds the
+    sheet first finds the stretches in which it occurs, and then the lines of each. The joins are salted, so a name is
+    shared among many tasks whether it fills the feed, the sheet or both.
     """
-    stretch = F.floor(F.col("line_no") / _LINES_PER_STRETCH).alias("stretch")
-    lines = Lookup(sheet.where(F.col("join_key").isNotNull()).select("join_key", "line_no", *TERMS, stretch))
-    sought, key = signings.withColumn("join_key", fold_name("player_name")), ["join_key"]
-    if not lines.is_small:
-        key = ["join_key", "stretch"]
-        sought = checkpoint(Lookup(lines.stored.select(*key).distinct()).attach(checkpoint(sought), "join_key"))
-    return lines.attach(sought, key).drop("join_key", "stretch")
+
+    def __init__(self, sheet: DataFrame) -> None:
+        self._lines = Lookup(sheet.where(F.col("join_key").isNotNull()).select("join_key", "line_no", *TERMS))
+        self._stretches = None
+        if self._lines.is_small:
+            return
+        counts = self._lines.stored.groupBy("join_key").count()
+        crowded = Lookup(counts.where(F.col("count") >= _LINES_OF_A_CROWDED_NAME), names=F.count("*"))
+        if crowded.measured["names"]:
+            stretch = F.when(F.col("count").isNull(), 0).otherwise(F.floor(F.col("line_no") / _LINES_PER_STRETCH))
+            placed = crowded.attach(self._lines.stored, "join_key").withColumn("stretch", stretch)
+            self._lines = Lookup(placed.drop("count"))
+            self._stretches = Lookup(placed.dropna(subset="count").select("join_key", "stretch").distinct())
+
+    def attach_terms(self, signings: DataFrame) -> DataFrame:
+        """One contract per signing and sheet line of that name, or one with null terms if there is no such line."""
+        sought, key = signings.withColumn("join_key", fold_name("player_name")), ["join_key"]
+        if self._stretches is not None:
+            sought, key = self._stretches.attach(sought, key).fillna({"stretch": 0}), [*key, "stretch"]
+        return self._lines.attach(sought if self._lines.is_small else checkpoint(sought), key).drop(*key)
+
+
+def attach_terms(signings: DataFrame, sheet: DataFrame) -> DataFrame:
+    """``SheetIndex.attach_terms`` for a single batch of signings."""
+    return SheetIndex(sheet).attach_terms(signings)
 
 
 def aav_counts() -> dict[str, Column]:

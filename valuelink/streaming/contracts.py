@@ -7,7 +7,7 @@ from valuelink.functions.dates import in_month
 from valuelink.jobs.extract import extract_stats
 from valuelink.jobs.ranking import index_figures
 from valuelink.jobs.refresh import Warehouse, screen
-from valuelink.plans.contracts import attach_terms, distinct_signings
+from valuelink.plans.contracts import SheetIndex, distinct_signings
 from valuelink.plans.matching import match_contracts
 from valuelink.plans.star import accepted, contract_batch, known_players, load_columns
 from valuelink.plans.valuation import with_value
@@ -41,7 +41,7 @@ class ContractStream(FeedStream):
         stats = checkpoint(load_columns(extract_stats(inputs, settings)))
         self.sheet, self.index, _ = concurrently(
             self.spark,
-            lambda: checkpoint(inputs.sheet),
+            lambda: SheetIndex(inputs.sheet),
             lambda: index_figures(stats),
             lambda: self.warehouse.load_players(stats),
         )
@@ -53,7 +53,7 @@ class ContractStream(FeedStream):
 
     def apply_transactions(self, transactions: DataFrame) -> None:
         """Only the batch's own names are signed and matched, and only the contracts that it changes are written."""
-        contracts = checkpoint(attach_terms(distinct_signings(transactions), self.sheet))
+        contracts = checkpoint(self.sheet.attach_terms(distinct_signings(transactions)))
         if contracts.isEmpty():
             return
         valued = with_value(match_contracts(contracts, self.index, self.settings.threshold))
